@@ -61,6 +61,21 @@ class DeliveryBuild:
     seeds: Release
     gold: Release
 
+    def scenes(self) -> DataFrame:
+        """An overview of every delivery's scenes, with the number of points drawn in each."""
+        scene = [*DELIVERY, "constellation"]
+        points = self.gold.table("stroke_point_mart").groupBy(*scene).count()
+        return (
+            self.gold.table("scene_mart")
+            .join(points, scene, "left")
+            .selectExpr(
+                *scene,
+                *("view_ra_deg", "view_dec_deg", "fov_deg", "n_unplaced"),
+                *("brightest_name", "brightest_vmag", "nearest_name", "nearest_pc"),
+                "coalesce(count, 0) as n_points",
+            )
+        )
+
 
 def build_from_raw_files(
     spark: SparkSession, input_dir: str, output_dir: str, alphabet_dir: str | None = None

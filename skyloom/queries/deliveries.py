@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions import text
-from skyloom.functions.sql import named
 from skyloom.jobs import deliveries as jobs
 from skyloom.plans import figures, ingest
 from skyloom.quality.deliveries import CuratedFiles, UpstreamFiles
@@ -93,16 +92,4 @@ def build_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished scenes of every delivery that passes both validations."""
-    gold = jobs.build_from_raw_files(spark, data_dir, scratch_path(spark, "deliveries")).gold
-    scene = ["delivery_id", "constellation"]
-    points = gold.table("stroke_point_mart").groupBy(*scene).agg(*named(n_points="count(*)"))
-    return (
-        gold.table("scene_mart")
-        .join(points, scene, "left")
-        .selectExpr(
-            *scene,
-            *("view_ra_deg", "view_dec_deg", "fov_deg", "n_unplaced"),
-            *("brightest_name", "brightest_vmag", "nearest_name", "nearest_pc"),
-            "coalesce(n_points, 0) as n_points",
-        )
-    )
+    return jobs.build_from_raw_files(spark, data_dir, scratch_path(spark, "deliveries")).scenes()

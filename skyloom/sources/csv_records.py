@@ -16,6 +16,7 @@ _BOM = "\N{BYTE ORDER MARK}"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}'
+_QUOTED_FIELD = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 
 
@@ -71,8 +72,9 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
 def csv_field(index: int | str) -> str:
     """The text of the field at a position counted from 0; null if it is empty or absent."""
     raw = f"get(fields, {index})"
-    inner = f"regexp_replace({raw}, {literal(rf'\A"({_INSIDE_QUOTES})"?')}, '$1')"
-    return f"""nullif(if(startswith({raw}, '"'), replace({inner}, '""', '"'), {raw}), '')"""
+    inside, after = (f"regexp_extract({raw}, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
+    unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
+    return f"""nullif(if(startswith({raw}, '"'), {unquoted}, {raw}), '')"""
 
 
 def _chain(steps: DataFrame, window: str) -> DataFrame:

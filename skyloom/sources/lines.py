@@ -55,7 +55,7 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     """Number and decode the lines of `<folder>/<delivery id>/<file kind>[.<extension>][.gz]`.
 
     A large file is read in many splits. Each split numbers its own lines, and the sizes of the
-    splits before it give the offset.
+    splits before it give the offset. A byte order mark is not part of the first line.
     """
     scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
         f"cast({extracted('_metadata.file_path', _FILE_PATH, 1)} as bigint) as delivery_id",

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyloom.runtime import materialize
 from skyloom.schemas import SCHEMAS
 from skyloom.sources import files
 from skyloom.sources.store import Draft, Release, open_release
@@ -42,17 +43,13 @@ def run_into_store(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Spark commits a batch's state only once all of it is read, so a repeat is read too.
+        rows = materialize(batch)
         current = open_release(batch.sparkSession, output_dir)
-        batch.persist()
-        try:
-            # Spark commits a batch's state only when all of it is read, also on a repeat.
-            batch.count()
-            if batch_id > current.meta.get("batch_id", -1):
-                draft = current.next()
-                apply(draft, batch)
-                draft.publish(batch_id=batch_id)
-        finally:
-            batch.unpersist()
+        if batch_id > current.meta.get("batch_id", -1):
+            draft = current.next()
+            apply(draft, rows)
+            draft.publish(batch_id=batch_id)
 
     spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from skyloom.session import build_session
+from tests.awkward import awkward_tables, damaged_lines
+from tests.plain_deliveries import plain_deliveries
+from tests.support import records, write_tables
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -31,3 +34,16 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, data_dir, tmp_path_factory) -> str:
+    """The awkward sky, with deliveries whose lines are damaged at random for the test."""
+    lines = damaged_lines(records(data_dir, "raw_lines"), seed=7)
+    return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(7), raw_lines=lines)
+
+
+@pytest.fixture(scope="session")
+def delivered(awkward_dir):
+    """The awkward deliveries, read without Spark."""
+    return plain_deliveries(awkward_dir)

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -22,6 +23,19 @@ ALPHABET = [
 ]
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]):
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in `folder`."""
     connection = duckdb.connect()
@@ -119,3 +133,13 @@ def components(links: Iterable[tuple]) -> list[set]:
             unseen -= joined[node]
         found.append(set(reached))
     return found
+
+
+def tree_lengths(distances: np.ndarray) -> list[float]:
+    """The sorted edge lengths of a minimum spanning tree, by Kruskal's method over all pairs."""
+    tree, lengths = np.arange(len(distances)), []
+    for a, b in zip(*np.unravel_index(distances.argsort(axis=None), distances.shape)):
+        if tree[a] != tree[b]:
+            tree[tree == tree[a]] = tree[b]
+            lengths.append(float(distances[a, b]))
+    return lengths
