@@ -54,22 +54,18 @@ def unit_vector(ra: str, dec: str) -> str:
     )
 
 
-def dot(u: str, v: str) -> str:
-    return "(" + " + ".join(f"{u}.{axis} * {v}.{axis}" for axis in AXES) + ")"
-
-
 def norm(v: str) -> str:
-    return f"sqrt{dot(v, v)}"
+    return _length(f"{v}.{axis}" for axis in AXES)
 
 
 def distance(u: str, v: str) -> str:
     """The straight line between two vectors; on the unit sphere, the chord."""
-    return _length(f"({u}.{axis} - {v}.{axis})" for axis in AXES)
+    return _length(f"{u}.{axis} - {v}.{axis}" for axis in AXES)
 
 
 def separation(u: str, v: str) -> str:
     """The great-circle angle between unit vectors: exactly 0 if equal, precise at every size."""
-    across = _length(f"({u}.{axis} + {v}.{axis})" for axis in AXES)
+    across = _length(f"{u}.{axis} + {v}.{axis}" for axis in AXES)
     return f"degrees(2 * atan2({distance(u, v)}, {across}))"
 
 
@@ -78,15 +74,20 @@ def chord(degrees: float) -> float:
     return 2 * math.sin(math.radians(min(degrees, 180)) / 2)
 
 
+def reach_of(radius: str) -> str:
+    """The chord within which a cone holds points; beyond any chord if it holds the whole sky."""
+    return f"if({radius} < 180, 2 * sin(radians({radius}) / 2), 3)"
+
+
 def mean_vector(v: str, where: str = "true") -> str:
     """Aggregate: the mean of the vectors in the rows that meet `where`."""
     return struct(**{axis: f"avg({v}.{axis}) filter (where {where})" for axis in AXES})
 
 
-def direction(v: str) -> str:
-    """`v` scaled to unit length; null if it is too short to point anywhere."""
-    unit = struct(**{axis: f"try_divide({v}.{axis}, {norm(v)})" for axis in AXES})
-    return f"if({norm(v)} >= {SHORTEST_MEAN}, {unit}, null)"
+def direction(v: str, length: str) -> str:
+    """`v` divided by its `length`; null if it is too short to point anywhere."""
+    unit = struct(**{axis: f"{v}.{axis} / {length}" for axis in AXES})
+    return f"if({length} >= {SHORTEST_MEAN}, {unit}, null)"
 
 
 def ra_of(v: str) -> str:
@@ -109,4 +110,4 @@ def stereographic(ra: str, dec: str, centre_ra: str, centre_dec: str) -> tuple[s
 
 
 def _length(components) -> str:
-    return "sqrt(" + " + ".join(f"{part} * {part}" for part in components) + ")"
+    return "sqrt(" + " + ".join(f"pow({part}, 2)" for part in components) + ")"

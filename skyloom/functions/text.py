@@ -2,14 +2,17 @@
 
 from skyloom.functions.sql import literal
 
-# Patterns. White space is Unicode's, so tabs and no-break spaces count; digits are ASCII only.
+# Unicode's white space characters, which include tabs and no-break spaces.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+
+# Patterns for the same white space, and for numbers in ASCII digits.
 SPACE = r"\p{IsWhite_Space}"
 UNSIGNED = r"[0-9]+"
 SIGNED = r"[+-]?[0-9]+"
-DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)"
-
-_LEADING_SPACE = rf"\A{SPACE}++"
-_TRAILING_SPACE = rf"(?<!{SPACE}){SPACE}++\z"
+DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)"
 
 
 def matches(text: str, pattern: str) -> str:
@@ -24,8 +27,8 @@ def extracted(text: str, pattern: str, group: int = 1) -> str:
 
 def cleaned(text: str, keep_indent: bool = False) -> str:
     """`text` without white space at its ends; null if nothing is left."""
-    ends = _TRAILING_SPACE if keep_indent else f"{_LEADING_SPACE}|{_TRAILING_SPACE}"
-    return f"nullif(regexp_replace({text}, {literal(ends)}, ''), '')"
+    ends = "trailing" if keep_indent else "both"
+    return f"nullif(trim({ends} {literal(WHITE_SPACE)} from {text}), '')"
 
 
 def is_blank(text: str) -> str:

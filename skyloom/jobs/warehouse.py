@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.operators.checks import differing_rows
+from skyloom.operators.comparison import differing_rows
 from skyloom.plans.sky import Sky
 from skyloom.quality import book, columns, pins
 from skyloom.runtime import in_parallel, union_all
@@ -173,4 +173,5 @@ def compare_releases(first: Release, second: Release, tables: Iterable[str] = GO
             f"'{name}' as table_name", *(f"count_if(mark = '{mark}') as n_{mark}" for mark in counted)
         )
 
-    return union_all(map(compare, tables))
+    steps = {name: partial(compare, name) for name in tables}
+    return union_all(in_parallel(first.spark, steps).values())

@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sphere import ARCSEC_PER_DEGREE
-from skyloom.learning.classifier import with_absence, with_probabilities
+from skyloom.learning.classifier import with_probabilities
 from skyloom.learning.splits import split_of
 from skyloom.operators.neighbours import pairs_within
 from skyloom.plans.catalogue import measured_on_sky, stars_on_sky
 
-# How two records can differ, each with the difference that measuring alone would explain.
+# How two records can differ, each with the largest difference that measuring alone explains.
+# Only what goes beyond that is evidence, and a missing value is none.
 _DIFFERENCES = {
-    "abs(vmag - star.vmag)": 0.05,
-    "abs(b_v - star.b_v)": 0.02,
-    "hypot(pm_ra_mas_yr - 1000 * star.pm_ra_arcsec, pm_de_mas_yr - 1000 * star.pm_de_arcsec)": 2,
-    "abs(plx_mas - 1000 * star.parallax_arcsec)": 3,
+    "abs(vmag - star.vmag)": 0.2,
+    "abs(b_v - star.b_v)": 0.08,
+    "hypot(pm_ra_mas_yr - 1000 * star.pm_ra_arcsec, pm_de_mas_yr - 1000 * star.pm_de_arcsec)": 8,
+    "abs(plx_mas - 1000 * star.parallax_arcsec)": 12,
 }
 
 
@@ -26,9 +27,10 @@ def link_scores(astrometry: DataFrame, bright_stars: DataFrame, arcsec: float =
     )
     pairs = pairs_within(measured_on_sky(astrometry), catalogued, arcsec / ARCSEC_PER_DEGREE)
     pairs = pairs.selectExpr("*", "hd = star.hd as same_hd", f"{split_of('same_hd', 'hip')} as split")
-    features = [f"log1p(sep_deg * {ARCSEC_PER_DEGREE})"]
-    for difference, noise in _DIFFERENCES.items():
-        features += with_absence(f"log1p({difference} / {noise})")
+    features = [
+        f"sep_deg * {ARCSEC_PER_DEGREE}",
+        *(f"ln(greatest({difference} / {noise}, 1))" for difference, noise in _DIFFERENCES.items()),
+    ]
     keep = ["hip", "hr", "split", "same_hd"]
     scored = with_probabilities(pairs, keep, features, "same_hd", 2)
     return scored.selectExpr(*keep, "chances[1] as score")

@@ -31,7 +31,9 @@ def sky_scenes(bright_stars: DataFrame, n_scenes: int = N_SCENES, seed: int = 0)
     # All longitudes at a pole are one position.
     position = sphere.unit_vector("if(abs(dec) = 90, 0, ra)", "dec")
     visible = stars_on_sky(bright_stars).where(f"vmag <= {NAKED_EYE_LIMIT}")
-    stars = materialize(visible.selectExpr(f"{position} as position").select("position.*"))
+    # Columns that cannot be null keep the code for the distances small enough to be compiled.
+    vector = (f"coalesce({position}.{axis}, 0d) as {axis}" for axis in sphere.AXES)
+    stars = materialize(visible.selectExpr(*vector))
 
     centres = _centres_of_summary(stars, n_scenes, np.random.default_rng(seed))
     if not len(centres):

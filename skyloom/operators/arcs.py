@@ -13,6 +13,9 @@ from skyloom.runtime import materialize
 # Rounding moves a unit vector by about 1e-16, so smaller offsets than this mean "on the circle".
 COLLINEAR_TOLERANCE = 1e-14
 
+_MANY_ARCS = 256
+_SHAPE = ("start", "end", "normal", "angle")
+
 
 def crossing_arcs(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The pairs `arc` < `other_arc` of one group that cross strictly inside both.
@@ -23,12 +26,12 @@ def crossing_arcs(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     arcs = materialize(arcs.select(*keys, "arc", "start", "end"))
     # An arc that is drawn many times is tested once.
     cubes = _in_cubes(arcs.select(*keys, "start", "end").distinct(), keys)
-    others = cubes.withColumnsRenamed({"start": "other_start", "end": "other_end"})
+    others = cubes.withColumnsRenamed({name: f"other_{name}" for name in _SHAPE})
     crossing = (
         cubes.hint("merge")
         .join(others, [*keys, "cube"])
-        .where(f"start < other_start and {_cross('start', 'end', 'other_start', 'other_end')}")
-        .drop("cube")
+        .where(_crosses_leftwards())
+        .select(*keys, "start", "end", "other_start", "other_end")
         .distinct()
     )
     other_arcs = arcs.toDF(*keys, "other_arc", "other_start", "other_end")
@@ -42,37 +45,44 @@ def crossing_arcs(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _in_cubes(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each arc for the cubes that it may pass through.
 
-    A group's cubes are sized after its mean arc. Longer arcs are cut into pieces that fit a cube,
-    which at most doubles their number.
+    A group's cubes are sized after its mean arc, and finer if it has very many. Longer arcs are
+    cut into pieces that fit a cube.
     """
-    arcs = arcs.selectExpr("*", f"radians({sphere.separation('start', 'end')}) as angle")
-    sides = arcs.groupBy(*keys).agg(*named(side="pow(2, ceil(log2(avg(angle) + 1e-12)))"))
-    along = "(piece - 0.5d) / n_pieces"
-    midpoint = {
-        axis: f"(sin((1 - {along}) * angle) * start.{axis} + sin({along} * angle) * end.{axis})"
-        " / sin(angle)"
-        for axis in sphere.AXES
+    # Crossing `start` with the step to `end`, not with `end` itself, keeps short arcs precise.
+    normal = {
+        i: f"start.{j} * (end.{k} - start.{k}) - start.{k} * (end.{j} - start.{j})"
+        for i, j, k in ("xyz", "yzx", "zxy")
     }
+    angle = f"radians({sphere.separation('start', 'end')})"
+    arcs = arcs.selectExpr("*", f"{struct(**normal)} as normal", f"{angle} as angle")
+    side = f"(avg(angle) + 1e-12) / cbrt(greatest(count(*) / {_MANY_ARCS}, 1))"
+    sides = arcs.groupBy(*keys).agg(*named(side=side))
+    before, after = "(piece - 0.5d) / n_pieces * angle", "(n_pieces - piece + 0.5d) / n_pieces * angle"
+    midpoint, extent = {}, {}
+    for i in sphere.AXES:
+        midpoint[i] = f"(sin({after}) * start.{i} + sin({before}) * end.{i}) / sin(angle)"
+        heading = f"(cos({before}) * end.{i} - cos({after}) * start.{i}) / sin(angle)"
+        extent[i] = f"half * (abs({heading}) + half / 2 + 0.001d)"
     pieces = (
         materialize(lookup(arcs, sides, keys, "inner"))
-        .selectExpr("*", "ceil(angle / side) as n_pieces")
+        .selectExpr("*", "ceil(angle / side) as n_pieces", "angle / n_pieces / 2 as half")
         .selectExpr("*", "explode(sequence(1, n_pieces)) as piece")
-        .selectExpr("*", f"{struct(**midpoint)} as midpoint", "0.501d * angle / n_pieces as reach")
+        .selectExpr("*", f"{struct(**midpoint)} as midpoint", f"{struct(**extent)} as extent")
     )
-    return in_cubes_near(pieces, "midpoint", "reach", "side").select(*keys, "cube", "start", "end")
+    reaches = [f"extent.{i}" for i in sphere.AXES]
+    return in_cubes_near(pieces, "midpoint", reaches, "side").select(*keys, "cube", *_SHAPE)
 
 
-def _side(a: str, b: str, c: str) -> str:
-    """1 or -1 for the side of the great circle from `a` to `b` on which `c` lies; 0 if on it."""
-    p, q = ({axis: f"({v}.{axis} - {a}.{axis})" for axis in sphere.AXES} for v in (b, c))
-    volume = " + ".join(
-        f"{a}.{i} * ({p[j]} * {q[k]} - {p[k]} * {q[j]})" for i, j, k in ("xyz", "yzx", "zxy")
-    )
-    size = " + ".join(f"abs{part}" for part in (*p.values(), *q.values()))
-    return f"if(abs({volume}) <= {COLLINEAR_TOLERANCE} * ({size}), 0, sign({volume}))"
+def _crosses_leftwards() -> str:
+    """Whether the other arc passes from this one's right to its left, and this one the opposite way.
+
+    Of two arcs that cross, exactly one does so, which lists each pair once. Arcs whose great
+    circles meet only on the far side of the sphere fail one half of the test.
+    """
+    margin = f"{COLLINEAR_TOLERANCE} * (angle + other_angle)"
 
+    def leftness(point: str, arc: str) -> str:
+        return " + ".join(f"{arc}normal.{i} * ({point}.{i} - {arc}start.{i})" for i in sphere.AXES)
 
-def _cross(a: str, b: str, c: str, d: str) -> str:
-    """Arcs ab and cd cross exactly when the path a, c, b, d turns the same way at every corner."""
-    turns = (_side(a, b, d), _side(b, a, c), _side(c, d, a), _side(d, c, b))
-    return f"abs({' + '.join(turns)}) = 4"
+    return f"""{leftness("other_start", "")} < -{margin} and {leftness("other_end", "")} > {margin}
+        and {leftness("start", "other_")} > {margin} and {leftness("end", "other_")} < -{margin}"""

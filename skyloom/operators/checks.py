@@ -3,7 +3,6 @@
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DoubleType
 
 from skyloom.functions.sql import literal, named, struct
 from skyloom.operators.joins import lookup
@@ -150,46 +149,6 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def differing_rows(first: DataFrame, second: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The rows that only one table holds, with `only_in` set to `first` or `second`.
-
-    Repeats count and null equals null. Equal rows cancel out; what is left is paired up in order
-    of its doubles, and pairs that agree within `tolerance` cancel too.
-    """
-    columns = [f"`{name}`" for name in first.columns]
-    doubles = [f"`{field.name}`" for field in first.schema if field.dataType == DoubleType()]
-    exact = [column for column in columns if column not in doubles]
-    surplus = (
-        first.selectExpr("*", "1 as _weight")
-        .unionByName(second.selectExpr("*", "-1 as _weight"))
-        .groupBy(*columns)
-        .agg(*named(_weight="sum(_weight)"))
-        .where("_weight != 0")
-        .selectExpr(
-            *columns,
-            "if(_weight > 0, 'first', 'second') as only_in",
-            "explode(sequence(1, abs(_weight))) as _copy",
-        )
-    )
-    by_side = f"partition by {', '.join([*exact, 'only_in'])}"
-    pair = f"over (partition by {', '.join([*exact, '_place'])})"
-    agree = [
-        f"count(*) {pair} = 2",
-        *(
-            f"count({d}) {pair} != 1 and coalesce(max({d}) {pair} - min({d}) {pair}, 0) <= {tolerance}"
-            for d in doubles
-        ),
-    ]
-    return (
-        surplus.selectExpr(
-            "*", f"row_number() over ({by_side} order by {', '.join([*doubles, '_copy'])}) as _place"
-        )
-        .selectExpr(*columns, "only_in", f"{' and '.join(agree)} as _cancels")
-        .where("not _cancels")
-        .drop("_cancels")
-    )
-
-
 def unused_numbers(rows: DataFrame, groups: Sequence[str], key: str) -> DataFrame:
     """The groups of N rows whose keys are not exactly 1..N, with the count `n` of those unused."""
     sizes = rows.groupBy(*groups).agg(*named(size="count(*)"))

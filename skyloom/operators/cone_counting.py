@@ -1,4 +1,4 @@
-"""What lies inside wide, overlapping cones on the sky, without pairing each cone with its content.
+"""Counting what lies in wide, overlapping cones, without pairing each cone with its content.
 
 The sky is cut into declination zones and each zone into cells (after Gray, Nieto-Santisteban and
 Szalay, "The Zones Algorithm", 2006). Cones have `centre_ra`, `centre_dec` and `radius` in degrees
@@ -6,20 +6,16 @@ and may cross RA 0, hold a pole or cover the sky. Points have `ra` and `dec`, bo
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named
-from skyloom.operators.joins import lookup
-from skyloom.operators.ordered import top_k
 from skyloom.runtime import materialize, parallelism
 
 _POINTS_PER_CELL = 16
-_RANKING_ZONES = 45
-_INSIDE = f"{sphere.distance('position', 'centre')} <= reach"
 
 
 @dataclass(frozen=True)
@@ -33,10 +29,6 @@ class _Grid:
         """The distance between the cell numbers of two zones, which leaves one number spare."""
         return 2 * self.n_zones + 1
 
-    @property
-    def n_cells(self) -> float:
-        return 4 * self.n_zones**2 / math.pi
-
     def _zone(self, dec: str) -> str:
         return f"least(greatest(floor(({dec} + 90) / 180 * {self.n_zones}), 0), {self.n_zones - 1})"
 
@@ -80,7 +72,7 @@ class _Grid:
             cones.selectExpr(
                 "*",
                 f"{sphere.unit_vector('centre_ra', 'centre_dec')} as centre",
-                "if(radius < 180, 2 * sin(radians(radius) / 2), 3) as reach",
+                f"{sphere.reach_of('radius')} as reach",
             )
             .selectExpr("*", f"explode(sequence({', '.join(zones)})) as zone")
             .selectExpr(
@@ -101,24 +93,14 @@ class _Grid:
             )
         )
 
-    def touched_cells(self, spans: DataFrame, carry: Sequence[str]) -> DataFrame:
-        return self._cells(spans, carry, "sequence(outer_from, outer_to - 1)")
-
-    def rim_cells(self, spans: DataFrame, carry: Sequence[str]) -> DataFrame:
+    def rim_cells(self, spans: DataFrame, key: str) -> DataFrame:
         """The cells that a cone touches but does not cover."""
         columns = """concat(
             if(outer_from < inner_from, sequence(outer_from, inner_from - 1), array()),
             if(inner_to < outer_to, sequence(inner_to, outer_to - 1), array()))"""
-        return self._cells(spans, carry, columns)
-
-    def _cells(self, spans: DataFrame, carry: Sequence[str], columns: str) -> DataFrame:
-        # Size estimates ignore the repetition of the cones, so a broadcast must not be chosen.
         cell = f"zone * {self.stride} + pmod(column_no, n_columns) as cell"
-        return (
-            spans.selectExpr("*", f"explode({columns}) as column_no")
-            .selectExpr(*carry, "centre", "reach", cell)
-            .hint("merge")
-        )
+        listed = spans.selectExpr("*", f"explode({columns}) as column_no")
+        return listed.selectExpr(key, "centre", "reach", cell)
 
 
 def count_in_cones(
@@ -161,51 +143,13 @@ def count_in_cones(
         f"""stack(3, {start}, -1, least({end}, n_columns), 1, greatest({end} - n_columns, 0), 1)
             as (column_no, sign)""",
     ).selectExpr(key, "sign", f"zone * {grid.stride} + column_no as cell")
+    # Size estimates ignore the repetition of the cones, so a broadcast must not be chosen.
     covered = terms.hint("merge").join(west_of_cell, "cell")
     covered = covered.selectExpr(key, *(f"sign * {name} as {name}" for name in counts))
-    on_rim = grid.rim_cells(spans, [key]).join(sites, "cell").where(_INSIDE).select(key, *counts)
-    return covered.unionByName(on_rim).groupBy(key).agg(*sums)
-
-
-def top_in_cones(
-    cones: DataFrame, key: str, points: DataFrame, order: Sequence[str], k: int
-) -> DataFrame:
-    """The first `k` points of each cone by the unique, non-null `order`, numbered in `rank`.
-
-    A few leaders from each cell give every cone a bound that its k-th point cannot exceed, and
-    every cell the loosest bound of the cones that touch it. Only points within those bounds meet
-    the cones, and how many they are hardly depends on how crowded the sky is.
-    """
-    grid = _Grid(_RANKING_ZONES)
-    cone_columns, point_columns = cones.columns, points.columns
-    points = grid.locate(
-        points.selectExpr("struct(*) as point", f"struct({', '.join(order)}) as place", "ra", "dec")
-    )
-    cones = cones.repartition(parallelism(cones.sparkSession), key)
-    cells = materialize(grid.touched_cells(grid.spans(cones), cone_columns)).hint("merge")
-
-    leaders = top_k(points.drop("point"), ["cell"], ["place"], k, "cell_rank")
-    cells_in_cone = f"{grid.n_cells}d * least(reach * reach / 4, 1)"
-    sampled = cells.join(leaders, "cell").where(
-        f"(cell_rank - 1) * {cells_in_cone} < {3 * k} and {_INSIDE}"
-    )
-    bounds = (
-        top_k(sampled.select(key, "place"), [key], ["place"], k, "rank")
-        .where(f"rank = {k}")
-        .selectExpr(key, "place as bound")
+    on_rim = (
+        grid.rim_cells(spans, key)
+        .join(sites.hint("merge"), "cell")
+        .where(f"{sphere.distance('position', 'centre')} <= reach")
+        .select(key, *counts)
     )
-    cells = materialize(cells.join(bounds, key, "left"))
-
-    loosest = cells.groupBy("cell").agg(
-        *named(cell_bound="if(count(bound) = count(*), max(bound), null)")
-    )
-    contenders = lookup(points, loosest, ["cell"], "inner").where(
-        "cell_bound is null or place <= cell_bound"
-    )
-    inside = (
-        cells.hint("merge")
-        .join(contenders, "cell")
-        .where(f"(bound is null or place <= bound) and {_INSIDE}")
-        .select(*cone_columns, *(f"point.{column}" for column in point_columns))
-    )
-    return top_k(inside, [key], order, k, "rank")
+    return covered.unionByName(on_rim).groupBy(key).agg(*sums)

@@ -1,0 +1,169 @@
+"""The first few points of each of many cones, at a cost that is the same for any width.
+
+Only the first `k` points of each cube of a coarse grid, its leaders, are likely to matter. The
+grid fixes how many leaders there can be, so they are sent to every task, and each cone reads them
+in order until it has `k`. That is the answer unless the cone's rim runs through a cube whose
+leaders were used up by then; for just those cubes, the remaining points are joined in.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+from skyloom.functions import sphere
+from skyloom.functions.sql import named, struct
+from skyloom.operators.ordered import top_k
+from skyloom.runtime import in_parallel, materialize, parallelism, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+# Cubes of this side cut the sphere into fewer than 5,000 cells.
+_CUBE_SIDE = 1 / 16
+_CONES_AT_ONCE = 128
+
+
+class _Leaders(NamedTuple):
+    """The leaders in order, and the cubes that have more points than leaders."""
+
+    points: pa.Array
+    vectors: np.ndarray
+    crowded_cubes: np.ndarray
+    last_leaders: np.ndarray
+    middles: np.ndarray
+    half_diagonals: np.ndarray
+
+
+def top_in_cones(
+    cones: DataFrame, key: str, points: DataFrame, order: Sequence[str], k: int
+) -> DataFrame:
+    """Each cone with its first `k` points by the unique, non-null `order`, numbered in `rank`.
+
+    Cones have a unique `key`, `centre_ra`, `centre_dec` and `radius`; points have `ra` and `dec`.
+    """
+    spark = cones.sparkSession
+    fields = ", ".join([*order, *(name for name in points.columns if name not in order)])
+    corner = ", ".join(f"floor(position.{axis} / {_CUBE_SIDE}d)" for axis in sphere.AXES)
+    points = points.selectExpr(
+        f"struct({fields}) as point",
+        f"{sphere.unit_vector('ra', 'dec')} as position",
+        f"xxhash64({corner}) as cube",
+    )
+    cones = cones.repartition(parallelism(spark), key).selectExpr(
+        "struct(*) as cone",
+        f"{sphere.unit_vector('centre_ra', 'centre_dec')} as centre",
+        f"{sphere.reach_of('radius')} as reach",
+    )
+    cone_type, point_type = cones.schema["cone"].dataType, points.schema["point"].dataType
+    schema = f"""cone {cone_type.simpleString()}, found array<{point_type.simpleString()}>,
+        doubtful array<bigint>"""
+    read = partial(_read_leaders, leaders=_leaders(points, k), k=k)
+    searched = materialize(cones.mapInArrow(read, schema))
+
+    ranked = searched.where("size(doubtful) = 0").selectExpr("cone", "posexplode(found) as (at, point)")
+    ranked = ranked.selectExpr("cone", "point", "at + 1 as rank")
+    unsettled = searched.where("size(doubtful) > 0")
+    if not unsettled.isEmpty():
+        ranked = ranked.unionByName(_settle(unsettled, key, points, k))
+    return ranked.select("cone.*", "point.*", "rank")
+
+
+def _leaders(points: DataFrame, k: int) -> _Leaders:
+    def per_axis(aggregate: str) -> str:
+        return struct(**{axis: f"{aggregate}(position.{axis})" for axis in sphere.AXES})
+
+    boxes = points.groupBy("cube").agg(*named(n="count(*)", low=per_axis("min"), high=per_axis("max")))
+    steps = {
+        "leaders": top_k(points, ["cube"], ["point"], k, "rank").toArrow,
+        "crowded": boxes.where(f"n > {k}").toArrow,
+    }
+    leaders, crowded = in_parallel(points.sparkSession, steps).values()
+    order = leaders.select(["point"]).flatten()
+    leaders = leaders.take(pc.sort_indices(order, [(n, "ascending") for n in order.column_names]))
+    last_of_cube = {cube: place for place, cube in enumerate(leaders["cube"].to_pylist())}
+    low, high = _matrix(crowded["low"]), _matrix(crowded["high"])
+    return _Leaders(
+        leaders["point"].combine_chunks(),
+        _matrix(leaders["position"]),
+        crowded["cube"].to_numpy(),
+        np.array([last_of_cube[cube] for cube in crowded["cube"].to_pylist()], int),
+        (low + high) / 2,
+        np.linalg.norm(high - low, axis=1) / 2,
+    )
+
+
+def _settle(searched: DataFrame, key: str, points: DataFrame, k: int) -> DataFrame:
+    """Rank again, with the points of the doubtful cubes that come before the last one found."""
+    cubes = searched.selectExpr(
+        "cone",
+        f"get(found, {k - 1}) as bound",
+        f"{sphere.unit_vector('cone.centre_ra', 'cone.centre_dec')} as centre",
+        f"{sphere.reach_of('cone.radius')} as reach",
+        "explode(doubtful) as cube",
+    )
+    rivals = (
+        cubes.join(points.hint("merge"), "cube")
+        .where(f"{sphere.distance('position', 'centre')} <= reach")
+        .where("bound is null or point < bound")
+        .select("cone", "point")
+    )
+    candidates = searched.selectExpr("cone", "explode(found) as point").unionByName(rivals)
+    # A leader may be listed twice. Twice k rows hold the first k, and are few enough to compare.
+    shortlist = top_k(candidates, [f"cone.{key}"], ["point"], 2 * k, "rank").drop("rank").distinct()
+    return top_k(shortlist, [f"cone.{key}"], ["point"], k, "rank")
+
+
+def _read_leaders(
+    batches: Iterator[pa.RecordBatch], leaders: _Leaders, k: int
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), _CONES_AT_ONCE):
+            cones = batch.slice(start, _CONES_AT_ONCE)
+            centres, reaches = _matrix(cones["centre"]), cones["reach"].to_numpy()
+            places = _first_inside(centres, reaches, leaders.vectors, k)
+            is_found = places < len(leaders.vectors)
+
+            squared = 1 + np.square(leaders.middles).sum(axis=1) - 2 * centres @ leaders.middles.T
+            is_touched = squared <= np.square(reaches[:, None] + leaders.half_diagonals) + 1e-12
+            is_doubtful = is_touched & (leaders.last_leaders < places[:, -1:])
+            yield pa.record_batch(
+                {
+                    "cone": cones["cone"],
+                    "found": _lists(is_found, leaders.points.take(places[is_found])),
+                    "doubtful": _lists(is_doubtful, leaders.crowded_cubes[is_doubtful.nonzero()[1]]),
+                }
+            )
+
+
+def _first_inside(centres: np.ndarray, reaches: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
+    """Per cone, the places of the first `k` vectors inside it, padded with the number of vectors."""
+    places = np.full((len(centres), k), len(vectors))
+    counts = np.zeros(len(centres), int)
+    start = 0
+    while start < len(vectors) and (searching := np.flatnonzero(counts < k)).size:
+        stop = 2 * start + 16 * k
+        # Dot products sift quickly; the distances of what passes decide precisely.
+        least = 1 - np.square(reaches[searching, None]) / 2 - 1e-12
+        cone, place = np.nonzero(centres[searching] @ vectors[start:stop].T >= least)
+        cone, place = searching[cone], place + start
+        inside = np.linalg.norm(centres[cone] - vectors[place], axis=1) <= reaches[cone]
+        cone, place = cone[inside], place[inside]
+        rank = counts[cone] + np.arange(len(cone)) - np.searchsorted(cone, cone)
+        places[cone[rank < k], rank[rank < k]] = place[rank < k]
+        counts += np.bincount(cone, minlength=len(centres))
+        start = stop
+    return places
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.column_stack([axis.to_numpy() for axis in vectors.flatten()])
+
+
+def _lists(chosen: np.ndarray, values) -> pa.ListArray:
+    """`values` cut into one list per row of `chosen`, as long as that row has true cells."""
+    offsets = np.concatenate([[0], chosen.sum(axis=1).cumsum()])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

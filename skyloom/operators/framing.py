@@ -18,7 +18,8 @@ def centres(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         points.groupBy(*keys)
         .agg(*named(n_points="count(*)", mean=sphere.mean_vector("position")))
-        .selectExpr(*keys, "n_points", f"{sphere.direction('mean')} as centre")
+        .selectExpr("*", f"{sphere.norm('mean')} as length")
+        .selectExpr(*keys, "n_points", f"{sphere.direction('mean', 'length')} as centre")
     )
 
 

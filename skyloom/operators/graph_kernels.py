@@ -34,29 +34,31 @@ def keep_forest(links: pa.Table) -> pa.Table:
     return links.filter(kept)
 
 
-def span_points(points: pa.Table) -> pa.Table:
-    """The minimum spanning tree of one group's `id` and `position` rows (Prim)."""
-    points = points.sort_by("id")
-    ids = points["id"]
-    vectors = np.column_stack([axis.to_numpy() for axis in points["position"].flatten()])
-    parent = np.zeros(len(ids), int)
-    gap = np.full(len(ids), np.inf)
-    outside = np.ones(len(ids), bool)
-    newest = 0
-    for _ in range(len(ids) - 1):
-        outside[newest], gap[newest] = False, np.inf
-        offered = np.square(vectors - vectors[newest]).sum(axis=1)
-        closer = outside & (offered < gap)
-        gap[closer], parent[closer] = offered[closer], newest
-        newest = gap.argmin()
-    u, v = vectors[parent[1:]], vectors[1:]
-    angle = 2 * np.arctan2(np.linalg.norm(u - v, axis=1), np.linalg.norm(u + v, axis=1))
-    return (
-        points.drop_columns(["id", "position"])[1:]
-        .append_column("a", ids.take(parent[1:]))
-        .append_column("b", ids[1:])
-        .append_column("length", pa.array(np.degrees(angle)))
-    )
+def span_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add `parents`: for each of a row's `points`, the place of the one that it is joined to.
+
+    Prim's method runs on all rows of a batch in step. The first point is the root, with place -1.
+    """
+    for batch in batches:
+        sizes = batch["points"].value_lengths().to_numpy()
+        positions = batch["points"].flatten().field("position")
+        vectors = np.column_stack([axis.to_numpy() for axis in positions.flatten()])
+        offsets = np.concatenate([[0], sizes.cumsum()])
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        newest, waiting = offsets[:-1].copy(), np.arange(len(row))
+        parents, gaps = np.full(len(row), -1, np.int32), np.full(len(row), np.inf)
+        while (waiting := waiting[waiting != newest[row[waiting]]]).size:
+            rows = row[waiting]
+            offered = np.square(vectors[waiting] - vectors[newest[rows]]).sum(axis=1)
+            closer = offered < gaps[waiting]
+            gaps[waiting[closer]] = offered[closer]
+            parents[waiting[closer]] = (newest - offsets[:-1])[rows[closer]]
+            least = np.full(len(sizes), np.inf)
+            np.minimum.at(least, rows, gaps[waiting])
+            nearest = waiting[gaps[waiting] == least[rows]]
+            newest[row[nearest]] = nearest
+        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parents)
+        yield batch.append_column("parents", lists)
 
 
 def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:

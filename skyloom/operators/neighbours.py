@@ -23,9 +23,9 @@ _TUNING_SAMPLE = 1024
 _SMALLEST_RADIUS_DEG = 1e-10
 
 
-def in_cubes_near(rows: DataFrame, vector: str, reach: str, side: str) -> DataFrame:
-    """Repeat each row for every `cube` that may hold a point within `reach` of its vector."""
-    for axis in sphere.AXES:
+def in_cubes_near(rows: DataFrame, vector: str, reaches: Sequence[str], side: str) -> DataFrame:
+    """Repeat each row for every `cube` that lies within a reach per axis of its vector."""
+    for axis, reach in zip(sphere.AXES, reaches):
         low, high = (f"floor(({vector}.{axis} {sign} {reach}) / {side})" for sign in "-+")
         rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) as _{axis}")
     return rows.selectExpr("* except (_x, _y, _z)", "xxhash64(_x, _y, _z) as cube")
@@ -40,7 +40,7 @@ def pairs_in_reach(
     cubes = points.selectExpr("*", f"xxhash64({corner}) as cube")
     # Size estimates ignore the repetition of the probes, so a broadcast must not be chosen.
     return (
-        in_cubes_near(probes, "position", f"{reach!r}d", side)
+        in_cubes_near(probes, "position", [f"{reach!r}d"] * 3, side)
         .join(cubes.hint("merge"), ["cube", *keys])
         .where(f"{sphere.distance('position', 'other_position')} <= {reach!r}d")
         .drop("cube")

@@ -10,7 +10,7 @@ from skyloom.operators import graph_kernels
 from skyloom.operators.graph import spanning_forest
 from skyloom.operators.joins import lookup, matched, unmatched
 from skyloom.operators.neighbours import crowded_radius, pairs_within
-from skyloom.runtime import materialize, parallelism, scratch_table
+from skyloom.runtime import materialize, scratch_table
 
 TASK_POINTS = 4096
 
@@ -27,20 +27,28 @@ def spanning_trees(
     solved inside a task, a larger one by joins across the cluster.
     """
     points = materialize(points.select(*keys, "id", "position"))
-    schema = points.selectExpr(*keys, "id as a", "id as b", "position.x as length").schema
-
-    def solve_in_tasks(rows: DataFrame) -> DataFrame:
-        spread = rows.repartition(parallelism(rows.sparkSession), *keys)
-        return spread.groupBy(*keys).applyInArrow(graph_kernels.span_points, schema)
-
     large = points.groupBy(*keys).count().where(f"count > {task_points}")
     if large.isEmpty():
-        return solve_in_tasks(points)
-    return solve_in_tasks(unmatched(points, large, keys)).unionByName(
+        return _solve_in_tasks(points, keys)
+    return _solve_in_tasks(unmatched(points, large, keys), keys).unionByName(
         _solve_by_joins(matched(points, large, keys), keys)
     )
 
 
+def _solve_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    groups = points.groupBy(*keys).agg(*named(points="sort_array(collect_list(struct(id, position)))"))
+    schema = groups.selectExpr("*", "cast(null as array<int>) as parents").schema
+    return (
+        groups.mapInArrow(graph_kernels.span_groups, schema)
+        .selectExpr("*", "posexplode(parents) as (place, parent)")
+        .where("parent >= 0")
+        .selectExpr(*keys, "points[parent] as a", "points[place] as b")
+        .selectExpr(
+            *keys, "a.id as a", "b.id as b", f"{sphere.separation('a.position', 'b.position')} as length"
+        )
+    )
+
+
 def _solve_by_joins(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tie the points of each place to one of them, and span the distinct places."""
     place = struct(**{axis: f"rint(position.{axis} * 1e13)" for axis in sphere.AXES})

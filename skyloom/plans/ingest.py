@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere, text
-from skyloom.functions.sql import literal, named, struct
+from skyloom.functions.sql import literal, named
 from skyloom.operators.joins import lookup, matched
 from skyloom.operators.ordered import BLOCK_ROWS, Running, with_running
 from skyloom.schemas import SCHEMAS
-from skyloom.sources.csv_records import csv_field, csv_records
+from skyloom.sources.csv_records import csv_records
 from skyloom.sources.fixed_width import Field, cut_fields
 from skyloom.sources.lines import Parsed, lines_of
 from skyloom.sources.toml_tables import toml_tables
@@ -25,6 +25,7 @@ CROSSWALK_LAYOUT = (
 
 # A ghost is a catalogue number with no star behind it; its position is left blank.
 _IS_GHOST = text.is_blank("substring(line, 76, 2)")
+_IS_SOUTH = "substring(line, 84, 1) = '-'"
 BRIGHT_STAR_LAYOUT = (
     Field("hr", 1, 4, "bigint", required=True),
     Field("name", 5, 14, keep_indent=True),
@@ -38,7 +39,6 @@ BRIGHT_STAR_LAYOUT = (
     Field("ra_hours", 76, 77, "int", required=True, unless=_IS_GHOST),
     Field("ra_minutes", 78, 79, "int", required=True, unless=_IS_GHOST),
     Field("ra_seconds", 80, 83, "double", required=True, unless=_IS_GHOST),
-    Field("dec_sign", 84, 84),
     Field("dec_degrees", 85, 86, "int", required=True, unless=_IS_GHOST),
     Field("dec_minutes", 87, 88, "int", required=True, unless=_IS_GHOST),
     Field("dec_seconds", 89, 90, "int", required=True, unless=_IS_GHOST),
@@ -91,14 +91,14 @@ def read_bright_stars(raw_lines: DataFrame) -> Parsed:
     """The bright-star catalogue, with positions in degrees. Ghosts stay, without a position."""
     fields = cut_fields(lines_of(raw_lines, "bright"), BRIGHT_STAR_LAYOUT)
     ra = sphere.ra_from_hours("ra_hours", "ra_minutes", "ra_seconds")
-    dec = sphere.dec_from_degrees("dec_sign = '-'", "dec_degrees", "dec_minutes", "dec_seconds")
+    dec = sphere.dec_from_degrees(_IS_SOUTH, "dec_degrees", "dec_minutes", "dec_seconds")
     return _parsed(
         fields,
         *("hr", "name", "flamsteed", "bayer", "bayer_sup", "cst", "hd", "sao", "var_id"),
         f"{ra} as ra_deg_j2000",
-        f"if({_IS_GHOST}, null, {dec}) as dec_deg_j2000",
+        f"if(ra_hours is null, null, {dec}) as dec_deg_j2000",
         *("vmag", "vmag_code", "b_v", "sp_type", "pm_ra_arcsec", "pm_de_arcsec", "parallax_arcsec"),
-        f"{_IS_GHOST} as is_ghost",
+        "ra_hours is null as is_ghost",
     )
 
 
@@ -183,8 +183,7 @@ def read_names(raw_lines: DataFrame) -> DataFrame:
     records = csv_records(lines_of(raw_lines, "names"))
     places = (
         records.where("record_no = 0")
-        .selectExpr("*", "explode(sequence(0, size(fields) - 1)) as place")
-        .selectExpr("delivery_id", "place", f"{csv_field('place')} as header")
+        .selectExpr("delivery_id", "posexplode(fields) as (place, header)")
         .groupBy("delivery_id")
         .agg(
             *named(
@@ -198,7 +197,7 @@ def read_names(raw_lines: DataFrame) -> DataFrame:
     values = lookup(records.where("record_no > 0"), places, ["delivery_id"], "inner").selectExpr(
         "delivery_id",
         "record_no",
-        *(f"{text.cleaned(csv_field(f'{column}_at'))} as {column}" for column in NAME_HEADERS),
+        *(f"{text.cleaned(f'get(fields, {column}_at)')} as {column}" for column in NAME_HEADERS),
     )
     return values.selectExpr(
         *("delivery_id", "record_no", "proper_name", "designation"),
@@ -211,13 +210,13 @@ def read_names(raw_lines: DataFrame) -> DataFrame:
 def read_entries(raw_lines: DataFrame) -> Parsed:
     """The hand-edited book, with its texts kept exactly."""
     columns = {
-        "baily": text.whole_number(f"trim({csv_field(0)})", 9),
-        "constellation": csv_field(1),
-        "member_type": csv_field(2),
-        "seq": f"cast({text.whole_number(f'trim({csv_field(3)})', 9)} as int)",
-        "latin": csv_field(4),
-        "english": csv_field(5),
-        "caption": csv_field(6),
+        "baily": text.whole_number("trim(get(fields, 0))", 9),
+        "constellation": "get(fields, 1)",
+        "member_type": "get(fields, 2)",
+        "seq": f"cast({text.whole_number('trim(get(fields, 3))', 9)} as int)",
+        "latin": "get(fields, 4)",
+        "english": "get(fields, 5)",
+        "caption": "get(fields, 6)",
     }
     required = ("baily", "constellation", "member_type", "seq")
     return _read_csv(raw_lines, "entries", columns, {name: f"{name} is null" for name in required})
@@ -225,12 +224,12 @@ def read_entries(raw_lines: DataFrame) -> Parsed:
 
 def read_placements(raw_lines: DataFrame) -> Parsed:
     """The hand placements, each with its `kind`: by an anchor, a cluster or only a reason."""
-    anchor = text.cleaned(csv_field(1))
+    anchor = text.cleaned("get(fields, 1)")
     columns = {
-        "baily": text.whole_number(text.cleaned(csv_field(0))),
+        "baily": text.whole_number(text.cleaned("get(fields, 0)")),
         "anchor_hr": text.whole_number(anchor),
-        "cluster_id": text.cleaned(csv_field(2)),
-        "note": csv_field(3),
+        "cluster_id": text.cleaned("get(fields, 2)"),
+        "note": "get(fields, 3)",
     }
     faults = {"baily": "baily is null", "anchor_hr": f"anchor_hr is null and {anchor} is not null"}
     kind = """case when anchor_hr is not null then 'anchor'

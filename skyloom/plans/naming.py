@@ -21,19 +21,17 @@ def designations(star_names: DataFrame, greek_letters: DataFrame, scope: Sequenc
     """Split each name's free text into a stated star number, a Bayer and a Flamsteed label.
 
     The Greek letter may be written as itself or by its abbreviation, which makes two equi-joins.
+    Repeated rows stay repeated.
     """
-    names = star_names.select(*scope, "proper_name", "designation", "bayer_id").distinct()
-    names = names.selectExpr("*", "left(bayer_id, 1) as letter", "lower(left(bayer_id, 3)) as spelt")
-    alphabet = greek_letters.selectExpr("letter", "lower(abbr) as spelt", "greek_seq", "abbr")
-    for spelling in ("letter", "spelt"):
-        found = alphabet.groupBy(spelling).agg(*named(**{f"by_{spelling}": "min(struct(greek_seq, abbr))"}))
-        names = names.join(found, spelling, "left")
+    names = star_names.select(*scope, "proper_name", "designation", "bayer_id")
+    names = _find_letter(names, greek_letters, "letter", "left(bayer_id, 1)")
+    names = _find_letter(names, greek_letters, "any_case", "lower(left(bayer_id, 3))")
     flam_number, flam_cst = stars.flamsteed_parts("bayer_id", "designation")
     return names.selectExpr(
         *scope,
         "proper_name",
         f"{stars.stated_hr('designation')} as hr_stated",
-        "least(by_letter, by_spelt).abbr as bayer_abbr",
+        "least(by_letter, by_any_case).abbr as bayer_abbr",
         f"{stars.bayer_superscript('bayer_id')} as bayer_sup",
         f"{stars.bayer_region('bayer_id')} as bayer_cst",
         f"{flam_number} as flam_number",
@@ -126,17 +124,15 @@ def named_stars(
     scope: Sequence[str] = (),
 ) -> DataFrame:
     """The catalogue with each star's names, the best of which replaces the packed `name`."""
-    letters = greek_letters.groupBy("abbr").agg(*named(letter="min_by(letter, greek_seq)"))
     spellings = ("proper_name", "bayer_name", "flamsteed_name", "concat('HR ', hr)")
     best = first_available({tier: {"name": name} for tier, name in zip(STAR_NAME_TIERS, spellings)})
     return (
-        bright_stars.drop("name")
-        .join(letters.toDF("bayer", "letter"), "bayer", "left")
+        _find_letter(bright_stars.drop("name"), greek_letters, "abbr", "bayer")
         .join(verdicts(name_claims, scope), [*scope, "hr"], "left")
         .selectExpr(
-            "* except (n_claims, letter, best_route, n_contenders)",
+            "* except (n_claims, by_abbr, best_route, n_contenders)",
             "coalesce(n_claims, 0) as n_claims",
-            "concat(letter, coalesce(bayer_sup, ''), ' ', cst) as bayer_name",
+            "concat(by_abbr.letter, coalesce(bayer_sup, ''), ' ', cst) as bayer_name",
             "concat(flamsteed, ' ', cst) as flamsteed_name",
         )
         .selectExpr("*", f"({best}).name as name", f"({best}).tier as name_tier")
@@ -169,6 +165,23 @@ def resolution_audit(
     )
 
 
+def _find_letter(rows: DataFrame, greek_letters: DataFrame, spelling: str, text: str) -> DataFrame:
+    """Add `by_<spelling>`: the first Greek letter that is `text` when spelt in that way.
+
+    All spellings are listed in one table, which Spark then computes once for all its uses.
+    """
+    spelt = greek_letters.selectExpr(
+        "struct(greek_seq, abbr, letter) as found",
+        "stack(3, 'letter', letter, 'abbr', abbr, 'any_case', lower(abbr)) as (way, text)",
+    )
+    index = spelt.groupBy(*named(spelt="concat(way, ' ', text)")).agg(*named(found="min(found)"))
+    return (
+        rows.selectExpr("*", f"concat('{spelling} ', {text}) as spelt")
+        .join(index.toDF("spelt", f"by_{spelling}"), "spelt", "left")
+        .drop("spelt")
+    )
+
+
 def _with_verdicts(name_claims: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     per_star = verdicts(name_claims, scope).drop("proper_name")
     return lookup(name_claims, per_star, [*scope, "hr"], "inner")

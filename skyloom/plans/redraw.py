@@ -115,8 +115,10 @@ def _untangle(vectors: np.ndarray, crossed_edges: list[int]) -> list[int]:
     while suspect.any():
         edge, walk = suspect.argmax(), vectors[order]
         a, b, c, d = walk[edge], walk[edge + 1], walk[:-1], walk[1:]
-        turns = _side(a, b, d) + _side(b, a, c) + _side(c, d, a) + _side(d, c, b)
-        rivals = np.flatnonzero(np.abs(turns) == 4)
+        margin = COLLINEAR_TOLERANCE * (np.linalg.norm(b - a) + np.linalg.norm(d - c, axis=1))
+        ours, theirs = np.cross(a, b - a), np.cross(c, d - c)
+        sides = np.array([(a - c) @ ours, (d - a) @ ours, _dot(a - c, theirs), _dot(c - b, theirs)])
+        rivals = np.flatnonzero((sides > margin).all(axis=0) | (sides < -margin).all(axis=0))
         if not rivals.size:
             suspect[edge] = False
             continue
@@ -128,7 +130,5 @@ def _untangle(vectors: np.ndarray, crossed_edges: list[int]) -> list[int]:
     return order.tolist()
 
 
-def _side(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
-    volume = (a * np.cross(b - a, c - a)).sum(axis=-1)
-    size = (np.abs(b - a) + np.abs(c - a)).sum(axis=-1)
-    return np.where(np.abs(volume) > COLLINEAR_TOLERANCE * size, np.sign(volume), 0)
+def _dot(u: np.ndarray, v: np.ndarray) -> np.ndarray:
+    return (u * v).sum(axis=1)

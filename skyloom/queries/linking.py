@@ -8,7 +8,7 @@ from skyloom.plans.sky import Sky
 
 def parse_designations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each proper name's stated star number, Bayer label and Flamsteed label."""
-    return Sky.open(spark, data_dir).designations
+    return Sky.open(spark, data_dir).designations.distinct()
 
 
 def name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
     """One row per record of each delivery's file, with the `line_no` on which it starts.
 
-    `record_no` is 0 for the header. `fields` are still quoted; read them with `csv_field`.
+    `record_no` is 0 for the header. In the array `fields`, an empty field is null.
     Empty lines between records and a byte order mark are skipped.
     """
     block = ["delivery_id", "block"]
@@ -57,22 +57,15 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
         "line_no",
         "line",
     )
-    records = numbered.groupBy("delivery_id", "record_no").agg(
-        *named(line_no="min(line_no)", record=concatenated("line", "\n", ["line_no"]))
-    )
-    record = r"if(endswith(record, '\r'), left(record, length(record) - 1), record)"
-    return records.selectExpr(
-        "delivery_id",
-        "record_no",
-        "line_no",
-        f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1) as fields",
+    record = rf"""regexp_replace({concatenated("line", "\n", ["line_no"])}, r'\r\z', '')"""
+    fields = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"
+    return numbered.groupBy("delivery_id", "record_no").agg(
+        *named(line_no="min(line_no)", fields=f"transform({fields}, raw -> {_unquoted('raw')})")
     )
 
 
-def csv_field(index: int | str) -> str:
-    """The text of the field at a position counted from 0; null if it is empty or absent."""
-    raw = f"get(fields, {index})"
-    inside, after = (f"regexp_extract({raw}, {literal(_QUOTED_FIELD)}, {group})" for group in (1, 2))
+def _unquoted(raw: str) -> str:
+    inside, after = (f"regexp_extract({raw}, {literal(_QUOTED_FIELD)}, {n})" for n in (1, 2))
     unquoted = f"""concat(replace({inside}, '""', '"'), {after})"""
     return f"""nullif(if(startswith({raw}, '"'), {unquoted}, {raw}), '')"""
 

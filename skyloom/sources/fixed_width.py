@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
@@ -35,21 +36,27 @@ class Field:
         return f"try_cast({text.cleaned(self.characters, self.keep_indent)} as {self.type})"
 
     @property
-    def is_sound(self) -> str:
+    def pattern(self) -> str:
         number = f"(?:{_NUMBER_PATTERNS[self.type]}){'' if self.required else '?'}"
-        padded = f"{text.SPACE}*+{number}{text.SPACE}*+"
-        return f"({text.matches(self.characters, padded)} or {self.unless})"
+        return f"{text.SPACE}*+{number}{text.SPACE}*+"
 
 
 def cut_fields(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Add a column for each field of `line`, and a `problem` that names the first bad number."""
-    checks = " ".join(
-        f"when not {field.is_sound} then 'bad number in {field.name}'"
-        for field in layout
-        if field.type in _NUMBER_PATTERNS
-    )
-    return lines.selectExpr(
-        "*",
-        *(f"{field.value} as {field.name}" for field in layout),
-        f"case {checks} end as problem" if checks else "cast(null as string) as problem",
-    )
+    values = (f"{field.value} as {field.name}" for field in layout)
+    numbers = [field for field in layout if field.type in _NUMBER_PATTERNS]
+    return lines.selectExpr("*", *values, f"concat('bad number in ', {_first_bad(numbers)}) as problem")
+
+
+def _first_bad(numbers: Sequence[Field]) -> str:
+    """The name of the first malformed number; null if there is none.
+
+    The numbers are listed as `name=text;`, and one pattern reads on for as long as they are sound.
+    That is several times faster than a pattern for each, whose code outgrows the JVM's compiler.
+    """
+    listed = []
+    for unless, fields in groupby(numbers, key=lambda field: field.unless):
+        parts = ", ".join(f"'{field.name}=', {field.characters}, ';'" for field in fields)
+        listed.append(f"if({unless}, '', concat({parts}))")
+    sound = "".join(rf"(?:{field.name}={field.pattern};(?=\w|\z))?+" for field in numbers)
+    return text.extracted(f"concat({', '.join(listed)})", rf"\A{sound}(\w*)")

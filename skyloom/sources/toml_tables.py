@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from skyloom.functions.sql import literal, named
 from skyloom.operators.ordered import concatenated
-from skyloom.runtime import scratch_table
+from skyloom.runtime import parallelism, scratch_table
 from skyloom.sources.lines import Parsed
 from skyloom.sources.toml_decoding import decode_pieces
 
@@ -69,6 +69,7 @@ def _cut(lines: DataFrame, cuts: DataFrame) -> DataFrame:
     return (
         lines.join(bounds, ["delivery_id", "block"])
         .selectExpr("*", f"coalesce({piece}, 1) as piece", f"{piece} <=> last_cut as is_last")
+        .repartition(parallelism(lines.sparkSession), "delivery_id", "piece")
         .groupBy("delivery_id", "piece", "is_last")
         .agg(*named(text=concatenated("line", "\n", ["line_no"])))
     )

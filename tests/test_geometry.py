@@ -5,7 +5,8 @@ import pytest
 
 from skyloom.functions import sphere
 from skyloom.operators.chains import chain_groups
-from skyloom.operators.cones import count_in_cones, top_in_cones
+from skyloom.operators.cone_counting import count_in_cones
+from skyloom.operators.cone_ranking import top_in_cones
 from skyloom.operators.curves import approximate_neighbours
 from skyloom.operators.neighbours import nearest, pairs_within
 from skyloom.operators.spanning import spanning_trees

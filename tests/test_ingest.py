@@ -10,7 +10,7 @@ import pytest
 from skyloom.plans import ingest
 from skyloom.queries import deliveries
 from skyloom.schemas import SCHEMAS
-from skyloom.sources.csv_records import csv_field, csv_records
+from skyloom.sources.csv_records import csv_records
 from skyloom.sources.lines import LATIN_1_KINDS, read_delivery_files
 from skyloom.sources.toml_tables import toml_tables
 from tests.awkward import TEXTS
@@ -87,9 +87,7 @@ def test_csv_records_do_not_depend_on_where_blocks_end(spark, block_lines):
     for delivery in range(1, 80):
         files[delivery] = "".join(draw.choices('a,,""\n', k=40)).split("\n")
 
-    found = csv_records(lines_frame(spark, "names", files), block_lines).selectExpr(
-        "delivery_id", "record_no", f"transform(fields, (field, i) -> {csv_field('i')})"
-    )
+    found = csv_records(lines_frame(spark, "names", files), block_lines).drop("line_no")
     expected = [
         (delivery, number, [value or None for value in row])
         for delivery, lines in files.items()

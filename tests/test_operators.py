@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from skyloom.operators.checks import broken_sequences, differing_rows, key_gaps, profile_columns
+from skyloom.operators.checks import broken_sequences, key_gaps, profile_columns
+from skyloom.operators.comparison import differing_rows
 from skyloom.operators.graph import connected_components, spanning_forest
 from skyloom.operators.joins import lookup
 from skyloom.operators.ordered import Running, with_running
