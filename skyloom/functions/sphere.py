@@ -74,6 +74,11 @@ def chord(degrees: float) -> float:
     return 2 * math.sin(math.radians(min(degrees, 180)) / 2)
 
 
+def angle_of(chord_length: str) -> str:
+    """The arc that a chord of the unit sphere spans."""
+    return f"degrees(2 * asin(least({chord_length} / 2, 1)))"
+
+
 def reach_of(radius: str) -> str:
     """The chord within which a cone holds points; beyond any chord if it holds the whole sky."""
     return f"if({radius} < 180, 2 * sin(radians({radius}) / 2), 3)"

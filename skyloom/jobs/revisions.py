@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.jobs.warehouse import stored_sky
 from skyloom.operators.joins import matched
 from skyloom.plans import marts, revisions
-from skyloom.runtime import in_parallel, scratch_table
+from skyloom.plans.sky import Sky
+from skyloom.runtime import in_parallel, materialize, scratch_table
 from skyloom.schemas import ASTROMETRY_VALUES
 from skyloom.sources.store import Draft, Release, open_release
 from skyloom.sources.tables import read_table
@@ -21,13 +22,12 @@ def upsert_astrometry(
     The table starts as the astrometry in `input_dir`, where by default the feed lies too. Feeds
     may be applied in any order and any number of times. Invalid rows go to `invalid_revisions`.
     """
-    target = open_release(spark, target_dir)
-    if "astrometry" not in target.tables:
-        first = target.next()
-        _store_astrometry(first, input_dir)
-        target = first.publish()
-    draft = target.next()
-    _merge(draft, read_table(spark, feed_dir or input_dir, "astrometry_revisions"))
+    draft = open_release(spark, target_dir).next()
+    if "astrometry" not in draft.tables:
+        draft.write("astrometry", _unrevised(spark, input_dir))
+        draft = draft.publish().next()
+    feed = read_table(spark, feed_dir or input_dir, "astrometry_revisions")
+    _merge(draft, input_dir, feed, _newer_winners(draft, feed))
     return draft.publish()
 
 
@@ -40,59 +40,80 @@ def refresh_scenes(
     computed again. The revised astrometry is kept in the same release as the tables built on it.
     """
     warehouse = open_release(spark, warehouse_dir)
-    old_scenes = warehouse.table("scene_mart")
+    warehouse.require("star_mart", "member_mart", "scene_mart")
     draft = warehouse.next()
-    if "astrometry" not in draft.tables:
-        _store_astrometry(draft, input_dir)
-    applied = _merge(draft, read_table(spark, feed_dir or input_dir, "astrometry_revisions"))
+    feed = read_table(spark, feed_dir or input_dir, "astrometry_revisions")
+    newer = _newer_winners(draft, feed)
+    steps = {
+        "marts": partial(_refresh_marts, draft, stored_sky(warehouse, input_dir), newer),
+        "astrometry": partial(_merge, draft, input_dir, feed, newer),
+    }
+    changed_scenes = in_parallel(spark, steps)["marts"]
+    draft.publish()
+    return changed_scenes
+
 
-    sky = stored_sky(warehouse, input_dir)
+def _refresh_marts(draft: Draft, sky: Sky, newer: DataFrame) -> DataFrame:
     revised = sky.using(
-        crosswalk=sky.crosswalk.join(applied, "hip", "left_semi"),
-        astrometry=applied.where("not is_withdrawn"),
+        crosswalk=sky.crosswalk.join(newer, "hip", "left_semi"),
+        astrometry=newer.where("not is_withdrawn"),
     )
     new_members = scratch_table(
         marts.member_mart(sky.book_entries, revised.position_bridge, sky.star_mart, sky.star_names)
     )
-    members = draft.upsert("member_mart", new_members, ["baily"])
-    if "stroke_point_mart" in draft.tables:
-        points = marts.stroke_point_mart(sky.stroke_points, new_members)
-        draft.upsert("stroke_point_mart", points, ["baily"], replacing=new_members)
-
     affected = partial(matched, other=new_members, keys=["constellation"])
-    new_scenes = marts.scene_mart(sky.constellations, affected(members))
-    scenes = draft.upsert("scene_mart", new_scenes, ["constellation"], replacing=new_members)
-    draft.publish()
+    others = affected(sky.member_mart).join(new_members, "baily", "left_anti")
+    members = materialize(new_members.unionByName(others).select(*marts.SCENE_INPUTS))
+
+    updates = {
+        "member_mart": (new_members, "baily"),
+        "scene_mart": (marts.scene_mart(sky.constellations, members), "constellation"),
+        "stroke_point_mart": (marts.stroke_point_mart(sky.stroke_points, new_members), "baily"),
+    }
+    steps = {
+        name: partial(draft.upsert, name, rows, [key], replacing=new_members)
+        for name, (rows, key) in updates.items()
+        if name in draft.tables
+    }
+    scenes = in_parallel(draft.spark, steps)["scene_mart"]
     changed = revisions.changes(
-        affected(old_scenes), affected(scenes), "constellation", revisions.SCENE_FACTS
+        affected(sky.scene_mart), affected(scenes), "constellation", revisions.SCENE_FACTS
     )
     return changed.drop("changed_columns")
 
 
-def _store_astrometry(draft: Draft, input_dir: str) -> None:
-    astrometry = read_table(draft.spark, input_dir, "astrometry")
-    draft.write("astrometry", astrometry.selectExpr("*", "bigint(null) as revision_id"))
+def _unrevised(spark: SparkSession, input_dir: str) -> DataFrame:
+    return read_table(spark, input_dir, "astrometry").selectExpr("*", "bigint(null) as revision_id")
 
 
-def _merge(draft: Draft, feed: DataFrame) -> DataFrame:
-    """Apply the revisions that are newer than all applied before, and return them.
+def _newer_winners(stored: Release, feed: DataFrame) -> DataFrame:
+    """The winning revisions of the feed that are newer than all applied to their star before.
 
     `applied_revisions` remembers each star's newest revision, also if that withdrew the star, so
     that an older one arriving later cannot bring it back.
     """
-    newer = revisions.winners(feed)
-    if "applied_revisions" in draft.tables:
+    winners = revisions.winners(feed)
+    if "applied_revisions" in stored.tables:
         age = "struct(issued_at, revision_id)"
-        known = draft.table("applied_revisions").selectExpr("hip", f"{age} as known")
-        newer = newer.join(known, "hip", "left").where(f"known is null or {age} > known")
-    newer = scratch_table(newer.drop("known"))
-    current = newer.where("not is_withdrawn").select("hip", *ASTROMETRY_VALUES, "revision_id")
-    upserts = {
-        "astrometry": (current, ["hip"], newer),
-        "applied_revisions": (newer.select("hip", "issued_at", "revision_id"), ["hip"]),
-        "invalid_revisions": (feed.where(f"not {revisions.IS_VALID}").distinct(), ["revision_id"]),
+        known = stored.table("applied_revisions").selectExpr("hip", f"{age} as known")
+        winners = winners.join(known, "hip", "left").where(f"known is null or {age} > known")
+    return scratch_table(winners.drop("known"))
+
+
+def _merge(draft: Draft, input_dir: str, feed: DataFrame, newer: DataFrame) -> None:
+    def store_astrometry() -> None:
+        current = newer.where("not is_withdrawn").select("hip", *ASTROMETRY_VALUES, "revision_id")
+        if "astrometry" in draft.tables:
+            draft.upsert("astrometry", current, ["hip"], replacing=newer)
+        else:
+            untouched = _unrevised(draft.spark, input_dir).join(newer, "hip", "left_anti")
+            draft.write("astrometry", current.unionByName(untouched))
+
+    applied = newer.select("hip", "issued_at", "revision_id")
+    invalid = feed.where(f"not {revisions.IS_VALID}").distinct()
+    steps = {
+        "astrometry": store_astrometry,
+        "applied": partial(draft.upsert, "applied_revisions", applied, ["hip"]),
+        "invalid": partial(draft.upsert, "invalid_revisions", invalid, ["revision_id"]),
     }
-    in_parallel(
-        draft.spark, {name: partial(draft.upsert, name, *how) for name, how in upserts.items()}
-    )
-    return newer
+    in_parallel(draft.spark, steps)

@@ -133,8 +133,7 @@ def run_data_tests(
     not stop the others.
     """
     spark = warehouse.spark
-    for name in GOLD_TABLES:
-        warehouse.table(name)
+    warehouse.require(*GOLD_TABLES)
     sky = stored_sky(warehouse, input_dir)
     failures = open_release(spark, failures_dir).replacement()
     errors = {}

@@ -6,7 +6,7 @@ from skyloom.functions.sql import named
 from skyloom.functions.stars import plausible_magnitude
 from skyloom.learning.splits import split_of
 from skyloom.operators.joins import lookup
-from skyloom.plans.identity import SECURE_GRADES
+from skyloom.plans.coverage import SECURE_GRADES
 from skyloom.runtime import scratch_table
 
 # A qualifier's own mean is drawn towards that of its class as if by so many further entries.

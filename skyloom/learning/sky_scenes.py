@@ -119,5 +119,5 @@ def _scene_rows(stars: DataFrame, centres: np.ndarray, sizes: np.ndarray, chords
         f"{sphere.ra_of('centre')} as centre_ra",
         f"{sphere.dec_of('centre')} as centre_dec",
         "n_stars",
-        "degrees(2 * asin(least(chord / 2, 1))) as radius_deg",
+        f"{sphere.angle_of('chord')} as radius_deg",
     )

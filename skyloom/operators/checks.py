@@ -1,5 +1,6 @@
 """Building blocks of data checks. Each returns the offending rows, so no rows means a pass."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -103,37 +104,31 @@ def one_sided_keys(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact row, null and distinct counts of every column of every table, in one scan of each."""
+    """Exact row, null and distinct counts of every column of every table.
+
+    Each column is read once, and all columns of one type share an aggregation.
+    """
     fields = [(name, field) for name, rows in tables.items() for field in rows.schema]
-    types = sorted({field.dataType.simpleString() for _, field in fields})
-    slots = {f"value_{i}": data_type for i, data_type in enumerate(types)}
-
-    def cell(column_no: int, column: str, column_type: str) -> str:
-        values = {
-            slot: f"`{column}`" if slot_type == column_type else f"cast(null as {slot_type})"
-            for slot, slot_type in slots.items()
-        }
-        return struct(column_no=str(column_no), **values)
-
-    def cells(table: str) -> DataFrame:
-        row = ", ".join(
-            cell(column_no, field.name, field.dataType.simpleString())
-            for column_no, (name, field) in enumerate(fields)
-            if name == table
+    by_type = defaultdict(lambda: defaultdict(list))
+    for column_no, (name, field) in enumerate(fields):
+        by_type[field.dataType][name].append(f"`{field.name}` as `{column_no}`")
+
+    def value_counts(columns: Mapping[str, list[str]]) -> DataFrame:
+        cells = union_all(
+            tables[name].selectExpr(*chosen).unpivot([], None, "column_no", "value")
+            for name, chosen in columns.items()
         )
-        return tables[table].selectExpr(f"inline(array({row}))")
+        counted = cells.groupBy(*named(column_no="int(column_no)"), "value").count()
+        return counted.selectExpr("column_no", "value is null as is_null", "count")
 
-    is_null = " and ".join(f"{slot} is null" for slot in slots)
     counts = (
-        union_all(map(cells, tables))
-        .groupBy("column_no", *slots)
-        .count()
+        union_all(map(value_counts, by_type.values()))
         .groupBy("column_no")
         .agg(
             *named(
                 n_rows="sum(count)",
-                n_null=f"sum(count) filter (where {is_null})",
-                n_distinct=f"count_if(not ({is_null}))",
+                n_null="sum(count) filter (where is_null)",
+                n_distinct="count_if(not is_null)",
             )
         )
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
-from skyloom.functions.sql import named, rounded
+from skyloom.functions.sql import named, rounded, struct
 from skyloom.operators.joins import lookup
 
 # A frame is 2.6 times its farthest point's offset (the diameter plus 30%), and never below 12°.
@@ -13,36 +13,45 @@ FOV_PER_OFFSET = 2.6
 MIN_FOV_DEG = 12
 
 
-def centres(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, `n_points` and the mean direction `centre` of the unit vectors in `position`."""
+def centres(
+    points: DataFrame, keys: Sequence[str], where: str = "true", **statistics: str
+) -> DataFrame:
+    """Per group, the mean direction `centre` of the unit vectors `position` that meet `where`.
+
+    `statistics` are further aggregates over all the group's rows.
+    """
     return (
         points.groupBy(*keys)
-        .agg(*named(n_points="count(*)", mean=sphere.mean_vector("position")))
+        .agg(*named(mean=sphere.mean_vector("position", where), **statistics))
         .selectExpr("*", f"{sphere.norm('mean')} as length")
-        .selectExpr(*keys, "n_points", f"{sphere.direction('mean', 'length')} as centre")
+        .selectExpr(*keys, *statistics, f"{sphere.direction('mean', 'length')} as centre")
     )
 
 
 def frames(
-    points: DataFrame, keys: Sequence[str], centred_on: str, holding: str, **statistics: str
+    points: DataFrame, centred: DataFrame, keys: Sequence[str], holding: str, **statistics: str
 ) -> DataFrame:
-    """Per group, `centre_ra`, `centre_dec`, `fov_deg` and further aggregates over all its rows.
+    """Per group, `centre_ra`, `centre_dec` and a `fov_deg` that fits the rows that meet `holding`.
 
-    The rows that meet `centred_on` give the centre and those that meet `holding` must fit in the
-    frame. A group without a centre has nulls.
+    `centred` comes from `centres`; without a centre all three are null. `statistics` are further
+    aggregates over all the group's rows, and may use the columns of `centred`.
     """
-    known = centres(points.where(centred_on), keys).drop("n_points")
-    offset = sphere.separation("position", "centre")
-    return (
-        lookup(points, known, keys)
-        .groupBy(*keys, "centre")
-        .agg(*named(offset=f"max({offset}) filter (where {holding})", **statistics))
-        .selectExpr(
-            *keys,
-            f"{sphere.ra_of('centre')} as centre_ra",
-            f"{sphere.dec_of('centre')} as centre_dec",
-            f"""if(centre is null, null,
-                greatest({rounded(f"{FOV_PER_OFFSET}d * offset", 1)}, {MIN_FOV_DEG}d)) as fov_deg""",
-            *statistics,
+    framed = (
+        lookup(points, centred, keys, "inner")
+        .groupBy(*keys)
+        .agg(
+            *named(
+                centre=struct(**{axis: f"max(centre.{axis})" for axis in sphere.AXES}),
+                chord=f"max({sphere.distance('position', 'centre')}) filter (where {holding})",
+                **statistics,
+            )
         )
     )
+    fov = rounded(f"{FOV_PER_OFFSET}d * {sphere.angle_of('chord')}", 1)
+    return framed.selectExpr(
+        *keys,
+        f"{sphere.ra_of('centre')} as centre_ra",
+        f"{sphere.dec_of('centre')} as centre_dec",
+        f"if(chord is null, null, greatest({fov}, {MIN_FOV_DEG}d)) as fov_deg",
+        *statistics,
+    )

@@ -1,6 +1,6 @@
 """Work that depends on the order of rows, done without sorting a whole group in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -90,7 +90,7 @@ def concatenated(value: str, separator: str, order: Sequence[str], where: str =
 
 
 def consecutive_pairs(
-    rows: DataFrame, keys: Sequence[str], position: str, fields: Mapping[str, str]
+    rows: DataFrame, keys: Sequence[str], position: str, fields: Sequence[str]
 ) -> DataFrame:
     """Pair the row at each `position` (`start`) with the row at the next one (`end`).
 
@@ -98,17 +98,11 @@ def consecutive_pairs(
     pairs that it is part of, so a long sequence spreads over all tasks.
     """
     ends = rows.selectExpr(
-        *keys,
-        f"{struct(**fields)} as point",
-        f"posexplode(array({position}, {position} - 1)) as (is_end, {position})",
+        *keys, *fields, f"posexplode(array({position}, {position} - 1)) as (is_end, {position})"
     )
-    return (
-        ends.groupBy(*keys, position)
-        .agg(
-            *named(
-                start="min(point) filter (where is_end = 0)",
-                end="min(point) filter (where is_end = 1)",
-            )
-        )
-        .where("start is not null and end is not null")
+    start, end = (
+        struct(**{field: f"max({field}) filter (where is_end = {is_end})" for field in fields})
+        for is_end in (0, 1)
     )
+    pairs = ends.groupBy(*keys, position).agg(*named(n_ends="count(*)", start=start, end=end))
+    return pairs.where("n_ends = 2").drop("n_ends")

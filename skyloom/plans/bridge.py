@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyloom.functions import sphere, stars
 from skyloom.functions.sql import first_available, named
 from skyloom.operators.framing import centres
-from skyloom.operators.joins import lookup
+from skyloom.operators.joins import lookup, matched
 
 # The sources of a position, best first: measured, catalogued, a cluster's, the anchors' mean.
 PLACEMENT_SOURCES = ("hipparcos", "bsc", "cluster", "anchors")
@@ -19,6 +19,14 @@ def at_j2000(astrometry: DataFrame) -> DataFrame:
     return astrometry.selectExpr("*", f"{ra} as ra_deg_j2000", f"{dec} as dec_deg_j2000")
 
 
+def book_stars(
+    crosswalk: DataFrame, astrometry: DataFrame, bright_stars: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The small part of the catalogue that the book's entries lead to."""
+    measured = matched(astrometry, crosswalk, [*scope, "hip"])
+    return matched(bright_stars, measured, [*scope, "hd"])
+
+
 def brightest_components(bright_stars: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per `hd`, which close companions share, their number and the brightest as `component`."""
     return (
@@ -62,10 +70,10 @@ def anchor_positions(
         .join(located, [*scope, "anchor_hr"])
         .selectExpr("*", f"{sphere.unit_vector('ra_deg_j2000', 'dec_deg_j2000')} as position")
     )
-    return centres(points, [*scope, "baily"]).selectExpr(
+    return centres(points, [*scope, "baily"], n_anchors="count(*)").selectExpr(
         *scope,
         "baily",
-        "n_points as n_anchors",
+        "n_anchors",
         f"{sphere.ra_of('centre')} as ra_deg",
         f"{sphere.dec_of('centre')} as dec_deg",
     )

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere, stars
 from skyloom.functions.sphere import ARCSEC_PER_DEGREE
-from skyloom.functions.sql import lowest, named, rounded
+from skyloom.functions.sql import named, rounded
 from skyloom.operators.chains import chain_groups
 from skyloom.operators.curves import approximate_neighbours
-from skyloom.operators.framing import frames
+from skyloom.operators.framing import centres, frames
 from skyloom.operators.joins import lookup
 from skyloom.operators.neighbours import nearest, pairs_within
 from skyloom.plans.bridge import at_j2000, brightest_components
@@ -42,16 +42,18 @@ def region_summary(bright_stars: DataFrame) -> DataFrame:
         f"""if(not is_ghost and parallax_arcsec >= {stars.MIN_PARALLAX_ARCSEC}d,
             parallax_arcsec, null) as parallax""",
     )
+    # The first pass finds the extreme values and the second who has them, so neither has to sort.
+    extremes = {"brightest": "min(vmag)", "nearest": "max(parallax)", "farthest": "min(parallax)"}
     return frames(
         points,
+        centres(points, ["cst"], "is_placed", **extremes),
         ["cst"],
         "is_placed",
-        "is_placed",
         n_stars="count_if(not is_ghost)",
         n_ghosts="count_if(is_ghost)",
-        brightest_hr=f"{lowest('vmag', 'hr')}.tie_break",
-        nearest_hr=f"{lowest('-parallax', 'hr')}.tie_break",
-        farthest_hr=f"{lowest('parallax', 'hr')}.tie_break",
+        brightest_hr="min(hr) filter (where vmag = brightest)",
+        nearest_hr="min(hr) filter (where parallax = nearest)",
+        farthest_hr="min(hr) filter (where parallax = farthest)",
     ).select(
         *("cst", "n_stars", "n_ghosts", "centre_ra", "centre_dec", "fov_deg"),
         *("brightest_hr", "nearest_hr", "farthest_hr"),

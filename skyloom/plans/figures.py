@@ -114,9 +114,8 @@ def edges(points: DataFrame, members: DataFrame) -> DataFrame:
     A point that names no figure member breaks its stroke. `start` and `end` are unit vectors.
     """
     located = lookup(points, figure_stars(members), FIGURE_STAR, "inner")
-    fields = {"baily": "baily", "ra": "ra", "dec": "dec"}
     return (
-        consecutive_pairs(located, STROKE, "point_order", fields)
+        consecutive_pairs(located, STROKE, "point_order", ["baily", "ra", "dec"])
         .selectExpr(
             *STROKE,
             "point_order as edge_no",

@@ -1,20 +1,17 @@
-"""How well the catalogues' keys hang together: identities, coverage and magnitudes."""
+"""One identity for all the catalogue numbers that are linked, directly or through others."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from skyloom.functions import stars
-from skyloom.functions.sql import named, struct
+from skyloom.functions.sql import literal, named, struct
 from skyloom.operators.graph import connected_components
 from skyloom.operators.joins import lookup
-from skyloom.operators.ordered import Running, with_running
-from skyloom.plans.bridge import PLACEMENT_SOURCES
-from skyloom.runtime import materialize, union_all
-
-# Identification grades that count as secure, and the brightness classes that are magnitudes.
-SECURE_GRADES = (1, 2)
-MAGNITUDE_CLASSES = (1, 6)
+from skyloom.runtime import in_parallel, materialize, union_all
 
 _ID_SYSTEMS = ("baily", "hd", "hip", "hr")
+_TOP = ["top_system", "top_value"]
 
 
 def identity_components(
@@ -26,100 +23,96 @@ def identity_components(
     whose top a number reaches in two lookups. Only the links that names make between a hip and an
     hr can tie such trees together, and only they go through the iterative search.
     """
-    name_links = (
-        star_names.selectExpr("hip", f"{stars.stated_hr('designation')} as hr")
-        .where("hip is not null and hr is not null")
-        .distinct()
+    ties = materialize(_name_ties(star_names, astrometry, bright_stars))
+    entries = lookup(crosswalk, astrometry.select("hip", "hd"), ["hip"], scatter_by="baily")
+    climbs = union_all(
+        [
+            _climb(entries, "baily", "hip", "hd"),
+            _climb(astrometry, "hip", "hd"),
+            _climb(bright_stars, "hr", "hd"),
+        ]
     )
-    name_links = lookup(name_links, astrometry.select("hip", "hd"), ["hip"])
-    name_links = lookup(name_links, bright_stars.selectExpr("hr", "hd as star_hd"), ["hr"])
-    name_links = materialize(
-        name_links.selectExpr(
-            f"{_first_node(hd='hd', hip='hip')} as a", f"{_first_node(hd='star_hd', hr='hr')} as b"
+    # A top that no row stands for, such as any hd, is a node as well.
+    trees = (
+        climbs.unionByName(ties.selectExpr("inline(array(a, b))"), allowMissingColumns=True)
+        .groupBy(*_TOP)
+        .agg(
+            *named(
+                n_climbs="count(value)",
+                is_bare="count_if(system = top_system) = 0",
+                **_smallest_node("system", "value"),
+            )
+        )
+        .selectExpr("*", "(root_system <= top_system) is true as below_top")
+        .selectExpr(
+            *_TOP,
+            "is_bare",
+            "if(below_top, root_system, top_system) as root_system",
+            "if(below_top, root_value, top_value) as root_value",
+            "n_climbs + int(is_bare) as n_nodes",
         )
     )
-
-    entries = lookup(crosswalk, astrometry.select("hip", "hd"), ["hip"], scatter_by="baily")
-    climbs = union_all(
-        rows.selectExpr(f"{_first_node(**{own: own})} as node", f"{_first_node(**path)} as top")
-        for rows, own, path in (
-            (entries, "baily", {"hd": "hd", "hip": "hip", "baily": "baily"}),
-            (astrometry, "hip", {"hd": "hd", "hip": "hip"}),
-            (bright_stars, "hr", {"hd": "hd", "hr": "hr"}),
+    steps = {"trees": partial(materialize, trees), "tied": partial(connected_components, ties)}
+    trees = _merge_tied_trees(**in_parallel(crosswalk.sparkSession, steps))
+
+    bare_tops = trees.where("is_bare").selectExpr("*", "top_system as system", "top_value as value")
+    systems = ", ".join(map(literal, _ID_SYSTEMS))
+    return (
+        lookup(climbs, trees, _TOP, "inner")
+        .unionByName(bare_tops)
+        .selectExpr(
+            f"elt(system + 1, {systems}) as id_system",
+            "value as id_value",
+            f"elt(root_system + 1, {systems}) as root_system",
+            "root_value",
+            "n_nodes",
         )
     )
-    tops = name_links.selectExpr("explode(array(a, b)) as node").selectExpr("node", "node as top")
-    nodes = climbs.selectExpr("explode(array(node, top)) as node", "top").unionByName(tops).distinct()
 
-    ties = connected_components(name_links).toDF("top", "component")
-    nodes = materialize(
-        lookup(nodes, ties, ["top"]).selectExpr("node", "coalesce(component, top) as component")
-    )
-    components = nodes.groupBy("component").agg(*named(root="min(node)", n_nodes="count(*)"))
-    systems = ", ".join(f"'{system}'" for system in _ID_SYSTEMS)
-    return lookup(nodes, components, ["component"], "inner").selectExpr(
-        f"elt(node.system + 1, {systems}) as id_system",
-        "node.value as id_value",
-        f"elt(root.system + 1, {systems}) as root_system",
-        "root.value as root_value",
-        "n_nodes",
+
+def _top(**path: str) -> str:
+    """The last node that exists on a path of columns, which are keyed by their id system."""
+    steps = list(path.items())[::-1]
+    cases = " ".join(
+        f"when {column} is not null then {_ID_SYSTEMS.index(system)}" for system, column in steps
     )
+    values = ", ".join(column for _, column in steps)
+    return struct(top_system=f"case {cases} end", top_value=f"coalesce({values})")
 
 
-def bridge_coverage(members: DataFrame) -> DataFrame:
-    """Per constellation, how far its entries get and where their positions and names come from."""
-    return members.groupBy("constellation").agg(
-        *named(
-            n_members="count(*)",
-            **{f"n_{key}": f"count({key})" for key in ("hip", "hd", "hr")},
-            **{f"n_{s}": f"count_if(placement_source = '{s}')" for s in PLACEMENT_SOURCES},
-            n_unplaced="count_if(placement_source is null)",
-            n_proper="count_if(name_tier = 'proper')",
-            n_numbered="count_if(name_tier in ('hr', 'hip', 'baily'))",
-        )
+def _climb(rows: DataFrame, *path: str) -> DataFrame:
+    """The node that each row stands for, and the top of its tree."""
+    top = _top(**dict(zip(path, path)))
+    return rows.selectExpr(
+        f"{_ID_SYSTEMS.index(path[0])} as system",
+        f"{path[0]} as value",
+        *(f"{top}.{column} as {column}" for column in _TOP),
     )
 
 
-def magnitude_comparison(crosswalk: DataFrame, astrometry: DataFrame) -> DataFrame:
-    """The modern magnitudes of the securely identified stars in each of the book's classes.
-
-    The median is exact. It is read off the running count over a class's distinct magnitudes, so
-    the few classes are never gathered.
-    """
-    group = ["ptolemy_mag", "qualifier"]
-    histogram = (
-        crosswalk.where(f"id_quality in {SECURE_GRADES}")
-        .join(astrometry.where("vmag is not null"), "hip")
-        .selectExpr("ptolemy_mag", "coalesce(mag_qualifier, '') as qualifier", "vmag")
-        .groupBy(*group, "vmag")
-        .count()
-    )
-    ranked = with_running(
-        histogram,
-        group,
-        ["vmag"],
-        "rint(vmag * 100)",
-        below=Running("sum", "count"),
-        above=Running("sum", "count", after=True),
-    )
-    first, last = MAGNITUDE_CLASSES
-    return ranked.groupBy(*group).agg(
-        *named(
-            n="sum(count)",
-            mean_vmag="sum(vmag * count) / sum(count)",
-            median_vmag="avg(vmag) filter (where abs(below - above) <= count)",
-            min_vmag="min(vmag)",
-            max_vmag="max(vmag)",
-            n_far=f"""if(ptolemy_mag between {first} and {last},
-                sum(if(vmag > ptolemy_mag + 1L or vmag < ptolemy_mag - 1L, count, 0)), null)""",
-        )
+def _name_ties(star_names: DataFrame, astrometry: DataFrame, bright_stars: DataFrame) -> DataFrame:
+    """The tops `a` and `b` of the trees of a hip and an hr that a name puts together."""
+    links = (
+        star_names.selectExpr("hip", f"{stars.stated_hr('designation')} as hr")
+        .where("hip is not null and hr is not null")
+        .distinct()
     )
+    links = lookup(links, astrometry.select("hip", "hd"), ["hip"])
+    links = lookup(links, bright_stars.selectExpr("hr", "hd as star_hd"), ["hr"])
+    return links.select(*named(a=_top(hip="hip", hd="hd"), b=_top(hr="hr", hd="star_hd")))
 
 
-def _first_node(**columns: str) -> str:
-    """The node for the first non-null of the columns, which are keyed by their id system."""
-    cases = " ".join(
-        f"when {column} is not null then {_ID_SYSTEMS.index(system)}"
-        for system, column in columns.items()
+def _smallest_node(system: str, value: str) -> dict[str, str]:
+    """Aggregates for the lowest system and the lowest value in it, which need no sort."""
+    lowest = (f"min({value}) filter (where {system} = {i})" for i in range(len(_ID_SYSTEMS)))
+    return {"root_system": f"min({system})", "root_value": f"coalesce({', '.join(lowest)})"}
+
+
+def _merge_tied_trees(trees: DataFrame, tied: DataFrame) -> DataFrame:
+    """Give the trees that are tied together the root and the size of their whole component."""
+    tied = tied.select("node.*", "component")
+    totals = _smallest_node("root_system", "root_value") | {"n_nodes": "sum(n_nodes)"}
+    components = trees.join(tied, _TOP).groupBy("component").agg(*named(whole=struct(**totals)))
+    return trees.join(lookup(tied, components, ["component"]), _TOP, "left").selectExpr(
+        *_TOP, "is_bare", *(f"coalesce(whole.{name}, {name}) as {name}" for name in totals)
     )
-    return struct(system=f"case {cases} end", value=f"coalesce({', '.join(columns.values())})")

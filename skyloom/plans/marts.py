@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere, stars
 from skyloom.functions.sql import lowest, named, rounded
-from skyloom.operators.framing import frames
+from skyloom.operators.framing import centres, frames
 from skyloom.operators.joins import lookup
 
 MEMBER_TYPES = ("figure", "unformed")
@@ -81,7 +81,8 @@ def scene_views(
     """
     group = [*scope, "constellation"]
     points = members.selectExpr("*", f"{sphere.unit_vector('ra_deg', 'dec_deg')} as position")
-    framed = frames(points, group, "is_placed and member_type = 'figure'", "is_placed", **statistics)
+    centred = centres(points.where("is_placed and member_type = 'figure'"), group)
+    framed = frames(points, centred, group, "is_placed", **statistics)
     views = framed.where("fov_deg is not null").selectExpr(
         *group,
         f"{sphere.wrapped(rounded('centre_ra', 3))} as view_ra_deg",

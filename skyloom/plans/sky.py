@@ -78,9 +78,13 @@ class Sky:
     def named_stars(self) -> DataFrame:
         return naming.named_stars(self.bright_stars, self.name_claims, self.greek_letters, self.scope)
 
+    @cached_property
+    def book_stars(self) -> DataFrame:
+        return bridge.book_stars(self.crosswalk, self.astrometry, self.bright_stars, self.scope)
+
     @cached_property
     def key_bridge(self) -> DataFrame:
-        return bridge.key_bridge(self.crosswalk, self.astrometry, self.bright_stars, self.scope)
+        return bridge.key_bridge(self.crosswalk, self.astrometry, self.book_stars, self.scope)
 
     @cached_property
     def anchor_positions(self) -> DataFrame:
@@ -97,8 +101,12 @@ class Sky:
 
     @cached_property
     def member_mart(self) -> DataFrame:
+        stars = self._given.get("star_mart")
+        if stars is None:
+            # Names are settled among all stars, but only the book's stars need to be given theirs.
+            stars = self.using(bright_stars=self.book_stars, name_claims=self.name_claims).star_mart
         return marts.member_mart(
-            self.book_entries, self.position_bridge, self.star_mart, self.star_names, self.scope
+            self.book_entries, self.position_bridge, stars, self.star_names, self.scope
         )
 
     @cached_property

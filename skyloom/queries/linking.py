@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyloom.plans import bridge, identity, naming
+from skyloom.plans import bridge, coverage, identity, naming
 from skyloom.plans.sky import Sky
 
 
@@ -57,13 +57,13 @@ def position_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per constellation, how far its entries get along the keys."""
-    return identity.bridge_coverage(Sky.open(spark, data_dir).member_mart)
+    return coverage.bridge_coverage(Sky.open(spark, data_dir).member_mart)
 
 
 def book_magnitude_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The book's brightness classes beside the modern magnitudes of their stars."""
     sky = Sky.open(spark, data_dir)
-    return identity.magnitude_comparison(sky.crosswalk, sky.astrometry)
+    return coverage.magnitude_comparison(sky.crosswalk, sky.astrometry)
 
 
 def identity_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,9 +36,12 @@ class Release:
     tables: dict[str, dict] = field(default_factory=dict)
     meta: dict = field(default_factory=dict)
 
+    def require(self, *names: str) -> None:
+        if missing := ", ".join(name for name in names if name not in self.tables):
+            raise MissingTableError(f"{self.root} holds no published {missing}; build it first")
+
     def table(self, name: str) -> DataFrame:
-        if name not in self.tables:
-            raise MissingTableError(f"no table {name} is published in {self.root}; build it first")
+        self.require(name)
         return self._read(name, self.tables[name]["parts"])
 
     def _read(self, name: str, parts: Sequence[str]) -> DataFrame:

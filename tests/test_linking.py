@@ -2,7 +2,7 @@
 
 import pytest
 
-from skyloom.plans import identity, naming
+from skyloom.plans import coverage, naming
 from skyloom.plans.bridge import at_j2000
 from skyloom.queries import linking
 from tests.plain_deliveries import digits
@@ -134,7 +134,7 @@ def test_unformed_members_widen_a_scene_but_do_not_move_it(spark):
 def test_the_median_is_exact(spark, magnitudes, median):
     crosswalk = frame(spark, "crosswalk", [(i, i, 1, 1) for i in range(len(magnitudes))])
     astrometry = frame(spark, "astrometry", [{"hip": i, "vmag": v} for i, v in enumerate(magnitudes)])
-    assert identity.magnitude_comparison(crosswalk, astrometry).first().median_vmag == median
+    assert coverage.magnitude_comparison(crosswalk, astrometry).first().median_vmag == median
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
