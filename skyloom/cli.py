@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.jobs import deliveries, drafts, payload, revisions, warehouse
+from skyloom.quality.columns import PINNED_GHOSTS, PINNED_MIN_NAMES
 from skyloom.queries.registry import all_queries
 from skyloom.session import build_session
 from skyloom.sources.store import MissingTableError, Release, open_release
@@ -64,6 +65,12 @@ def build_from_raw(spark: SparkSession, input_dir: str, output_dir: str, alphabe
     return status
 
 
+def check_out(spark: SparkSession, **locations) -> int:
+    """Write one published delivery's tables into a folder, as the input of a warehouse."""
+    deliveries.check_out_delivery(spark, **locations)
+    return SUCCESS
+
+
 def load(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> int:
     """Load the delivered entries or placements into a typed table."""
     loaded = deliveries.load_curated_table(spark, input_dir, output_dir, name)
@@ -76,9 +83,12 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
     return SUCCESS
 
 
-def test_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str, output_dir: str) -> int:
+def test_warehouse(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, output_dir: str, **pins: int
+) -> int:
     """Run the data tests on a built warehouse and keep their failing rows."""
-    verdicts = warehouse.run_data_tests(open_release(spark, warehouse_dir), input_dir, output_dir)
+    built = open_release(spark, warehouse_dir)
+    verdicts = warehouse.run_data_tests(built, input_dir, output_dir, warehouse.data_tests(**pins))
     return _verdict(verdicts, failing="status != 'pass'")
 
 
@@ -86,7 +96,8 @@ def compare_builds(spark: SparkSession, warehouse_dir: str, against: int | None)
     """Compare the gold tables with those of an earlier release, by default the one before."""
     current = open_release(spark, warehouse_dir)
     earlier = open_release(spark, warehouse_dir, against or max(current.number - 1, 0))
-    return _verdict(warehouse.compare_releases(earlier, current), "n_only_first + n_only_second > 0")
+    compared = warehouse.compare_releases(earlier, current)
+    return _verdict(compared, failing="n_only_first + n_only_second > 0")
 
 
 def export_payload(
@@ -96,10 +107,12 @@ def export_payload(
     expect: list[tuple[str, int]],
     title: str,
     credit: list[str],
+    delivery_id: int | None,
 ) -> int:
     """Export the gold tables as the viewer's JSON payload."""
+    credits = credit or payload.DEFAULT_CREDITS
     exported = payload.export_payload(
-        spark, warehouse_dir, output_dir, dict(expect), title, credit or payload.DEFAULT_CREDITS
+        spark, warehouse_dir, output_dir, dict(expect), title, credits, delivery_id
     )
     return _verdict(payload.verify_payload(exported), failing="n_records != n_declared")
 
@@ -108,7 +121,8 @@ def lookup(
     spark: SparkSession, warehouse_dir: str, constellation: str, member_type: str, seq: int
 ) -> int:
     """Fetch a book entry by its natural key."""
-    _show(warehouse.find_members(open_release(spark, warehouse_dir), constellation, member_type, seq))
+    built = open_release(spark, warehouse_dir)
+    _show(warehouse.find_members(built, constellation, member_type, seq))
     return SUCCESS
 
 
@@ -174,15 +188,20 @@ def _parser() -> argparse.ArgumentParser:
     add(build_seeds, "input_dir", "output_dir")
     options = add(build_from_raw, "input_dir", "output_dir")
     options.add_argument("--alphabet-dir", help="holds greek_letters, if the input does not")
+    options = add(check_out, "extracts_dir", "seeds_dir", "output_dir")
+    options.add_argument("--delivery-id", type=int, required=True)
     add(load, "input_dir", "output_dir", names=deliveries.CURATED_READERS)
 
     add(build_warehouse, "input_dir", "warehouse_dir")
-    add(test_warehouse, "input_dir", "warehouse_dir", "output_dir")
+    options = add(test_warehouse, "input_dir", "warehouse_dir", "output_dir")
+    options.add_argument("--ghosts", type=int, default=PINNED_GHOSTS, help="the ghosts expected")
+    options.add_argument("--min-names", type=int, default=PINNED_MIN_NAMES)
     add(compare_builds, "warehouse_dir").add_argument("--against", type=int, metavar="RELEASE")
     options = add(export_payload, "warehouse_dir", "output_dir")
     options.add_argument("--expect", type=_count, action="append", default=[], metavar="NAME=N")
     options.add_argument("--title", default=payload.DEFAULT_TITLE)
     options.add_argument("--credit", action="append", help="a line of credits; may be repeated")
+    options.add_argument("--delivery-id", type=int, help="for gold tables from build-from-raw")
     add(lookup, "warehouse_dir", "constellation", "member_type").add_argument("seq", type=int)
     add(sql, "input_dir", "warehouse_dir", "statement")
 

@@ -4,23 +4,22 @@ A delivery is a small sky of its own. All deliveries go through one plan, and on
 rule is left out without holding up the others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions.sql import named
-from skyloom.jobs.warehouse import GOLD_TABLES, Build
-from skyloom.plans import ingest
-from skyloom.plans.figures import STROKE
+from skyloom.jobs.warehouse import GOLD_TABLES, INPUT_TABLES, Build
+from skyloom.plans import figures, ingest
 from skyloom.plans.sky import Sky
 from skyloom.quality.deliveries import DELIVERY, CuratedFiles, UpstreamFiles
 from skyloom.runtime import in_parallel
 from skyloom.sources.lines import read_deliveries
 from skyloom.sources.published import CsvTable, publish_csv, read_csv
-from skyloom.sources.store import Release, open_release
-from skyloom.sources.tables import read_table
+from skyloom.sources.store import MissingTableError, Release, open_release
+from skyloom.sources.tables import read_table, write_table
 
 CURATED_READERS = {"book_entries": ingest.read_entries, "placements": ingest.read_placements}
 
@@ -70,8 +69,8 @@ class DeliveryBuild:
             .join(points, scene, "left")
             .selectExpr(
                 *scene,
-                *("view_ra_deg", "view_dec_deg", "fov_deg", "n_unplaced"),
-                *("brightest_name", "brightest_vmag", "nearest_name", "nearest_pc"),
+                "view_ra_deg", "view_dec_deg", "fov_deg", "n_unplaced",
+                "brightest_name", "brightest_vmag", "nearest_name", "nearest_pc",
                 "coalesce(count, 0) as n_points",
             )
         )
@@ -93,9 +92,27 @@ def build_from_raw_files(
         spark,
         {name: partial(stage, raw_lines, f"{output_dir}/{name}") for name, stage in stages.items()},
     )
-    sky = _published_sky(**published).using(greek_letters=greek_letters)
+    first, second = (stage.table("summary").where("published") for stage in published.values())
+    sky = _published_sky(published.values(), first.join(second, "delivery_id", "left_semi"))
     draft = open_release(spark, f"{output_dir}/gold").replacement()
-    return DeliveryBuild(**published, gold=Build(sky, draft).write(*GOLD_TABLES).publish())
+    build = Build(sky.using(greek_letters=greek_letters), draft)
+    return DeliveryBuild(**published, gold=build.write(*GOLD_TABLES).publish())
+
+
+def check_out_delivery(
+    spark: SparkSession, extracts_dir: str, seeds_dir: str, delivery_id: int, output_dir: str
+) -> None:
+    """Write one delivery's published tables into `output_dir`, as the input of a warehouse."""
+    releases = [open_release(spark, folder) for folder in (extracts_dir, seeds_dir)]
+    for release in releases:
+        wanted = release.table("deliveries").where(f"delivery_id = {delivery_id:d}")
+        if wanted.isEmpty():
+            raise MissingTableError(f"delivery {delivery_id} is not published in {release.root}")
+    sky = _published_sky(releases, wanted)
+    flat = (sky[name].drop(*DELIVERY) for name in ("constellations", "strokes", "stroke_points"))
+    sky = sky.using(figure_docs=figures.documents(*flat))
+    names = (name for name in INPUT_TABLES if name != "greek_letters")
+    in_parallel(spark, {name: partial(write_table, sky[name], output_dir, name) for name in names})
 
 
 def _publish_extracts(raw_lines: DataFrame, output_dir: str) -> Release:
@@ -177,31 +194,31 @@ def _validate_and_publish(
         *named(
             published=passes,
             n_violations="coalesce(sum(n_violations), 0)",
-            **{name: f"if({passes}, coalesce(sum({name}), 0), null)" for name in tallies.columns[2:]},
+            **{
+                name: f"if({passes}, coalesce(sum({name}), 0), null)"
+                for name in tallies.columns[2:]
+            },
         )
     )
     return publish_csv(draft, tables, draft.write("summary", summary).where("published"))
 
 
-def _published_sky(extracts: Release, seeds: Release) -> Sky:
-    """The published files of the deliveries that passed both stages, as one sky each."""
-    first, second = (stage.table("summary").where("published") for stage in (extracts, seeds))
-    passing = first.join(second, "delivery_id", "left_semi").select("delivery_id")
+def _published_sky(releases: Iterable[Release], deliveries: DataFrame) -> Sky:
+    """The published files of the given deliveries, as one sky each."""
 
     def read(release: Release, name: str) -> DataFrame:
-        return read_csv(release, name).join(passing, "delivery_id", "left_semi")
+        return read_csv(release, name).join(deliveries, "delivery_id", "left_semi")
 
-    tables = in_parallel(
-        extracts.spark,
-        {
-            name: partial(read, release, name)
-            for release in (extracts, seeds)
-            for name in release.meta["schemas"]
-        },
-    )
+    steps = {
+        name: partial(read, release, name)
+        for release in releases
+        for name in release.meta["schemas"]
+    }
+    tables = in_parallel(deliveries.sparkSession, steps)
     tables["astrometry"] = _first_records(tables["astrometry"], "hip", "line_no")
     tables["star_names"] = _first_records(tables["star_names"], "proper_name", "record_no")
-    tables["stroke_points"] = tables["stroke_points"].join(tables["strokes"], [*DELIVERY, *STROKE])
+    stroke = [*DELIVERY, *figures.STROKE]
+    tables["stroke_points"] = tables["stroke_points"].join(tables["strokes"], stroke)
     return Sky(tables, scope=DELIVERY)
 
 

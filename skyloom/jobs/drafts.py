@@ -9,6 +9,7 @@ from skyloom.sources.store import Release, open_release
 
 def draft_spanning_strokes(spark: SparkSession, input_dir: str, output_dir: str) -> Release:
     """Publish as `draft_strokes` the shortest lines that join each figure's placed stars."""
+    members = Sky.open(spark, input_dir).located_entries
     draft = open_release(spark, output_dir).next()
-    draft.write("draft_strokes", figures.spanning_strokes(Sky.open(spark, input_dir).located_entries))
+    draft.write("draft_strokes", figures.spanning_strokes(members))
     return draft.publish()

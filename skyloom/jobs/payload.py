@@ -5,9 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyloom.jobs.warehouse import GOLD_TABLES
 from skyloom.plans import payload
 from skyloom.runtime import in_parallel, materialize, union_all
-from skyloom.sources.store import Release, open_release
+from skyloom.sources.store import MissingTableError, Release, open_release
 
 SCHEMA_VERSION = 1
 DEFAULT_TITLE = "Skyloom"
@@ -32,15 +33,17 @@ def export_payload(
     expected_counts: Mapping[str, int] | None = None,
     title: str = DEFAULT_TITLE,
     credits: Sequence[str] = DEFAULT_CREDITS,
+    delivery_id: int | None = None,
 ) -> Release:
     """Write stars, members and constellations as ordered JSON Lines, and then their manifest.
 
     `expected_counts` may pin these three, `strokes` and `stroke_points`. If one is not met,
-    nothing is written.
+    nothing is written. Gold tables that hold several deliveries need the `delivery_id` to export.
     """
     warehouse = open_release(spark, warehouse_dir)
-    stars, members = warehouse.table("star_mart"), warehouse.table("member_mart")
-    scenes, points = warehouse.table("scene_mart"), warehouse.table("stroke_point_mart")
+    stars, members, scenes, points = (
+        _of_delivery(warehouse.table(name), delivery_id) for name in GOLD_TABLES
+    )
     documents = materialize(payload.scene_documents(scenes, members, points))
 
     counts = dict(_count_records(stars, members, documents).collect())
@@ -60,7 +63,10 @@ def export_payload(
     )
     in_parallel(
         spark,
-        {name: partial(draft.write, name, rows, "json") for name, rows in zip(COLLECTIONS, records)},
+        {
+            name: partial(draft.write, name, rows, "json")
+            for name, rows in zip(COLLECTIONS, records)
+        },
     )
     return draft.publish(
         schema_version=SCHEMA_VERSION, title=title, counts=counts, credits=list(credits)
@@ -77,6 +83,12 @@ def verify_payload(exported: Release) -> DataFrame:
     )
 
 
+def _of_delivery(table: DataFrame, delivery_id: int | None) -> DataFrame:
+    if ("delivery_id" in table.columns) != (delivery_id is not None):
+        raise MissingTableError("name a delivery exactly when the tables were built by delivery")
+    return table if delivery_id is None else table.where(f"delivery_id = {delivery_id:d}")
+
+
 def _count_records(stars: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
     drawn = documents.selectExpr(
         "count(*) as scenes",

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,20 +28,9 @@ GOLD_STAGES = (("star_mart",), ("member_mart",), ("scene_mart", "stroke_point_ma
 GOLD_TABLES = tuple(name for stage in GOLD_STAGES for name in stage)
 LINKING_MODELS = ("resolved_names", "named_stars", "position_bridge")
 
-_INPUTS = (*columns.EXTRACTS, "book_entries", "figure_docs", "placements", "greek_letters")
+INPUT_TABLES = (*columns.EXTRACTS, "book_entries", "figure_docs", "placements", "greek_letters")
 
-# The data tests, each giving the rows that fail it.
-DATA_TESTS: Mapping[str, Callable[[Sky], DataFrame]] = {
-    "check_unique_keys": lambda sky: columns.unique_keys(sky).where("is_error"),
-    "check_required_values": columns.required_values,
-    "check_value_domains": columns.value_domains,
-    "check_pinned_counts": lambda sky: columns.pinned_counts(sky).where("not passed"),
-    "reconcile_key_sets": columns.key_sets,
-    "check_stroke_rules": book.stroke_rules,
-    "check_placements_resolve": pins.placements_resolve,
-    "check_unplaced_pins": pins.unplaced_pins,
-    "check_naming_pins": pins.naming_pins,
-}
+type DataTests = Mapping[str, Callable[[Sky], DataFrame]]
 
 
 class Build:
@@ -53,7 +43,7 @@ class Build:
     @classmethod
     def start(cls, spark: SparkSession, input_dir: str, warehouse_dir: str) -> "Build":
         """Begin a build, or carry on one of the same input files that was stopped."""
-        inputs_token = fingerprint(spark, input_dir, _INPUTS)
+        inputs_token = fingerprint(spark, input_dir, INPUT_TABLES)
         draft = open_release(spark, warehouse_dir).replacement(inputs_token)
         return cls(Sky.open(spark, input_dir), draft)
 
@@ -93,11 +83,12 @@ def stored_sky(warehouse: Release, input_dir: str) -> Sky:
 
 
 def register_views(sky: Sky) -> list[str]:
-    """Offer the typed extracts, seeds, linking models and gold tables to `spark.sql`."""
-    names = [*columns.EXTRACTS, *SEED_TABLES, *LINKING_MODELS, *GOLD_TABLES]
-    for name in names:
-        sky[name].createOrReplaceTempView(name)
-    return names
+    """Offer the models and gold tables to `spark.sql`, and each input as `staged_<name>`."""
+    views = {f"staged_{name}": name for name in (*columns.EXTRACTS, *SEED_TABLES)}
+    views |= {name: name for name in (*LINKING_MODELS, *GOLD_TABLES)}
+    for view, name in views.items():
+        sky[name].createOrReplaceTempView(view)
+    return list(views)
 
 
 def table_sizes(warehouse: Release) -> DataFrame:
@@ -121,18 +112,33 @@ def find_members(warehouse: Release, constellation: str, member_type: str, seq:
     return members.select("baily", "name", "caption", "latin", "vmag", "ra_deg", "dec_deg")
 
 
+def data_tests(
+    ghosts: int = columns.PINNED_GHOSTS, min_names: int = columns.PINNED_MIN_NAMES
+) -> DataTests:
+    """The tests of a warehouse by name, each giving the rows that fail it."""
+    counts = partial(columns.pinned_counts, ghosts=ghosts, min_names=min_names)
+    return {
+        "check_unique_keys": lambda sky: columns.unique_keys(sky).where("is_error"),
+        "check_required_values": columns.required_values,
+        "check_value_domains": columns.value_domains,
+        "check_pinned_counts": lambda sky: counts(sky).where("not passed"),
+        "reconcile_key_sets": columns.key_sets,
+        "check_stroke_rules": book.stroke_rules,
+        "check_placements_resolve": pins.placements_resolve,
+        "check_unplaced_pins": pins.unplaced_pins,
+        "check_naming_pins": pins.naming_pins,
+    }
+
+
 def run_data_tests(
-    warehouse: Release,
-    input_dir: str,
-    failures_dir: str,
-    tests: Mapping[str, Callable[[Sky], DataFrame]] = DATA_TESTS,
+    warehouse: Release, input_dir: str, failures_dir: str, tests: DataTests | None = None
 ) -> DataFrame:
     """Give each test its verdict, and publish its failing rows as a table in `failures_dir`.
 
     A test that cannot run gets the status `error`, with its message in the manifest, and does
     not stop the others.
     """
-    spark = warehouse.spark
+    spark, tests = warehouse.spark, tests or data_tests()
     warehouse.require(*GOLD_TABLES)
     sky = stored_sky(warehouse, input_dir)
     failures = open_release(spark, failures_dir).replacement()
@@ -141,9 +147,11 @@ def run_data_tests(
     def verdict(name: str) -> DataFrame:
         try:
             failing = failures.write(name, tests[name](sky))
-        except (PySparkException, OSError) as error:
+        except (PySparkException, Py4JJavaError, OSError) as error:
             errors[name] = str(error)
-            return spark.sql(f"select '{name}' as test_name, null as n_failures, 'error' as status")
+            return spark.sql(
+                f"select '{name}' as test_name, bigint(null) as n_failures, 'error' as status"
+            )
         return failing.selectExpr(
             f"'{name}' as test_name",
             "count(*) as n_failures",
@@ -155,7 +163,9 @@ def run_data_tests(
     return union_all(verdicts.values())
 
 
-def compare_releases(first: Release, second: Release, tables: Iterable[str] = GOLD_TABLES) -> DataFrame:
+def compare_releases(
+    first: Release, second: Release, tables: Iterable[str] = GOLD_TABLES
+) -> DataFrame:
     """Per table, the rows that each release holds and those that it alone holds."""
 
     def compare(name: str) -> DataFrame:
@@ -169,7 +179,8 @@ def compare_releases(first: Release, second: Release, tables: Iterable[str] = GO
         )
         counted = ("first", "second", "only_first", "only_second")
         return marks.selectExpr(
-            f"'{name}' as table_name", *(f"count_if(mark = '{mark}') as n_{mark}" for mark in counted)
+            f"'{name}' as table_name",
+            *(f"count_if(mark = '{mark}') as n_{mark}" for mark in counted),
         )
 
     steps = {name: partial(compare, name) for name in tables}

@@ -26,7 +26,9 @@ def link_scores(astrometry: DataFrame, bright_stars: DataFrame, arcsec: float =
         "position as other_position",
     )
     pairs = pairs_within(measured_on_sky(astrometry), catalogued, arcsec / ARCSEC_PER_DEGREE)
-    pairs = pairs.selectExpr("*", "hd = star.hd as same_hd", f"{split_of('same_hd', 'hip')} as split")
+    pairs = pairs.selectExpr(
+        "*", "hd = star.hd as same_hd", f"{split_of('same_hd', 'hip')} as split"
+    )
     features = [
         f"sep_deg * {ARCSEC_PER_DEGREE}",
         *(f"ln(greatest({difference} / {noise}, 1))" for difference, noise in _DIFFERENCES.items()),

@@ -39,5 +39,8 @@ def book_magnitudes(crosswalk: DataFrame, astrometry: DataFrame) -> DataFrame:
     shrunk = f"(total + {PRIOR_ENTRIES} * class_mean) / (n + {PRIOR_ENTRIES})"
     entries = lookup(lookup(entries, cells, ["ptolemy_mag", "qualifier"]), classes, ["ptolemy_mag"])
     return entries.selectExpr(
-        "baily", "split", "true_vmag", f"coalesce({shrunk}, class_mean, {overall!r}d) as predicted_vmag"
+        "baily",
+        "split",
+        "true_vmag",
+        f"coalesce({shrunk}, class_mean, {overall!r}d) as predicted_vmag",
     )

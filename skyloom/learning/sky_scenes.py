@@ -5,7 +5,7 @@ themselves are read only a few times: once for the summary, then until the exact
 """
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named
@@ -50,7 +50,7 @@ def sky_scenes(bright_stars: DataFrame, n_scenes: int = N_SCENES, seed: int = 0)
             continue
         means = _directions(found[:, 3:], centres)
         if np.linalg.norm(means - centres, axis=1).max() <= sphere.chord(REST_DEG):
-            return _scene_rows(stars, centres, found[:, 1], found[:, 2])
+            return _scene_rows(stars.sparkSession, centres, found[:, 1], found[:, 2])
         centres = means
     raise RuntimeError(f"the scene centres did not come to rest in {MAX_PASSES} passes")
 
@@ -107,14 +107,16 @@ def _directions(sums: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
     return np.divide(sums, lengths, out=otherwise.copy(), where=lengths >= sphere.SHORTEST_MEAN)
 
 
-def _scene_rows(stars: DataFrame, centres: np.ndarray, sizes: np.ndarray, chords: np.ndarray) -> DataFrame:
+def _scene_rows(
+    spark: SparkSession, centres: np.ndarray, sizes: np.ndarray, chords: np.ndarray
+) -> DataFrame:
     rows = ", ".join(
         f"({number}, named_struct('x', {x!r}d, 'y', {y!r}d, 'z', {z!r}d), {int(size)}L, {chord!r}d)"
         for number, (x, y, z, size, chord) in enumerate(
             np.column_stack([centres, sizes, chords]).tolist(), start=1
         )
     )
-    return stars.sparkSession.sql(f"values {rows} as t(scene_no, centre, n_stars, chord)").selectExpr(
+    return spark.sql(f"values {rows} as t(scene_no, centre, n_stars, chord)").selectExpr(
         "scene_no",
         f"{sphere.ra_of('centre')} as centre_ra",
         f"{sphere.dec_of('centre')} as centre_dec",

@@ -57,7 +57,8 @@ def _in_cubes(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
     arcs = arcs.selectExpr("*", f"{struct(**normal)} as normal", f"{angle} as angle")
     side = f"(avg(angle) + 1e-12) / cbrt(greatest(count(*) / {_MANY_ARCS}, 1))"
     sides = arcs.groupBy(*keys).agg(*named(side=side))
-    before, after = "(piece - 0.5d) / n_pieces * angle", "(n_pieces - piece + 0.5d) / n_pieces * angle"
+    before = "(piece - 0.5d) / n_pieces * angle"
+    after = f"angle - {before}"
     midpoint, extent = {}, {}
     for i in sphere.AXES:
         midpoint[i] = f"(sin({after}) * start.{i} + sin({before}) * end.{i}) / sin(angle)"
@@ -74,7 +75,7 @@ def _in_cubes(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _crosses_leftwards() -> str:
-    """Whether the other arc passes from this one's right to its left, and this one the opposite way.
+    """Whether the other arc passes from this one's right to its left, and this one the reverse.
 
     Of two arcs that cross, exactly one does so, which lists each pair once. Arcs whose great
     circles meet only on the far side of the sphere fail one half of the test.

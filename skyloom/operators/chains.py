@@ -33,7 +33,9 @@ def chain_groups(points: DataFrame, degrees: float) -> DataFrame:
     if 2 / side >= _CUBES_PER_AXIS - 2:
         raise ValueError(f"a linking length of {degrees} degrees is too small to number its cubes")
     x, y, z = (f"({index} + {_CUBES_PER_AXIS // 2})" for index in _grid_indices(side))
-    points = points.selectExpr("*", f"({x} * {_CUBES_PER_AXIS} + {y}) * {_CUBES_PER_AXIS} + {z} as node")
+    points = points.selectExpr(
+        "*", f"({x} * {_CUBES_PER_AXIS} + {y}) * {_CUBES_PER_AXIS} + {z} as node"
+    )
 
     members = points.selectExpr("node", "position", "0L as parent", "0L as part")
     cubes = materialize(_boxes(members))

@@ -126,13 +126,13 @@ def count_in_cones(
     every_cell = spark.range(grid.n_zones * grid.stride).selectExpr(
         "id as cell", *(f"0L as {name}" for name in counts)
     )
-    along_zone = f"over (partition by cell div {grid.stride} order by cell rows unbounded preceding)"
+    along_zone = f"partition by cell div {grid.stride} order by cell rows unbounded preceding"
     west_of_cell = (
         sites.selectExpr("cell + 1 as cell", *counts)
         .unionByName(every_cell)
         .groupBy("cell")
         .agg(*sums)
-        .selectExpr("cell", *(f"sum({name}) {along_zone} as {name}" for name in counts))
+        .selectExpr("cell", *(f"sum({name}) over ({along_zone}) as {name}" for name in counts))
     )
     # A covered range is the total at its end less that at its start, plus any part past RA 360.
     start = "pmod(inner_from, n_columns)"

@@ -64,8 +64,11 @@ def top_in_cones(
     read = partial(_read_leaders, leaders=_leaders(points, k), k=k)
     searched = materialize(cones.mapInArrow(read, schema))
 
-    ranked = searched.where("size(doubtful) = 0").selectExpr("cone", "posexplode(found) as (at, point)")
-    ranked = ranked.selectExpr("cone", "point", "at + 1 as rank")
+    ranked = (
+        searched.where("size(doubtful) = 0")
+        .selectExpr("cone", "posexplode(found) as (place, point)")
+        .selectExpr("cone", "point", "place + 1 as rank")
+    )
     unsettled = searched.where("size(doubtful) > 0")
     if not unsettled.isEmpty():
         ranked = ranked.unionByName(_settle(unsettled, key, points, k))
@@ -76,7 +79,9 @@ def _leaders(points: DataFrame, k: int) -> _Leaders:
     def per_axis(aggregate: str) -> str:
         return struct(**{axis: f"{aggregate}(position.{axis})" for axis in sphere.AXES})
 
-    boxes = points.groupBy("cube").agg(*named(n="count(*)", low=per_axis("min"), high=per_axis("max")))
+    boxes = points.groupBy("cube").agg(
+        *named(n="count(*)", low=per_axis("min"), high=per_axis("max"))
+    )
     steps = {
         "leaders": top_k(points, ["cube"], ["point"], k, "rank").toArrow,
         "crowded": boxes.where(f"n > {k}").toArrow,
@@ -130,17 +135,20 @@ def _read_leaders(
             squared = 1 + np.square(leaders.middles).sum(axis=1) - 2 * centres @ leaders.middles.T
             is_touched = squared <= np.square(reaches[:, None] + leaders.half_diagonals) + 1e-12
             is_doubtful = is_touched & (leaders.last_leaders < places[:, -1:])
+            doubtful = leaders.crowded_cubes[is_doubtful.nonzero()[1]]
             yield pa.record_batch(
                 {
                     "cone": cones["cone"],
                     "found": _lists(is_found, leaders.points.take(places[is_found])),
-                    "doubtful": _lists(is_doubtful, leaders.crowded_cubes[is_doubtful.nonzero()[1]]),
+                    "doubtful": _lists(is_doubtful, doubtful),
                 }
             )
 
 
-def _first_inside(centres: np.ndarray, reaches: np.ndarray, vectors: np.ndarray, k: int) -> np.ndarray:
-    """Per cone, the places of the first `k` vectors inside it, padded with the number of vectors."""
+def _first_inside(
+    centres: np.ndarray, reaches: np.ndarray, vectors: np.ndarray, k: int
+) -> np.ndarray:
+    """Per cone, the places of the first `k` vectors inside it, padded with `len(vectors)`."""
     places = np.full((len(centres), k), len(vectors))
     counts = np.zeros(len(centres), int)
     start = 0

@@ -32,7 +32,8 @@ def approximate_neighbours(points: DataFrame, k: int) -> DataFrame:
     Gaps are true distances; only the choice of neighbours is approximate.
     """
     points = materialize(points.select("id", "position.*"))
-    n_points, extent = points.selectExpr("count(*)", "max(greatest(abs(x), abs(y), abs(z)))").first()
+    farthest = "max(greatest(abs(x), abs(y), abs(z)))"
+    n_points, extent = points.selectExpr("count(*)", farthest).first()
     n_tasks = max(min(n_points // _MIN_TASK_ROWS, parallelism(points.sparkSession)), 1)
     search = partial(_search_along_curve, k=k)
 

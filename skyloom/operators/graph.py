@@ -27,7 +27,9 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     moves = []
     while links.count() > task_links:
         ends = links.selectExpr("stack(2, a, b, b, a) as (node, other)")
-        draws = (f"struct(xxhash64({len(moves)}, {end}) as draw, {end} as to)" for end in ends.columns)
+        draws = (
+            f"struct(xxhash64({len(moves)}, {end}) as draw, {end} as to)" for end in ends.columns
+        )
         move = ends.groupBy("node").agg(*named(component=f"min(least({', '.join(draws)})).to"))
         moves.append(scratch_table(move))
         links = scratch_table(_contract(links, moves[-1]).distinct())
@@ -50,7 +52,9 @@ def spanning_forest(
     """
     columns = [*keys, "a", "b", "length"]
     # The ends change as the graph contracts; `link` remembers the original and orders ties.
-    links = scratch_table(links.selectExpr(*columns, f"struct(length, a, b, {', '.join(keys)}) as link"))
+    links = scratch_table(
+        links.selectExpr(*columns, f"struct(length, a, b, {', '.join(keys)}) as link")
+    )
     chosen = []
     while not links.groupBy(*keys).count().where(f"count > {task_links}").isEmpty():
         shortest = scratch_table(

@@ -23,7 +23,9 @@ def lookup(
     for key in keys:
         left, right = rows.schema[key].dataType, table.schema[key].dataType
         if left.simpleString() != right.simpleString():
-            raise TypeError(f"key {key} is {left.simpleString()} here, {right.simpleString()} there")
+            raise TypeError(
+                f"key {key} is {left.simpleString()} here, {right.simpleString()} there"
+            )
     spread = row_spread = f"hash({', '.join(keys)})"
     if scatter_by:
         keyless = " or ".join(f"{key} is null" for key in keys)

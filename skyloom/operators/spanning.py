@@ -36,7 +36,9 @@ def spanning_trees(
 
 
 def _solve_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    groups = points.groupBy(*keys).agg(*named(points="sort_array(collect_list(struct(id, position)))"))
+    groups = points.groupBy(*keys).agg(
+        *named(points="sort_array(collect_list(struct(id, position)))")
+    )
     schema = groups.selectExpr("*", "cast(null as array<int>) as parents").schema
     return (
         groups.mapInArrow(graph_kernels.span_groups, schema)
@@ -44,7 +46,10 @@ def _solve_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("parent >= 0")
         .selectExpr(*keys, "points[parent] as a", "points[place] as b")
         .selectExpr(
-            *keys, "a.id as a", "b.id as b", f"{sphere.separation('a.position', 'b.position')} as length"
+            *keys,
+            "a.id as a",
+            "b.id as b",
+            f"{sphere.separation('a.position', 'b.position')} as length",
         )
     )
 

@@ -91,7 +91,11 @@ def cluster_placements(
     return (
         lookup(placements, clusters, [*scope, "cluster_id"], scatter_by="baily")
         .groupBy(*scope, "baily")
-        .agg(*named(cluster="min(cluster)", placement_note="min(note) filter (where anchor_hr is null)"))
+        .agg(
+            *named(
+                cluster="min(cluster)", placement_note="min(note) filter (where anchor_hr is null)"
+            )
+        )
     )
 
 
@@ -114,7 +118,7 @@ def position_bridge(
         .selectExpr("*", f"{position} as best")
         .selectExpr(
             *entry,
-            *("hip", "hd", "hr", "id_quality", "ptolemy_mag", "mag_qualifier"),
+            "hip", "hd", "hr", "id_quality", "ptolemy_mag", "mag_qualifier",
             "measured.vmag as vmag_hip",
             "measured.b_v as b_v_hip",
             "measured.plx_mas",

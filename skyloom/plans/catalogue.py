@@ -55,8 +55,8 @@ def region_summary(bright_stars: DataFrame) -> DataFrame:
         nearest_hr="min(hr) filter (where parallax = nearest)",
         farthest_hr="min(hr) filter (where parallax = farthest)",
     ).select(
-        *("cst", "n_stars", "n_ghosts", "centre_ra", "centre_dec", "fov_deg"),
-        *("brightest_hr", "nearest_hr", "farthest_hr"),
+        "cst", "n_stars", "n_ghosts", "centre_ra", "centre_dec", "fov_deg",
+        "brightest_hr", "nearest_hr", "farthest_hr",
     )
 
 
@@ -114,7 +114,9 @@ def anchor_suggestions(
     """The visible stars nearest to each cluster, which a curator could anchor it on."""
     clusters = star_clusters.where(_ON_SKY).selectExpr("cluster_id", f"{_POSITION} as position")
     visible = stars_on_sky(bright_stars).where(f"vmag <= {faintest}")
-    found = nearest(clusters, visible.selectExpr("hr", "position as other_position"), "hr", n_anchors)
+    found = nearest(
+        clusters, visible.selectExpr("hr", "position as other_position"), "hr", n_anchors
+    )
     return found.selectExpr("cluster_id", "rank as anchor_rank", "hr", "sep_deg")
 
 

@@ -30,7 +30,7 @@ def constellations(figure_docs: DataFrame, scope: Sequence[str] = ()) -> DataFra
     return figure_docs.selectExpr(
         *scope,
         "code as constellation",
-        *("name_latin", "name_english", "stars_figure", "stars_unformed"),
+        "name_latin", "name_english", "stars_figure", "stars_unformed",
         f"{text.unwrapped('description')} as description",
     )
 
@@ -62,6 +62,19 @@ def stroke_points(figure_docs: DataFrame, scope: Sequence[str] = ()) -> DataFram
     )
 
 
+def documents(headers: DataFrame, labels: DataFrame, points: DataFrame) -> DataFrame:
+    """The constellations, strokes and stroke points nested again into figure documents."""
+    lists = points.groupBy(*STROKE).agg(*named(stars=collected("seq", ["point_order"])))
+    drawn = "struct(stroke as name, comment, coalesce(stars, array()) as stars)"
+    drawings = (
+        labels.join(lists, STROKE, "left")
+        .groupBy("constellation")
+        .agg(*named(stroke=collected(drawn, ["stroke_seq"])))
+    )
+    nested = headers.join(drawings, "constellation", "left")
+    return nested.withColumnRenamed("constellation", "code")
+
+
 def stroke_digest(strokes_array: str, points_field: str) -> list[str]:
     """Columns that spell out an array of strokes: their number, their names and their walks."""
     listed = f"coalesce({strokes_array}, array())"

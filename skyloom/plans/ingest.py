@@ -94,10 +94,10 @@ def read_bright_stars(raw_lines: DataFrame) -> Parsed:
     dec = sphere.dec_from_degrees(_IS_SOUTH, "dec_degrees", "dec_minutes", "dec_seconds")
     return _parsed(
         fields,
-        *("hr", "name", "flamsteed", "bayer", "bayer_sup", "cst", "hd", "sao", "var_id"),
+        "hr", "name", "flamsteed", "bayer", "bayer_sup", "cst", "hd", "sao", "var_id",
         f"{ra} as ra_deg_j2000",
         f"if(ra_hours is null, null, {dec}) as dec_deg_j2000",
-        *("vmag", "vmag_code", "b_v", "sp_type", "pm_ra_arcsec", "pm_de_arcsec", "parallax_arcsec"),
+        "vmag", "vmag_code", "b_v", "sp_type", "pm_ra_arcsec", "pm_de_arcsec", "parallax_arcsec",
         "ra_hours is null as is_ghost",
     )
 
@@ -112,8 +112,8 @@ def read_astrometry(raw_lines: DataFrame, crosswalk: DataFrame) -> Parsed:
     fields = cut_fields(Parsed(keyed).accepted, ASTROMETRY_LAYOUT)
     return _parsed(
         matched(fields, crosswalk, ["delivery_id", "hip"]),
-        *("hip", "ra_deg", "dec_deg", "plx_mas", "pm_ra_mas_yr", "pm_de_mas_yr"),
-        *("vmag", "b_v", "hd"),
+        "hip", "ra_deg", "dec_deg", "plx_mas", "pm_ra_mas_yr", "pm_de_mas_yr",
+        "vmag", "b_v", "hd",
     )
 
 
@@ -138,14 +138,18 @@ def read_cluster_lines(raw_lines: DataFrame, only: Collection[str] | None = None
             f"{text.cleaned('substring(line, 1, 11)')} as cluster_id",
             f"{text.tokens('substring(line, if(section = 1, 26, 12))')} as tokens",
         )
-        .where(f"opens is null and section < 3 and {text.matches('cluster_id', '[A-Za-z]+ [0-9]+')}")
+        .where(
+            f"opens is null and section < 3 and {text.matches('cluster_id', '[A-Za-z]+ [0-9]+')}"
+        )
     )
     if only is not None:
         records = records.where(records["cluster_id"].isin(list(only)))
 
     token = [f"get(tokens, {i})" for i in range(6)]
     number = [f"try_cast({value} as double)" for value in token]
-    has_position = " and ".join(map(text.matches, token, [text.SIGNED, text.SIGNED, text.DECIMAL] * 2))
+    has_position = " and ".join(
+        map(text.matches, token, [text.SIGNED, text.SIGNED, text.DECIMAL] * 2)
+    )
     dec = sphere.dec_from_degrees(f"startswith({token[3]}, '-')", *number[3:])
     problem = f"""case
         when section = 1 and ({has_position}) is not true then 'bad position'
@@ -200,10 +204,10 @@ def read_names(raw_lines: DataFrame) -> DataFrame:
         *(f"{text.cleaned(f'get(fields, {column}_at)')} as {column}" for column in NAME_HEADERS),
     )
     return values.selectExpr(
-        *("delivery_id", "record_no", "proper_name", "designation"),
+        "delivery_id", "record_no", "proper_name", "designation",
         f"{text.whole_number('hip')} as hip",
         f"{text.whole_number(text.cleaned(text.after_prefix('designation', 'HR ')))} as hr",
-        *("bayer_id", "constellation", "origin", "language", "adopted"),
+        "bayer_id", "constellation", "origin", "language", "adopted",
     )
 
 

@@ -20,16 +20,18 @@ def star_mart(named_stars: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The backdrop pool: every real catalogue star with its best name, position and distance."""
     return named_stars.where("not is_ghost").selectExpr(
         *scope,
-        *("hr", "name", "name_tier", "proper_name", "bayer_name", "flamsteed_name"),
-        *("cst", "vmag", "b_v", "sp_type"),
+        "hr", "name", "name_tier", "proper_name", "bayer_name", "flamsteed_name",
+        "cst", "vmag", "b_v", "sp_type",
         "ra_deg_j2000 as ra_deg",
         "dec_deg_j2000 as dec_deg",
         f"{stars.parsecs_from_arcsec('parallax_arcsec')} as dist_pc",
     )
 
 
-def located_entries(book_entries: DataFrame, bridge: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The book entries that the bridge knows, with its columns, `ra_deg`, `dec_deg`, `is_placed`."""
+def located_entries(
+    book_entries: DataFrame, bridge: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """The book entries that the bridge knows, with its columns and `is_placed`."""
     return book_entries.join(bridge, [*scope, "baily"]).selectExpr(
         "* except (ra_deg_j2000, dec_deg_j2000)",
         "ra_deg_j2000 as ra_deg",
@@ -59,8 +61,8 @@ def member_mart(
     identified = lookup(identified, etymologies, [*scope, "proper_name"], scatter_by="baily")
     return located_entries(book_entries, identified, scope).selectExpr(
         *scope,
-        *("baily", "constellation", "member_type", "seq", "latin", "english", "caption"),
-        *("ptolemy_mag", "mag_qualifier", "id_quality", "hip", "hd", "hr", "ra_deg", "dec_deg"),
+        "baily", "constellation", "member_type", "seq", "latin", "english", "caption",
+        "ptolemy_mag", "mag_qualifier", "id_quality", "hip", "hd", "hr", "ra_deg", "dec_deg",
         "coalesce(star.vmag, vmag_hip, vmag_cluster) as vmag",
         "coalesce(star.b_v, b_v_hip) as b_v",
         "coalesce(star.name, concat('HIP ', hip), concat('Baily ', baily)) as name",
@@ -68,7 +70,7 @@ def member_mart(
         "proper_name",
         "star.sp_type",
         f"{stars.parsecs_from_mas('plx_mas')} as dist_pc",
-        *("is_placed", "placement_source", "placement_note", "name_origin", "name_language"),
+        "is_placed", "placement_source", "placement_note", "name_origin", "name_language",
     )
 
 
@@ -93,7 +95,9 @@ def scene_views(
     return constellations.join(views, group)
 
 
-def scene_mart(constellations: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def scene_mart(
+    constellations: DataFrame, members: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """One scene per constellation: its view, and its brightest, nearest and farthest members."""
     scenes = scene_views(
         constellations,
@@ -122,6 +126,6 @@ def stroke_point_mart(
     figure = members.where("member_type = 'figure'")
     return stroke_points.join(figure, [*scope, "constellation", "seq"]).select(
         *scope,
-        *("constellation", "stroke_seq", "stroke", "comment", "point_order", "seq"),
-        *("baily", "hr", "ra_deg", "dec_deg", "vmag", "is_placed"),
+        "constellation", "stroke_seq", "stroke", "comment", "point_order", "seq",
+        "baily", "hr", "ra_deg", "dec_deg", "vmag", "is_placed",
     )

@@ -17,7 +17,9 @@ _LABEL = ["route", "label", "cst", "component", "is_exact"]
 _COMPLETE_LABEL = "label is not null and cst is not null and component is not null"
 
 
-def designations(star_names: DataFrame, greek_letters: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def designations(
+    star_names: DataFrame, greek_letters: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Split each name's free text into a stated star number, a Bayer and a Flamsteed label.
 
     The Greek letter may be written as itself or by its abbreviation, which makes two equi-joins.
@@ -39,7 +41,9 @@ def designations(star_names: DataFrame, greek_letters: DataFrame, scope: Sequenc
     )
 
 
-def label_matches(parsed: DataFrame, bright_stars: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def label_matches(
+    parsed: DataFrame, bright_stars: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """The brightest star under each label of each name, and the number of stars under it.
 
     Stars are reduced to one per label before they meet the names, so a label that many stars and

@@ -18,7 +18,9 @@ _DISTANCE_DECIMALS = 1
 
 def star_records(star_mart: DataFrame) -> DataFrame:
     """The backdrop stars in catalogue order."""
-    return star_mart.orderBy("hr").selectExpr("hr", "name", "name_tier as tier", "cst", *_APPEARANCE)
+    return star_mart.orderBy("hr").selectExpr(
+        "hr", "name", "name_tier as tier", "cst", *_APPEARANCE
+    )
 
 
 def member_records(member_mart: DataFrame) -> DataFrame:
@@ -26,16 +28,16 @@ def member_records(member_mart: DataFrame) -> DataFrame:
     return member_mart.orderBy("baily").selectExpr(
         "baily",
         "constellation as cst",
-        *("member_type", "seq", "latin", "english", "caption"),
+        "member_type", "seq", "latin", "english", "caption",
         "ptolemy_mag as pt_mag",
         "mag_qualifier as pt_qual",
-        *("id_quality", "hip", "hd", "hr"),
+        "id_quality", "hip", "hd", "hr",
         *_APPEARANCE,
         "name",
         "name_tier as tier",
-        *("proper_name", "sp_type"),
+        "proper_name", "sp_type",
         f"{rounded('dist_pc', _DISTANCE_DECIMALS)} as dist_pc",
-        *("is_placed", "placement_source", "placement_note"),
+        "is_placed", "placement_source", "placement_note",
         "name_origin as origin",
         "name_language as language",
     )
@@ -73,7 +75,7 @@ def scene_documents(
             "name_english as english",
             "stars_figure as n_figure",
             "stars_unformed as n_unformed",
-            *("n_unplaced", "description"),
+            "n_unplaced", "description",
             "struct(view_ra_deg as ra, view_dec_deg as dec, fov_deg as fov) as view",
             f"{stats} as stats",
             "coalesce(strokes, array()) as strokes",

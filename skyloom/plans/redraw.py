@@ -60,9 +60,9 @@ def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
             "size(old_seqs) - 1 as n_edges",
             "size(filter(new_order, (place, i) -> abs(place - get(new_order, i + 1)) = 1))"
             " as n_edges_kept",
-            *("self_crossings_before", "self_crossings_after"),
-            *("other_crossings_before", "other_crossings_after"),
-            *("length_before_deg", "length_after_deg"),
+            "self_crossings_before", "self_crossings_after",
+            "other_crossings_before", "other_crossings_after",
+            "length_before_deg", "length_after_deg",
         )
     )
 
@@ -90,7 +90,7 @@ def _propose(points: DataFrame, members: DataFrame, crossings: DataFrame) -> Dat
     schema = strokes.selectExpr("*", "cast(null as array<int>) as new_order").schema
     return strokes.mapInArrow(_untangle_strokes, schema).selectExpr(
         *STROKE,
-        *("stroke", "old_seqs", "new_order"),
+        "stroke", "old_seqs", "new_order",
         "transform(new_order, place -> old_seqs[place]) as new_seqs",
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyloom.functions import sphere
 from skyloom.functions.sphere import ARCSEC_PER_DEGREE
 from skyloom.functions.sql import named
-from skyloom.operators.joins import lookup
+from skyloom.operators.joins import lookup, matched
 from skyloom.plans.bridge import at_j2000
 from skyloom.schemas import ASTROMETRY_VALUES
 
@@ -63,7 +63,8 @@ def daily_quality(revisions: DataFrame) -> DataFrame:
     issued, day = "unix_micros(issued_at)", 24 * micros_per_hour
     return (
         revisions.selectExpr(
-            "*", f"date_from_unix_date(int(({issued} - pmod({issued}, {day})) div {day})) as issue_day"
+            "*",
+            f"date_from_unix_date(int(({issued} - pmod({issued}, {day})) div {day})) as issue_day",
         )
         .groupBy("issue_day")
         .agg(
@@ -81,14 +82,15 @@ def daily_quality(revisions: DataFrame) -> DataFrame:
 def entry_positions(revisions: DataFrame, crosswalk: DataFrame, astrometry: DataFrame) -> DataFrame:
     """The position that each revision gives each entry of its star, and whether it is a jump."""
     position = sphere.unit_vector("ra_deg_j2000", "dec_deg_j2000")
-    known = at_j2000(astrometry).selectExpr("hip", f"{position} as known")
+    concerned = matched(astrometry, revisions, ["hip"])
+    known = at_j2000(concerned).selectExpr("hip", f"{position} as known")
     moved = at_j2000(revisions).selectExpr("*", f"{position} as position")
     shift = f"{sphere.separation('position', 'known')} * {ARCSEC_PER_DEGREE}"
     return (
         lookup(moved, known, ["hip"])
         .join(crosswalk.select("hip", "baily"), "hip")
         .selectExpr(
-            *("revision_id", "baily", "hip", "ra_deg_j2000", "dec_deg_j2000"),
+            "revision_id", "baily", "hip", "ra_deg_j2000", "dec_deg_j2000",
             f"{shift} > {JUMP_ARCSEC} as is_jump",
         )
     )

@@ -76,7 +76,9 @@ class Sky:
 
     @cached_property
     def named_stars(self) -> DataFrame:
-        return naming.named_stars(self.bright_stars, self.name_claims, self.greek_letters, self.scope)
+        return naming.named_stars(
+            self.bright_stars, self.name_claims, self.greek_letters, self.scope
+        )
 
     @cached_property
     def book_stars(self) -> DataFrame:

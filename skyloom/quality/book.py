@@ -19,7 +19,7 @@ def contiguous_seq(sky: Sky) -> DataFrame:
     section = [*sky.scope, "constellation", "member_type"]
     return broken_sequences(sky.book_entries, section, "seq").selectExpr(
         *section,
-        *("n_rows", "n_distinct"),
+        "n_rows", "n_distinct",
         *(f"int({name}) as {name}" for name in ("min_seq", "max_seq", "first_missing")),
     )
 
@@ -28,7 +28,9 @@ def declared_counts(sky: Sky) -> DataFrame:
     """The member counts that a figure document declares wrongly or not at all."""
     group = [*sky.scope, "constellation"]
     found = sky.book_entries.groupBy(*group).agg(
-        *named(figure="count_if(member_type = 'figure')", unformed="count_if(member_type = 'unformed')")
+        *named(
+            figure="count_if(member_type = 'figure')", unformed="count_if(member_type = 'unformed')"
+        )
     )
     return (
         sky.constellations.join(found, group, "full")
@@ -48,7 +50,9 @@ def stroke_rules(sky: Sky) -> DataFrame:
     points = flag_matches(
         sky.stroke_points, figure_members(sky.book_entries), [*sky.scope, *FIGURE_STAR], "is_member"
     )
-    counts = points.groupBy(*stroke).agg(*named(n_points="count(*)", n_stray="count_if(not is_member)"))
+    counts = points.groupBy(*stroke).agg(
+        *named(n_points="count(*)", n_stray="count_if(not is_member)")
+    )
     # This window spans the strokes of one document, which is a single input row.
     namesakes = f"partition by {', '.join([*sky.scope, 'constellation', 'stroke'])}"
     strokes = sky.strokes.selectExpr(
@@ -68,7 +72,9 @@ def stroke_rules(sky: Sky) -> DataFrame:
 
 def undrawn_members(sky: Sky) -> DataFrame:
     """The figure entries that no stroke of their constellation passes through."""
-    undrawn = unmatched(figure_members(sky.book_entries), sky.stroke_points, [*sky.scope, *FIGURE_STAR])
+    undrawn = unmatched(
+        figure_members(sky.book_entries), sky.stroke_points, [*sky.scope, *FIGURE_STAR]
+    )
     return undrawn.select(*sky.scope, "baily", *FIGURE_STAR)
 
 

@@ -159,7 +159,9 @@ def pinned_counts(
     listed = ", ".join(f"'{name}', {pair}" for name, pair in comparisons.items())
     return totals.selectExpr(
         f"stack({len(comparisons)}, {listed}) as (check_name, observed, expected)"
-    ).selectExpr("*", "if(check_name = 'names', observed >= expected, observed = expected) as passed")
+    ).selectExpr(
+        "*", "if(check_name = 'names', observed >= expected, observed = expected) as passed"
+    )
 
 
 def dense_keys(sky: Sky) -> DataFrame:

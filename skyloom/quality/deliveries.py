@@ -40,10 +40,11 @@ class UpstreamFiles:
     @classmethod
     def parse(cls, raw_lines: DataFrame) -> "UpstreamFiles":
         crosswalk = ingest.read_crosswalk(raw_lines)
+        wanted = crosswalk.accepted
         steps = {
             "crosswalk": crosswalk.materialized,
             "bright": lambda: ingest.read_bright_stars(raw_lines).materialized(),
-            "astrometry": lambda: ingest.read_astrometry(raw_lines, crosswalk.accepted).materialized(),
+            "astrometry": lambda: ingest.read_astrometry(raw_lines, wanted).materialized(),
             "cluster_lines": lambda: ingest.read_cluster_lines(raw_lines).materialized(),
             "names": lambda: materialize(ingest.read_names(raw_lines)),
         }
@@ -130,12 +131,13 @@ class CuratedFiles:
         def blank(column: str) -> str:
             return f"({text.is_blank(column)} is not false)"
 
+        unused = unused_numbers(sky.book_entries, DELIVERY, "baily")
         repeated_codes = repeated_keys(sky.figure_docs, [*DELIVERY, "code"])
         return _total(
             [
                 _missing_files(self.raw_lines, CURATED_KINDS),
                 _rejections(self.rejected, "rejected_record"),
-                _count(unused_numbers(sky.book_entries, DELIVERY, "baily"), "entries", "numbering", "n"),
+                _count(unused, "entries", "numbering", "n"),
                 _count(book.contiguous_seq(sky), "entries", "broken_sequence"),
                 _count(repeated_codes, "figures", "repeated_code"),
                 _count(book.declared_counts(sky), "figures", "declared_count"),
@@ -169,7 +171,9 @@ def _missing_files(raw_lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
     return (
         raw_lines.groupBy("delivery_id")
         .agg(*named(absent=f"array_compact(array({absent}))"))
-        .selectExpr("delivery_id", "explode(absent) as file_kind", "'missing_file' as problem", "1L as n")
+        .selectExpr(
+            "delivery_id", "explode(absent) as file_kind", "'missing_file' as problem", "1L as n"
+        )
     )
 
 
@@ -189,4 +193,5 @@ def _row_rules(rows: DataFrame, kind: str, **problems: str) -> DataFrame:
 
 
 def _total(violations: Iterable[DataFrame]) -> DataFrame:
-    return union_all(violations).groupBy("delivery_id", "file_kind", "problem").agg(*named(n="sum(n)"))
+    alike = union_all(violations).groupBy("delivery_id", "file_kind", "problem")
+    return alike.agg(*named(n="sum(n)"))

@@ -28,7 +28,9 @@ GUARANTEES = {
     ),
     "crosswalk": Guarantees((("baily",),), ("baily", "id_quality")),
     "astrometry": Guarantees((("hip",),), ("hip",)),
-    "star_clusters": Guarantees((("cluster_id",),), ("cluster_id", "ra_deg_j2000", "dec_deg_j2000")),
+    "star_clusters": Guarantees(
+        (("cluster_id",),), ("cluster_id", "ra_deg_j2000", "dec_deg_j2000")
+    ),
     "book_entries": Guarantees((("baily",),), ("baily", "constellation", "member_type", "seq")),
     "constellations": Guarantees((("constellation",),), ("constellation",)),
     "strokes": Guarantees((("constellation", "stroke_seq"),), ("constellation", "stroke_seq")),

@@ -26,7 +26,9 @@ def known_rows(sky: Sky) -> DataFrame:
             "label",
             "hip is null or found_hip = hip",
         ),
-        "cluster": (sky.star_clusters.selectExpr("cluster_id as label", "vmag"), "label", in_bounds),
+        "cluster": (
+            sky.star_clusters.selectExpr("cluster_id as label", "vmag"), "label", in_bounds
+        ),
     }
     return union_all(
         lookup(_pins(sky, kind), rows.selectExpr("*", "true as found"), [key], scatter_by="pin_id")
@@ -78,7 +80,7 @@ def placements_resolve(sky: Sky) -> DataFrame:
 
 def unplaced_pins(sky: Sky) -> DataFrame:
     """Where the unplaced entries are not exactly the pinned ones, or give no reason."""
-    pinned = _pins(sky, "unplaced").where("baily is not null").selectExpr("baily", "true as is_pinned")
+    pinned = _pins(sky, "unplaced").where("baily is not null").select("baily").distinct()
     problems = {
         "unexpectedly_unplaced": "not is_placed and is_pinned is null",
         "pinned_but_placed": "is_placed and is_pinned",
@@ -86,7 +88,7 @@ def unplaced_pins(sky: Sky) -> DataFrame:
         "no_reason": "not is_placed and coalesce(placement_note, '') = ''",
     }
     return broken_rules(
-        sky.located_entries.join(pinned.distinct(), "baily", "full"),
+        sky.located_entries.join(pinned.selectExpr("*", "true as is_pinned"), "baily", "full"),
         ["baily"],
         (rule(is_broken, problem=literal(problem)) for problem, is_broken in problems.items()),
     )

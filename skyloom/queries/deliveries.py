@@ -1,12 +1,14 @@
 """Queries on delivered files."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions import text
 from skyloom.jobs import deliveries as jobs
 from skyloom.plans import figures, ingest
 from skyloom.quality.deliveries import CuratedFiles, UpstreamFiles
-from skyloom.runtime import in_parallel, scratch_path
+from skyloom.runtime import in_parallel, scratch_path, union_all
 from skyloom.sources.lines import read_deliveries
 
 
@@ -31,17 +33,19 @@ def ingest_name_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_names(read_deliveries(spark, data_dir))
 
 
-def ingest_cluster_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_cluster_sections(
+    spark: SparkSession, data_dir: str, only: Collection[str] | None = None
+) -> DataFrame:
     """Each cluster's position from one section of its file and its magnitude from the next."""
-    records = ingest.read_cluster_lines(read_deliveries(spark, data_dir)).accepted
+    records = ingest.read_cluster_lines(read_deliveries(spark, data_dir), only).accepted
     return ingest.merge_cluster_sections(records)
 
 
 def ingest_figure_toml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constellations of the sound TOML files, with their strokes spelt out."""
     return ingest.read_figures(read_deliveries(spark, data_dir)).accepted.selectExpr(
-        *("delivery_id", "doc_no", "code", "name_latin", "name_english"),
-        *("stars_figure", "stars_unformed"),
+        "delivery_id", "doc_no", "code", "name_latin", "name_english",
+        "stars_figure", "stars_unformed",
         f"{text.unwrapped('description')} as description",
         *figures.stroke_digest("stroke", "stars"),
     )
@@ -62,11 +66,11 @@ def load_placement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, record or file that could not be read, with where it starts and why."""
     lines = read_deliveries(spark, data_dir)
-    found = in_parallel(
-        spark,
-        {"upstream": lambda: UpstreamFiles.parse(lines), "curated": lambda: CuratedFiles.parse(lines)},
-    )
-    return found["upstream"].rejected.unionByName(found["curated"].rejected)
+    steps = {
+        "upstream": lambda: UpstreamFiles.parse(lines).rejected,
+        "curated": lambda: CuratedFiles.parse(lines).rejected,
+    }
+    return union_all(in_parallel(spark, steps).values())
 
 
 def source_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +89,7 @@ def prepare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the curated CSV tables, and say per delivery whether it passed and what was written."""
+    """Publish the seed tables, and say per delivery whether it passed and what was written."""
     release = jobs.build_seed_tables(spark, data_dir, scratch_path(spark, "seeds"))
     return release.table("summary").drop("n_violations")
 

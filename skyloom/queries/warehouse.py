@@ -12,8 +12,10 @@ from skyloom.sources.store import Draft, Release, open_release
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the six curated and four gold tables, and count their stored rows."""
-    return jobs.table_sizes(jobs.build_warehouse(spark, data_dir, scratch_path(spark, "warehouse")))
+    """Build the six curated and four gold tables, offer the models as views, and count rows."""
+    warehouse = jobs.build_warehouse(spark, data_dir, scratch_path(spark, "warehouse"))
+    jobs.register_views(jobs.stored_sky(warehouse, data_dir))
+    return jobs.table_sizes(warehouse)
 
 
 def verify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def member_lookup(
     seq: int = 8,
 ) -> DataFrame:
     """The book entries with a natural key, fetched from the stored member table."""
-    return jobs.find_members(_build(spark, data_dir, "member_mart"), constellation, member_type, seq)
+    warehouse = _build(spark, data_dir, "member_mart")
+    return jobs.find_members(warehouse, constellation, member_type, seq)
 
 
 def export_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +107,9 @@ def export_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_scene_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nested scene documents as they read back from their JSON export, flattened."""
     sky = Sky.open(spark, data_dir)
-    sky = sky.using(member_mart=materialize(sky.member_mart.select(*marts.SCENE_INPUTS, "seq", "hr")))
-    documents = payload.scene_documents(sky.scene_mart, sky.member_mart, sky.stroke_point_mart)
+    members = materialize(sky.member_mart.select(*marts.SCENE_INPUTS, "seq", "hr"))
+    sky = sky.using(member_mart=members)
+    documents = payload.scene_documents(sky.scene_mart, members, sky.stroke_point_mart)
     written = _new_draft(spark, "payload").write(
         "constellations", payload.scene_records(documents), "json"
     )

@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import Any
 
@@ -50,10 +51,23 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
-    files.remove_at_exit(spark, path)
+    system, own_folder = files.locate(spark, path)
+    system.deleteOnExit(own_folder)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """`rows` as a Parquet table that `spark` reads, and that is removed again after the block."""
+    path = scratch_path(spark, "batch")
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, own_folder = files.locate(spark, path)
+        system.delete(own_folder, True)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost lies in computing rather than in bytes."""
     return max(
@@ -65,7 +79,8 @@ def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) ->
     """Run independent steps side by side, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()
+            name: pool.submit(inheritable_thread_target(spark)(step))
+            for name, step in steps.items()
         }
         return {name: future.result() for name, future in running.items()}
 

@@ -5,24 +5,25 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for `path`, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in `folder` that match a glob; none if the folder is missing."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     found = system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
@@ -30,7 +31,7 @@ def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -40,7 +41,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, content: str) -> None:
     """Write a new file that appears whole or not at all."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     pending = location.suffix(f".{uuid.uuid4().hex}.pending")
     stream = system.create(pending, False)
     try:
@@ -49,9 +50,3 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
         raise FileExistsError(path)
-
-
-def remove_at_exit(spark: SparkSession, own_path: str) -> None:
-    """Have a scratch folder that this run has just made removed when the application ends."""
-    system, location = _locate(spark, own_path)
-    system.deleteOnExit(location)

@@ -45,7 +45,9 @@ def cut_fields(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Add a column for each field of `line`, and a `problem` that names the first bad number."""
     values = (f"{field.value} as {field.name}" for field in layout)
     numbers = [field for field in layout if field.type in _NUMBER_PATTERNS]
-    return lines.selectExpr("*", *values, f"concat('bad number in ', {_first_bad(numbers)}) as problem")
+    return lines.selectExpr(
+        "*", *values, f"concat('bad number in ', {_first_bad(numbers)}) as problem"
+    )
 
 
 def _first_bad(numbers: Sequence[Field]) -> str:

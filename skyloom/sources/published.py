@@ -53,7 +53,8 @@ def publish_csv(draft: Draft, tables: Mapping[str, CsvTable], passing: DataFrame
 
     index = passing.selectExpr("delivery_id", f"'{run}' as run")
     steps = {name: partial(write, name) for name in tables}
-    in_parallel(spark, steps | {"index": partial(draft.upsert, "deliveries", index, ["delivery_id"])})
+    steps["index"] = partial(draft.upsert, "deliveries", index, ["delivery_id"])
+    in_parallel(spark, steps)
     _write_bare_headers(folder, tables, passing)
     schemas = {name: table.content.schema.toDDL() for name, table in tables.items()}
     return draft.publish(runs=[*draft.meta.get("runs", []), run], schemas=schemas)
@@ -77,6 +78,9 @@ def _write_bare_headers(folder: str, tables: Mapping[str, CsvTable], passing: Da
         f"'{name}', {table.count}, {literal(','.join(table.content.columns))}"
         for name, table in tables.items()
     )
-    listed = passing.selectExpr("delivery_id", f"stack({len(tables)}, {headers}) as (table, n, header)")
-    writer = listed.where("n = 0").drop("n").write.mode("append").partitionBy("table", "delivery_id")
-    writer.csv(folder, sep="\t", lineSep="\n")
+    listed = passing.selectExpr(
+        "delivery_id", f"stack({len(tables)}, {headers}) as (table, n_rows, header)"
+    )
+    writer = listed.where("n_rows = 0").drop("n_rows").write.partitionBy("table", "delivery_id")
+    # The header is a single field here; with another separator its commas need no quotes.
+    writer.csv(folder, mode="append", sep="\t", lineSep="\n")

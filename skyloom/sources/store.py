@@ -74,11 +74,12 @@ class Draft(Release):
 
     def write(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
         """Replace a table, and return it as stored."""
-        return self._add_part(name, rows, file_format, [])
+        self._add_part(name, rows, file_format, [])
+        return self.table(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        return self._add_part(name, rows, "parquet", self.tables.get(name, {}).get("parts", []))
+        self._add_part(name, rows, "parquet", self.tables.get(name, {}).get("parts", []))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -98,8 +99,8 @@ class Draft(Release):
         if touched:
             kept = unmatched(self._read(name, sorted(touched)), replacing, keys)
             rows = rows.unionByName(kept)
-        rows = rows.select(*stored.columns)
-        return self._add_part(name, rows, "parquet", sorted(all_files - touched))
+        self._add_part(name, rows.select(*stored.columns), "parquet", sorted(all_files - touched))
+        return self.table(name)
 
     def recover(self, name: str) -> DataFrame | None:
         """Take over a table that a stopped draft of the same inputs wrote to the end, if any."""
@@ -109,7 +110,8 @@ class Draft(Release):
         for part in files.child_names(self.spark, folder, f"{self._part_prefix}*"):
             if files.exists(self.spark, f"{folder}/{part}/_SUCCESS"):
                 schema = self.spark.read.parquet(f"{folder}/{part}").schema
-                return self._list(name, schema, "parquet", [part])
+                self._list(name, schema, "parquet", [part])
+                return self.table(name)
         return None
 
     def publish(self, **meta) -> Release:
@@ -123,14 +125,13 @@ class Draft(Release):
     def _part_prefix(self) -> str:
         return f"{self.number:06d}-{self.inputs_token}"
 
-    def _add_part(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> DataFrame:
+    def _add_part(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> None:
         part = self.new_part()
         write_files(rows, f"{self.root}/{name}/{part}", file_format)
-        return self._list(name, rows.schema, file_format, [*kept, part])
+        self._list(name, rows.schema, file_format, [*kept, part])
 
-    def _list(self, name: str, schema: StructType, file_format: str, parts: list[str]) -> DataFrame:
+    def _list(self, name: str, schema: StructType, file_format: str, parts: list[str]) -> None:
         self.tables[name] = {"format": file_format, "parts": parts, "schema": schema.jsonValue()}
-        return self.table(name)
 
 
 def open_release(spark: SparkSession, root: str, number: int | None = None) -> Release:

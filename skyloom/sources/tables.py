@@ -59,6 +59,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_files(spark, [path], file_format, SCHEMAS[name])
 
 
+def write_table(rows: DataFrame, folder: str, name: str) -> None:
+    """Write a new input table into `folder`, with the columns of its declared schema."""
+    write_files(rows.to(StructType.fromDDL(SCHEMAS[name])), f"{folder}/{name}.parquet", "parquet")
+
+
 def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
     """A token that changes when a file of the named tables is added, removed or rewritten."""
     listing = spark.read.option("recursiveFileLookup", "true").format("binaryFile")

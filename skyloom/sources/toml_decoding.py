@@ -52,7 +52,9 @@ def _conform(value, layout: pa.DataType, path: str, optional: Collection[str]):
         raise ValueError(f"{path} is missing")
     if pa.types.is_struct(layout) and type(value) is dict:
         return {
-            field.name: _conform(value.get(field.name), field.type, f"{path}.{field.name}", optional)
+            field.name: _conform(
+                value.get(field.name), field.type, f"{path}.{field.name}", optional
+            )
             for field in layout
         }
     if pa.types.is_list(layout) and type(value) is list:

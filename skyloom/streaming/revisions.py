@@ -19,8 +19,10 @@ from skyloom.streaming.totals import add_to_totals
 _CURRENT_VALUES = ("ra_deg", "dec_deg", "plx_mas", "vmag")
 
 
-def track_latest(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Release:
-    """Keep the table `latest` at each star's newest valid revision. Withdrawn stars stay, flagged."""
+def track_latest(
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+) -> Release:
+    """Keep each star's newest valid revision in `latest`. Withdrawn stars stay, flagged."""
     latest = (
         _distinct_revisions(spark, input_dir, pace, revisions.IS_VALID)
         .groupBy("hip")
@@ -39,7 +41,9 @@ def track_latest(spark: SparkSession, input_dir: str, output_dir: str, pace: Pac
     return run_into_store(latest, output_dir, store, pace)
 
 
-def watch_quality(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Release:
+def watch_quality(
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+) -> Release:
     """Keep the counts in `daily_quality`, and set bad rows aside in `invalid_revisions`."""
 
     def store(draft: Draft, batch: DataFrame) -> None:
@@ -53,7 +57,9 @@ def watch_quality(spark: SparkSession, input_dir: str, output_dir: str, pace: Pa
     return run_into_store(_distinct_revisions(spark, input_dir, pace), output_dir, store, pace)
 
 
-def follow_entries(spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()) -> Release:
+def follow_entries(
+    spark: SparkSession, input_dir: str, output_dir: str, pace: Pace = Pace()
+) -> Release:
     """Append to `entry_positions` the position that each revision gives the entries of its star."""
 
     def store(draft: Draft, batch: DataFrame) -> None:
@@ -62,7 +68,8 @@ def follow_entries(spark: SparkSession, input_dir: str, output_dir: str, pace: P
         draft.append("entry_positions", revisions.entry_positions(batch, crosswalk, astrometry))
 
     usable = f"not is_withdrawn and {revisions.IS_POSITIONED}"
-    return run_into_store(_distinct_revisions(spark, input_dir, pace, usable), output_dir, store, pace)
+    stream = _distinct_revisions(spark, input_dir, pace, usable)
+    return run_into_store(stream, output_dir, store, pace)
 
 
 def _distinct_revisions(

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyloom.runtime import materialize
+from skyloom.runtime import staged
 from skyloom.schemas import SCHEMAS
 from skyloom.sources import files
 from skyloom.sources.store import Draft, Release, open_release
@@ -41,17 +41,22 @@ def run_into_store(
     A release records its batch's number. A batch that was cut short is therefore done again from
     the release before it, and one that was published is not applied twice.
     """
+    spark = stream.sparkSession
+    release = open_release(spark, output_dir)
+
+    def publish(rows: DataFrame, **meta) -> None:
+        nonlocal release
+        draft = release.next()
+        apply(draft, rows)
+        release = draft.publish(**meta)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Spark commits a batch's state only once all of it is read, so a repeat is read too.
-        rows = materialize(batch)
-        current = open_release(batch.sparkSession, output_dir)
-        if batch_id > current.meta.get("batch_id", -1):
-            draft = current.next()
-            apply(draft, rows)
-            draft.publish(batch_id=batch_id)
+        # Staged, it has a known size and is planned adaptively, unlike in the stream's session.
+        with staged(batch, spark) as rows:
+            if batch_id > release.meta.get("batch_id", -1):
+                publish(rows, batch_id=batch_id)
 
-    spark = stream.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
@@ -64,11 +69,7 @@ def run_into_store(
         query.awaitTermination()
     finally:
         query.stop()
-
-    release = open_release(spark, output_dir)
     if release.number == 0:
         # Nothing has arrived yet; readers still get the tables, empty.
-        draft = release.next()
-        apply(draft, spark.createDataFrame([], stream.schema))
-        return draft.publish()
+        publish(spark.createDataFrame([], stream.schema))
     return release

@@ -99,9 +99,13 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         }
 
     def stroke() -> dict | None:
-        stars = [draw.choice([*range(1, 30), None]) for _ in range(draw.choice([0, 1, 2, 5, 9, 14]))]
+        stars = [
+            draw.choice([*range(1, 30), None]) for _ in range(draw.choice([0, 1, 2, 5, 9, 14]))
+        ]
         stars += stars[: draw.choice([0, 1])]
-        return pick({"name": pick("arm", "leg", "Arm"), "comment": pick(*TEXTS), "stars": pick(stars)})
+        return pick(
+            {"name": pick("arm", "leg", "Arm"), "comment": pick(*TEXTS), "stars": pick(stars)}
+        )
 
     def revision(revision_id: int) -> dict:
         issued = datetime(2024, 1, 30, tzinfo=UTC) + timedelta(hours=6 * draw.randint(0, 12))
@@ -152,7 +156,9 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "figure_docs": [
             {
                 "code": code,
-                **{column: pick(*TEXTS) for column in ("name_latin", "name_english", "description")},
+                **{
+                    column: pick(*TEXTS) for column in ("name_latin", "name_english", "description")
+                },
                 "stars_figure": number(40),
                 "stars_unformed": pick(0, 2, 3, 4),
                 "stroke": pick([], *[[stroke() for _ in range(9)]] * 8),
@@ -196,7 +202,9 @@ def damaged_lines(raw_lines: list[dict], seed: int) -> list[dict]:
             line = row["line"]
             if draw.random() < share:
                 at = draw.randint(0, len(line))
-                junk = draw.choice([*'x-+. 9,"\té', "\N{NO-BREAK SPACE}", "\N{ARABIC-INDIC DIGIT ONE}"])
+                junk = draw.choice(
+                    [*'x-+. 9,"\té', "\N{NO-BREAK SPACE}", "\N{ARABIC-INDIC DIGIT ONE}"]
+                )
                 line = draw.choice([None, "", line[:at], *[line[:at] + junk + line[at + 1 :]] * 9])
             if line is not None:
                 lines.append(row | {"delivery_id": row["delivery_id"] + 1000 * copy, "line": line})

@@ -131,7 +131,9 @@ class Delivery:
                 [row for row in astrometry if row["ra_deg"] is not None], ""
             ),
             ("clusters", "position"): misplaced(self.tables["star_clusters"], "_j2000"),
-            ("bright", "magnitude"): sum(s["vmag"] is None or not -2 <= s["vmag"] <= 14 for s in stars),
+            ("bright", "magnitude"): sum(
+                s["vmag"] is None or not -2 <= s["vmag"] <= 14 for s in stars
+            ),
             ("astrometry", "missing_hip"): len(wanted - {row["hip"] for row in astrometry}),
             ("names", "blank_name"): sum(not n["proper_name"] for n in self.tables["star_names"]),
         }

@@ -72,6 +72,14 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def fixed(**fields: tuple[int, str]) -> str:
+    """A fixed-width line with each text at its position, counted from 1."""
+    line = ""
+    for first, text in sorted(fields.values()):
+        line = line.ljust(first - 1) + text
+    return line
+
+
 def records(folder: str | Path, name: str) -> list[dict]:
     return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
 

@@ -74,7 +74,8 @@ def test_region_cardinality(spark, folder):
         from bright_stars where not is_ghost group by rollup (cst) having region is not null""",
     ).set_index("region")
     found = catalogue.approx_region_cardinality(spark, folder).toPandas().set_index("cst")
-    assert len(found) == len(exact) and found["scope"].eq("all").tolist() == list(found.index == "*")
+    assert len(found) == len(exact)
+    assert found["scope"].eq("all").tolist() == list(found.index == "*")
     found = found.loc[exact.index, exact.columns]
     assert (found["n_stars"] == exact["n_stars"]).all()
     assert ((found - exact).abs() <= 0.03 * exact).all(axis=None)
@@ -103,12 +104,15 @@ def test_spectral_classes_beat_the_nearest_mean_colour(spark, data_dir):
     means = found.query("split == 'train'").groupby("true_class")["b_v"].mean()
     test = found.query("split == 'test'")
     baseline = test["b_v"].map(lambda colour: (means - colour).abs().idxmin())
-    assert (test["predicted_class"] == test["true_class"]).mean() > (baseline == test["true_class"]).mean()
+    truth = test["true_class"]
+    assert (test["predicted_class"] == truth).mean() > (baseline == truth).mean()
 
 
 def test_book_magnitudes_beat_the_class_mean(spark, data_dir):
     entries = plain(data_dir, "from crosswalk")
-    found = entries.merge(catalogue.learn_book_magnitude(spark, data_dir).toPandas(), validate="1:1")
+    found = entries.merge(
+        catalogue.learn_book_magnitude(spark, data_dir).toPandas(), validate="1:1"
+    )
     assert len(found) == len(entries) and np.isfinite(found["predicted_vmag"]).all()
     alike = found.groupby(["ptolemy_mag", "mag_qualifier"], dropna=False)["predicted_vmag"]
     assert (alike.nunique() == 1).all()

@@ -37,7 +37,9 @@ def test_source_violations(spark, awkward_dir, delivered):
 
 
 def test_seed_violations(spark, awkward_dir, delivered):
-    expected = [(n, *problem) for n, found in delivered.items() for problem in found.seed_problems()]
+    expected = [
+        (n, *problem) for n, found in delivered.items() for problem in found.seed_problems()
+    ]
     assert len({row[1:] for row in expected}) >= 12
     assert_same_rows(queries.seed_violations(spark, awkward_dir).drop("n"), expected)
 
@@ -147,10 +149,14 @@ def test_a_rerun_replaces_passing_deliveries_and_spares_failing_ones(
     ]
     output = str(tmp_path / "out")
 
-    assert cli.main(["prepare-sources", write_tables(tmp_path / "a", raw_lines=first), output]) == 0
+    def prepare(name: str, raw_lines: list[dict]) -> int:
+        folder = write_tables(tmp_path / name, raw_lines=raw_lines)
+        return cli.main(["prepare-sources", folder, output])
+
+    assert prepare("first", first) == 0
     before = open_release(spark, output)
     spared = {path: path.read_bytes() for path in published_files(output, 2)}
-    assert cli.main(["prepare-sources", write_tables(tmp_path / "b", raw_lines=second), output]) == 1
+    assert prepare("second", second) == 1
     after = open_release(spark, output)
 
     assert "missing_file" in capsys.readouterr().out

@@ -6,6 +6,7 @@ from itertools import pairwise
 import pytest
 
 from skyloom.plans import figures, redraw
+from skyloom.plans.sky import Sky
 from skyloom.queries import drawing
 from skyloom.queries.statements import statement
 from tests.support import (
@@ -34,12 +35,20 @@ def drawings(spark, shapes: dict[str, tuple[list[tuple], list[list[int]]]]):
     ]
     members = frame(
         spark,
-        "baily bigint, member_type string, constellation string, seq int, ra_deg double, dec_deg double",
+        """baily bigint, member_type string, constellation string, seq int,
+        ra_deg double, dec_deg double""",
         [(baily, "figure", *star) for baily, star in enumerate(stars)],
     )
     return figures.stroke_points(frame(spark, "figure_docs", documents)), members
 
 
+def test_flat_tables_nest_into_documents_that_flatten_the_same(spark, awkward_dir):
+    sky = Sky.open(spark, awkward_dir)
+    nested = figures.documents(sky.constellations, sky.strokes, sky.stroke_points)
+    for name in ("constellations", "strokes", "stroke_points"):
+        assert_same_rows(sky.using(figure_docs=nested)[name], sky[name])
+
+
 def test_only_arcs_that_pass_through_each_other_cross(spark):
     two = [[1, 2], [3, 4]]
     shapes = {
@@ -71,7 +80,10 @@ def test_redrawn_strokes_keep_their_stars_and_ends_and_lose_their_crossings(spar
     for n in (8, 20, 60):
         scattered = [(draw.uniform(-30, 30) % 360, draw.uniform(50, 90)) for _ in range(n)]
         shapes[f"scribble {n}"] = scattered, [[*range(1, n + 1), 3, 1]]
-    found = {r.constellation: r for r in redraw.redraw_crossed_strokes(*drawings(spark, shapes)).collect()}
+    found = {
+        r.constellation: r
+        for r in redraw.redraw_crossed_strokes(*drawings(spark, shapes)).collect()
+    }
 
     assert set(found) == set(shapes) - {"two strokes"}
     assert (found["bow tie"].new_walk, found["bow tie"].n_edges_kept) == ("1-2-3-4-1", 2)
@@ -94,7 +106,9 @@ def test_figure_pieces(spark, request, folder):
             hops = {min(piece): 0}
             while len(hops) < len(piece):
                 hops = {b: max(hops.values()) + 1 for a, b in links if a in hops} | hops
-            expected += [(document["code"], seq, min(piece), len(piece), hops[seq]) for seq in piece]
+            expected += [
+                (document["code"], seq, min(piece), len(piece), hops[seq]) for seq in piece
+            ]
     assert_same_rows(drawing.figure_pieces(spark, folder), expected)
 
 
@@ -102,7 +116,8 @@ def test_figure_pieces(spark, request, folder):
 def test_spanning_strokes(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), []
     members = duckdb_over(folder).sql(statement("member_mart")).df()
-    for code, group in members.query("is_placed and member_type == 'figure'").groupby("constellation"):
+    drawn = members.query("is_placed and member_type == 'figure'")
+    for code, group in drawn.groupby("constellation"):
         vectors = unit_vectors(group["ra_deg"], group["dec_deg"])
         if lengths := tree_lengths(angles(vectors, vectors)):
             expected.append((code, len(lengths), sum(lengths), max(lengths)))

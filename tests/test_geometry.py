@@ -36,7 +36,9 @@ def clumpy_sky(seed: int, n: int) -> np.ndarray:
 
 
 def points_frame(spark, positions: np.ndarray, key: str = "id", vector: str = "position"):
-    rows = frame(spark, f"{key} bigint, ra double, dec double", [(i, *p) for i, p in enumerate(positions)])
+    rows = frame(
+        spark, f"{key} bigint, ra double, dec double", [(i, *p) for i, p in enumerate(positions)]
+    )
     return rows.selectExpr(key, f"{sphere.unit_vector('ra', 'dec')} as {vector}")
 
 
@@ -59,7 +61,10 @@ def test_pairs_within(spark, degrees):
 def test_nearest_however_far(spark, points):
     probes = clumpy_sky(1, 30)
     found = nearest(
-        points_frame(spark, probes), points_frame(spark, points, "other", "other_position"), "other", 3
+        points_frame(spark, probes),
+        points_frame(spark, points, "other", "other_position"),
+        "other",
+        3,
     )
     expected = [
         (i, rank, j, row[j])
@@ -117,7 +122,9 @@ def test_chains_in_clumps_and_between_clumps_that_nearly_touch(spark):
     linked = np.argwhere(np.triu(all_angles(stars, stars) <= degrees, 1)).tolist()
 
     found = {}
-    for star, group in tuples(chain_groups(points_frame(spark, stars), degrees).select("id", "chain")):
+    for star, group in tuples(
+        chain_groups(points_frame(spark, stars), degrees).select("id", "chain")
+    ):
         found.setdefault(group, []).append(star)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(linked)))
 
@@ -150,7 +157,9 @@ def test_approximate_neighbours(spark, n_points):
     draw = np.random.default_rng(9)
     scales = draw.choice([300, 5, 1e-5, 0], (n_points, 1), p=[0.4, 0.3, 0.25, 0.05])
     xyz = 17 + scales * draw.normal(size=(n_points, 3))
-    points = frame(spark, "id bigint, x double, y double, z double", [(i, *p) for i, p in enumerate(xyz)])
+    points = frame(
+        spark, "id bigint, x double, y double, z double", [(i, *p) for i, p in enumerate(xyz)]
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         found = approximate_neighbours(points.selectExpr("id", "struct(x, y, z) as position"), 3)
         found = found.orderBy("id", "rank").toPandas()
@@ -160,7 +169,9 @@ def test_approximate_neighbours(spark, n_points):
     assert (found["id"] != found["neighbour"]).all()
     if k:
         gaps = found["gap"].to_numpy()
-        assert gaps == pytest.approx(np.linalg.norm(xyz[found["id"]] - xyz[found["neighbour"]], axis=1))
+        assert gaps == pytest.approx(
+            np.linalg.norm(xyz[found["id"]] - xyz[found["neighbour"]], axis=1)
+        )
         assert (np.diff(gaps.reshape(-1, k)) >= 0).all()
         true_gaps = [np.partition(np.linalg.norm(xyz - p, axis=1), k)[k] for p in xyz]
         assert (gaps <= np.repeat(true_gaps, k) * (1 + 1e-9)).mean() >= 0.97

@@ -15,7 +15,7 @@ from skyloom.sources.lines import LATIN_1_KINDS, read_delivery_files
 from skyloom.sources.toml_tables import toml_tables
 from tests.awkward import TEXTS
 from tests.plain_deliveries import csv_rows, toml_documents
-from tests.support import assert_same_rows, frame, settings, tuples
+from tests.support import assert_same_rows, fixed, frame, settings, tuples
 
 DOCUMENT = """[[constellation]]
 code = "C{}"
@@ -43,13 +43,6 @@ def lines_frame(spark, kind: str, files: dict[int, list[str]]):
     return frame(spark, "raw_lines", rows)
 
 
-def fixed(**fields: tuple[int, str]) -> str:
-    line = ""
-    for first, text in sorted(fields.values()):
-        line = line.ljust(first - 1) + text
-    return line
-
-
 @pytest.mark.parametrize(
     ("query", "table"),
     [
@@ -145,7 +138,9 @@ def test_bright_star_lines(spark):
         "",
     ]
     parsed = ingest.read_bright_stars(lines_frame(spark, "bright", {1: lines}))
-    columns = ("name", "flamsteed", "bayer_sup", "ra_deg_j2000", "dec_deg_j2000", "vmag", "is_ghost")
+    columns = (
+        "name", "flamsteed", "bayer_sup", "ra_deg_j2000", "dec_deg_j2000", "vmag", "is_ghost"
+    )
     assert_same_rows(
         parsed.accepted.select(*columns),
         [(" 61Bri2Tao", "61", "2", 201.696667, -0.5, 0.012, False), (*[None] * 6, True)],
@@ -173,7 +168,9 @@ def test_cluster_sections(spark):
         "Part III: motion",
         " KQC 2      1 2 3 4 5 9.99",
     ]
-    parsed = ingest.read_cluster_lines(lines_frame(spark, "clusters", {1: lines}), {"KQC 1", "KQC 2"})
+    parsed = ingest.read_cluster_lines(
+        lines_frame(spark, "clusters", {1: lines}), {"KQC 1", "KQC 2"}
+    )
     assert_same_rows(
         ingest.merge_cluster_sections(parsed.accepted),
         [(1, "KQC 1", "Swarm", 201.696833, -47.479583, 3.68), (1, "KQC 2", None, 0.0, -0.5, None)],
@@ -189,7 +186,9 @@ def test_files_become_the_same_lines_however_they_are_split(spark, tmp_path, del
         for kind, lines in found.files.items():
             lines = [*lines, "", "Étoile"]
             end = "\r\n" if kind == "clusters" else "\n"
-            content = (end.join(lines) + end).encode("latin-1" if kind in LATIN_1_KINDS else "utf-8")
+            content = (end.join(lines) + end).encode(
+                "latin-1" if kind in LATIN_1_KINDS else "utf-8"
+            )
             if kind == "bright":
                 (tmp_path / str(number) / "bright.dat.gz").write_bytes(gzip.compress(content))
             else:

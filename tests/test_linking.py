@@ -62,7 +62,9 @@ def test_names_settle_in_two_passes_and_ties_stay_visible(spark):
             star(3, bayer="Arv", flamsteed="3", cst="Vuz"),
             star(4, bayer="Bri", bayer_sup="2"),
         ],
-        star_names=[{"proper_name": k, "designation": d, "bayer_id": b} for k, (d, b) in labels.items()],
+        star_names=[
+            {"proper_name": k, "designation": d, "bayer_id": b} for k, (d, b) in labels.items()
+        ],
     )
     assert tuples(sky.resolved_names.drop("match_via")) == [
         ("holder", 1),
@@ -76,7 +78,9 @@ def test_names_settle_in_two_passes_and_ties_stay_visible(spark):
 
 def test_propagation_wraps_at_ra_0(spark):
     rows = [(1, 359.9999, 60.0, None, 3600.0, -3600.0), (2, 360.0, 5.0), (3, None, 5.0)]
-    moved = at_j2000(frame(spark, "astrometry", rows)).select("hip", "ra_deg_j2000", "dec_deg_j2000")
+    moved = at_j2000(frame(spark, "astrometry", rows)).select(
+        "hip", "ra_deg_j2000", "dec_deg_j2000"
+    )
     assert_same_rows(moved, [(1, 0.0174, 59.99125), (2, 0.0, 5.0), (3, None, None)])
 
 
@@ -124,23 +128,30 @@ def test_unformed_members_widen_a_scene_but_do_not_move_it(spark):
     stored = frame(spark, "constellation string, member_type string, ra_deg double", members)
     stored = stored.selectExpr("*", "1L as baily", "1 as seq", "0d as dec_deg", "true as is_placed")
     sky = sky_of(spark, figure_docs=[(code,) for code in {member[0] for member in members}])
-    views = sky.using(member_mart=stored).scene_views.select("constellation", "view_ra_deg", "fov_deg")
+    views = sky.using(member_mart=stored).scene_views.select(
+        "constellation", "view_ra_deg", "fov_deg"
+    )
     assert tuples(views) == [("Seam", 0.0, 12.0), ("Tight", 11.0, 12.0), ("Wide", 11.0, 26.0)]
 
 
 @pytest.mark.parametrize(
-    ("magnitudes", "median"), [([1, 2, 9], 2), ([1, 2, 4, 9], 3), ([1, 1, 1, 9], 1), ([1, 1, 9, 9], 5)]
+    ("magnitudes", "median"),
+    [([1, 2, 9], 2), ([1, 2, 4, 9], 3), ([1, 1, 1, 9], 1), ([1, 1, 9, 9], 5)],
 )
 def test_the_median_is_exact(spark, magnitudes, median):
     crosswalk = frame(spark, "crosswalk", [(i, i, 1, 1) for i in range(len(magnitudes))])
-    astrometry = frame(spark, "astrometry", [{"hip": i, "vmag": v} for i, v in enumerate(magnitudes)])
+    astrometry = frame(
+        spark, "astrometry", [{"hip": i, "vmag": v} for i, v in enumerate(magnitudes)]
+    )
     assert coverage.magnitude_comparison(crosswalk, astrometry).first().median_vmag == median
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_identity_components(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    pairs = {"crosswalk": ("baily", "hip"), "astrometry": ("hip", "hd"), "bright_stars": ("hr", "hd")}
+    pairs = {
+        "crosswalk": ("baily", "hip"), "astrometry": ("hip", "hd"), "bright_stars": ("hr", "hd")
+    }
     links = [
         ((a, row[a]), (a, row[a]) if row[b] is None else (b, row[b]))
         for table, (a, b) in pairs.items()

@@ -64,7 +64,9 @@ def test_key_gaps_at_word_and_block_edges(spark):
 
 def test_a_sequence_is_broken_even_if_its_maximum_equals_its_size(spark):
     sections = {"sound": [2, 1, 3], "doubled": [1, 2, 2, 4], "shifted": [0, 2**31 - 1]}
-    rows = frame(spark, "name string, seq int", [(k, seq) for k, v in sections.items() for seq in v])
+    rows = frame(
+        spark, "name string, seq int", [(k, seq) for k, v in sections.items() for seq in v]
+    )
     assert tuples(broken_sequences(rows, ["name"], "seq")) == [
         ("doubled", 4, 3, 1, 4, 3),
         ("shifted", 2, 2, 0, 2**31 - 1, 1),
@@ -101,7 +103,9 @@ def test_connected_components_of_chains_hubs_and_crumbs(spark, task_links):
         *((draw.randrange(-300, 300), draw.randrange(300, 600)) for _ in range(250)),
     ]
     found = {}
-    for node, label in tuples(connected_components(frame(spark, "a long, b long", links), task_links)):
+    for node, label in tuples(
+        connected_components(frame(spark, "a long, b long", links), task_links)
+    ):
         found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(links)))
     assert all(label in nodes for label, nodes in found.items())

@@ -35,7 +35,7 @@ def test_the_slower_of_two_writers_cannot_publish(spark, tmp_path):
 
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     draft = open_release(spark, str(tmp_path / "with space")).next()
-    untouched = draft.append("t", frame(spark, ROWS, [(1, "a"), (2, "b")]).coalesce(1)).inputFiles()
+    untouched = draft.write("t", frame(spark, ROWS, [(1, "a"), (2, "b")]).coalesce(1)).inputFiles()
     draft.append("t", frame(spark, ROWS, [(3, "c"), (4, "d"), (5, "e")]).coalesce(1))
     merged = draft.upsert(
         "t",

@@ -44,13 +44,16 @@ def test_extracts_are_read_in_place_as_csv_too(spark, small_dir, tmp_path):
 
 
 def test_a_csv_extract_with_other_headers_is_refused(spark, tmp_path):
-    (tmp_path / "crosswalk.csv").write_text("hip,baily,id_quality,ptolemy_mag,mag_qualifier\n1,2,3,4,\n")
+    (tmp_path / "crosswalk.csv").write_text(
+        "hip,baily,id_quality,ptolemy_mag,mag_qualifier\n1,2,3,4,\n"
+    )
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_table(spark, str(tmp_path), "crosswalk").collect()
 
 
 def test_models_can_be_queried_as_views(built, awkward_dir, capsys):
-    query = "select count(*) = count(b.baily) as whole from member_mart left join position_bridge b using (baily)"
+    query = """select count(*) = count(b.baily) as whole
+        from member_mart left join position_bridge b using (baily)"""
     assert cli.main(["sql", awkward_dir, built.root, query]) == 0
     assert "true" in capsys.readouterr().out
 
@@ -90,7 +93,7 @@ def test_a_restart_takes_over_finished_tables_only_from_the_same_inputs(spark, t
 def test_data_tests_keep_failing_rows_and_signal_failure(spark, built, awkward_dir, tmp_path):
     assert cli.main(["test-warehouse", awkward_dir, built.root, str(tmp_path)]) == 1
     failures = open_release(spark, str(tmp_path))
-    assert set(failures.tables) == set(warehouse.DATA_TESTS)
+    assert set(failures.tables) == set(warehouse.data_tests())
     expected = duckdb_over(awkward_dir).sql(statement("check_stroke_rules")).to_arrow_table()
     assert_same_rows(failures.table("check_stroke_rules"), expected)
 
