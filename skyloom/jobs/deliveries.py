@@ -23,6 +23,9 @@ from skyloom.sources.tables import read_table, write_table
 
 CURATED_READERS = {"book_entries": ingest.read_entries, "placements": ingest.read_placements}
 
+# Keys that a sound delivery may repeat, each with the column that tells which record came first.
+_REPEATABLE_KEYS = {"astrometry": ("hip", "line_no"), "star_names": ("proper_name", "record_no")}
+
 
 def prepare_sources(spark: SparkSession, input_dir: str, output_dir: str) -> Release:
     """Publish the five upstream files of each sound delivery as CSV extracts.
@@ -204,10 +207,13 @@ def _validate_and_publish(
 
 
 def _published_sky(releases: Iterable[Release], deliveries: DataFrame) -> Sky:
-    """The published files of the given deliveries, as one sky each."""
+    """The published files of the given deliveries, as one sky each. Each file is parsed once."""
 
     def read(release: Release, name: str) -> DataFrame:
-        return read_csv(release, name).join(deliveries, "delivery_id", "left_semi")
+        rows = read_csv(release, name).join(deliveries, "delivery_id", "left_semi")
+        if name in _REPEATABLE_KEYS:
+            rows = _first_records(rows, *_REPEATABLE_KEYS[name])
+        return scratch_table(rows)
 
     steps = {
         name: partial(read, release, name)
@@ -215,8 +221,6 @@ def _published_sky(releases: Iterable[Release], deliveries: DataFrame) -> Sky:
         for name in release.meta["schemas"]
     }
     tables = in_parallel(deliveries.sparkSession, steps)
-    tables["astrometry"] = _first_records(tables["astrometry"], "hip", "line_no")
-    tables["star_names"] = _first_records(tables["star_names"], "proper_name", "record_no")
     stroke = [*DELIVERY, *figures.STROKE]
     tables["stroke_points"] = tables["stroke_points"].join(tables["strokes"], stroke)
     return Sky(tables, scope=DELIVERY)

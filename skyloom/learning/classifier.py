@@ -1,40 +1,36 @@
-"""Class probabilities from numeric features."""
+"""Class probabilities from numeric features, learned with MLlib."""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import ProbabilisticClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyloom.runtime import materialize
 
 
 def with_probabilities(
-    rows: DataFrame, keep: Sequence[str], features: Sequence[str], label: str, n_classes: int
+    rows: DataFrame,
+    classifier: ProbabilisticClassifier,
+    *,
+    keep: Sequence[str],
+    features: Sequence[str],
+    label: str,
+    n_classes: int,
 ) -> DataFrame:
     """The columns `keep` and the array `chances` of each class, learned from the `train` split.
 
-    `label` numbers the classes from 0, and the `features` must not be null. The model is a
-    multinomial logistic regression; with no training rows all classes are equally likely.
+    `label` numbers the classes from 0, and the `features` must not be null. With no training
+    rows, all classes are equally likely.
     """
     examples = materialize(
         rows.selectExpr(*keep, f"double({label}) as label", f"array({', '.join(features)}) as x")
-    ).withColumn("features", array_to_vector(F.expr("x")))
+    )
+    examples = examples.withColumn("features", array_to_vector(examples["x"]))
     train = examples.where("split = 'train'")
     if train.isEmpty():
         return examples.selectExpr(*keep, f"array_repeat(1d / {n_classes}, {n_classes}) as chances")
     # Declaring the classes keeps those that no training row has.
     train = train.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    model = LogisticRegression(family="multinomial", regParam=1e-5, maxIter=30, tol=1e-4).fit(train)
-    return model.transform(examples).select(*keep, vector_to_array("probability").alias("chances"))
-
-
-def clipped(value: str, low: float, high: float) -> str:
-    """`value` held within bounds, so that a wild one cannot sway the model; null stays null."""
-    return f"if({value} is null, null, least(greatest({value}, {low}d), {high}d))"
-
-
-def with_absence(value: str) -> list[str]:
-    """Two features for a value that may be missing: the value or 0, and whether it is missing."""
-    return [f"coalesce({value}, 0d)", f"double({value} is null)"]
+    scored = classifier.fit(train).transform(examples)
+    return scored.select(*keep, vector_to_array("probability").alias("chances"))

@@ -1,5 +1,6 @@
 """Whether two nearby records are the same star, for records whose keys are missing."""
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sphere import ARCSEC_PER_DEGREE
@@ -34,5 +35,8 @@ def link_scores(astrometry: DataFrame, bright_stars: DataFrame, arcsec: float =
         *(f"ln(greatest({difference} / {noise}, 1))" for difference, noise in _DIFFERENCES.items()),
     ]
     keep = ["hip", "hr", "split", "same_hd"]
-    scored = with_probabilities(pairs, keep, features, "same_hd", 2)
+    regression = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
+    scored = with_probabilities(
+        pairs, regression, keep=keep, features=features, label="same_hd", n_classes=2
+    )
     return scored.selectExpr(*keep, "chances[1] as score")

@@ -1,15 +1,19 @@
 """A star's spectral class from its colour, brightness and motion."""
 
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.sql import DataFrame
 
 from skyloom.functions import text
-from skyloom.functions.stars import MIN_PARALLAX_ARCSEC, PLAUSIBLE_MAGNITUDES
-from skyloom.learning.classifier import clipped, with_absence, with_probabilities
+from skyloom.learning.classifier import with_probabilities
 from skyloom.learning.splits import split_of
 
 # The spectral classes, hottest first.
 CLASSES = "OBAFGKM"
 
+_FEATURES = ("b_v", "vmag", "parallax_arcsec", "hypot(pm_ra_arcsec, pm_de_arcsec)")
+# A tree only compares, so wild values do no harm and one below all others can stand for null.
+_MISSING = "-1e9"
+
 
 def spectral_classes(bright_stars: DataFrame) -> DataFrame:
     """The stated and the predicted class of every real star that has a colour."""
@@ -18,15 +22,14 @@ def spectral_classes(bright_stars: DataFrame) -> DataFrame:
         f"{text.extracted('sp_type', rf'\A[a-z]*+([{CLASSES}])')} as true_class",
         f"{split_of('true_class', 'hr')} as split",
     )
-    features = [
-        clipped("b_v", -1, 3),
-        *with_absence(clipped("vmag", *PLAUSIBLE_MAGNITUDES)),
-        *with_absence(f"ln({clipped('parallax_arcsec', MIN_PARALLAX_ARCSEC, 1)})"),
-        *with_absence(f"ln({clipped('hypot(pm_ra_arcsec, pm_de_arcsec)', 0.001, 10)})"),
-    ]
     keep = ["hr", "split", "true_class"]
-    label = f"instr('{CLASSES}', true_class) - 1"
-    likeliest = "int(array_position(chances, array_max(chances)))"
-    return with_probabilities(stars, keep, features, label, len(CLASSES)).selectExpr(
-        *keep, f"substring('{CLASSES}', {likeliest}, 1) as predicted_class"
+    scored = with_probabilities(
+        stars,
+        DecisionTreeClassifier(maxDepth=6, maxBins=128, minInstancesPerNode=10, seed=0),
+        keep=keep,
+        features=[f"coalesce({feature}, {_MISSING})" for feature in _FEATURES],
+        label=f"instr('{CLASSES}', true_class) - 1",
+        n_classes=len(CLASSES),
     )
+    likeliest = "int(array_position(chances, array_max(chances)))"
+    return scored.selectExpr(*keep, f"substring('{CLASSES}', {likeliest}, 1) as predicted_class")

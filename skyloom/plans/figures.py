@@ -162,9 +162,11 @@ def incident_strokes(book_entries: DataFrame, figure_docs: DataFrame) -> DataFra
 
     The sets that are gathered here are parts of a single document.
     """
-    visits = stroke_lists(figure_docs).selectExpr("*", "posexplode(stars) as (place, seq)")
-    beside = visits.selectExpr(
-        *STROKE, "seq", "explode(array(get(stars, place - 1), get(stars, place + 1))) as other"
+    visit = "struct(seq as seq, array(get(stars, i - 1), get(stars, i + 1)) as others)"
+    beside = (
+        stroke_lists(figure_docs)
+        .selectExpr(*STROKE, f"inline(transform(stars, (seq, i) -> {visit}))")
+        .selectExpr(*STROKE, "seq", "explode(others) as other")
     )
     per_star = beside.groupBy(*FIGURE_STAR).agg(
         *named(

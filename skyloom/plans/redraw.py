@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
-from skyloom.functions.sql import named
+from skyloom.functions.sql import named, struct
 from skyloom.operators.arcs import COLLINEAR_TOLERANCE
 from skyloom.operators.joins import lookup, matched, unmatched
 from skyloom.operators.ordered import collected
@@ -33,12 +33,10 @@ def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
     old_crossings = materialize(_by_stroke(figures.crossings(old_edges)))
     proposals = materialize(_propose(points, members, old_crossings))
 
-    new_points = proposals.selectExpr(*STROKE, "posexplode(new_seqs) as (place, seq)")
-    new_edges = materialize(
-        figures.edges(new_points.selectExpr("*", "place + 1 as point_order"), members)
-    )
+    new_edges = _redrawn_edges(proposals)
     untouched = unmatched(matched(old_edges, proposals, ["constellation"]), proposals, STROKE)
-    new_crossings = _by_stroke(figures.crossings(untouched.unionByName(new_edges)))
+    redrawn = untouched.unionByName(new_edges, allowMissingColumns=True)
+    new_crossings = _by_stroke(figures.crossings(redrawn))
 
     def measures(edges: DataFrame, crossings: DataFrame, when: str) -> DataFrame:
         facts = edges.select(*STROKE, "length_deg").unionByName(crossings, allowMissingColumns=True)
@@ -56,7 +54,7 @@ def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
             *STROKE,
             "stroke",
             "array_join(old_seqs, '-', '?') as old_walk",
-            "array_join(new_seqs, '-', '?') as new_walk",
+            "array_join(transform(new_order, place -> old_seqs[place]), '-', '?') as new_walk",
             "size(old_seqs) - 1 as n_edges",
             "size(filter(new_order, (place, i) -> abs(place - get(new_order, i + 1)) = 1))"
             " as n_edges_kept",
@@ -77,29 +75,31 @@ def _by_stroke(crossings: DataFrame) -> DataFrame:
 
 
 def _propose(points: DataFrame, members: DataFrame, crossings: DataFrame) -> DataFrame:
-    """The old and new star lists of the tangled strokes. Each list is one value of a document."""
+    """The tangled strokes, each gathered as it was in its document, with a `new_order`."""
     tangled = crossings.where("is_own").groupBy(*STROKE).agg(*named(crossed="collect_set(edge_no)"))
     located = lookup(matched(points, tangled, STROKE), figures.figure_stars(members), FIGURE_STAR)
-    position = sphere.unit_vector("ra", "dec")
-    lists = {axis: collected(f"{position}.{axis}", ["point_order"]) for axis in sphere.AXES}
-    strokes = (
-        located.groupBy(*STROKE, "stroke")
-        .agg(*named(old_seqs=collected("seq", ["point_order"]), **lists))
-        .join(tangled, STROKE)
+    lists = named(
+        old_seqs=collected("seq", ["point_order"]),
+        positions=collected(sphere.unit_vector("ra", "dec"), ["point_order"]),
     )
+    strokes = located.groupBy(*STROKE, "stroke").agg(*lists).join(tangled, STROKE)
     schema = strokes.selectExpr("*", "cast(null as array<int>) as new_order").schema
-    return strokes.mapInArrow(_untangle_strokes, schema).selectExpr(
-        *STROKE,
-        "stroke", "old_seqs", "new_order",
-        "transform(new_order, place -> old_seqs[place]) as new_seqs",
+    return strokes.mapInArrow(_untangle_strokes, schema)
+
+
+def _redrawn_edges(proposals: DataFrame) -> DataFrame:
+    edge = struct(edge_no="i", start="positions[new_order[i - 1]]", end="positions[new_order[i]]")
+    edges = proposals.selectExpr(
+        *STROKE, f"inline(transform(sequence(1, size(new_order) - 1), i -> {edge}))"
     )
+    return edges.selectExpr("*", f"{sphere.separation('start', 'end')} as length_deg")
 
 
 def _untangle_strokes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         orders = [
-            _untangle(np.array([row["x"], row["y"], row["z"]], float).T, row["crossed"])
-            for row in batch.select(["x", "y", "z", "crossed"]).to_pylist()
+            _untangle(np.array([list(p.values()) for p in row["positions"]], float), row["crossed"])
+            for row in batch.select(["positions", "crossed"]).to_pylist()
         ]
         yield batch.append_column("new_order", pa.array(orders, pa.list_(pa.int32())))
 
