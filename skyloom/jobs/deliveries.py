@@ -15,7 +15,7 @@ from skyloom.jobs.warehouse import GOLD_TABLES, INPUT_TABLES, Build
 from skyloom.plans import figures, ingest
 from skyloom.plans.sky import Sky
 from skyloom.quality.deliveries import DELIVERY, CuratedFiles, UpstreamFiles
-from skyloom.runtime import in_parallel
+from skyloom.runtime import in_parallel, materialize, scratch_table, union_all
 from skyloom.sources.lines import read_deliveries
 from skyloom.sources.published import CsvTable, publish_csv, read_csv
 from skyloom.sources.store import MissingTableError, Release, open_release
@@ -177,33 +177,41 @@ def _validate_and_publish(
     """Settle every delivery's verdict first, then write the tables of those that pass."""
     spark = found.raw_lines.sparkSession
     draft = open_release(spark, output_dir).next()
-    reports = in_parallel(
-        spark,
-        {
-            "violations": lambda: draft.write("violations", found.violations()),
-            "rejected": lambda: draft.write("rejected", found.rejected),
-        },
+    steps = {
+        "violations": lambda: draft.write("violations", found.violations()),
+        "rejected": lambda: draft.write("rejected", found.rejected),
+        "sizes": lambda: materialize(_sizes(found.raw_lines, tables, counts)),
+    }
+    reports = in_parallel(spark, steps)
+    summary = draft.write("summary", _summary(reports["sizes"], reports["violations"]))
+    return publish_csv(draft, tables, summary.where("published"))
+
+
+def _sizes(
+    raw_lines: DataFrame, tables: Mapping[str, CsvTable], counts: Mapping[str, Mapping[str, str]]
+) -> DataFrame:
+    """One row per delivery and table with that table's counts, and a bare one for each delivery."""
+    per_table = (
+        table.rows.groupBy("delivery_id").agg(
+            *named(**{table.count: "count(*)"}, **counts.get(name, {}))
+        )
+        for name, table in tables.items()
     )
+    return union_all([raw_lines.select("delivery_id").distinct(), *per_table], fill_missing=True)
 
-    tallies = found.raw_lines.select("delivery_id").distinct()
-    parts = [reports["violations"].selectExpr("delivery_id", "n as n_violations")]
-    for name, table in tables.items():
-        aggregates = {table.count: "count(*)", **counts.get(name, {})}
-        parts.append(table.rows.groupBy("delivery_id").agg(*named(**aggregates)))
-    for part in parts:
-        tallies = tallies.unionByName(part, allowMissingColumns=True)
-    passes = "count(n_violations) = 0"
-    summary = tallies.groupBy("delivery_id").agg(
-        *named(
-            published=passes,
-            n_violations="coalesce(sum(n_violations), 0)",
-            **{
-                name: f"if({passes}, coalesce(sum({name}), 0), null)"
-                for name in tallies.columns[2:]
-            },
-        )
+
+def _summary(sizes: DataFrame, violations: DataFrame) -> DataFrame:
+    """Each delivery's verdict, with its counts if it passes."""
+    passes = "count(problem) = 0"
+    counts = {
+        name: f"if({passes}, coalesce(sum({name}), 0), null)"
+        for name in sizes.drop("delivery_id").columns
+    }
+    return (
+        union_all([sizes, violations], fill_missing=True)
+        .groupBy("delivery_id")
+        .agg(*named(published=passes, n_violations="coalesce(sum(n), 0)", **counts))
     )
-    return publish_csv(draft, tables, draft.write("summary", summary).where("published"))
 
 
 def _published_sky(releases: Iterable[Release], deliveries: DataFrame) -> Sky:

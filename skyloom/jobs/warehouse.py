@@ -30,6 +30,8 @@ LINKING_MODELS = ("resolved_names", "named_stars", "position_bridge")
 
 INPUT_TABLES = (*columns.EXTRACTS, "book_entries", "figure_docs", "placements", "greek_letters")
 
+_MEMBER_KEY = ("constellation", "member_type", "seq")
+
 type DataTests = Mapping[str, Callable[[Sky], DataFrame]]
 
 
@@ -62,8 +64,13 @@ class Build:
             self.sky = self.sky.using(**in_parallel(self._draft.spark, steps))
 
     def _store(self, name: str) -> DataFrame:
-        recovered = self._draft.recover(name)
-        return self._draft.write(name, self.sky[name]) if recovered is None else recovered
+        if (recovered := self._draft.recover(name)) is not None:
+            return recovered
+        rows = self.sky[name]
+        if name == "member_mart":
+            # Within sorted files, a lookup by natural key skips all but a page or two.
+            rows = rows.sortWithinPartitions(*_MEMBER_KEY)
+        return self._draft.write(name, rows)
 
 
 def build_warehouse(
@@ -105,9 +112,8 @@ def table_sizes(warehouse: Release) -> DataFrame:
 
 def find_members(warehouse: Release, constellation: str, member_type: str, seq: int) -> DataFrame:
     """The stored members with the given natural key. The filter is pushed down to the files."""
-    key = {"constellation": constellation, "member_type": member_type, "seq": seq}
     members = warehouse.table("member_mart")
-    for column, value in key.items():
+    for column, value in zip(_MEMBER_KEY, (constellation, member_type, seq)):
         members = members.where(F.col(column) == value)
     return members.select("baily", "name", "caption", "latin", "vmag", "ra_deg", "dec_deg")
 

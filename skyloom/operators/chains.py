@@ -32,11 +32,10 @@ def chain_groups(points: DataFrame, degrees: float) -> DataFrame:
     side = link / math.sqrt(3) * (1 - 1e-9)
     if 2 / side >= _CUBES_PER_AXIS - 2:
         raise ValueError(f"a linking length of {degrees} degrees is too small to number its cubes")
-    x, y, z = (f"({index} + {_CUBES_PER_AXIS // 2})" for index in _grid_indices(side))
+    x, y, z = (f"(floor(position.{i} / {side!r}d) + {_CUBES_PER_AXIS // 2})" for i in sphere.AXES)
     points = points.selectExpr(
         "*", f"({x} * {_CUBES_PER_AXIS} + {y}) * {_CUBES_PER_AXIS} + {z} as node"
     )
-
     members = points.selectExpr("node", "position", "0L as parent", "0L as part")
     cubes = materialize(_boxes(members))
     middle = struct(**{axis: f"(box.low.{axis} + box.high.{axis}) / 2" for axis in sphere.AXES})
@@ -44,33 +43,42 @@ def chain_groups(points: DataFrame, degrees: float) -> DataFrame:
         cubes.selectExpr("node as a", "box as box_a", f"{middle} as position"),
         cubes.selectExpr("node as b", "box as box_b", f"{middle} as other_position"),
         2 * link,
-    ).where("a < b")
+    )
+    components = connected_components(_links(pairs.where("a < b"), members, degrees, side))
+    chains = (
+        cubes.join(components, "node", "left")
+        .where("component is not null or box.n > 1")
+        .selectExpr("node", "coalesce(component, node) as chain")
+    )
+    return lookup(points, chains, ["node"], "inner").drop("node")
+
 
+def _links(pairs: DataFrame, members: DataFrame, degrees: float, side: float) -> DataFrame:
+    """Enough of the linked pairs of cubes to connect all that are connected."""
     links = []
     while True:
         judged = scratch_table(_judge(pairs, degrees))
         links.append(judged.where("is_linked").select("a", "b"))
-        if judged.where("not is_linked").isEmpty():
-            break
         undecided = judged.where("not is_linked")
+        (most_points,) = undecided.selectExpr("max(least(box_a.n, box_b.n))").first()
+        if most_points is None:
+            return union_all(links)
         if len(links) > 1:
             undecided = unmatched(undecided, links[-1], ["a", "b"])
             members = scratch_table(members)
+        elif most_points > _FEW_POINTS:
+            undecided = scratch_table(_not_yet_connected(undecided, links[0]))
         side /= _SPLIT_PER_AXIS
         members = _split(members, undecided, side)
         pairs = _pairs_of_parts(undecided, _boxes(members))
 
-    components = connected_components(union_all(links))
-    chains = (
-        cubes.join(components, "node", "left")
-        .where("component is not null or box.n > 1")
-        .selectExpr("node", "coalesce(component, node) as chain")
-    )
-    return lookup(points, chains, ["node"], "inner").drop("node")
 
-
-def _grid_indices(side: float) -> list[str]:
-    return [f"floor(position.{axis} / {side!r}d)" for axis in sphere.AXES]
+def _not_yet_connected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """In a crowd, most cubes are connected by way of others, so their own link does not matter."""
+    components = connected_components(links)
+    for end in ("a", "b"):
+        pairs = pairs.join(components.toDF(end, f"chain_{end}"), end, "left")
+    return pairs.where("(chain_a = chain_b) is not true")
 
 
 def _boxes(members: DataFrame) -> DataFrame:
@@ -109,7 +117,7 @@ def _split(members: DataFrame, undecided: DataFrame, side: float) -> DataFrame:
     parts = undecided.selectExpr(
         "stack(2, a, box_a.part, box_a.n, b, box_b.part, box_b.n) as (node, part, n)"
     ).distinct()
-    finer = ", ".join(f"rint(position.{axis} / {side!r}d - 0.5d)" for axis in sphere.AXES)
+    finer = ", ".join(f"rint(position.{axis} / {side!r}d)" for axis in sphere.AXES)
     return lookup(members, parts, ["node", "part"], "inner").selectExpr(
         "node",
         "position",

@@ -111,6 +111,11 @@ class Sky:
             self.book_entries, self.position_bridge, stars, self.star_names, self.scope
         )
 
+    @cached_property
+    def member_entries(self) -> DataFrame:
+        """The entries that become members, for work that needs nothing from the catalogues."""
+        return self.book_entries.join(self.crosswalk, [*self.scope, "baily"], "left_semi")
+
     @cached_property
     def located_entries(self) -> DataFrame:
         """The members with their keys and positions, for work that needs no names."""

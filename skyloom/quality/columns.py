@@ -135,15 +135,17 @@ def pinned_counts(
             **{kind: f"count_if(member_type = '{kind}')" for kind in MEMBER_TYPES},
         )
     )
-    facts = per_constellation.drop("constellation")
-    for rows in (
-        sky.constellations.selectExpr("1 as documents", "stars_figure", "stars_unformed"),
-        sky.member_positions.selectExpr("1 as members"),
-        sky.scene_views.selectExpr("1 as scenes"),
-        sky.bright_stars.where("is_ghost").selectExpr("1 as ghosts"),
-        sky.star_names.selectExpr("1 as names"),
-    ):
-        facts = facts.unionByName(rows, allowMissingColumns=True)
+    facts = union_all(
+        [
+            per_constellation.drop("constellation"),
+            sky.constellations.selectExpr("1 as documents", "stars_figure", "stars_unformed"),
+            sky.member_positions.selectExpr("1 as members"),
+            sky.scene_views.selectExpr("1 as scenes"),
+            sky.bright_stars.where("is_ghost").selectExpr("1 as ghosts"),
+            sky.star_names.selectExpr("1 as names"),
+        ],
+        fill_missing=True,
+    )
     totals = facts.selectExpr(*(f"coalesce(sum({name}), 0) as {name}" for name in facts.columns))
     comparisons = {
         "entries": "entries, stars_figure + stars_unformed",

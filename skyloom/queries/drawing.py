@@ -54,7 +54,7 @@ def frieze_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stroke_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stroke as the sequence of its stars in drawing order."""
     sky = Sky.open(spark, data_dir)
-    return figures.walks(figures.drawn_points(sky.stroke_points, sky.located_entries))
+    return figures.walks(figures.drawn_points(sky.stroke_points, sky.member_entries))
 
 
 def stroke_edges(spark: SparkSession, data_dir: str) -> DataFrame:

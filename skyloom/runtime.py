@@ -85,9 +85,9 @@ def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) ->
         return {name: future.result() for name, future in running.items()}
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of `parts`, with columns matched by name and repeats kept."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of `parts`, columns matched by name; optionally null where a part lacks one."""
+    return reduce(lambda first, second: first.unionByName(second, fill_missing), parts)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.functions.sql import named
 from skyloom.functions.text import extracted
 from skyloom.operators.joins import lookup
-from skyloom.runtime import materialize
+from skyloom.runtime import materialize, parallelism
 from skyloom.sources import files
 from skyloom.sources.tables import read_table
 
@@ -66,7 +66,9 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
         "value",
     )
     # Positions depend on how the scan was split, so they are fixed before they are used twice.
-    scanned = materialize(scanned.where("file_kind is not null"))
+    # A gzipped file is a single split, whose lines are dealt out here for all that follows.
+    dealt = scanned.where("file_kind is not null").repartition(parallelism(spark), "position")
+    scanned = materialize(dealt)
     split = ["delivery_id", "file_kind", "file_name", "split_start"]
     offsets = (
         scanned.groupBy(*split)

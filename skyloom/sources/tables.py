@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from skyloom import __version__
 from skyloom.schemas import SCHEMAS
 from skyloom.sources import files
 
@@ -65,8 +66,9 @@ def write_table(rows: DataFrame, folder: str, name: str) -> None:
 
 
 def fingerprint(spark: SparkSession, folder: str, names: Iterable[str]) -> str:
-    """A token that changes when a file of the named tables is added, removed or rewritten."""
+    """A token that changes with the library's version and with any file of the named tables."""
     listing = spark.read.option("recursiveFileLookup", "true").format("binaryFile")
     found = listing.load([find_table(spark, folder, name)[0] for name in names])
-    (digest,) = found.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()
+    stamp = f"xxhash64(path, length, modificationTime, '{__version__}')"
+    (digest,) = found.selectExpr(f"bit_xor({stamp})").first()
     return f"{(digest or 0) % 2**64:016x}"

@@ -134,6 +134,14 @@ def test_each_delivery_is_built_as_if_it_were_alone(built, delivered, awkward_di
     )
 
 
+def test_one_delivery_of_the_gold_tables_can_be_exported(spark, built, tmp_path):
+    number, n_members = built.gold.table("member_mart").groupBy("delivery_id").count().first()
+    command = ["export-payload", built.gold.root, str(tmp_path)]
+    assert cli.main(command) == 2
+    assert cli.main([*command, "--delivery-id", str(number)]) == 0
+    assert open_release(spark, str(tmp_path)).meta["counts"]["members"] == n_members
+
+
 def test_a_rerun_replaces_passing_deliveries_and_spares_failing_ones(
     spark, tmp_path, awkward_dir, delivered, capsys
 ):

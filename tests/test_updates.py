@@ -7,12 +7,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyloom.jobs import revisions, warehouse
+from skyloom.plans import ingest
 from skyloom.plans.revisions import SCENE_FACTS
 from skyloom.queries import updates
 from skyloom.queries.statements import statement
 from skyloom.sources.store import Draft, open_release
+from skyloom.sources.tables import read_table
 from skyloom.streaming import deliveries as delivery_streams
 from skyloom.streaming import revisions as revision_streams
+from skyloom.streaming.runner import Pace
 from tests.support import (
     arrow_table,
     assert_same_rows,
@@ -66,7 +69,13 @@ def test_feeds_may_be_merged_in_any_order_twice_and_after_a_stop(
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     root, rebuilt = str(tmp_path / "warehouse"), revised_copy(awkward_dir, tmp_path / "revised")
     warehouse.build_warehouse(spark, awkward_dir, root)
-    assert not revisions.refresh_scenes(spark, awkward_dir, root).isEmpty()
+    old, new = (
+        tuples(expected(folder, "scene_mart").select(["constellation", *SCENE_FACTS]))
+        for folder in (awkward_dir, rebuilt)
+    )
+    changed = revisions.refresh_scenes(spark, awkward_dir, root)
+    assert old != new
+    assert_same_rows(changed.drop("change_kind"), set(new) - set(old))
     assert revisions.refresh_scenes(spark, awkward_dir, root).isEmpty()
     for name in warehouse.GOLD_TABLES:
         assert_same_rows(open_release(spark, root).table(name), expected(rebuilt, name))
@@ -134,6 +143,22 @@ def test_streams_resume_without_losing_or_doubling_rows(
         assert_same_rows(stored.table(table), expected(awkward_dir, name))
 
 
+def test_streams_take_files_in_batches_and_set_bad_rows_aside(spark, awkward_dir, tmp_path):
+    for feed in (FEED, "raw_lines"):
+        rows = read_table(spark, awkward_dir, feed)
+        rows.repartition(3).write.parquet(str(tmp_path / f"{feed}.parquet"))
+    folder, file_by_file = str(tmp_path), Pace(bytes_per_batch=1)
+
+    watched = revision_streams.watch_quality(spark, folder, f"{folder}/watched", file_by_file)
+    judged = expected(awkward_dir, "judged_revisions").to_pylist()
+    invalid = [(row["revision_id"],) for row in judged if not row["is_valid"]]
+    assert watched.number == 3
+    assert_same_rows(watched.table("invalid_revisions").select("revision_id"), invalid)
+
+    parsed = delivery_streams.ingest_bright_stars(spark, folder, f"{folder}/parsed", file_by_file)
+    assert_same_rows(parsed.table("rejected"), ingest.read_bright_stars(rows).rejected)
+
+
 def test_a_stream_on_which_nothing_has_arrived_gives_empty_tables(spark, tmp_path):
     (tmp_path / f"{FEED}.parquet").mkdir()
     stored = revision_streams.watch_quality(spark, str(tmp_path), str(tmp_path / "out"))
