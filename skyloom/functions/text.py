@@ -1,5 +1,7 @@
 """Cleaning of text fields and strict reading of numbers."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from skyloom.functions.sql import literal
 
 # Unicode's white space characters, which include tabs and no-break spaces.
@@ -41,6 +43,11 @@ def unwrapped(text: str) -> str:
     return f"trim(regexp_replace({text}, {literal(f'{SPACE}+')}, ' '))"
 
 
+def ascii_lower(text: str) -> str:
+    """`text` with A to Z in lower case. Unlike `lower`, this loads no Unicode tables."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def tokens(text: str) -> str:
     """The array of the runs between white space."""
     return f"regexp_extract_all({text}, {literal(f'[^{SPACE}]+')}, 0)"

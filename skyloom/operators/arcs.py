@@ -8,55 +8,81 @@ from skyloom.functions import sphere
 from skyloom.functions.sql import named, struct
 from skyloom.operators.joins import lookup
 from skyloom.operators.neighbours import in_cubes_near
-from skyloom.runtime import materialize
+from skyloom.runtime import in_parallel, materialize
 
 # Rounding moves a unit vector by about 1e-16, so smaller offsets than this mean "on the circle".
 COLLINEAR_TOLERANCE = 1e-14
+# Beyond this many arcs, a group gets finer cubes and a point in which they end is a hub.
+MANY_ARCS = 256
 
-_MANY_ARCS = 256
 _SHAPE = ("start", "end", "normal", "angle")
 
 
-def crossing_arcs(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
+def crossing_arcs(arcs: DataFrame, keys: Sequence[str], many: int = MANY_ARCS) -> DataFrame:
     """The pairs `arc` < `other_arc` of one group that cross strictly inside both.
 
     `arcs` has a unique `arc` within each group and the unit vectors `start` and `end`, neither
     equal nor opposite. Arcs that touch, share an end or lie on one great circle do not cross.
     """
     arcs = materialize(arcs.select(*keys, "arc", "start", "end"))
-    # An arc that is drawn many times is tested once.
-    cubes = _in_cubes(arcs.select(*keys, "start", "end").distinct(), keys)
-    others = cubes.withColumnsRenamed({name: f"other_{name}" for name in _SHAPE})
-    crossing = (
-        cubes.hint("merge")
-        .join(others, [*keys, "cube"])
-        .where(_crosses_leftwards())
-        .select(*keys, "start", "end", "other_start", "other_end")
-        .distinct()
-    )
+    ends = arcs.selectExpr(*keys, "explode(array(start, end)) as point")
+    hubs = ends.groupBy(*keys, "point").count().where(f"count > {many}")
+    steps = {"shapes": lambda: materialize(_shapes(arcs, keys, many)), "no_hubs": hubs.isEmpty}
+    shapes, no_hubs = in_parallel(arcs.sparkSession, steps).values()
+
+    pairs = _pairs(shapes, keys) if no_hubs else _pairs_around_hubs(shapes, hubs, keys)
+    crossing = pairs.where(_crosses_leftwards())
     other_arcs = arcs.toDF(*keys, "other_arc", "other_start", "other_end")
     return (
-        crossing.join(arcs, [*keys, "start", "end"])
+        crossing.select(*keys, "start", "end", "other_start", "other_end")
+        .distinct()
+        .join(arcs, [*keys, "start", "end"])
         .join(other_arcs, [*keys, "other_start", "other_end"])
         .selectExpr(*keys, "least(arc, other_arc) as arc", "greatest(arc, other_arc) as other_arc")
     )
 
 
-def _in_cubes(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Repeat each arc for the cubes that it may pass through.
-
-    A group's cubes are sized after its mean arc, and finer if it has very many. Longer arcs are
-    cut into pieces that fit a cube.
-    """
+def _shapes(arcs: DataFrame, keys: Sequence[str], many: int) -> DataFrame:
+    """Each arc once, however often it is drawn, with the `side` of its group's cubes."""
     # Crossing `start` with the step to `end`, not with `end` itself, keeps short arcs precise.
     normal = {
         i: f"start.{j} * (end.{k} - start.{k}) - start.{k} * (end.{j} - start.{j})"
         for i, j, k in ("xyz", "yzx", "zxy")
     }
     angle = f"radians({sphere.separation('start', 'end')})"
-    arcs = arcs.selectExpr("*", f"{struct(**normal)} as normal", f"{angle} as angle")
-    side = f"(avg(angle) + 1e-12) / cbrt(greatest(count(*) / {_MANY_ARCS}, 1))"
-    sides = arcs.groupBy(*keys).agg(*named(side=side))
+    shapes = arcs.drop("arc").distinct().select("*", *named(normal=struct(**normal), angle=angle))
+    side = f"(avg(angle) + 1e-12) / cbrt(greatest(count(*) / {many}, 1))"
+    return lookup(shapes, shapes.groupBy(*keys).agg(*named(side=side)), keys, "inner")
+
+
+def _pairs(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    cubes = _in_cubes(shapes)
+    return cubes.join(_as_others(cubes), [*keys, "cube"])
+
+
+def _pairs_around_hubs(shapes: DataFrame, hubs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `_pairs`, but the arcs that end in one hub, which cannot cross, never meet."""
+    hubs = hubs.selectExpr(*keys, "point", "struct(count, xxhash64(point) as id) as hub")
+    for end in ("start", "end"):
+        shapes = lookup(shapes, hubs.toDF(*keys, end, f"{end}_hub"), [*keys, end])
+    busiest = "coalesce(greatest(start_hub, end_hub).id, 0) as hub"
+    cubes = _in_cubes(shapes.selectExpr("* except (start_hub, end_hub)", busiest))
+    others, bundle = _as_others(cubes), [*keys, "cube", "other_hub"]
+    return (
+        cubes.join(others.select(*bundle).distinct().hint("merge"), [*keys, "cube"])
+        .where("hub = 0 or hub != other_hub")
+        .join(others, bundle)
+    )
+
+
+def _as_others(cubes: DataFrame) -> DataFrame:
+    # Size estimates ignore the repetition of the arcs, so a broadcast must not be chosen.
+    renamed = {name: f"other_{name}" for name in (*_SHAPE, "hub")}
+    return cubes.withColumnsRenamed(renamed).hint("merge")
+
+
+def _in_cubes(shapes: DataFrame) -> DataFrame:
+    """Cut each arc into pieces that fit a cube, and repeat it for the cubes that these touch."""
     before = "(piece - 0.5d) / n_pieces * angle"
     after = f"angle - {before}"
     midpoint, extent = {}, {}
@@ -65,13 +91,12 @@ def _in_cubes(arcs: DataFrame, keys: Sequence[str]) -> DataFrame:
         heading = f"(cos({before}) * end.{i} - cos({after}) * start.{i}) / sin(angle)"
         extent[i] = f"half * (abs({heading}) + half / 2 + 0.001d)"
     pieces = (
-        materialize(lookup(arcs, sides, keys, "inner"))
-        .selectExpr("*", "ceil(angle / side) as n_pieces", "angle / n_pieces / 2 as half")
+        shapes.selectExpr("*", "ceil(angle / side) as n_pieces", "angle / n_pieces / 2 as half")
         .selectExpr("*", "explode(sequence(1, n_pieces)) as piece")
         .selectExpr("*", f"{struct(**midpoint)} as midpoint", f"{struct(**extent)} as extent")
     )
-    reaches = [f"extent.{i}" for i in sphere.AXES]
-    return in_cubes_near(pieces, "midpoint", reaches, "side").select(*keys, "cube", *_SHAPE)
+    cubes = in_cubes_near(pieces, "midpoint", [f"extent.{i}" for i in sphere.AXES], "side")
+    return cubes.select(*shapes.drop("side").columns, "cube")
 
 
 def _crosses_leftwards() -> str:

@@ -121,7 +121,7 @@ def count_in_cones(
             )
         )
     )
-    spans = materialize(grid.spans(cones.repartition(parallelism(spark), key)))
+    spans = materialize(grid.spans(cones.repartition(parallelism(spark))))
 
     every_cell = spark.range(grid.n_zones * grid.stride).selectExpr(
         "id as cell", *(f"0L as {name}" for name in counts)

@@ -53,7 +53,7 @@ def top_in_cones(
         f"{sphere.unit_vector('ra', 'dec')} as position",
         f"xxhash64({corner}) as cube",
     )
-    cones = cones.repartition(parallelism(spark), key).selectExpr(
+    cones = cones.repartition(parallelism(spark)).selectExpr(
         "struct(*) as cone",
         f"{sphere.unit_vector('centre_ra', 'centre_dec')} as centre",
         f"{sphere.reach_of('radius')} as reach",

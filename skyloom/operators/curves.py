@@ -7,7 +7,7 @@ filling curves", 2001).
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,13 +15,21 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions.sphere import AXES
 from skyloom.functions.sql import named
-from skyloom.runtime import materialize, parallelism, ship_with_tasks, union_all
+from skyloom.runtime import materialize, parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Shifts by thirds put the seams of the curves apart at every scale.
-_SHIFTS = (0, 1 / 3, 2 / 3)
+_CURVES = 3
 _BITS_PER_KEY = 21
+# The shifts and masks that move 21 bits to every third place of a 64-bit number.
+_SPREADING = (
+    (32, 0x001F00000000FFFF),
+    (16, 0x001F0000FF0000FF),
+    (8, 0x100F00F00F00F00F),
+    (4, 0x10C30C30C30C30C3),
+    (2, 0x1249249249249249),
+)
 _WINDOW = 64
 _MIN_TASK_ROWS = 4096
 
@@ -37,38 +45,39 @@ def approximate_neighbours(points: DataFrame, k: int) -> DataFrame:
     n_tasks = max(min(n_points // _MIN_TASK_ROWS, parallelism(points.sparkSession)), 1)
     search = partial(_search_along_curve, k=k)
 
-    def along_curve(shift: float) -> DataFrame:
-        coarse, fine = _curve_keys(extent or 1.0, shift)
+    def along_curve(number: int) -> DataFrame:
         return (
-            points.selectExpr("*", f"{coarse} as coarse", f"{fine} as fine")
+            _with_curve_keys(points, extent or 1.0, number / _CURVES)
             .repartitionByRange(n_tasks, "coarse", "fine", "id")
             .sortWithinPartitions("coarse", "fine", "id")
             .drop("coarse", "fine")
-            .mapInArrow(search, "id bigint, neighbour bigint, gap double")
+            .mapInArrow(search, "id bigint, found array<struct<gap: double, neighbour: bigint>>")
+            .withColumnRenamed("found", f"found_{number}")
         )
 
-    return (
-        union_all(map(along_curve, _SHIFTS))
-        .groupBy("id")
-        .agg(*named(best=f"slice(sort_array(collect_set(struct(gap, neighbour))), 1, {k})"))
-        .selectExpr("id", "posexplode(best) as (place, found)")
-        .selectExpr("id", "place + 1 as rank", "found.neighbour", "found.gap")
+    joined = reduce(lambda a, b: a.join(b, "id"), map(along_curve, range(_CURVES)))
+    best = f"slice(sort_array(array_distinct(concat({', '.join(joined.columns[1:])}))), 1, {k})"
+    return joined.selectExpr("id", f"posexplode({best}) as (place, found)").selectExpr(
+        "id", "place + 1 as rank", "found.neighbour", "found.gap"
     )
 
 
-def _curve_keys(extent: float, shift: float) -> tuple[str, str]:
-    """Two Z-order keys: of the first bits of each coordinate, and of the bits after those."""
-
-    def key(bits: int) -> str:
-        parts = []
-        for place, axis in enumerate(AXES):
-            fraction = f"({axis} / {extent * 2.001!r}d + {0.5 + shift!r}d) / 2"
-            digits = f"bin(pmod(floor({fraction} * {2**bits}), {2**_BITS_PER_KEY}))"
-            # Reading binary digits as octal ones leaves two free bits after each.
-            parts.append(f"shiftleft(cast(conv({digits}, 8, 10) as bigint), {place})")
-        return " | ".join(parts)
-
-    return key(_BITS_PER_KEY), key(2 * _BITS_PER_KEY)
+def _with_curve_keys(points: DataFrame, extent: float, shift: float) -> DataFrame:
+    """Add Z-order keys of the first bits of each coordinate (`coarse`) and of the next (`fine`)."""
+    keys = {"coarse": 2**_BITS_PER_KEY, "fine": 4**_BITS_PER_KEY}
+    fraction = f"({{}} / {extent * 2.001!r}d + {0.5 + shift!r}d) / 2"
+    digits = {
+        f"{key}_{axis}": f"floor({fraction.format(axis)} * {steps}) % {2**_BITS_PER_KEY}"
+        for key, steps in keys.items()
+        for axis in AXES
+    }
+    keyed = points.select("*", *named(**digits))
+    for gap, mask in _SPREADING:
+        spread = (f"({name} | shiftleft({name}, {gap})) & {mask} as {name}" for name in digits)
+        keyed = keyed.selectExpr(*points.columns, *spread)
+    return keyed.selectExpr(
+        *points.columns, *(f"{key}_x + 2 * {key}_y + 4 * {key}_z as {key}" for key in keys)
+    )
 
 
 def _search_along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
@@ -98,10 +107,8 @@ def _nearest_in_windows(ids, xyz, rows: range, window: int, k: int) -> Iterator[
         best = np.argpartition(squared, k - 1, axis=1)[:, :k]
         places.append(best + start)
         gaps.append(np.take_along_axis(squared, best, axis=1))
-    yield pa.record_batch(
-        {
-            "id": np.repeat(ids[rows.start : rows.stop], k),
-            "neighbour": ids[np.vstack(places).ravel()],
-            "gap": np.sqrt(np.vstack(gaps).ravel()),
-        }
+    found = pa.StructArray.from_arrays(
+        [np.sqrt(np.vstack(gaps).ravel()), ids[np.vstack(places).ravel()]], ["gap", "neighbour"]
     )
+    lists = pa.ListArray.from_arrays(np.arange(0, len(found) + 1, k, dtype=np.int32), found)
+    yield pa.record_batch({"id": ids[rows.start : rows.stop], "found": lists})

@@ -17,8 +17,8 @@ from skyloom.operators.joins import lookup
 from skyloom.operators.ordered import top_k
 from skyloom.runtime import materialize, scratch_table, union_all
 
-# Cubes four times as wide as the reach: a probe visits 3.4 of them on average, and at most 8.
-_SIDE_PER_REACH = 4
+# Cubes eight times as wide as the reach: a probe visits two of them on average, and at most eight.
+_SIDE_PER_REACH = 8
 _TUNING_SAMPLE = 1024
 _SMALLEST_RADIUS_DEG = 1e-10
 

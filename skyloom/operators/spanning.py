@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyloom.functions import sphere
 from skyloom.functions.sql import named, struct
 from skyloom.operators import graph_kernels
-from skyloom.operators.graph import spanning_forest
+from skyloom.operators.graph import connected_components, spanning_forest
 from skyloom.operators.joins import lookup, matched, unmatched
 from skyloom.operators.neighbours import crowded_radius, pairs_within
 from skyloom.runtime import materialize, scratch_table
@@ -77,22 +77,12 @@ def _span_sites(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     sizes = sites.groupBy(*keys).agg(*named(n_links="count(*) - 1"))
     radius = crowded_radius(sites, "position", neighbours=3 * _SECTORS)
-    active = sites.selectExpr("*", "0 as filled")
+    active = seekers = sites.selectExpr("*", "0 as filled")
     forest = None
     while True:
-        others = active.selectExpr(*keys, "id as other_id", "position as other_position")
-        found = scratch_table(
-            pairs_within(active, others, radius, keys)
-            .where("id != other_id")
-            .selectExpr(*keys, "id", "other_id", "sep_deg", "filled", f"{_sector()} as sector")
-            .groupBy(*keys, "id", "filled", "sector")
-            .agg(*named(best="min(struct(sep_deg, other_id))"))
-        )
-        links = found.where("getbit(filled, sector) = 0").selectExpr(
-            *keys,
-            "least(id, best.other_id) as a",
-            "greatest(id, best.other_id) as b",
-            "best.sep_deg as length",
+        found = scratch_table(_nearest_in_open_sectors(seekers, active, keys, radius))
+        links = found.selectExpr(
+            *keys, "least(id, other_id) as a", "greatest(id, other_id) as b", "sep_deg as length"
         )
         links = links if forest is None else links.unionByName(forest)
         forest = scratch_table(spanning_forest(links.distinct(), keys))
@@ -104,14 +94,50 @@ def _span_sites(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
         active = scratch_table(
             matched(active, unfinished, keys)
             .join(seen, "id", "left")
-            .selectExpr(*keys, "id", "position", "filled | coalesce(seen, 0) as filled")
+            .selectExpr(
+                *sites.columns,
+                "filled > 0 and seen is null as is_stalled",
+                "filled | coalesce(seen, 0) as filled",
+            )
             .where(f"filled != {2**_SECTORS - 1}")
         )
-        if active.isEmpty():
+        n_active, n_stalled = active.selectExpr("count(*)", "count_if(is_stalled)").first()
+        if n_active == 0:
             return forest
+        seekers = _seekers(active, forest, keys) if 2 * n_stalled > n_active else active
         radius *= 3
 
 
+def _nearest_in_open_sectors(
+    seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float
+) -> DataFrame:
+    others = sites.selectExpr(*keys, "id as other_id", "position as other_position")
+    return (
+        pairs_within(seekers, others, radius, keys)
+        .selectExpr("*", f"{_sector()} as sector")
+        .where("id != other_id and getbit(filled, sector) = 0")
+        .groupBy(*keys, "id", "sector")
+        .agg(*named(best="min(struct(sep_deg, other_id))"))
+        .select(*keys, "id", "sector", "best.*")
+    )
+
+
+def _seekers(active: DataFrame, forest: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sites that must go on searching when most fill no more sectors, as along a line.
+
+    A missing link is found from either end, so a group's largest piece can wait to be found.
+    """
+    pieces = active.join(connected_components(forest).toDF("id", "piece"), "id", "left")
+    largest = (
+        pieces.where("piece is not null")
+        .groupBy(*keys, "piece")
+        .count()
+        .groupBy(*keys)
+        .agg(*named(largest="max(struct(count, piece)).piece"))
+    )
+    return lookup(pieces, largest, keys).where("(is_stalled and piece = largest) is not true")
+
+
 def _sector() -> str:
     """The sector of the compass at `position` in which `other_position` lies."""
     step = {axis: f"(other_position.{axis} - position.{axis})" for axis in sphere.AXES}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions import stars
 from skyloom.functions.sql import first_available, literal, named, struct
+from skyloom.functions.text import ascii_lower
 from skyloom.operators.joins import lookup
 
 # The routes from a name to a star, most trusted first; `route` is the place in this list.
@@ -27,7 +28,7 @@ def designations(
     """
     names = star_names.select(*scope, "proper_name", "designation", "bayer_id")
     names = _find_letter(names, greek_letters, "letter", "left(bayer_id, 1)")
-    names = _find_letter(names, greek_letters, "any_case", "lower(left(bayer_id, 3))")
+    names = _find_letter(names, greek_letters, "any_case", ascii_lower("left(bayer_id, 3)"))
     flam_number, flam_cst = stars.flamsteed_parts("bayer_id", "designation")
     return names.selectExpr(
         *scope,
@@ -176,7 +177,8 @@ def _find_letter(rows: DataFrame, greek_letters: DataFrame, spelling: str, text:
     """
     spelt = greek_letters.selectExpr(
         "struct(greek_seq, abbr, letter) as found",
-        "stack(3, 'letter', letter, 'abbr', abbr, 'any_case', lower(abbr)) as (way, text)",
+        f"""stack(3, 'letter', letter, 'abbr', abbr, 'any_case', {ascii_lower("abbr")})
+            as (way, text)""",
     )
     index = spelt.groupBy(*named(spelt="concat(way, ' ', text)")).agg(*named(found="min(found)"))
     return (

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from skyloom.functions import sphere
+from skyloom.operators.arcs import crossing_arcs
 from skyloom.operators.chains import chain_groups
 from skyloom.operators.cone_counting import count_in_cones
 from skyloom.operators.cone_ranking import top_in_cones
@@ -129,6 +130,29 @@ def test_chains_in_clumps_and_between_clumps_that_nearly_touch(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(linked)))
 
 
+@pytest.mark.parametrize("many", [10_000, 5], ids=["no hubs", "hubs"])
+def test_crossing_arcs_of_all_lengths(spark, many):
+    draw = np.random.default_rng(10)
+    vectors = unit_vectors(*np.unique(clumpy_sky(11, 30), axis=0).T)
+    ends = draw.integers(0, len(vectors), (240, 2))
+    ends[:60, 0], ends[50:110, 1] = 3, 77
+    a, b = vectors[ends[ends[:, 0] != ends[:, 1]].T]
+
+    # Each pair of great circles meets in two opposite points; one must lie inside both arcs.
+    normals = np.cross(a, b - a)
+    meeting = np.cross(normals[:, None], normals[None])
+    past_start = np.sign(np.einsum("ijk,ik->ij", np.cross(a[:, None], meeting), normals))
+    before_end = np.sign(np.einsum("ijk,ik->ij", np.cross(meeting, b[:, None]), normals))
+    inside = past_start + before_end
+    share_an_end = np.any([angles(u, v) == 0 for u in (a, b) for v in (a, b)], axis=0)
+    expected = np.argwhere(np.triu((abs(inside - inside.T) == 4) & ~share_an_end)).tolist()
+
+    vector = "struct<x: double, y: double, z: double>"
+    rows = [(1, i, tuple(start), tuple(end)) for i, (start, end) in enumerate(zip(a, b))]
+    arcs = frame(spark, f"grp int, arc int, start {vector}, end {vector}", rows)
+    assert_same_rows(crossing_arcs(arcs, ["grp"], many).drop("grp"), expected)
+
+
 @pytest.mark.parametrize("task_points", [10_000, 20])
 def test_spanning_trees(spark, task_points):
     draw = np.random.default_rng(8)
@@ -136,6 +160,7 @@ def test_spanning_trees(spark, task_points):
         np.vstack([draw.normal((0, 80), 3, (300, 2)), draw.normal((40, 70), 2, (60, 2))]),
         np.array([(ra, dec) for ra in range(-6, 6) for dec in range(-3, 3)] * 2, float),
         np.array([(ra, 90) for ra in range(30)] + [(0, 85), (360, 85)], float),
+        np.array([(ra / 10, 0) for ra in range(200)] + [(7, 30), (9, -31)], float),
         np.array([(0, 0), (180, 0), (90, 0)], float),
         np.array([(5, 5)], float),
     ]
@@ -146,7 +171,7 @@ def test_spanning_trees(spark, task_points):
 
     between = all_angles(stars, stars)
     assert all(length == pytest.approx(between[a, b], abs=1e-9) for _, a, b, length in links)
-    assert sorted(map(len, components(link[1:3] for link in links))) == [3, 32, 144, 360]
+    assert sorted(map(len, components(link[1:3] for link in links))) == [3, 32, 144, 202, 360]
     for number, group in enumerate(groups):
         lengths = sorted(link[3] for link in links if link[0] == number)
         assert lengths == pytest.approx(tree_lengths(all_angles(group, group)), abs=1e-9)
