@@ -84,11 +84,12 @@ def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) ->
 
 
 def test_warehouse(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, output_dir: str, **pins: int
+    spark: SparkSession, input_dir: str, warehouse_dir: str, output_dir: str, **choices
 ) -> int:
     """Run the data tests on a built warehouse and keep their failing rows."""
     built = open_release(spark, warehouse_dir)
-    verdicts = warehouse.run_data_tests(built, input_dir, output_dir, warehouse.data_tests(**pins))
+    tests = warehouse.data_tests(**choices)
+    verdicts = warehouse.run_data_tests(built, input_dir, output_dir, tests)
     return _verdict(verdicts, failing="status != 'pass'")
 
 
@@ -196,6 +197,7 @@ def _parser() -> argparse.ArgumentParser:
     options = add(test_warehouse, "input_dir", "warehouse_dir", "output_dir")
     options.add_argument("--ghosts", type=int, default=PINNED_GHOSTS, help="the ghosts expected")
     options.add_argument("--min-names", type=int, default=PINNED_MIN_NAMES)
+    options.add_argument("--thorough", action="store_true", help="run all other checks too")
     add(compare_builds, "warehouse_dir").add_argument("--against", type=int, metavar="RELEASE")
     options = add(export_payload, "warehouse_dir", "output_dir")
     options.add_argument("--expect", type=_count, action="append", default=[], metavar="NAME=N")

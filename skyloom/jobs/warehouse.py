@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyloom.operators.comparison import differing_rows
 from skyloom.plans.sky import Sky
-from skyloom.quality import book, columns, pins
+from skyloom.quality import book, columns, models, pins
 from skyloom.runtime import in_parallel, union_all
 from skyloom.sources.store import Draft, Release, open_release
 from skyloom.sources.tables import fingerprint
@@ -119,11 +119,17 @@ def find_members(warehouse: Release, constellation: str, member_type: str, seq:
 
 
 def data_tests(
-    ghosts: int = columns.PINNED_GHOSTS, min_names: int = columns.PINNED_MIN_NAMES
+    ghosts: int = columns.PINNED_GHOSTS,
+    min_names: int = columns.PINNED_MIN_NAMES,
+    thorough: bool = False,
 ) -> DataTests:
-    """The tests of a warehouse by name, each giving the rows that fail it."""
+    """The tests of a warehouse by name, each giving the rows that fail it.
+
+    `thorough` adds the models' guarantees and the rules on inputs, for tables that did not come
+    through the validation of a delivery.
+    """
     counts = partial(columns.pinned_counts, ghosts=ghosts, min_names=min_names)
-    return {
+    standard = {
         "check_unique_keys": lambda sky: columns.unique_keys(sky).where("is_error"),
         "check_required_values": columns.required_values,
         "check_value_domains": columns.value_domains,
@@ -134,6 +140,17 @@ def data_tests(
         "check_unplaced_pins": pins.unplaced_pins,
         "check_naming_pins": pins.naming_pins,
     }
+    further = {
+        "check_model_guarantees": lambda sky: models.model_guarantees(sky).where("not passed"),
+        "check_dense_keys": columns.dense_keys,
+        "check_contiguous_seq": book.contiguous_seq,
+        "check_declared_counts": book.declared_counts,
+        "check_undrawn_members": book.undrawn_members,
+        "check_placement_kinds": book.placement_kinds,
+        "check_known_rows": pins.known_rows,
+        "check_shared_stars": pins.shared_stars,
+    }
+    return standard | further if thorough else standard
 
 
 def run_data_tests(

@@ -88,8 +88,9 @@ def candidates(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def claims(matches: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The one star that each name claims: that of its most trusted route."""
+    by_route_then_exactness = "2 * route - int(is_exact)"
     return matches.groupBy(*scope, "proper_name").agg(
-        *named(route="min(route)", hr="min_by(hr, 2 * route - int(is_exact))")
+        *named(route="min(route)", hr=f"min_by(hr, {by_route_then_exactness})")
     )
 
 
@@ -194,7 +195,10 @@ def _with_verdicts(name_claims: DataFrame, scope: Sequence[str] = ()) -> DataFra
 
 
 def _labels(bayer: str, bayer_cst: str, flamsteed: str, flamsteed_cst: str) -> str:
-    """One row for each way to ask for a star; rows with missing parts are still to be dropped."""
+    """One row for each way to ask for a star; rows with missing parts are still to be dropped.
+
+    The ways are by number, by Bayer label with and without its component, and by Flamsteed label.
+    """
     ways = (
         ("1", "string(null)", "string(null)", "''", "false"),
         ("2", bayer, bayer_cst, "bayer_sup", "true"),

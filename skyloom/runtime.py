@@ -23,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="skyloom-")
     if context.getCheckpointDir() is None:
@@ -70,9 +70,11 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
 def parallelism(spark: SparkSession) -> int:
     """How many tasks to use for a step whose cost lies in computing rather than in bytes."""
-    return max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
+    cores = spark.sparkContext.defaultParallelism
+    if _is_single_machine(spark):
+        return cores
+    # A cluster may still be growing, so its present cores are only a lower bound.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def in_parallel(spark: SparkSession, steps: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
@@ -93,3 +95,7 @@ def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFra
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with each task, so executors need not install them."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -13,6 +13,9 @@ from skyloom.functions.sql import literal, named
 from skyloom.operators.ordered import BLOCK_ROWS, concatenated
 
 _BOM = "\N{BYTE ORDER MARK}"
+
+# A quote opens a field only at its start and is doubled inside it; elsewhere it is plain text.
+# Possessive repeats keep the matching of a long field from overflowing the stack.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CLOSED_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
 _ENDS_INSIDE_QUOTES = rf'(?:{_CLOSED_FIELD},)*+"{_INSIDE_QUOTES}'

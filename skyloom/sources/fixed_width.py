@@ -54,7 +54,7 @@ def _first_bad(numbers: Sequence[Field]) -> str:
     """The name of the first malformed number; null if there is none.
 
     The numbers are listed as `name=text;`, and one pattern reads on for as long as they are sound.
-    That is several times faster than a pattern for each, whose code outgrows the JVM's compiler.
+    With a pattern for each, the generated code would grow too large for the JVM to compile.
     """
     listed = []
     for unless, fields in groupby(numbers, key=lambda field: field.unless):

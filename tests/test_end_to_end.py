@@ -7,8 +7,6 @@ from pathlib import Path
 import pytest
 
 from skyloom import cli
-from skyloom.plans.sky import Sky
-from skyloom.quality import book, columns, pins
 from tests.support import fixed
 
 ENTRIES = """baily,constellation,member_type,seq,latin,english,caption
@@ -94,10 +92,11 @@ def run(work: Path, command: str, status: int = 0) -> None:
 
 def test_a_faultless_delivery_passes_every_test_and_reaches_the_viewer(work, capsys):
     run(work, "build-warehouse {}/input {}/warehouse")
-    run(work, "test-warehouse {}/input {}/warehouse {}/failures --ghosts 1 --min-names 1")
+    run(work, "test-warehouse {}/input {}/warehouse {}/failed --ghosts 1 --min-names 1 --thorough")
     run(work, "export-payload {}/warehouse {}/payload --expect members=4 --expect stroke_points=4")
     run(work, "lookup {}/warehouse Kit figure 1")
-    assert "At the tip, above" in capsys.readouterr().out
+    printed = capsys.readouterr().out
+    assert printed.count(" pass|") == 17 and "At the tip, above" in printed
 
     (document,) = work.glob("payload/constellations/*/*.json")
     assert json.loads(document.read_bytes()) == {
@@ -121,22 +120,6 @@ def test_a_faultless_delivery_passes_every_test_and_reaches_the_viewer(work, cap
     }
 
 
-@pytest.mark.parametrize(
-    "check",
-    [
-        columns.dense_keys,
-        book.contiguous_seq,
-        book.declared_counts,
-        book.undrawn_members,
-        book.placement_kinds,
-        pins.known_rows,
-        pins.shared_stars,
-    ],
-)
-def test_the_other_checks_find_nothing_either(spark, work, check):
-    assert check(Sky.open(spark, str(work / "input"))).isEmpty()
-
-
 def test_a_query_saves_its_whole_result(work):
     run(work, "query stroke_walks {}/input --save-to {}/walks --file-format csv")
     (saved,) = work.glob("walks/*.csv")

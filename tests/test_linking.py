@@ -4,6 +4,7 @@ import pytest
 
 from skyloom.plans import coverage, naming
 from skyloom.plans.bridge import at_j2000
+from skyloom.plans.sky import Sky
 from skyloom.queries import linking
 from tests.plain_deliveries import digits
 from tests.support import assert_same_rows, components, frame, records, sky_of, tuples
@@ -118,6 +119,14 @@ def test_each_entry_takes_the_first_position_that_it_can_get(spark):
     )
 
 
+def test_turning_the_sky_turns_the_anchors_mean_with_it(spark, small_dir):
+    sky = Sky.open(spark, small_dir)
+    stars = sky.bright_stars
+    turned = sky.using(bright_stars=stars.withColumn("ra_deg_j2000", stars["ra_deg_j2000"] + 200))
+    expected = [(b, n, (ra + 200) % 360, dec) for b, n, ra, dec in tuples(sky.anchor_positions)]
+    assert_same_rows(turned.anchor_positions, expected)
+
+
 def test_unformed_members_widen_a_scene_but_do_not_move_it(spark):
     members = [
         *(("Tight", "figure", ra) for ra in (10.0, 12.0)),

@@ -4,6 +4,7 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyloom import cli
 from skyloom.jobs import payload, warehouse
@@ -12,7 +13,7 @@ from skyloom.quality.columns import EXTRACTS
 from skyloom.quality.models import GUARANTEES, model_guarantees
 from skyloom.queries.statements import statement
 from skyloom.sources.store import MissingTableError, Release, open_release
-from skyloom.sources.tables import read_table, write_files
+from skyloom.sources.tables import read_table, write_files, write_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, duckdb_over, tuples, write_tables
 
@@ -90,6 +91,15 @@ def test_a_restart_takes_over_finished_tables_only_from_the_same_inputs(spark, t
     assert compared.n_only_first > 0 and compared.n_only_second > 0
 
 
+def test_the_order_and_split_of_input_rows_change_nothing(spark, built, awkward_dir, tmp_path):
+    for name in warehouse.INPUT_TABLES:
+        dealt = read_table(spark, awkward_dir, name).repartition(3).sortWithinPartitions(F.rand(1))
+        write_table(dealt, str(tmp_path), name)
+    again = warehouse.build_warehouse(spark, str(tmp_path), str(tmp_path / "warehouse"))
+    compared = warehouse.compare_releases(built, again).collect()
+    assert all(row.n_first > 0 == row.n_only_first == row.n_only_second for row in compared)
+
+
 def test_data_tests_keep_failing_rows_and_signal_failure(spark, built, awkward_dir, tmp_path):
     assert cli.main(["test-warehouse", awkward_dir, built.root, str(tmp_path)]) == 1
     failures = open_release(spark, str(tmp_path))
