@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.jobs.warehouse import stored_sky
 from skyloom.operators.joins import matched
-from skyloom.plans import marts, revisions
+from skyloom.plans import bridge, marts, revisions
 from skyloom.plans.sky import Sky
 from skyloom.runtime import in_parallel, materialize, scratch_table
 from skyloom.schemas import ASTROMETRY_VALUES
@@ -54,10 +54,10 @@ def refresh_scenes(
 
 
 def _refresh_marts(draft: Draft, sky: Sky, newer: DataFrame) -> DataFrame:
-    revised = sky.using(
-        crosswalk=sky.crosswalk.join(newer, "hip", "left_semi"),
-        astrometry=newer.where("not is_withdrawn"),
-    )
+    entries = sky.crosswalk.join(newer, "hip", "left_semi")
+    measured = newer.where("not is_withdrawn")
+    stars = matched(sky.bright_stars, measured, ["hd"])
+    revised = sky.using(key_bridge=bridge.key_bridge(entries, measured, stars))
     new_members = scratch_table(
         marts.member_mart(sky.book_entries, revised.position_bridge, sky.star_mart, sky.star_names)
     )

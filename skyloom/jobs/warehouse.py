@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyloom.operators.comparison import differing_rows
 from skyloom.plans.sky import Sky
 from skyloom.quality import book, columns, models, pins
-from skyloom.runtime import in_parallel, union_all
+from skyloom.runtime import in_parallel, materialize, union_all
 from skyloom.sources.store import Draft, Release, open_release
 from skyloom.sources.tables import fingerprint
 
@@ -61,8 +61,14 @@ class Build:
     def _write_gold(self, names: Iterable[str]) -> None:
         for stage in GOLD_STAGES:
             steps = {name: partial(self._store, name) for name in stage if name in names}
+            if "star_mart" in steps and self._is_pending("member_mart", names):
+                # The members need the stars and the bridge, which do not need each other.
+                steps["position_bridge"] = lambda: materialize(self.sky.position_bridge)
             self.sky = self.sky.using(**in_parallel(self._draft.spark, steps))
 
+    def _is_pending(self, name: str, names: Iterable[str]) -> bool:
+        return name in names and self._draft.recover(name) is None
+
     def _store(self, name: str) -> DataFrame:
         if (recovered := self._draft.recover(name)) is not None:
             return recovered

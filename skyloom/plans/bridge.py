@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from skyloom.functions import sphere, stars
 from skyloom.functions.sql import first_available, named
 from skyloom.operators.framing import centres
-from skyloom.operators.joins import lookup, matched
+from skyloom.operators.joins import lookup
 
 # The sources of a position, best first: measured, catalogued, a cluster's, the anchors' mean.
 PLACEMENT_SOURCES = ("hipparcos", "bsc", "cluster", "anchors")
@@ -19,14 +19,6 @@ def at_j2000(astrometry: DataFrame) -> DataFrame:
     return astrometry.selectExpr("*", f"{ra} as ra_deg_j2000", f"{dec} as dec_deg_j2000")
 
 
-def book_stars(
-    crosswalk: DataFrame, astrometry: DataFrame, bright_stars: DataFrame, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The small part of the catalogue that the book's entries lead to."""
-    measured = matched(astrometry, crosswalk, [*scope, "hip"])
-    return matched(bright_stars, measured, [*scope, "hd"])
-
-
 def brightest_components(bright_stars: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per `hd`, which close companions share, their number and the brightest as `component`."""
     return (
@@ -34,7 +26,7 @@ def brightest_components(bright_stars: DataFrame, scope: Sequence[str] = ()) ->
         .groupBy(*scope, "hd")
         .agg(
             *named(
-                component=stars.brightest(ra="ra_deg_j2000", dec="dec_deg_j2000"),
+                component=stars.brightest(ra="ra_deg_j2000", dec="dec_deg_j2000", ghost="is_ghost"),
                 n_components="count(*)",
             )
         )
@@ -102,7 +94,7 @@ def cluster_placements(
 def position_bridge(
     keys: DataFrame, clusters: DataFrame, anchors: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Each entry's keys, its best position, where that came from, and its `placement_note`."""
+    """Each entry's keys, its best position and where that came from, and what each source adds."""
     entry = [*scope, "baily"]
     anchors = anchors.selectExpr(*entry, "struct(ra_deg as ra, dec_deg as dec) as anchored")
     holders = ("measured", "component", "cluster", "anchored")
@@ -127,5 +119,6 @@ def position_bridge(
             "best.dec as dec_deg_j2000",
             "best.tier as placement_source",
             "placement_note",
+            "if(component.ghost, null, component.vmag) as vmag_star",
         )
     )

@@ -31,12 +31,13 @@ def star_mart(named_stars: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def located_entries(
     book_entries: DataFrame, bridge: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The book entries that the bridge knows, with its columns and `is_placed`."""
+    """The book entries that the bridge knows, with its columns, `is_placed` and the best `vmag`."""
     return book_entries.join(bridge, [*scope, "baily"]).selectExpr(
         "* except (ra_deg_j2000, dec_deg_j2000)",
         "ra_deg_j2000 as ra_deg",
         "dec_deg_j2000 as dec_deg",
         "ra_deg_j2000 is not null as is_placed",
+        "coalesce(vmag_star, vmag_hip, vmag_cluster) as vmag",
     )
 
 
@@ -52,7 +53,7 @@ def member_mart(
     The long texts of the book join last, so that they are shuffled at most once.
     """
     star = backdrop.selectExpr(
-        *scope, "hr", "struct(name, name_tier, vmag, b_v, sp_type) as star", "proper_name"
+        *scope, "hr", "struct(name, name_tier, b_v, sp_type) as star", "proper_name"
     )
     etymologies = star_names.groupBy(*scope, "proper_name").agg(
         *named(name_origin="min(origin)", name_language="min(language)")
@@ -63,7 +64,7 @@ def member_mart(
         *scope,
         "baily", "constellation", "member_type", "seq", "latin", "english", "caption",
         "ptolemy_mag", "mag_qualifier", "id_quality", "hip", "hd", "hr", "ra_deg", "dec_deg",
-        "coalesce(star.vmag, vmag_hip, vmag_cluster) as vmag",
+        "vmag",
         "coalesce(star.b_v, b_v_hip) as b_v",
         "coalesce(star.name, concat('HIP ', hip), concat('Baily ', baily)) as name",
         "coalesce(star.name_tier, if(hip is null, 'baily', 'hip')) as name_tier",

@@ -1,12 +1,13 @@
 """How the models of the warehouse depend on each other."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyloom.operators.joins import matched
 from skyloom.plans import bridge, figures, marts, naming
-from skyloom.runtime import materialize
+from skyloom.runtime import in_parallel, materialize
 from skyloom.schemas import SCHEMAS
 from skyloom.sources.tables import read_table
 
@@ -15,7 +16,8 @@ class Sky:
     """The input tables and every model that derives from them, as DataFrame attributes.
 
     Each is set up when first used. One that is `given`, such as a stored mart or a revised
-    input, is taken as it is, and everything downstream builds on it.
+    input, is taken as it is, and everything downstream builds on it. Most models are lazy; the
+    members and scenes first checkpoint the parts that they read twice.
     """
 
     def __init__(
@@ -32,7 +34,7 @@ class Sky:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Sky":
         """The sky of the Parquet or CSV tables in `folder`."""
-        return cls(load=partial(read_table, spark, folder))
+        return cls(load=cache(partial(read_table, spark, folder)))
 
     def using(self, **tables: DataFrame) -> "Sky":
         """The same sky with some inputs or models replaced."""
@@ -41,7 +43,7 @@ class Sky:
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS or self._load is None:
             raise AttributeError(f"this sky has no table {name}")
-        return vars(self).setdefault(name, self._load(name))
+        return self._load(name)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -80,13 +82,9 @@ class Sky:
             self.bright_stars, self.name_claims, self.greek_letters, self.scope
         )
 
-    @cached_property
-    def book_stars(self) -> DataFrame:
-        return bridge.book_stars(self.crosswalk, self.astrometry, self.bright_stars, self.scope)
-
     @cached_property
     def key_bridge(self) -> DataFrame:
-        return bridge.key_bridge(self.crosswalk, self.astrometry, self.book_stars, self.scope)
+        return bridge.key_bridge(self.crosswalk, self.astrometry, self.bright_stars, self.scope)
 
     @cached_property
     def anchor_positions(self) -> DataFrame:
@@ -103,12 +101,15 @@ class Sky:
 
     @cached_property
     def member_mart(self) -> DataFrame:
-        stars = self._given.get("star_mart")
-        if stars is None:
+        if "star_mart" in self._given:
+            sky, stars = self, self.star_mart
+        else:
             # Names are settled among all stars, but only the book's stars need to be given theirs.
-            stars = self.using(bright_stars=self.book_stars, name_claims=self.name_claims).star_mart
+            sky = self._with_computed("position_bridge", "name_claims")
+            in_book = matched(sky.bright_stars, sky.position_bridge, [*sky.scope, "hr"])
+            stars = sky.using(bright_stars=in_book).star_mart
         return marts.member_mart(
-            self.book_entries, self.position_bridge, stars, self.star_names, self.scope
+            sky.book_entries, sky.position_bridge, stars, sky.star_names, sky.scope
         )
 
     @cached_property
@@ -142,7 +143,12 @@ class Sky:
 
     @cached_property
     def stroke_point_mart(self) -> DataFrame:
-        return marts.stroke_point_mart(self.stroke_points, self.member_mart, self.scope)
+        return marts.stroke_point_mart(self.stroke_points, self.located_entries, self.scope)
+
+    def _with_computed(self, *models: str) -> "Sky":
+        """The same sky with some independent models computed once, side by side."""
+        steps = {name: lambda name=name: materialize(self[name]) for name in models}
+        return self.using(**in_parallel(self.bright_stars.sparkSession, steps))
 
     def _reusable(self, members: DataFrame, columns: Sequence[str]) -> DataFrame:
         narrow = members.select(*self.scope, *columns)

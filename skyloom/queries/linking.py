@@ -52,7 +52,7 @@ def anchor_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book entry's keys, its best position and the source of that position."""
-    return Sky.open(spark, data_dir).position_bridge.drop("placement_note")
+    return Sky.open(spark, data_dir).position_bridge.drop("placement_note", "vmag_star")
 
 
 def bridge_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,7 @@ def plan_of(spark, small_dir, capsys):
 @pytest.mark.parametrize(
     "query",
     [
+        linking.position_bridge,
         linking.bridge_coverage,
         linking.name_resolution_audit,
         checks.check_contiguous_seq,
@@ -41,8 +42,9 @@ def test_fixed_width_lines_are_parsed_in_the_scan(plan_of):
     assert "EqualTo(file_kind,bright)" in plan and "Exchange" not in plan
 
 
-def test_long_texts_are_not_read_where_they_are_not_needed(plan_of):
-    schemas = " ".join(re.findall("ReadSchema: .*", plan_of(linking.bridge_coverage)))
+@pytest.mark.parametrize("query", [linking.bridge_coverage, drawing.stroke_edges])
+def test_long_texts_are_not_read_where_they_are_not_needed(plan_of, query):
+    schemas = " ".join(re.findall("ReadSchema: .*", plan_of(query)))
     assert "constellation" in schemas and not re.search("latin|caption|origin|note", schemas)
 
 
