@@ -7,6 +7,7 @@ from itertools import groupby
 from pyspark.sql import DataFrame
 
 from skyloom.functions import text
+from skyloom.functions.sql import literal
 
 _NUMBER_PATTERNS = {"int": text.UNSIGNED, "bigint": text.UNSIGNED, "double": text.DECIMAL}
 
@@ -61,4 +62,5 @@ def _first_bad(numbers: Sequence[Field]) -> str:
         parts = ", ".join(f"'{field.name}=', {field.characters}, ';'" for field in fields)
         listed.append(f"if({unless}, '', concat({parts}))")
     sound = "".join(rf"(?:{field.name}={field.pattern};(?=\w|\z))?+" for field in numbers)
-    return text.extracted(f"concat({', '.join(listed)})", rf"\A{sound}(\w*)")
+    pattern = literal(rf"\A{sound}(\w+)")
+    return f"get(regexp_extract_all(concat({', '.join(listed)}), {pattern}, 1), 0)"

@@ -136,6 +136,7 @@ def test_bright_star_lines(spark):
         fixed(**star, vmag=(103, "1e3")),
         fixed(**star)[:87],
         "",
+        fixed(**star, vmag=(103, "1;")),
     ]
     parsed = ingest.read_bright_stars(lines_frame(spark, "bright", {1: lines}))
     columns = (
@@ -149,6 +150,7 @@ def test_bright_star_lines(spark):
         (1, 3, "bad number in vmag"),
         (1, 4, "bad number in dec_seconds"),
         (1, 5, "bad number in hr"),
+        (1, 6, "bad number in vmag"),
     ]
 
 
