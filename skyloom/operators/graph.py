@@ -16,31 +16,30 @@ from skyloom.runtime import scratch_table, union_all
 TASK_LINKS = 500_000
 
 
-def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> DataFrame:
-    """Each linked `node` with a `component`, one of the nodes that it reaches.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Each linked `node` with its `component`, the lowest node that it reaches.
 
-    Every node moves to the neighbour with the lowest hash, which removes a constant share of the
-    nodes per pass whatever the shape of the graph (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2020). No node's neighbours are ever gathered.
+    A pass deals each link to one of its ends, chosen by hash, and contracts what meets in a task.
+    A node that several tasks saw links their results, and those links are the next pass's graph.
+    Whatever its shape, a graph loses a constant share of its links per pass. A hub's links need
+    not meet, so Spark is free to split them.
     """
-    links = scratch_table(links.select("a", "b").where("a != b"))
-    moves = []
-    while links.count() > task_links:
-        ends = links.selectExpr("stack(2, a, b, b, a) as (node, other)")
-        draws = (
-            f"struct(xxhash64({len(moves)}, {end}) as draw, {end} as to)" for end in ends.columns
-        )
-        move = ends.groupBy("node").agg(*named(component=f"min(least({', '.join(draws)})).to"))
-        moves.append(scratch_table(move))
-        links = scratch_table(_contract(links, moves[-1]).distinct())
-    schema = links.toDF("node", "component").schema
-    labels = scratch_table(links.coalesce(1).mapInArrow(graph_kernels.label_components, schema))
-    for move in reversed(moves):
-        later = labels.toDF("component", "final")
-        labels = lookup(move, later, ["component"]).selectExpr(
+    links = links.select("a", "b").where("a != b")
+    schema = links.toDF("node", "root").schema.toNullable()
+    passes = []
+    while not passes or not links.isEmpty():
+        end = f"least(xxhash64({len(passes)}, a), xxhash64({len(passes)}, b))"
+        dealt = links.selectExpr("a", "b", f"{end} as end").hint("rebalance", "end")
+        contracted = dealt.mapInArrow(graph_kernels.label_components, schema)
+        roots = contracted.groupBy("node").agg(*named(roots="sort_array(collect_set(root))"))
+        passes.append(scratch_table(roots))
+        links = passes[-1].selectExpr("roots[0] as a", "explode(slice(roots, 2, size(roots))) as b")
+    *earlier, labels = (step.selectExpr("node", "roots[0] as component") for step in passes)
+    for step in reversed(earlier):
+        labels = lookup(step, labels.toDF("component", "final"), ["component"]).selectExpr(
             "node", "coalesce(final, component) as component"
         )
-    return scratch_table(labels) if moves else labels
+    return scratch_table(labels) if earlier else labels
 
 
 def spanning_forest(
@@ -66,7 +65,7 @@ def spanning_forest(
         )
         chosen.append(shortest.select("link"))
         links = scratch_table(
-            _contract(links, connected_components(shortest, task_links))
+            _contract(links, connected_components(shortest))
             .groupBy(*keys, "a", "b")
             .agg(*named(length="min(length)", link="min(link)"))
         )

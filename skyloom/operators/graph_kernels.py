@@ -1,6 +1,7 @@
 """The graph steps that run inside tasks, on inputs whose size the caller has checked."""
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -9,13 +10,15 @@ from skyloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BATCHES_AT_ONCE = 64
+
 
 def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From links `a`, `b` to each `node` with the lowest node of its `component`."""
-    if batches := list(batches):
-        nodes, a, b = _number_nodes(pa.Table.from_batches(batches))
-        labels = _lowest_connected(len(nodes), a, b)
-        yield pa.record_batch({"node": nodes, "component": nodes.take(labels)})
+    """For each portion of the links `a`, `b`: its nodes, each with the lowest one it reaches."""
+    for portion in batched(batches, _BATCHES_AT_ONCE):
+        nodes, a, b = _number_nodes(pa.Table.from_batches(portion))
+        labels = lowest_connected(len(nodes), a, b)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(labels)})
 
 
 def keep_forest(links: pa.Table) -> pa.Table:
@@ -29,7 +32,7 @@ def keep_forest(links: pa.Table) -> pa.Table:
         np.minimum.at(shortest, b[between], between)
         chosen = shortest[shortest < len(links)]
         kept[chosen] = True
-        labels = _lowest_connected(len(nodes), a[chosen], b[chosen])
+        labels = lowest_connected(len(nodes), a[chosen], b[chosen])
         a, b = labels[a], labels[b]
     return links.filter(kept)
 
@@ -70,7 +73,8 @@ def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return ends.take(first_seen), places[: len(links)], places[len(links) :]
 
 
-def _lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to `n_nodes` - 1, the lowest one that the links lead it to."""
     labels = np.arange(n_nodes)
     while (apart := labels[a] != labels[b]).any():
         a, b = labels[a[apart]], labels[b[apart]]

@@ -93,8 +93,8 @@ def test_differing_rows_count_repeats_and_forgive_rounding(spark):
     )
 
 
-@pytest.mark.parametrize("task_links", [10_000, 150])
-def test_connected_components_of_chains_hubs_and_crumbs(spark, task_links):
+@pytest.mark.parametrize("merge_partitions", ["true", "false"])
+def test_connected_components_of_chains_hubs_and_crumbs(spark, merge_partitions):
     draw = random.Random(2)
     chain = draw.sample(range(1000, 2000), 400)
     links = [
@@ -103,12 +103,11 @@ def test_connected_components_of_chains_hubs_and_crumbs(spark, task_links):
         *((draw.randrange(-300, 300), draw.randrange(300, 600)) for _ in range(250)),
     ]
     found = {}
-    for node, label in tuples(
-        connected_components(frame(spark, "a long, b long", links), task_links)
-    ):
-        found.setdefault(label, []).append(node)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions}):
+        for node, label in tuples(connected_components(frame(spark, "a long, b long", links))):
+            found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(links)))
-    assert all(label in nodes for label, nodes in found.items())
+    assert all(label == min(nodes) for label, nodes in found.items())
 
 
 @pytest.mark.parametrize("task_links", [10_000, 250])
