@@ -103,7 +103,11 @@ def _grow(examples: Examples, wanted: np.ndarray, covered: np.ndarray) -> list[C
 
 
 def _best_cuts(feature: str, values: np.ndarray, wanted: np.ndarray):
-    """The best upper and the best lower bound on one feature, each with its gain."""
+    """The best upper and the best lower bound on one feature, each with its gain.
+
+    A cut through a wide gap gets a bonus, so that a threshold is not pushed against the other
+    class for the sake of an example or two.
+    """
     levels, level = np.unique(values, return_inverse=True)
     if len(levels) < 2:
         return
@@ -114,6 +118,7 @@ def _best_cuts(feature: str, values: np.ndarray, wanted: np.ndarray):
     }
     for above, (n_covered, n_wanted) in sides.items():
         gains = n_wanted * np.log2(np.maximum(n_wanted, 1) / n_covered / wanted.mean())
+        gains *= 1 + np.diff(levels) / np.ptp(levels)
         cut = gains.argmax()
         yield gains[cut], Condition(feature, above, _plain_number(*levels[cut : cut + 2].tolist()))
 
