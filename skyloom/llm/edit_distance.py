@@ -33,7 +33,7 @@ def _key_plan(size: int, max_edits: int, min_chars: int) -> list[tuple[int, int,
     lengths. Segment `i` is looked for only where at most `i` edits before it and the remaining
     ones after it can have put it (Li, Deng, Wang and Feng, "Pass-Join", 2011).
     """
-    n_segments, plan = max_edits + 1, {}
+    n_segments, segments, probes = max_edits + 1, [], []
     for surplus in range(min(max_edits, size - min_chars) + 1):
         length = size - surplus
         low_bits = max(length.bit_length() - 4, 0)
@@ -43,9 +43,9 @@ def _key_plan(size: int, max_edits: int, min_chars: int) -> list[tuple[int, int,
             start = length - width if segment == max_edits else segment * width
             after = max_edits - segment
             for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
-                index = length_class * n_segments + segment
-                plan[index, start + shift, start + shift + width] = None
-    return list(plan)
+                key = length_class * n_segments + segment, start + shift, start + shift + width
+                (probes if surplus or shift else segments).append(key)
+    return list(dict.fromkeys(segments + probes))
 
 
 def edit_matcher(rows: pa.RecordBatch, max_edits: int) -> PairTest:

@@ -118,10 +118,11 @@ def remove_duplicate_lines(
         "n_near_lines": "size(removed) - n_copies",
     }
     joined = lookup(text_and_rest(docs), removals, ["doc_id"], scatter_by="text")
-    return joined.withColumn("text", F.expr(f"if(removed is null, text, {rewritten})")).select(
-        *with_rest(carried(docs, list(counts))),
-        *named(**{name: f"coalesce(bigint({count}), 0)" for name, count in counts.items()}),
-    )
+    return joined.selectExpr(
+        "given",
+        f"if(removed is null, text, {rewritten}) as text",
+        *(f"coalesce(bigint({count}), 0) as {name}" for name, count in counts.items()),
+    ).select(*with_rest(carried(docs, list(counts))), *counts)
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
