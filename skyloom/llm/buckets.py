@@ -1,6 +1,6 @@
 """The candidate step of a similarity join: link the matching members of each bucket.
 
-The links span the same components as all matching pairs would, but number less than the members:
+The links span the same components as all matching pairs would, but are far fewer:
 two members that are already connected are not compared. No task holds more than two blocks of a
 bucket, however crowded it is.
 
@@ -60,11 +60,11 @@ def link_within_buckets(
     alone = members.selectExpr("*", f"explode({blocks}) as block").selectExpr(
         "bucket", "block", "block as other", "id", "id as root", "weight", "n_blocks > 1 as crowded"
     )
-    linked = stored(_link_tiles(alone, contents, matcher).where("crowded or root != id"))
+    linked = stored(_link_tiles(alone, contents, matcher).where("crowded or moved"))
     if not linked.where("crowded and not settled").isEmpty():
         across = _tiles_across_blocks(linked.where("crowded"), block_weight)
         linked = linked.unionByName(_link_tiles(across, contents, matcher))
-    return linked.where("root != id").selectExpr("root as a", "id as b")
+    return linked.where("moved").selectExpr("root as a", "id as b")
 
 
 def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
@@ -98,13 +98,13 @@ def _link_tiles(
             found = _sweep(rows, matcher(rows))
             yield pa.record_batch({name: rows[name] for name in passed_on} | found)
 
-    schema = members.select(*passed_on, "root").schema.toNullable().add("settled", "boolean")
+    outcome = members.selectExpr(*passed_on, "root", "true as moved", "true as settled")
     return (
         members.join(contents, "id")
         .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "block", "id")
-        .mapInArrow(run, schema)
+        .mapInArrow(run, outcome.schema.toNullable())
     )
 
 
@@ -138,8 +138,8 @@ def _sweep(rows: pa.RecordBatch, matches: PairTest) -> dict[str, np.ndarray]:
     n_partners = np.select(
         [block == other, block > other], [np.arange(len(rows)) - starts[tile], n_low[tile]]
     )
-    roots, labels = np.unique(rows["root"].to_numpy(), return_inverse=True)
-    active, done = np.flatnonzero(n_partners), 0
+    roots, before = np.unique(rows["root"].to_numpy(), return_inverse=True)
+    labels, active, done = before, np.flatnonzero(n_partners), 0
     while active.size:
         stride = min(done + 1, max(1, _PAIRS_AT_ONCE // active.size))
         sizes = np.minimum(n_partners[active] - done, stride)
@@ -150,7 +150,8 @@ def _sweep(rows: pa.RecordBatch, matches: PairTest) -> dict[str, np.ndarray]:
         done += stride
         divided = np.minimum.reduceat(labels, starts) != np.maximum.reduceat(labels, starts)
         active = active[(n_partners[active] > done) & divided[tile[active]]]
-    return {"root": roots[labels], "settled": labels == labels[starts[tile]]}
+    settled = labels == labels[starts[tile]]
+    return {"root": roots[labels], "moved": labels != before, "settled": settled}
 
 
 def parity_sketches(hashes: np.ndarray, sizes: np.ndarray, n_words: int) -> np.ndarray:
