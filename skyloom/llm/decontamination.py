@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named
-from skyloom.llm.arrays import offsets_of, owners, ranges, sorted_distinct
+from skyloom.llm.arrays import owners, ranges, sorted_distinct
 from skyloom.llm.steps import in_portions, stored, without_documents
 from skyloom.llm.wand import Index, build_index, search
 from skyloom.llm.words import Words, character_classes, class_words
