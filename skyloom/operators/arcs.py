@@ -1,114 +1,89 @@
-"""Crossings among great-circle arcs, found cube by cube rather than pair by pair."""
+"""Crossings among great-circle arcs, found box by box rather than pair by pair.
+
+An arc is a point in six dimensions, its two ends, so a box holds arcs that are alike in place,
+length and direction. Such a bundle can be ruled out whole: when it lies far away, when it runs
+alongside an arc, and when it fans out from one of that arc's ends.
+"""
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyloom.functions import sphere
-from skyloom.functions.sql import named, struct
-from skyloom.operators.joins import lookup
-from skyloom.operators.neighbours import in_cubes_near
-from skyloom.runtime import in_parallel, materialize
+from skyloom.operators.box_pages import Page, dot, matrix, norm
+from skyloom.operators.box_tree import PAGE_ITEMS, box_tree
+from skyloom.runtime import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Rounding moves a unit vector by about 1e-16, so smaller offsets than this mean "on the circle".
 COLLINEAR_TOLERANCE = 1e-14
-# Beyond this many arcs, a group gets finer cubes and a point in which they end is a hub.
-MANY_ARCS = 256
-
-_SHAPE = ("start", "end", "normal", "angle")
 
 
-def crossing_arcs(arcs: DataFrame, keys: Sequence[str], many: int = MANY_ARCS) -> DataFrame:
+def crossing_arcs(arcs: DataFrame, keys: Sequence[str], page_arcs: int = PAGE_ITEMS) -> DataFrame:
     """The pairs `arc` < `other_arc` of one group that cross strictly inside both.
 
     `arcs` has a unique `arc` within each group and the unit vectors `start` and `end`, neither
     equal nor opposite. Arcs that touch, share an end or lie on one great circle do not cross.
     """
-    arcs = materialize(arcs.select(*keys, "arc", "start", "end"))
-    ends = arcs.selectExpr(*keys, "explode(array(start, end)) as point")
-    hubs = ends.groupBy(*keys, "point").count().where(f"count > {many}")
-    steps = {"shapes": lambda: materialize(_shapes(arcs, keys, many)), "no_hubs": hubs.isEmpty}
-    shapes, no_hubs = in_parallel(arcs.sparkSession, steps).values()
-
-    pairs = _pairs(shapes, keys) if no_hubs else _pairs_around_hubs(shapes, hubs, keys)
-    crossing = pairs.where(_crosses_leftwards())
-    other_arcs = arcs.toDF(*keys, "other_arc", "other_start", "other_end")
-    return (
-        crossing.select(*keys, "start", "end", "other_start", "other_end")
-        .distinct()
-        .join(arcs, [*keys, "start", "end"])
-        .join(other_arcs, [*keys, "other_start", "other_end"])
-        .selectExpr(*keys, "least(arc, other_arc) as arc", "greatest(arc, other_arc) as other_arc")
+    tree = box_tree(arcs.select(*keys, "arc", "start", "end"), ["start", "end"], keys, page_arcs)
+    found = tree.search(tree.points.select(*keys, "arc", "at"), find_crossings, ["arc"])
+    return found.selectExpr(
+        *(f"probe.{key}" for key in keys),
+        "least(probe.arc, point.arc) as arc",
+        "greatest(probe.arc, point.arc) as other_arc",
     )
 
 
-def _shapes(arcs: DataFrame, keys: Sequence[str], many: int) -> DataFrame:
-    """Each arc once, however often it is drawn, with the `side` of its group's cubes."""
-    # Crossing `start` with the step to `end`, not with `end` itself, keeps short arcs precise.
-    normal = {
-        i: f"start.{j} * (end.{k} - start.{k}) - start.{k} * (end.{j} - start.{j})"
-        for i, j, k in ("xyz", "yzx", "zxy")
-    }
-    angle = f"radians({sphere.separation('start', 'end')})"
-    shapes = arcs.drop("arc").distinct().select("*", *named(normal=struct(**normal), angle=angle))
-    side = f"(avg(angle) + 1e-12) / cbrt(greatest(count(*) / {many}, 1))"
-    return lookup(shapes, shapes.groupBy(*keys).agg(*named(side=side)), keys, "inner")
-
-
-def _pairs(shapes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    cubes = _in_cubes(shapes)
-    return cubes.join(_as_others(cubes), [*keys, "cube"])
-
-
-def _pairs_around_hubs(shapes: DataFrame, hubs: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Like `_pairs`, but the arcs that end in one hub, which cannot cross, never meet."""
-    hubs = hubs.selectExpr(*keys, "point", "struct(count, xxhash64(point) as id) as hub")
-    for end in ("start", "end"):
-        shapes = lookup(shapes, hubs.toDF(*keys, end, f"{end}_hub"), [*keys, end])
-    busiest = "coalesce(greatest(start_hub, end_hub).id, 0) as hub"
-    cubes = _in_cubes(shapes.selectExpr("* except (start_hub, end_hub)", busiest))
-    others, bundle = _as_others(cubes), [*keys, "cube", "other_hub"]
-    return (
-        cubes.join(others.select(*bundle).distinct().hint("merge"), [*keys, "cube"])
-        .where("hub = 0 or hub != other_hub")
-        .join(others, bundle)
-    )
+def find_crossings(page: Page, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The items of a page that may hold an arc that crosses a probe leftwards."""
+    arcs, groups = np.hsplit(matrix(probes["at"]), [6])
+    lowest, highest = _swept(arcs, arcs)
 
+    def opens(depth: int, probe: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        low, high = page.low[depth].take(nodes, 0), page.high[depth].take(nodes, 0)
+        meets = ((low[:, 6:] <= groups[probe]) & (groups[probe] <= high[:, 6:])).all(axis=1)
+        probe, low, high = probe[meets], low[meets, :6], high[meets, :6]
+        floor, ceiling = _swept(low, high)
+        near = ((floor <= highest[probe]) & (lowest[probe] <= ceiling)).all(axis=1)
+        meets[meets] = near
+        meets[meets] = may_cross_leftwards(arcs[probe[near]], low[near], high[near])
+        return meets
 
-def _as_others(cubes: DataFrame) -> DataFrame:
-    # Size estimates ignore the repetition of the arcs, so a broadcast must not be chosen.
-    renamed = {name: f"other_{name}" for name in (*_SHAPE, "hub")}
-    return cubes.withColumnsRenamed(renamed).hint("merge")
-
-
-def _in_cubes(shapes: DataFrame) -> DataFrame:
-    """Cut each arc into pieces that fit a cube, and repeat it for the cubes that these touch."""
-    before = "(piece - 0.5d) / n_pieces * angle"
-    after = f"angle - {before}"
-    midpoint, extent = {}, {}
-    for i in sphere.AXES:
-        midpoint[i] = f"(sin({after}) * start.{i} + sin({before}) * end.{i}) / sin(angle)"
-        heading = f"(cos({before}) * end.{i} - cos({after}) * start.{i}) / sin(angle)"
-        extent[i] = f"half * (abs({heading}) + half / 2 + 0.001d)"
-    pieces = (
-        shapes.selectExpr("*", "ceil(angle / side) as n_pieces", "angle / n_pieces / 2 as half")
-        .selectExpr("*", "explode(sequence(1, n_pieces)) as piece")
-        .selectExpr("*", f"{struct(**midpoint)} as midpoint", f"{struct(**extent)} as extent")
-    )
-    cubes = in_cubes_near(pieces, "midpoint", [f"extent.{i}" for i in sphere.AXES], "side")
-    return cubes.select(*shapes.drop("side").columns, "cube")
+    return page.descend(len(probes), opens)
 
 
-def _crosses_leftwards() -> str:
-    """Whether the other arc passes from this one's right to its left, and this one the reverse.
+def may_cross_leftwards(arcs: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Whether an arc with its ends between `low` and `high` can pass from an arc's right to its
+    left, while that arc passes from its left to its right. Exact if `low` equals `high`.
 
     Of two arcs that cross, exactly one does so, which lists each pair once. Arcs whose great
     circles meet only on the far side of the sphere fail one half of the test.
     """
-    margin = f"{COLLINEAR_TOLERANCE} * (angle + other_angle)"
+    (a, b), (start, end) = np.hsplit(arcs, 2), np.hsplit((low + high) / 2, 2)
+    start_room, end_room = np.hsplit((high - low) / 2 + 1e-15 * (high > low), 2)
+    start_radius, end_radius = norm(start_room), norm(end_room)
+    shortest = (norm(end - start) - start_radius - end_radius).clip(min=0)
+    margin = COLLINEAR_TOLERANCE * (norm(b - a) + shortest)
+    # Crossing `a` with the step to `b`, not with `b` itself, keeps short arcs precise.
+    left = np.cross(a, b - a)
+
+    def may_lie(point: np.ndarray, side: int) -> np.ndarray:
+        to_start, to_end = start - point, end - point
+        room = start_radius * (norm(to_end) + end_radius) + end_radius * norm(to_start)
+        return side * dot(point, np.cross(to_start, to_end)) + room > margin
+
+    return (
+        (dot(left, a - start) + dot(abs(left), start_room) > margin)
+        & (dot(left, end - a) + dot(abs(left), end_room) > margin)
+        & may_lie(a, 1)
+        & may_lie(b, -1)
+    )
 
-    def leftness(point: str, arc: str) -> str:
-        return " + ".join(f"{arc}normal.{i} * ({point}.{i} - {arc}start.{i})" for i in sphere.AXES)
 
-    return f"""{leftness("other_start", "")} < -{margin} and {leftness("other_end", "")} > {margin}
-        and {leftness("start", "other_")} > {margin} and {leftness("end", "other_")} < -{margin}"""
+def _swept(low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A box in space around all arcs with such ends. An arc bulges out beyond its chord."""
+    floor, ceiling = np.minimum(*np.hsplit(low, 2)), np.maximum(*np.hsplit(high, 2))
+    bulge = dot(ceiling - floor, ceiling - floor)[:, None] / 4 + 1e-15
+    return floor - bulge, ceiling + bulge

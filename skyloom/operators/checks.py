@@ -89,17 +89,19 @@ def broken_sequences(rows: DataFrame, groups: Sequence[str], seq: str) -> DataFr
     return summary.where("first_missing <= n_rows")
 
 
-def one_sided_keys(sides: Mapping[str, DataFrame], key: str) -> DataFrame:
+def one_sided_keys(
+    sides: Mapping[str, DataFrame], key: str, groups: Sequence[str] = ()
+) -> DataFrame:
     """The distinct non-null values of column `key` that are `only_in` one of the named sides."""
     tagged = union_all(
-        rows.where(f"{key} is not null").selectExpr(key, f"{number} as side")
+        rows.where(f"{key} is not null").selectExpr(*groups, key, f"{number} as side")
         for number, rows in enumerate(sides.values(), start=1)
     )
     return (
-        tagged.groupBy(key)
+        tagged.groupBy(*groups, key)
         .agg(*named(side="min(side)", other_side="max(side)"))
         .where("side = other_side")
-        .selectExpr(key, f"elt(side, {', '.join(map(literal, sides))}) as only_in")
+        .selectExpr(*groups, key, f"elt(side, {', '.join(map(literal, sides))}) as only_in")
     )
 
 

@@ -6,16 +6,14 @@ seams of the first (Liao, Lopez and Leutenegger, "High dimensional similarity se
 filling curves", 2001).
 """
 
-from collections.abc import Iterator
-from functools import partial, reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sphere import AXES
 from skyloom.functions.sql import named
-from skyloom.runtime import materialize, parallelism, ship_with_tasks
+from skyloom.operators.ordered import numbered
+from skyloom.runtime import materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -30,42 +28,39 @@ _SPREADING = (
     (4, 0x10C30C30C30C30C3),
     (2, 0x1249249249249249),
 )
-_WINDOW = 64
-_MIN_TASK_ROWS = 4096
+_RUN_POINTS = 64
+_RUNS_PER_BLOCK = 64
 
 
 def approximate_neighbours(points: DataFrame, k: int) -> DataFrame:
     """For each bigint `id` with a `position`, `k` near others: `rank`, `neighbour` and `gap`.
 
-    Gaps are true distances; only the choice of neighbours is approximate.
+    Gaps are true distances; only the choice of neighbours is approximate. It follows from the
+    points' places along the curves alone, however the work is divided.
     """
     points = materialize(points.select("id", "position.*"))
-    farthest = "max(greatest(abs(x), abs(y), abs(z)))"
-    n_points, extent = points.selectExpr("count(*)", farthest).first()
-    n_tasks = max(min(n_points // _MIN_TASK_ROWS, parallelism(points.sparkSession)), 1)
-    search = partial(_search_along_curve, k=k)
-
-    def along_curve(number: int) -> DataFrame:
-        return (
-            _with_curve_keys(points, extent or 1.0, number / _CURVES)
-            .repartitionByRange(n_tasks, "coarse", "fine", "id")
-            .sortWithinPartitions("coarse", "fine", "id")
-            .drop("coarse", "fine")
-            .mapInArrow(search, "id bigint, found array<struct<gap: double, neighbour: bigint>>")
-            .withColumnRenamed("found", f"found_{number}")
-        )
-
-    joined = reduce(lambda a, b: a.join(b, "id"), map(along_curve, range(_CURVES)))
-    best = f"slice(sort_array(array_distinct(concat({', '.join(joined.columns[1:])}))), 1, {k})"
-    return joined.selectExpr("id", f"posexplode({best}) as (place, found)").selectExpr(
-        "id", "place + 1 as rank", "found.neighbour", "found.gap"
+    (extent,) = points.selectExpr("max(greatest(abs(x), abs(y), abs(z)))").first()
+    copies = points.selectExpr("*", f"explode(sequence(0, {_CURVES - 1})) as curve")
+    keyed = _with_curve_keys(copies, extent or 1.0)
+    placed, _ = numbered(keyed, ["curve", "coarse", "fine", "id"])
+    # The first and the last run of a block are also copied to the block beside them.
+    blocks = f"sequence((run - 1) div {_RUNS_PER_BLOCK}, (run + 1) div {_RUNS_PER_BLOCK})"
+    return (
+        placed.selectExpr("curve", "place", "id", *AXES, f"place div {max(_RUN_POINTS, k)} as run")
+        .selectExpr("*", f"explode({blocks}) as block")
+        .groupBy("curve", "block")
+        .applyInArrow(lambda block: _search_block(k, block), "id long, gap double, neighbour long")
+        .groupBy("id")
+        .agg(*named(best=f"slice(sort_array(collect_set(struct(gap, neighbour))), 1, {k})"))
+        .selectExpr("id", "posexplode(best) as (place, found)")
+        .selectExpr("id", "place + 1 as rank", "found.neighbour", "found.gap")
     )
 
 
-def _with_curve_keys(points: DataFrame, extent: float, shift: float) -> DataFrame:
+def _with_curve_keys(points: DataFrame, extent: float) -> DataFrame:
     """Add Z-order keys of the first bits of each coordinate (`coarse`) and of the next (`fine`)."""
     keys = {"coarse": 2**_BITS_PER_KEY, "fine": 4**_BITS_PER_KEY}
-    fraction = f"({{}} / {extent * 2.001!r}d + {0.5 + shift!r}d) / 2"
+    fraction = f"({{}} / {extent * 2.001!r}d + 0.5d + curve / {_CURVES}) / 2"
     digits = {
         f"{key}_{axis}": f"floor({fraction.format(axis)} * {steps}) % {2**_BITS_PER_KEY}"
         for key, steps in keys.items()
@@ -80,35 +75,20 @@ def _with_curve_keys(points: DataFrame, extent: float, shift: float) -> DataFram
     )
 
 
-def _search_along_curve(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Compare each point of a sorted stream with those in a window before and after it."""
-    window = max(_WINDOW, k)
-    ids, xyz, done = np.empty(0, np.int64), np.empty((3, 0)), 0
-    for batch in batches:
-        ids = np.concatenate([ids, batch["id"].to_numpy()])
-        xyz = np.hstack([xyz, [batch[axis].to_numpy() for axis in AXES]])
-        ready = max(len(ids) - window, done)
-        yield from _nearest_in_windows(ids, xyz, range(done, ready), window, k)
-        spent = max(ready - window, 0)
-        ids, xyz, done = ids[spent:], xyz[:, spent:], ready - spent
-    yield from _nearest_in_windows(ids, xyz, range(done, len(ids)), window, k)
-
-
-def _nearest_in_windows(ids, xyz, rows: range, window: int, k: int) -> Iterator[pa.RecordBatch]:
-    k = min(k, len(ids) - 1)
-    if not rows or k < 1:
-        return
-    places, gaps = [], []
-    for first in rows[::window]:
-        own = np.arange(first, min(first + window, rows.stop))
-        start = max(first - window, 0)
-        squared = sum((axis[own, None] - axis[start : first + 2 * window]) ** 2 for axis in xyz)
+def _search_block(k: int, block: pa.Table) -> pa.Table:
+    """Compare the points of each of a block's runs with those of it and the runs beside it."""
+    block = block.sort_by("place")
+    ids, runs = block["id"].to_numpy(), block["run"].to_numpy()
+    xyz = [block[axis].to_numpy() for axis in AXES]
+    rows, others, gaps = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0)]
+    for run in np.unique(runs[runs // _RUNS_PER_BLOCK == block["block"][0].as_py()]):
+        start, first, last, stop = np.searchsorted(runs, run + np.arange(-1, 3))
+        own, n_found = np.arange(first, last), min(k, stop - start - 1)
+        squared = sum((axis[own, None] - axis[start:stop]) ** 2 for axis in xyz)
         squared[own - first, own - start] = np.inf
-        best = np.argpartition(squared, k - 1, axis=1)[:, :k]
-        places.append(best + start)
-        gaps.append(np.take_along_axis(squared, best, axis=1))
-    found = pa.StructArray.from_arrays(
-        [np.sqrt(np.vstack(gaps).ravel()), ids[np.vstack(places).ravel()]], ["gap", "neighbour"]
-    )
-    lists = pa.ListArray.from_arrays(np.arange(0, len(found) + 1, k, dtype=np.int32), found)
-    yield pa.record_batch({"id": ids[rows.start : rows.stop], "found": lists})
+        best = np.argpartition(squared, n_found, axis=1)[:, :n_found]
+        rows.append(own.repeat(n_found))
+        others.append(best.ravel() + start)
+        gaps.append(np.sqrt(np.take_along_axis(squared, best, axis=1)).ravel())
+    rows, others, gaps = map(np.concatenate, (rows, others, gaps))
+    return pa.table({"id": ids[rows], "gap": gaps, "neighbour": ids[others]})

@@ -1,19 +1,11 @@
-"""Connected components and minimum spanning forests of undirected links `a`, `b`.
-
-Both contract the graph with joins and aggregates, pass after pass. What remains once it is
-counted to be below `TASK_LINKS` is finished in memory, which saves the many nearly empty passes.
-"""
-
-from collections.abc import Sequence
+"""Connected components of undirected links `a`, `b`."""
 
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import named
 from skyloom.operators import graph_kernels
 from skyloom.operators.joins import lookup
-from skyloom.runtime import scratch_table, union_all
-
-TASK_LINKS = 500_000
+from skyloom.runtime import scratch_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -40,43 +32,3 @@ def connected_components(links: DataFrame) -> DataFrame:
             "node", "coalesce(final, component) as component"
         )
     return scratch_table(labels) if earlier else labels
-
-
-def spanning_forest(
-    links: DataFrame, keys: Sequence[str], task_links: int = TASK_LINKS
-) -> DataFrame:
-    """The links that form a minimum spanning forest by `length` (Borůvka's method).
-
-    `keys` name groups that share no node.
-    """
-    columns = [*keys, "a", "b", "length"]
-    # The ends change as the graph contracts; `link` remembers the original and orders ties.
-    links = scratch_table(
-        links.selectExpr(*columns, f"struct(length, a, b, {', '.join(keys)}) as link")
-    )
-    chosen = []
-    while not links.groupBy(*keys).count().where(f"count > {task_links}").isEmpty():
-        shortest = scratch_table(
-            links.selectExpr("explode(array(a, b)) as node", "struct(link, a, b) as way")
-            .groupBy("node")
-            .agg(*named(way="min(way)"))
-            .select("way.*")
-            .distinct()
-        )
-        chosen.append(shortest.select("link"))
-        links = scratch_table(
-            _contract(links, connected_components(shortest))
-            .groupBy(*keys, "a", "b")
-            .agg(*named(length="min(length)", link="min(link)"))
-        )
-    rest = links.groupBy(*keys).applyInArrow(graph_kernels.keep_forest, links.schema)
-    return union_all([*chosen, rest.select("link")]).select(*(f"link.{name}" for name in columns))
-
-
-def _contract(links: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends by their labels, the lower first, and drop links that become loops."""
-    for end in ("a", "b"):
-        links = lookup(links, labels.toDF(end, f"new_{end}"), [end], "inner").drop(end)
-    return links.where("new_a != new_b").selectExpr(
-        "least(new_a, new_b) as a", "greatest(new_a, new_b) as b", "* except (new_a, new_b)"
-    )

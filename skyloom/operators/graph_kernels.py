@@ -1,4 +1,4 @@
-"""The graph steps that run inside tasks, on inputs whose size the caller has checked."""
+"""The graph steps that run inside tasks, on a bounded portion of the links at a time."""
 
 from collections.abc import Iterator
 from itertools import batched
@@ -21,49 +21,6 @@ def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch({"node": nodes, "root": nodes.take(labels)})
 
 
-def keep_forest(links: pa.Table) -> pa.Table:
-    """The links `a`, `b` that form a minimum spanning forest by `length` (Borůvka)."""
-    links = links.sort_by([("length", "ascending"), ("a", "ascending"), ("b", "ascending")])
-    nodes, a, b = _number_nodes(links)
-    kept = np.zeros(len(links), bool)
-    while (between := np.flatnonzero(a != b)).size:
-        shortest = np.full(len(nodes), len(links))
-        np.minimum.at(shortest, a[between], between)
-        np.minimum.at(shortest, b[between], between)
-        chosen = shortest[shortest < len(links)]
-        kept[chosen] = True
-        labels = lowest_connected(len(nodes), a[chosen], b[chosen])
-        a, b = labels[a], labels[b]
-    return links.filter(kept)
-
-
-def span_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add `parents`: for each of a row's `points`, the place of the one that it is joined to.
-
-    Prim's method runs on all rows of a batch in step. The first point is the root, with place -1.
-    """
-    for batch in batches:
-        sizes = batch["points"].value_lengths().to_numpy()
-        positions = batch["points"].flatten().field("position")
-        vectors = np.column_stack([axis.to_numpy() for axis in positions.flatten()])
-        offsets = np.concatenate([[0], sizes.cumsum()])
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        newest, waiting = offsets[:-1].copy(), np.arange(len(row))
-        parents, gaps = np.full(len(row), -1, np.int32), np.full(len(row), np.inf)
-        while (waiting := waiting[waiting != newest[row[waiting]]]).size:
-            rows = row[waiting]
-            offered = np.square(vectors[waiting] - vectors[newest[rows]]).sum(axis=1)
-            closer = offered < gaps[waiting]
-            gaps[waiting[closer]] = offered[closer]
-            parents[waiting[closer]] = (newest - offsets[:-1])[rows[closer]]
-            least = np.full(len(sizes), np.inf)
-            np.minimum.at(least, rows, gaps[waiting])
-            nearest = waiting[gaps[waiting] == least[rows]]
-            newest[row[nearest]] = nearest
-        lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), parents)
-        yield batch.append_column("parents", lists)
-
-
 def _number_nodes(links: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct nodes in order, which may be structs, and both ends as places among them."""
     ends = pa.chunked_array(links["a"].chunks + links["b"].chunks).combine_chunks()

@@ -1,111 +1,90 @@
 """Exact neighbour searches on the sphere.
 
-Unit vectors are sorted into the cubes of a three-dimensional grid, which has no seam at RA 0 and
-no poles, and a search becomes an equi-join on the cube. Probes carry their vector in `position`
-and the points that are searched carry theirs in `other_position`.
+For a fixed radius, unit vectors are sorted into the cubes of a three-dimensional grid, which has
+no seam at RA 0 and no poles, and the search becomes an equi-join on the cube. The nearest points
+are sought in a box tree. Probes carry their vector in `position` and the points that are searched
+carry theirs in `other_position`.
 """
 
-import math
-from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named
+from skyloom.operators.box_pages import Page, matrix
+from skyloom.operators.box_tree import PAGE_ITEMS, box_tree, coordinates
 from skyloom.operators.joins import lookup
 from skyloom.operators.ordered import top_k
-from skyloom.runtime import materialize, scratch_table, union_all
+from skyloom.runtime import ship_with_tasks
 
-# Cubes eight times as wide as the reach: a probe visits two of them on average, and at most eight.
-_SIDE_PER_REACH = 8
-_TUNING_SAMPLE = 1024
-_SMALLEST_RADIUS_DEG = 1e-10
+ship_with_tasks(__name__)
 
+# A probe visits under five such cubes on average, which hold about eight times what it can reach.
+_SIDE_PER_REACH = 3
 
-def in_cubes_near(rows: DataFrame, vector: str, reaches: Sequence[str], side: str) -> DataFrame:
-    """Repeat each row for every `cube` that lies within a reach per axis of its vector."""
-    for axis, reach in zip(sphere.AXES, reaches):
-        low, high = (f"floor(({vector}.{axis} {sign} {reach}) / {side})" for sign in "-+")
-        rows = rows.selectExpr("*", f"explode(sequence({low}, {high})) as _{axis}")
-    return rows.selectExpr("* except (_x, _y, _z)", "xxhash64(_x, _y, _z) as cube")
 
-
-def pairs_in_reach(
-    probes: DataFrame, points: DataFrame, reach: float, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Every probe and point with equal `keys` whose straight-line distance is at most `reach`."""
+def pairs_in_reach(probes: DataFrame, points: DataFrame, reach: float) -> DataFrame:
+    """Every probe and point whose straight-line distance is at most `reach`."""
     side = f"{reach * _SIDE_PER_REACH!r}d"
     corner = ", ".join(f"floor(other_position.{axis} / {side})" for axis in sphere.AXES)
     cubes = points.selectExpr("*", f"xxhash64({corner}) as cube")
+    for axis in sphere.AXES:
+        low, high = (f"floor((position.{axis} {sign} {reach!r}d) / {side})" for sign in "-+")
+        probes = probes.selectExpr("*", f"explode(sequence({low}, {high})) as _{axis}")
     # Size estimates ignore the repetition of the probes, so a broadcast must not be chosen.
     return (
-        in_cubes_near(probes, "position", [f"{reach!r}d"] * 3, side)
-        .join(cubes.hint("merge"), ["cube", *keys])
+        probes.selectExpr("* except (_x, _y, _z)", "xxhash64(_x, _y, _z) as cube")
+        .join(cubes.hint("merge"), "cube")
         .where(f"{sphere.distance('position', 'other_position')} <= {reach!r}d")
         .drop("cube")
     )
 
 
-def pairs_within(
-    probes: DataFrame, points: DataFrame, degrees: float, keys: Sequence[str] = ()
-) -> DataFrame:
-    """Every probe and point with equal `keys` at most `degrees` apart, with their `sep_deg`."""
-    reach = sphere.chord(degrees) * (1 + 1e-9)
+def pairs_within(probes: DataFrame, points: DataFrame, degrees: float) -> DataFrame:
+    """Every probe and point at most `degrees` apart, with their `sep_deg`."""
     return (
-        pairs_in_reach(probes, points, reach, keys)
+        pairs_in_reach(probes, points, sphere.chord(degrees) * (1 + 1e-9))
         .selectExpr("*", f"{sphere.separation('position', 'other_position')} as sep_deg")
         .where(f"sep_deg <= {degrees!r}d")
     )
 
 
-def nearest(probes: DataFrame, points: DataFrame, point_id: str, k: int) -> DataFrame:
+def nearest(
+    probes: DataFrame, points: DataFrame, point_id: str, k: int, page_points: int = PAGE_ITEMS
+) -> DataFrame:
     """Each probe with its `k` nearest points, however far: `rank`, `point_id` and `sep_deg`.
 
-    The search starts at a radius that suits the most crowded part of the sky and widens only for
-    the probes that have not found enough, so a dense clump is never paired with itself.
+    A box of points is opened only if it comes nearer than `k` points that are already known, so a
+    probe beside a dense clump meets just the near edge of it.
     """
     # Of the points in one place, only the first k can ever be chosen.
     points = top_k(points, ["other_position"], [point_id], k, "rank")
-    points = materialize(points.select(point_id, "other_position"))
-    searching = probes.select("position").distinct()
-    radius = crowded_radius(points, "other_position", neighbours=6 * k)
-    answers = []
-    while True:
-        pairs = pairs_within(searching, points, radius)
-        best = (
-            top_k(pairs, ["position"], ["sep_deg", point_id], k, "rank")
-            .groupBy("position")
-            .agg(*named(found=f"collect_list(struct(rank, {point_id}, sep_deg))"))
-        )
-        if radius >= 180:
-            answers.append(best)
-            break
-        outcome = scratch_table(searching.join(best, "position", "left"))
-        answers.append(outcome.where(f"size(found) = {k}"))
-        searching = outcome.where(f"found is null or size(found) < {k}").select("position")
-        if searching.isEmpty():
-            break
-        radius *= 4
-    answered = lookup(probes, union_all(answers), ["position"], "inner")
+    tree = box_tree(points.select(point_id, "other_position"), ["other_position"], (), page_points)
+    found = tree.search(
+        probes.select("position").distinct().selectExpr("*", coordinates("position")),
+        partial(find_nearest, k),
+        returned=[point_id, "other_position"],
+    )
+    separation = sphere.separation("probe.position", "point.other_position")
+    pairs = found.selectExpr("probe.position", f"point.{point_id}", f"{separation} as sep_deg")
+    best = (
+        top_k(pairs, ["position"], ["sep_deg", point_id], k, "rank")
+        .groupBy("position")
+        .agg(*named(found=f"collect_list(struct(rank, {point_id}, sep_deg))"))
+    )
+    answered = lookup(probes, best, ["position"], "inner")
     return answered.selectExpr("* except (found)", "inline(found)")
 
 
-def crowded_radius(points: DataFrame, vector: str, neighbours: int) -> float:
-    """Roughly the radius in degrees within which the average point has so many neighbours.
+def find_nearest(k: int, page: Page, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
+    """The items of a page that may hold one of a probe's `k` nearest points."""
+    positions = matrix(probes["at"])
 
-    It only tunes a search and is estimated from the points with the lowest hashes, whose spread
-    also tells how many points there are.
-    """
-    hashed = points.selectExpr(f"xxhash64({vector}) as draw", f"{vector}.*")
-    sample = np.array(hashed.orderBy("draw").limit(_TUNING_SAMPLE).collect(), float).reshape(-1, 4)
-    if len(sample) <= neighbours:
-        return 180.0
-    n_points = len(sample) / (sample[-1, 0] / 2**64 + 0.5)
-    first, second = np.triu_indices(len(sample), 1)
-    chords = np.linalg.norm(sample[first, 1:] - sample[second, 1:], axis=1)
-    wanted = len(chords) * neighbours / n_points
-    # Below what the sample can resolve, the number of pairs is taken to shrink with the area.
-    place = min(max(int(wanted), 16), len(chords) - 1)
-    length = np.partition(chords, place)[place] * math.sqrt(wanted / (place + 1))
-    return max(math.degrees(2 * math.asin(min(length / 2, 1))), _SMALLEST_RADIUS_DEG)
+    def chords(depth: int, probe: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = positions.take(probe, 0)
+        return page.distances(depth, nodes, at)[0], page.sample_distances(depth, nodes, at)
+
+    return page.cheapest(np.arange(len(probes)), chords, k)

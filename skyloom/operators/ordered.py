@@ -2,10 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named, struct
+from skyloom.runtime import scratch_table
 
 BLOCK_ROWS = 65_536
 
@@ -67,6 +70,21 @@ def with_running(
     return joined.selectExpr("*", *combined).drop("_block", *totals)
 
 
+def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """All rows with their `place` in the `order`, from 0, and their number.
+
+    Each partition of the sort counts its own rows, and only those counts are collected.
+    """
+    ordered = scratch_table(rows.sort(*order).withColumn("place", F.monotonically_increasing_id()))
+    # Such an id is the partition's number, followed by 33 bits for the row's number within it.
+    partition, within = F.shiftright("place", 33).cast("int"), F.col("place") % 2**33
+    sizes = dict(ordered.groupBy(partition).count().collect())
+    counts = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    *before, total = accumulate(counts, initial=0)
+    starts = F.expr(f"array({', '.join(f'{n}L' for n in before)})")
+    return ordered.withColumn("place", starts[partition] + within), total
+
+
 def top_k(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], k: int, rank: str
 ) -> DataFrame:

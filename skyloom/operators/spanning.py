@@ -1,148 +1,95 @@
-"""Exact minimum spanning trees of groups of points on the sphere, of any size."""
+"""Exact minimum spanning trees of groups of points on the sphere, of any size.
+
+In each pass, every piece of a tree takes its shortest link to another piece of its group, which
+at least halves their number (Borůvka's method). A box tree finds those links, and a box that
+holds only the piece's own points stays shut.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named, struct
-from skyloom.operators import graph_kernels
-from skyloom.operators.graph import connected_components, spanning_forest
-from skyloom.operators.joins import lookup, matched, unmatched
-from skyloom.operators.neighbours import crowded_radius, pairs_within
-from skyloom.runtime import materialize, scratch_table
-
-TASK_POINTS = 4096
+from skyloom.operators.box_pages import Page, matrix, norm
+from skyloom.operators.box_tree import GROUP_GAP, PAGE_ITEMS, BoxTree, box_tree
+from skyloom.operators.graph import connected_components
+from skyloom.operators.joins import lookup, matched
+from skyloom.runtime import scratch_table, ship_with_tasks, union_all
 
-# Two points in the same sector of a third are nearer each other than the farther is to the third.
-_SECTORS = 7
+ship_with_tasks(__name__)
 
 
 def spanning_trees(
-    points: DataFrame, keys: Sequence[str], task_points: int = TASK_POINTS
+    points: DataFrame, keys: Sequence[str], page_points: int = PAGE_ITEMS
 ) -> DataFrame:
     """The links `a`, `b` and `length` in degrees of each group's minimum spanning tree.
 
-    `points` has a unique `id` and a unit vector `position`. A group of at most `task_points` is
-    solved inside a task, a larger one by joins across the cluster.
+    `points` has a unique `id` and a unit vector `position`.
     """
-    points = materialize(points.select(*keys, "id", "position"))
-    large = points.groupBy(*keys).count().where(f"count > {task_points}")
-    if large.isEmpty():
-        return _solve_in_tasks(points, keys)
-    return _solve_in_tasks(unmatched(points, large, keys), keys).unionByName(
-        _solve_by_joins(matched(points, large, keys), keys)
-    )
-
-
-def _solve_in_tasks(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    groups = points.groupBy(*keys).agg(
-        *named(points="sort_array(collect_list(struct(id, position)))")
-    )
-    schema = groups.selectExpr("*", "cast(null as array<int>) as parents").schema
-    return (
-        groups.mapInArrow(graph_kernels.span_groups, schema)
-        .selectExpr("*", "posexplode(parents) as (place, parent)")
-        .where("parent >= 0")
-        .selectExpr(*keys, "points[parent] as a", "points[place] as b")
-        .selectExpr(
-            *keys,
-            "a.id as a",
-            "b.id as b",
-            f"{sphere.separation('a.position', 'b.position')} as length",
+    # The points of one spot are tied to one of them, which stands for all.
+    spot = struct(**{axis: f"rint(position.{axis} * 1e13)" for axis in sphere.AXES})
+    points = scratch_table(points.selectExpr(*keys, "id", "position", f"{spot} as spot"))
+    sites = points.groupBy(*keys, "spot").agg(*named(id="min(id)", position="min_by(position, id)"))
+    ties = lookup(points, sites.selectExpr(*keys, "spot", "id as a"), [*keys, "spot"], "inner")
+    links = [ties.where("a != id").selectExpr(*keys, "a", "id as b", "0d as length")]
+
+    tree = box_tree(sites.drop("spot"), ["position"], keys, page_points)
+    pieces = tree.points.selectExpr("*", "place as piece")
+    while not pieces.isEmpty():
+        shortest = scratch_table(_shortest_links(tree, pieces, keys))
+        length = sphere.separation("a.position", "b.position")
+        links.append(shortest.selectExpr(*keys, "a.id as a", "b.id as b", f"{length} as length"))
+        merged = connected_components(shortest.selectExpr("a.piece as a", "b.piece as b"))
+        merged = merged.toDF("piece", "merged")
+        unfinished = (
+            shortest.select(*keys, "a.piece")
+            .join(merged, "piece")
+            .groupBy(*keys)
+            .agg(*named(in_pieces="min(merged) < max(merged)"))
+            .where("in_pieces")
         )
+        pieces = lookup(matched(pieces, unfinished, keys), merged, ["piece"], "inner")
+        pieces = scratch_table(pieces.drop("piece").withColumnRenamed("merged", "piece"))
+    return union_all(links)
+
+
+def _shortest_links(tree: BoxTree, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each piece's shortest link `a`, `b` to another. Places break ties, so no cycle can form."""
+    end = ["place", "piece", "id", "position"]
+    points = pieces.selectExpr("*", "piece as first_piece", "piece as last_piece")
+    found = replace(tree, points=points).search(
+        pieces.selectExpr(*keys, "at", "piece", f"struct({', '.join(end)}) as end"),
+        _find_other_pieces,
+        returned=end,
+        summaries={"first_piece": "min", "last_piece": "max"},
+        extra="chord double",
     )
-
-
-def _solve_by_joins(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Tie the points of each place to one of them, and span the distinct places."""
-    place = struct(**{axis: f"rint(position.{axis} * 1e13)" for axis in sphere.AXES})
-    points = points.selectExpr("*", f"{place} as place")
-    sites = scratch_table(
-        points.groupBy(*keys, "place").agg(*named(id="min(id)", position="min_by(position, id)"))
-    )
-    ties = (
-        lookup(points, sites.selectExpr(*keys, "place", "id as a"), [*keys, "place"], "inner")
-        .where("a != id")
-        .selectExpr(*keys, "a", "id as b", "0d as length")
-    )
-    return ties.unionByName(_span_sites(sites.drop("place"), keys))
-
-
-def _span_sites(sites: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Grow the trees from each site's nearest neighbour in every sector (Yao, 1982).
-
-    Those few links are known to hold the tree. They are sought within a growing radius; a site
-    retires once all its sectors are filled, and a group once its tree is whole.
-    """
-    sizes = sites.groupBy(*keys).agg(*named(n_links="count(*) - 1"))
-    radius = crowded_radius(sites, "position", neighbours=3 * _SECTORS)
-    active = seekers = sites.selectExpr("*", "0 as filled")
-    forest = None
-    while True:
-        found = scratch_table(_nearest_in_open_sectors(seekers, active, keys, radius))
-        links = found.selectExpr(
-            *keys, "least(id, other_id) as a", "greatest(id, other_id) as b", "sep_deg as length"
-        )
-        links = links if forest is None else links.unionByName(forest)
-        forest = scratch_table(spanning_forest(links.distinct(), keys))
-        if radius >= 180:
-            return forest
-        grown = forest.groupBy(*keys).count()
-        unfinished = sizes.join(grown, list(keys), "left").where("coalesce(count, 0) < n_links")
-        seen = found.groupBy("id").agg(*named(seen="bit_or(shiftleft(1, sector))"))
-        active = scratch_table(
-            matched(active, unfinished, keys)
-            .join(seen, "id", "left")
-            .selectExpr(
-                *sites.columns,
-                "filled > 0 and seen is null as is_stalled",
-                "filled | coalesce(seen, 0) as filled",
-            )
-            .where(f"filled != {2**_SECTORS - 1}")
-        )
-        n_active, n_stalled = active.selectExpr("count(*)", "count_if(is_stalled)").first()
-        if n_active == 0:
-            return forest
-        seekers = _seekers(active, forest, keys) if 2 * n_stalled > n_active else active
-        radius *= 3
-
-
-def _nearest_in_open_sectors(
-    seekers: DataFrame, sites: DataFrame, keys: Sequence[str], radius: float
-) -> DataFrame:
-    others = sites.selectExpr(*keys, "id as other_id", "position as other_position")
+    link = struct(chord="chord", a="least(probe.end, point)", b="greatest(probe.end, point)")
     return (
-        pairs_within(seekers, others, radius, keys)
-        .selectExpr("*", f"{_sector()} as sector")
-        .where("id != other_id and getbit(filled, sector) = 0")
-        .groupBy(*keys, "id", "sector")
-        .agg(*named(best="min(struct(sep_deg, other_id))"))
-        .select(*keys, "id", "sector", "best.*")
+        found.groupBy(*(f"probe.{key}" for key in keys), "probe.piece")
+        .agg(*named(link=f"min({link})"))
+        .select(*keys, "link.a", "link.b")
+        .distinct()
     )
 
 
-def _seekers(active: DataFrame, forest: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The sites that must go on searching when most fill no more sectors, as along a line.
-
-    A missing link is found from either end, so a group's largest piece can wait to be found.
-    """
-    pieces = active.join(connected_components(forest).toDF("id", "piece"), "id", "left")
-    largest = (
-        pieces.where("piece is not null")
-        .groupBy(*keys, "piece")
-        .count()
-        .groupBy(*keys)
-        .agg(*named(largest="max(struct(count, piece)).piece"))
-    )
-    return lookup(pieces, largest, keys).where("(is_stalled and piece = largest) is not true")
+def _find_other_pieces(page: Page, probes: pa.RecordBatch) -> dict[str, np.ndarray]:
+    positions, pieces = matrix(probes["at"]), probes["piece"].to_numpy()
+    firsts = page.rolled_up(np.minimum, page.items["first_piece"].to_numpy())
+    lasts = page.rolled_up(np.maximum, page.items["last_piece"].to_numpy())
 
+    def chords(depth: int, probe: np.ndarray, nodes: np.ndarray) -> list[np.ndarray]:
+        at, own = positions.take(probe, 0), pieces[probe]
+        first, last = firsts[depth][nodes], lasts[depth][nodes]
+        nearest, farthest = page.distances(depth, nodes, at)
+        foreign = (own < first) | (own > last)
+        sure = np.where(foreign, page.sample_distances(depth, nodes, at), farthest)
+        useful = (foreign | (first < last)) & (nearest < GROUP_GAP)
+        return [np.where(useful, chord, np.inf) for chord in (nearest, sure)]
 
-def _sector() -> str:
-    """The sector of the compass at `position` in which `other_position` lies."""
-    step = {axis: f"(other_position.{axis} - position.{axis})" for axis in sphere.AXES}
-    ra = "atan2(position.y, position.x)"
-    east = f"cos({ra}) * {step['y']} - sin({ra}) * {step['x']}"
-    north = f"""hypot(position.x, position.y) * {step["z"]}
-        - position.z * (cos({ra}) * {step["x"]} + sin({ra}) * {step["y"]})"""
-    return f"cast(pmod(floor(atan2({north}, {east}) / (2 * pi()) * {_SECTORS}), {_SECTORS}) as int)"
+    found = page.cheapest(pieces, chords, 1)
+    return found | {"chord": norm(positions[found["probe"]] - page.samples[found["item"]])}

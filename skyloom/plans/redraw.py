@@ -1,11 +1,4 @@
-"""Proposals for untangling strokes that cross themselves.
-
-Where two edges of a stroke cross, drawing the part between them backwards removes the crossing
-(a 2-opt move). The move swaps just those two edges for shorter ones, so it cannot go on forever,
-and the stroke keeps its stars, its first and last point and all its other edges.
-"""
-
-from collections.abc import Iterator
+"""Proposals for untangling strokes that cross themselves."""
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named, struct
-from skyloom.operators.arcs import COLLINEAR_TOLERANCE
-from skyloom.operators.joins import lookup, matched, unmatched
+from skyloom.operators.joins import flag_matches, lookup, matched
 from skyloom.operators.ordered import collected
+from skyloom.operators.untangling import untangle
 from skyloom.plans import figures
 from skyloom.plans.figures import FIGURE_STAR, STROKE
-from skyloom.runtime import materialize, ship_with_tasks
+from skyloom.runtime import materialize, parallelism, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,109 +19,120 @@ ship_with_tasks(__name__)
 def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
     """One proposal for each self-crossing stroke, with the numbers that a curator would weigh.
 
-    Those are the edges kept, and the length and the crossings, both with itself and with the
-    figure's other strokes, before and after. Crossings are counted afresh on the redrawn figure.
+    A proposal keeps the stroke's stars, its ends and as many of its edges as could be found. The
+    crossings "after" are counted afresh, with this proposal alone taken. `may_worsen_figure` says
+    that it can add more crossings than it removes, alone or beside other proposals: taking any
+    of the unflagged ones never raises a figure's crossings.
     """
     old_edges = materialize(figures.edges(points, members))
-    old_crossings = materialize(_by_stroke(figures.crossings(old_edges)))
-    proposals = materialize(_propose(points, members, old_crossings))
-
-    new_edges = _redrawn_edges(proposals)
-    untouched = unmatched(matched(old_edges, proposals, ["constellation"]), proposals, STROKE)
-    redrawn = untouched.unionByName(new_edges, allowMissingColumns=True)
-    new_crossings = _by_stroke(figures.crossings(redrawn))
-
-    def measures(edges: DataFrame, crossings: DataFrame, when: str) -> DataFrame:
-        facts = edges.select(*STROKE, "length_deg").unionByName(crossings, allowMissingColumns=True)
-        totals = {
-            f"self_crossings_{when}": "count_if(is_own) div 2",
-            f"other_crossings_{when}": "count_if(not is_own)",
-            f"length_{when}_deg": "sum(length_deg)",
-        }
-        return facts.groupBy(*STROKE).agg(*named(**totals))
+    own_crossings = figures.crossings(old_edges).where("stroke_a = stroke_b")
+    tangled = materialize(own_crossings.selectExpr("constellation", "stroke_a as stroke_seq"))
+    proposals = materialize(_propose(points, members, tangled))
 
+    # Each proposal joins its figure as one more stroke, numbered as the negative of the old one.
+    edges = matched(old_edges, proposals, ["constellation"]).unionByName(
+        _redrawn_edges(proposals), allowMissingColumns=True
+    )
+    lengths = (
+        edges.withColumnRenamed("stroke_seq", "own")
+        .selectExpr("*", "abs(own) as stroke_seq")
+        .groupBy(*STROKE)
+        .agg(
+            *named(
+                length_before_deg="sum(length_deg) filter (where own > 0)",
+                length_after_deg="sum(length_deg) filter (where own < 0)",
+            )
+        )
+    )
     return (
-        proposals.join(measures(old_edges, old_crossings, "before"), STROKE)
-        .join(measures(new_edges, new_crossings, "after"), STROKE)
+        proposals.join(_crossing_counts(figures.crossings(edges)), STROKE)
+        .join(lengths, STROKE)
         .selectExpr(
             *STROKE,
             "stroke",
             "array_join(old_seqs, '-', '?') as old_walk",
             "array_join(transform(new_order, place -> old_seqs[place]), '-', '?') as new_walk",
             "size(old_seqs) - 1 as n_edges",
-            "size(filter(new_order, (place, i) -> abs(place - get(new_order, i + 1)) = 1))"
-            " as n_edges_kept",
+            "n_edges_kept",
             "self_crossings_before", "self_crossings_after",
             "other_crossings_before", "other_crossings_after",
             "length_before_deg", "length_after_deg",
+            "most_added > self_crossings_before - self_crossings_after as may_worsen_figure",
         )
     )
 
 
-def _by_stroke(crossings: DataFrame) -> DataFrame:
-    """Each crossing once from the side of either edge."""
-    return crossings.selectExpr(
-        "constellation",
-        "stroke_a = stroke_b as is_own",
-        "stack(2, stroke_a, edge_a, stroke_b, edge_b) as (stroke_seq, edge_no)",
+def _crossing_counts(crossings: DataFrame) -> DataFrame:
+    """Per stroke, its crossings before and after, and the most that its proposal can add."""
+    by_rival = (
+        crossings.selectExpr(
+            "constellation", "stack(2, stroke_a, stroke_b, stroke_b, stroke_a) as (own, other)"
+        )
+        .selectExpr("*", "abs(own) as stroke_seq", "abs(other) as rival")
+        .groupBy(*STROKE, "rival")
+        .agg(
+            *named(
+                old_old="count_if(own > 0 and other > 0)",
+                new_old="count_if(own < 0 and other > 0)",
+                old_new="count_if(own > 0 and other < 0)",
+                new_new="count_if(own < 0 and other < 0)",
+            )
+        )
+    )
+    itself, others = "sum(if(rival = stroke_seq, {}, 0))", "sum(if(rival = stroke_seq, 0, {}))"
+    return by_rival.groupBy(*STROKE).agg(
+        *named(
+            self_crossings_before=itself.format("old_old div 2"),
+            self_crossings_after=itself.format("new_new div 2"),
+            other_crossings_before=others.format("old_old"),
+            other_crossings_after=others.format("new_old"),
+            most_added=others.format("greatest(new_old - old_old, new_new - old_new)"),
+        )
     )
 
 
-def _propose(points: DataFrame, members: DataFrame, crossings: DataFrame) -> DataFrame:
-    """The tangled strokes, each gathered as it was in its document, with a `new_order`."""
-    tangled = crossings.where("is_own").groupBy(*STROKE).agg(*named(crossed="collect_set(edge_no)"))
-    located = lookup(matched(points, tangled, STROKE), figures.figure_stars(members), FIGURE_STAR)
+def _propose(points: DataFrame, members: DataFrame, tangled: DataFrame) -> DataFrame:
+    """The tangled strokes with a `new_order`. A task gets a figure as it was in its document."""
+    concerned = matched(points, tangled, ["constellation"])
     lists = named(
         old_seqs=collected("seq", ["point_order"]),
         positions=collected(sphere.unit_vector("ra", "dec"), ["point_order"]),
     )
-    strokes = located.groupBy(*STROKE, "stroke").agg(*lists).join(tangled, STROKE)
-    schema = strokes.selectExpr("*", "cast(null as array<int>) as new_order").schema
-    return strokes.mapInArrow(_untangle_strokes, schema)
+    located = lookup(concerned, figures.figure_stars(members), FIGURE_STAR)
+    strokes = located.groupBy(*STROKE, "stroke").agg(*lists)
+    strokes = flag_matches(strokes, tangled, STROKE, "tangled")
+    added = ("cast(null as array<int>) as new_order", "0 as n_edges_kept")
+    return (
+        strokes.repartition(parallelism(points.sparkSession), "constellation")
+        .groupBy("constellation")
+        .applyInArrow(_untangle_figure, strokes.selectExpr("*", *added).schema)
+    )
 
 
 def _redrawn_edges(proposals: DataFrame) -> DataFrame:
     edge = struct(edge_no="i", start="positions[new_order[i - 1]]", end="positions[new_order[i]]")
     edges = proposals.selectExpr(
-        *STROKE, f"inline(transform(sequence(1, size(new_order) - 1), i -> {edge}))"
+        "constellation",
+        "-stroke_seq as stroke_seq",
+        f"inline(transform(sequence(1, size(new_order) - 1), i -> {edge}))",
     )
     return edges.selectExpr("*", f"{sphere.separation('start', 'end')} as length_deg")
 
 
-def _untangle_strokes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        orders = [
-            _untangle(np.array([list(p.values()) for p in row["positions"]], float), row["crossed"])
-            for row in batch.select(["positions", "crossed"]).to_pylist()
-        ]
-        yield batch.append_column("new_order", pa.array(orders, pa.list_(pa.int32())))
-
-
-def _untangle(vectors: np.ndarray, crossed_edges: list[int]) -> list[int]:
-    """A crossing-free order of the points. Points without a position (NaN) cross nothing.
-
-    Only edges that are known to cross, or that a move has made, are ever tested.
-    """
-    order = np.arange(len(vectors))
-    suspect = np.zeros(len(vectors) - 1, bool)
-    suspect[np.array(crossed_edges) - 1] = True
-    while suspect.any():
-        edge, walk = suspect.argmax(), vectors[order]
-        a, b, c, d = walk[edge], walk[edge + 1], walk[:-1], walk[1:]
-        margin = COLLINEAR_TOLERANCE * (np.linalg.norm(b - a) + np.linalg.norm(d - c, axis=1))
-        ours, theirs = np.cross(a, b - a), np.cross(c, d - c)
-        sides = np.array([(a - c) @ ours, (d - a) @ ours, _dot(a - c, theirs), _dot(c - b, theirs)])
-        rivals = np.flatnonzero((sides > margin).all(axis=0) | (sides < -margin).all(axis=0))
-        if not rivals.size:
-            suspect[edge] = False
-            continue
-        # The smallest loop is undone first, as that disturbs the drawing least.
-        first, last = sorted((edge, rivals[np.abs(rivals - edge).argmin()]))
-        order[first + 1 : last + 1] = order[last:first:-1]
-        suspect[first + 1 : last] = suspect[last - 1 : first : -1]
-        suspect[[first, last]] = True
-    return order.tolist()
-
-
-def _dot(u: np.ndarray, v: np.ndarray) -> np.ndarray:
-    return (u * v).sum(axis=1)
+def _untangle_figure(strokes: pa.Table) -> pa.Table:
+    rows = strokes.to_pylist()
+    walks = [np.array([list(point.values()) for point in row["positions"]], float) for row in rows]
+    arcs = np.vstack([np.hstack([walk[:-1], walk[1:]]) for walk in walks])
+    owner = np.repeat(range(len(walks)), [len(walk) - 1 for walk in walks])
+    orders, n_kept = zip(
+        *(
+            untangle(row["old_seqs"], walks[number], arcs[owner != number])
+            for number, row in enumerate(rows)
+            if row["tangled"]
+        )
+    )
+    return (
+        strokes.filter(strokes["tangled"])
+        .append_column("new_order", pa.array(orders, pa.list_(pa.int32())))
+        .append_column("n_edges_kept", pa.array(n_kept, pa.int32()))
+    )

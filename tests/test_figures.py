@@ -1,8 +1,10 @@
 """Crossings, redrawing, pieces and spanning strokes of the figures."""
 
+import math
 import random
-from itertools import pairwise
+from itertools import combinations, pairwise, permutations, product
 
+import numpy as np
 import pytest
 
 from skyloom.plans import figures, redraw
@@ -92,7 +94,40 @@ def test_redrawn_strokes_keep_their_stars_and_ends_and_lose_their_crossings(spar
         old, new = row.old_walk.split("-"), row.new_walk.split("-")
         assert sorted(old) == sorted(new) and (old[0], old[-1]) == (new[0], new[-1])
         assert row.self_crossings_before > 0 == row.self_crossings_after
-        assert row.length_after_deg < row.length_before_deg
+
+
+def n_crossings(vectors, *walks: list[int]) -> int:
+    """The crossings among the edges of walks through stars that lie in one half of the sky."""
+
+    def parts(line: tuple, ends: tuple) -> bool:
+        return math.prod(np.linalg.det(vectors[np.array([*line, end]) - 1]) for end in ends) < 0
+
+    edges = [edge for walk in walks for edge in pairwise(walk)]
+    apart = ((e, f) for e, f in combinations(edges, 2) if len({*e, *f}) == 4)
+    return sum(parts(e, f) and parts(f, e) for e, f in apart)
+
+
+def test_proposals_keep_the_most_edges_and_unflagged_ones_never_add_crossings(spark):
+    draw, shapes = random.Random(5), {}
+    for number in range(30):
+        stars = [(draw.uniform(0, 20), draw.uniform(0, 20)) for _ in range(16)]
+        shapes[str(number)] = stars, [draw.sample(range(1, 17), n) for n in (7, 5, 4, 2, 2)]
+    proposals = redraw.redraw_crossed_strokes(*drawings(spark, shapes)).collect()
+    assert 0 < sum(row.may_worsen_figure for row in proposals) < len(proposals) / 2
+
+    for code, (stars, walks) in shapes.items():
+        vectors, choices = unit_vectors(*zip(*stars)), [[walk] for walk in walks]
+        for row in (row for row in proposals if row.constellation == code):
+            old, new = walks[row.stroke_seq - 1], list(map(int, row.new_walk.split("-")))
+            drawn = {*pairwise(old), *pairwise(old[::-1])}
+            orders = [[old[0], *inner, old[-1]] for inner in permutations(old[1:-1])]
+            ranked = sorted(((len(drawn & {*pairwise(o)}), o) for o in orders), reverse=True)
+            best = next(n_kept for n_kept, order in ranked if not n_crossings(vectors, order))
+            assert row.n_edges_kept == len(drawn & {*pairwise(new)}) == best
+            if not row.may_worsen_figure:
+                choices[row.stroke_seq - 1].append(new)
+        before = n_crossings(vectors, *walks)
+        assert all(n_crossings(vectors, *taken) <= before for taken in product(*choices))
 
 
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])

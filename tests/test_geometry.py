@@ -1,15 +1,18 @@
 """The searches on the sphere, against comparisons of everything with everything."""
 
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from skyloom.functions import sphere
-from skyloom.operators.arcs import crossing_arcs
+from skyloom.operators.arcs import crossing_arcs, find_crossings
+from skyloom.operators.box_pages import Page, curve_keys
 from skyloom.operators.chains import chain_groups
-from skyloom.operators.cone_counting import count_in_cones
-from skyloom.operators.cone_ranking import top_in_cones
+from skyloom.operators.cones import count_in_cones, top_in_cones
 from skyloom.operators.curves import approximate_neighbours
-from skyloom.operators.neighbours import nearest, pairs_within
+from skyloom.operators.neighbours import find_nearest, nearest, pairs_within
 from skyloom.operators.spanning import spanning_trees
 from tests.support import (
     angles,
@@ -22,6 +25,9 @@ from tests.support import (
     unit_vectors,
 )
 
+# Small pages give the few points of a test as deep a tree as a whole catalogue has.
+PAGE_SIZES = pytest.mark.parametrize("pages", [(), (30,)], ids=["default pages", "small pages"])
+
 
 def clumpy_sky(seed: int, n: int) -> np.ndarray:
     """Positions all over the sky, at both poles, across RA 0, in a tight clump and in one spot."""
@@ -58,7 +64,43 @@ def test_pairs_within(spark, degrees):
     assert_same_rows(found.select("id", "other", "sep_deg"), expected)
 
 
-@pytest.mark.parametrize("points", [clumpy_sky(2, 200), clumpy_sky(2, 1)[:2], np.empty((0, 2))])
+def boxes_per_probe(visit, points: np.ndarray, probes: np.ndarray) -> float:
+    """How many boxes and single points a search tests on average, in one tree of all points."""
+    tested = []
+
+    class CountingPage(Page):
+        def descend(self, n_probes, opens):
+            def counting(depth, probes, nodes):
+                tested.append(len(nodes))
+                return opens(depth, probes, nodes)
+
+            return super().descend(n_probes, counting)
+
+    (keyed,) = curve_keys([pa.record_batch({"at": list(points)})])
+    at = keyed.sort_by("curve")["at"]
+    page = CountingPage(pa.record_batch({"low": at, "high": at, "sample": at}))
+    for some in np.array_split(probes, 20):
+        visit(page, pa.record_batch({"at": list(some)}))
+    return sum(tested) / len(probes)
+
+
+def test_probes_beside_a_clump_meet_only_its_edge(spark):
+    draw = np.random.default_rng(12)
+    stars, probes = draw.normal((100, 0), 0.1, (40_000, 2)), draw.normal((103, 0), 0.3, (400, 2))
+    star_vectors, probe_vectors = unit_vectors(*stars.T), unit_vectors(*probes.T)
+    assert boxes_per_probe(partial(find_nearest, 3), star_vectors, probe_vectors) < 300
+
+    others = points_frame(spark, stars, "other", "other_position")
+    expected = [
+        (i, rank, j)
+        for i, at in enumerate(probe_vectors)
+        for rank, j in enumerate(np.argsort(-star_vectors @ at)[:3].tolist(), start=1)
+    ]
+    found = nearest(points_frame(spark, probes), others, "other", 3)
+    assert_same_rows(found.select("id", "rank", "other"), expected)
+
+
+@pytest.mark.parametrize("points", [clumpy_sky(2, 900), clumpy_sky(2, 1)[:2], np.empty((0, 2))])
 def test_nearest_however_far(spark, points):
     probes = clumpy_sky(1, 30)
     found = nearest(
@@ -95,14 +137,23 @@ def cone_case(spark):
     return cones, points, np.array(magnitudes), all_angles(centres, stars) <= radii[:, None]
 
 
-def test_count_in_cones(cone_case):
+@PAGE_SIZES
+def test_count_in_cones(cone_case, pages):
     cones, points, magnitudes, inside = cone_case
-    found = count_in_cones(cones, "cone", points, {"n": "true", "n_bright": "mag < 9"})
+    found = count_in_cones(cones, "cone", points, {"n": "true", "n_bright": "mag < 9"}, *pages)
     counts = zip(inside.sum(axis=1).tolist(), (inside & (magnitudes < 9)).sum(axis=1).tolist())
     assert_same_rows(found, [(i, *pair) for i, pair in enumerate(counts)])
 
 
-def test_top_in_cones(cone_case):
+def test_cones_in_an_empty_sky(cone_case):
+    cones, points = cone_case[0], cone_case[1].limit(0)
+    counts = count_in_cones(cones, "cone", points, {"n": "true"})
+    assert_same_rows(counts, cones.selectExpr("cone", "0"))
+    assert top_in_cones(cones, "cone", points, ["id"], 5).isEmpty()
+
+
+@PAGE_SIZES
+def test_top_in_cones(cone_case, pages):
     cones, points, magnitudes, inside = cone_case
     order = magnitudes.argsort(stable=True)
     expected = [
@@ -110,7 +161,7 @@ def test_top_in_cones(cone_case):
         for cone, row in enumerate(inside)
         for rank, star in enumerate(order[row[order]][:5].tolist(), start=1)
     ]
-    found = top_in_cones(cones, "cone", points, ["mag", "id"], 5)
+    found = top_in_cones(cones, "cone", points, ["mag", "id"], 5, *pages)
     assert_same_rows(found.select("cone", "rank", "id"), expected)
 
 
@@ -130,8 +181,29 @@ def test_chains_in_clumps_and_between_clumps_that_nearly_touch(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(linked)))
 
 
-@pytest.mark.parametrize("many", [10_000, 5], ids=["no hubs", "hubs"])
-def test_crossing_arcs_of_all_lengths(spark, many):
+def crowded_arcs(shape: str, n: int) -> np.ndarray:
+    """Arcs that do not cross, and one long arc elsewhere for every twenty of them."""
+    along, far = np.linspace(0, 0.2, n), np.linspace(100, 200, n // 20)
+    turn = np.linspace(0, 2 * np.pi, n, endpoint=False)
+    starts, ends = {
+        "parallel": ((30 + along, 40 + 0 * along), (30.1 + along, 40.1 + 0 * along)),
+        "fan": ((30 + 0 * turn, 40 + 0 * turn), (30 + np.cos(turn), 40 + np.sin(turn))),
+        "in line": ((30 + 0 * along, 40 + along), (30 + 0 * along, 40 + along + 0.2 / n)),
+    }[shape]
+    long = np.hstack([unit_vectors(far, far * 0 - 40), unit_vectors(far, far * 0 + 40)])
+    return np.vstack([np.hstack([unit_vectors(*starts), unit_vectors(*ends)]), long])
+
+
+@pytest.mark.parametrize("shape", ["parallel", "fan", "in line"])
+def test_crowded_arcs_are_not_compared_pair_by_pair(shape):
+    few, many = (
+        boxes_per_probe(find_crossings, *[crowded_arcs(shape, n)] * 2) for n in (4000, 16_000)
+    )
+    assert many < 150 and many < 1.5 * few
+
+
+@PAGE_SIZES
+def test_crossing_arcs_of_all_lengths(spark, pages):
     draw = np.random.default_rng(10)
     vectors = unit_vectors(*np.unique(clumpy_sky(11, 30), axis=0).T)
     ends = draw.integers(0, len(vectors), (240, 2))
@@ -150,11 +222,11 @@ def test_crossing_arcs_of_all_lengths(spark, many):
     vector = "struct<x: double, y: double, z: double>"
     rows = [(1, i, tuple(start), tuple(end)) for i, (start, end) in enumerate(zip(a, b))]
     arcs = frame(spark, f"grp int, arc int, start {vector}, end {vector}", rows)
-    assert_same_rows(crossing_arcs(arcs, ["grp"], many).drop("grp"), expected)
+    assert_same_rows(crossing_arcs(arcs, ["grp"], *pages).drop("grp"), expected)
 
 
-@pytest.mark.parametrize("task_points", [10_000, 20])
-def test_spanning_trees(spark, task_points):
+@PAGE_SIZES
+def test_spanning_trees(spark, pages):
     draw = np.random.default_rng(8)
     groups = [
         np.vstack([draw.normal((0, 80), 3, (300, 2)), draw.normal((40, 70), 2, (60, 2))]),
@@ -167,7 +239,7 @@ def test_spanning_trees(spark, task_points):
     stars, sizes = np.vstack(groups), np.cumsum([len(group) for group in groups])
     group_of = " + ".join(f"int(id >= {size})" for size in sizes)
     points = points_frame(spark, stars).selectExpr("*", f"{group_of} as grp")
-    links = tuples(spanning_trees(points, ["grp"], task_points).select("grp", "a", "b", "length"))
+    links = tuples(spanning_trees(points, ["grp"], *pages).select("grp", "a", "b", "length"))
 
     between = all_angles(stars, stars)
     assert all(length == pytest.approx(between[a, b], abs=1e-9) for _, a, b, length in links)
@@ -185,9 +257,14 @@ def test_approximate_neighbours(spark, n_points):
     points = frame(
         spark, "id bigint, x double, y double, z double", [(i, *p) for i, p in enumerate(xyz)]
     )
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
-        found = approximate_neighbours(points.selectExpr("id", "struct(x, y, z) as position"), 3)
-        found = found.orderBy("id", "rank").toPandas()
+    points = points.selectExpr("id", "struct(x, y, z) as position")
+    found = approximate_neighbours(points, 3).orderBy("id", "rank").toPandas()
+    divided_otherwise = {
+        "spark.sql.shuffle.partitions": "13",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, divided_otherwise):
+        assert found.equals(approximate_neighbours(points, 3).orderBy("id", "rank").toPandas())
 
     k = min(3, n_points - 1)
     assert len(found) == len(found[["id", "neighbour"]].drop_duplicates()) == k * n_points

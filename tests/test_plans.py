@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from skyloom.queries import catalogue, checks, deliveries, drawing, linking
 from tests.support import settings
@@ -37,6 +38,34 @@ def test_no_forced_broadcast_loop_join_window_or_python(plan_of, query):
     assert not re.search("Broadcast|Cartesian|Window|Python|Arrow|collect_list", plan_of(query))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        drawing.stroke_crossings,
+        drawing.scene_backdrop_counts,
+        drawing.scene_backdrop_stars,
+        drawing.figure_spanning_strokes,
+        catalogue.suggest_anchor_stars,
+        linking.identity_components,
+    ],
+)
+def test_no_step_of_a_search_pairs_all_rows_or_gathers_them(spark, small_dir, monkeypatch, query):
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(rows) -> None:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+
+    def recording_write(writer, *arguments):
+        record(writer._df)
+        write(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        record(query(spark, small_dir))
+    assert len(plans) > 1
+    assert not re.search("Broadcast|Cartesian|SinglePartition|Coalesce 1", "\n".join(plans))
+
+
 def test_fixed_width_lines_are_parsed_in_the_scan(plan_of):
     plan = plan_of(deliveries.ingest_bright_stars)
     assert "EqualTo(file_kind,bright)" in plan and "Exchange" not in plan
