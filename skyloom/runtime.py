@@ -1,5 +1,7 @@
 """Intermediate results that survive the loss of an executor, and other run-time helpers."""
 
+import atexit
+import shutil
 import sys
 import tempfile
 import uuid
@@ -18,7 +20,8 @@ from skyloom.sources import files
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`.
 
-    Only a session that runs on a single machine may leave it unset and get a temporary one.
+    Only a session that runs on a single machine may leave it unset. It gets a temporary one,
+    which is removed when the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -26,6 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not _is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="skyloom-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -6,18 +6,21 @@ A job writes its tables into new subfolders and then a numbered manifest that li
     <root>/<table>/000002-<token>/part-*
 
 Readers follow the newest manifest, so a job that stops midway leaves the previous release as it
-was. Nothing is overwritten or deleted, and earlier releases stay readable.
+was. Nothing is overwritten or deleted, and earlier releases stay readable. An update writes only
+its changes, which readers apply until `compact_tables` has folded them in.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skyloom.operators.joins import matched, unmatched
+from skyloom.functions.sql import named
+from skyloom.runtime import in_parallel, union_all
 from skyloom.sources import files
 from skyloom.sources.tables import read_files, write_files
 
@@ -42,12 +45,21 @@ class Release:
 
     def table(self, name: str) -> DataFrame:
         self.require(name)
-        return self._read(name, self.tables[name]["parts"])
-
-    def _read(self, name: str, parts: Sequence[str]) -> DataFrame:
         entry = self.tables[name]
+        schema = StructType.fromJson(entry["schema"])
+        rows = self._read(name, entry["parts"], entry["format"], schema)
+        if "changes" not in entry:
+            return rows
+        schema = schema.add("_change_no", "integer").add("_removed", "boolean")
+        changes, keys = self._read(name, entry["changes"], "parquet", schema), entry["keys"]
+        newest = changes.groupBy(*keys).agg(*named(_change_no="max(_change_no)"))
+        current = changes.where("not _removed").join(newest, newest.columns, "left_semi")
+        unchanged = rows.join(newest, keys, "left_anti")
+        return union_all(part.select(*rows.columns) for part in (unchanged, current))
+
+    def _read(self, name: str, parts: list[str], file_format: str, schema: StructType) -> DataFrame:
         paths = [f"{self.root}/{name}/{part}" for part in parts]
-        return read_files(self.spark, paths, entry["format"], StructType.fromJson(entry["schema"]))
+        return read_files(self.spark, paths, file_format, schema)
 
     def next(self) -> "Draft":
         """A draft that starts with this release's tables."""
@@ -78,28 +90,28 @@ class Draft(Release):
         return self.table(name)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table that is only ever appended to, creating it if need be."""
         self._add_part(name, rows, "parquet", self.tables.get(name, {}).get("parts", []))
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
     ) -> DataFrame:
-        """Drop the stored rows whose keys are in `replacing` (by default `rows`), and add `rows`.
+        """Let `rows` replace the stored rows with their keys, or with the keys in `replacing`.
 
-        Only the files that hold such a key are rewritten.
+        Only `rows` and those keys are written. A table is always updated by the same `keys`, which
+        are never null.
         """
         if name not in self.tables:
             return self.write(name, rows)
-        replacing = rows if replacing is None else replacing
-        stored = self.table(name)
-        touched = all_files = {_part_of(path) for path in stored.inputFiles()}
-        if len(all_files) > 1:
-            located = matched(stored.select(*keys, "_metadata.file_path"), replacing, keys)
-            touched = {_part_of(row[0]) for row in located.select("file_path").distinct().collect()}
-        if touched:
-            kept = unmatched(self._read(name, sorted(touched)), replacing, keys)
-            rows = rows.unionByName(kept)
-        self._add_part(name, rows.select(*stored.columns), "parquet", sorted(all_files - touched))
+        entry, part = self.tables[name], self.new_part()
+        earlier = entry.get("changes", [])
+        changes = rows.selectExpr("*", "false as _removed")
+        if replacing is not None:
+            removals = replacing.selectExpr(*keys, "true as _removed")
+            changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = changes.selectExpr("*", f"{len(earlier)} as _change_no")
+        write_files(changes, f"{self.root}/{name}/{part}", "parquet")
+        self.tables[name] = entry | {"keys": list(keys), "changes": [*earlier, part]}
         return self.table(name)
 
     def recover(self, name: str) -> DataFrame | None:
@@ -147,9 +159,19 @@ def open_release(spark: SparkSession, root: str, number: int | None = None) -> R
     return Release(spark, root, number, **content)
 
 
-def _manifest_path(root: str, number: int) -> str:
-    return f"{root}/manifest-{number:06d}.json"
+def compact_tables(spark: SparkSession, root: str) -> Release:
+    """Publish the same rows again, each table that was updated or appended to in one piece."""
+    draft = open_release(spark, root).next()
+    if not draft.tables:
+        raise MissingTableError(f"{root} holds no published tables")
+    steps = {
+        name: partial(draft.write, name, draft.table(name), entry["format"])
+        for name, entry in draft.tables.items()
+        if "changes" in entry or len(entry["parts"]) > 1
+    }
+    in_parallel(spark, steps)
+    return draft.publish()
 
 
-def _part_of(file_path: str) -> str:
-    return "/".join(file_path.split("/")[-2:])
+def _manifest_path(root: str, number: int) -> str:
+    return f"{root}/manifest-{number:06d}.json"

@@ -1,11 +1,13 @@
 """Versioned output folders and the shared scratch folder."""
 
+import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from skyloom.runtime import scratch_path, scratch_table
-from skyloom.sources.store import MissingTableError, open_release
+from skyloom.sources.store import MissingTableError, compact_tables, open_release
 from tests.support import frame, tuples
 
 ROWS = "key int, value string"
@@ -33,18 +35,27 @@ def test_the_slower_of_two_writers_cannot_publish(spark, tmp_path):
     assert open_release(spark, str(tmp_path)).meta == {"by": "first"}
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    draft = open_release(spark, str(tmp_path / "with space")).next()
-    untouched = draft.write("t", frame(spark, ROWS, [(1, "a"), (2, "b")]).coalesce(1)).inputFiles()
-    draft.append("t", frame(spark, ROWS, [(3, "c"), (4, "d"), (5, "e")]).coalesce(1))
-    merged = draft.upsert(
-        "t",
-        frame(spark, ROWS, [(3, "C"), (6, "F")]),
-        ["key"],
-        replacing=frame(spark, "key int", [(3,), (4,), (6,)]),
-    )
-    assert tuples(merged) == [(1, "a"), (2, "b"), (3, "C"), (5, "e"), (6, "F")]
-    assert set(untouched) < set(merged.inputFiles())
+def test_upserts_write_only_their_changes_and_compaction_keeps_the_rows(spark, tmp_path):
+    def n_stored() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet"))
+
+    root, draw = str(tmp_path / "with space"), random.Random(1)
+    expected = dict.fromkeys(range(40_000), "first")
+    draft = open_release(spark, root).next()
+    draft.write("t", frame(spark, ROWS, expected.items()).repartition(16))
+    for batch in range(4):
+        keys, before = draw.sample(range(0, 44_000, 200), 100), n_stored()
+        changed, removed = dict.fromkeys(keys[:80], f"batch {batch}"), keys[80:]
+        draft = draft.publish().next()
+        removals = frame(spark, "key int", [(key,) for key in removed])
+        draft.upsert("t", frame(spark, ROWS, changed.items()), ["key"], replacing=removals)
+        assert n_stored() - before == 100
+        expected = {key: expected[key] for key in expected.keys() - removed} | changed
+    assert tuples(draft.publish().table("t")) == tuples(expected.items())
+
+    compacted = compact_tables(spark, root)
+    assert tuples(compacted.table("t")) == tuples(expected.items())
+    assert "changes" not in compacted.tables["t"] and len(compacted.tables["t"]["parts"]) == 1
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
