@@ -8,15 +8,19 @@ from skyloom.learning.classifier import with_probabilities
 from skyloom.learning.splits import split_of
 from skyloom.operators.neighbours import pairs_within
 from skyloom.plans.catalogue import measured_on_sky, stars_on_sky
+from skyloom.runtime import materialize
 
-# How two records can differ, each with the largest difference that measuring alone explains.
-# Only what goes beyond that is evidence, and a missing value is none.
+# How two records can differ. Only what goes beyond the noise of measuring is evidence, and a
+# missing value is none.
 _DIFFERENCES = {
-    "abs(vmag - star.vmag)": 0.2,
-    "abs(b_v - star.b_v)": 0.08,
-    "hypot(pm_ra_mas_yr - 1000 * star.pm_ra_arcsec, pm_de_mas_yr - 1000 * star.pm_de_arcsec)": 8,
-    "abs(plx_mas - 1000 * star.parallax_arcsec)": 12,
+    "in_magnitude": "abs(vmag - star.vmag)",
+    "in_colour": "abs(b_v - star.b_v)",
+    "in_motion": """hypot(pm_ra_mas_yr - 1000 * star.pm_ra_arcsec,
+        pm_de_mas_yr - 1000 * star.pm_de_arcsec)""",
+    "in_parallax": "abs(plx_mas - 1000 * star.parallax_arcsec)",
 }
+# The noise is the difference that this share of the linked training pairs stays within.
+_NOISE_QUANTILE = 0.95
 
 
 def link_scores(astrometry: DataFrame, bright_stars: DataFrame, arcsec: float = 60) -> DataFrame:
@@ -27,14 +31,16 @@ def link_scores(astrometry: DataFrame, bright_stars: DataFrame, arcsec: float =
         "position as other_position",
     )
     pairs = pairs_within(measured_on_sky(astrometry), catalogued, arcsec / ARCSEC_PER_DEGREE)
-    pairs = pairs.selectExpr(
-        "*", "hd = star.hd as same_hd", f"{split_of('same_hd', 'hip')} as split"
-    )
-    features = [
-        f"sep_deg * {ARCSEC_PER_DEGREE}",
-        *(f"ln(greatest({difference} / {noise}, 1))" for difference, noise in _DIFFERENCES.items()),
-    ]
     keep = ["hip", "hr", "split", "same_hd"]
+    labels = named(same_hd="hd = star.hd", split=split_of("(hd = star.hd)", "hip"))
+    pairs = materialize(pairs.select("hip", "hr", "sep_deg", *labels, *named(**_DIFFERENCES)))
+    quantiles = (f"approx_percentile({name}, {_NOISE_QUANTILE})" for name in _DIFFERENCES)
+    noises = pairs.where("split = 'train' and same_hd").selectExpr(*quantiles).first()
+    features = [f"sep_deg * {ARCSEC_PER_DEGREE}"] + [
+        f"ln(greatest({name} / {noise!r}d, 1))"
+        for name, noise in zip(_DIFFERENCES, noises)
+        if noise
+    ]
     regression = LogisticRegression(regParam=1e-4, maxIter=30, tol=1e-4)
     scored = with_probabilities(
         pairs, regression, keep=keep, features=features, label="same_hd", n_classes=2
