@@ -262,7 +262,8 @@ def _read_csv(
         .select("*", *named(**columns))
         .selectExpr(
             "*",
-            f"""case when size(fields) != {len(columns)}
+            f"""case when fields is null then 'quote is not closed'
+                when size(fields) != {len(columns)}
                 then concat('{len(columns)} fields expected, not ', size(fields))
                 {checks} end as problem""",
         )

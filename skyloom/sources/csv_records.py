@@ -23,11 +23,15 @@ _QUOTED_FIELD = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 
 
-def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
+def csv_records(
+    lines: DataFrame, block_lines: int = BLOCK_ROWS, max_record_lines: int = BLOCK_ROWS
+) -> DataFrame:
     """One row per record of each delivery's file, with the `line_no` on which it starts.
 
     `record_no` is 0 for the header. In the array `fields`, an empty field is null.
-    Empty lines between records and a byte order mark are skipped.
+    Empty lines between records and a byte order mark are skipped. A quote that stays open through
+    whole blocks of `max_record_lines` lines is taken to be a mistake: its record is not gathered,
+    and has null for `fields`.
     """
     block = ["delivery_id", "block"]
     lines = lines.selectExpr(
@@ -59,11 +63,15 @@ def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
         "records_before + if(entered_open, records_1, records_0) - 1 as record_no",
         "line_no",
         "line",
+        f"""entered_open and records_1 = 0
+            and (block - opening_block - 1) * {block_lines} >= {max_record_lines} as runs_away""",
     )
-    record = rf"""regexp_replace({concatenated("line", "\n", ["line_no"])}, r'\r\z', '')"""
+    joined = concatenated("line", "\n", ["line_no"], where="not runs_away")
+    record = rf"regexp_replace({joined}, r'\r\z', '')"
     fields = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"
+    fields = f"transform({fields}, raw -> {_unquoted('raw')})"
     return numbered.groupBy("delivery_id", "record_no").agg(
-        *named(line_no="min(line_no)", fields=f"transform({fields}, raw -> {_unquoted('raw')})")
+        *named(line_no="min(line_no)", fields=f"if(bool_or(runs_away), null, {fields})")
     )
 
 
@@ -106,11 +114,12 @@ def _block_entries(lines: DataFrame) -> DataFrame:
         summary[f"records_{entry}"] = f"max(records_{entry})"
     in_file = "partition by delivery_id order by block"
     blocks = lines.groupBy("delivery_id", "block").agg(*named(**summary))
+    n_records = "if(starts_open_0, records_1, records_0)"
+    before = f"over ({in_file} rows between unbounded preceding and 1 preceding)"
     return _chain(blocks, in_file).selectExpr(
         "delivery_id",
         "block",
         "starts_open_0 as entered_open",
-        f"""coalesce(sum(if(starts_open_0, records_1, records_0))
-            over ({in_file} rows between unbounded preceding and 1 preceding), 0)
-            as records_before""",
+        f"coalesce(sum({n_records}) {before}, 0) as records_before",
+        f"max(if({n_records} > 0, block, null)) {before} as opening_block",
     )

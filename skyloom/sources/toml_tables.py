@@ -2,7 +2,7 @@
 
 A long file is cut before table headers into pieces that are decoded side by side. A cut is a
 guess: what looks like a header may lie inside a multi-line string, and two pieces may define the
-same top-level key. Decoding shows this, and such pieces are joined and decoded again, so the
+same top-level key. Decoding shows this, and just those pieces are joined and decoded again, so the
 result is that of decoding the file whole.
 """
 
@@ -43,22 +43,26 @@ def toml_tables(
         *named(cut=f"min(line_no) filter (where block > 0 and line rlike {header})")
     )
     layout = StructType.fromDDL(schema)
-    while True:
-        pieces = scratch_table(_decode(_cut(lines, cuts), table, layout, optional))
-        if pieces.where("not is_last and size(needs) > 0").isEmpty():
-            break
-        wrong = _wrong_cuts(pieces)
+
+    def decode(cuts: DataFrame, only: DataFrame | None = None) -> DataFrame:
+        return scratch_table(_decode(_cut(lines, cuts, only), table, layout, optional))
+
+    pieces = decode(cuts)
+    while not pieces.where("not is_last and size(needs) > 0").isEmpty():
+        wrong = scratch_table(_wrong_cuts(pieces))
         if wrong.isEmpty():
             break
         cuts = scratch_table(
-            cuts.join(wrong, ["delivery_id", "cut"], "left").selectExpr(
-                "delivery_id", "block", "if(is_wrong, null, cut) as cut"
-            )
+            cuts.join(wrong, "delivery_id", "left_semi")
+            .join(wrong, ["delivery_id", "cut"], "left")
+            .selectExpr("delivery_id", "block", "if(joins is null, cut, null) as cut")
         )
+        stale = wrong.selectExpr("delivery_id", "explode(array(joins, cut)) as piece")
+        pieces = pieces.join(stale, stale.columns, "left_anti").unionByName(decode(cuts, stale))
     return Parsed(_number_tables(pieces))
 
 
-def _cut(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+def _cut(lines: DataFrame, cuts: DataFrame, only: DataFrame | None) -> DataFrame:
     """The `text` from each cut to the next, as a `piece` named after its first line."""
     bounds = cuts.selectExpr(
         "*",
@@ -66,10 +70,13 @@ def _cut(lines: DataFrame, cuts: DataFrame) -> DataFrame:
         "max(cut) over (partition by delivery_id) as last_cut",
     )
     piece = "if(line_no >= cut, cut, earlier_cut)"
+    lines = lines.join(bounds, ["delivery_id", "block"]).selectExpr(
+        "*", f"coalesce({piece}, 1) as piece", f"{piece} <=> last_cut as is_last"
+    )
+    if only is not None:
+        lines = lines.join(only, only.columns, "left_semi")
     return (
-        lines.join(bounds, ["delivery_id", "block"])
-        .selectExpr("*", f"coalesce({piece}, 1) as piece", f"{piece} <=> last_cut as is_last")
-        .repartition(parallelism(lines.sparkSession), "delivery_id", "piece")
+        lines.repartition(parallelism(lines.sparkSession), "delivery_id", "piece")
         .groupBy("delivery_id", "piece", "is_last")
         .agg(*named(text=concatenated("line", "\n", ["line_no"])))
     )
@@ -89,7 +96,10 @@ def _decode(pieces: DataFrame, table: str, layout: StructType, optional) -> Data
 
 
 def _wrong_cuts(pieces: DataFrame) -> DataFrame:
-    """The cuts between a piece that needs something and the next piece that offers it."""
+    """The cuts between a piece that needs something and the next piece that offers it.
+
+    Each comes with the earlier piece that it `joins`.
+    """
     ties = pieces.selectExpr("*", "explode_outer(array_union(needs, offers)) as tie").selectExpr(
         "delivery_id",
         "piece",
@@ -105,6 +115,11 @@ def _wrong_cuts(pieces: DataFrame) -> DataFrame:
             f"""max(reach) over (partition by delivery_id order by piece {_BEFORE}) >= piece
                 as is_wrong""",
         )
+        .selectExpr(
+            "*",
+            f"""max(if(is_wrong, null, cut)) over (partition by delivery_id order by cut {_BEFORE})
+                as joins""",
+        )
         .where("is_wrong")
     )
 
