@@ -1,8 +1,10 @@
 """Merging revised astrometry into stored tables, and refreshing what depends on it."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyloom.jobs.warehouse import stored_sky
 from skyloom.operators.joins import matched
@@ -53,6 +55,26 @@ def refresh_scenes(
     return changed_scenes
 
 
+def store_history(
+    spark: SparkSession, input_dir: str, target_dir: str, feed_dir: str | None = None
+) -> Release:
+    """Publish every version of each star as `astrometry_history`, in place of an earlier one."""
+    feed = read_table(spark, feed_dir or input_dir, "astrometry_revisions")
+    versions = revisions.history(read_table(spark, input_dir, "astrometry"), feed)
+    draft = open_release(spark, target_dir).next()
+    draft.write("astrometry_history", versions)
+    return draft.publish()
+
+
+def astrometry_as_of(stored: Release, moment: datetime) -> DataFrame:
+    """The astrometry that held at a moment, which is in UTC unless it has a time zone."""
+    at = F.lit(moment if moment.tzinfo else moment.replace(tzinfo=UTC))
+    begun = F.isnull("valid_from") | (F.col("valid_from") <= at)
+    unended = F.isnull("valid_to") | (at < F.col("valid_to"))
+    versions = stored.table("astrometry_history").where(begun & unended)
+    return versions.select("hip", *ASTROMETRY_VALUES, "revision_id")
+
+
 def _refresh_marts(draft: Draft, sky: Sky, newer: DataFrame) -> DataFrame:
     entries = sky.crosswalk.join(newer, "hip", "left_semi")
     measured = newer.where("not is_withdrawn")
@@ -104,7 +126,7 @@ def _merge(draft: Draft, input_dir: str, feed: DataFrame, newer: DataFrame) -> N
     def store_astrometry() -> None:
         current = newer.where("not is_withdrawn").select("hip", *ASTROMETRY_VALUES, "revision_id")
         if "astrometry" in draft.tables:
-            draft.upsert("astrometry", current, ["hip"], replacing=newer)
+            draft.upsert("astrometry", current, ["hip"], replacing=newer.where("is_withdrawn"))
         else:
             untouched = _unrevised(draft.spark, input_dir).join(newer, "hip", "left_anti")
             draft.write("astrometry", current.unionByName(untouched))

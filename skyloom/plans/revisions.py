@@ -8,7 +8,9 @@ from skyloom.functions import sphere
 from skyloom.functions.sphere import ARCSEC_PER_DEGREE
 from skyloom.functions.sql import named
 from skyloom.operators.joins import lookup, matched
+from skyloom.operators.ordered import Running, with_running
 from skyloom.plans.bridge import at_j2000
+from skyloom.runtime import materialize, union_all
 from skyloom.schemas import ASTROMETRY_VALUES
 
 IS_POSITIONED = f"({sphere.on_sky('ra_deg', 'dec_deg')} is true)"
@@ -16,6 +18,7 @@ IS_VALID = f"(is_withdrawn or ra_deg is null or {IS_POSITIONED})"
 
 LATE_AFTER_HOURS = 24
 JUMP_ARCSEC = 60
+_MICROS_PER_HOUR = 3_600_000_000
 
 # What a viewer would notice in a scene.
 SCENE_FACTS = (
@@ -40,6 +43,43 @@ def winners(revisions: DataFrame) -> DataFrame:
     return per_star.agg(*named(winner=latest(ASTROMETRY_VALUES))).select("hip", "winner.*")
 
 
+def history(astrometry: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Each star's versions, valid from their issue until, but excluding, its next change.
+
+    The stored row has held since ever. A withdrawal ends a version, a revision that changes nothing
+    makes none, and of revisions issued at one moment that with the highest id counts. A star's
+    states are ordered hour by hour, so one that is revised all the time is spread over many tasks.
+    """
+    values = f"struct({', '.join(ASTROMETRY_VALUES)})"
+    issued = (
+        revisions.where(IS_VALID)
+        .groupBy("hip", "issued_at")
+        .agg(*named(winner=latest(ASTROMETRY_VALUES)))
+        .select("hip", "winner.*")
+        .selectExpr("hip", "revision_id", "issued_at", f"if(is_withdrawn, null, {values}) as state")
+    )
+    stored = astrometry.selectExpr("hip", f"{values} as state")
+    states = union_all([issued, stored], fill_missing=True).selectExpr(
+        "*", f"coalesce(unix_micros(issued_at), {-(2**62)}) as moment"
+    )
+
+    def in_order(rows: DataFrame, **columns: Running) -> DataFrame:
+        hour = f"moment div {_MICROS_PER_HOUR}"
+        return with_running(materialize(rows), ["hip"], ["moment"], hour, **columns)
+
+    compared = in_order(states, previous=Running("max", "struct(moment, state)"))
+    changed = compared.where("not previous.state <=> state").drop("previous")
+    spans = in_order(
+        changed,
+        earlier=Running("sum", "int(state is not null)"),
+        valid_to=Running("min", "issued_at", after=True),
+    )
+    return spans.where("state is not null").selectExpr(
+        "hip", "earlier + 1 as version_no", "revision_id", "issued_at as valid_from", "valid_to",
+        "state.*",
+    )
+
+
 def changes(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """The keys that were added, removed or changed, with the names and new values of `columns`."""
     values = f"struct({', '.join(columns)})"
@@ -59,8 +99,8 @@ def release_changes(astrometry: DataFrame, revisions: DataFrame) -> DataFrame:
 
 def daily_quality(revisions: DataFrame) -> DataFrame:
     """Counts of distinct revisions by the UTC day of issue, whatever the session's time zone."""
-    micros_per_hour = 3_600_000_000
-    issued, day = "unix_micros(issued_at)", 24 * micros_per_hour
+    issued, day = "unix_micros(issued_at)", 24 * _MICROS_PER_HOUR
+    late_after = LATE_AFTER_HOURS * _MICROS_PER_HOUR
     return (
         revisions.selectExpr(
             "*",
@@ -72,8 +112,7 @@ def daily_quality(revisions: DataFrame) -> DataFrame:
                 n_revisions="count(*)",
                 n_invalid=f"count_if(not {IS_VALID})",
                 n_withdrawn="count_if(is_withdrawn)",
-                n_late=f"""count_if(
-                    unix_micros(received_at) - {issued} > {LATE_AFTER_HOURS * micros_per_hour})""",
+                n_late=f"count_if(unix_micros(received_at) - {issued} > {late_after})",
             )
         )
     )

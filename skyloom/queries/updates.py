@@ -23,6 +23,12 @@ def astrometry_release_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("hip", "change_kind", "changed_columns")
 
 
+def astrometry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of each star's measurements, with the time span in which it held."""
+    stored = jobs.store_history(spark, data_dir, scratch_path(spark, "history"))
+    return stored.table("astrometry_history")
+
+
 def refresh_scenes_incrementally(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store members and scenes, refresh them with the revisions, and list the changed scenes."""
     root = scratch_path(spark, "warehouse")
