@@ -7,15 +7,16 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyloom.jobs import deliveries, drafts, payload, revisions, warehouse
+from skyloom.jobs import deliveries, drafts, payload, releases, revisions, warehouse
 from skyloom.quality.columns import PINNED_GHOSTS, PINNED_MIN_NAMES
 from skyloom.queries.registry import all_queries
 from skyloom.session import build_session
-from skyloom.sources.store import MissingTableError, Release, open_release
-from skyloom.sources.tables import WRITE_OPTIONS, write_files
+from skyloom.sources.store import MissingTableError, Release, compact_tables, open_release
+from skyloom.sources.tables import WRITE_OPTIONS, read_table, write_files
 from skyloom.streaming import deliveries as delivery_streams
 from skyloom.streaming import revisions as revision_streams
 from skyloom.streaming.runner import Pace
@@ -47,9 +48,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return MISSING
 
 
-def prepare_sources(spark: SparkSession, input_dir: str, output_dir: str) -> int:
+def prepare_sources(spark: SparkSession, input_dir: str, output_dir: str, pins_dir: str) -> int:
     """Validate each delivery's upstream files and publish them as CSV extracts."""
-    return _report_deliveries(deliveries.prepare_sources(spark, input_dir, output_dir))
+    pins = read_table(spark, pins_dir, "delivery_pins") if pins_dir else None
+    return _report_deliveries(deliveries.prepare_sources(spark, input_dir, output_dir, pins))
 
 
 def build_seeds(spark: SparkSession, input_dir: str, output_dir: str) -> int:
@@ -65,8 +67,15 @@ def build_from_raw(spark: SparkSession, input_dir: str, output_dir: str, alphabe
     return status
 
 
+def release_tested(spark: SparkSession, input_dir: str, output_dir: str, alphabet_dir: str) -> int:
+    """Go from delivered files to the payload of every delivery that passes the data tests."""
+    outcome = releases.release_deliveries(spark, input_dir, output_dir, alphabet_dir)
+    statuses = map(_report_deliveries, (outcome.build.extracts, outcome.build.seeds))
+    return max(*statuses, _verdict(outcome.report(), failing="not released"))
+
+
 def check_out(spark: SparkSession, **locations) -> int:
-    """Write one published delivery's tables into a folder, as the input of a warehouse."""
+    """Copy one published delivery's tables into an input folder of their own."""
     deliveries.check_out_delivery(spark, **locations)
     return SUCCESS
 
@@ -77,19 +86,27 @@ def load(spark: SparkSession, name: str, input_dir: str, output_dir: str) -> int
     return _verdict(loaded.table(f"rejected_{name}"), failing="true")
 
 
-def build_warehouse(spark: SparkSession, input_dir: str, warehouse_dir: str) -> int:
+def build_warehouse(
+    spark: SparkSession, input_dir: str, warehouse_dir: str, delivery: list[str] | None
+) -> int:
     """Build the curated and the gold tables, or finish a build that was stopped."""
-    _show(warehouse.table_sizes(warehouse.build_warehouse(spark, input_dir, warehouse_dir)))
+    inputs = _inputs(spark, input_dir, delivery)
+    _show(warehouse.table_sizes(warehouse.build_warehouse(spark, inputs, warehouse_dir)))
     return SUCCESS
 
 
 def test_warehouse(
-    spark: SparkSession, input_dir: str, warehouse_dir: str, output_dir: str, **choices
+    spark: SparkSession,
+    input_dir: str,
+    warehouse_dir: str,
+    output_dir: str,
+    delivery: list[str] | None,
+    **choices,
 ) -> int:
     """Run the data tests on a built warehouse and keep their failing rows."""
-    built = open_release(spark, warehouse_dir)
+    built, inputs = open_release(spark, warehouse_dir), _inputs(spark, input_dir, delivery)
     tests = warehouse.data_tests(**choices)
-    verdicts = warehouse.run_data_tests(built, input_dir, output_dir, tests)
+    verdicts = warehouse.run_data_tests(built, inputs, output_dir, tests)
     return _verdict(verdicts, failing="status != 'pass'")
 
 
@@ -146,6 +163,24 @@ def refresh(spark: SparkSession, input_dir: str, warehouse_dir: str, feed_dir: s
     return SUCCESS
 
 
+def store_history(spark: SparkSession, input_dir: str, output_dir: str, feed_dir: str) -> int:
+    """Store every version of each star's astrometry with the time span in which it held."""
+    _report_tables(revisions.store_history(spark, input_dir, output_dir, feed_dir))
+    return SUCCESS
+
+
+def as_of(spark: SparkSession, history_dir: str, moment: datetime, **destination) -> int:
+    """Show or save the astrometry as it was at a moment, from its stored history."""
+    _deliver(revisions.astrometry_as_of(open_release(spark, history_dir), moment), **destination)
+    return SUCCESS
+
+
+def compact(spark: SparkSession, output_dir: str) -> int:
+    """Fold the changes that updates and streams have added to a folder into its tables."""
+    _report_tables(compact_tables(spark, output_dir))
+    return SUCCESS
+
+
 def draft_strokes(spark: SparkSession, input_dir: str, output_dir: str) -> int:
     """Draft the shortest lines that join each figure's stars."""
     _report_tables(drafts.draft_spanning_strokes(spark, input_dir, output_dir))
@@ -158,13 +193,9 @@ def stream(spark: SparkSession, name: str, input_dir: str, output_dir: str, **pa
     return SUCCESS
 
 
-def query(spark: SparkSession, name: str, input_dir: str, save_to: str, file_format: str) -> int:
+def query(spark: SparkSession, name: str, input_dir: str, **destination) -> int:
     """Run one of the ready-made queries, and show or save its result."""
-    result = all_queries()[name](spark, input_dir)
-    if save_to:
-        write_files(result, save_to, file_format)
-    else:
-        _show(result)
+    _deliver(all_queries()[name](spark, input_dir), **destination)
     return SUCCESS
 
 
@@ -185,16 +216,24 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional)
         return options
 
-    add(prepare_sources, "input_dir", "output_dir")
+    options = add(prepare_sources, "input_dir", "output_dir")
+    options.add_argument("--pins-dir", help="holds delivery_pins, which the files must satisfy")
     add(build_seeds, "input_dir", "output_dir")
-    options = add(build_from_raw, "input_dir", "output_dir")
-    options.add_argument("--alphabet-dir", help="holds greek_letters, if the input does not")
+    for command in (build_from_raw, release_tested):
+        options = add(command, "input_dir", "output_dir")
+        options.add_argument("--alphabet-dir", help="holds greek_letters, if the input does not")
     options = add(check_out, "extracts_dir", "seeds_dir", "output_dir")
     options.add_argument("--delivery-id", type=int, required=True)
     add(load, "input_dir", "output_dir", names=deliveries.CURATED_READERS)
 
-    add(build_warehouse, "input_dir", "warehouse_dir")
+    published = {
+        "nargs": 3,
+        "metavar": ("EXTRACTS_DIR", "SEEDS_DIR", "ID"),
+        "help": "read this published delivery in place, and only the rest from the input",
+    }
+    add(build_warehouse, "input_dir", "warehouse_dir").add_argument("--delivery", **published)
     options = add(test_warehouse, "input_dir", "warehouse_dir", "output_dir")
+    options.add_argument("--delivery", **published)
     options.add_argument("--ghosts", type=int, default=PINNED_GHOSTS, help="the ghosts expected")
     options.add_argument("--min-names", type=int, default=PINNED_MIN_NAMES)
     options.add_argument("--thorough", action="store_true", help="run all other checks too")
@@ -210,16 +249,20 @@ def _parser() -> argparse.ArgumentParser:
     for options in (
         add(upsert_astrometry, "input_dir", "output_dir"),
         add(refresh, "input_dir", "warehouse_dir"),
+        add(store_history, "input_dir", "output_dir"),
     ):
         options.add_argument("--feed-dir", help="holds astrometry_revisions, if the input does not")
+    add(compact, "output_dir")
     add(draft_strokes, "input_dir", "output_dir")
     options = add(stream, "input_dir", "output_dir", names=STREAMS)
     options.add_argument("--interval", help="keep watching for files, such as every '30 seconds'")
     options.add_argument("--bytes-per-batch", type=int, default=Pace.bytes_per_batch)
 
-    options = add(query, "input_dir", names=all_queries())
-    options.add_argument("--save-to", help="a new folder for the whole result")
-    options.add_argument("--file-format", choices=WRITE_OPTIONS, default="parquet")
+    in_the_past = add(as_of, "history_dir")
+    in_the_past.add_argument("moment", type=datetime.fromisoformat, help="ISO 8601, by default UTC")
+    for options in (in_the_past, add(query, "input_dir", names=all_queries())):
+        options.add_argument("--save-to", help="a new folder for the whole result")
+        options.add_argument("--file-format", choices=WRITE_OPTIONS, default="parquet")
     return parser
 
 
@@ -228,6 +271,20 @@ def _count(text: str) -> tuple[str, int]:
     return name, int(number)
 
 
+def _inputs(spark: SparkSession, input_dir: str, delivery: list[str] | None) -> warehouse.Inputs:
+    if not delivery:
+        return input_dir
+    extracts_dir, seeds_dir, number = delivery
+    return deliveries.open_delivery(spark, extracts_dir, seeds_dir, int(number), input_dir)
+
+
+def _deliver(rows: DataFrame, save_to: str | None, file_format: str) -> None:
+    if save_to:
+        write_files(rows, save_to, file_format)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(_PREVIEW_ROWS, truncate=60)
 
@@ -243,6 +300,8 @@ def _report_deliveries(release: Release) -> int:
     if passed == total:
         return SUCCESS
     _show(release.table("violations").orderBy("delivery_id", "file_kind", "problem"))
+    if "failed_pins" in release.tables:
+        _show(release.table("failed_pins").orderBy("delivery_id", "kind"))
     return RULE_BROKEN
 
 

@@ -4,7 +4,7 @@ A delivery is a small sky of its own. All deliveries go through one plan, and on
 rule is left out without holding up the others.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,24 +15,32 @@ from skyloom.jobs.warehouse import GOLD_TABLES, INPUT_TABLES, Build
 from skyloom.plans import figures, ingest
 from skyloom.plans.sky import Sky
 from skyloom.quality.deliveries import DELIVERY, CuratedFiles, UpstreamFiles
+from skyloom.quality.delivery_pins import as_violations, failed_pins
 from skyloom.runtime import in_parallel, materialize, scratch_table, union_all
 from skyloom.sources.lines import read_deliveries
-from skyloom.sources.published import CsvTable, publish_csv, read_csv
-from skyloom.sources.store import MissingTableError, Release, open_release
+from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
+from skyloom.sources.store import Draft, Release, open_release
 from skyloom.sources.tables import read_table, write_table
 
-CURATED_READERS = {"book_entries": ingest.read_entries, "placements": ingest.read_placements}
+# The tables that can be loaded by themselves, each with its kind of file and its reader.
+CURATED_READERS = {
+    "book_entries": ("entries", ingest.read_entries),
+    "placements": ("placements", ingest.read_placements),
+}
 
-# Keys that a sound delivery may repeat, each with the column that tells which record came first.
-_REPEATABLE_KEYS = {"astrometry": ("hip", "line_no"), "star_names": ("proper_name", "record_no")}
+# Keys that a sound delivery may repeat. The first record in the file counts.
+_REPEATABLE_KEYS = {"astrometry": "hip", "star_names": "proper_name"}
 
 
-def prepare_sources(spark: SparkSession, input_dir: str, output_dir: str) -> Release:
+def prepare_sources(
+    spark: SparkSession, input_dir: str, output_dir: str, pins: DataFrame | None = None
+) -> Release:
     """Publish the five upstream files of each sound delivery as CSV extracts.
 
-    The release's tables `summary`, `violations` and `rejected` report on this run.
+    The release's tables `summary`, `violations` and `rejected` report on this run. Given `pins`
+    (see `quality.delivery_pins`), a delivery must hold those too, and `failed_pins` lists the rest.
     """
-    return _publish_extracts(read_deliveries(spark, input_dir), output_dir)
+    return publish_extracts(UpstreamFiles.open(spark, input_dir), output_dir, pins)
 
 
 def build_seed_tables(spark: SparkSession, input_dir: str, output_dir: str) -> Release:
@@ -40,7 +48,7 @@ def build_seed_tables(spark: SparkSession, input_dir: str, output_dir: str) -> R
 
     The release's tables `summary`, `violations` and `rejected` report on this run.
     """
-    return _publish_seeds(read_deliveries(spark, input_dir), output_dir)
+    return _publish_seeds(CuratedFiles.open(spark, input_dir), output_dir)
 
 
 def load_curated_table(spark: SparkSession, input_dir: str, output_dir: str, name: str) -> Release:
@@ -48,7 +56,8 @@ def load_curated_table(spark: SparkSession, input_dir: str, output_dir: str, nam
 
     No rule is checked beyond the column types. What does not fit goes to `rejected_<name>`.
     """
-    parsed = CURATED_READERS[name](read_deliveries(spark, input_dir)).materialized()
+    kind, read = CURATED_READERS[name]
+    parsed = read(read_deliveries(spark, input_dir, kind)).materialized()
     draft = open_release(spark, output_dir).next()
     tables = {name: parsed.accepted.drop("line_no"), f"rejected_{name}": parsed.rejected}
     in_parallel(spark, {table: partial(draft.write, table, rows) for table, rows in tables.items()})
@@ -57,11 +66,13 @@ def load_curated_table(spark: SparkSession, input_dir: str, output_dir: str, nam
 
 @dataclass(frozen=True)
 class DeliveryBuild:
-    """The releases of the three stages."""
+    """The releases of the three stages, the `deliveries` that were built, and their `sky`."""
 
     extracts: Release
     seeds: Release
     gold: Release
+    deliveries: DataFrame
+    sky: Sky
 
     def scenes(self) -> DataFrame:
         """An overview of every delivery's scenes, with the number of points drawn in each."""
@@ -88,45 +99,67 @@ def build_from_raw_files(
     validations in this run. `greek_letters` is shared and read from `alphabet_dir`, by default
     the input folder.
     """
-    raw_lines = read_deliveries(spark, input_dir)
     greek_letters = read_table(spark, alphabet_dir or input_dir, "greek_letters")
-    stages = {"extracts": _publish_extracts, "seeds": _publish_seeds}
-    published = in_parallel(
-        spark,
-        {name: partial(stage, raw_lines, f"{output_dir}/{name}") for name, stage in stages.items()},
-    )
+    stages = {
+        "extracts": partial(prepare_sources, spark, input_dir, f"{output_dir}/extracts"),
+        "seeds": partial(build_seed_tables, spark, input_dir, f"{output_dir}/seeds"),
+    }
+    published = in_parallel(spark, stages)
     first, second = (stage.table("summary").where("published") for stage in published.values())
-    sky = _published_sky(published.values(), first.join(second, "delivery_id", "left_semi"))
+    sound = first.select("delivery_id").join(second, "delivery_id", "left_semi")
+
+    def read_once(release: Release, name: str) -> DataFrame:
+        return scratch_table(_read_records(release, name).join(sound, "delivery_id", "left_semi"))
+
+    tables = _published_tables(spark, published.values(), read_once)
     draft = open_release(spark, f"{output_dir}/gold").replacement()
-    build = Build(sky.using(greek_letters=greek_letters), draft)
-    return DeliveryBuild(**published, gold=build.write(*GOLD_TABLES).publish())
+    build = Build(Sky(tables | {"greek_letters": greek_letters}, scope=DELIVERY), draft)
+    gold = build.write(*GOLD_TABLES).publish()
+    return DeliveryBuild(**published, gold=gold, deliveries=sound, sky=build.sky)
+
+
+def open_delivery(
+    spark: SparkSession,
+    extracts_dir: str,
+    seeds_dir: str,
+    delivery_id: int,
+    shared_dir: str | None = None,
+) -> Sky:
+    """One delivery's published files, read in place, as the input of a warehouse.
+
+    What no delivery brings, `greek_letters` and `pinned_facts`, is read from `shared_dir`.
+    """
+    releases = [open_release(spark, folder) for folder in (extracts_dir, seeds_dir)]
+    for release in releases:
+        release.require("deliveries")
+    tables = _published_tables(spark, releases, partial(_read_records, delivery_id=delivery_id))
+    tables = {name: rows.drop(*DELIVERY) for name, rows in tables.items()}
+    flat = (tables[name] for name in ("constellations", "strokes", "stroke_points"))
+    shared = Sky.open(spark, shared_dir) if shared_dir else Sky()
+    return shared.using(**tables, figure_docs=figures.documents(*flat))
 
 
 def check_out_delivery(
     spark: SparkSession, extracts_dir: str, seeds_dir: str, delivery_id: int, output_dir: str
 ) -> None:
-    """Write one delivery's published tables into `output_dir`, as the input of a warehouse."""
-    releases = [open_release(spark, folder) for folder in (extracts_dir, seeds_dir)]
-    for release in releases:
-        wanted = release.table("deliveries").where(f"delivery_id = {delivery_id:d}")
-        if wanted.isEmpty():
-            raise MissingTableError(f"delivery {delivery_id} is not published in {release.root}")
-    sky = _published_sky(releases, wanted)
-    flat = (sky[name].drop(*DELIVERY) for name in ("constellations", "strokes", "stroke_points"))
-    sky = sky.using(figure_docs=figures.documents(*flat))
+    """Copy one delivery's published tables into `output_dir`, as an input folder of their own."""
+    sky = open_delivery(spark, extracts_dir, seeds_dir, delivery_id)
     names = (name for name in INPUT_TABLES if name != "greek_letters")
     in_parallel(spark, {name: partial(write_table, sky[name], output_dir, name) for name in names})
 
 
-def _publish_extracts(raw_lines: DataFrame, output_dir: str) -> Release:
-    found = UpstreamFiles.parse(raw_lines)
-    # Astrometry and names keep each record's number, which decides among repeats of a key.
+def publish_extracts(
+    found: UpstreamFiles, output_dir: str, pins: DataFrame | None = None
+) -> Release:
+    """`prepare_sources` for files that have been parsed already."""
+    records, one_line_each = found.sky, partial(DeliveryTable, line_breaks=False)
+    line = ["line_no"]
     tables = {
-        "crosswalk": CsvTable(found.crosswalk.accepted, "n_crosswalk", ["line_no"], ["line_no"]),
-        "bright_stars": CsvTable(found.bright.accepted, "n_stars", ["line_no"], ["line_no"]),
-        "astrometry": CsvTable(found.astrometry.accepted, "n_astrometry", ["hip", "line_no"]),
-        "star_clusters": CsvTable(found.clusters, "n_clusters", ["cluster_id"]),
-        "star_names": CsvTable(found.names, "n_names", ["record_no"]),
+        "crosswalk": one_line_each(records.crosswalk, "n_crosswalk", line, line),
+        "bright_stars": one_line_each(records.bright_stars, "n_stars", line, line),
+        "astrometry": one_line_each(records.astrometry, "n_astrometry", ["hip", *line], line),
+        "star_clusters": one_line_each(records.star_clusters, "n_clusters", ["cluster_id"]),
+        "star_names": DeliveryTable(found.names, "n_names", ["record_no"], ["record_no", "hr"]),
     }
     counts = {
         "crosswalk": {"n_without_hip": "count_if(hip is null)"},
@@ -136,25 +169,29 @@ def _publish_extracts(raw_lines: DataFrame, output_dir: str) -> Release:
             "n_without_hd": "count_if(hd is null)",
         },
     }
-    return _validate_and_publish(found, tables, counts, output_dir)
+    draft, violations = _next_draft(found, output_dir), found.violations()
+    draft.tables.pop("failed_pins", None)
+    if pins is not None:
+        failing = draft.write("failed_pins", failed_pins(pins, records))
+        violations = violations.unionByName(as_violations(failing))
+    return _judge_and_publish(draft, found, violations, tables, counts)
 
 
-def _publish_seeds(raw_lines: DataFrame, output_dir: str) -> Release:
-    found = CuratedFiles.parse(raw_lines)
+def _publish_seeds(found: CuratedFiles, output_dir: str) -> Release:
     # Carrying the documents' numbers along keeps the flat tables in the order of the file.
     flat = Sky({"figure_docs": found.figures.accepted}, scope=(*DELIVERY, "doc_no"))
-    in_file = ["record_no", "line_no"]
+    in_file, doc = ["record_no", "line_no"], ["doc_no"]
     tables = {
-        "book_entries": CsvTable(found.entries.accepted, "n_entries", ["record_no"], in_file),
-        "constellations": CsvTable(flat.constellations, "n_constellations", ["doc_no"], ["doc_no"]),
-        "strokes": CsvTable(flat.strokes, "n_strokes", ["doc_no", "stroke_seq"], ["doc_no"]),
-        "stroke_points": CsvTable(
+        "book_entries": DeliveryTable(found.entries.accepted, "n_entries", ["record_no"], in_file),
+        "constellations": DeliveryTable(flat.constellations, "n_constellations", doc, doc),
+        "strokes": DeliveryTable(flat.strokes, "n_strokes", [*doc, "stroke_seq"], doc),
+        "stroke_points": DeliveryTable(
             flat.stroke_points.drop("stroke", "comment"),
             "n_points",
-            ["doc_no", "stroke_seq", "point_order"],
-            ["doc_no"],
+            [*doc, "stroke_seq", "point_order"],
+            doc,
         ),
-        "placements": CsvTable(
+        "placements": DeliveryTable(
             found.placements.accepted, "n_placements", ["record_no"], [*in_file, "kind"]
         ),
     }
@@ -165,30 +202,36 @@ def _publish_seeds(raw_lines: DataFrame, output_dir: str) -> Release:
             for column, kind in kinds.items()
         }
     }
-    return _validate_and_publish(found, tables, counts, output_dir)
+    draft = _next_draft(found, output_dir)
+    return _judge_and_publish(draft, found, found.violations(), tables, counts)
+
 
+def _next_draft(found: UpstreamFiles | CuratedFiles, output_dir: str) -> Draft:
+    return open_release(found.inventory.sparkSession, output_dir).next()
 
-def _validate_and_publish(
+
+def _judge_and_publish(
+    draft: Draft,
     found: UpstreamFiles | CuratedFiles,
-    tables: Mapping[str, CsvTable],
+    violations: DataFrame,
+    tables: Mapping[str, DeliveryTable],
     counts: Mapping[str, Mapping[str, str]],
-    output_dir: str,
 ) -> Release:
     """Settle every delivery's verdict first, then write the tables of those that pass."""
-    spark = found.raw_lines.sparkSession
-    draft = open_release(spark, output_dir).next()
     steps = {
-        "violations": lambda: draft.write("violations", found.violations()),
+        "violations": lambda: draft.write("violations", violations),
         "rejected": lambda: draft.write("rejected", found.rejected),
-        "sizes": lambda: materialize(_sizes(found.raw_lines, tables, counts)),
+        "sizes": lambda: materialize(_sizes(found.inventory, tables, counts)),
     }
-    reports = in_parallel(spark, steps)
+    reports = in_parallel(draft.spark, steps)
     summary = draft.write("summary", _summary(reports["sizes"], reports["violations"]))
-    return publish_csv(draft, tables, summary.where("published"))
+    return publish_by_delivery(draft, tables, summary.where("published"))
 
 
 def _sizes(
-    raw_lines: DataFrame, tables: Mapping[str, CsvTable], counts: Mapping[str, Mapping[str, str]]
+    inventory: DataFrame,
+    tables: Mapping[str, DeliveryTable],
+    counts: Mapping[str, Mapping[str, str]],
 ) -> DataFrame:
     """One row per delivery and table with that table's counts, and a bare one for each delivery."""
     per_table = (
@@ -197,7 +240,7 @@ def _sizes(
         )
         for name, table in tables.items()
     )
-    return union_all([raw_lines.select("delivery_id").distinct(), *per_table], fill_missing=True)
+    return union_all([inventory.select("delivery_id"), *per_table], fill_missing=True)
 
 
 def _summary(sizes: DataFrame, violations: DataFrame) -> DataFrame:
@@ -214,27 +257,25 @@ def _summary(sizes: DataFrame, violations: DataFrame) -> DataFrame:
     )
 
 
-def _published_sky(releases: Iterable[Release], deliveries: DataFrame) -> Sky:
-    """The published files of the given deliveries, as one sky each. Each file is parsed once."""
-
-    def read(release: Release, name: str) -> DataFrame:
-        rows = read_csv(release, name).join(deliveries, "delivery_id", "left_semi")
-        if name in _REPEATABLE_KEYS:
-            rows = _first_records(rows, *_REPEATABLE_KEYS[name])
-        return scratch_table(rows)
-
+def _published_tables(
+    spark: SparkSession, releases: Iterable[Release], read: Callable[[Release, str], DataFrame]
+) -> dict[str, DataFrame]:
+    """All tables of the releases, the stroke points with their strokes' labels again."""
     steps = {
         name: partial(read, release, name)
         for release in releases
         for name in release.meta["schemas"]
     }
-    tables = in_parallel(deliveries.sparkSession, steps)
+    tables = in_parallel(spark, steps)
     stroke = [*DELIVERY, *figures.STROKE]
-    tables["stroke_points"] = tables["stroke_points"].join(tables["strokes"], stroke)
-    return Sky(tables, scope=DELIVERY)
+    return tables | {"stroke_points": tables["stroke_points"].join(tables["strokes"], stroke)}
 
 
-def _first_records(rows: DataFrame, key: str, place: str) -> DataFrame:
-    whole_row = f"struct({', '.join(rows.columns)})"
-    first = rows.groupBy(*DELIVERY, key).agg(*named(record=f"min_by({whole_row}, {place})"))
-    return first.select("record.*")
+def _read_records(release: Release, name: str, delivery_id: int | None = None) -> DataFrame:
+    """A published table, with only the first record of each repeatable key."""
+    if name not in _REPEATABLE_KEYS:
+        return read_published(release, name, delivery_id)
+    rows = read_published(release, name, delivery_id, with_place=True)
+    first = f"min_by(struct({', '.join(rows.drop('place').columns)}), place)"
+    per_key = rows.groupBy(*DELIVERY, _REPEATABLE_KEYS[name])
+    return per_key.agg(*named(record=first)).select("record.*")

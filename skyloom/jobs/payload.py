@@ -5,9 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyloom.functions.sql import literal, named, struct
 from skyloom.jobs.warehouse import GOLD_TABLES
 from skyloom.plans import payload
+from skyloom.quality.deliveries import DELIVERY
 from skyloom.runtime import in_parallel, materialize, union_all
+from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
 from skyloom.sources.store import MissingTableError, Release, open_release
 
 SCHEMA_VERSION = 1
@@ -20,6 +23,7 @@ DEFAULT_CREDITS = (
     "Proper names and their origins: the name register",
 )
 COLLECTIONS = ("stars", "members", "constellations")
+COUNTED = (*COLLECTIONS, "strokes", "stroke_points")
 
 
 class UnexpectedCountError(ValueError):
@@ -83,25 +87,72 @@ def verify_payload(exported: Release) -> DataFrame:
     )
 
 
+def export_delivery_payloads(
+    gold: Release,
+    deliveries: DataFrame,
+    output_dir: str,
+    title: str = DEFAULT_TITLE,
+    credits: Sequence[str] = DEFAULT_CREDITS,
+) -> Release:
+    """Give each of the `deliveries` its own three collections and `manifest`, all in one plan.
+
+    The payloads of other deliveries stay as they were.
+    """
+    stars, members, scenes, points = (
+        gold.table(name).join(deliveries, "delivery_id", "left_semi") for name in GOLD_TABLES
+    )
+    documents = materialize(payload.scene_documents(scenes, members, points, DELIVERY))
+    counts = struct(**{name: f"coalesce(n_{name}, 0)" for name in COUNTED})
+    manifests = deliveries.select(*DELIVERY).join(
+        _sizes(stars, members, documents, DELIVERY), "delivery_id", "left"
+    )
+    manifests = manifests.selectExpr(
+        *DELIVERY,
+        f"{SCHEMA_VERSION} as schema_version",
+        f"{literal(title)} as title",
+        f"{counts} as counts",
+        f"cast(array({', '.join(map(literal, credits))}) as array<string>) as credits",
+    )
+    in_book = ["first_baily"]
+    tables = {
+        "stars": DeliveryTable(payload.star_records(stars, DELIVERY), "n_stars", ["hr"]),
+        "members": DeliveryTable(payload.member_records(members, DELIVERY), "n_members", ["baily"]),
+        "constellations": DeliveryTable(documents, "n_constellations", in_book, in_book),
+        "manifest": DeliveryTable(manifests, "1", []),
+    }
+    draft = open_release(gold.spark, output_dir).next()
+    return publish_by_delivery(draft, tables, deliveries, "json")
+
+
+def count_delivery_payloads(exported: Release) -> DataFrame:
+    """The records counted in the written files of each delivery's current payload."""
+    collections = (read_published(exported, name) for name in COLLECTIONS)
+    released = exported.table("deliveries").select(*DELIVERY)
+    return released.join(_sizes(*collections, DELIVERY), "delivery_id", "left").fillna(0)
+
+
 def _of_delivery(table: DataFrame, delivery_id: int | None) -> DataFrame:
     if ("delivery_id" in table.columns) != (delivery_id is not None):
         raise MissingTableError("name a delivery exactly when the tables were built by delivery")
     return table if delivery_id is None else table.where(f"delivery_id = {delivery_id:d}")
 
 
+def _sizes(
+    stars: DataFrame, members: DataFrame, documents: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
+    """A column `n_<name>` for all that is `COUNTED`."""
+    drawn = ("size(strokes) as strokes", "size(flatten(strokes.seqs)) as stroke_points")
+    records = [
+        stars.selectExpr(*scope, "1 as stars"),
+        members.selectExpr(*scope, "1 as members"),
+        documents.selectExpr(*scope, "1 as constellations", *drawn),
+    ]
+    totals = {f"n_{name}": f"coalesce(sum({name}), 0)" for name in COUNTED}
+    return union_all(records, fill_missing=True).groupBy(*scope).agg(*named(**totals))
+
+
 def _count_records(stars: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
-    drawn = documents.selectExpr(
-        "count(*) as scenes",
-        "coalesce(sum(size(strokes)), 0) as strokes",
-        "coalesce(sum(size(flatten(strokes.seqs))), 0) as points",
-    )
-    return union_all(
-        [
-            stars.selectExpr("'stars' as collection_name", "count(*) as n_records"),
-            members.selectExpr("'members' as collection_name", "count(*) as n_records"),
-            drawn.selectExpr(
-                """stack(3, 'constellations', scenes, 'strokes', strokes, 'stroke_points', points)
-                    as (collection_name, n_records)"""
-            ),
-        ]
+    listed = ", ".join(f"'{name}', n_{name}" for name in COUNTED)
+    return _sizes(stars, members, documents).selectExpr(
+        f"stack({len(COUNTED)}, {listed}) as (collection_name, n_records)"
     )

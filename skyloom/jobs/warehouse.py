@@ -32,6 +32,8 @@ INPUT_TABLES = (*columns.EXTRACTS, "book_entries", "figure_docs", "placements",
 
 _MEMBER_KEY = ("constellation", "member_type", "seq")
 
+# A folder of input tables, or a sky such as that of `jobs.deliveries.open_delivery`.
+type Inputs = str | Sky
 type DataTests = Mapping[str, Callable[[Sky], DataFrame]]
 
 
@@ -43,11 +45,11 @@ class Build:
         self._draft = draft
 
     @classmethod
-    def start(cls, spark: SparkSession, input_dir: str, warehouse_dir: str) -> "Build":
-        """Begin a build, or carry on one of the same input files that was stopped."""
-        inputs_token = fingerprint(spark, input_dir, INPUT_TABLES)
+    def start(cls, spark: SparkSession, inputs: Inputs, warehouse_dir: str) -> "Build":
+        """Begin a build, or carry on one of the same input folder that was stopped."""
+        inputs_token = "" if isinstance(inputs, Sky) else fingerprint(spark, inputs, INPUT_TABLES)
         draft = open_release(spark, warehouse_dir).replacement(inputs_token)
-        return cls(Sky.open(spark, input_dir), draft)
+        return cls(_sky_of(spark, inputs), draft)
 
     def write(self, *names: str) -> "Build":
         """Store the named tables. Seed tables depend on nothing and go alongside the gold ones."""
@@ -74,25 +76,25 @@ class Build:
             return recovered
         rows = self.sky[name]
         if name == "member_mart":
-            # Within sorted files, a lookup by natural key skips all but a page or two.
-            rows = rows.sortWithinPartitions(*_MEMBER_KEY)
+            # In sorted files, a lookup by natural key skips all but a page or two of one file.
+            rows = rows.sort(*self.sky.scope, *_MEMBER_KEY)
         return self._draft.write(name, rows)
 
 
 def build_warehouse(
     spark: SparkSession,
-    input_dir: str,
+    inputs: Inputs,
     warehouse_dir: str,
     tables: Iterable[str] = (*SEED_TABLES, *GOLD_TABLES),
 ) -> Release:
-    """Replace the warehouse by one built from the tables in `input_dir`."""
-    return Build.start(spark, input_dir, warehouse_dir).write(*tables).publish()
+    """Replace the warehouse by one built from the `inputs`."""
+    return Build.start(spark, inputs, warehouse_dir).write(*tables).publish()
 
 
-def stored_sky(warehouse: Release, input_dir: str) -> Sky:
-    """The warehouse's stored tables, with the extracts read in place from `input_dir`."""
+def stored_sky(warehouse: Release, inputs: Inputs) -> Sky:
+    """The warehouse's stored tables, with the extracts read in place from the `inputs`."""
     stored = {name: warehouse.table(name) for name in warehouse.tables}
-    return Sky.open(warehouse.spark, input_dir).using(**stored)
+    return _sky_of(warehouse.spark, inputs).using(**stored)
 
 
 def register_views(sky: Sky) -> list[str]:
@@ -160,7 +162,7 @@ def data_tests(
 
 
 def run_data_tests(
-    warehouse: Release, input_dir: str, failures_dir: str, tests: DataTests | None = None
+    warehouse: Release, inputs: Inputs, failures_dir: str, tests: DataTests | None = None
 ) -> DataFrame:
     """Give each test its verdict, and publish its failing rows as a table in `failures_dir`.
 
@@ -169,7 +171,7 @@ def run_data_tests(
     """
     spark, tests = warehouse.spark, tests or data_tests()
     warehouse.require(*GOLD_TABLES)
-    sky = stored_sky(warehouse, input_dir)
+    sky = stored_sky(warehouse, inputs)
     failures = open_release(spark, failures_dir).replacement()
     errors = {}
 
@@ -214,3 +216,7 @@ def compare_releases(
 
     steps = {name: partial(compare, name) for name in tables}
     return union_all(in_parallel(first.spark, steps).values())
+
+
+def _sky_of(spark: SparkSession, inputs: Inputs) -> Sky:
+    return inputs if isinstance(inputs, Sky) else Sky.open(spark, inputs)

@@ -94,9 +94,9 @@ def drawn_points(points: DataFrame, members: DataFrame) -> DataFrame:
     return matched(points, figure_members(members), FIGURE_STAR)
 
 
-def stroke_paths(points: DataFrame) -> DataFrame:
+def stroke_paths(points: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Distinct points gathered again into the list `seqs` that their stroke came from."""
-    return points.groupBy(*STROKE, "stroke", "comment").agg(
+    return points.groupBy(*scope, *STROKE, "stroke", "comment").agg(
         *named(seqs=collected("seq", ["point_order"]))
     )
 

@@ -1,5 +1,7 @@
 """The gold tables in the shape, order and precision in which the sky viewer loads them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import named, rounded, struct
@@ -16,16 +18,17 @@ _APPEARANCE = (
 _DISTANCE_DECIMALS = 1
 
 
-def star_records(star_mart: DataFrame) -> DataFrame:
+def star_records(star_mart: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The backdrop stars in catalogue order."""
-    return star_mart.orderBy("hr").selectExpr(
-        "hr", "name", "name_tier as tier", "cst", *_APPEARANCE
+    return star_mart.orderBy(*scope, "hr").selectExpr(
+        *scope, "hr", "name", "name_tier as tier", "cst", *_APPEARANCE
     )
 
 
-def member_records(member_mart: DataFrame) -> DataFrame:
+def member_records(member_mart: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The book's entries in book order."""
-    return member_mart.orderBy("baily").selectExpr(
+    return member_mart.orderBy(*scope, "baily").selectExpr(
+        *scope,
         "baily",
         "constellation as cst",
         "member_type", "seq", "latin", "english", "caption",
@@ -44,19 +47,23 @@ def member_records(member_mart: DataFrame) -> DataFrame:
 
 
 def scene_documents(
-    scene_mart: DataFrame, member_mart: DataFrame, stroke_point_mart: DataFrame
+    scene_mart: DataFrame,
+    member_mart: DataFrame,
+    stroke_point_mart: DataFrame,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """One nested document per scene, with `first_baily` to order them by.
 
     A document gathers no more than the figure document that it came from held.
     """
-    points = stroke_point_mart.select(*STROKE, "stroke", "comment", "point_order", "seq").distinct()
+    scene = [*scope, "constellation"]
+    points = stroke_point_mart.select(*scope, *STROKE, "stroke", "comment", "point_order", "seq")
     drawings = (
-        stroke_paths(points)
-        .groupBy("constellation")
+        stroke_paths(points.distinct(), scope)
+        .groupBy(*scene)
         .agg(*named(strokes=collected("struct(stroke as name, comment, seqs)", ["stroke_seq"])))
     )
-    firsts = member_mart.groupBy("constellation").agg(*named(first_baily="min(baily)"))
+    firsts = member_mart.groupBy(*scene).agg(*named(first_baily="min(baily)"))
     stats = struct(
         brightest="brightest_name",
         brightest_v="brightest_vmag",
@@ -66,9 +73,10 @@ def scene_documents(
         farthest_pc=rounded("farthest_pc", _DISTANCE_DECIMALS),
     )
     return (
-        scene_mart.join(firsts, "constellation")
-        .join(drawings, "constellation", "left")
+        scene_mart.join(firsts, scene)
+        .join(drawings, scene, "left")
         .selectExpr(
+            *scope,
             "first_baily",
             "constellation as code",
             "name_latin as latin",

@@ -36,6 +36,7 @@ def unique_keys(sky: Sky) -> DataFrame:
     def report(name: str, repeats: DataFrame, keys: Sequence[str], is_error: bool) -> DataFrame:
         shown = ", ".join(f"coalesce(string({key}), '<null>')" for key in keys)
         return repeats.selectExpr(
+            *sky.scope,
             f"'{name}' as rule_name",
             f"concat_ws('|', {shown}) as key_text",
             "n",
@@ -43,17 +44,17 @@ def unique_keys(sky: Sky) -> DataFrame:
         )
 
     def single(table: str, key: str, is_error: bool = True) -> DataFrame:
-        repeats = repeated_keys(sky[table].where(f"{key} is not null"), [key])
+        repeats = repeated_keys(sky[table].where(f"{key} is not null"), [*sky.scope, key])
         return report(f"{table}.{key}", repeats, [key], is_error)
 
     def composite(table: str, *keys: str) -> DataFrame:
-        return report(f"{table}.key", repeated_keys(sky[table], keys), keys, True)
+        return report(f"{table}.key", repeated_keys(sky[table], [*sky.scope, *keys]), keys, True)
 
-    contested = verdicts(sky.name_claims).where("n_claims > 1").selectExpr("hr", "n_claims as n")
+    contested = verdicts(sky.name_claims, sky.scope).where("n_claims > 1")
     return union_all(
         [
             single("star_names", "proper_name"),
-            report("resolved.hr", contested, ["hr"], True),
+            report("resolved.hr", contested.withColumnRenamed("n_claims", "n"), ["hr"], True),
             single("bright_stars", "hr"),
             single("bright_stars", "hd", is_error=False),
             single("crosswalk", "hip", is_error=False),
@@ -89,7 +90,7 @@ def required_values(sky: Sky) -> DataFrame:
         ],
     }
     findings = union_all(
-        column_findings(sky[table], reported_as, key, table_rules)
+        column_findings(sky[table], reported_as, key, table_rules, sky.scope)
         for (table, reported_as, key), table_rules in rules.items()
     )
     return findings.groupBy(*findings.columns).agg(*named(n="count(*)"))
@@ -190,9 +191,9 @@ def key_sets(sky: Sky) -> DataFrame:
         "hip": {"crosswalk": sky.crosswalk, "astrometry": sky.astrometry},
     }
     return union_all(
-        one_sided_keys(sides, key)
+        one_sided_keys(sides, key, sky.scope)
         .where("only_in != 'astrometry'")
-        .selectExpr(f"'{key}' as key_name", f"string({key}) as key_text", "only_in")
+        .selectExpr(*sky.scope, f"'{key}' as key_name", f"string({key}) as key_text", "only_in")
         for key, sides in comparisons.items()
     )
 
@@ -206,8 +207,10 @@ def column_rule(column: str, problem: str, is_broken: str) -> Rule:
     return rule(is_broken, column_name=literal(column), problem=literal(problem))
 
 
-def column_findings(rows: DataFrame, table: str, key: str, rules: Sequence[Rule]) -> DataFrame:
+def column_findings(
+    rows: DataFrame, table: str, key: str, rules: Sequence[Rule], scope: Sequence[str] = ()
+) -> DataFrame:
     """The broken column rules of one table, each with the key of its row as text."""
-    return broken_rules(rows, [f"string({key}) as row_key"], rules).selectExpr(
-        f"'{table}' as table_name", "column_name", "row_key", "problem"
+    return broken_rules(rows, [*scope, f"string({key}) as row_key"], rules).selectExpr(
+        *scope, f"'{table}' as table_name", "column_name", "row_key", "problem"
     )

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions import sphere, stars, text
 from skyloom.functions.sql import literal, named
@@ -19,7 +19,7 @@ from skyloom.plans.sky import Sky
 from skyloom.quality import book
 from skyloom.quality.columns import GRADES
 from skyloom.runtime import in_parallel, materialize, union_all
-from skyloom.sources.lines import Parsed
+from skyloom.sources.lines import Parsed, read_deliveries, take_inventory
 
 DELIVERY = ("delivery_id",)
 UPSTREAM_KINDS = ("crosswalk", "bright", "astrometry", "names", "clusters")
@@ -30,7 +30,7 @@ CURATED_KINDS = ("entries", "figures", "placements")
 class UpstreamFiles:
     """The five upstream files of all deliveries, each parsed once."""
 
-    raw_lines: DataFrame
+    inventory: DataFrame
     crosswalk: Parsed
     bright: Parsed
     astrometry: Parsed
@@ -38,22 +38,42 @@ class UpstreamFiles:
     names: DataFrame
 
     @classmethod
-    def parse(cls, raw_lines: DataFrame) -> "UpstreamFiles":
-        crosswalk = ingest.read_crosswalk(raw_lines)
-        wanted = crosswalk.accepted
+    def open(cls, spark: SparkSession, folder: str) -> "UpstreamFiles":
+        return cls.parse(read_deliveries(spark, folder, *UPSTREAM_KINDS), folder)
+
+    @classmethod
+    def parse(cls, raw_lines: DataFrame, folder: str | None = None) -> "UpstreamFiles":
+        def identified_stars() -> dict[str, Parsed]:
+            crosswalk = ingest.read_crosswalk(raw_lines).materialized()
+            astrometry = ingest.read_astrometry(raw_lines, crosswalk.accepted).materialized()
+            return {"crosswalk": crosswalk, "astrometry": astrometry}
+
         steps = {
-            "crosswalk": crosswalk.materialized,
+            "identified": identified_stars,
+            "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
             "bright": lambda: ingest.read_bright_stars(raw_lines).materialized(),
-            "astrometry": lambda: ingest.read_astrometry(raw_lines, wanted).materialized(),
             "cluster_lines": lambda: ingest.read_cluster_lines(raw_lines).materialized(),
             "names": lambda: materialize(ingest.read_names(raw_lines)),
         }
-        return cls(raw_lines, **in_parallel(raw_lines.sparkSession, steps))
+        parsed = in_parallel(raw_lines.sparkSession, steps)
+        return cls(**parsed.pop("identified"), **parsed)
 
     @cached_property
     def clusters(self) -> DataFrame:
         return ingest.merge_cluster_sections(self.cluster_lines.accepted)
 
+    @cached_property
+    def sky(self) -> Sky:
+        """The accepted records as the extracts of one sky per delivery."""
+        tables = {
+            "crosswalk": self.crosswalk.accepted,
+            "bright_stars": self.bright.accepted,
+            "astrometry": self.astrometry.accepted,
+            "star_clusters": self.clusters,
+            "star_names": self.names,
+        }
+        return Sky(tables, scope=DELIVERY)
+
     @property
     def rejected(self) -> DataFrame:
         return _rejected(
@@ -70,7 +90,7 @@ class UpstreamFiles:
         wanted = crosswalk.where("hip is not null").select("delivery_id", "hip").distinct()
         return _total(
             [
-                _missing_files(self.raw_lines, UPSTREAM_KINDS),
+                _missing_files(self.inventory, UPSTREAM_KINDS),
                 _rejections(self.rejected, "rejected_line"),
                 _count(unused_numbers(crosswalk, DELIVERY, "baily"), "crosswalk", "numbering", "n"),
                 _count(unused_numbers(bright, DELIVERY, "hr"), "bright", "numbering", "n"),
@@ -97,19 +117,21 @@ class UpstreamFiles:
 class CuratedFiles:
     """The three hand-edited files of all deliveries, each parsed once."""
 
-    raw_lines: DataFrame
+    inventory: DataFrame
     entries: Parsed
     figures: Parsed
     placements: Parsed
 
     @classmethod
-    def parse(cls, raw_lines: DataFrame) -> "CuratedFiles":
+    def open(cls, spark: SparkSession, folder: str) -> "CuratedFiles":
+        raw_lines = read_deliveries(spark, folder, *CURATED_KINDS)
         steps = {
+            "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
             "entries": lambda: ingest.read_entries(raw_lines).materialized(),
             "figures": lambda: ingest.read_figures(raw_lines).materialized(),
             "placements": lambda: ingest.read_placements(raw_lines).materialized(),
         }
-        return cls(raw_lines, **in_parallel(raw_lines.sparkSession, steps))
+        return cls(**in_parallel(spark, steps))
 
     @cached_property
     def sky(self) -> Sky:
@@ -135,7 +157,7 @@ class CuratedFiles:
         repeated_codes = repeated_keys(sky.figure_docs, [*DELIVERY, "code"])
         return _total(
             [
-                _missing_files(self.raw_lines, CURATED_KINDS),
+                _missing_files(self.inventory, CURATED_KINDS),
                 _rejections(self.rejected, "rejected_record"),
                 _count(unused, "entries", "numbering", "n"),
                 _count(book.contiguous_seq(sky), "entries", "broken_sequence"),
@@ -166,14 +188,10 @@ def _rejections(rejected: DataFrame, problem: str) -> DataFrame:
     return rejected.selectExpr("delivery_id", "file_kind", f"'{problem}' as problem", "1L as n")
 
 
-def _missing_files(raw_lines: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    absent = ", ".join(f"if(bool_or(file_kind = '{kind}'), null, '{kind}')" for kind in kinds)
-    return (
-        raw_lines.groupBy("delivery_id")
-        .agg(*named(absent=f"array_compact(array({absent}))"))
-        .selectExpr(
-            "delivery_id", "explode(absent) as file_kind", "'missing_file' as problem", "1L as n"
-        )
+def _missing_files(inventory: DataFrame, kinds: Sequence[str]) -> DataFrame:
+    absent = f"array_except(array({', '.join(map(literal, kinds))}), kinds)"
+    return inventory.selectExpr(
+        "delivery_id", f"explode({absent}) as file_kind", "'missing_file' as problem", "1L as n"
     )
 
 

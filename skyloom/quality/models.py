@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import literal, named
 from skyloom.operators.checks import repeated_keys
+from skyloom.operators.joins import flag_matches, unmatched
 from skyloom.plans.bridge import PLACEMENT_SOURCES
 from skyloom.plans.naming import ROUTES, STAR_NAME_TIERS
 from skyloom.plans.sky import Sky
@@ -27,6 +28,7 @@ GUARANTEES = {
         (("greek_seq",), ("abbr",), ("name",), ("letter",)), ("greek_seq", "abbr", "name", "letter")
     ),
     "crosswalk": Guarantees((("baily",),), ("baily", "id_quality")),
+    "bright_stars": Guarantees((("hr",),), ("hr",)),
     "astrometry": Guarantees((("hip",),), ("hip",)),
     "star_clusters": Guarantees(
         (("cluster_id",),), ("cluster_id", "ra_deg_j2000", "dec_deg_j2000")
@@ -41,6 +43,10 @@ GUARANTEES = {
     "resolved_names": Guarantees(
         (("proper_name",), ("hr",)), ("proper_name", "hr", "match_via"), {"match_via": ROUTES}
     ),
+    "named_stars": Guarantees(
+        (("hr",),), ("hr", "name", "name_tier"), {"name_tier": STAR_NAME_TIERS}
+    ),
+    "position_bridge": Guarantees((("baily",),), ("baily",)),
     "star_mart": Guarantees(
         (("hr",),), ("hr", "name", "name_tier", "ra_deg", "dec_deg"), {"name_tier": STAR_NAME_TIERS}
     ),
@@ -63,6 +69,38 @@ def model_guarantees(sky: Sky, guarantees: Mapping[str, Guarantees] = GUARANTEES
     )
 
 
+def bad_links(sky: Sky) -> DataFrame:
+    """The rows that would misdirect a link: by a null or repeated key, or for want of a name."""
+
+    def offenders(name: str, key: str, is_broken: str) -> DataFrame:
+        keys = [*sky.scope, key]
+        rows = flag_matches(sky[name], repeated_keys(sky[name], keys), keys, "is_repeated")
+        return rows.where(f"{key} is null or {is_broken}").selectExpr(
+            *sky.scope, f"'{name}' as table_name", f"{key} as row_key"
+        )
+
+    unnamed = f"name is null or (name_tier in {tuple(STAR_NAME_TIERS)}) is not true"
+    return union_all(
+        [
+            offenders("position_bridge", "baily", "is_repeated"),
+            offenders("bright_stars", "hr", "false"),
+            offenders("named_stars", "hr", f"is_repeated or {unnamed}"),
+        ]
+    )
+
+
+def unexplained_members(sky: Sky) -> DataFrame:
+    """The members that have no position, and no note to say why."""
+    unplaced = sky.member_mart.where("not is_placed and placement_note is null")
+    return unplaced.select(*sky.scope, "baily")
+
+
+def unframed_constellations(sky: Sky) -> DataFrame:
+    """The constellations that did not become a scene."""
+    keys = [*sky.scope, "constellation"]
+    return unmatched(sky.constellations.select(*keys), sky.scene_mart, keys)
+
+
 def _results(rows: DataFrame, promised: Guarantees) -> list[DataFrame]:
     row_rules = [
         *(("not_null", column, f"{column} is null") for column in promised.not_null),

@@ -51,31 +51,31 @@ def shared_stars(sky: Sky) -> DataFrame:
 
 def placements_resolve(sky: Sky) -> DataFrame:
     """Hand placements that point at nothing, are not needed, or do not take effect."""
-    placements = sky.placements
+    placements, scope, entry = sky.placements, sky.scope, [*sky.scope, "baily"]
     usable = sky.bright_stars.where("not is_ghost and ra_deg_j2000 is not null")
     intended = (
         placements.where("anchor_hr is not null or cluster_id is not null")
-        .groupBy("baily")
+        .groupBy(*entry)
         .agg(*named(intended="if(count(anchor_hr) > 0, 'anchors', 'cluster')"))
     )
     offenders = {
         "bad_anchor": unmatched(
             placements.where("anchor_hr is not null"),
-            usable.selectExpr("hr as anchor_hr"),
-            ["anchor_hr"],
+            usable.selectExpr(*scope, "hr as anchor_hr"),
+            [*scope, "anchor_hr"],
         ),
         "unknown_cluster": unmatched(
-            placements.where("cluster_id is not null"), sky.star_clusters, ["cluster_id"]
+            placements.where("cluster_id is not null"), sky.star_clusters, [*scope, "cluster_id"]
         ),
-        "not_needed": matched(placements, sky.crosswalk.where("hip is not null"), ["baily"]),
-        "did_not_land": sky.located_entries.join(intended, "baily").where(
+        "not_needed": matched(placements, sky.crosswalk.where("hip is not null"), entry),
+        "did_not_land": sky.located_entries.join(intended, entry).where(
             "not placement_source <=> intended"
         ),
     }
     findings = union_all(
-        rows.selectExpr("baily", f"'{problem}' as problem") for problem, rows in offenders.items()
+        rows.selectExpr(*entry, f"'{problem}' as problem") for problem, rows in offenders.items()
     )
-    return findings.groupBy("baily", "problem").agg(*named(n="count(*)"))
+    return findings.groupBy(*entry, "problem").agg(*named(n="count(*)"))
 
 
 def unplaced_pins(sky: Sky) -> DataFrame:

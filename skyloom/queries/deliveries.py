@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions import text
 from skyloom.jobs import deliveries as jobs
+from skyloom.jobs.releases import release_deliveries
 from skyloom.plans import figures, ingest
 from skyloom.quality.deliveries import CuratedFiles, UpstreamFiles
 from skyloom.runtime import in_parallel, scratch_path, union_all
@@ -14,36 +15,36 @@ from skyloom.sources.lines import read_deliveries
 
 def ingest_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The identification files as typed rows that map book entries to star numbers."""
-    return ingest.read_crosswalk(read_deliveries(spark, data_dir)).accepted
+    return ingest.read_crosswalk(read_deliveries(spark, data_dir, "crosswalk")).accepted
 
 
 def ingest_bright_stars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bright-star files with names split, positions in degrees and ghosts kept."""
-    return ingest.read_bright_stars(read_deliveries(spark, data_dir)).accepted
+    return ingest.read_bright_stars(read_deliveries(spark, data_dir, "bright")).accepted
 
 
 def ingest_astrometry_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """The astrometry of just the stars that each delivery's crosswalk asks for."""
-    lines = read_deliveries(spark, data_dir)
+    lines = read_deliveries(spark, data_dir, "crosswalk", "astrometry")
     return ingest.read_astrometry(lines, ingest.read_crosswalk(lines).accepted).accepted
 
 
 def ingest_name_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-exported name files, whatever their headers' order, as clean typed rows."""
-    return ingest.read_names(read_deliveries(spark, data_dir))
+    return ingest.read_names(read_deliveries(spark, data_dir, "names"))
 
 
 def ingest_cluster_sections(
     spark: SparkSession, data_dir: str, only: Collection[str] | None = None
 ) -> DataFrame:
     """Each cluster's position from one section of its file and its magnitude from the next."""
-    records = ingest.read_cluster_lines(read_deliveries(spark, data_dir), only).accepted
+    records = ingest.read_cluster_lines(read_deliveries(spark, data_dir, "clusters"), only).accepted
     return ingest.merge_cluster_sections(records)
 
 
 def ingest_figure_toml(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constellations of the sound TOML files, with their strokes spelt out."""
-    return ingest.read_figures(read_deliveries(spark, data_dir)).accepted.selectExpr(
+    return ingest.read_figures(read_deliveries(spark, data_dir, "figures")).accepted.selectExpr(
         "delivery_id", "doc_no", "code", "name_latin", "name_english",
         "stars_figure", "stars_unformed",
         f"{text.unwrapped('description')} as description",
@@ -65,22 +66,21 @@ def load_placement_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line, record or file that could not be read, with where it starts and why."""
-    lines = read_deliveries(spark, data_dir)
     steps = {
-        "upstream": lambda: UpstreamFiles.parse(lines).rejected,
-        "curated": lambda: CuratedFiles.parse(lines).rejected,
+        "upstream": lambda: UpstreamFiles.open(spark, data_dir).rejected,
+        "curated": lambda: CuratedFiles.open(spark, data_dir).rejected,
     }
     return union_all(in_parallel(spark, steps).values())
 
 
 def source_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a delivery's upstream files break, and how often."""
-    return UpstreamFiles.parse(read_deliveries(spark, data_dir)).violations()
+    return UpstreamFiles.open(spark, data_dir).violations()
 
 
 def seed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule that a delivery's hand-edited files break, and how often."""
-    return CuratedFiles.parse(read_deliveries(spark, data_dir)).violations()
+    return CuratedFiles.open(spark, data_dir).violations()
 
 
 def prepare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +97,8 @@ def build_seed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The finished scenes of every delivery that passes both validations."""
     return jobs.build_from_raw_files(spark, data_dir, scratch_path(spark, "deliveries")).scenes()
+
+
+def release_tested_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, test and export each delivery, and count its failures and its payload's records."""
+    return release_deliveries(spark, data_dir, scratch_path(spark, "releases")).report()

@@ -36,6 +36,9 @@ SCHEMAS = {
     "greek_letters": "greek_seq bigint, abbr string, name string, letter string",
     "pinned_facts": """pin_id bigint, kind string, baily bigint, other_baily bigint, hip bigint,
         hr bigint, label string, min_vmag double, max_vmag double""",
+    "delivery_pins": """delivery_id bigint, kind string, label string, n bigint, hr bigint,
+        hip bigint, baily bigint, other_baily bigint, name string, min_vmag double,
+        max_vmag double, min_ra double, max_ra double, min_dec double, max_dec double""",
     # The figure documents, flattened.
     "constellations": """constellation string, name_latin string, name_english string,
         stars_figure int, stars_unformed int, description string""",

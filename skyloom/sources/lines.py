@@ -1,5 +1,6 @@
 """Delivered files as numbered lines: `delivery_id`, `file_kind`, `line_no` and `line`."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,10 @@ CSV_KINDS = ("names", "entries", "placements")
 FILE_KINDS = (*LATIN_1_KINDS, *CSV_KINDS, "figures")
 
 _FILE_PATH = rf"[/=]([0-9]{{1,18}})/({'|'.join(FILE_KINDS)})(?:\.[^/]*)?\z"
+_FILE_COLUMNS = (
+    f"cast({extracted('_metadata.file_path', _FILE_PATH, 1)} as bigint) as delivery_id",
+    f"{extracted('_metadata.file_path', _FILE_PATH, 2)} as file_kind",
+)
 
 
 @dataclass(frozen=True)
@@ -44,22 +49,41 @@ def lines_of(raw_lines: DataFrame, file_kind: str) -> DataFrame:
     return raw_lines.where(f"file_kind = '{file_kind}'").drop("file_kind")
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines in `folder`: its `raw_lines.parquet` table if it has one, else its files."""
-    if files.exists(spark, f"{folder}/raw_lines.parquet"):
+def read_deliveries(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    """The lines in `folder`: its `raw_lines.parquet` table if it has one, else its files.
+
+    If `kinds` are named, files of other kinds are not opened. A table is filtered by `lines_of`.
+    """
+    if _has_line_table(spark, folder):
         return read_table(spark, folder, "raw_lines")
-    return read_delivery_files(spark, folder)
+    return read_delivery_files(spark, folder, kinds or FILE_KINDS)
+
+
+def take_inventory(raw_lines: DataFrame, folder: str | None = None) -> DataFrame:
+    """Each `delivery_id` is listed with the `kinds` that it has lines of.
+
+    Given the `folder` that the lines came from, so is a delivery of which no file was read.
+    """
+    spark, found = raw_lines.sparkSession, raw_lines.select("delivery_id", "file_kind")
+    if folder and not _has_line_table(spark, folder):
+        listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+        listed = listing.selectExpr(*_FILE_COLUMNS).where("file_kind is not null")
+        found = found.unionByName(listed.select("delivery_id"), allowMissingColumns=True)
+    return found.groupBy("delivery_id").agg(*named(kinds="collect_set(file_kind)"))
 
 
-def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_delivery_files(
+    spark: SparkSession, folder: str, kinds: Sequence[str] = FILE_KINDS
+) -> DataFrame:
     """Number and decode the lines of `<folder>/<delivery id>/<file kind>[.<extension>][.gz]`.
 
     A large file is read in many splits. Each split numbers its own lines, and the sizes of the
     splits before it give the offset. A byte order mark is not part of the first line.
     """
-    scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        f"cast({extracted('_metadata.file_path', _FILE_PATH, 1)} as bigint) as delivery_id",
-        f"{extracted('_metadata.file_path', _FILE_PATH, 2)} as file_kind",
+    names = "{" + ",".join(f"{kind},{kind}.*" for kind in kinds) + "}"
+    scanned = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True, pathGlobFilter=names)
+    scanned = scanned.selectExpr(
+        *_FILE_COLUMNS,
         "_metadata.file_name",
         "_metadata.file_block_start as split_start",
         "monotonically_increasing_id() as position",
@@ -86,3 +110,7 @@ def read_delivery_files(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(scanned, offsets, split, "inner").selectExpr(
         "delivery_id", "file_kind", "position + offset as line_no", f"{line} as line"
     )
+
+
+def _has_line_table(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/raw_lines.parquet")

@@ -1,6 +1,6 @@
-"""CSV tables that are published delivery by delivery.
+"""CSV or JSON tables that are published delivery by delivery.
 
-    <root>/csv/run=<run>/table=<name>/delivery_id=<id>/part-*.csv
+    <root>/<format>/run=<run>/table=<name>/delivery_id=<id>/part-*
 
 Each run writes the deliveries that passed into a folder of its own. The release's `deliveries`
 table says which run holds the current files of each delivery, so all tables of a delivery change
@@ -14,65 +14,88 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import literal
-from skyloom.runtime import in_parallel, parallelism
-from skyloom.sources.store import Draft, Release
+from skyloom.runtime import in_parallel
+from skyloom.sources.store import Draft, MissingTableError, Release
 from skyloom.sources.tables import READ_OPTIONS, write_files
 
 
 @dataclass(frozen=True)
-class CsvTable:
+class DeliveryTable:
     """The rows of all deliveries, the `order` of their files, and columns that only serve it.
 
-    `count` is the column of the deliveries' summary that holds the table's number of rows.
+    `count` is the column of the deliveries' summary that holds the table's number of rows. Without
+    `line_breaks` in its texts, a CSV file can be read in several splits.
     """
 
     rows: DataFrame
     count: str
     order: Sequence[str]
     unwritten: Sequence[str] = ()
+    line_breaks: bool = True
 
     @property
     def content(self) -> DataFrame:
         return self.rows.drop("delivery_id", *self.unwritten)
 
 
-def publish_csv(draft: Draft, tables: Mapping[str, CsvTable], passing: DataFrame) -> Release:
+def publish_by_delivery(
+    draft: Draft, tables: Mapping[str, DeliveryTable], passing: DataFrame, file_format: str = "csv"
+) -> Release:
     """Write the tables of the deliveries in the summary `passing`, and make them current."""
-    spark, run = draft.spark, draft.new_part()
-    folder = f"{draft.root}/csv/run={run}"
+    run = draft.new_part()
+    folder = f"{draft.root}/{file_format}/run={run}"
 
     def write(name: str) -> None:
         table = tables[name]
-        order = ["delivery_id", *table.order]
-        rows = (
-            table.rows.join(passing, "delivery_id", "left_semi")
-            .repartitionByRange(parallelism(spark), *order)
-            .sortWithinPartitions(*order)
-        )
-        write_files(rows.drop(*table.unwritten), f"{folder}/table={name}", "csv", ["delivery_id"])
+        rows = table.rows.join(passing, "delivery_id", "left_semi")
+        rows = rows.sort("delivery_id", *table.order).drop(*table.unwritten)
+        write_files(rows, f"{folder}/table={name}", file_format, ["delivery_id"])
 
     index = passing.selectExpr("delivery_id", f"'{run}' as run")
     steps = {name: partial(write, name) for name in tables}
     steps["index"] = partial(draft.upsert, "deliveries", index, ["delivery_id"])
-    in_parallel(spark, steps)
-    _write_bare_headers(folder, tables, passing)
-    schemas = {name: table.content.schema.toDDL() for name, table in tables.items()}
-    return draft.publish(runs=[*draft.meta.get("runs", []), run], schemas=schemas)
+    index = in_parallel(draft.spark, steps)["index"]
+    if file_format == "csv":
+        _write_bare_headers(folder, tables, passing)
+    in_use = index.select("run").distinct().collect() if "runs" in draft.meta else []
+    return draft.publish(
+        file_format=file_format,
+        runs=sorted({run, *(row.run for row in in_use)}),
+        schemas={name: table.content.schema.toDDL() for name, table in tables.items()},
+        splittable=[name for name, table in tables.items() if not table.line_breaks],
+    )
+
 
+def read_published(
+    release: Release, name: str, delivery_id: int | None = None, with_place: bool = False
+) -> DataFrame:
+    """The current rows of one table, of all deliveries or of just one, read in place.
 
-def read_csv(release: Release, name: str) -> DataFrame:
-    """The current rows of one table over all deliveries, read in place."""
-    spark, base = release.spark, f"{release.root}/csv"
-    current = release.table("deliveries")
+    `with_place` adds a column `place` that orders a delivery's rows as they were written.
+    """
+    current, file_format = release.table("deliveries"), release.meta.get("file_format", "csv")
+    base, runs, subfolder = f"{release.root}/{file_format}", release.meta["runs"], f"table={name}"
+    if delivery_id is not None:
+        runs = [row.run for row in current.where(f"delivery_id = {delivery_id:d}").collect()]
+        subfolder += f"/delivery_id={delivery_id}"
+    if not runs:
+        raise MissingTableError(f"delivery {delivery_id} is not published in {release.root}")
+    reader = release.spark.read.options(**READ_OPTIONS[file_format], basePath=base)
+    if name in release.meta.get("splittable", ()):
+        reader = reader.option("multiLine", "false")
     schema = f"{release.meta['schemas'][name]}, run string, table string, delivery_id bigint"
-    paths = [f"{base}/run={run}/table={name}" for run in release.meta["runs"]]
-    rows = spark.read.options(**READ_OPTIONS["csv"], basePath=base).csv(paths, schema)
-    if len(paths) > 1:
+    rows = reader.load([f"{base}/run={run}/{subfolder}" for run in runs], file_format, schema)
+    if with_place:
+        split = "_metadata.file_name, _metadata.file_block_start"
+        rows = rows.selectExpr("*", f"struct({split}, monotonically_increasing_id()) as place")
+    if len(runs) > 1:
         rows = rows.join(current, ["delivery_id", "run"], "left_semi")
     return rows.selectExpr("delivery_id", "* except (delivery_id, run, table)")
 
 
-def _write_bare_headers(folder: str, tables: Mapping[str, CsvTable], passing: DataFrame) -> None:
+def _write_bare_headers(
+    folder: str, tables: Mapping[str, DeliveryTable], passing: DataFrame
+) -> None:
     """Give each table that has no rows in a delivery a file with only its header."""
     headers = ", ".join(
         f"'{name}', {table.count}, {literal(','.join(table.content.columns))}"

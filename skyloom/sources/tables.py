@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from skyloom import __version__
 from skyloom.schemas import SCHEMAS
@@ -19,7 +19,8 @@ _CSV = {
 }
 WRITE_OPTIONS = {
     "parquet": {},
-    "csv": _CSV | {"emptyValue": ""},
+    # A file whose texts may hold line breaks is read by one task, so files are kept short.
+    "csv": _CSV | {"emptyValue": "", "maxRecordsPerFile": "1000000"},
     "json": {"ignoreNullFields": "false"},
 }
 READ_OPTIONS = {
@@ -42,6 +43,10 @@ def read_files(
 ) -> DataFrame:
     """Read files in place. A malformed record or a wrong CSV header is an error."""
     reader = spark.read.format(file_format).options(**READ_OPTIONS[file_format])
+    if file_format == "csv":
+        layout = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        has_text = any(isinstance(field.dataType, StringType) for field in layout)
+        reader = reader.option("multiLine", has_text)
     return reader.schema(schema).load(list(paths))
 
 

@@ -9,17 +9,40 @@ import pytest
 
 from skyloom import cli
 from skyloom.jobs import deliveries as jobs
+from skyloom.jobs.payload import COUNTED
+from skyloom.jobs.releases import DeliveryRelease, release_deliveries
 from skyloom.queries import deliveries as queries
 from skyloom.queries.statements import statement
 from skyloom.schemas import SCHEMAS
-from skyloom.sources.published import read_csv
+from skyloom.sources.published import read_published
 from skyloom.sources.store import open_release
 from tests.support import arrow_table, assert_same_rows, records, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
-def built(spark, awkward_dir, tmp_path_factory) -> jobs.DeliveryBuild:
-    return jobs.build_from_raw_files(spark, awkward_dir, str(tmp_path_factory.mktemp("built")))
+def released(spark, awkward_dir, tmp_path_factory) -> DeliveryRelease:
+    return release_deliveries(spark, awkward_dir, str(tmp_path_factory.mktemp("built")))
+
+
+@pytest.fixture(scope="module")
+def built(released) -> jobs.DeliveryBuild:
+    return released.build
+
+
+@pytest.fixture(scope="module")
+def alone(delivered, awkward_dir) -> dict[int, duckdb.DuckDBPyConnection]:
+    """Each sound delivery as the only tables of a database."""
+    connections = {}
+    for number, found in delivered.items():
+        if found.source_violations() or found.seed_problems():
+            continue
+        tables = found.tables | {"greek_letters": records(awkward_dir, "greek_letters")}
+        for name, key in (("astrometry", "hip"), ("star_names", "proper_name")):
+            tables[name] = {row[key]: row for row in reversed(tables[name])}.values()
+        connections[number] = duckdb.connect()
+        for name in SCHEMAS:
+            connections[number].register(name, arrow_table(name, tables[name]))
+    return connections
 
 
 def published_files(root: str, delivery: int, table: str = "*") -> list[Path]:
@@ -111,17 +134,9 @@ def test_only_passing_deliveries_get_files_and_those_hold_their_records(built, d
             ]
 
 
-def test_each_delivery_is_built_as_if_it_were_alone(built, delivered, awkward_dir):
+def test_each_delivery_is_built_as_if_it_were_alone(built, alone):
     expected = {"member_mart": [], "scene_mart": [], "stroke_point_mart": []}
-    for number, found in delivered.items():
-        if found.source_violations() or found.seed_problems():
-            continue
-        tables = found.tables | {"greek_letters": records(awkward_dir, "greek_letters")}
-        for name, key in (("astrometry", "hip"), ("star_names", "proper_name")):
-            tables[name] = {row[key]: row for row in reversed(tables[name])}.values()
-        connection = duckdb.connect()
-        for name in SCHEMAS:
-            connection.register(name, arrow_table(name, tables[name]))
+    for number, connection in alone.items():
         for name, rows in expected.items():
             rows += [(number, *row) for row in connection.sql(statement(name)).fetchall()]
     assert len({row[0] for row in expected["scene_mart"]}) > 2
@@ -134,6 +149,27 @@ def test_each_delivery_is_built_as_if_it_were_alone(built, delivered, awkward_di
     )
 
 
+def test_each_delivery_is_tested_and_exported_as_if_it_were_alone(released, alone):
+    def verdict(connection) -> tuple:
+        def count(name: str, condition: str = "true") -> int:
+            return len(connection.sql(statement(name)).filter(condition))
+
+        failures = (
+            count("check_required_values"),
+            count("check_unique_keys", "is_error"),
+            count("reconcile_key_sets"),
+            count("check_placements_resolve"),
+            count("member_mart", "not is_placed and placement_note is null"),
+            len(connection.table("figure_docs")) - count("scene_mart"),
+            0,
+        )
+        sizes = {row[0]: row[1] for row in connection.sql(statement("export_payload")).fetchall()}
+        passes = not any(failures)
+        return passes, *failures, *(sizes[name] if passes else None for name in COUNTED)
+
+    assert_same_rows(released.report(), [(n, *verdict(one)) for n, one in alone.items()])
+
+
 def test_one_delivery_of_the_gold_tables_can_be_exported(spark, built, tmp_path):
     number, n_members = built.gold.table("member_mart").groupBy("delivery_id").count().first()
     command = ["export-payload", built.gold.root, str(tmp_path)]
@@ -169,10 +205,10 @@ def test_a_rerun_replaces_passing_deliveries_and_spares_failing_ones(
 
     assert "missing_file" in capsys.readouterr().out
     assert {path: path.read_bytes() for path in published_files(output, 2)} == spared
-    assert_same_rows(read_csv(after, "bright_stars"), read_csv(before, "bright_stars"))
-    names = read_csv(before, "star_names")
+    assert_same_rows(read_published(after, "bright_stars"), read_published(before, "bright_stars"))
+    names = read_published(before, "star_names")
     assert not names.where("delivery_id = 3").isEmpty()
-    assert_same_rows(read_csv(after, "star_names"), names.where("delivery_id != 3"))
+    assert_same_rows(read_published(after, "star_names"), names.where("delivery_id != 3"))
     assert published_files(output, 3, "star_names")[-1].read_text().count("\n") == 1
 
 

@@ -2,12 +2,18 @@
 
 import gzip
 import json
+import shutil
 from pathlib import Path
 
 import pytest
 
 from skyloom import cli
-from tests.support import fixed
+from skyloom.quality.columns import EXTRACTS
+from skyloom.queries.deliveries import seed_violations
+from skyloom.sources.published import read_published
+from skyloom.sources.store import open_release
+from skyloom.sources.tables import read_table
+from tests.support import assert_same_rows, fixed, tuples, write_tables
 
 ENTRIES = """baily,constellation,member_type,seq,latin,english,caption
 1,Kit,figure,1,Prima,The first,"At the tip, above"
@@ -46,10 +52,8 @@ PINS = """pin_id,kind,baily,other_baily,hip,hr,label,min_vmag,max_vmag
 """
 
 
-@pytest.fixture(scope="module")
-def work(tmp_path_factory) -> Path:
-    """A folder in which the delivery has been published and checked out to `input`."""
-    work = tmp_path_factory.mktemp("work")
+def deliver(folder: Path, **replaced: str) -> None:
+    """Write the delivery's eight files, with other texts for some kinds."""
     crosswalk = [
         fixed(baily=(4, str(n)), mag=(38, "2"), hip=(46, str(n if n < 3 else 0)), grade=(48, "1"))
         for n in (1, 2, 3, 4)
@@ -60,7 +64,7 @@ def work(tmp_path_factory) -> Path:
     ]
     astrometry = [
         fixed(hip=(14, n), ra=(52, ra), dec=(65, "+0.0"), plx=(80, f"{n}00"), hd=(396, n))
-        for n, ra in (("1", "10.0"), ("2", "12.0"), ("9", "not wanted"))
+        for n, ra in (("2", "12.0"), ("1", "10.0"), ("9", "not wanted"), ("1", "5.0"))
     ]
     files = {
         "crosswalk.dat": "\n".join(crosswalk).encode("ascii"),
@@ -72,17 +76,23 @@ def work(tmp_path_factory) -> Path:
         "placements.csv": PLACEMENTS.encode(),
         "figures.toml": FIGURES.encode(),
     }
-    (work / "raw/7").mkdir(parents=True)
+    folder.mkdir(parents=True)
     for name, content in files.items():
-        (work / "raw/7" / name).write_bytes(content)
+        kind = name.partition(".")[0]
+        (folder / name).write_bytes(replaced[kind].encode() if kind in replaced else content)
 
+
+@pytest.fixture(scope="module")
+def work(tmp_path_factory) -> Path:
+    """A folder in which the delivery has been published, and `shared` holds what it lacks."""
+    work = tmp_path_factory.mktemp("work")
+    deliver(work / "raw/7")
     run(work, "prepare-sources {}/raw {}/extracts")
     run(work, "build-seeds {}/raw {}/seeds")
-    run(work, "check-out {}/extracts {}/seeds {}/input --delivery-id 7")
-    (work / "input/greek_letters.csv").write_text(
-        "greek_seq,abbr,name,letter\n1,Arv,a,α\n", "utf-8"
-    )
-    (work / "input/pinned_facts.csv").write_text(PINS, "utf-8")
+    (work / "shared").mkdir()
+    alphabet = "greek_seq,abbr,name,letter\n1,Arv,a,α\n"
+    (work / "shared/greek_letters.csv").write_text(alphabet, "utf-8")
+    (work / "shared/pinned_facts.csv").write_text(PINS, "utf-8")
     return work
 
 
@@ -91,8 +101,9 @@ def run(work: Path, command: str, status: int = 0) -> None:
 
 
 def test_a_faultless_delivery_passes_every_test_and_reaches_the_viewer(work, capsys):
-    run(work, "build-warehouse {}/input {}/warehouse")
-    run(work, "test-warehouse {}/input {}/warehouse {}/failed --ghosts 1 --min-names 1 --thorough")
+    in_place = "--delivery {}/extracts {}/seeds 7 {}/shared {}/warehouse"
+    run(work, "build-warehouse " + in_place)
+    run(work, "test-warehouse " + in_place + " {}/failed --ghosts 1 --min-names 1 --thorough")
     run(work, "export-payload {}/warehouse {}/payload --expect members=4 --expect stroke_points=4")
     run(work, "lookup {}/warehouse Kit figure 1")
     printed = capsys.readouterr().out
@@ -120,7 +131,103 @@ def test_a_faultless_delivery_passes_every_test_and_reaches_the_viewer(work, cap
     }
 
 
-def test_a_query_saves_its_whole_result(work):
+@pytest.mark.parametrize("name", EXTRACTS)
+def test_an_extract_has_the_declared_columns_of_its_table(spark, work, tmp_path, name):
+    (published,) = work.glob(f"extracts/csv/*/table={name}/delivery_id=7")
+    shutil.copytree(published, tmp_path / f"{name}.csv")
+    assert read_table(spark, str(tmp_path), name).collect()
+
+
+def test_only_deliveries_that_pass_the_tests_get_a_new_payload(spark, work):
+    for number in "12":
+        deliver(work / "first" / number)
+    deliver(work / "second/1", entries=ENTRIES.replace("At the tail", "At the end"))
+    # Beside the first one, this is a new constellation with a lone, unexplained member.
+    unframed = FIGURES.partition("\n\n")[0].replace("Kit", "Rod").replace("= 3", "= 0")
+    entries = ENTRIES.replace("At the tail", "").replace("4,Kit", "4,Rod")
+    deliver(
+        work / "second/2",
+        entries=entries + "5,Kit,unformed,1,a,b,c",
+        figures=FIGURES + unframed,
+        placements="baily,anchor_hr,cluster_id,note\n3,,KQC 2,A swarm\n",
+        names=NAMES + "1,Rival,α Tao\n",
+    )
+    run(work, "release-tested {}/first {}/out --alphabet-dir {}/shared")
+    run(work, "release-tested {}/second {}/out --alphabet-dir {}/shared", status=1)
+
+    tests, payloads = (open_release(spark, f"{work}/out/{name}") for name in ("tests", "payloads"))
+    assert tuples(tests.table("verdicts")) == [(1, True, *[0] * 7), (2, False, 1, 1, 1, 2, 1, 1, 0)]
+    assert tuples(tests.table("no_scene")) == [(2, "Rod")]
+    tails = read_published(payloads, "members").where("baily = 2")
+    assert tuples(tails.select("delivery_id", "caption")) == [(1, "At the end"), (2, "At the tail")]
+    (manifest,) = work.glob("out/payloads/json/*/table=manifest/delivery_id=2/*.json")
+    counts = {"stars": 2, "members": 4, "constellations": 1, "strokes": 1, "stroke_points": 4}
+    assert json.loads(manifest.read_bytes())["counts"] == counts
+
+
+def test_pins_stop_files_that_were_cut_short(spark, work, capsys):
+    holding = [
+        {"kind": "count", "label": "ghosts", "n": 1},
+        {"kind": "min_names", "n": 1},
+        {"kind": "star", "hr": 1, "label": "Tao", "min_vmag": 1.0, "max_vmag": 1.5},
+        {"kind": "name", "label": "Ižmar", "hip": 1},
+        {"kind": "cluster", "label": "KQC 1", "name": "Nuée", "min_vmag": 4.0}
+        | {"min_ra": 10.9, "max_ra": 11.1, "max_dec": 0.0},
+        {"kind": "shared", "baily": 1, "other_baily": 1, "hip": 1},
+    ]
+    changes = [{"n": 0}, {"n": 2}, {"max_vmag": 1.4}, {"hip": 2}, {"min_vmag": None}, {"baily": 2}]
+    failing = [pin | change for pin, change in zip(holding, changes)] + [{"kind": "misspelt"}]
+    pins = {1: holding, 2: holding, 3: failing}
+    listed = [pin | {"delivery_id": number} for number in pins for pin in pins[number]]
+    write_tables(work / "pins", delivery_pins=listed)
+    for number in "123":
+        deliver(work / "whole" / number)
+        deliver(work / "again" / number, names=NAMES.partition("\n")[0] if number == "2" else NAMES)
+    run(work, "prepare-sources {}/whole {}/pinned")
+    run(work, "prepare-sources {}/again {}/pinned --pins-dir {}/pins", status=1)
+
+    release = open_release(spark, f"{work}/pinned")
+    assert_same_rows(
+        release.table("failed_pins").select("delivery_id", "kind"),
+        [(2, "min_names"), (2, "name"), *((3, pin["kind"]) for pin in failing)],
+    )
+    assert tuples(release.table("summary").where("published").select("delivery_id")) == [(1,)]
+    assert read_published(release, "star_names", 2).first().proper_name == "Ižmar"
+    assert "misspelt" in capsys.readouterr().out
+
+
+def test_seed_violations_are_counted(spark, tmp_path):
+    strokes = '[[constellation.stroke]]\nname = "outline"\ncomment = ""\nstars = {}\n'
+    deliver(
+        tmp_path / "1",
+        entries=ENTRIES + "8,Kit,figure,5,,b,c\n9,Kit,figure,6, ,b,c\n9,Kit,Figure,1,a,b,c\ncut\n",
+        figures=FIGURES + strokes.format([1]) + strokes.format([77, 78]),
+        placements=PLACEMENTS + "1,5,,\n2,5,,x\n40,,,x\n41,,,x\n42,,,x\n4,,,Twice\n",
+    )
+    assert_same_rows(
+        seed_violations(spark, str(tmp_path)).drop("delivery_id"),
+        [
+            ("entries", "rejected_record", 1),
+            ("entries", "numbering", 3),
+            ("entries", "broken_sequence", 1),
+            ("entries", "member_type", 1),
+            ("entries", "blank_text", 2),
+            ("figures", "declared_count", 1),
+            ("figures", "undrawn_member", 2),
+            ("figures", "too_short", 1),
+            ("figures", "repeated_name", 2),
+            ("figures", "stray_points", 1),
+            ("placements", "blank_text", 1),
+            ("placements", "single_anchor", 2),
+            ("placements", "unknown_entry", 3),
+            ("placements", "repeated_row", 1),
+            ("placements", "several_non_anchor", 1),
+        ],
+    )
+
+
+def test_a_query_on_a_checked_out_delivery_saves_its_whole_result(work):
+    run(work, "check-out {}/extracts {}/seeds {}/input --delivery-id 7")
     run(work, "query stroke_walks {}/input --save-to {}/walks --file-format csv")
     (saved,) = work.glob("walks/*.csv")
     assert saved.read_bytes() == (

@@ -199,3 +199,23 @@ def test_files_become_the_same_lines_however_they_are_split(spark, tmp_path, del
             expected += [(number, kind, n, line) for n, line in enumerate(lines, start=1)]
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         assert_same_rows(read_delivery_files(spark, str(tmp_path)), expected)
+
+
+def test_files_of_other_kinds_are_not_opened(spark, tmp_path):
+    for number in "12":
+        (tmp_path / number).mkdir()
+        (tmp_path / number / "figures.toml.gz").write_bytes(b"not gzip, so opening it would fail")
+    (tmp_path / "1/bright.dat").write_text("   1")
+    assert deliveries.ingest_bright_stars(spark, str(tmp_path)).count() == 1
+    missing = deliveries.source_violations(spark, str(tmp_path)).groupBy("delivery_id", "problem")
+    assert tuples(missing.count()) == [(1, "missing_file", 4), (2, "missing_file", 5)]
+
+
+def test_a_quote_that_stays_open_is_reported_rather_than_gathered(spark):
+    lines = ["h", '"two', 'lines"', '"open', *["on"] * 30, 'at last"', "after"]
+    files = lines_frame(spark, "names", {1: lines, 2: lines[:-2]}).drop("file_kind")
+    found = csv_records(files, block_lines=4, max_record_lines=8).where("record_no > 0")
+    assert_same_rows(
+        found.select("delivery_id", "line_no", "fields"),
+        [(1, 36, ["after"]), *((n, *r) for n in (1, 2) for r in [(2, ["two\nlines"]), (4, None)])],
+    )

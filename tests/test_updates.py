@@ -1,11 +1,13 @@
 """Revisions, in batches and as streams."""
 
 import shutil
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
+from skyloom import cli
 from skyloom.jobs import revisions, warehouse
 from skyloom.plans import ingest
 from skyloom.plans.revisions import SCENE_FACTS
@@ -58,6 +60,7 @@ def test_feeds_may_be_merged_in_any_order_twice_and_after_a_stop(
         patch.setattr(Draft, "publish", stop_instead_of_publishing)
         revisions.upsert_astrometry(spark, awkward_dir, target, older)
     revisions.upsert_astrometry(spark, awkward_dir, target, older)
+    assert cli.main(["compact", target]) == 0
     merged = revisions.upsert_astrometry(spark, awkward_dir, target, newer)
 
     assert_same_rows(merged.table("astrometry"), expected(awkward_dir, "upsert_astrometry"))
@@ -66,6 +69,34 @@ def test_feeds_may_be_merged_in_any_order_twice_and_after_a_stop(
     assert_same_rows(merged.table("invalid_revisions").select("revision_id"), invalid)
 
 
+def test_history_holds_each_version_and_answers_for_any_moment(spark, tmp_path):
+    def day(number: int) -> datetime:
+        return datetime(2024, 1, number, tzinfo=UTC)
+
+    # Restated, changed twice at one moment, invalid, withdrawn twice, and back as it was.
+    feed = [(1, {"vmag": 1.0}), (2, {"vmag": 9.0}), (2, {"vmag": 2.0}), (3, {"ra_deg": 400.0})]
+    feed += [(4, None), (5, None), (6, {"vmag": 2.0})]
+    rows = [
+        {"revision_id": n, "hip": 7, "issued_at": day(issued), "is_withdrawn": values is None}
+        | (values or {"vmag": 5.0})
+        for n, (issued, values) in enumerate(feed)
+    ]
+    tables = {"astrometry": [{"hip": 7, "vmag": 1.0}], FEED: rows * 2}
+    folder, target = write_tables(tmp_path / "in", **tables), str(tmp_path / "history")
+    assert cli.main(["store-history", folder, target]) == 0
+    stored = revisions.store_history(spark, folder, target)
+    assert_same_rows(
+        stored.table("astrometry_history").select(
+            "version_no", "revision_id", "valid_from", "valid_to", "vmag"
+        ),
+        [(1, None, None, day(2), 1.0), (2, 2, day(2), day(4), 2.0), (3, 6, day(6), None, 2.0)],
+    )
+    held = [tuples(revisions.astrometry_as_of(stored, day(n)).select("vmag")) for n in (1, 2, 4, 6)]
+    assert held == [[(1.0,)], [(2.0,)], [], [(2.0,)]]
+    assert cli.main(["as-of", target, "2024-01-01T23:59", "--save-to", f"{tmp_path}/then"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/then").first().vmag == 1.0
+
+
 def test_a_refresh_equals_a_rebuild_and_a_second_one_changes_nothing(spark, awkward_dir, tmp_path):
     root, rebuilt = str(tmp_path / "warehouse"), revised_copy(awkward_dir, tmp_path / "revised")
     warehouse.build_warehouse(spark, awkward_dir, root)
