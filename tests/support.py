@@ -39,6 +39,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in `folder`."""
     connection = duckdb.connect()
+    connection.sql("set TimeZone = 'UTC'")
     for name in SCHEMAS:
         if (path := Path(folder) / f"{name}.parquet").exists():
             files = path / "*.parquet" if path.is_dir() else path

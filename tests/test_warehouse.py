@@ -1,7 +1,9 @@
 """Building, restarting, testing and exporting the warehouse."""
 
+import csv
 import json
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,10 +14,11 @@ from skyloom.plans.sky import Sky
 from skyloom.quality.columns import EXTRACTS
 from skyloom.quality.models import GUARANTEES, model_guarantees
 from skyloom.queries.statements import statement
+from skyloom.queries.warehouse import csv_extract_round_trip
 from skyloom.sources.store import MissingTableError, Release, open_release
 from skyloom.sources.tables import read_table, write_files, write_table
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, duckdb_over, tuples, write_tables
+from tests.support import assert_same_rows, duckdb_over, records, settings, tuples, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -164,3 +167,14 @@ def test_payload_needs_a_built_warehouse(spark, tmp_path):
     with pytest.raises(MissingTableError, match="star_mart"):
         payload.export_payload(spark, str(tmp_path / "nowhere"), str(tmp_path / "out"))
     assert cli.main(["build-warehouse", str(tmp_path / "nowhere"), str(tmp_path / "out")]) == 2
+
+
+def test_a_csv_extract_is_in_book_order_within_and_across_files(spark, data_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        written = sorted(csv_extract_round_trip(spark, data_dir).inputFiles())
+    numbers = []
+    for address in written:
+        with open(urlparse(address).path, encoding="utf-8", newline="") as file:
+            numbers += [int(record["baily"]) for record in csv.DictReader(file)]
+    assert len(written) > 1
+    assert numbers == sorted(entry["baily"] for entry in records(data_dir, "book_entries"))
