@@ -18,7 +18,17 @@ from skyloom.operators.joins import lookup
 MIN_SIMILARITY = 0.6
 
 # Parts of words, in lower case, of which a notice has at least one.
-CUES = ("licens", "licenc", "copyright", "rights reserved", "permission", "redistribut", " under ")
+CUES = (
+    "copyright",
+    "distributed under",
+    "licenc",
+    "licens",
+    "permission",
+    "public domain",
+    "redistribut",
+    "released under",
+    "rights reserved",
+)
 _LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([._-].*)?$"
 # The years and the holder differ from file to file, and say nothing of the licence.
 _HOLDER = r"(copyright|©|\(c\))[ ©(c)]{0,8}\d{4}[^\n.]*"
