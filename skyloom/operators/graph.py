@@ -22,6 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not passes or not links.isEmpty():
         end = f"least(xxhash64({len(passes)}, a), xxhash64({len(passes)}, b))"
         dealt = links.selectExpr("a", "b", f"{end} as end").hint("rebalance", "end")
+        # Sorted, an end's links lie together, and a task that is run again does just the same.
+        dealt = dealt.sortWithinPartitions("end", "a", "b")
         contracted = dealt.mapInArrow(graph_kernels.label_components, schema)
         roots = contracted.groupBy("node").agg(*named(roots="sort_array(collect_set(root))"))
         passes.append(scratch_table(roots))
