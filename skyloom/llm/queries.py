@@ -28,7 +28,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that the corpus has earlier, exactly or nearly."""
-    return remove_duplicate_lines(read_corpus_table(spark, data_dir, "documents"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_duplicate_lines(docs.select("doc_id", "text"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
