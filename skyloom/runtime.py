@@ -102,4 +102,4 @@ def ship_with_tasks(module_name: str) -> None:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
