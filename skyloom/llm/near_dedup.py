@@ -13,6 +13,7 @@ from skyloom.llm.minhash import Similarity
 from skyloom.llm.steps import derive, stored, without_documents
 from skyloom.operators.graph import connected_components
 from skyloom.operators.joins import lookup
+from skyloom.runtime import parallelism
 
 
 def near_duplicate_groups(
@@ -57,10 +58,13 @@ def hamming_links(
     signatures: DataFrame, similarity: Similarity, block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
     """Links `a`, `b` that connect every two `id` whose `signature` are within `max_distance`."""
-    keyed = derive(signatures, "signature", similarity.keys, "keys array<long>", ["id"])
+    signatures = signatures.select("id", "signature")
+    # A signature becomes about a hundred rows, so its size is a poor guide to the number of tasks.
+    dealt = signatures.repartition(parallelism(signatures.sparkSession), "id")
+    keyed = derive(dealt, "signature", similarity.keys, "keys array<long>", ["id"])
     return link_within_buckets(
         keyed.selectExpr("explode(keys) as bucket", "id", "1 as weight", "true as indexed"),
-        lambda wanted: signatures.select("id", "signature").join(wanted, "id", "left_semi"),
+        lambda wanted: signatures.join(wanted, "id", "left_semi"),
         similarity.signature_matcher,
         block_weight,
     )
