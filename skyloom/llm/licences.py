@@ -14,6 +14,7 @@ from skyloom.functions.sql import literal, named, struct
 from skyloom.llm.licence_templates import RESERVED, standard_templates
 from skyloom.llm.steps import carried, let, packed, stored
 from skyloom.operators.joins import lookup
+from skyloom.runtime import parallelism
 
 MIN_SIMILARITY = 0.6
 
@@ -118,7 +119,7 @@ def _term_weights(texts: DataFrame) -> DataFrame:
     words = rf"regexp_extract_all({cleaned}, '[\\p{{L}}\\p{{N}}]+(?:\\.\\d+)?', 0)"
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     return (
-        texts.repartition("id")
+        texts.repartition(parallelism(texts.sparkSession), "id")
         .selectExpr("id", f"explode({let('words', words, f'words || {pairs}')}) as term")
         .groupBy("id", "term")
         .agg(*named(tf="1 + ln(count(*))"))
