@@ -26,13 +26,13 @@ def norm(vectors: np.ndarray) -> np.ndarray:
 
 
 class Page:
-    """Boxes in curve order, under nodes that each cover a run of those one level deeper.
+    """Boxes, under nodes that each cover a run of those one level deeper.
 
     Depth 0 is the root, and the nodes of the last depth are the `items` themselves.
     """
 
     def __init__(self, items: pa.RecordBatch):
-        self.items = items
+        self.items = items = items.take(_tiling_order(matrix(items["sample"])))
         self.low = self.rolled_up(np.minimum, matrix(items["low"]))
         self.high = self.rolled_up(np.maximum, matrix(items["high"]))
         self.samples = matrix(items["sample"])
@@ -84,11 +84,13 @@ class Page:
         return self.descend(len(seekers), opens)
 
 
-def curve_keys(batches):
-    """Add `curve`: the leading bits of the coordinates `at`, from -1 to 1, in Z-order."""
-    for batch in batches:
-        digits = ((matrix(batch["at"]) + 1) * (2**31 - 1)).clip(min=0).astype(">u4")
-        bits = np.unpackbits(digits[:, :, None].view(np.uint8), axis=2)
-        keys = np.packbits(bits.transpose(0, 2, 1).reshape(len(batch), -1), axis=1)
-        fixed = pa.array(keys.view(f"S{keys.shape[1]}").ravel(), pa.binary(keys.shape[1]))
-        yield batch.append_column("curve", fixed.cast(pa.binary()))
+def _tiling_order(points: np.ndarray) -> np.ndarray:
+    """Halve the points along their widest axis, again and again, so that runs do not overlap."""
+    order = places = np.arange(len(points))
+    size = 1 << (len(points) - 1).bit_length()
+    while size > _FAN_OUT:
+        ordered, starts, run = points[order], places[::size], places // size
+        extents = np.maximum.reduceat(ordered, starts) - np.minimum.reduceat(ordered, starts)
+        order = order[np.lexsort((ordered[places, extents.argmax(axis=1)[run]], run))]
+        size //= 2
+    return order

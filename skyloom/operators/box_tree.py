@@ -13,10 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from skyloom.functions.sphere import AXES
 from skyloom.functions.sql import named
-from skyloom.operators.box_pages import Page, curve_keys
+from skyloom.functions.z_order import z_order
+from skyloom.operators.box_pages import Page
 from skyloom.operators.joins import lookup
 from skyloom.operators.ordered import numbered
 from skyloom.runtime import scratch_table, ship_with_tasks, union_all
@@ -27,6 +30,7 @@ PAGE_ITEMS = 4096
 # Groups lie at least this far apart, which is farther than any two points of the unit sphere.
 GROUP_GAP = 4
 
+_CURVE_BITS = 32
 _PROBES_PER_TASK = 8192
 _PROBES_AT_ONCE = 512
 
@@ -35,9 +39,9 @@ _PROBES_AT_ONCE = 512
 Visit = Callable[[Page, pa.RecordBatch], dict[str, np.ndarray]]
 
 
-def coordinates(*vectors: str) -> str:
-    """The components of unit vectors as one array, `at`."""
-    return f"array({', '.join(f'{v}.{axis}' for v in vectors for axis in 'xyz')}) as at"
+def coordinates(vector: str) -> str:
+    """The components of a probe's unit vector as an array, `at`."""
+    return f"array({', '.join(f'{vector}.{axis}' for axis in AXES)}) as at"
 
 
 @dataclass(frozen=True)
@@ -60,19 +64,20 @@ class BoxTree:
         """What `visit` finds: `probe`, a `point` with the `returned` columns, and `extra` ones.
 
         `summaries` maps further columns of the points to the aggregate that a box has of them.
+        The probes are read twice.
         """
         columns = ["place", "at as low", "at as high", "at as sample", *(summaries or {})]
         levels = [self.points.selectExpr(*columns, f"struct({', '.join(returned)}) as point")]
         while self.page_items ** len(levels) < self.size:
             levels.append(self._boxes(levels[-1], summaries or {}))
-        root = "0L" if self.size else "bigint(null)"
-        found, results = probes.selectExpr("struct(*) as probe", f"{root} as place"), []
-        schema = StructType([*found.schema, levels[0].schema["point"], *StructType.fromDDL(extra)])
-        for items in reversed(levels):
-            arrived = scratch_table(found)
-            results.append(arrived.where("place is null"))
-            found = self._visit(items, arrived.where("place is not null"), visit, schema)
-        return union_all([*results[1:], found]).drop("place")
+        arrived = probes.selectExpr("struct(*) as probe", "0L as place").where(f"{self.size} > 0")
+        fields = [*arrived.schema, levels[0].schema["point"], *StructType.fromDDL(extra)]
+        schema, results = StructType(fields).toNullable(), []
+        for boxes in reversed(levels[1:]):
+            found = scratch_table(self._visit(boxes, arrived, visit, schema))
+            results.append(found.where("place is null"))
+            arrived = found.where("place is not null")
+        return union_all([*results, self._visit(levels[0], arrived, visit, schema)]).drop("place")
 
     def _boxes(self, items: DataFrame, summaries: Mapping[str, str]) -> DataFrame:
         def corner(pick: str, name: str) -> str:
@@ -91,13 +96,15 @@ class BoxTree:
     def _visit(
         self, items: DataFrame, arrived: DataFrame, visit: Visit, schema: StructType
     ) -> DataFrame:
+        layout = to_arrow_schema(schema)
+
         def run(probes: pa.Table, items: pa.Table) -> pa.Table:
-            return pa.Table.from_batches(_visit_page(visit, probes, items))
+            return pa.Table.from_batches(_visit_page(visit, probes, items)).cast(layout)
 
         probes = arrived.selectExpr("probe", "place as page")
         shares = probes.groupBy("page").agg(*named(n_shares=f"ceil(count(*) / {_PROBES_PER_TASK})"))
         probes = lookup(probes, shares, ["page"], "inner").selectExpr(
-            "page as page", "pmod(xxhash64(probe), n_shares) as share", "probe"
+            "page", "pmod(xxhash64(probe), n_shares) as share", "probe"
         )
         copies = (
             items.selectExpr("*", f"place div {self.page_items} as page")
@@ -105,7 +112,7 @@ class BoxTree:
             .selectExpr("page", "explode(sequence(0, n_shares - 1)) as share", *items.columns)
         )
         tasks = probes.groupBy("page", "share").cogroup(copies.groupBy("page", "share"))
-        return tasks.applyInArrow(run, schema.toNullable())
+        return tasks.applyInArrow(run, schema)
 
 
 def box_tree(
@@ -114,18 +121,13 @@ def box_tree(
     keys: Sequence[str] = (),
     page_items: int = PAGE_ITEMS,
 ) -> BoxTree:
-    """Arrange rows by their unit `vectors`. With `keys`, a last axis sets the groups apart."""
-    points, order = points.selectExpr("*", coordinates(*vectors)), ["curve"]
-    points = points.mapInArrow(curve_keys, points.schema.toNullable().add("curve", "binary"))
-    points = scratch_table(points)
-    if keys:
-        groups = points.select(*keys).distinct()
-        groups = groups.withColumn("group", F.monotonically_increasing_id())
-        points = lookup(points, scratch_table(groups), keys, "inner")
-        points = points.withColumn("at", F.expr(f"at || array(double({GROUP_GAP} * group))"))
-        order = ["group", "curve"]
-    points, size = numbered(points, order)
-    return BoxTree(points.drop(*order), size, 3 * len(vectors) + bool(keys), page_items)
+    """Arrange rows by unit `vectors`. Hashes of the `keys`, as two more axes, part groups."""
+    axes = [f"{vector}.{axis}" for vector in vectors for axis in AXES]
+    curve = z_order([f"{axis} / 2.001d + 0.5d" for axis in axes], _CURVE_BITS)
+    hashes = [f"xxhash64({seed}, {', '.join(keys)})" for seed in (0, 1) if keys]
+    group = [f"double({GROUP_GAP} * shiftright({digest}, 16))" for digest in hashes]
+    located = points.selectExpr("*", f"array({', '.join(axes + group)}) as at")
+    return BoxTree(*numbered(located, group + curve), len(axes + group), page_items)
 
 
 def _visit_page(visit: Visit, probes: pa.Table, items: pa.Table) -> Iterator[pa.RecordBatch]:

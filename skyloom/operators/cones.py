@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from skyloom.functions import sphere
 from skyloom.functions.sql import named
 from skyloom.operators.box_pages import Page, matrix
-from skyloom.operators.box_tree import box_tree, coordinates
+from skyloom.operators.box_tree import BoxTree, box_tree, coordinates
 from skyloom.operators.ordered import top_k
-from skyloom.runtime import ship_with_tasks
+from skyloom.runtime import in_parallel, materialize, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -43,11 +43,11 @@ def count_in_cones(
     A box that lies inside a cone adds its totals at once; only boxes on the rim are opened.
     """
     ones = (f"bigint(({condition}) is true) as {name}" for name, condition in counts.items())
-    tree = box_tree(points.selectExpr(_POSITION, *ones), ["position"], page_items=page_points)
+    tree, probes = _arranged(points.selectExpr(_POSITION, *ones), cones, page_points)
     if not tree.size:
         return cones.selectExpr(key, *(f"0L as {name}" for name in counts))
     found = tree.search(
-        cones.selectExpr(key, *_CONE),
+        probes.select(key, "at", "reach"),
         partial(_count, list(counts)),
         returned=["place"],
         summaries=dict.fromkeys(counts, "sum"),
@@ -70,13 +70,20 @@ def top_in_cones(
     comes after theirs stay shut, so a cone costs about the same at any width and density.
     """
     located = points.selectExpr("*", _POSITION, f"struct({', '.join(order)}) as leader")
-    found = box_tree(located, ["position"], page_items=page_points).search(
-        cones.selectExpr("*", *_CONE), partial(_rank, k), points.columns, {"leader": "min"}
-    )
+    tree, probes = _arranged(located, cones, page_points)
+    found = tree.search(probes, partial(_rank, k), points.columns, {"leader": "min"})
     candidates = found.select(*(f"probe.{name}" for name in cones.columns), "point.*")
     return top_k(candidates, [key], order, k, "rank")
 
 
+def _arranged(points: DataFrame, cones: DataFrame, page_points: int) -> tuple[BoxTree, DataFrame]:
+    steps = {
+        "tree": partial(box_tree, points, ["position"], page_items=page_points),
+        "probes": partial(materialize, cones.selectExpr("*", *_CONE)),
+    }
+    return tuple(in_parallel(points.sparkSession, steps).values())
+
+
 def _count(names: list[str], page: Page, cones: pa.RecordBatch) -> dict[str, np.ndarray]:
     centres, reaches = matrix(cones["at"]), cones["reach"].to_numpy()
     sums = page.rolled_up(np.add, np.column_stack([page.items[name] for name in names]))

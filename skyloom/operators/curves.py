@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from skyloom.functions.sphere import AXES
 from skyloom.functions.sql import named
+from skyloom.functions.z_order import z_order
 from skyloom.operators.ordered import numbered
 from skyloom.runtime import materialize, ship_with_tasks
 
@@ -19,15 +20,7 @@ ship_with_tasks(__name__)
 
 # Shifts by thirds put the seams of the curves apart at every scale.
 _CURVES = 3
-_BITS_PER_KEY = 21
-# The shifts and masks that move 21 bits to every third place of a 64-bit number.
-_SPREADING = (
-    (32, 0x001F00000000FFFF),
-    (16, 0x001F0000FF0000FF),
-    (8, 0x100F00F00F00F00F),
-    (4, 0x10C30C30C30C30C3),
-    (2, 0x1249249249249249),
-)
+_CURVE_BITS = 48
 _RUN_POINTS = 64
 _RUNS_PER_BLOCK = 64
 
@@ -41,8 +34,9 @@ def approximate_neighbours(points: DataFrame, k: int) -> DataFrame:
     points = materialize(points.select("id", "position.*"))
     (extent,) = points.selectExpr("max(greatest(abs(x), abs(y), abs(z)))").first()
     copies = points.selectExpr("*", f"explode(sequence(0, {_CURVES - 1})) as curve")
-    keyed = _with_curve_keys(copies, extent or 1.0)
-    placed, _ = numbered(keyed, ["curve", "coarse", "fine", "id"])
+    width = 2.001 * (extent or 1.0)
+    shifted = [f"({axis} / {width!r}d + 0.5d + curve / {_CURVES}) / 2" for axis in AXES]
+    placed, _ = numbered(copies, ["curve", *z_order(shifted, _CURVE_BITS), "id"])
     # The first and the last run of a block are also copied to the block beside them.
     blocks = f"sequence((run - 1) div {_RUNS_PER_BLOCK}, (run + 1) div {_RUNS_PER_BLOCK})"
     return (
@@ -57,24 +51,6 @@ def approximate_neighbours(points: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _with_curve_keys(points: DataFrame, extent: float) -> DataFrame:
-    """Add Z-order keys of the first bits of each coordinate (`coarse`) and of the next (`fine`)."""
-    keys = {"coarse": 2**_BITS_PER_KEY, "fine": 4**_BITS_PER_KEY}
-    fraction = f"({{}} / {extent * 2.001!r}d + 0.5d + curve / {_CURVES}) / 2"
-    digits = {
-        f"{key}_{axis}": f"floor({fraction.format(axis)} * {steps}) % {2**_BITS_PER_KEY}"
-        for key, steps in keys.items()
-        for axis in AXES
-    }
-    keyed = points.select("*", *named(**digits))
-    for gap, mask in _SPREADING:
-        spread = (f"({name} | shiftleft({name}, {gap})) & {mask} as {name}" for name in digits)
-        keyed = keyed.selectExpr(*points.columns, *spread)
-    return keyed.selectExpr(
-        *points.columns, *(f"{key}_x + 2 * {key}_y + 4 * {key}_z as {key}" for key in keys)
-    )
-
-
 def _search_block(k: int, block: pa.Table) -> pa.Table:
     """Compare the points of each of a block's runs with those of it and the runs beside it."""
     block = block.sort_by("place")

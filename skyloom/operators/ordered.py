@@ -71,11 +71,13 @@ def with_running(
 
 
 def numbered(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, int]:
-    """All rows with their `place` in the `order`, from 0, and their number.
+    """All rows with their `place` by the expressions in `order`, from 0, and their number.
 
     Each partition of the sort counts its own rows, and only those counts are collected.
     """
-    ordered = scratch_table(rows.sort(*order).withColumn("place", F.monotonically_increasing_id()))
+    keys = {f"_key_{number}": key for number, key in enumerate(order)}
+    ordered = rows.select("*", *named(**keys)).sort(*keys).drop(*keys)
+    ordered = scratch_table(ordered.withColumn("place", F.monotonically_increasing_id()))
     # Such an id is the partition's number, followed by 33 bits for the row's number within it.
     partition, within = F.shiftright("place", 33).cast("int"), F.col("place") % 2**33
     sizes = dict(ordered.groupBy(partition).count().collect())

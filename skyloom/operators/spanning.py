@@ -33,7 +33,8 @@ def spanning_trees(
     # The points of one spot are tied to one of them, which stands for all.
     spot = struct(**{axis: f"rint(position.{axis} * 1e13)" for axis in sphere.AXES})
     points = scratch_table(points.selectExpr(*keys, "id", "position", f"{spot} as spot"))
-    sites = points.groupBy(*keys, "spot").agg(*named(id="min(id)", position="min_by(position, id)"))
+    first = named(id="min(id)", position="min_by(position, id)")
+    sites = points.groupBy(*keys, "spot").agg(*first)
     ties = lookup(points, sites.selectExpr(*keys, "spot", "id as a"), [*keys, "spot"], "inner")
     links = [ties.where("a != id").selectExpr(*keys, "a", "id as b", "0d as length")]
 

@@ -8,7 +8,8 @@ import pytest
 
 from skyloom.functions import sphere
 from skyloom.operators.arcs import crossing_arcs, find_crossings
-from skyloom.operators.box_pages import Page, curve_keys
+from skyloom.operators.box_pages import Page
+from skyloom.operators.box_tree import box_tree
 from skyloom.operators.chains import chain_groups
 from skyloom.operators.cones import count_in_cones, top_in_cones
 from skyloom.operators.curves import approximate_neighbours
@@ -64,8 +65,14 @@ def test_pairs_within(spark, degrees):
     assert_same_rows(found.select("id", "other", "sep_deg"), expected)
 
 
-def boxes_per_probe(visit, points: np.ndarray, probes: np.ndarray) -> float:
-    """How many boxes and single points a search tests on average, in one tree of all points."""
+def arcs_frame(spark, ends: np.ndarray):
+    vector = "struct<x: double, y: double, z: double>"
+    rows = [(1, i, tuple(arc[:3]), tuple(arc[3:])) for i, arc in enumerate(ends)]
+    return frame(spark, f"grp int, arc int, start {vector}, end {vector}", rows)
+
+
+def boxes_per_probe(visit, tree, probes: np.ndarray) -> float:
+    """How many boxes and single points a search tests on average, were the tree one page."""
     tested = []
 
     class CountingPage(Page):
@@ -76,8 +83,7 @@ def boxes_per_probe(visit, points: np.ndarray, probes: np.ndarray) -> float:
 
             return super().descend(n_probes, counting)
 
-    (keyed,) = curve_keys([pa.record_batch({"at": list(points)})])
-    at = keyed.sort_by("curve")["at"]
+    at = tree.points.toArrow().sort_by("place")["at"].combine_chunks()
     page = CountingPage(pa.record_batch({"low": at, "high": at, "sample": at}))
     for some in np.array_split(probes, 20):
         visit(page, pa.record_batch({"at": list(some)}))
@@ -88,9 +94,10 @@ def test_probes_beside_a_clump_meet_only_its_edge(spark):
     draw = np.random.default_rng(12)
     stars, probes = draw.normal((100, 0), 0.1, (40_000, 2)), draw.normal((103, 0), 0.3, (400, 2))
     star_vectors, probe_vectors = unit_vectors(*stars.T), unit_vectors(*probes.T)
-    assert boxes_per_probe(partial(find_nearest, 3), star_vectors, probe_vectors) < 300
-
     others = points_frame(spark, stars, "other", "other_position")
+    tree = box_tree(others, ["other_position"])
+    assert boxes_per_probe(partial(find_nearest, 3), tree, probe_vectors) < 300
+
     expected = [
         (i, rank, j)
         for i, at in enumerate(probe_vectors)
@@ -195,9 +202,10 @@ def crowded_arcs(shape: str, n: int) -> np.ndarray:
 
 
 @pytest.mark.parametrize("shape", ["parallel", "fan", "in line"])
-def test_crowded_arcs_are_not_compared_pair_by_pair(shape):
+def test_crowded_arcs_are_not_compared_pair_by_pair(spark, shape):
     few, many = (
-        boxes_per_probe(find_crossings, *[crowded_arcs(shape, n)] * 2) for n in (4000, 16_000)
+        boxes_per_probe(find_crossings, box_tree(arcs_frame(spark, arcs), ["start", "end"]), arcs)
+        for arcs in (crowded_arcs(shape, 4000), crowded_arcs(shape, 16_000))
     )
     assert many < 150 and many < 1.5 * few
 
@@ -219,9 +227,7 @@ def test_crossing_arcs_of_all_lengths(spark, pages):
     share_an_end = np.any([angles(u, v) == 0 for u in (a, b) for v in (a, b)], axis=0)
     expected = np.argwhere(np.triu((abs(inside - inside.T) == 4) & ~share_an_end)).tolist()
 
-    vector = "struct<x: double, y: double, z: double>"
-    rows = [(1, i, tuple(start), tuple(end)) for i, (start, end) in enumerate(zip(a, b))]
-    arcs = frame(spark, f"grp int, arc int, start {vector}, end {vector}", rows)
+    arcs = arcs_frame(spark, np.hstack([a, b]))
     assert_same_rows(crossing_arcs(arcs, ["grp"], *pages).drop("grp"), expected)
 
 
