@@ -64,13 +64,13 @@ class BoxTree:
         """What `visit` finds: `probe`, a `point` with the `returned` columns, and `extra` ones.
 
         `summaries` maps further columns of the points to the aggregate that a box has of them.
-        The probes are read twice.
         """
         columns = ["place", "at as low", "at as high", "at as sample", *(summaries or {})]
         levels = [self.points.selectExpr(*columns, f"struct({', '.join(returned)}) as point")]
         while self.page_items ** len(levels) < self.size:
             levels.append(self._boxes(levels[-1], summaries or {}))
-        arrived = probes.selectExpr("struct(*) as probe", "0L as place").where(f"{self.size} > 0")
+        at_root = probes.selectExpr("struct(*) as probe", "0L as place")
+        arrived = scratch_table(at_root if self.size else at_root.limit(0))
         fields = [*arrived.schema, levels[0].schema["point"], *StructType.fromDDL(extra)]
         schema, results = StructType(fields).toNullable(), []
         for boxes in reversed(levels[1:]):

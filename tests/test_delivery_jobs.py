@@ -30,7 +30,7 @@ def built(released) -> jobs.DeliveryBuild:
 
 
 @pytest.fixture(scope="module")
-def alone(delivered, awkward_dir) -> dict[int, duckdb.DuckDBPyConnection]:
+def alone(delivered, awkward_dir):
     """Each sound delivery as the only tables of a database."""
     connections = {}
     for number, found in delivered.items():
@@ -42,7 +42,9 @@ def alone(delivered, awkward_dir) -> dict[int, duckdb.DuckDBPyConnection]:
         connections[number] = duckdb.connect()
         for name in SCHEMAS:
             connections[number].register(name, arrow_table(name, tables[name]))
-    return connections
+    yield connections
+    for connection in connections.values():
+        connection.close()
 
 
 def published_files(root: str, delivery: int, table: str = "*") -> list[Path]:
