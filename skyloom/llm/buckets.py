@@ -6,10 +6,10 @@ bucket, however crowded it is.
 
 1. Each block is linked within itself and with the bucket's pivot, its lowest member. That finishes
    a bucket of one block, and *settles* the members that turn out to be connected to the pivot.
-2. The other members meet each other and the settled ones, block against block.
-
-A crowd of mutual near copies therefore costs time in proportion to its size. Only members that
-share a crowded bucket without belonging to the crowd are compared with all of it.
+2. If few members stay *open*, they meet each other and the settled ones, block against block.
+3. If many do, the bucket holds a *family*: members that are alike but do not match, such as pages
+   made from one template. Comparing them all would take quadratic time, so the join is asked for
+   a finer way to tell them apart.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,30 +22,38 @@ from skyloom.functions.sql import named
 from skyloom.llm.arrays import owners, portions, ranges, run_offsets
 from skyloom.llm.steps import stored
 from skyloom.operators.graph_kernels import lowest_connected
-from skyloom.operators.joins import lookup
+from skyloom.operators.joins import lookup, matched
+from skyloom.runtime import union_all
 
 # Says for two equally long arrays of row numbers which of the pairs match.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Adds to a table of `id` the columns that a matcher needs.
+Loader = Callable[[DataFrame], DataFrame]
+# Makes links of the families' entries, each marked as `settled` or not, and of what was loaded.
+FamilyLinker = Callable[[DataFrame, DataFrame], DataFrame]
 
 BLOCK_WEIGHT = 2048
 # The weight of a member that brings a column `text`, so that a block has about 4 MB at most.
 TEXT_WEIGHT = "1 + octet_length(text) div 2048"
 
+_MAX_SEEKING_BLOCKS = 2
 _PAIRS_AT_ONCE = 1 << 14
+_MEMBER = ["bucket", "id", "weight", "indexed"]
 _TILE = ["bucket", "low", "high"]
 
 
 def link_within_buckets(
     entries: DataFrame,
-    load: Callable[[DataFrame], DataFrame],
+    load: Loader,
     matcher: Callable[[pa.RecordBatch], PairTest],
     block_weight: int = BLOCK_WEIGHT,
+    link_families: FamilyLinker | None = None,
 ) -> DataFrame:
     """Links `a`, `b` that connect any two members that share a bucket and match.
 
-    `entries` has `bucket`, `id`, `weight` and `indexed`; a bucket with no indexed entry was only
-    probed and is skipped. `load` adds the columns that `matcher` needs to a table of `id`, and is
-    asked only for the members that share a bucket.
+    `entries` has `bucket`, `id`, `weight` and `indexed`; two entries that are not indexed only
+    probe the bucket and need not meet. `load` is asked only for the members that share a bucket.
+    Without `link_families`, families too are compared block against block.
     """
     buckets = (
         entries.groupBy("bucket")
@@ -53,37 +61,73 @@ def link_within_buckets(
         .where("found and pivot < last")
         .selectExpr("bucket", "pivot", f"ceil(weight / {block_weight}) as n_blocks")
     )
-    members = stored(lookup(entries.drop("indexed"), buckets, ["bucket"], "inner"))
+    members = stored(lookup(entries, buckets, ["bucket"], "inner"))
     contents = stored(load(members.select("id").distinct()))
 
     blocks = "if(id = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
     alone = members.selectExpr("*", f"explode({blocks}) as block").selectExpr(
-        "bucket", "block", "block as other", "id", "id as root", "weight", "n_blocks > 1 as crowded"
+        *_MEMBER, "block", "block as other", "id as root", "n_blocks > 1 as crowded"
     )
     linked = stored(_link_tiles(alone, contents, matcher).where("crowded or moved"))
-    if not linked.where("crowded and not settled").isEmpty():
-        across = _tiles_across_blocks(linked.where("crowded"), block_weight)
-        linked = linked.unionByName(_link_tiles(across, contents, matcher))
+    links = [_moves(linked)]
+    if linked.where("crowded and not settled").isEmpty():
+        return links[0]
+
+    # The pivot has been in every block, and is one member again from here on.
+    merged = {name: f"max({name})" for name in ("weight", "indexed", "settled", "root")}
+    crowded = stored(linked.where("crowded").groupBy("bucket", "id").agg(*named(**merged)))
+    sizes = stored(_unfinished_buckets(crowded, block_weight))
+    is_family = f"n_seeking > {_MAX_SEEKING_BLOCKS}" if link_families else "false"
+    if not (others := sizes.where(f"not ({is_family})")).isEmpty():
+        links.append(_moves(_link_tiles(_tiles_across_blocks(crowded, others), contents, matcher)))
+    if not (families := sizes.where(is_family)).isEmpty():
+        links.append(link_families(matched(crowded, families, ["bucket"]), contents))
+    return union_all(links)
+
+
+def loader(table: DataFrame) -> Loader:
+    """Loads from a table that has `id`."""
+    return lambda wanted: table.join(wanted, "id", "left_semi")
+
+
+def _moves(linked: DataFrame) -> DataFrame:
     return linked.where("moved").selectExpr("root as a", "id as b")
 
 
-def _tiles_across_blocks(members: DataFrame, block_weight: int) -> DataFrame:
-    """Block the open members first and the settled ones after; pair open blocks with all."""
+def _unfinished_buckets(members: DataFrame, block_weight: int) -> DataFrame:
+    """The buckets with open members, and how many blocks their seekers and the rest fill.
+
+    A pair that is still to be tested has an open member and an indexed one. Whichever kind is
+    rarer in the bucket *seeks* its partners among all.
+    """
 
     def n_blocks(condition: str) -> str:
         return f"ceil(sum(if({condition}, weight, 0)) / {block_weight})"
 
+    by_index = f"{n_blocks('indexed')} < {n_blocks('not settled')}"
     sizes = members.groupBy("bucket").agg(
-        *named(n_open=n_blocks("not settled"), n_settled=n_blocks("settled"))
+        *named(
+            by_index=by_index,
+            n_seeking=f"if({by_index}, {n_blocks('indexed')}, {n_blocks('not settled')})",
+            n_rest=f"if({by_index}, {n_blocks('not indexed')}, {n_blocks('settled')})",
+        )
     )
-    return lookup(members, sizes.where("n_open > 0"), ["bucket"], "inner").selectExpr(
-        "bucket",
-        "if(settled, n_open + pmod(xxhash64(id), n_settled), pmod(xxhash64(id), n_open)) as block",
-        "explode(sequence(0, n_open + if(settled, 0, n_settled) - 1)) as other",
-        "id",
-        "root",
-        "weight",
-        "crowded",
+    return sizes.where("n_seeking > 0")
+
+
+def _tiles_across_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Block the seekers first and the rest after; pair the seekers' blocks with all."""
+    block = "if(seeks, pmod(xxhash64(id), n_seeking), n_seeking + pmod(xxhash64(id), n_rest))"
+    return (
+        lookup(members, sizes, ["bucket"], "inner")
+        .selectExpr("*", "if(by_index, indexed, not settled) as seeks")
+        .selectExpr(
+            *_MEMBER,
+            f"{block} as block",
+            "explode(sequence(0, n_seeking + if(seeks, n_rest, 0) - 1)) as other",
+            "root",
+            "true as crowded",
+        )
     )
 
 
@@ -91,7 +135,7 @@ def _link_tiles(
     members: DataFrame, contents: DataFrame, matcher: Callable[[pa.RecordBatch], PairTest]
 ) -> DataFrame:
     """Bring each `block` together with its `other` block, and lower every `root` by the matches."""
-    passed_on = ["bucket", "id", "weight", "crowded"]
+    passed_on = [*_MEMBER, "crowded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches):

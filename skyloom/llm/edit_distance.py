@@ -1,5 +1,7 @@
 """Segment keys and the verification step of a join on edit distance, counted in code points."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -30,8 +32,7 @@ def _key_plan(size: int, max_edits: int, min_chars: int) -> list[tuple[int, int,
 
     There is one index per length class and segment. The lengths of a class are cut at the same
     places, but for the last segment, which ends with the line; so most probes serve several
-    lengths. Segment `i` is looked for only where at most `i` edits before it and the remaining
-    ones after it can have put it (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+    lengths.
     """
     n_segments, segments, probes = max_edits + 1, [], []
     for surplus in range(min(max_edits, size - min_chars) + 1):
@@ -39,15 +40,25 @@ def _key_plan(size: int, max_edits: int, min_chars: int) -> list[tuple[int, int,
         low_bits = max(length.bit_length() - 4, 0)
         length_class = length >> low_bits << low_bits
         width = length_class // n_segments
-        for segment in range(n_segments):
-            start = length - width if segment == max_edits else segment * width
-            after = max_edits - segment
-            for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
-                key = length_class * n_segments + segment, start + shift, start + shift + width
-                (probes if surplus or shift else segments).append(key)
+        for segment, shift in segment_shifts(surplus, max_edits):
+            start = shift + (length - width if segment == max_edits else segment * width)
+            key = length_class * n_segments + segment, start, start + width
+            (probes if surplus or shift else segments).append(key)
     return list(dict.fromkeys(segments + probes))
 
 
+def segment_shifts(surplus: int, max_edits: int) -> Iterator[tuple[int, int]]:
+    """Each segment with the shifts at which to look for it in a line that is `surplus` longer.
+
+    Segment `i` is looked for only where at most `i` edits before it and the remaining ones after
+    it can have put it (Li, Deng, Wang and Feng, "Pass-Join", 2011).
+    """
+    for segment in range(max_edits + 1):
+        after = max_edits - segment
+        for shift in range(max(-segment, surplus - after), min(segment, surplus + after) + 1):
+            yield segment, shift
+
+
 def edit_matcher(rows: pa.RecordBatch, max_edits: int) -> PairTest:
     """Tests whether two rows' `text`, never empty, are at most `max_edits` edits apart."""
     lines = rows["text"].to_pylist()

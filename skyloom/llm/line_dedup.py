@@ -1,7 +1,8 @@
 """Remove lines that repeat anywhere in a corpus, exactly or within a few edits.
 
 Equal lines are merged by fingerprint first. The distinct ones are joined on the keys of their
-segments, and only lines that share a key have their text fetched and compared.
+segments, and only lines that share a key have their text fetched and compared. Where many lines
+share a segment without being near, they are cut into segments anew.
 """
 
 from functools import partial
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from skyloom.functions.sql import named
-from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, link_within_buckets
+from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, Loader, link_within_buckets, loader
 from skyloom.llm.edit_distance import edit_matcher, segment_keys
+from skyloom.llm.line_families import recut_entries
 from skyloom.llm.steps import carried, derive, let, stored, text_and_rest, with_rest
 from skyloom.operators.graph import connected_components
 from skyloom.operators.joins import lookup
@@ -21,6 +23,8 @@ from skyloom.operators.joins import lookup
 MAX_EDITS = 2
 MIN_NEAR_CHARS = 20
 
+# Each cut uses up a share of what varies in a family. What is still crowded then is compared whole.
+_MAX_RECUTS = 4
 _LINES = r"split(text, '\n')"
 
 
@@ -70,10 +74,10 @@ def line_classes(
         .withColumn("id", F.monotonically_increasing_id())
     )
     entries = distinct.selectExpr("id", "weight", "posexplode(keys) as (key_no, bucket)")
-    links = link_within_buckets(
+    links = _near_links(
         entries.selectExpr("bucket", "id", "weight", f"key_no <= {max_edits} as indexed"),
         lambda wanted: _fetch_lines(docs, distinct.join(wanted, "id", "left_semi")),
-        partial(edit_matcher, max_edits=max_edits),
+        max_edits,
         block_weight,
     )
     near = connected_components(links).toDF("id", "component")
@@ -125,6 +129,17 @@ def remove_duplicate_lines(
     ).select(*with_rest(carried(docs, list(counts))), *counts)
 
 
+def _near_links(
+    entries: DataFrame, load: Loader, max_edits: int, block_weight: int, recuts: int = _MAX_RECUTS
+) -> DataFrame:
+    def recut(members: DataFrame, texts: DataFrame) -> DataFrame:
+        finer = recut_entries(members.join(texts, "id"), max_edits)
+        return _near_links(finer, loader(texts), max_edits, block_weight, recuts - 1)
+
+    matcher = partial(edit_matcher, max_edits=max_edits)
+    return link_within_buckets(entries, load, matcher, block_weight, recut if recuts else None)
+
+
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `text` of each `id`, from the place where it first occurs."""
     requests = wanted.groupBy("original.doc_id").agg(

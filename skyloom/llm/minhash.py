@@ -60,6 +60,10 @@ class Similarity:
             for places in combinations(chunk, max(len(chunk) - self.chunk_errors, 0))
         ]
 
+    def suffices(self, shared, total):
+        """Whether two sets are near copies, given their intersection and their sizes' sum."""
+        return 100 * shared >= self.min_percent * (total - shared)
+
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's distinct shingles as sorted 64-bit hashes. A short text is one shingle."""
         words = spaced_words(texts)
@@ -120,15 +124,12 @@ class Similarity:
         sizes = np.array([len(shingles) for shingles in sets])
         sketches = parity_sketches(np.concatenate(sets), sizes, 1 + int(sizes.mean()) // 12)
 
-        def suffices(shared, total):
-            return 100 * shared >= self.min_percent * (total - shared)
-
         def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             totals = sizes[a] + sizes[b]
-            near = suffices((totals - differing_bits(sketches, a, b)) // 2, totals)
+            near = self.suffices((totals - differing_bits(sketches, a, b)) // 2, totals)
             for pair in np.flatnonzero(near):
                 shared = np.intersect1d(sets[a[pair]], sets[b[pair]], assume_unique=True)
-                near[pair] = suffices(len(shared), totals[pair])
+                near[pair] = self.suffices(len(shared), totals[pair])
             return near
 
         return matches

@@ -2,15 +2,17 @@
 
 1. Documents with equal shingle sets are merged, so a text counts once however often it occurs.
 2. The multi-index join connects all signatures within the distance threshold into neighbourhoods.
-3. Each neighbourhood's texts are fetched once, and links are confirmed on their full sets.
+3. Each neighbourhood's texts are fetched once, and links are confirmed on their full sets. A large
+   neighbourhood that does not turn out to be one group is first divided by its rare shingles.
 """
 
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import named
-from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, link_within_buckets
+from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, link_within_buckets, loader
 from skyloom.llm.minhash import Similarity
 from skyloom.llm.steps import derive, stored, without_documents
+from skyloom.llm.text_families import rare_shingle_links
 from skyloom.operators.graph import connected_components
 from skyloom.operators.joins import lookup
 from skyloom.runtime import parallelism
@@ -35,15 +37,10 @@ def near_duplicate_groups(
         .groupBy("fingerprint", "signature")
         .agg(*named(id="min(doc_id)", weight="min_by(weight, doc_id)"))
     )
-    neighbourhoods = connected_components(hamming_links(distinct, similarity, block_weight))
-    links = link_within_buckets(
-        neighbourhoods.toDF("id", "bucket")
-        .join(distinct, "id")
-        .selectExpr("bucket", "id", "weight", "true as indexed"),
-        lambda wanted: texts.selectExpr("doc_id as id", "make_valid_utf8(text) as text").join(
-            wanted, "id", "left_semi"
-        ),
-        similarity.text_matcher,
+    links = _confirmed_links(
+        _neighbourhoods(hamming_links(distinct, similarity, block_weight), distinct),
+        texts.selectExpr("doc_id as id", "make_valid_utf8(text) as text"),
+        similarity,
         block_weight,
     )
     groups = distinct.join(connected_components(links).toDF("id", "component"), "id", "left")
@@ -57,19 +54,53 @@ def near_duplicate_groups(
 def hamming_links(
     signatures: DataFrame, similarity: Similarity, block_weight: int = BLOCK_WEIGHT
 ) -> DataFrame:
-    """Links `a`, `b` that connect every two `id` whose `signature` are within `max_distance`."""
+    """Links `a`, `b` that connect every two `id` whose `signature` are within `max_distance`.
+
+    Others are connected only in a family, where several blocks of signatures share a key without
+    being near. Testing all its pairs would cost more than passing it on whole.
+    """
     signatures = signatures.select("id", "signature")
     # A signature becomes about a hundred rows, so its size is a poor guide to the number of tasks.
     dealt = signatures.repartition(parallelism(signatures.sparkSession), "id")
     keyed = derive(dealt, "signature", similarity.keys, "keys array<long>", ["id"])
     return link_within_buckets(
         keyed.selectExpr("explode(keys) as bucket", "id", "1 as weight", "true as indexed"),
-        lambda wanted: signatures.join(wanted, "id", "left_semi"),
+        loader(signatures),
         similarity.signature_matcher,
         block_weight,
+        lambda members, _: _link_whole(members),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, with all their columns, that `near_duplicate_groups` keeps."""
     return without_documents(docs, near_duplicate_groups(docs, similarity).where("not kept"))
+
+
+def _link_whole(members: DataFrame) -> DataFrame:
+    lowest = members.groupBy("bucket").agg(*named(a="min(id)"))
+    return lookup(members, lowest, ["bucket"], "inner").selectExpr("a", "id as b")
+
+
+def _neighbourhoods(candidates: DataFrame, weights: DataFrame) -> DataFrame:
+    """The entries of one bucket for each component of the candidate links."""
+    return (
+        connected_components(candidates)
+        .toDF("id", "bucket")
+        .join(weights.select("id", "weight"), "id")
+        .selectExpr("bucket", "id", "weight", "true as indexed")
+    )
+
+
+def _confirmed_links(
+    neighbourhoods: DataFrame, texts: DataFrame, similarity: Similarity, block_weight: int
+) -> DataFrame:
+    matcher = similarity.text_matcher
+
+    def divide(members: DataFrame, fetched: DataFrame) -> DataFrame:
+        load = loader(fetched)
+        candidates = rare_shingle_links(load(members), similarity, block_weight)
+        smaller = _neighbourhoods(candidates, members)
+        return link_within_buckets(smaller, load, matcher, block_weight)
+
+    return link_within_buckets(neighbourhoods, loader(texts), matcher, block_weight, divide)

@@ -44,3 +44,10 @@ def test_a_crowd_of_near_copies_takes_linear_work(spark):
     links, compared = link_numbers(spark, [(1, n, 1, True) for n in values], values, 64)
     assert set(lowest_linked(values, links).values()) == {0, 6000}
     assert compared < 5 * len(values) and len(links) < 2 * len(values)
+
+
+def test_many_probes_for_few_indexed_members_take_linear_work(spark):
+    values = {number: 10 * number for number in range(6000)} | {6000: 51, 6001: 30_002}
+    links, compared = link_numbers(spark, [(1, n, 1, n >= 6000) for n in values], values, 16)
+    assert lowest_linked(values, links) == lowest_linked(values, [(5, 6000), (3000, 6001)])
+    assert compared < 15 * len(values)

@@ -8,7 +8,7 @@ import pytest
 from skyloom.llm.edit_distance import segment_keys, within_edits
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
 from skyloom.llm.words import code_points
-from tests.llm.support import documents, lowest_linked, prose, with_clashes
+from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes
 from tests.support import assert_same_rows
 
 
@@ -21,15 +21,6 @@ def levenshtein(a: str, b: str) -> int:
     return int(row[-1])
 
 
-def edited(draw: random.Random, line: str, n_edits: int, alphabet: str = "aké𝄞 ") -> str:
-    """A line that is deliberately damaged for the test."""
-    for _ in range(n_edits):
-        at = draw.randint(0, len(line))
-        inserted = draw.choice(["", draw.choice(alphabet)])
-        line = line[:at] + inserted + line[at + draw.randint(0, 1) :]
-    return line
-
-
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 7])
 def test_the_band_agrees_with_the_full_table(max_edits):
     draw = random.Random(max_edits)

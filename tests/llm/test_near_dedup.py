@@ -7,15 +7,10 @@ import pytest
 
 from skyloom.llm.minhash import Similarity
 from skyloom.llm.near_dedup import drop_near_duplicates, hamming_links, near_duplicate_groups
-from tests.llm.support import documents, lowest_linked, prose, with_clashes, words
+from tests.llm.support import documents, lowest_linked, prose, shingles, with_clashes, words
 from tests.support import assert_same_rows, frame, tuples
 
 
-def shingles(text: str | None, size: int) -> set:
-    found = (text or "").encode().lower().split()
-    return {tuple(found[i : i + size]) for i in range(max(len(found) - size + 1, bool(found)))}
-
-
 @pytest.mark.parametrize("errors", [0, 1, 2])
 def test_signatures_within_the_distance_always_share_a_probe(errors):
     similarity, draw = Similarity(chunk_errors=errors), random.Random(errors)
