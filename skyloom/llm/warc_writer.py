@@ -40,9 +40,9 @@ def write_archives(
 
     The payload is the whole html in UTF-8, empty if null. Of pages with equal payloads of at least
     `min_revisit_bytes`, that with the highest id is a response and the others are revisits that
-    refer to it. Repeated rows give repeated records, and a row without an id is always a
-    response. A missing url is written as "about:blank". Other columns are ignored, and no rows
-    give no files.
+    refer to it. Repeated rows give repeated records, different payloads under one id are judged
+    apart, and a row without an id is always a response. A missing url is written as "about:blank".
+    Other columns are ignored, and no rows give no files.
 
     Every attempt of a task writes files of its own, and the manifest lists only those of the
     attempts that Spark accepted, so a lost executor neither doubles nor cuts a record.
@@ -53,9 +53,9 @@ def write_archives(
         raise FileExistsError(folder)
     payloads = pages.selectExpr(
         "bigint(page_id) as page_id", "url", "binary(coalesce(html, '')) as payload"
-    )
+    ).selectExpr("*", "unhex(sha2(payload, 256)) as digest")
     eligible = payloads.where(f"page_id is not null and length(payload) >= {min_revisit_bytes}")
-    digests = stored(eligible.selectExpr("page_id", "unhex(sha2(payload, 256)) as digest"))
+    digests = stored(eligible.select("page_id", "digest"))
     responses = (
         digests.groupBy("digest")
         .agg(*named(original="max(page_id)", lowest="min(page_id)"))
@@ -64,14 +64,14 @@ def write_archives(
     revisits = stored(
         lookup(digests, responses, ["digest"], "inner")
         .where("page_id < original")
-        .groupBy("page_id")
-        .agg(*named(original="max(original)"))
+        .select("page_id", "digest", "original")
+        .distinct()
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     address = system.makeQualified(location).toUri().toASCIIString()
     write = partial(_write_files, address, date, compressed, max_file_bytes)
     system.mkdirs(location)
-    records = lookup(payloads, revisits, ["page_id"], scatter_by="url")
+    records = lookup(payloads, revisits, ["page_id", "digest"], scatter_by="url").drop("digest")
     records.mapInArrow(write, _MANIFEST).write.parquet(f"{folder}/manifest")
     return written_archives(spark, folder)
 

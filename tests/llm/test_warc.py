@@ -81,6 +81,13 @@ def test_small_payloads_are_not_revisited(spark, tmp_path):
     assert_same_rows(records.where("record_type = 'revisit'").select("page_id"), [(2,)])
 
 
+def test_different_pages_under_one_id_keep_their_payloads(spark, tmp_path):
+    rows = [(1, "old", 2), (1, "new", 3), (1, "own", None), (2, "old", None), (3, "new", None)]
+    pages = frame(spark, PAGES, [(page_id, None, html) for page_id, html, _ in rows])
+    records = resolve_revisits(read_archives(write_archives(pages, f"{tmp_path}/out")))
+    assert_same_rows(records.selectExpr("page_id", "string(payload)", "refers_to"), rows)
+
+
 def test_no_rows(spark, tmp_path):
     archives = write_archives(frame(spark, PAGES, []), f"{tmp_path}/out")
     assert resolve_revisits(read_archives(archives)).count() == 0
