@@ -42,7 +42,7 @@ def line_classes(
     the class, and `is_copy` says that an earlier line is exactly equal.
 
     Lines end at LF. Blank lines, null texts and rows without `doc_id` take no part. Repeated rows
-    are one document and are no duplicates of each other.
+    are one document and are no duplicates of each other. Different texts need different ids.
     """
     if not 0 <= max_edits <= 30 or min_near_chars < 2 * (max_edits + 1):
         raise ValueError("max_edits must be 0 to 30, and leave segments of two characters or more")

@@ -26,8 +26,8 @@ def near_duplicate_groups(
     `component_id` is the lowest `doc_id` that a chain of near copies leads to, and that document
     is kept. Words are separated by ASCII white space, and A-Z count as a-z. Whole texts are
     compared, however long. A null text or one without words is a group of its own. Repeated rows
-    are one document; a row without `doc_id` is kept and has no group. Other columns are ignored,
-    and no rows give no rows.
+    are one document, so different texts need different ids; a row without `doc_id` is kept and has
+    no group. Other columns are ignored, and no rows give no rows.
     """
     texts = docs.selectExpr("doc_id", "text", f"{TEXT_WEIGHT} as weight")
     added = "n_shingles long, fingerprint binary, signature binary"
