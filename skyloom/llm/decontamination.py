@@ -7,7 +7,7 @@ question and answer. The index travels to the documents, which are not shuffled.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -19,12 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named
-from skyloom.llm.arrays import owners, ranges, sorted_distinct
-from skyloom.llm.steps import in_portions, stored, without_documents
+from skyloom.llm.arrays import lists, owners, ranges, sorted_distinct
+from skyloom.llm.steps import carried, derive, packed, stored, with_rest
 from skyloom.llm.wand import Index, build_index, search
 from skyloom.llm.words import Words, character_classes, class_words
-from skyloom.operators.joins import lookup
-from skyloom.runtime import union_all
 
 ENTRY_WORDS = 32
 # A larger benchmark is indexed and searched in several parts of about this size.
@@ -71,57 +69,83 @@ def split_items(items: DataFrame) -> DataFrame:
     return items.select("item_id", *named(question=question, answer=answer))
 
 
-def find_leaks(
+def flag_contaminated(
     docs: DataFrame,
     items: DataFrame,
     rules: LeakRules = LeakRules(),
     max_index_bytes: int = MAX_INDEX_BYTES,
+    keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """`doc_id`, `item_id`, `score`, `question_overlap` and `answer_overlap` of every leak.
-
-    `items` has `item_id`, `question` and `answer`. Words are runs of letters and digits in lower
-    case, so punctuation and layout do not hide a leak. Whole texts are searched and every item
-    above the threshold is verified, ties included. Null texts count as empty, and an empty part has
-    overlap 0. Repeated items count once, while each repeated document row has its leaks; ids may be
-    null. Other columns are ignored, and an empty table on either side gives no rows.
+    """Per row: the columns in `keep`, `contaminated`, and the `leaks` in its `text` by item.
+
+    `items` has `item_id`, `question` and `answer`; a leak has `item_id`, `score`,
+    `question_overlap` and `answer_overlap`. Words are runs of letters and digits in lower case, so
+    punctuation and layout do not hide a leak. Whole texts are searched and every item above the
+    threshold is verified, ties included. Null texts count as empty, and an empty part has overlap
+    0. Repeated items count once. Rows are judged alone, whatever their ids, so repeated rows agree
+    and no rows give no rows. The added columns replace those of the same names.
     """
-    classes = character_classes([r"[\p{L}\p{M}\p{N}]"], r"[\p{Han}\p{Hiragana}\p{Katakana}]")
-    items = items.select(
-        "item_id", *(F.make_valid_utf8(part).alias(part) for part in ("question", "answer"))
+    kept = carried(docs, ["contaminated", "leaks"], keep)
+    return _with_leaks(docs, kept, items, rules, max_index_bytes).select(
+        *with_rest(kept), *named(contaminated="size(leaks) > 0", leaks="sort_array(leaks)")
     )
-    items = items.fillna("", ["question", "answer"]).distinct()
-    (n_bytes,) = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16)").first()
-    n_parts = ceil((n_bytes or 1) / max_index_bytes)
-    texts = docs.selectExpr("doc_id", "make_valid_utf8(text) as text")
-    schema = texts.select("doc_id").schema.toNullable().add("item_id", items.schema[0].dataType)
-    for measure in _MEASURES:
-        schema.add(measure, "double")
 
-    def search_part(part: int) -> DataFrame:
-        chosen = items.where(f"pmod(xxhash64(item_id, question, answer), {n_parts}) = {part}")
-        benchmark = _index_items(chosen.orderBy(*items.columns).toArrow(), classes)
-        return stored(texts.mapInArrow(partial(_search_batches, benchmark, rules), schema))
 
-    return union_all(map(search_part, range(n_parts)))
-
-
-def flag_contaminated(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+def find_leaks(
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
-    """Per row: `doc_id`, `contaminated` and its `leaks` by item. A null id is never flagged."""
-    leak = f"struct(item_id, {', '.join(_MEASURES)})"
-    leaks = find_leaks(docs, items, rules).where("doc_id is not null")
-    leaks = leaks.groupBy("doc_id").agg(*named(leaks=f"sort_array(collect_set({leak}))"))
-    return lookup(docs.select("doc_id"), leaks, ["doc_id"]).selectExpr(
-        "doc_id", "leaks is not null as contaminated", "coalesce(leaks, array()) as leaks"
-    )
+    """One row for each of the leaks that `flag_contaminated` finds, with its `doc_id`."""
+    flagged = flag_contaminated(docs, items, rules, max_index_bytes)
+    return flagged.selectExpr("doc_id", "inline(leaks)")
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
+    docs: DataFrame,
+    items: DataFrame,
+    rules: LeakRules = LeakRules(),
+    max_index_bytes: int = MAX_INDEX_BYTES,
 ) -> DataFrame:
     """The rows, with all their columns, that `flag_contaminated` does not flag."""
-    return without_documents(docs, find_leaks(docs, items, rules))
+    searched = _with_leaks(docs, docs.columns, items, rules, max_index_bytes)
+    return searched.where("size(leaks) = 0").select(*with_rest(docs.columns))
+
+
+def _with_leaks(
+    docs: DataFrame, kept: Sequence[str], items: DataFrame, rules: LeakRules, max_index_bytes: int
+) -> DataFrame:
+    """Each row's `leaks`, its `text` if that is `kept`, and the other kept columns `packed`."""
+    classes = character_classes([r"[\p{L}\p{M}\p{N}]"], r"[\p{Han}\p{Hiragana}\p{Katakana}]")
+    measures = ", ".join(f"{measure} double" for measure in _MEASURES)
+    leaks = f"array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
+
+    def search_part(rows: DataFrame, part: DataFrame, passed_on: list[str]) -> DataFrame:
+        find = partial(_search_texts, _index_items(part.toArrow(), classes), rules)
+        searched = derive(rows, "text", find, f"found {leaks}", [*passed_on, "leaks"])
+        return searched.selectExpr(*passed_on, "leaks || found as leaks")
+
+    # Parquet cannot hold a struct without fields.
+    others = [name for name in kept if name != "text"]
+    given = packed(others) if others else F.lit(0).alias("given")
+    rows = docs.select(given, "text", F.array().cast(leaks).alias("leaks"))
+    *earlier, last = _parts(items, max_index_bytes)
+    for part in earlier:
+        rows = stored(search_part(rows, part, ["given", "text"]))
+    return search_part(rows, last, ["given", "text"] if "text" in kept else ["given"])
+
+
+def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
+    """The distinct items in at least one part, each of about `max_bytes` at most."""
+    items = items.select(
+        "item_id", *(F.make_valid_utf8(part).alias(part) for part in ("question", "answer"))
+    )
+    items = items.fillna("", ["question", "answer"]).distinct()
+    (n_bytes,) = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16)").first()
+    n_parts = ceil((n_bytes or 1) / max_bytes)
+    part = f"pmod(xxhash64(item_id, question, answer), {n_parts})"
+    return [items.where(f"{part} = {number}").orderBy(*items.columns) for number in range(n_parts)]
 
 
 def _index_items(items: pa.Table, classes: np.ndarray) -> _Benchmark:
@@ -137,16 +161,12 @@ def _index_items(items: pa.Table, classes: np.ndarray) -> _Benchmark:
     return _Benchmark(items["item_id"].combine_chunks(), words, item, index, classes)
 
 
-def _search_batches(
-    benchmark: _Benchmark, rules: LeakRules, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in in_portions(batch["text"]):
-            docs = batch[start:stop]
-            if leaks := list(_leaks(benchmark, rules, docs["text"])):
-                rows, items, *measures = map(list, zip(*leaks))
-                ids = [docs["doc_id"].take(rows), benchmark.item_ids.take(items)]
-                yield pa.record_batch([*ids, *measures], ["doc_id", "item_id", *_MEASURES])
+def _search_texts(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> list[pa.Array]:
+    found = np.array(sorted(_leaks(benchmark, rules, texts))).reshape(-1, 2 + len(_MEASURES))
+    rows, items, *measures = found.T
+    ids = benchmark.item_ids.take(items.astype(np.int64))
+    leaks = pa.StructArray.from_arrays([ids, *measures], ["item_id", *_MEASURES])
+    return [lists(np.searchsorted(rows, np.arange(len(texts) + 1)), leaks)]
 
 
 def _leaks(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> Iterator[tuple]:

@@ -14,7 +14,7 @@ from skyloom.llm.decontamination import (
     split_items,
 )
 from skyloom.llm.wand import build_index, search
-from tests.llm.support import documents, prose, with_clashes, words
+from tests.llm.support import documents, physical_plan, prose, with_clashes, words
 from tests.support import assert_same_rows, frame, tuples
 
 ITEMS = "item_id long, question string, answer string"
@@ -80,14 +80,30 @@ def test_odd_rows(spark):
     docs = with_clashes(docs, "leaks", "item_id")
     assert_same_rows(
         flag_contaminated(docs, items).select("doc_id", "contaminated", "leaks.item_id"),
-        [(key, True, [None, 1]) for key in (3, 3, 4)] + [(k, False, []) for k in (1, 2, 5, None)],
+        [(key, True, [None, 1]) for key in (3, 3, 4, None)] + [(k, False, []) for k in (1, 2, 5)],
     )
     left = drop_contaminated(docs, items).select("doc_id", "leaks")
-    assert tuples(left) == tuples((key, "mine") for key in (1, 2, 5, None))
+    assert tuples(left) == tuples((key, "mine") for key in (1, 2, 5))
     assert find_leaks(docs, frame(spark, ITEMS, [])).count() == 0
     assert flag_contaminated(documents(spark, []), items).count() == 0
 
 
+@pytest.mark.parametrize("max_index_bytes", [10**6, 300], ids=["one index", "several"])
+def test_rows_are_dropped_by_their_own_text_without_a_shuffle(spark, max_index_bytes):
+    draw = random.Random(4)
+    clean, *leaked = (prose(draw, 20) for _ in range(4))
+    named_items = [(f"item {n}", text, "") for n, text in enumerate(leaked)]
+    items = frame(spark, ITEMS.replace("long", "string"), named_items)
+    docs = documents(spark, [(key, text) for key in (1, None) for text in (clean, *leaked)])
+
+    clashing = with_clashes(docs, "found", "given", "contaminated")
+    left = drop_contaminated(clashing, items, max_index_bytes=max_index_bytes)
+    assert left.columns == clashing.columns and "Exchange" not in physical_plan(left)
+    assert_same_rows(left, [(key, clean, "mine", "mine", "mine") for key in (1, None)])
+    bare = drop_contaminated(docs.select("text"), items, max_index_bytes=max_index_bytes)
+    assert_same_rows(bare, [(clean,), (clean,)])
+
+
 def test_the_last_sentence_is_the_answer(spark):
     rows = [(1, "One. Two?\nThree. "), (2, "Only one."), (3, None)]
     assert_same_rows(
