@@ -39,6 +39,27 @@ _VALUE = r"""[^\s"',;<>]+"""
 _ASSIGNED = rf"(?i)(password|passwd|secret|token|api_?key){_EQUALS}([A-Za-z0-9+/_.=-]+)"
 _LONG_VALUE = f"length(regexp_extract(found, {literal(_ASSIGNED)}, 2)) >= 6"
 
+# What announces each weak part in a settings file or a request.
+_PHRASE_CUE = (
+    rf"(?:pass(?:word|wd|phrase)?|pwd|pin|(?:access|account|secret)_?key){_EQUALS}"
+    rf"|authorization{_EQUALS}(?:basic|bearer)\x20+"
+)
+_ACCOUNT_CUE = rf"(?:user|login|(?:account|user)_?name|(?:client|account|user|key)_?s?id){_EQUALS}"
+_HOST_CUE = rf"(?:host|server|endpoint){_EQUALS}"
+
+# The three parts of scheme://account:phrase@host, and an address that has no such login.
+# Java can only look behind by a bounded distance.
+_IN_LOGIN, _IN_NAME = r"""[^\s"'<>/?#@]""", r"""[^\s"'<>/?#@:]"""
+_URL_ACCOUNT = rf"(?<=://){_IN_NAME}++(?={_IN_LOGIN}*+@)"
+_URL_PHRASE = rf"(?<=:)(?<=://{_IN_NAME}{{0,255}}:){_IN_LOGIN}++(?=@)"
+_URL_HOST = rf"(?<=@)(?<=://{_IN_LOGIN}{{1,511}}@){_VALUE}"
+_PLAIN_URL_CUE = rf"[a-z][a-z0-9+]{{1,15}}+://(?!{_IN_LOGIN}*+@)"
+
+
+def _weak_pattern(cue: str, within_url: str) -> str:
+    return rf"(?i)(?<![a-z])(?:(?:{cue}){_VALUE}|{within_url})"
+
+
 KINDS = (
     Kind("assign", "secret", True, _ASSIGNED, _LONG_VALUE),
     Kind("access", "identifier", True, "AKIA[A-Z0-9]{16,}"),
@@ -51,25 +72,9 @@ KINDS = (
         r"(?<![\w/+-])[\w/+-]{20,}={0,2}",
         "found rlike '[0-9]' and found rlike '[A-Z]' and found rlike '[a-z]'",
     ),
-    Kind(
-        "phrase",
-        "secret",
-        False,
-        rf"(?i)(?<![a-z])(?:pass(?:word|wd|phrase)?|pwd|pin){_EQUALS}{_VALUE}",
-        f"not {_LONG_VALUE}",
-    ),
-    Kind(
-        "account",
-        "identifier",
-        False,
-        rf"(?i)(?<![a-z])(?:user(?:name)?|login|(?:client|account|user)_?s?id){_EQUALS}{_VALUE}",
-    ),
-    Kind(
-        "endpoint",
-        "endpoint",
-        False,
-        rf"(?i)(?<![a-z])(?:[a-z][a-z0-9+]{{1,15}}+://|(?:host|server|endpoint){_EQUALS}){_VALUE}",
-    ),
+    Kind("phrase", "secret", False, _weak_pattern(_PHRASE_CUE, _URL_PHRASE), f"not {_LONG_VALUE}"),
+    Kind("account", "identifier", False, _weak_pattern(_ACCOUNT_CUE, _URL_ACCOUNT)),
+    Kind("endpoint", "endpoint", False, _weak_pattern(f"{_PLAIN_URL_CUE}|{_HOST_CUE}", _URL_HOST)),
 )
 
 # A blank line, a [section] heading or a rule of dashes begins a new scope.

@@ -56,6 +56,34 @@ def test_weak_parts_need_a_complement_in_their_scope(spark):
     assert reported(spark, list(cases)) == list(cases.values())
 
 
+def test_connection_strings_and_requests_are_taken_apart(spark):
+    cases = {
+        "𝄞 postgres://ann:made:up@db.example.com/shop": [
+            ("account", "ann"),
+            ("phrase", "made:up"),
+            ("endpoint", "db.example.com/shop"),
+        ],
+        "redis://:madeup@cache:6379": [("phrase", "madeup"), ("endpoint", "cache:6379")],
+        "ssh://git@example.com:22/repo": [],
+        "https://example.com:8080/?to=ann@example.com at 12:30@home": [],
+        "-H 'Authorization: Bearer madeup' https://example.com": [
+            ("phrase", "Authorization: Bearer madeup"),
+            ("endpoint", "https://example.com"),
+        ],
+        "the bearer of basic news at https://example.com": [],
+        "AccountName=shop;AccountKey=madeup==": [
+            ("account", "AccountName=shop"),
+            ("phrase", "AccountKey=madeup=="),
+        ],
+        "access_key_id = shop\nsecret_access_key = madeup": [
+            ("account", "key_id = shop"),
+            ("phrase", "access_key = madeup"),
+        ],
+        "secret_key = madeup": [],
+    }
+    assert reported(spark, list(cases)) == list(cases.values())
+
+
 def test_the_reach_is_exact_wherever_the_bins_fall(spark):
     cases = [
         (" " * indent + first + " " * gap + second, gap)
