@@ -83,15 +83,61 @@ HEADERS = {
         and by any means.""",
 }
 
-# Open licences often stand under this notice too, so it applies only where no other does.
+_BSD_DISCLAIMER = """This software is provided by the copyright holders and contributors "as is" and
+any express or implied warranties, including, but not limited to, the implied warranties of
+merchantability and fitness for a particular purpose are disclaimed. In no event shall the copyright
+holder or contributors be liable for any direct, indirect, incidental, special, exemplary, or
+consequential damages (including, but not limited to, procurement of substitute goods or services;
+loss of use, data, or profits; or business interruption) however caused and on any theory of
+liability, whether in contract, strict liability, or tort (including negligence or otherwise)
+arising in any way out of the use of this software, even if advised of the possibility of such
+damage."""
+
+# The full texts of licences that have no heading and begin with the same paragraph.
+FULL_TEXTS = {
+    name: f"{HEADERS[name]}\n\n{_BSD_DISCLAIMER}" for name in ("BSD-2-Clause", "BSD-3-Clause")
+}
+
+# The headings of other licences' full texts. Versions of a licence differ in little else.
+TITLES = {
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "Artistic-2.0": "The Artistic License 2.0",
+    "BSL-1.0": "Boost Software License - Version 1.0 - August 17th, 2003",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "EPL-1.0": "Eclipse Public License - v 1.0",
+    "EPL-2.0": "Eclipse Public License - v 2.0",
+    "GFDL-1.2": "GNU Free Documentation License Version 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License Version 1.3, 3 November 2008",
+    "GPL-1.0": "GNU General Public License Version 1, February 1989",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.0": "GNU Library General Public License Version 2, June 1991",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "MPL-1.1": "Mozilla Public License Version 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+
+# Names that leave the version open, so that none has to be guessed.
+UNVERSIONED = {
+    "LicenseRef-Apache": ("the Apache License",),
+    "LicenseRef-Artistic": ("the Artistic License",),
+    "LicenseRef-GPL": ("the GNU General Public License",),
+    "LicenseRef-LGPL": ("the GNU Lesser General Public License",),
+    "LicenseRef-MPL": ("the Mozilla Public License",),
+}
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# Precise notices often stand beside these, so each applies only where none before it does.
+FALLBACKS = (tuple(UNVERSIONED), (RESERVED,))
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `licence` and `text`: headers, one-line notices and SPDX tags of common licences."""
-    rows = [(RESERVED, "All rights reserved"), *HEADERS.items()]
-    for licence, names in NAMES.items():
-        rows.append((licence, f"SPDX-License-Identifier: {licence}"))
+    """Rows of `licence` and `text`: headers, titles, notices and SPDX tags of common licences."""
+    rows = [(RESERVED, "All rights reserved")]
+    rows += [*HEADERS.items(), *FULL_TEXTS.items(), *TITLES.items()]
+    rows += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES | TITLES]
+    for licence, names in (NAMES | UNVERSIONED).items():
         rows += [(licence, phrasing.format(name)) for name in names for phrasing in PHRASINGS]
     values = ", ".join(f"({literal(licence)}, {literal(text)})" for licence, text in rows)
     return spark.sql(f"select * from values {values} as templates(licence, text)")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named, struct
-from skyloom.llm.licence_templates import RESERVED, standard_templates
+from skyloom.llm.licence_templates import FALLBACKS, standard_templates
 from skyloom.llm.steps import carried, let, packed, stored
 from skyloom.operators.joins import lookup
 from skyloom.runtime import parallelism
@@ -20,6 +20,7 @@ MIN_SIMILARITY = 0.6
 
 # Parts of words, in lower case, of which a notice has at least one.
 CUES = (
+    "cc0 ",
     "copyright",
     "distributed under",
     "licenc",
@@ -46,10 +47,10 @@ def scan_licences(
 
     Notices are the lines and the paragraphs with one of the `CUES`, anywhere in a text, and the
     whole of a file named like LICENSE or COPYING. A file's `licence` is that of its most similar
-    notice, with `licence_origin` "own". Else it is "inherited" from the recognised licence file in
-    the nearest directory at or above it in its repository. `licence_path` is the file that
-    decided. Ties go to the first licence, then path, in the alphabet; without a licence all
-    four columns are null. They replace columns of the same names.
+    notice, the `FALLBACKS` coming last, with `licence_origin` "own". Else it is "inherited" from
+    the recognised licence file in the nearest directory at or above it in its repository.
+    `licence_path` is the file that decided. Ties go to the first licence, then path, in the
+    alphabet; without a licence all four columns are null. They replace columns of the same names.
 
     A null or empty text has no notice, a row without a path inherits nothing, and rows without a
     repository form one repository. Repeated rows agree, and no rows give no rows.
@@ -91,8 +92,12 @@ def scan_licences(
 
 def _ranked() -> str:
     """A verdict as a struct that sorts before weaker verdicts."""
+    tiers = " ".join(
+        f"when licence in ({', '.join(map(literal, licences))}) then {tier}"
+        for tier, licences in enumerate(FALLBACKS, 1)
+    )
     return struct(
-        reserved=f"licence = {literal(RESERVED)}",
+        tier=f"case {tiers} else 0 end",
         distance="1 - similarity",
         licence="licence",
         similarity="similarity",
@@ -161,7 +166,7 @@ def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: fl
         )
         .where(f"licence is not null and similarity >= {min_similarity}")
         .groupBy("id")
-        .agg(*named(best=f"min({_ranked()})"))
+        .agg(*named(best=f"min_by({_ranked()}, struct(-similarity, licence))"))
         .select("id", "best.licence", "best.similarity")
     )
 

@@ -7,7 +7,7 @@ import textwrap
 from collections import Counter
 from itertools import pairwise
 
-from skyloom.llm.licence_templates import HEADERS, RESERVED, read_templates
+from skyloom.llm.licence_templates import FULL_TEXTS, HEADERS, RESERVED, read_templates
 from skyloom.llm.licences import scan_licences
 from tests.llm.support import physical_plan, prose, with_clashes
 from tests.support import assert_same_rows, frame
@@ -41,6 +41,29 @@ def test_notices_are_recognised(spark):
     assert_same_rows(scanned.select("path", "licence"), expected)
 
 
+def test_versions_are_told_apart_and_never_guessed(spark):
+    terms = prose(random.Random(2), 900)
+    body = f"\n\n Copyright 2031 Di Example\n All rights reserved.\n\n{terms}"
+    cases = {
+        f"  GNU GENERAL PUBLIC LICENSE\n    Version 2, June 1991{body}": "GPL-2.0",
+        f"  GNU GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007{body}": "GPL-3.0",
+        f"GNU LESSER GENERAL PUBLIC LICENSE\n  Version 2.1, February 1999{body}": "LGPL-2.1",
+        f"MOZILLA PUBLIC LICENSE\n  Version 1.1{body}": "MPL-1.1",
+        f"Creative Commons Legal Code\n\nCC0 1.0 Universal{body}": "CC0-1.0",
+        f"Licensed under the GNU General Public License.{body}": "LicenseRef-GPL",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "# SPDX-License-Identifier: GPL-2.0-only": "GPL-2.0",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+    }
+    cases |= {
+        re.sub(r"(?<=[.:])\s", "\n\n* ", text).replace("the copyright holder", "Di Example"): name
+        for name, text in FULL_TEXTS.items()
+    }
+    files = frame(spark, FILES, [(str(n), "COPYING", text) for n, text in enumerate(cases)])
+    expected = [(str(n), licence) for n, licence in enumerate(cases.values())]
+    assert_same_rows(scan_licences(files).select("repo", "licence"), expected)
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark, tmp_path):
     templates = {"A": "copy it freely and copy it often", "B": "never copy it", "C": "ask first"}
     for name, text in templates.items():
