@@ -61,19 +61,19 @@ def _centres_of_summary(stars: DataFrame, n_scenes: int, random: np.random.Gener
     sums = np.array(stars.groupBy(*cell).sum(*sphere.AXES).collect(), float).reshape(-1, 6)[:, 3:]
     weights = np.linalg.norm(sums, axis=1)
     cells = sums / weights[:, None]
-    if len(cells) <= n_scenes:
+    if not len(cells):
         return cells
     order = np.lexsort(cells.round(9).T)
     sums, weights, cells = sums[order], weights[order], cells[order]
 
     centres, gaps = [], np.full(len(cells), 4.0)
-    for _ in range(n_scenes):
+    while len(centres) < n_scenes and gaps.any():
         centres.append(cells[random.choice(len(cells), p=weights * gaps / (weights @ gaps))])
         gaps = np.minimum(gaps, np.square(cells - centres[-1]).sum(axis=1))
     centres = np.array(centres)
     for _ in range(_SUMMARY_PASSES):
         nearest = (cells @ centres.T).argmax(axis=1)
-        totals = np.column_stack([np.bincount(nearest, axis, n_scenes) for axis in sums.T])
+        totals = np.column_stack([np.bincount(nearest, axis, len(centres)) for axis in sums.T])
         centres, before = _directions(totals, centres), centres
         if np.linalg.norm(centres - before, axis=1).max() <= sphere.chord(_SUMMARY_REST_DEG):
             break

@@ -60,13 +60,12 @@ def _links(pairs: DataFrame, members: DataFrame, degrees: float, side: float) ->
         judged = scratch_table(_judge(pairs, degrees))
         links.append(judged.where("is_linked").select("a", "b"))
         undecided = judged.where("not is_linked")
-        (most_points,) = undecided.selectExpr("max(least(box_a.n, box_b.n))").first()
-        if most_points is None:
+        if undecided.isEmpty():
             return union_all(links)
         if len(links) > 1:
             undecided = unmatched(undecided, links[-1], ["a", "b"])
             members = scratch_table(members)
-        elif most_points > _FEW_POINTS:
+        else:
             undecided = scratch_table(_not_yet_connected(undecided, links[0]))
         side /= _SPLIT_PER_AXIS
         members = _split(members, undecided, side)
