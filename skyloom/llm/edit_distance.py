@@ -1,15 +1,42 @@
 """Segment keys and the verification step of a join on edit distance, counted in code points."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from skyloom.llm.arrays import lists, mix, offsets_of
+from skyloom.llm.arrays import lists, mix, offsets_of, owners
 from skyloom.llm.buckets import PairTest, differing_bits, parity_sketches
 from skyloom.llm.words import code_points
 
+_FIRST_BAND_EDITS = 15
+_COLUMNS_AT_ONCE = 256
+_PAIR_BINS = 256
+
+
+class EditLimit(NamedTuple):
+    """Near lines are `edits` edits apart at most, or `percent` of the longer if that is more."""
+
+    edits: int
+    percent: int
+
+    def for_longer(self, sizes):
+        """The edits allowed to the pairs whose longer lines have these `sizes`."""
+        return np.maximum(self.edits, np.int64(self.percent) * sizes // 100)
+
+    def for_shorter(self, sizes):
+        """The most that is allowed to any pairs whose shorter lines have these `sizes`."""
+        return np.maximum(self.edits, np.int64(self.percent) * sizes // (100 - self.percent))
+
+    def for_longer_sql(self, size: str) -> str:
+        return f"int(greatest({self.edits}, {self.percent}L * {size} div 100))"
+
+    def for_shorter_sql(self, size: str) -> str:
+        return f"int(greatest({self.edits}, {self.percent}L * {size} div {100 - self.percent}))"
+
 
 def segment_keys(lines: list[str], max_edits: int, min_chars: int) -> pa.ListArray:
     """Per line, the keys of its `max_edits` + 1 segments and then of the substrings it probes for.
@@ -59,24 +86,32 @@ def segment_shifts(surplus: int, max_edits: int) -> Iterator[tuple[int, int]]:
             yield segment, shift
 
 
-def edit_matcher(rows: pa.RecordBatch, max_edits: int) -> PairTest:
-    """Tests whether two rows' `text`, never empty, are at most `max_edits` edits apart."""
+def edit_matcher(rows: pa.RecordBatch, limit: EditLimit) -> PairTest:
+    """Tests whether two rows' `text`, never empty, are within the `limit` of each other."""
     lines = rows["text"].to_pylist()
     sizes = np.array([len(line) for line in lines])
     points, offsets = code_points("".join(lines)), offsets_of(sizes)
     following = np.roll(points, -1)
     following[offsets[1:] - 1] = 0
     # An edit takes away two character pairs and adds two, at most.
-    sketches = parity_sketches(mix(points.astype(np.uint64) << np.uint64(32), following), sizes, 4)
+    pairs = mix(points.astype(np.uint64) << np.uint64(32), following)
+    sketches = parity_sketches(pairs, sizes, 4)
+    # Parities cannot tell long lines apart, as those may differ in more pairs than there are bits.
+    bins = owners(sizes) * _PAIR_BINS + (pairs >> np.uint64(40)).view(np.int64) % _PAIR_BINS
+    counts = np.bincount(bins, minlength=len(lines) * _PAIR_BINS).astype(np.int32)
+    counts = counts.reshape(-1, _PAIR_BINS)
 
     def line(row: int) -> np.ndarray:
         return points[offsets[row] : offsets[row + 1]]
 
     def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        near = np.abs(sizes[a] - sizes[b]) <= max_edits
-        near &= differing_bits(sketches, a, b) <= 4 * max_edits
+        allowed = limit.for_longer(np.maximum(sizes[a], sizes[b]))
+        near = np.abs(sizes[a] - sizes[b]) <= allowed
+        near &= differing_bits(sketches, a, b) <= 4 * allowed
+        left = np.flatnonzero(near)
+        near[left] = np.abs(counts[a[left]] - counts[b[left]]).sum(1) <= 4 * allowed[left]
         for pair in np.flatnonzero(near):
-            near[pair] = within_edits(line(a[pair]), line(b[pair]), max_edits)
+            near[pair] = within_edits(line(a[pair]), line(b[pair]), int(allowed[pair]))
         return near
 
     return matches
@@ -87,12 +122,12 @@ def within_edits(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
 
     Only the band of 2 × `max_edits` + 1 diagonals matters. Its differences from cell to cell are
     kept as bits, so a column takes a few word operations (Hyyrö, "A bit-vector algorithm for
-    computing Levenshtein and Damerau edit distances", 2003).
+    computing Levenshtein and Damerau edit distances", 2003). Narrow bands are tried first, so that
+    long lines with few differences stay cheap.
     """
     if len(a) < len(b):
         a, b = b, a
-    distance = len(a) - len(b)
-    if distance > max_edits:
+    if len(a) - len(b) > max_edits:
         return False
     for _ in ("prefix", "suffix"):
         unequal = a[: len(b)] != b
@@ -100,15 +135,36 @@ def within_edits(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
             return True
         shared = unequal.argmax()
         a, b = a[shared:][::-1], b[shared:][::-1]
+    if len(a) <= max_edits:
+        return True
+
+    tried = max(len(a) - len(b), _FIRST_BAND_EDITS)
+    while 2 * tried < max_edits:
+        if _within_band(a, b, tried):
+            return True
+        tried *= 4
+    return _within_band(a, b, max_edits)
 
+
+def _band_columns(a: np.ndarray, b: np.ndarray, max_edits: int) -> Iterator[int]:
+    """For each character of `b`, as bits, which characters of `a` in the band equal it."""
     width = 2 * max_edits + 1
     padded = np.full(len(a) + width, -1)
     padded[max_edits : max_edits + len(a)] = a
-    columns = sum((padded[bit : bit + len(b)] == b).astype(np.int64) << bit for bit in range(width))
+    windows, n_bytes = sliding_window_view(padded, width)[: len(b)], -(-width // 8)
+    for start in range(0, len(b), _COLUMNS_AT_ONCE):
+        part = slice(start, start + _COLUMNS_AT_ONCE)
+        bits = np.packbits(windows[part] == b[part, None], axis=1, bitorder="little").tobytes()
+        for at in range(0, len(bits), n_bytes):
+            yield int.from_bytes(bits[at : at + n_bytes], "little")
+
+
+def _within_band(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
+    width, distance = 2 * max_edits + 1, len(a) - len(b)
     band, last_diagonal = (1 << width) - 1, 1 << (max_edits + distance)
     falls = (1 << max_edits) - 1
     rises = band ^ falls
-    for equal in columns.tolist():
+    for equal in _band_columns(a, b, max_edits):
         level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
         distance += not level & last_diagonal
         if distance > max_edits:

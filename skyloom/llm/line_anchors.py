@@ -1,0 +1,188 @@
+"""Candidates among long lines, for which the number of edits allowed grows with the length.
+
+A line is cut into one segment more than it may have edits, so a near line holds one of them whole.
+Probing for each segment at each shift would take keys by the cube of the edits. Instead, every
+stretch as wide as a segment picks most of itself as its *anchor*, by its content alone. Equal
+stretches pick equal anchors, so no pair is lost; neighbouring ones mostly pick the same, so a line
+has about one key per four characters (Groot Koerkamp and Pibiri, "The mod-minimizer", 2024).
+"""
+
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from skyloom.llm.arrays import mix, offsets_of, owners, portions, ranges, run_offsets
+from skyloom.llm.edit_distance import EditLimit
+from skyloom.llm.steps import in_portions, stored
+from skyloom.llm.words import code_points
+from skyloom.runtime import union_all
+
+# The members of a larger bucket are passed on as a crowd, instead of being listed in pairs.
+_MAX_PAIRED = 64
+# The keys take several times the room of the text, so the length classes are shuffled in turns.
+_MAX_TURNS = 8
+_TURN_CHARS = 1 << 25
+_PAIRS_AT_ONCE = 1 << 18
+_CHARS_AT_ONCE = 1 << 16
+_BASE = np.uint64(0x100000001B3)
+_KEY = ["bucket", "id", "size", "place", "indexed"]
+_CANDIDATE = "bucket long, id long, indexed boolean, partner long"
+
+
+def anchor_candidates(texts: DataFrame, limit: EditLimit) -> DataFrame:
+    """For lines with `id`, `text` and `size`: rows of `id` and a `partner` or a crowded `bucket`.
+
+    Any two lines within the `limit` are partners, or share a bucket in which the shorter one is
+    `indexed`. Rows may repeat.
+    """
+    (n_chars,) = texts.selectExpr("sum(size)").first()
+    n_turns = min((n_chars or 0) // _TURN_CHARS + 1, _MAX_TURNS)
+    return union_all([stored(_one_turn(texts, limit, turn, n_turns)) for turn in range(n_turns)])
+
+
+def _one_turn(texts: DataFrame, limit: EditLimit, turn: int, n_turns: int) -> DataFrame:
+    def class_number(length: str) -> str:
+        low_bits = f"greatest(length(bin({length})) - 3, 0)"
+        return f"4 * {low_bits} + shiftright({length}, {low_bits})"
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, stop in in_portions(batch["text"]):
+                part = batch[start:stop]
+                ids, lines = part["id"].to_numpy(), part["text"].to_pylist()
+                yield anchor_keys(ids, lines, limit, turn, n_turns)
+
+    longest = f"size + {limit.for_shorter_sql('size')}"
+    classes = f"sequence({class_number('size')}, {class_number(longest)})"
+    return (
+        texts.where(f"exists({classes}, number -> number % {n_turns} = {turn})")
+        .mapInArrow(keys, "bucket long, id long, size int, place int, indexed boolean")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(lambda rows: _candidates(rows, limit), _CANDIDATE)
+    )
+
+
+def anchor_keys(
+    ids: np.ndarray, lines: list[str], limit: EditLimit, turn: int = 0, n_turns: int = 1
+) -> pa.RecordBatch:
+    """Keys by which a line is `indexed` in a bucket of every near line that is no shorter."""
+    sizes = np.array([len(line) for line in lines])
+    by_class = defaultdict(list)
+    for row, (size, reach) in enumerate(zip(sizes.tolist(), limit.for_shorter(sizes).tolist())):
+        length = size
+        while length <= size + reach:
+            number, lengths = _length_class(length)
+            if number % n_turns == turn:
+                by_class[lengths].append(row)
+            length = lengths.stop
+    return pa.concat_batches(
+        _class_keys(ids[rows[a:b]], [lines[row] for row in rows[a:b]], lengths, limit)
+        for lengths, rows in by_class.items()
+        for a, b in portions(sizes[rows], _CHARS_AT_ONCE)
+    )
+
+
+def _length_class(length: int) -> tuple[int, range]:
+    """The number and the lengths of the class; there are four classes to a doubling."""
+    low_bits = max(length.bit_length() - 3, 0)
+    high = length >> low_bits
+    return 4 * low_bits + high, range(high << low_bits, (high + 1) << low_bits)
+
+
+@cache
+def _segment_width(lengths: range, limit: EditLimit) -> int:
+    """The width at which every line near to one of these `lengths` has enough segments."""
+    sizes = np.arange(lengths.start - limit.for_longer(lengths.start), lengths.stop)
+    return max(int((sizes // (limit.for_shorter(sizes) + 1)).min()), 1)
+
+
+def _class_keys(
+    ids: np.ndarray, lines: list[str], lengths: range, limit: EditLimit
+) -> pa.RecordBatch:
+    """The keys for the pairs whose longer line has one of the `lengths`."""
+    sizes = np.array([len(line) for line in lines], np.int32)
+    offsets, width = offsets_of(sizes), _segment_width(lengths, limit)
+    anchors, digests = _anchors(code_points("".join(lines)), width)
+    zone_size = 4 * limit.for_longer(lengths.stop) + 1
+
+    probes = anchors[ranges(offsets[:-1], np.where(sizes >= lengths.start, sizes - width + 1, 0))]
+    probing = np.zeros(len(digests), bool)
+    probing[probes] = True
+
+    # A segment is indexed in each zone of the longer line to which edits can have moved it.
+    n_segments = limit.for_shorter(sizes) + 1
+    row = owners(n_segments)
+    segments = anchors[offsets[row] + width * ranges(np.zeros_like(n_segments), n_segments)]
+    place, reach = segments - offsets[row], n_segments[row] - 1
+    first_zone = np.maximum(place - reach // 2, 0) // zone_size
+    n_zones = (place + reach) // zone_size - first_zone + 1
+    probing[segments] = False
+
+    starts = np.concatenate([np.repeat(segments, n_zones), np.flatnonzero(probing)])
+    indexed, row = np.arange(len(starts)) < n_zones.sum(), owners(sizes)[starts]
+    place = starts - offsets[row]
+    zones = place // zone_size
+    zones[indexed] = ranges(first_zone, n_zones)
+    buckets = mix(mix(digests[starts], np.uint64(lengths.start)), zones.astype(np.uint64))
+    columns = [buckets.view(np.int64), ids[row], sizes[row], place.astype(np.int32), indexed]
+    return pa.record_batch(columns, _KEY)
+
+
+def _anchors(points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each place: where the anchor of the stretch from there starts, and an anchor's digest."""
+    n_choices = min(max(width // 3 - 1, 1), 64)
+    anchor_size = width - n_choices + 1
+    seed_size = max(anchor_size - 2 * n_choices, 1)
+    points, digests = points.astype(np.uint64), np.zeros(len(points) + 1, np.uint64)
+    for size in range(1, anchor_size + 1):
+        digests = digests[:-1] * _BASE + points[size - 1 :]
+        if size == seed_size:
+            seeds = (mix(digests, np.uint64(0)) >> np.uint64(40)).astype(np.uint32) << 8
+    n_stretches = len(points) - width + 1
+    lowest = seeds[:n_stretches].copy()
+    for shift in range(1, width - seed_size + 1):
+        np.minimum(lowest, seeds[shift : shift + n_stretches] | shift, out=lowest)
+    return np.arange(n_stretches) + (lowest & 0xFF) % n_choices, digests
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], limit: EditLimit) -> Iterator[pa.RecordBatch]:
+    """Go through keys in order of their buckets, without ever holding a whole crowd."""
+    held, crowd = [], []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        buckets = rows["bucket"].to_numpy()
+        offsets = run_offsets(buckets)
+        sizes = np.diff(offsets)
+        crowded = np.repeat(sizes > _MAX_PAIRED, sizes) | np.isin(buckets, crowd)
+        if crowded.any():
+            members = rows.select(["bucket", "id", "indexed"]).filter(crowded)
+            yield members.append_column("partner", pa.nulls(len(members), pa.int64()))
+        last = offsets[-2]
+        held, crowd = ([], buckets[-1:]) if crowded[-1] else ([rows[last:]], [])
+        yield from _pairs(rows[:last].filter(~crowded[:last]), limit)
+    for rows in held:
+        yield from _pairs(rows, limit)
+
+
+def _pairs(rows: pa.RecordBatch, limit: EditLimit) -> Iterator[pa.RecordBatch]:
+    """The pairs in whole buckets whose lengths before and after the anchor are close enough."""
+    buckets, ids, sizes, places, indexed = (np.asarray(rows[name]) for name in _KEY)
+    offsets = run_offsets(buckets)
+    counts = np.diff(offsets)
+    starts, counts = np.repeat(offsets[:-1], counts), np.repeat(counts, counts)
+    seekers = np.flatnonzero(indexed & (counts > 1))
+    for first, last in portions(counts[seekers], _PAIRS_AT_ONCE):
+        part = seekers[first:last]
+        a, b = np.repeat(part, counts[part]), ranges(starts[part], counts[part])
+        surplus, shift = sizes[b] - sizes[a], places[b] - places[a]
+        close = np.abs(shift) + np.abs(surplus - shift) <= limit.for_longer(sizes[b])
+        close &= (surplus > 0) | (surplus == 0) & (ids[a] < ids[b])
+        a, b = a[close], b[close]
+        if a.size:
+            pairs = {"id": ids[a], "indexed": indexed[a], "partner": ids[b]}
+            yield pa.record_batch({"bucket": pa.nulls(a.size, pa.int64())} | pairs)

@@ -1,30 +1,37 @@
-"""Remove lines that repeat anywhere in a corpus, exactly or within a few edits.
+"""Remove lines that repeat anywhere in a corpus, exactly or but for a small share of edits.
 
 Equal lines are merged by fingerprint first. The distinct ones are joined on the keys of their
-segments, and only lines that share a key have their text fetched and compared. Where many lines
-share a segment without being near, they are cut into segments anew.
+segments, or on the segments' anchors if they are long, and only lines that share a key are
+compared. Where many lines share a segment without being near, they are cut into segments anew.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from skyloom.functions.sql import named
+from skyloom.llm.arrays import portions
 from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, Loader, link_within_buckets, loader
-from skyloom.llm.edit_distance import edit_matcher, segment_keys
+from skyloom.llm.edit_distance import EditLimit, edit_matcher, segment_keys
+from skyloom.llm.line_anchors import anchor_candidates
 from skyloom.llm.line_families import recut_entries
 from skyloom.llm.steps import carried, derive, let, stored, text_and_rest, with_rest
 from skyloom.operators.graph import connected_components
-from skyloom.operators.joins import lookup
+from skyloom.operators.joins import lookup, matched
+from skyloom.runtime import parallelism, union_all
 
 MAX_EDITS = 2
+EDIT_PERCENT = 5
 MIN_NEAR_CHARS = 20
 
 # Each cut uses up a share of what varies in a family. What is still crowded then is compared whole.
 _MAX_RECUTS = 4
+_BYTES_AT_ONCE = 1 << 18
 _LINES = r"split(text, '\n')"
 
 
@@ -33,52 +40,48 @@ def line_classes(
     max_edits: int = MAX_EDITS,
     min_near_chars: int = MIN_NEAR_CHARS,
     block_weight: int = BLOCK_WEIGHT,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Every line that has a duplicate: `doc_id`, `line_no` from 0, `first` and `is_copy`.
 
     Lines are in one class if they are equal, or if a chain of lines leads from one to the other
-    in steps of at most `max_edits` edits. Lines of under `min_near_chars` characters only match
-    exactly, as a few edits make anything of them. `first` is the lowest (`doc_id`, `line_no`) of
-    the class, and `is_copy` says that an earlier line is exactly equal.
+    in steps of at most `max_edits` edits, or `edit_percent` of the longer line's length if that is
+    more. Lines of under `min_near_chars` characters only match exactly, as a few edits make
+    anything of them. `first` is the lowest (`doc_id`, `line_no`) of the class, and `is_copy` says
+    that an earlier line is exactly equal.
 
     Lines end at LF. Blank lines, null texts and rows without `doc_id` take no part. Repeated rows
     are one document and are no duplicates of each other. Different texts need different ids.
     """
     if not 0 <= max_edits <= 30 or min_near_chars < 2 * (max_edits + 1):
         raise ValueError("max_edits must be 0 to 30, and leave segments of two characters or more")
+    if not 0 <= edit_percent <= 20:
+        raise ValueError("edit_percent must be 0 to 20")
+    limit = EditLimit(max_edits, edit_percent)
 
-    def describe(texts: pa.Array) -> list[pa.Array]:
-        lines = texts.to_pylist()
-        fingerprints = pa.array([xxh3_128_digest(line.encode()) for line in lines], pa.binary())
-        return [fingerprints, segment_keys(lines, max_edits, min_near_chars)]
+    def fingerprints(texts: pa.Array) -> list[pa.Array]:
+        lines = texts.cast(pa.binary()).to_pylist()
+        return [pa.array([xxh3_128_digest(line) for line in lines], pa.binary())]
 
     lines = (
         docs.where("doc_id is not null")
         .selectExpr("doc_id", f"posexplode({_LINES}) as (line_no, line)")
         .where(r"line rlike '\\S'")
         .selectExpr("struct(doc_id, line_no) as place", "line as text")
-        .selectExpr("*", f"{TEXT_WEIGHT} as weight")
+        .selectExpr("*", "length(text) as size")
     )
-    added = "fingerprint binary, keys array<long>"
-    lines = stored(derive(lines, "text", describe, added, keep=["place", "weight"]))
+    lines = stored(derive(lines, "text", fingerprints, "fingerprint binary", ["place", "size"]))
     distinct = stored(
         lines.groupBy("fingerprint")
-        .agg(
-            *named(
-                original="min(place)",
-                repeats="min(place) != max(place)",
-                weight="first(weight)",
-                keys="first(keys)",
-            )
-        )
+        .agg(*named(original="min(place)", repeats="min(place) != max(place)", size="max(size)"))
         .withColumn("id", F.monotonically_increasing_id())
     )
-    entries = distinct.selectExpr("id", "weight", "posexplode(keys) as (key_no, bucket)")
-    links = _near_links(
-        entries.selectExpr("bucket", "id", "weight", f"key_no <= {max_edits} as indexed"),
-        lambda wanted: _fetch_lines(docs, distinct.join(wanted, "id", "left_semi")),
-        max_edits,
-        block_weight,
+    texts = _fetch_lines(docs, distinct.where(f"size >= {min_near_chars}"))
+    texts = stored(texts.selectExpr("*", "length(text) as size", f"{TEXT_WEIGHT} as weight"))
+    short = texts.where(f"{limit.for_longer_sql('size')} = {max_edits}")
+    long = texts.where(f"{limit.for_shorter_sql('size')} > {max_edits}")
+    links = _short_links(short, limit, min_near_chars, block_weight).unionByName(
+        _long_links(long, limit, block_weight)
     )
     near = connected_components(links).toDF("id", "component")
     duplicated = stored(
@@ -94,7 +97,10 @@ def line_classes(
 
 
 def remove_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_near_chars: int = MIN_NEAR_CHARS,
+    edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
     """Keep only the first line of each of the `line_classes` in `text`.
 
@@ -104,7 +110,7 @@ def remove_duplicate_lines(
     No rows give no rows.
     """
     removals = (
-        line_classes(docs, max_edits, min_near_chars)
+        line_classes(docs, max_edits, min_near_chars, edit_percent=edit_percent)
         .where("struct(doc_id, line_no) != first")
         .groupBy("doc_id")
         .agg(
@@ -129,14 +135,98 @@ def remove_duplicate_lines(
     ).select(*with_rest(carried(docs, list(counts))), *counts)
 
 
+def _short_links(
+    texts: DataFrame, limit: EditLimit, min_near_chars: int, block_weight: int
+) -> DataFrame:
+    """Links between the lines that are allowed only the fixed number of edits."""
+
+    def keys(lines: pa.Array) -> list[pa.Array]:
+        return [segment_keys(lines.to_pylist(), limit.edits, min_near_chars)]
+
+    entries = (
+        stored(derive(texts, "text", keys, "keys array<long>", ["id", "weight"]))
+        .selectExpr("id", "weight", "posexplode(keys) as (key_no, bucket)")
+        .selectExpr("bucket", "id", "weight", f"key_no <= {limit.edits} as indexed")
+    )
+    return _near_links(entries, loader(texts.select("id", "text")), limit, block_weight)
+
+
+def _long_links(texts: DataFrame, limit: EditLimit, block_weight: int) -> DataFrame:
+    """Links between the lines that are allowed more edits for their length.
+
+    Near lines share most of their many buckets, so pairs are listed first and compared once.
+    Crowds with the same lowest member are merged and paired with that member only, and searched
+    further if that leaves them divided.
+    """
+    contents = texts.select("id", "text")
+    found = anchor_candidates(texts.select("id", "text", "size"), limit)
+    crowds = found.where("bucket is not null").drop("partner")
+    pivots = crowds.groupBy("bucket").agg(*named(partner="min(id)", found="max(indexed)"))
+    crowds = stored(
+        lookup(crowds, pivots.where("found"), ["bucket"], "inner")
+        .groupBy(*named(bucket="partner"), "id")
+        .agg(*named(indexed="max(indexed)"))
+    )
+    pairs = stored(
+        found.where("bucket is null")
+        .unionByName(crowds.selectExpr("*", "bucket as partner"))
+        .selectExpr("least(id, partner) as a", "greatest(id, partner) as b")
+        .where("a != b")
+        .distinct()
+    )
+    links = stored(_near_pairs(pairs, contents, limit))
+    if crowds.isEmpty():
+        return links
+
+    near = connected_components(links).toDF("id", "component")
+    divided = (
+        lookup(crowds, near, ["id"])
+        .groupBy("bucket")
+        .agg(*named(divided="min(coalesce(component, id)) < max(coalesce(component, id))"))
+        .where("divided")
+    )
+    entries = stored(matched(crowds, divided, ["bucket"]).join(texts.select("id", "weight"), "id"))
+    return links.unionByName(_near_links(entries, loader(contents), limit, block_weight))
+
+
+def _near_pairs(pairs: DataFrame, contents: DataFrame, limit: EditLimit) -> DataFrame:
+    """Those of the `pairs` of ids `a` and `b` whose texts are within the `limit`."""
+
+    def compare(both: pa.Array) -> list[pa.Array]:
+        lines, verdicts = both.flatten(), []
+        sizes = pc.binary_length(lines).to_numpy().reshape(-1, 2).sum(1)
+        for start, stop in portions(sizes, _BYTES_AT_ONCE):
+            matches = edit_matcher(pa.record_batch({"text": lines[2 * start : 2 * stop]}), limit)
+            firsts = 2 * np.arange(stop - start)
+            verdicts.append(matches(firsts, firsts + 1))
+        return [pa.array(np.concatenate(verdicts))]
+
+    wanted = stored(loader(contents)(pairs.selectExpr("explode(array(a, b)) as id").distinct()))
+    for side in ("b", "a"):
+        pairs = lookup(pairs, wanted.toDF(side, f"text_{side}"), [side], "inner")
+    pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
+    pairs = pairs.selectExpr("a", "b", "array(text_a, text_b) as texts")
+    return derive(pairs, "texts", compare, "near boolean", ["a", "b"]).where("near").drop("near")
+
+
 def _near_links(
-    entries: DataFrame, load: Loader, max_edits: int, block_weight: int, recuts: int = _MAX_RECUTS
+    entries: DataFrame, load: Loader, limit: EditLimit, block_weight: int, recuts: int = _MAX_RECUTS
 ) -> DataFrame:
     def recut(members: DataFrame, texts: DataFrame) -> DataFrame:
-        finer = recut_entries(members.join(texts, "id"), max_edits)
-        return _near_links(finer, loader(texts), max_edits, block_weight, recuts - 1)
-
-    matcher = partial(edit_matcher, max_edits=max_edits)
+        # A new cut takes probes by the cube of the edits; a smaller family is cheaper to compare.
+        members = members.join(texts, "id")
+        pays = f"pow({limit.for_longer_sql('max(length(text))')}, 3) <= count(*)"
+        families = stored(members.groupBy("bucket").agg(*named(pays=pays)))
+        links = []
+        if not (large := families.where("pays")).isEmpty():
+            finer = recut_entries(matched(members, large, ["bucket"]), *limit)
+            links.append(_near_links(finer, loader(texts), limit, block_weight, recuts - 1))
+        if not (small := families.where("not pays")).isEmpty():
+            whole = matched(members, small, ["bucket"]).select(*entries.columns)
+            links.append(_near_links(whole, loader(texts), limit, block_weight, 0))
+        return union_all(links)
+
+    matcher = partial(edit_matcher, limit=limit)
     return link_within_buckets(entries, load, matcher, block_weight, recut if recuts else None)
 
 

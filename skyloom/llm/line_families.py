@@ -9,9 +9,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from skyloom.functions.sql import named, struct
+from skyloom.functions.sql import named
 from skyloom.llm.buckets import BLOCK_WEIGHT
-from skyloom.llm.edit_distance import segment_shifts
+from skyloom.llm.edit_distance import EditLimit
 from skyloom.llm.steps import derive, stored
 from skyloom.llm.words import code_points
 from skyloom.operators.joins import lookup
@@ -19,29 +19,45 @@ from skyloom.operators.joins import lookup
 _SAMPLE_LINES = 32
 # What a place counts for where all lines agree; it spreads the cuts evenly if nothing else does.
 _LEAST_ENTROPY = 1e-9
+# With these many edits, too little varies in one segment. One more cut leaves two whole, and both
+# make the key. With still more edits, that would take too many probes.
+_PAIRED_EDITS = (3, 4, 5)
 
 
-def recut_entries(members: DataFrame, max_edits: int) -> DataFrame:
+def recut_entries(members: DataFrame, max_edits: int, edit_percent: int = 0) -> DataFrame:
     """Entries of smaller buckets, for entries that also have `text` and `settled`.
 
     An indexed line still shares a bucket with every near line of its old one that is no shorter.
     """
-    probes = ", ".join(
-        struct(surplus=str(surplus), shifts=_shift_list(surplus, max_edits))
-        for surplus in range(max_edits + 1)
+    limit = EditLimit(max_edits, edit_percent)
+    probing = (
+        members.selectExpr("*", f"{limit.for_longer_sql('length(text)')} as edits")
+        .selectExpr("*", "explode(sequence(0, edits)) as surplus")
+        .selectExpr("*", "length(text) - surplus as length")
     )
-    probing = members.selectExpr("*", f"inline(array({probes}))").selectExpr(
-        "*", "length(text) - surplus as length"
+    # These are the `segment_shifts`. Where a line has more segments, the first ones are enough.
+    lowest = "greatest(-segment, surplus - edits + segment)"
+    highest = "least(segment, surplus + edits - segment)"
+    paired = f"{limit.for_shorter_sql('length')} in {_PAIRED_EDITS}"
+    seconds = f"if({paired}, sequence(segment + 1, edits + 1), array(segment))"
+    between, after = "greatest(second - segment - 1, 0)", "(edits + 1 - second)"
+    second_shifts = (
+        f"sequence(greatest(shift - {between}, surplus - {after}),"
+        f" least(shift + {between}, surplus + {after}))"
     )
-    piece = "substring(text, 1 + cuts[segment] + shift, cuts[segment + 1] - cuts[segment])"
+    piece = "substring(text, 1 + cuts[{0}] + {1}, cuts[{0} + 1] - cuts[{0}])"
+    pieces = f"{piece.format('segment', 'shift')}, {piece.format('second', 'second_shift')}"
     return stored(
-        lookup(probing, _cuts(members, max_edits + 1), ["bucket", "length"], "inner")
-        .selectExpr("*", "inline(shifts)")
+        lookup(probing, _cuts(members, limit), ["bucket", "length"], "inner")
+        .selectExpr("*", "explode(sequence(0, edits)) as segment")
+        .selectExpr("*", f"explode(sequence({lowest}, {highest})) as shift")
+        .selectExpr("*", f"explode({seconds}) as second")
+        .selectExpr("*", f"explode({second_shifts}) as second_shift")
         .selectExpr(
-            f"xxhash64(bucket, length, segment, {piece}) as bucket",
+            f"xxhash64(bucket, length, segment, second, {pieces}) as bucket",
             "id",
             "weight",
-            "indexed and surplus = 0 and shift = 0 as indexed",
+            "indexed and surplus = 0 and shift = 0 and second_shift = 0 as indexed",
         )
     )
 
@@ -57,11 +73,15 @@ def balanced_cuts(lines: list[str], n_segments: int) -> list[int]:
     return [0, *cuts.tolist(), length]
 
 
-def _cuts(members: DataFrame, n_segments: int) -> DataFrame:
+def _cuts(members: DataFrame, limit: EditLimit) -> DataFrame:
     """The `cuts` for each `bucket` and indexed `length`, from a few lines, preferably open ones."""
 
+    def n_segments(length: int) -> int:
+        edits = int(limit.for_shorter(length))
+        return edits + 1 + (edits in _PAIRED_EDITS)
+
     def cut(samples: pa.Array) -> list[pa.Array]:
-        cuts = [balanced_cuts(lines.as_py(), n_segments) for lines in samples]
+        cuts = [balanced_cuts(lines, n_segments(len(lines[0]))) for lines in samples.to_pylist()]
         return [pa.array(cuts, pa.list_(pa.int32()))]
 
     slot = f"pmod(xxhash64(id), least({_SAMPLE_LINES}, 2 + {BLOCK_WEIGHT} div weight))"
@@ -73,8 +93,3 @@ def _cuts(members: DataFrame, n_segments: int) -> DataFrame:
         .agg(*named(sample="collect_list(text)"))
     )
     return stored(derive(samples, "sample", cut, "cuts array<int>", ["bucket", "length"]))
-
-
-def _shift_list(surplus: int, max_edits: int) -> str:
-    shifts = segment_shifts(surplus, max_edits)
-    return f"array({', '.join(struct(segment=str(i), shift=str(by)) for i, by in shifts)})"

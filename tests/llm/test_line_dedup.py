@@ -5,11 +5,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from skyloom.llm.edit_distance import segment_keys, within_edits
+from skyloom.llm import line_anchors
+from skyloom.llm.edit_distance import EditLimit, segment_keys, within_edits
+from skyloom.llm.line_anchors import anchor_keys
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
 from skyloom.llm.words import code_points
 from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -63,6 +65,73 @@ def test_classes_equal_those_of_all_pairs(spark):
     )
 
 
+def test_a_long_line_with_one_replaced_word_goes(spark):
+    draw = random.Random(7)
+    start, end = prose(draw, 30), prose(draw, 40)
+    docs = documents(spark, [(1, f"{start} anan {end}"), (2, f"{start} it {end}\nown")])
+    assert_same_rows(
+        remove_duplicate_lines(docs).select("doc_id", "text", "n_near_lines"),
+        [(1, f"{start} anan {end}", 0), (2, "own", 1)],
+    )
+
+
+def test_wide_bands_agree_with_the_full_table():
+    draw = random.Random(8)
+    for _ in range(60):
+        a = prose(draw, 100)
+        b = edited(draw, a, draw.randint(10, 300))
+        pair, distance = (code_points(a), code_points(b)), levenshtein(a, b)
+        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
+@pytest.mark.parametrize("percent", [1, 5, 20])
+def test_evenly_spread_edits_leave_an_anchor(percent):
+    draw, limit = random.Random(percent), EditLimit(2, percent)
+    for _ in range(600):
+        other = line = prose(draw, 200)[: draw.randint(60, 900)]
+        n_edits = int(limit.for_longer(len(line)))
+        # The line is deliberately damaged for the test, as often as is allowed.
+        marks = draw.choice([[""], ["?"], ["", "?"]])
+        for number in range(n_edits, 0, -1):
+            at = number * (len(line) // (n_edits + 1)) - draw.randint(1, 3)
+            other = other[:at] + draw.choice(marks) + other[at + 1 :]
+        keys = anchor_keys(np.arange(2), [other, line], limit).to_pylist()
+        segments = {key["bucket"] for key in keys if key["id"] == 0 and key["indexed"]}
+        assert segments & {key["bucket"] for key in keys if key["id"] == 1}
+
+
+def test_shuffling_in_turns_loses_no_candidate(spark, monkeypatch):
+    monkeypatch.setattr(line_anchors, "_TURN_CHARS", 30_000)
+    draw, rows = random.Random(10), []
+    for size in range(60, 280):
+        line = prose(draw, 80)[:size]
+        rows += [(-size, line[size // 20 :], size - size // 20), (size, line, size)]
+    texts = frame(spark, "id long, text string, size int", rows)
+    found = line_anchors.anchor_candidates(texts, EditLimit(2, 5))
+    assert found.where("partner = -id").select("id").distinct().count() == len(rows) // 2
+
+
+def test_classes_of_long_lines_equal_those_of_all_pairs(spark):
+    draw = random.Random(9)
+    bases = [prose(draw, 80)[:size] for size in (57, 60, 63, 79, 127, 160, 318)]
+    lines = [edited(draw, base, draw.randint(0, len(base) // 9)) for base in bases * 12]
+    crowd = prose(draw, 30)[:104]
+    lines += [crowd[:80] + edited(draw, crowd[80:], draw.randint(2, 12)) for _ in range(80)]
+
+    def match(a: str, b: str) -> bool:
+        allowed = max(2, max(len(a), len(b)) // 20)
+        return abs(len(a) - len(b)) <= allowed and levenshtein(a, b) <= allowed
+
+    links = [(i, j) for (i, a), (j, b) in combinations(enumerate(lines), 2) if match(a, b)]
+    firsts = lowest_linked(range(len(lines)), links)
+    sizes = Counter(firsts.values())
+    classes = line_classes(documents(spark, enumerate(lines)), block_weight=8)
+    assert_same_rows(
+        classes.selectExpr("doc_id", "first.doc_id as first_doc"),
+        [(number, first) for number, first in firsts.items() if sizes[first] > 1],
+    )
+
+
 def test_later_lines_go_and_odd_rows_stay(spark):
     menu, long = "Home | Products | About us | Contact", prose(random.Random(6), 300_000)
     nearly_long = f"{long[:5]}?{long[6:-9]}{long[-8:]}"
