@@ -2,14 +2,16 @@
 
 Items are indexed in entries of up to 32 words. Every document is cut into passages of 64 words
 that overlap by half, so any copied entry lies whole in one of them, and every passage is a query.
-What it retrieves is verified by the n-grams that the text around it shares with the item's
-question and answer. The index travels to the documents, which are not shuffled.
+A copied part of an entry may score low, so a passage also retrieves the items whose n-grams it has.
+What it retrieves is verified by the n-grams that the text around it shares with the item. The index
+travels to the documents, which are not shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -19,9 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named
-from skyloom.llm.arrays import lists, owners, ranges, sorted_distinct
+from skyloom.llm.arrays import lists, mix, offsets_of, owners, ranges, run_offsets, sorted_distinct
 from skyloom.llm.steps import carried, derive, packed, stored, with_rest
-from skyloom.llm.wand import Index, build_index, search
+from skyloom.llm.wand import Index, best_score, build_index, search
 from skyloom.llm.words import Words, character_classes, class_words
 
 ENTRY_WORDS = 32
@@ -39,18 +41,35 @@ class LeakRules:
     overlap of a question or answer is the share of its words that lie in a run of `ngram_words`
     words (all, if it has fewer) that the text has too. An item has leaked if its parts with
     `min_overlap` or more together have `min_words` such words, which rules out chance.
+
+    Whatever the score and overlaps, it has also leaked if the text has `min_run_words` of its words
+    in a row, `min_copied_words` of them in runs of `ngram_words`, or the whole item. Only an item
+    of under `ngram_words` words is too short for that, as any text may have it by chance.
     """
 
     min_score: float = 0.5
     ngram_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 10
+    min_run_words: int = 13
+    min_copied_words: int = 15
 
     def __post_init__(self) -> None:
+        if min(self.min_run_words, self.min_copied_words) < self.ngram_words:
+            raise ValueError("min_run_words and min_copied_words must be ngram_words or more")
         if not 0 < self.min_score <= 1 or min(self.ngram_words, self.min_words) < 1:
             raise ValueError("min_score must be above 0 and at most 1, and word counts positive")
 
 
+@dataclass(frozen=True)
+class _Ngrams:
+    """N-gram `i` of the sorted `digests` occurs in `items[offsets[i]:offsets[i + 1]]`."""
+
+    digests: np.ndarray
+    offsets: np.ndarray
+    items: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Benchmark:
     """In `words`, item `i` has its question at place `2 * i` and its answer after it."""
@@ -59,6 +78,7 @@ class _Benchmark:
     words: Words
     entry_items: np.ndarray
     index: Index
+    ngrams: _Ngrams
     classes: np.ndarray
 
 
@@ -122,7 +142,7 @@ def _with_leaks(
     leaks = f"array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
 
     def search_part(rows: DataFrame, part: DataFrame, passed_on: list[str]) -> DataFrame:
-        find = partial(_search_texts, _index_items(part.toArrow(), classes), rules)
+        find = partial(_search_texts, _index_items(part.toArrow(), classes, rules), rules)
         searched = derive(rows, "text", find, f"found {leaks}", [*passed_on, "leaks"])
         return searched.selectExpr(*passed_on, "leaks || found as leaks")
 
@@ -148,7 +168,7 @@ def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     return [items.where(f"{part} = {number}").orderBy(*items.columns) for number in range(n_parts)]
 
 
-def _index_items(items: pa.Table, classes: np.ndarray) -> _Benchmark:
+def _index_items(items: pa.Table, classes: np.ndarray, rules: LeakRules) -> _Benchmark:
     parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     texts = pa.array([text for pair in parts for text in pair], pa.string())
     words = class_words(pc.utf8_lower(texts), classes)
@@ -158,7 +178,23 @@ def _index_items(items: pa.Table, classes: np.ndarray) -> _Benchmark:
     # An item's entries are of equal size, to within one word.
     sizes = (n_words[item] + ranges(np.zeros_like(n_entries), n_entries)) // n_entries[item]
     index = build_index(words.codes, sizes, len(words.vocabulary))
-    return _Benchmark(items["item_id"].combine_chunks(), words, item, index, classes)
+    ngrams = _index_ngrams(words.codes, n_words, rules.ngram_words)
+    return _Benchmark(items["item_id"].combine_chunks(), words, item, index, ngrams, classes)
+
+
+def _index_ngrams(terms: np.ndarray, n_words: np.ndarray, size: int) -> _Ngrams:
+    n_ngrams = np.maximum(n_words - size + 1, 0)
+    digests = _ngram_digests(terms, size)[ranges(offsets_of(n_words)[:-1], n_ngrams)]
+    order = np.argsort(digests)
+    offsets = run_offsets(digests[order])
+    return _Ngrams(digests[order[offsets[:-1]]], offsets, owners(n_ngrams)[order])
+
+
+def _ngram_digests(terms: np.ndarray, size: int) -> np.ndarray:
+    terms, digests = terms.astype(np.uint64), np.ones(max(len(terms) - size + 1, 0), np.uint64)
+    for shift in range(size):
+        digests = mix(digests, terms[shift : shift + len(digests)])
+    return digests
 
 
 def _search_texts(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> list[pa.Array]:
@@ -183,20 +219,69 @@ def _leaks(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> Iterator
     pairs = sorted_distinct((owners(sizes) << 32 | asked)[np.flatnonzero(asked >= 0)])
     hits = search(benchmark.index, pairs >> 32, pairs & 0xFFFFFFFF, rules.min_score)
 
-    retrieved = defaultdict(list)
+    retrieved, scores = defaultdict(set), defaultdict(float)
     for passage, entry, score in zip(*hits):
-        retrieved[rows[passage], benchmark.entry_items[entry]].append((score, starts[passage]))
+        key = rows[passage], benchmark.entry_items[entry]
+        retrieved[key].add(passage)
+        scores[key] = max(scores[key], score)
+    for passage, item in _sharing_ngrams(benchmark, rules, terms, rows, starts):
+        retrieved[rows[passage], item].add(passage)
+
+    def low_score(passage: int, item: int) -> float:
+        query = np.unique(terms[starts[passage] : starts[passage] + sizes[passage]])
+        entries = np.searchsorted(benchmark.entry_items, [item, item + 1])
+        return best_score(benchmark.index, query[query >= 0], *entries)
+
     for (row, item), passages in retrieved.items():
         first, middle, last = benchmark.words.offsets[2 * item : 2 * item + 3]
         margins = [first - last, last - first + 2 * ENTRY_WORDS]
-        around = np.add.outer([start for _, start in passages], margins)
+        around = np.add.outer(starts[list(passages)], margins)
         stretches = [terms[a:b].tolist() for a, b in around.clip(*words.offsets[row : row + 2])]
-        parts = benchmark.words.codes[first:middle], benchmark.words.codes[middle:last]
-        copied = [_copied_words(part.tolist(), stretches, rules.ngram_words) for part in parts]
-        overlaps = [n_words / max(len(part), 1) for n_words, part in zip(copied, parts)]
-        evidence = sum(n for n, overlap in zip(copied, overlaps) if overlap >= rules.min_overlap)
-        if evidence >= rules.min_words:
-            yield row, item, max(passages)[0], *overlaps
+        question, answer = benchmark.words.codes[first:middle], benchmark.words.codes[middle:last]
+        leaked, overlaps = _verify(question.tolist(), answer.tolist(), stretches, rules)
+        if leaked:
+            score = scores[row, item] or max(low_score(passage, item) for passage in passages)
+            yield row, item, score, *overlaps
+
+
+def _sharing_ngrams(
+    benchmark: _Benchmark, rules: LeakRules, terms: np.ndarray, rows: np.ndarray, starts: np.ndarray
+) -> Iterator[tuple]:
+    """Passage and item of the shared n-grams, wherever a row has enough of them for a leak."""
+    ngrams, size = benchmark.ngrams, rules.ngram_words
+    if not ngrams.digests.size:
+        return
+    digests = _ngram_digests(terms, size)
+    numbers = np.searchsorted(ngrams.digests[:-1], digests)
+    places = np.flatnonzero(ngrams.digests[numbers] == digests)
+    pairs = sorted_distinct((np.searchsorted(starts, places, "right") - 1) << 32 | numbers[places])
+    passages, numbers = pairs >> 32, pairs & 0xFFFFFFFF
+    firsts, counts = ngrams.offsets[numbers], ngrams.offsets[numbers + 1] - ngrams.offsets[numbers]
+    # A part that is shorter than an n-gram adds its words without sharing one.
+    fewest = min(rules.min_words - size + 1, rules.min_run_words, rules.min_copied_words)
+    needed = np.minimum(np.diff(benchmark.words.offsets[::2]), fewest)
+    for a, b in pairwise(run_offsets(rows[passages])):
+        items = ngrams.items[ranges(firsts[a:b], counts[a:b])]
+        _, which, n_shared = np.unique(items, return_inverse=True, return_counts=True)
+        enough = n_shared[which] * size >= needed[items]
+        yield from zip(np.repeat(passages[a:b], counts[a:b])[enough], items[enough])
+
+
+def _verify(
+    question: list[int], answer: list[int], stretches: list[list[int]], rules: LeakRules
+) -> tuple[bool, list[float]]:
+    """Whether an item has leaked into the `stretches`, and the overlaps of its two parts."""
+    parts, whole = (question, answer), question + answer
+    copied = [_copied_words(part, stretches, rules.ngram_words) for part in parts]
+    overlaps = [n_words / max(len(part), 1) for n_words, part in zip(copied, parts)]
+    evidence = sum(n for n, overlap in zip(copied, overlaps) if overlap >= rules.min_overlap)
+    leaked = evidence >= rules.min_words
+    if not leaked and len(whole) >= rules.ngram_words:
+        leaked = (
+            _copied_words(whole, stretches, rules.min_run_words) > 0
+            or _copied_words(whole, stretches, rules.ngram_words) >= rules.min_copied_words
+        )
+    return leaked, overlaps
 
 
 def _copied_words(part: list[int], stretches: list[list[int]], ngram_words: int) -> int:

@@ -82,6 +82,16 @@ def search(
     return queries, entries, np.minimum(scores / FULL_SCORE, 1)
 
 
+def best_score(index: Index, terms: np.ndarray, first: int, last: int) -> float:
+    """The highest score that distinct `terms` reach in the entries from `first` up to `last`."""
+    scores = np.zeros(last - first)
+    starts, stops = index.block_offsets[index.term_offsets[[terms, terms + 1]]]
+    for start, stop in zip(starts, stops):
+        postings = slice(*start + np.searchsorted(index.entries[start:stop], [first, last]))
+        scores[index.entries[postings] - first] += index.impacts[postings]
+    return min(scores.max() / FULL_SCORE, 1)
+
+
 def _wand(index: Index, searches: np.ndarray, blocks: np.ndarray, threshold: float):
     """Yield search, entry and score of the hits, given one cursor per search and block.
 

@@ -70,6 +70,22 @@ def test_leaks_are_found_wherever_they_lie(spark, max_index_bytes):
     assert_same_rows(leaks.drop("score"), expected)
 
 
+def test_enough_copied_words_are_a_leak_however_long_the_item(spark):
+    draw = random.Random(5)
+    long, short = [f"w{n}" for n in range(160)], [f"s{n}" for n in range(6)]
+    items = [(1, " ".join(long[:100]), " ".join(long[100:])), (2, " ".join(short[:5]), short[5])]
+    scattered = [*long[:5], "and", *long[50:55], "and", *long[120:125]]
+    leaked = [*(long[n : n + 13] for n in range(148)), scattered, short]
+    clean = [long[40:52], scattered[:-1], short[:5], long[::-1]]
+    texts = [" ".join([*words(draw, n), *part, "end"]) for n, part in enumerate(leaked + clean)]
+    leaks = find_leaks(documents(spark, enumerate(texts)), frame(spark, ITEMS, items))
+    assert_same_rows(
+        leaks.selectExpr("doc_id", "item_id", "score > 0 as scored"),
+        [(n, 2 if part is short else 1, True) for n, part in enumerate(leaked)],
+    )
+    assert leaks.where("doc_id = 0").first().score == pytest.approx(13 / 32, abs=1e-4)
+
+
 def test_odd_rows(spark):
     draw = random.Random(3)
     leak = prose(draw, 20)
