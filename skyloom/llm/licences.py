@@ -3,9 +3,13 @@
 Notices are compared with templates by the cosine of sparse TF-IDF vectors over words and word
 pairs. The inverse frequencies are those of the templates, so a file's verdict does not depend on
 what else is scanned. All of it is Spark SQL; a notice is scored once however many files carry it.
+Text is passed over only where the templates' own terms show that it cannot be similar enough.
 """
 
+import re
+from collections import Counter
 from collections.abc import Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +22,12 @@ from skyloom.runtime import parallelism
 
 MIN_SIMILARITY = 0.6
 
-# Parts of words, in lower case, of which a notice has at least one.
-CUES = (
-    "cc0 ",
-    "copyright",
-    "distributed under",
-    "licenc",
-    "licens",
-    "permission",
-    "public domain",
-    "redistribut",
-    "released under",
-    "rights reserved",
-)
 _LICENCE_FILE = r"(?i)^(un)?(licen[sc]e|copying|copyright)([._-].*)?$"
 # The years and the holder differ from file to file, and say nothing of the licence.
-_HOLDER = r"(copyright|©|\(c\))[ ©(c)]{0,8}\d{4}[^\n.]*"
+_YEARS = r"(copyright|©|\(c\))[ ©(c)]{0,8}\d{4}[\d ,–-]*+"
+_SEPARATOR = r"[|;,:/·•–—(]| - "
+# Similarities are rounded, so the bounds on them leave this much room.
+_ROUNDING = 1e-6
 _ADDED = ("licence", "similarity", "licence_origin", "licence_path")
 
 
@@ -45,7 +39,7 @@ def scan_licences(
 ) -> DataFrame:
     """Per row of `repo`, `path` and `text`: the columns in `keep` and the file's licence.
 
-    Notices are the lines and the paragraphs with one of the `CUES`, anywhere in a text, and the
+    Notices are the lines and the paragraphs anywhere in a text, less copyright holders, and the
     whole of a file named like LICENSE or COPYING. A file's `licence` is that of its most similar
     notice, the `FALLBACKS` coming last, with `licence_origin` "own". Else it is "inherited" from
     the recognised licence file in the nearest directory at or above it in its repository.
@@ -57,6 +51,7 @@ def scan_licences(
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
+    weights, n_templates = _template_weights(templates)
     is_licence_file = f"substring_index(path, '/', -1) rlike {literal(_LICENCE_FILE)}"
     steps = "filter(split(path, '/'), step -> step not in ('', '.'))"
     steps = f"array_prepend({steps}, coalesce(string(repo), ''))"
@@ -67,13 +62,14 @@ def scan_licences(
             "path",
             f"{is_licence_file} as is_licence_file",
             f"{let('steps', steps, 'slice(steps, 1, size(steps) - 1)')} as directory",
-            f"{_notices(is_licence_file)} as notices",
+            f"{_notices(is_licence_file, weights, min_similarity)} as notices",
         )
     )
     notices = scanned.selectExpr("row", "explode(notices) as text").selectExpr(
         "*", "unhex(md5(text)) as id"
     )
-    matches = _best_templates(notices.select("id", "text").distinct(), templates, min_similarity)
+    distinct = notices.select("id", "text").distinct()
+    matches = _best_templates(distinct, weights, n_templates, min_similarity)
     own = (
         lookup(notices.drop("text"), matches, ["id"], "inner")
         .groupBy("row")
@@ -104,53 +100,131 @@ def _ranked() -> str:
     )
 
 
-def _notices(whole: str) -> str:
+def _notices(whole: str, weights: DataFrame, min_similarity: float) -> str:
     """The distinct notices of `text` in lower case. Only a text with a cue is split."""
+    least = max(min_similarity - _ROUNDING, 0) ** 2
+    cues, vocabulary = _cues_and_vocabulary(weights, least)
+    cue = _word_starts(cues)
 
     def has_cue(text: str) -> str:
-        return " or ".join(f"contains({text}, {literal(cue)})" for cue in CUES)
+        return f"{text} rlike {literal(cue)}"
 
     # Comment marks alone on a line end a paragraph, but not the comment that it is part of.
     borders = (r"\n", r"\n[^\p{L}\p{N}\n]*\n", r"\n[ \t\r]*\n")
     pieces = " || ".join(f"split(lowered, {literal(border)})" for border in borders)
-    found = f"if({has_cue('lowered')}, filter({pieces}, piece -> {has_cue('piece')}), array())"
-    notices = f"array_distinct({found} || if({whole}, array(lowered), array()))"
-    return let("lowered", "lower(coalesce(text, ''))", notices)
+    pieces = f"array_distinct({pieces} || if({whole}, array(lowered), array()))"
+    cued = f"filter({pieces}, piece -> {has_cue('piece')})"
+    # Nothing says where a holder's name ends, so each likely end gives a notice.
+    readings = ", ".join(_without_holder("piece", end) for end in ("$", _SEPARATOR, cue))
+    readings = f"if(piece rlike {literal(_YEARS)}, array({readings}), array(piece))"
+    found = f"array_distinct(flatten(transform({cued}, piece -> {readings})))"
+    notices = f"filter({found}, notice -> {_known_enough('notice', vocabulary, least)})"
+    notices = f"if({has_cue('lowered')}, {notices}, array())"
+    return let("lowered", _lowered("coalesce(text, '')"), notices)
+
+
+def _cues_and_vocabulary(weights: DataFrame, least: float) -> tuple[set[str], set[str]]:
+    """Words of which a notice needs one for a squared cosine of `least`, and all template words.
+
+    The cosine is at most the length of the part of a template's vector that the notice shares. So
+    each template gives cues until its terms without one are too light. Short words, which are
+    common in any text, are taken last.
+    """
+    cues, vocabulary = set(), set()
+    squares = "sort_array(collect_list(struct(term, weight * weight)))"
+    for (terms,) in sorted(weights.groupBy("id").agg(F.expr(squares)).drop("id").collect()):
+        left = [(set(term.split()), square) for term, square in terms]
+        vocabulary.update(*(words for words, _ in left))
+        while left := [(words, square) for words, square in left if cues.isdisjoint(words)]:
+            if sum(square for _, square in left) < least:
+                break
+            gains = Counter()
+            for words, square in left:
+                gains.update(dict.fromkeys(words, square))
+            cues.add(max(gains, key=lambda word: (len(word) > 4 or "." in word, gains[word], word)))
+    return cues, vocabulary
+
+
+def _word_starts(words: set[str]) -> str:
+    """A pattern for words that begin with one of `words`. Grouping them makes it quick."""
+    groups = [
+        f"{first}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
+        for first, group in groupby(sorted(words), lambda word: word[0])
+    ]
+    return rf"(?<!\p{{L}})(?:{'|'.join(groups) or '(?!)'})"
+
+
+def _known_enough(text: str, vocabulary: set[str], least: float) -> str:
+    """Whether terms of the templates can make up `least` of the squared length of `text`.
+
+    Each use of a known word adds at most 1.5 times the highest squared rarity, and so does the
+    pair that it starts. Each different unknown word and its pair add at least that rarity.
+    """
+    listed = ", ".join(map(literal, ["", *sorted(vocabulary)]))
+    known = "3 * (size(words) - size(unknown))"
+    enough = f"{known} >= {least}D * ({known} + 2 * size(array_distinct(unknown)) - 1)"
+    unknown = f"filter(words, word -> word not in ({listed}))"
+    return let("words", _words(text), let("unknown", unknown, enough))
+
+
+def _lowered(text: str) -> str:
+    return f"replace(lower({text}), 'licenc', 'licens')"
+
+
+def _without_holder(text: str, end: str = "$") -> str:
+    """`text` less each copyright's years and what follows, up to `end` or the sentence's end."""
+    holder = rf"{_YEARS}[^\n.]*?(?={end}|[\n.]|$)"
+    return f"regexp_replace({text}, {literal(holder)}, ' ')"
+
+
+def _words(text: str) -> str:
+    return rf"regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}]+(?:\\.\\d+)?', 0)"
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
     """The damped frequency `tf` of each word and word pair of each `id`."""
-    cleaned = f"replace(regexp_replace(text, {literal(_HOLDER)}, ''), 'licenc', 'licens')"
-    words = rf"regexp_extract_all({cleaned}, '[\\p{{L}}\\p{{N}}]+(?:\\.\\d+)?', 0)"
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     return (
         texts.repartition(parallelism(texts.sparkSession), "id")
-        .selectExpr("id", f"explode({let('words', words, f'words || {pairs}')}) as term")
+        .selectExpr("id", f"explode({let('words', _words('text'), f'words || {pairs}')}) as term")
         .groupBy("id", "term")
         .agg(*named(tf="1 + ln(count(*))"))
     )
 
 
-def _best_templates(notices: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each notice `id` that is similar enough to a template: `licence` and `similarity`."""
+def _idf(n_templates: int, n_with_term: str) -> str:
+    return f"(1 + ln({1 + n_templates} / (1 + {n_with_term})))"
+
+
+def _template_weights(templates: DataFrame) -> tuple[DataFrame, int]:
+    """The `weight` of each `term` in the unit vector of each template `id`, and their number."""
     templates = templates.dropna(subset=["licence", "text"]).selectExpr(
-        "struct(licence, xxhash64(text) as variant) as id", "lower(text) as text"
+        "struct(licence, xxhash64(text) as variant) as id",
+        f"{_without_holder(_lowered('text'))} as text",
     )
     templates = templates.distinct()
     n_templates = templates.count()
+    idf = _idf(n_templates, "count(*) over (partition by term)")
+    weights = (
+        _term_weights(templates)
+        .selectExpr("id", "term", f"tf * {idf} as weight")
+        .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) over (partition by id))"))
+    )
+    return stored(weights), n_templates
 
-    def idf(n_with_term: str) -> str:
-        return f"(1 + ln({1 + n_templates} / (1 + {n_with_term})))"
 
+def _best_templates(
+    notices: DataFrame, weights: DataFrame, n_templates: int, min_similarity: float
+) -> DataFrame:
+    """For each notice `id` that is similar enough to a template: `licence` and `similarity`."""
     postings = stored(
-        _term_weights(templates)
-        .selectExpr("id", "term", f"tf * {idf('count(*) over (partition by term)')} as weight")
-        .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) over (partition by id))"))
-        .groupBy("term")
-        .agg(*named(postings="collect_list(struct(id as template, weight as share))"))
+        weights.groupBy("term").agg(
+            *named(postings="collect_list(struct(id as template, weight as share))")
+        )
     )
+    idf = _idf(n_templates, "coalesce(array_size(postings), 0)")
     terms = lookup(_term_weights(notices), postings, ["term"]).selectExpr(
-        "id", "postings", f"tf * {idf('coalesce(array_size(postings), 0)')} as weight"
+        "id", "postings", f"tf * {idf} as weight"
     )
     # The row without a template sums up the notice's own squared length.
     itself = "struct(null as template, weight as share)"

@@ -41,6 +41,28 @@ def test_notices_are_recognised(spark):
     assert_same_rows(scanned.select("path", "licence"), expected)
 
 
+def test_notices_need_no_set_phrase_and_may_follow_a_holder(spark):
+    cases = {
+        "Available under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "A photo\nCC BY-SA 4.0\nof a hill": "CC-BY-SA-4.0",
+        "(c) 2020 Acme | Released under the MIT License": "MIT",
+        "Copyright 2019-2021 Acme Software Works, licensed under the ISC License": "ISC",
+        "© 2020 Ann Example and Bo Example All rights reserved": RESERVED,
+        "Copyright 2020 The Apache Trail Club": None,
+        "Wir fahren mit dem Zug": None,
+    }
+    files = frame(spark, FILES, [("r", f"{n}.c", text) for n, text in enumerate(cases)])
+    expected = [(f"{n}.c", licence) for n, licence in enumerate(cases.values())]
+    assert_same_rows(scan_licences(files).select("path", "licence"), expected)
+
+
+def test_notices_of_given_templates_are_found_in_any_file(spark):
+    templates = frame(spark, "licence string, text string", [("A", "do as you like"), ("B", "ask")])
+    files = frame(spark, FILES, [("r", "a.c", "int a;\n// Do as you like!"), ("r", "b.c", "you")])
+    found = scan_licences(files, templates).select("path", "licence")
+    assert_same_rows(found, [("a.c", "A"), ("b.c", None)])
+
+
 def test_versions_are_told_apart_and_never_guessed(spark):
     terms = prose(random.Random(2), 900)
     body = f"\n\n Copyright 2031 Di Example\n All rights reserved.\n\n{terms}"
