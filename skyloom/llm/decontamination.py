@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from skyloom.functions.sql import literal, named
 from skyloom.llm.arrays import lists, mix, offsets_of, owners, ranges, run_offsets, sorted_distinct
 from skyloom.llm.steps import carried, derive, packed, stored, with_rest
-from skyloom.llm.wand import Index, best_score, build_index, search
+from skyloom.llm.wand import Collection, Index, best_score, build_index, search
 from skyloom.llm.words import Words, character_classes, class_words
 
 ENTRY_WORDS = 32
@@ -140,9 +140,14 @@ def _with_leaks(
     classes = character_classes([r"[\p{L}\p{M}\p{N}]"], r"[\p{Han}\p{Hiragana}\p{Katakana}]")
     measures = ", ".join(f"{measure} double" for measure in _MEASURES)
     leaks = f"array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
-
-    def search_part(rows: DataFrame, part: DataFrame, passed_on: list[str]) -> DataFrame:
-        find = partial(_search_texts, _index_items(part.toArrow(), classes, rules), rules)
+    items, n_parts = _in_parts(items, max_index_bytes)
+    spreads, n_entries, n_words = _count_terms(items, classes)
+
+    def search_part(rows: DataFrame, number: int, passed_on: list[str]) -> DataFrame:
+        part = items.where(f"part = {number}").orderBy(*items.columns).toArrow()
+        counts = spreads.where(f"array_contains(parts, {number})").drop("parts").toArrow()
+        benchmark = _index_items(part, classes, rules, counts, n_entries, n_words)
+        find = partial(_search_texts, benchmark, rules)
         searched = derive(rows, "text", find, f"found {leaks}", [*passed_on, "leaks"])
         return searched.selectExpr(*passed_on, "leaks || found as leaks")
 
@@ -150,14 +155,14 @@ def _with_leaks(
     others = [name for name in kept if name != "text"]
     given = packed(others) if others else F.lit(0).alias("given")
     rows = docs.select(given, "text", F.array().cast(leaks).alias("leaks"))
-    *earlier, last = _parts(items, max_index_bytes)
+    *earlier, last = range(n_parts)
     for part in earlier:
         rows = stored(search_part(rows, part, ["given", "text"]))
     return search_part(rows, last, ["given", "text"] if "text" in kept else ["given"])
 
 
-def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
-    """The distinct items in at least one part, each of about `max_bytes` at most."""
+def _in_parts(items: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The distinct items with their `part` of about `max_bytes` at most, and how many there are."""
     items = items.select(
         "item_id", *(F.make_valid_utf8(part).alias(part) for part in ("question", "answer"))
     )
@@ -165,19 +170,54 @@ def _parts(items: DataFrame, max_bytes: int) -> list[DataFrame]:
     (n_bytes,) = items.selectExpr("sum(octet_length(question) + octet_length(answer) + 16)").first()
     n_parts = ceil((n_bytes or 1) / max_bytes)
     part = f"pmod(xxhash64(item_id, question, answer), {n_parts})"
-    return [items.where(f"{part} = {number}").orderBy(*items.columns) for number in range(n_parts)]
+    return items.selectExpr("*", f"{part} as part"), n_parts
+
+
+def _count_terms(items: DataFrame, classes: np.ndarray) -> tuple[DataFrame, int, int]:
+    """Each `term` with its `spread` over all entries and its `parts`; all entries; all words."""
+
+    def cut(texts: pa.Array) -> list[pa.Array]:
+        words = class_words(pc.utf8_lower(texts), classes)
+        n_entries, sizes = _cut_entries(np.diff(words.offsets))
+        entries = lists(offsets_of(sizes), words.vocabulary.take(words.codes))
+        return [lists(offsets_of(n_entries), entries)]
+
+    texts = items.selectExpr("part", "concat(question, ' ', answer) as text")
+    entries = derive(texts, "text", cut, "entries array<array<string>>", ["part"])
+    entries = stored(entries.selectExpr("part", "explode(entries) as terms"))
+    spreads = (
+        entries.selectExpr("part", "explode(array_distinct(terms)) as term")
+        .groupBy("term")
+        .agg(*named(spread="count(*)", parts="collect_set(part)"))
+    )
+    return stored(spreads), *entries.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
 
 
-def _index_items(items: pa.Table, classes: np.ndarray, rules: LeakRules) -> _Benchmark:
+def _cut_entries(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each item's number of entries, and their sizes, which are equal to within one word."""
+    n_entries = -(-n_words // ENTRY_WORDS)
+    item, numbers = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
+    return n_entries, (n_words[item] + numbers) // n_entries[item]
+
+
+def _index_items(
+    items: pa.Table,
+    classes: np.ndarray,
+    rules: LeakRules,
+    counts: pa.Table,
+    all_entries: int,
+    all_words: int,
+) -> _Benchmark:
+    """Index a part of the benchmark, with the weights that `_count_terms` gives for the whole."""
     parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     texts = pa.array([text for pair in parts for text in pair], pa.string())
     words = class_words(pc.utf8_lower(texts), classes)
     n_words = np.diff(words.offsets[::2])
-    n_entries = -(-n_words // ENTRY_WORDS)
+    n_entries, sizes = _cut_entries(n_words)
     item = owners(n_entries)
-    # An item's entries are of equal size, to within one word.
-    sizes = (n_words[item] + ranges(np.zeros_like(n_entries), n_entries)) // n_entries[item]
-    index = build_index(words.codes, sizes, len(words.vocabulary))
+    spreads = counts["spread"].take(pc.index_in(words.vocabulary, counts["term"])).to_numpy()
+    whole = Collection(all_entries, all_words, spreads)
+    index = build_index(words.codes, sizes, len(words.vocabulary), whole)
     ngrams = _index_ngrams(words.codes, n_words, rules.ngram_words)
     return _Benchmark(items["item_id"].combine_chunks(), words, item, index, ngrams, classes)
 

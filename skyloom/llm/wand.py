@@ -32,14 +32,25 @@ class Index(NamedTuple):
     term_offsets: np.ndarray
 
 
-def build_index(terms: np.ndarray, entry_sizes: np.ndarray, n_terms: int) -> Index:
-    """Index entries whose terms, numbered from 0, lie end to end."""
+class Collection(NamedTuple):
+    """How many entries and words there are in all, and for each term how many entries have it."""
+
+    n_entries: int
+    n_words: int
+    spreads: np.ndarray
+
+
+def build_index(
+    terms: np.ndarray, entry_sizes: np.ndarray, n_terms: int, whole: Collection | None = None
+) -> Index:
+    """Index entries whose terms, numbered from 0, lie end to end, as a part of `whole` or alone."""
     n_entries = len(entry_sizes)
     keys, counts = np.unique(terms * np.int64(n_entries) + owners(entry_sizes), return_counts=True)
     terms, entries = np.divmod(keys, max(n_entries, 1))
-    spread = np.bincount(terms)[terms]
-    rarity = np.log(1 + (n_entries - spread + 0.5) / (spread + 0.5))
-    length = entry_sizes[entries] * n_entries / max(entry_sizes.sum(), 1)
+    whole = whole or Collection(n_entries, entry_sizes.sum(), np.bincount(terms))
+    spread = whole.spreads[terms]
+    rarity = np.log(1 + (whole.n_entries - spread + 0.5) / (spread + 0.5))
+    length = entry_sizes[entries] * whole.n_entries / max(whole.n_words, 1)
     weights = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
     impacts = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries])
     offsets = run_offsets(terms, entries // _BLOCK_ENTRIES)

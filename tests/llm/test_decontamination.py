@@ -86,6 +86,16 @@ def test_enough_copied_words_are_a_leak_however_long_the_item(spark):
     assert leaks.where("doc_id = 0").first().score == pytest.approx(13 / 32, abs=1e-4)
 
 
+def test_scores_do_not_depend_on_the_number_of_parts(spark):
+    draw = random.Random(6)
+    questions = [words(draw, draw.randint(24, 70), ["ka", "to", "mi"]) for _ in range(20)]
+    items = frame(spark, ITEMS, [(n, " ".join(text), "") for n, text in enumerate(questions)])
+    docs = documents(spark, enumerate(" ".join(text[3:18]) for text in questions))
+    expected = [tuple(row) for row in find_leaks(docs, items).collect()]
+    assert len(expected) == 20
+    assert_same_rows(find_leaks(docs, items, max_index_bytes=4000), expected)
+
+
 def test_odd_rows(spark):
     draw = random.Random(3)
     leak = prose(draw, 20)
