@@ -78,6 +78,10 @@ NAME_HEADERS = {
     "adopted": "Date of Adoption",
 }
 
+# A header whose quote never closes is no header, and is reported like any other such record.
+_AFTER_HEADER = "record_no > 0 or fields is null"
+_UNCLOSED = "when fields is null then 'quote is not closed'"
+
 
 def read_crosswalk(raw_lines: DataFrame) -> Parsed:
     """Book entries with the star that each is identified with; star number 0 means none."""
@@ -182,8 +186,11 @@ def merge_cluster_sections(records: DataFrame) -> DataFrame:
     )
 
 
-def read_names(raw_lines: DataFrame) -> DataFrame:
-    """The proper-name exports, whose columns are found by header. No record is rejected."""
+def read_names(raw_lines: DataFrame) -> Parsed:
+    """The proper-name exports, whose columns are found by header.
+
+    No value makes a record unfit. Only one whose quote never closes is rejected.
+    """
     records = csv_records(lines_of(raw_lines, "names"))
     places = (
         records.where("record_no = 0")
@@ -198,17 +205,20 @@ def read_names(raw_lines: DataFrame) -> DataFrame:
             )
         )
     )
-    values = lookup(records.where("record_no > 0"), places, ["delivery_id"], "inner").selectExpr(
+    values = lookup(records.where(_AFTER_HEADER), places, ["delivery_id"]).selectExpr(
         "delivery_id",
+        "line_no",
         "record_no",
+        f"case {_UNCLOSED} end as problem",
         *(f"{text.cleaned(f'get(fields, {column}_at)')} as {column}" for column in NAME_HEADERS),
     )
-    return values.selectExpr(
-        "delivery_id", "record_no", "proper_name", "designation",
+    names = values.selectExpr(
+        "delivery_id", "line_no", "record_no", "proper_name", "designation",
         f"{text.whole_number('hip')} as hip",
         f"{text.whole_number(text.cleaned(text.after_prefix('designation', 'HR ')))} as hr",
-        "bayer_id", "constellation", "origin", "language", "adopted",
+        "bayer_id", "constellation", "origin", "language", "adopted", "problem",
     )
+    return Parsed(names)
 
 
 def read_entries(raw_lines: DataFrame) -> Parsed:
@@ -258,11 +268,11 @@ def _read_csv(
     checks = " ".join(f"when {fault} then 'bad value in {name}'" for name, fault in faults.items())
     records = (
         csv_records(lines_of(raw_lines, file_kind))
-        .where("record_no > 0")
+        .where(_AFTER_HEADER)
         .select("*", *named(**columns))
         .selectExpr(
             "*",
-            f"""case when fields is null then 'quote is not closed'
+            f"""case {_UNCLOSED}
                 when size(fields) != {len(columns)}
                 then concat('{len(columns)} fields expected, not ', size(fields))
                 {checks} end as problem""",

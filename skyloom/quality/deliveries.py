@@ -35,7 +35,7 @@ class UpstreamFiles:
     bright: Parsed
     astrometry: Parsed
     cluster_lines: Parsed
-    names: DataFrame
+    name_records: Parsed
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "UpstreamFiles":
@@ -53,11 +53,15 @@ class UpstreamFiles:
             "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
             "bright": lambda: ingest.read_bright_stars(raw_lines).materialized(),
             "cluster_lines": lambda: ingest.read_cluster_lines(raw_lines).materialized(),
-            "names": lambda: materialize(ingest.read_names(raw_lines)),
+            "name_records": lambda: ingest.read_names(raw_lines).materialized(),
         }
         parsed = in_parallel(raw_lines.sparkSession, steps)
         return cls(**parsed.pop("identified"), **parsed)
 
+    @property
+    def names(self) -> DataFrame:
+        return self.name_records.accepted.drop("line_no")
+
     @cached_property
     def clusters(self) -> DataFrame:
         return ingest.merge_cluster_sections(self.cluster_lines.accepted)
@@ -80,6 +84,7 @@ class UpstreamFiles:
             crosswalk=self.crosswalk,
             bright=self.bright,
             astrometry=self.astrometry,
+            names=self.name_records,
             clusters=self.cluster_lines,
         )
 

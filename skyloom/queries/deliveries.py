@@ -31,7 +31,7 @@ def ingest_astrometry_slice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_name_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-exported name files, whatever their headers' order, as clean typed rows."""
-    return ingest.read_names(read_deliveries(spark, data_dir, "names"))
+    return ingest.read_names(read_deliveries(spark, data_dir, "names")).accepted.drop("line_no")
 
 
 def ingest_cluster_sections(

@@ -3,7 +3,8 @@
 Whether a line starts a record depends on whether the lines before it left a quoted field open.
 Each line is therefore read both ways, as if entered outside quotes and inside them. A block of
 lines sums up to the same two outcomes, so the blocks of a file are chained by their summaries
-alone, and each then learns which of its two readings is the true one.
+alone, and each then learns which of its two readings is the true one. The last summary also says
+whether the file ends inside quotes, so a stray quote is known before any line is gathered.
 """
 
 from pyspark.sql import DataFrame
@@ -23,15 +24,13 @@ _QUOTED_FIELD = rf'(?s)"({_INSIDE_QUOTES})"?(.*)'
 _FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
 
 
-def csv_records(
-    lines: DataFrame, block_lines: int = BLOCK_ROWS, max_record_lines: int = BLOCK_ROWS
-) -> DataFrame:
+def csv_records(lines: DataFrame, block_lines: int = BLOCK_ROWS) -> DataFrame:
     """One row per record of each delivery's file, with the `line_no` on which it starts.
 
     `record_no` is 0 for the header. In the array `fields`, an empty field is null.
-    Empty lines between records and a byte order mark are skipped. A quote that stays open through
-    whole blocks of `max_record_lines` lines is taken to be a mistake: its record is not gathered,
-    and has null for `fields`.
+    Empty lines between records and a byte order mark are skipped. A quoted field that closes is
+    returned whole, however many lines it has. A record whose quote is still open at the end of the
+    file has null for `fields`; the lines that it would swallow are never gathered.
     """
     block = ["delivery_id", "block"]
     lines = lines.selectExpr(
@@ -55,23 +54,25 @@ def csv_records(
             for entry in (0, 1)
         ),
     )
-    lines = lines.join(_block_entries(lines), block).where(
-        "not is_empty or if(entered_open, starts_open_1, starts_open_0)"
+    lines = (
+        lines.join(_block_entries(lines), block)
+        .selectExpr("*", "if(entered_open, starts_open_1, starts_open_0) as continues")
+        .where("continues or not is_empty")
     )
+    record_no = "records_before + if(entered_open, records_1, records_0) - 1"
     numbered = lines.selectExpr(
         "delivery_id",
-        "records_before + if(entered_open, records_1, records_0) - 1 as record_no",
+        f"{record_no} as record_no",
+        f"{record_no} <=> unclosed_record as is_unclosed",
         "line_no",
         "line",
-        f"""entered_open and records_1 = 0
-            and (block - opening_block - 1) * {block_lines} >= {max_record_lines} as runs_away""",
-    )
-    joined = concatenated("line", "\n", ["line_no"], where="not runs_away")
-    record = rf"regexp_replace({joined}, r'\r\z', '')"
+        "continues",
+    ).where("not (is_unclosed and continues)")
+    record = rf"regexp_replace({concatenated('line', '\n', ['line_no'])}, r'\r\z', '')"
     fields = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"
     fields = f"transform({fields}, raw -> {_unquoted('raw')})"
     return numbered.groupBy("delivery_id", "record_no").agg(
-        *named(line_no="min(line_no)", fields=f"if(bool_or(runs_away), null, {fields})")
+        *named(line_no="min(line_no)", fields=f"if(bool_or(is_unclosed), null, {fields})")
     )
 
 
@@ -106,7 +107,10 @@ def _chain(steps: DataFrame, window: str) -> DataFrame:
 
 
 def _block_entries(lines: DataFrame) -> DataFrame:
-    """For each block, whether it is entered inside quotes and how many records precede it."""
+    """For each block, whether it is entered inside quotes and how many records precede it.
+
+    `unclosed_record` is the number of the file's last record if that ends inside quotes, else null.
+    """
     summary = {}
     for entry in (0, 1):
         ends_open = f"if(starts_open_{entry}, ends_open_1, ends_open_0)"
@@ -116,10 +120,12 @@ def _block_entries(lines: DataFrame) -> DataFrame:
     blocks = lines.groupBy("delivery_id", "block").agg(*named(**summary))
     n_records = "if(starts_open_0, records_1, records_0)"
     before = f"over ({in_file} rows between unbounded preceding and 1 preceding)"
+    whole = "over (partition by delivery_id)"
+    ends_open = f"max_by(if(starts_open_0, ends_open_1, ends_open_0), block) {whole}"
     return _chain(blocks, in_file).selectExpr(
         "delivery_id",
         "block",
         "starts_open_0 as entered_open",
         f"coalesce(sum({n_records}) {before}, 0) as records_before",
-        f"max(if({n_records} > 0, block, null)) {before} as opening_block",
+        f"if({ends_open}, sum({n_records}) {whole} - 1, null) as unclosed_record",
     )

@@ -33,9 +33,11 @@ def digits(text: str | None, most: int = 18) -> int | None:
     return int(text) if re.fullmatch(f"[0-9]{{1,{most}}}", text or "") else None
 
 
-def csv_rows(lines: list[str]) -> list[list[str]]:
-    text = "\n".join(lines).removeprefix("\N{BYTE ORDER MARK}")
-    return [row for row in csv.reader(io.StringIO(text, newline="\n")) if row]
+def csv_rows(lines: list[str]) -> list[list[str] | None]:
+    """A file's records. The last is None if its quote stays open, and so swallows an added line."""
+    text = "\n".join([*lines, "added"]).removeprefix("\N{BYTE ORDER MARK}")
+    *rows, last = (row for row in csv.reader(io.StringIO(text, newline="\n")) if row)
+    return rows if last == ["added"] else [*rows, None]
 
 
 def toml_documents(lines: list[str]) -> list[dict] | None:
@@ -69,8 +71,13 @@ class Delivery:
         self.n_rejected["figures"] = int(documents is None)
         self.tables["figure_docs"] = documents or []
 
+    def _closed_rows(self, kind: str) -> list[list[str]]:
+        rows = csv_rows(self.files[kind])
+        self.n_rejected[kind] += rows.count(None)
+        return [row for row in rows if row]
+
     def _read_names(self) -> None:
-        header, *rows = csv_rows(self.files["names"]) or [[]]
+        header, *rows = self._closed_rows("names") or [[]]
         for number, row in enumerate(rows, start=1):
             found = dict(zip(header, row + [""] * len(header)))
             name, label, hip, *rest = (found.get(h, "").strip() or None for h in _NAME_HEADERS)
@@ -83,7 +90,7 @@ class Delivery:
 
     def _read_entries(self) -> None:
         columns = ("baily", "constellation", "member_type", "seq", "latin", "english", "caption")
-        for number, row in enumerate(csv_rows(self.files["entries"])[1:], start=1):
+        for number, row in enumerate(self._closed_rows("entries")[1:], start=1):
             entry = dict(zip(columns, (value or None for value in row)))
             for column in ("baily", "seq"):
                 entry[column] = digits((entry.get(column) or "").strip(" "), 9)
@@ -93,7 +100,7 @@ class Delivery:
                 self.n_rejected["entries"] += 1
 
     def _read_placements(self) -> None:
-        for number, row in enumerate(csv_rows(self.files["placements"])[1:], start=1):
+        for number, row in enumerate(self._closed_rows("placements")[1:], start=1):
             baily, anchor, cluster, *_ = [value.strip() for value in row] + [""] * 3
             if len(row) != 4 or digits(baily) is None or anchor and digits(anchor) is None:
                 self.n_rejected["placements"] += 1
@@ -122,6 +129,7 @@ class Delivery:
             ("crosswalk", "rejected_line"): len(self.files["crosswalk"]) - len(crosswalk),
             ("bright", "rejected_line"): len(self.files["bright"]) - len(bright),
             ("astrometry", "rejected_line"): n_wanted - len(astrometry),
+            ("names", "rejected_line"): self.n_rejected["names"],
             ("clusters", "rejected_line"): self._rejected_cluster_lines(),
             ("crosswalk", "numbering"): unused(crosswalk, "baily"),
             ("bright", "numbering"): unused(bright, "hr"),

@@ -74,7 +74,8 @@ def test_rejected_records(spark, awkward_dir, delivered):
     for number, found in delivered.items():
         expected.update({(number, kind): n for kind, n in found.n_rejected.items() if n})
         for (kind, problem), n in found.source_violations().items():
-            expected[number, kind] += n * (problem == "rejected_line")
+            if problem == "rejected_line":
+                expected[number, kind] = n
     rejected = tuples(queries.rejected_records(spark, awkward_dir))
     assert Counter(row[:2] for row in rejected) == +expected
 

@@ -82,7 +82,7 @@ def test_csv_records_do_not_depend_on_where_blocks_end(spark, block_lines):
 
     found = csv_records(lines_frame(spark, "names", files), block_lines).drop("line_no")
     expected = [
-        (delivery, number, [value or None for value in row])
+        (delivery, number, row and [value or None for value in row])
         for delivery, lines in files.items()
         for number, row in enumerate(csv_rows(lines))
     ]
@@ -209,13 +209,3 @@ def test_files_of_other_kinds_are_not_opened(spark, tmp_path):
     assert deliveries.ingest_bright_stars(spark, str(tmp_path)).count() == 1
     missing = deliveries.source_violations(spark, str(tmp_path)).groupBy("delivery_id", "problem")
     assert tuples(missing.count()) == [(1, "missing_file", 4), (2, "missing_file", 5)]
-
-
-def test_a_quote_that_stays_open_is_reported_rather_than_gathered(spark):
-    lines = ["h", '"two', 'lines"', '"open', *["on"] * 30, 'at last"', "after"]
-    files = lines_frame(spark, "names", {1: lines, 2: lines[:-2]}).drop("file_kind")
-    found = csv_records(files, block_lines=4, max_record_lines=8).where("record_no > 0")
-    assert_same_rows(
-        found.select("delivery_id", "line_no", "fields"),
-        [(1, 36, ["after"]), *((n, *r) for n in (1, 2) for r in [(2, ["two\nlines"]), (4, None)])],
-    )
