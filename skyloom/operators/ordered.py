@@ -15,6 +15,7 @@ BLOCK_ROWS = 65_536
 # How the part of a running aggregate inside a block combines with the part from other blocks.
 _COMBINE = {
     "sum": "coalesce({}, 0) + coalesce({}, 0)",
+    "bit_xor": "coalesce({}, 0) ^ coalesce({}, 0)",
     "min": "least({}, {})",
     "max": "greatest({}, {})",
 }
@@ -22,7 +23,7 @@ _COMBINE = {
 
 @dataclass(frozen=True)
 class Running:
-    """The `sum`, `min` or `max` of `value` over the rows strictly before, or after, each row."""
+    """The `sum`, `bit_xor`, `min` or `max` of `value` over the rows before, or after, each row."""
 
     function: str
     value: str

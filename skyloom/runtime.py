@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import Any
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.sources import files
 
+# The scratch tables that the innermost `scratch_scope` of this thread has made.
+_SCOPED_TABLES: ContextVar[list[str]] = ContextVar("scoped tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share: `spark.checkpoint.dir`.
@@ -47,7 +51,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a Parquet table that lives as long as the application.
+    """Compute `rows` once into a Parquet table that ends with its `scratch_scope` or application.
 
     Loops use this instead of `materialize`: a checkpoint inherits the size estimate of its plan,
     which compounds from pass to pass, whereas a table has its true size and a free row count.
@@ -57,9 +61,26 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     rows.write.parquet(path)
     system, own_folder = files.locate(spark, path)
     system.deleteOnExit(own_folder)
+    _SCOPED_TABLES.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """Gives a function that removes the scratch tables made in the block, once they are read."""
+    paths = []
+
+    def free() -> None:
+        while paths:
+            _remove_own_folder(spark, paths.pop())
+
+    token = _SCOPED_TABLES.set(paths)
+    try:
+        yield free
+    finally:
+        _SCOPED_TABLES.reset(token)
+
+
 @contextmanager
 def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     """`rows` as a Parquet table that `spark` reads, and that is removed again after the block."""
@@ -68,8 +89,7 @@ def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        system, own_folder = files.locate(spark, path)
-        system.delete(own_folder, True)
+        _remove_own_folder(spark, path)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -101,5 +121,11 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    system, own_folder = files.locate(spark, path)
+    system.delete(own_folder, True)
+    system.cancelDeleteOnExit(own_folder)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
