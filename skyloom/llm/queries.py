@@ -13,11 +13,13 @@ from skyloom.llm.secrets import scan_secrets
 from skyloom.llm.sentence_pieces import encode_pieces, load_piece_model
 from skyloom.llm.sharding import assign_shards
 from skyloom.llm.tables import read_corpus_table
+from skyloom.llm.token_counts import count_tokens, load_tokenizer
 from skyloom.llm.warc_reader import read_archives, resolve_revisits
 from skyloom.llm.warc_writer import write_archives
 from skyloom.runtime import scratch_path
 
 N_SHARDS = 256
+TOKEN_LIMIT = 512
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +93,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the benchmark items that have leaked into it."""
     items = split_items(read_corpus_table(spark, data_dir, "benchmark"))
     return flag_contaminated(read_corpus_table(spark, data_dir, "documents"), items)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's size in bytes and in tokens, and whether it exceeds `TOKEN_LIMIT`."""
+    docs = read_corpus_table(spark, data_dir, "documents").selectExpr(
+        "*", "bigint(coalesce(octet_length(text), 0)) as n_bytes"
+    )
+    counted = count_tokens(docs, load_tokenizer(), keep=["doc_id", "n_bytes"])
+    return counted.selectExpr("*", f"n_tokens > {TOKEN_LIMIT} as over_limit")

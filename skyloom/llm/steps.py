@@ -1,6 +1,7 @@
 """Building blocks of the operators' plans."""
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -10,7 +11,7 @@ from pyspark.sql.types import StringType, StructType
 
 from skyloom.llm.arrays import portions
 from skyloom.operators.joins import lookup
-from skyloom.runtime import scratch_table
+from skyloom.runtime import scratch_scope, scratch_table
 
 # Array code needs dozens of bytes per byte of text, so it gets the text a little at a time.
 _PORTION_SIZE = 1 << 20
@@ -29,6 +30,20 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLES, before)
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of a table store its result, and free all else that it stored on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        with scratch_scope(rows.sparkSession) as free:
+            result = step(rows, *arguments, **options)
+        result = stored(result)
+        free()
+        return result
+
+    return run
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, whatever characters it has."""
     return F.col("`" + name.replace("`", "``") + "`")
@@ -41,7 +56,13 @@ def carried(rows: DataFrame, added: Sequence[str], keep: Sequence[str] | None =
 
 def packed(names: Sequence[str]) -> Column:
     """A caller's columns in one struct `given`, where they cannot clash with working columns."""
-    return F.struct(*map(column, names)).alias("given")
+    # Parquet cannot hold a struct without fields.
+    return (F.struct(*map(column, names)) if names else F.lit(0)).alias("given")
+
+
+def unpacked(names: Sequence[str]) -> list[Column]:
+    """The columns that undo `packed`."""
+    return [F.col("given")[name].alias(name) for name in names]
 
 
 def text_and_rest(docs: DataFrame) -> DataFrame:
