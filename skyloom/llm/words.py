@@ -50,7 +50,12 @@ def character_classes(patterns: Sequence[str], single: str | None = None) -> np.
 
 def spaced_words(texts: pa.Array) -> Words:
     """The runs of anything but ASCII white space, with A-Z in lower case."""
-    data, offsets = utf8(pc.ascii_lower(texts))
+    return cased_words(pc.ascii_lower(texts))
+
+
+def cased_words(texts: pa.Array) -> Words:
+    """The runs of anything but ASCII white space, as they are."""
+    data, offsets = utf8(texts)
     inside = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     return cut_words(data, offsets, inside != np.roll(inside, 1), inside)
 
