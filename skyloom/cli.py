@@ -54,9 +54,10 @@ def prepare_sources(spark: SparkSession, input_dir: str, output_dir: str, pins_d
     return _report_deliveries(deliveries.prepare_sources(spark, input_dir, output_dir, pins))
 
 
-def build_seeds(spark: SparkSession, input_dir: str, output_dir: str) -> int:
+def build_seeds(spark: SparkSession, input_dir: str, output_dir: str, counts_dir: str) -> int:
     """Validate each delivery's hand-edited files and publish them as flat CSV tables."""
-    return _report_deliveries(deliveries.build_seed_tables(spark, input_dir, output_dir))
+    counts = read_table(spark, counts_dir, "seed_counts") if counts_dir else None
+    return _report_deliveries(deliveries.build_seed_tables(spark, input_dir, output_dir, counts))
 
 
 def build_from_raw(spark: SparkSession, input_dir: str, output_dir: str, alphabet_dir: str) -> int:
@@ -67,11 +68,22 @@ def build_from_raw(spark: SparkSession, input_dir: str, output_dir: str, alphabe
     return status
 
 
-def release_tested(spark: SparkSession, input_dir: str, output_dir: str, alphabet_dir: str) -> int:
-    """Go from delivered files to the payload of every delivery that passes the data tests."""
-    outcome = releases.release_deliveries(spark, input_dir, output_dir, alphabet_dir)
-    statuses = map(_report_deliveries, (outcome.build.extracts, outcome.build.seeds))
-    return max(*statuses, _verdict(outcome.report(), failing="not released"))
+def release_tested(spark: SparkSession, certificate_dir: str | None, **folders) -> int:
+    """Go from delivered files to the payload of every delivery that passes all stages."""
+    certified = releases.read_certificate(spark, certificate_dir) if certificate_dir else {}
+    outcome = releases.release_deliveries(spark, **folders, **certified)
+    for release in (outcome.build.extracts, outcome.build.seeds):
+        _report_deliveries(release)
+    _show(outcome.report())
+    if "payload_counts" in certified:
+        _show(outcome.payloads.table("unmet_counts").orderBy("delivery_id"))
+    return _verdict(outcome.outcomes().orderBy("delivery_id"), failing="stopped_at is not null")
+
+
+def certify(spark: SparkSession, output_dir: str, certificate_dir: str) -> int:
+    """Record the counts of the released deliveries, which their next edition must have too."""
+    releases.certify(spark, output_dir, certificate_dir)
+    return SUCCESS
 
 
 def check_out(spark: SparkSession, **locations) -> int:
@@ -218,10 +230,13 @@ def _parser() -> argparse.ArgumentParser:
 
     options = add(prepare_sources, "input_dir", "output_dir")
     options.add_argument("--pins-dir", help="holds delivery_pins, which the files must satisfy")
-    add(build_seeds, "input_dir", "output_dir")
+    options = add(build_seeds, "input_dir", "output_dir")
+    options.add_argument("--counts-dir", help="holds seed_counts, which the files must have")
     for command in (build_from_raw, release_tested):
         options = add(command, "input_dir", "output_dir")
         options.add_argument("--alphabet-dir", help="holds greek_letters, if the input does not")
+    options.add_argument("--certificate-dir", help="holds what certify wrote, or some of it")
+    add(certify, "output_dir", "certificate_dir")
     options = add(check_out, "extracts_dir", "seeds_dir", "output_dir")
     options.add_argument("--delivery-id", type=int, required=True)
     add(load, "input_dir", "output_dir", names=deliveries.CURATED_READERS)
@@ -300,8 +315,9 @@ def _report_deliveries(release: Release) -> int:
     if passed == total:
         return SUCCESS
     _show(release.table("violations").orderBy("delivery_id", "file_kind", "problem"))
-    if "failed_pins" in release.tables:
-        _show(release.table("failed_pins").orderBy("delivery_id", "kind"))
+    for report in ("failed_pins", "unmet_counts"):
+        if report in release.tables:
+            _show(release.table(report).orderBy("delivery_id"))
     return RULE_BROKEN
 
 

@@ -14,8 +14,9 @@ from skyloom.functions.sql import named
 from skyloom.jobs.warehouse import GOLD_TABLES, INPUT_TABLES, Build
 from skyloom.plans import figures, ingest
 from skyloom.plans.sky import Sky
+from skyloom.quality import certified
 from skyloom.quality.deliveries import DELIVERY, CuratedFiles, UpstreamFiles
-from skyloom.quality.delivery_pins import as_violations, failed_pins
+from skyloom.quality.delivery_pins import as_violations, failed_pins, unmet_pinned_counts
 from skyloom.runtime import in_parallel, materialize, scratch_table, union_all
 from skyloom.sources.lines import read_deliveries
 from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
@@ -39,16 +40,21 @@ def prepare_sources(
 
     The release's tables `summary`, `violations` and `rejected` report on this run. Given `pins`
     (see `quality.delivery_pins`), a delivery must hold those too, and `failed_pins` lists the rest.
+    For those on counts, `unmet_counts` says what was expected and found.
     """
     return publish_extracts(UpstreamFiles.open(spark, input_dir), output_dir, pins)
 
 
-def build_seed_tables(spark: SparkSession, input_dir: str, output_dir: str) -> Release:
+def build_seed_tables(
+    spark: SparkSession, input_dir: str, output_dir: str, expected_counts: DataFrame | None = None
+) -> Release:
     """Publish the three hand-edited files of each sound delivery as five flat CSV tables.
 
-    The release's tables `summary`, `violations` and `rejected` report on this run.
+    The release's tables `summary`, `violations` and `rejected` report on this run. Given
+    `expected_counts` (see `quality.certified`), a delivery must have those too, and `unmet_counts`
+    lists the rest.
     """
-    return _publish_seeds(CuratedFiles.open(spark, input_dir), output_dir)
+    return _publish_seeds(CuratedFiles.open(spark, input_dir), output_dir, expected_counts)
 
 
 def load_curated_table(spark: SparkSession, input_dir: str, output_dir: str, name: str) -> Release:
@@ -91,18 +97,24 @@ class DeliveryBuild:
 
 
 def build_from_raw_files(
-    spark: SparkSession, input_dir: str, output_dir: str, alphabet_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    alphabet_dir: str | None = None,
+    source_pins: DataFrame | None = None,
+    seed_counts: DataFrame | None = None,
 ) -> DeliveryBuild:
     """Run all stages into `<output_dir>/extracts`, `/seeds` and `/gold`.
 
     The gold tables are built from the published CSV files of the deliveries that pass both
-    validations in this run. `greek_letters` is shared and read from `alphabet_dir`, by default
-    the input folder.
+    validations in this run, `source_pins` and `seed_counts` included. `greek_letters` is shared and
+    read from `alphabet_dir`, by default the input folder.
     """
     greek_letters = read_table(spark, alphabet_dir or input_dir, "greek_letters")
+    jobs = {"extracts": (prepare_sources, source_pins), "seeds": (build_seed_tables, seed_counts)}
     stages = {
-        "extracts": partial(prepare_sources, spark, input_dir, f"{output_dir}/extracts"),
-        "seeds": partial(build_seed_tables, spark, input_dir, f"{output_dir}/seeds"),
+        name: partial(job, spark, input_dir, f"{output_dir}/{name}", expected)
+        for name, (job, expected) in jobs.items()
     }
     published = in_parallel(spark, stages)
     first, second = (stage.table("summary").where("published") for stage in published.values())
@@ -170,14 +182,14 @@ def publish_extracts(
         },
     }
     draft, violations = _next_draft(found, output_dir), found.violations()
-    draft.tables.pop("failed_pins", None)
     if pins is not None:
         failing = draft.write("failed_pins", failed_pins(pins, records))
+        draft.write("unmet_counts", unmet_pinned_counts(failing, records))
         violations = violations.unionByName(as_violations(failing))
     return _judge_and_publish(draft, found, violations, tables, counts)
 
 
-def _publish_seeds(found: CuratedFiles, output_dir: str) -> Release:
+def _publish_seeds(found: CuratedFiles, output_dir: str, expected: DataFrame | None) -> Release:
     # Carrying the documents' numbers along keeps the flat tables in the order of the file.
     flat = Sky({"figure_docs": found.figures.accepted}, scope=(*DELIVERY, "doc_no"))
     in_file, doc = ["record_no", "line_no"], ["doc_no"]
@@ -202,12 +214,20 @@ def _publish_seeds(found: CuratedFiles, output_dir: str) -> Release:
             for column, kind in kinds.items()
         }
     }
-    draft = _next_draft(found, output_dir)
-    return _judge_and_publish(draft, found, found.violations(), tables, counts)
+    draft, violations = _next_draft(found, output_dir), found.violations()
+    if expected is not None:
+        unmet = certified.unmet_counts(expected, certified.seed_counts(found.sky))
+        unmet = draft.write("unmet_counts", unmet)
+        violations = violations.unionByName(certified.as_seed_violations(unmet))
+    return _judge_and_publish(draft, found, violations, tables, counts)
 
 
 def _next_draft(found: UpstreamFiles | CuratedFiles, output_dir: str) -> Draft:
-    return open_release(found.inventory.sparkSession, output_dir).next()
+    """The next release, without the reports that only some runs write."""
+    draft = open_release(found.inventory.sparkSession, output_dir).next()
+    for report in ("failed_pins", "unmet_counts"):
+        draft.tables.pop(report, None)
+    return draft
 
 
 def _judge_and_publish(

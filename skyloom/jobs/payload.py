@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.functions.sql import literal, named, struct
 from skyloom.jobs.warehouse import GOLD_TABLES
 from skyloom.plans import payload
+from skyloom.quality.certified import unmet_counts
 from skyloom.quality.deliveries import DELIVERY
 from skyloom.runtime import in_parallel, materialize, union_all
 from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
@@ -25,6 +26,8 @@ DEFAULT_CREDITS = (
 COLLECTIONS = ("stars", "members", "constellations")
 COUNTED = (*COLLECTIONS, "strokes", "stroke_points")
 
+_STACKED_SIZES = f"explode(map({', '.join(f'{literal(name)}, n_{name}' for name in COUNTED)}))"
+
 
 class UnexpectedCountError(ValueError):
     """The payload would not have the size that the caller expects."""
@@ -93,19 +96,28 @@ def export_delivery_payloads(
     output_dir: str,
     title: str = DEFAULT_TITLE,
     credits: Sequence[str] = DEFAULT_CREDITS,
+    expected_counts: DataFrame | None = None,
 ) -> Release:
     """Give each of the `deliveries` its own three collections and `manifest`, all in one plan.
 
-    The payloads of other deliveries stay as they were.
+    A delivery that misses one of its `expected_counts` (see `quality.certified`) is listed in
+    `unmet_counts` instead. Its payload stays as it was, like those of all other deliveries.
     """
     stars, members, scenes, points = (
         gold.table(name).join(deliveries, "delivery_id", "left_semi") for name in GOLD_TABLES
     )
     documents = materialize(payload.scene_documents(scenes, members, points, DELIVERY))
     counts = struct(**{name: f"coalesce(n_{name}, 0)" for name in COUNTED})
-    manifests = deliveries.select(*DELIVERY).join(
-        _sizes(stars, members, documents, DELIVERY), "delivery_id", "left"
-    )
+    sizes = materialize(_sizes(stars, members, documents, DELIVERY))
+    draft = open_release(gold.spark, output_dir).next()
+    draft.tables.pop("unmet_counts", None)
+    if expected_counts is not None:
+        expected = expected_counts.join(deliveries, "delivery_id", "left_semi")
+        found = sizes.selectExpr(*DELIVERY, f"{_STACKED_SIZES} as (name, n)")
+        unmet = draft.write("unmet_counts", unmet_counts(expected, found))
+        deliveries = deliveries.join(unmet, "delivery_id", "left_anti")
+
+    manifests = deliveries.select(*DELIVERY).join(sizes, "delivery_id", "left")
     manifests = manifests.selectExpr(
         *DELIVERY,
         f"{SCHEMA_VERSION} as schema_version",
@@ -120,7 +132,6 @@ def export_delivery_payloads(
         "constellations": DeliveryTable(documents, "n_constellations", in_book, in_book),
         "manifest": DeliveryTable(manifests, "1", []),
     }
-    draft = open_release(gold.spark, output_dir).next()
     return publish_by_delivery(draft, tables, deliveries, "json")
 
 
@@ -152,7 +163,5 @@ def _sizes(
 
 
 def _count_records(stars: DataFrame, members: DataFrame, documents: DataFrame) -> DataFrame:
-    listed = ", ".join(f"'{name}', n_{name}" for name in COUNTED)
-    return _sizes(stars, members, documents).selectExpr(
-        f"stack({len(COUNTED)}, {listed}) as (collection_name, n_records)"
-    )
+    sizes = _sizes(stars, members, documents)
+    return sizes.selectExpr(f"{_STACKED_SIZES} as (collection_name, n_records)")

@@ -1,19 +1,30 @@
-"""From delivered files to the viewer's payload, for the deliveries that pass the data tests."""
+"""From delivered files to the viewer's payload, for the deliveries that pass every stage."""
 
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyloom.functions.sql import named
 from skyloom.jobs import payload
 from skyloom.jobs.deliveries import DeliveryBuild, build_from_raw_files
 from skyloom.jobs.warehouse import DataTests
-from skyloom.quality import columns, models, pins
+from skyloom.plans.sky import Sky
+from skyloom.quality import certified, columns, models, pins
 from skyloom.runtime import in_parallel, union_all
+from skyloom.sources.published import read_published
 from skyloom.sources.store import Release, open_release
+from skyloom.sources.tables import read_table, write_table
 
+STAGES = ("sources", "seeds", "tests", "payload")
+CERTIFICATE_TABLES = {
+    "source_pins": "delivery_pins",
+    "seed_counts": "seed_counts",
+    "payload_counts": "payload_counts",
+}
 RELEASE_TESTS: DataTests = {
     "required": columns.required_values,
     "repeated": lambda sky: columns.unique_keys(sky).where("is_error"),
@@ -34,9 +45,42 @@ class DeliveryRelease:
     payloads: Release
 
     def report(self) -> DataFrame:
-        """The verdicts, with the records counted in each payload that this run has released."""
+        """The tests' verdicts, with the records counted in each payload that this run released."""
         sizes = payload.count_delivery_payloads(self.payloads).selectExpr("*", "true as released")
-        return self.tests.table("verdicts").join(sizes, ["delivery_id", "released"], "left")
+        unmet = _unmet(self.payloads).select("delivery_id").distinct().selectExpr("*", "1 as unmet")
+        verdicts = self.tests.table("verdicts").join(unmet, "delivery_id", "left")
+        verdicts = verdicts.withColumn("released", F.expr("released and unmet is null"))
+        return verdicts.drop("unmet").join(sizes, ["delivery_id", "released"], "left")
+
+    def unmet_counts(self) -> DataFrame:
+        """Each certified count that this run missed: `name`, `expected`, `found` and `stage`."""
+        stages = {"sources": self.build.extracts, "seeds": self.build.seeds}
+        return union_all(
+            _unmet(release).selectExpr("*", f"'{stage}' as stage")
+            for stage, release in (stages | {"payload": self.payloads}).items()
+        )
+
+    def outcomes(self) -> DataFrame:
+        """For every delivery, the first of the `STAGES` that it `stopped_at`; null if released.
+
+        `failed_counts` has the names of that stage's unmet counts, in the order of the alphabet.
+        """
+        verdicts = {
+            "sources": self.build.extracts.table("summary").select("delivery_id", "published"),
+            "seeds": self.build.seeds.table("summary").select("delivery_id", "published"),
+            "tests": self.tests.table("verdicts").select("delivery_id", "released"),
+        }
+        failures = [
+            rows.toDF("delivery_id", "passed").selectExpr("*", f"if(passed, null, '{at}') as stage")
+            for at, rows in verdicts.items()
+        ]
+        first = f"min_by(stage, array_position(array{STAGES}, stage))"
+        names = f"filter(collect_set(struct(stage, name)), unmet -> unmet.stage = {first}).name"
+        return (
+            union_all([*failures, self.unmet_counts()], fill_missing=True)
+            .groupBy("delivery_id")
+            .agg(*named(stopped_at=first, failed_counts=f"sort_array(array_compact({names}))"))
+        )
 
 
 def release_deliveries(
@@ -46,21 +90,77 @@ def release_deliveries(
     alphabet_dir: str | None = None,
     title: str = payload.DEFAULT_TITLE,
     credits: Sequence[str] = payload.DEFAULT_CREDITS,
+    source_pins: DataFrame | None = None,
+    seed_counts: DataFrame | None = None,
+    payload_counts: DataFrame | None = None,
 ) -> DeliveryRelease:
     """Run `build_from_raw_files`, test into `<output_dir>/tests` and export into `/payloads`.
 
-    A delivery is released only if no row of its sources, linking models and stored gold tables
-    fails a test. Any other keeps the payload that it had.
+    A delivery is released only if its files keep the rules, no row of its sources, linking models
+    and stored gold tables fails a test, and it holds what is certified for it: `source_pins` (see
+    `quality.delivery_pins`), `seed_counts` and `payload_counts` (see `quality.certified`). Each
+    stage checks before it replaces anything, and a delivery that is stopped keeps its payload.
     """
-    build = build_from_raw_files(spark, input_dir, output_dir, alphabet_dir)
+    build = build_from_raw_files(
+        spark, input_dir, output_dir, alphabet_dir, source_pins, seed_counts
+    )
     tests = _run_tests(build, open_release(spark, f"{output_dir}/tests"))
     passing = tests.table("verdicts").where("released")
     payloads = payload.export_delivery_payloads(
-        build.gold, passing, f"{output_dir}/payloads", title, credits
+        build.gold, passing, f"{output_dir}/payloads", title, credits, payload_counts
     )
     return DeliveryRelease(build, tests, payloads)
 
 
+def certify(spark: SparkSession, output_dir: str, certificate_dir: str) -> None:
+    """Write the counts of all that is now published in `output_dir` into a new folder.
+
+    Its tables are ordinary inputs, which curators may amend before the next edition.
+    """
+    extracts, seeds, payloads = (
+        open_release(spark, f"{output_dir}/{stage}") for stage in ("extracts", "seeds", "payloads")
+    )
+    sources, curated = (Sky(load=partial(read_published, stage)) for stage in (extracts, seeds))
+    curated = curated.using(figure_docs=read_published(seeds, "constellations"))
+    counts = certified.source_counts(sources, extracts.table("deliveries"))
+    as_pins = counts.selectExpr(
+        "delivery_id",
+        "if(name = 'names', 'min_names', 'count') as kind",
+        "nullif(name, 'names') as label",
+        "n",
+    )
+    sizes = ", ".join(f"'{name}', n_{name}" for name in certified.PAYLOAD_COUNTS)
+    tables = {
+        "source_pins": as_pins,
+        "seed_counts": certified.seed_counts(curated, seeds.table("deliveries")),
+        "payload_counts": payload.count_delivery_payloads(payloads).selectExpr(
+            "delivery_id", f"explode(map({sizes})) as (name, n)"
+        ),
+    }
+    steps = {
+        argument: partial(write_table, rows, certificate_dir, CERTIFICATE_TABLES[argument])
+        for argument, rows in tables.items()
+    }
+    in_parallel(spark, steps)
+
+
+def read_certificate(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Those of the `CERTIFICATE_TABLES` that a folder has, as arguments of `release_deliveries`."""
+    found = {}
+    for argument, name in CERTIFICATE_TABLES.items():
+        with suppress(FileNotFoundError):
+            found[argument] = read_table(spark, folder, name)
+    if not found:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(CERTIFICATE_TABLES.values())}")
+    return found
+
+
+def _unmet(release: Release) -> DataFrame:
+    if "unmet_counts" in release.tables:
+        return release.table("unmet_counts")
+    return release.spark.createDataFrame([], certified.UNMET).limit(0)
+
+
 def _run_tests(build: DeliveryBuild, earlier: Release) -> Release:
     draft, sky = earlier.replacement(), build.sky
     steps = {name: partial(draft.write, name, test(sky)) for name, test in RELEASE_TESTS.items()}

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from skyloom.functions.sql import named
 from skyloom.operators.joins import flag_matches, lookup
 from skyloom.plans.sky import Sky
+from skyloom.quality.certified import source_counts
 from skyloom.runtime import union_all
 
 PIN_KINDS = ("count", "min_names", "star", "name", "cluster", "shared")
@@ -48,12 +49,18 @@ def failed_pins(pins: DataFrame, records: Sky) -> DataFrame:
         lacking("name", records.star_names, "label = found.proper_name and hip <=> found.hip"),
         lacking("cluster", records.star_clusters, cluster, *position, magnitude),
         _unshared(pins.where("kind = 'shared'"), records.crosswalk),
-        _miscounted(pins.where("kind in ('count', 'min_names')"), records),
+        _miscounted(pins, records),
         pins.where(f"(kind in {PIN_KINDS}) is not true"),
     ]
     return union_all(failing.select(*pins.columns) for failing in failures)
 
 
+def unmet_pinned_counts(pins: DataFrame, records: Sky) -> DataFrame:
+    """The pins on counts that fail, in the columns of `certified.unmet_counts`."""
+    unmet = _miscounted(pins, records)
+    return unmet.selectExpr("delivery_id", "counted as name", "n as expected", "found").distinct()
+
+
 def as_violations(failing: DataFrame) -> DataFrame:
     """Failed pins, counted by the file that they are about."""
     by_file = failing.groupBy("delivery_id", *named(file_kind=_FILE_OF_PIN))
@@ -74,17 +81,13 @@ def _unshared(pins: DataFrame, crosswalk: DataFrame) -> DataFrame:
 
 
 def _miscounted(pins: DataFrame, records: Sky) -> DataFrame:
-    countable = {
-        "crosswalk": records.crosswalk,
-        "bright": records.bright_stars,
-        "ghosts": records.bright_stars.where("is_ghost"),
-        "names": records.star_names,
-    }
-    keys = ["delivery_id", "counted"]
-    listed = union_all(
-        rows.selectExpr("delivery_id", f"'{name}' as counted") for name, rows in countable.items()
+    """The pins on counts that do not hold, with what is `counted` and how many were `found`."""
+    pins = pins.where("kind in ('count', 'min_names')").selectExpr(
+        "*", "if(kind = 'count', label, 'names') as counted"
     )
-    pins = pins.selectExpr("*", "if(kind = 'count', label, 'names') as counted")
-    return lookup(pins, listed.groupBy(*keys).count(), keys).where(
-        "if(kind = 'count', coalesce(count, 0) = n, coalesce(count, 0) >= n) is not true"
+    counts = source_counts(records).toDF("delivery_id", "counted", "found")
+    return (
+        lookup(pins, counts, ["delivery_id", "counted"])
+        .fillna(0, ["found"])
+        .where("if(kind = 'count', found = n, found >= n) is not true")
     )

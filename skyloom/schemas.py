@@ -14,6 +14,8 @@ ASTROMETRY_VALUES = (
 _MEASUREMENT = """ra_deg double, dec_deg double, plx_mas double, pm_ra_mas_yr double,
     pm_de_mas_yr double, vmag double, b_v double, hd bigint"""
 
+_COUNTS = "delivery_id bigint, name string, n bigint"
+
 SCHEMAS = {
     # Extracts of upstream catalogues.
     "crosswalk": "baily bigint, hip bigint, id_quality int, ptolemy_mag int, mag_qualifier string",
@@ -39,6 +41,8 @@ SCHEMAS = {
     "delivery_pins": """delivery_id bigint, kind string, label string, n bigint, hr bigint,
         hip bigint, baily bigint, other_baily bigint, name string, min_vmag double,
         max_vmag double, min_ra double, max_ra double, min_dec double, max_dec double""",
+    "seed_counts": _COUNTS,
+    "payload_counts": _COUNTS,
     # The figure documents, flattened.
     "constellations": """constellation string, name_latin string, name_english string,
         stars_figure int, stars_unformed int, description string""",
