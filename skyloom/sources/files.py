@@ -50,3 +50,8 @@ def create_text(spark: SparkSession, path: str, content: str) -> None:
         stream.close()
     if system.exists(location) or not system.rename(pending, location):
         raise FileExistsError(path)
+
+
+def n_bytes(spark: SparkSession, folder: str) -> int:
+    system, location = locate(spark, folder)
+    return system.getContentSummary(location).getLength()

@@ -7,7 +7,11 @@ A job writes its tables into new subfolders and then a numbered manifest that li
 
 Readers follow the newest manifest, so a job that stops midway leaves the previous release as it
 was. Nothing is overwritten or deleted, and earlier releases stay readable. An update writes only
-its changes, which readers apply until `compact_tables` has folded them in.
+its changes, which readers apply.
+
+Before a table gets another part, any part that the later ones outweigh `_FOLD_RATIO` times is
+folded together with them. Sizes therefore fall geometrically from the oldest part to the newest:
+after n updates a table has O(log n) parts, and a row has been rewritten O(log n) times.
 """
 
 import json
@@ -24,6 +28,8 @@ from skyloom.runtime import in_parallel, union_all
 from skyloom.sources import files
 from skyloom.sources.tables import read_files, write_files
 
+_FOLD_RATIO = 3
+
 
 class MissingTableError(LookupError):
     """A table was asked of a folder in which it has not been published."""
@@ -46,18 +52,26 @@ class Release:
     def table(self, name: str) -> DataFrame:
         self.require(name)
         entry = self.tables[name]
-        schema = StructType.fromJson(entry["schema"])
-        rows = self._read(name, entry["parts"], entry["format"], schema)
+        rows = self._read(name, entry["parts"], entry["format"])
         if "changes" not in entry:
             return rows
-        schema = schema.add("_change_no", "integer").add("_removed", "boolean")
-        changes, keys = self._read(name, entry["changes"], "parquet", schema), entry["keys"]
+        changes = self._newest_changes(name, entry["changes"])
+        changed = self._read_changes(name, entry["changes"])
+        parts = rows.join(changed, entry["keys"], "left_anti"), changes.where("not _removed")
+        return union_all(part.select(*rows.columns) for part in parts)
+
+    def _newest_changes(self, name: str, parts: list[str]) -> DataFrame:
+        changes, keys = self._read_changes(name, parts), self.tables[name]["keys"]
         newest = changes.groupBy(*keys).agg(*named(_change_no="max(_change_no)"))
-        current = changes.where("not _removed").join(newest, newest.columns, "left_semi")
-        unchanged = rows.join(newest, keys, "left_anti")
-        return union_all(part.select(*rows.columns) for part in (unchanged, current))
+        return changes.join(newest, newest.columns, "left_semi")
 
-    def _read(self, name: str, parts: list[str], file_format: str, schema: StructType) -> DataFrame:
+    def _read_changes(self, name: str, parts: list[str]) -> DataFrame:
+        return self._read(name, parts, "parquet", _change_no="integer", _removed="boolean")
+
+    def _read(self, name: str, parts: list[str], file_format: str, **added: str) -> DataFrame:
+        schema = StructType.fromJson(self.tables[name]["schema"])
+        for column, kind in added.items():
+            schema.add(column, kind)
         paths = [f"{self.root}/{name}/{part}" for part in parts]
         return read_files(self.spark, paths, file_format, schema)
 
@@ -91,7 +105,8 @@ class Draft(Release):
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table that is only ever appended to, creating it if need be."""
-        self._add_part(name, rows, "parquet", self.tables.get(name, {}).get("parts", []))
+        earlier = self._folded(name)["parts"] if name in self.tables else []
+        self._add_part(name, rows, "parquet", earlier)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], replacing: DataFrame | None = None
@@ -103,15 +118,11 @@ class Draft(Release):
         """
         if name not in self.tables:
             return self.write(name, rows)
-        entry, part = self.tables[name], self.new_part()
-        earlier = entry.get("changes", [])
         changes = rows.selectExpr("*", "false as _removed")
         if replacing is not None:
             removals = replacing.selectExpr(*keys, "true as _removed")
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.selectExpr("*", f"{len(earlier)} as _change_no")
-        write_files(changes, f"{self.root}/{name}/{part}", "parquet")
-        self.tables[name] = entry | {"keys": list(keys), "changes": [*earlier, part]}
+        self._add_changes(name, changes, keys, self._folded(name).get("changes", []))
         return self.table(name)
 
     def recover(self, name: str) -> DataFrame | None:
@@ -137,6 +148,33 @@ class Draft(Release):
     def _part_prefix(self) -> str:
         return f"{self.number:06d}-{self.inputs_token}"
 
+    def _folded(self, name: str) -> dict:
+        """Fold the oldest part that is outweighed with all later ones; return the table's entry."""
+        entry = self.tables[name]
+        parts, changes = entry["parts"], entry.get("changes", [])
+        if len(parts) + len(changes) <= _FOLD_RATIO:
+            return entry
+        folders = (f"{self.root}/{name}/{part}" for part in parts + changes)
+        sizes = [files.n_bytes(self.spark, folder) for folder in folders]
+        light = (n for n, size in enumerate(sizes) if _FOLD_RATIO * size <= sum(sizes[n + 1 :]))
+        if (first := next(light, None)) is None:
+            return entry
+        if not changes:
+            rows = self._read(name, parts[first:], entry["format"])
+            self._add_part(name, rows.hint("rebalance"), entry["format"], parts[:first])
+        elif first < len(parts):
+            self.write(name, self.table(name).hint("rebalance"), entry["format"])
+        else:
+            kept, folded = changes[: first - len(parts)], changes[first - len(parts) :]
+            newest = self._newest_changes(name, folded).drop("_change_no").hint("rebalance")
+            self._add_changes(name, newest, entry["keys"], kept)
+        return self.tables[name]
+
+    def _add_changes(self, name: str, rows: DataFrame, keys: Sequence[str], kept: list) -> None:
+        part, numbered = self.new_part(), rows.selectExpr("*", f"{len(kept)} as _change_no")
+        write_files(numbered, f"{self.root}/{name}/{part}", "parquet")
+        self.tables[name] = self.tables[name] | {"keys": list(keys), "changes": [*kept, part]}
+
     def _add_part(self, name: str, rows: DataFrame, file_format: str, kept: list[str]) -> None:
         part = self.new_part()
         write_files(rows, f"{self.root}/{name}/{part}", file_format)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from skyloom.runtime import scratch_path, scratch_table
+from skyloom.runtime import scratch_path, scratch_scope, scratch_table
 from skyloom.sources.store import MissingTableError, compact_tables, open_release
 from tests.support import frame, tuples
 
@@ -58,6 +58,38 @@ def test_upserts_write_only_their_changes_and_compaction_keeps_the_rows(spark, t
     assert "changes" not in compacted.tables["t"] and len(compacted.tables["t"]["parts"]) == 1
 
 
+def test_parts_are_folded_as_they_pile_up_without_rewriting_the_whole(spark, tmp_path):
+    draw, expected, log = random.Random(2), dict.fromkeys(range(3000), "first"), []
+    draft = open_release(spark, str(tmp_path)).next()
+    draft.write("t", frame(spark, ROWS, expected.items()).coalesce(1))
+    first_part = draft.tables["t"]["parts"]
+    for batch in range(18):
+        keys = draw.sample(range(2950, 3050), 20)
+        changed, removed = dict.fromkeys(keys[:15], f"batch {batch}"), keys[15:]
+        rows, draft = frame(spark, ROWS, changed.items()).coalesce(1), draft.publish().next()
+        draft.upsert("t", rows, ["key"], frame(spark, "key int", zip(removed)).coalesce(1))
+        draft.append("log", rows)
+        expected = {key: expected[key] for key in expected.keys() - removed} | changed
+        log += changed.items()
+        assert max(len(draft.tables["t"]["changes"]), len(draft.tables["log"]["parts"])) <= 7
+    assert draft.tables["t"]["parts"] == first_part
+    assert tuples(draft.table("t")) == tuples(expected.items())
+    assert tuples(draft.table("log")) == tuples(log)
+    assert tuples(open_release(spark, str(tmp_path), 3).table("log")) == tuples(log[:30])
+
+
+def test_a_scope_frees_only_the_scratch_tables_that_were_made_in_it(spark):
+    def is_there(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = scratch_table(spark.range(1))
+    with scratch_scope(spark) as free:
+        inside = scratch_table(spark.range(2))
+    after = scratch_table(inside)
+    free()
+    assert [is_there(table) for table in (before, inside, after)] == [True, False, True]
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")

@@ -190,6 +190,19 @@ def test_streams_take_files_in_batches_and_set_bad_rows_aside(spark, awkward_dir
     assert_same_rows(parsed.table("rejected"), ingest.read_bright_stars(rows).rejected)
 
 
+def test_a_long_stream_keeps_its_table_in_few_parts(spark, awkward_dir, tmp_path):
+    rows, feed, output = records(awkward_dir, FEED), tmp_path / f"{FEED}.parquet", f"{tmp_path}/out"
+    feed.mkdir()
+    for number in range(50):
+        pq.write_table(arrow_table(FEED, rows[number::50]), feed / f"{number}.parquet")
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        last = revision_streams.track_latest(spark, str(tmp_path), output, Pace(bytes_per_batch=1))
+    assert last.number == 50
+    assert_same_rows(last.table("latest"), expected(awkward_dir, "stream_latest_astrometry"))
+    entries = [open_release(spark, output, number).tables["latest"] for number in range(1, 51)]
+    assert max(len(entry["parts"] + entry.get("changes", [])) for entry in entries) <= 10
+
+
 def test_a_stream_on_which_nothing_has_arrived_gives_empty_tables(spark, tmp_path):
     (tmp_path / f"{FEED}.parquet").mkdir()
     stored = revision_streams.watch_quality(spark, str(tmp_path), str(tmp_path / "out"))
