@@ -1,32 +1,35 @@
 """Find benchmark items that have leaked into training documents.
 
-Items are indexed in entries of up to 32 words. Every document is cut into passages of 64 words
-that overlap by half, so any copied entry lies whole in one of them, and every passage is a query.
-A copied part of an entry may score low, so a passage also retrieves the items whose n-grams it has.
-What it retrieves is verified by the n-grams that the text around it shares with the item. The index
-travels to the documents, which are not shuffled.
+Items are indexed in short entries that overlap so that every n-gram lies whole in one. Their terms
+are word triples, and an entry's threshold is low enough for any of its n-grams to reach. Every
+document is cut into overlapping passages, and every passage is a query. So whatever shares an
+n-gram with an item retrieves it, and is then verified by all that the text around it shares with
+the question and the answer. The index travels to the documents.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from math import ceil
+from math import ceil, fsum
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from skyloom.functions.sql import literal, named
-from skyloom.llm.arrays import lists, mix, offsets_of, owners, ranges, run_offsets, sorted_distinct
+from skyloom.llm.arrays import lists, mix, offsets_of, owners, ranges, sorted_distinct
 from skyloom.llm.steps import carried, derive, packed, stored, with_rest
-from skyloom.llm.wand import Collection, Index, best_score, build_index, search
+from skyloom.llm.wand import Collection, Index, build_index, search
 from skyloom.llm.words import Words, character_classes, class_words
+from skyloom.operators.joins import lookup
+from skyloom.runtime import union_all
 
-ENTRY_WORDS = 32
+NGRAMS_PER_ENTRY = 4
+PASSAGE_STRIDE = 56
 # A larger benchmark is indexed and searched in several parts of about this size.
 MAX_INDEX_BYTES = 16 << 20
 
@@ -37,14 +40,15 @@ _MEASURES = ("score", "question_overlap", "answer_overlap")
 class LeakRules:
     """What counts as a leak.
 
-    A passage retrieves an entry if it reaches `min_score` of the entry's own BM25 score. The
-    overlap of a question or answer is the share of its words that lie in a run of `ngram_words`
-    words (all, if it has fewer) that the text has too. An item has leaked if its parts with
-    `min_overlap` or more together have `min_words` such words, which rules out chance.
+    A passage retrieves an entry if it reaches `min_score` of the entry's own BM25 score, or as much
+    as the entry's lightest n-gram of `ngram_words` words does. The overlap of a question or answer
+    is the share of its words that lie in an n-gram (all, if it has fewer) that the text has too.
+    An item has leaked if its parts with `min_overlap` or more together have `min_words` such words,
+    which rules out chance.
 
-    Whatever the score and overlaps, it has also leaked if the text has `min_run_words` of its words
-    in a row, `min_copied_words` of them in runs of `ngram_words`, or the whole item. Only an item
-    of under `ngram_words` words is too short for that, as any text may have it by chance.
+    Whatever the overlaps, it has also leaked if the text has `min_run_words` of its words in a row,
+    `min_copied_words` of them in n-grams, or the whole item. Only an item that is shorter than an
+    n-gram cannot leak, as any text may have it by chance.
     """
 
     min_score: float = 0.5
@@ -57,17 +61,18 @@ class LeakRules:
     def __post_init__(self) -> None:
         if min(self.min_run_words, self.min_copied_words) < self.ngram_words:
             raise ValueError("min_run_words and min_copied_words must be ngram_words or more")
-        if not 0 < self.min_score <= 1 or min(self.ngram_words, self.min_words) < 1:
-            raise ValueError("min_score must be above 0 and at most 1, and word counts positive")
+        if self.min_words < 2 * self.ngram_words - 1:
+            raise ValueError("min_words must be more than two parts without an n-gram can have")
+        if not 0 < self.min_score <= 1 or self.ngram_words < 1:
+            raise ValueError("min_score must be above 0 and at most 1, and ngram_words positive")
 
+    @property
+    def term_words(self) -> int:
+        return min(self.ngram_words, 3)
 
-@dataclass(frozen=True)
-class _Ngrams:
-    """N-gram `i` of the sorted `digests` occurs in `items[offsets[i]:offsets[i + 1]]`."""
-
-    digests: np.ndarray
-    offsets: np.ndarray
-    items: np.ndarray
+    @property
+    def entry_words(self) -> int:
+        return self.ngram_words + NGRAMS_PER_ENTRY - 1
 
 
 @dataclass(frozen=True)
@@ -76,9 +81,10 @@ class _Benchmark:
 
     item_ids: pa.Array
     words: Words
+    word_digests: np.ndarray
+    term_digests: np.ndarray
     entry_items: np.ndarray
     index: Index
-    ngrams: _Ngrams
     classes: np.ndarray
 
 
@@ -98,12 +104,14 @@ def flag_contaminated(
 ) -> DataFrame:
     """Per row: the columns in `keep`, `contaminated`, and the `leaks` in its `text` by item.
 
-    `items` has `item_id`, `question` and `answer`; a leak has `item_id`, `score`,
-    `question_overlap` and `answer_overlap`. Words are runs of letters and digits in lower case, so
-    punctuation and layout do not hide a leak. Whole texts are searched and every item above the
-    threshold is verified, ties included. Null texts count as empty, and an empty part has overlap
-    0. Repeated items count once. Rows are judged alone, whatever their ids, so repeated rows agree
-    and no rows give no rows. The added columns replace those of the same names.
+    `items` has `item_id`, `question` and `answer`; a leak has `item_id`, `question_overlap`,
+    `answer_overlap` and `score`, the mean over the item's entries of their best retrieved scores.
+    Words are runs of letters and digits in lower case, so punctuation and layout do not hide a
+    leak. Whole texts are searched and every item above the threshold is verified, ties included.
+
+    Null texts count as empty, and an empty part has overlap 0. Repeated items count once. Rows are
+    judged alone, whatever their ids, so repeated rows agree and no rows give no rows. The added
+    columns replace those of the same names.
     """
     kept = carried(docs, ["contaminated", "leaks"], keep)
     return _with_leaks(docs, kept, items, rules, max_index_bytes).select(
@@ -141,24 +149,30 @@ def _with_leaks(
     measures = ", ".join(f"{measure} double" for measure in _MEASURES)
     leaks = f"array<struct<item_id {items.schema['item_id'].dataType.simpleString()}, {measures}>>"
     items, n_parts = _in_parts(items, max_index_bytes)
-    spreads, n_entries, n_words = _count_terms(items, classes)
+    spreads, n_entries, n_terms = _count_terms(items, classes, rules)
 
     def search_part(rows: DataFrame, number: int, passed_on: list[str]) -> DataFrame:
         part = items.where(f"part = {number}").orderBy(*items.columns).toArrow()
         counts = spreads.where(f"array_contains(parts, {number})").drop("parts").toArrow()
-        benchmark = _index_items(part, classes, rules, counts, n_entries, n_words)
+        benchmark = _index_items(part, classes, rules, counts, n_entries, n_terms)
         find = partial(_search_texts, benchmark, rules)
-        searched = derive(rows, "text", find, f"found {leaks}", [*passed_on, "leaks"])
-        return searched.selectExpr(*passed_on, "leaks || found as leaks")
+        return derive(rows, "text", find, f"leaks {leaks}", passed_on)
 
-    # Parquet cannot hold a struct without fields.
-    others = [name for name in kept if name != "text"]
-    given = packed(others) if others else F.lit(0).alias("given")
-    rows = docs.select(given, "text", F.array().cast(leaks).alias("leaks"))
+    rows = docs.select(packed([name for name in kept if name != "text"]), "text")
+    passed_on = ["given", "text"] if "text" in kept else ["given"]
     *earlier, last = range(n_parts)
-    for part in earlier:
-        rows = stored(search_part(rows, part, ["given", "text"]))
-    return search_part(rows, last, ["given", "text"] if "text" in kept else ["given"])
+    if not earlier:
+        return search_part(rows, last, passed_on)
+
+    # Of the passes before the last, only the leaks are kept, under the digests of their texts.
+    rows = rows.selectExpr("*", "unhex(sha2(coalesce(text, ''), 256)) as digest")
+    hits = union_all(
+        stored(search_part(rows, part, ["digest"]).where("size(leaks) > 0").distinct())
+        for part in earlier
+    )
+    hits = stored(hits.groupBy("digest").agg(*named(earlier="flatten(collect_list(leaks))")))
+    searched = search_part(lookup(rows, hits, ["digest"]), last, [*passed_on, "earlier"])
+    return searched.selectExpr(*passed_on, "coalesce(earlier, array()) || leaks as leaks")
 
 
 def _in_parts(items: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
@@ -173,17 +187,18 @@ def _in_parts(items: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
     return items.selectExpr("*", f"{part} as part"), n_parts
 
 
-def _count_terms(items: DataFrame, classes: np.ndarray) -> tuple[DataFrame, int, int]:
-    """Each `term` with its `spread` over all entries and its `parts`; all entries; all words."""
+def _count_terms(
+    items: DataFrame, classes: np.ndarray, rules: LeakRules
+) -> tuple[DataFrame, int, int]:
+    """Each `term` with its `spread` over all entries and its `parts`; all entries; all terms."""
 
     def cut(texts: pa.Array) -> list[pa.Array]:
         words = class_words(pc.utf8_lower(texts), classes)
-        n_entries, sizes = _cut_entries(np.diff(words.offsets))
-        entries = lists(offsets_of(sizes), words.vocabulary.take(words.codes))
-        return [lists(offsets_of(n_entries), entries)]
+        n_entries, sizes, terms = _entries(_digests(words)[words.codes], words.offsets, rules)
+        return [lists(offsets_of(n_entries), lists(offsets_of(sizes), terms))]
 
     texts = items.selectExpr("part", "concat(question, ' ', answer) as text")
-    entries = derive(texts, "text", cut, "entries array<array<string>>", ["part"])
+    entries = derive(texts, "text", cut, "entries array<array<long>>", ["part"])
     entries = stored(entries.selectExpr("part", "explode(entries) as terms"))
     spreads = (
         entries.selectExpr("part", "explode(array_distinct(terms)) as term")
@@ -193,11 +208,27 @@ def _count_terms(items: DataFrame, classes: np.ndarray) -> tuple[DataFrame, int,
     return stored(spreads), *entries.selectExpr("count(*)", "coalesce(sum(size(terms)), 0)").first()
 
 
-def _cut_entries(n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each item's number of entries, and their sizes, which are equal to within one word."""
-    n_entries = -(-n_words // ENTRY_WORDS)
-    item, numbers = owners(n_entries), ranges(np.zeros_like(n_entries), n_entries)
-    return n_entries, (n_words[item] + numbers) // n_entries[item]
+def _digests(words: Words) -> np.ndarray:
+    """Of the vocabulary. Unlike the words' numbers, they are the same in all parts."""
+    spelt = words.vocabulary.cast(pa.binary()).to_pylist()
+    return np.array([xxh3_64_intdigest(word) for word in spelt], np.uint64)
+
+
+def _terms_at(digests: np.ndarray, places: np.ndarray, rules: LeakRules) -> np.ndarray:
+    terms = np.uint64(0)
+    for step in range(rules.term_words):
+        terms = mix(terms, digests[places + step])
+    return terms.view(np.int64)
+
+
+def _entries(digests: np.ndarray, offsets: np.ndarray, rules: LeakRules) -> tuple[np.ndarray, ...]:
+    """Each item's number of entries, each entry's number of terms, and the terms' digests."""
+    n_ngrams = np.maximum(np.diff(offsets) - rules.ngram_words + 1, 0)
+    n_entries = -(-n_ngrams // NGRAMS_PER_ENTRY)
+    items = owners(n_entries)
+    starts = offsets[items] + NGRAMS_PER_ENTRY * ranges(np.zeros_like(n_entries), n_entries)
+    sizes = np.minimum(rules.entry_words, offsets[items + 1] - starts) - rules.term_words + 1
+    return n_entries, sizes, _terms_at(digests, ranges(starts, sizes), rules)
 
 
 def _index_items(
@@ -206,35 +237,20 @@ def _index_items(
     rules: LeakRules,
     counts: pa.Table,
     all_entries: int,
-    all_words: int,
+    all_terms: int,
 ) -> _Benchmark:
     """Index a part of the benchmark, with the weights that `_count_terms` gives for the whole."""
     parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
     texts = pa.array([text for pair in parts for text in pair], pa.string())
     words = class_words(pc.utf8_lower(texts), classes)
-    n_words = np.diff(words.offsets[::2])
-    n_entries, sizes = _cut_entries(n_words)
-    item = owners(n_entries)
-    spreads = counts["spread"].take(pc.index_in(words.vocabulary, counts["term"])).to_numpy()
-    whole = Collection(all_entries, all_words, spreads)
-    index = build_index(words.codes, sizes, len(words.vocabulary), whole)
-    ngrams = _index_ngrams(words.codes, n_words, rules.ngram_words)
-    return _Benchmark(items["item_id"].combine_chunks(), words, item, index, ngrams, classes)
-
-
-def _index_ngrams(terms: np.ndarray, n_words: np.ndarray, size: int) -> _Ngrams:
-    n_ngrams = np.maximum(n_words - size + 1, 0)
-    digests = _ngram_digests(terms, size)[ranges(offsets_of(n_words)[:-1], n_ngrams)]
-    order = np.argsort(digests)
-    offsets = run_offsets(digests[order])
-    return _Ngrams(digests[order[offsets[:-1]]], offsets, owners(n_ngrams)[order])
-
-
-def _ngram_digests(terms: np.ndarray, size: int) -> np.ndarray:
-    terms, digests = terms.astype(np.uint64), np.ones(max(len(terms) - size + 1, 0), np.uint64)
-    for shift in range(size):
-        digests = mix(digests, terms[shift : shift + len(digests)])
-    return digests
+    digests = _digests(words)
+    n_entries, sizes, terms = _entries(digests[words.codes], words.offsets[::2], rules)
+    known, spreads = (column.to_numpy() for column in counts.sort_by("term").columns)
+    whole, terms = Collection(all_entries, all_terms, spreads), np.searchsorted(known, terms)
+    run_terms = rules.ngram_words - rules.term_words + 1
+    index = build_index(terms, sizes, len(known), rules.min_score, run_terms, whole)
+    ids = items["item_id"].combine_chunks()
+    return _Benchmark(ids, words, digests, known, owners(n_entries), index, classes)
 
 
 def _search_texts(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> list[pa.Array]:
@@ -249,62 +265,54 @@ def _leaks(benchmark: _Benchmark, rules: LeakRules, texts: pa.Array) -> Iterator
     """Row, item and measures of the leaks in `texts`."""
     words = class_words(pc.utf8_lower(texts), benchmark.classes)
     known = pc.index_in(words.vocabulary, benchmark.words.vocabulary).fill_null(-1)
-    terms = known.to_numpy().take(words.codes)
-
-    n_passages = np.maximum(-(-np.diff(words.offsets) // ENTRY_WORDS) - 1, 1)
+    codes = known.to_numpy().take(words.codes)
+    n_passages = -(-np.diff(words.offsets) // PASSAGE_STRIDE)
     rows = owners(n_passages)
-    starts = words.offsets[rows] + ENTRY_WORDS * ranges(np.zeros_like(n_passages), n_passages)
-    sizes = np.minimum(2 * ENTRY_WORDS, words.offsets[rows + 1] - starts)
-    asked = terms[ranges(starts, sizes)]
-    pairs = sorted_distinct((owners(sizes) << 32 | asked)[np.flatnonzero(asked >= 0)])
-    hits = search(benchmark.index, pairs >> 32, pairs & 0xFFFFFFFF, rules.min_score)
-
-    retrieved, scores = defaultdict(set), defaultdict(float)
-    for passage, entry, score in zip(*hits):
-        key = rows[passage], benchmark.entry_items[entry]
-        retrieved[key].add(passage)
-        scores[key] = max(scores[key], score)
-    for passage, item in _sharing_ngrams(benchmark, rules, terms, rows, starts):
-        retrieved[rows[passage], item].add(passage)
-
-    def low_score(passage: int, item: int) -> float:
-        query = np.unique(terms[starts[passage] : starts[passage] + sizes[passage]])
-        entries = np.searchsorted(benchmark.entry_items, [item, item + 1])
-        return best_score(benchmark.index, query[query >= 0], *entries)
-
-    for (row, item), passages in retrieved.items():
-        first, middle, last = benchmark.words.offsets[2 * item : 2 * item + 3]
-        margins = [first - last, last - first + 2 * ENTRY_WORDS]
-        around = np.add.outer(starts[list(passages)], margins)
-        stretches = [terms[a:b].tolist() for a, b in around.clip(*words.offsets[row : row + 2])]
+    starts = words.offsets[rows] + PASSAGE_STRIDE * ranges(np.zeros_like(n_passages), n_passages)
+    stops = np.minimum(starts + PASSAGE_STRIDE + rules.entry_words - 1, words.offsets[rows + 1])
+    hits = search(benchmark.index, *_queries(benchmark, rules, codes, starts, stops))
+
+    retrieved = defaultdict(lambda: (set(), {}))
+    for passage, entry, score in zip(*(column.tolist() for column in hits)):
+        passages, scores = retrieved[rows[passage], benchmark.entry_items[entry]]
+        passages.add(passage)
+        scores[entry] = max(scores.get(entry, 0), score)
+
+    for (row, item), (passages, scores) in retrieved.items():
+        first, middle, last = benchmark.words.offsets[2 * item : 2 * item + 3].tolist()
+        if len(scores) * rules.entry_words < _fewest_words(middle - first, last - middle, rules):
+            continue
+        around = np.array([(starts[n] - (last - first), stops[n] + last - first) for n in passages])
+        stretches = [codes[a:b].tolist() for a, b in around.clip(*words.offsets[row : row + 2])]
         question, answer = benchmark.words.codes[first:middle], benchmark.words.codes[middle:last]
         leaked, overlaps = _verify(question.tolist(), answer.tolist(), stretches, rules)
         if leaked:
-            score = scores[row, item] or max(low_score(passage, item) for passage in passages)
-            yield row, item, score, *overlaps
-
-
-def _sharing_ngrams(
-    benchmark: _Benchmark, rules: LeakRules, terms: np.ndarray, rows: np.ndarray, starts: np.ndarray
-) -> Iterator[tuple]:
-    """Passage and item of the shared n-grams, wherever a row has enough of them for a leak."""
-    ngrams, size = benchmark.ngrams, rules.ngram_words
-    if not ngrams.digests.size:
-        return
-    digests = _ngram_digests(terms, size)
-    numbers = np.searchsorted(ngrams.digests[:-1], digests)
-    places = np.flatnonzero(ngrams.digests[numbers] == digests)
-    pairs = sorted_distinct((np.searchsorted(starts, places, "right") - 1) << 32 | numbers[places])
-    passages, numbers = pairs >> 32, pairs & 0xFFFFFFFF
-    firsts, counts = ngrams.offsets[numbers], ngrams.offsets[numbers + 1] - ngrams.offsets[numbers]
+            (n_entries,) = np.diff(np.searchsorted(benchmark.entry_items, [item, item + 1]))
+            yield row, item, fsum(scores.values()) / n_entries, *overlaps
+
+
+def _queries(
+    benchmark: _Benchmark, rules: LeakRules, codes: np.ndarray, starts: np.ndarray, stops
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each passage with each of its terms that the index has. Unknown words have the code -1."""
+    unknown = offsets_of(codes < 0)
+    places = np.flatnonzero(unknown[rules.term_words :] == unknown[: -rules.term_words])
+    digests = _terms_at(np.append(benchmark.word_digests, np.uint64(0))[codes], places, rules)
+    numbers = np.searchsorted(benchmark.term_digests, digests)
+    found = numbers < len(benchmark.term_digests)
+    found[found] = benchmark.term_digests[numbers[found]] == digests[found]
+    firsts, lasts = np.searchsorted(places[found], [starts, stops - rules.term_words + 1])
+    sizes = np.maximum(lasts - firsts, 0)
+    pairs = sorted_distinct(owners(sizes) << 32 | numbers[found][ranges(firsts, sizes)])
+    return pairs >> 32, pairs & 0xFFFFFFFF
+
+
+def _fewest_words(question_words: int, answer_words: int, rules: LeakRules) -> int:
+    """How many words of an item must lie in shared n-grams for it to have leaked."""
     # A part that is shorter than an n-gram adds its words without sharing one.
-    fewest = min(rules.min_words - size + 1, rules.min_run_words, rules.min_copied_words)
-    needed = np.minimum(np.diff(benchmark.words.offsets[::2]), fewest)
-    for a, b in pairwise(run_offsets(rows[passages])):
-        items = ngrams.items[ranges(firsts[a:b], counts[a:b])]
-        _, which, n_shared = np.unique(items, return_inverse=True, return_counts=True)
-        enough = n_shared[which] * size >= needed[items]
-        yield from zip(np.repeat(passages[a:b], counts[a:b])[enough], items[enough])
+    free = sum(size for size in (question_words, answer_words) if size < rules.ngram_words)
+    limits = rules.min_words - free, rules.min_run_words, rules.min_copied_words
+    return min(question_words + answer_words, *limits)
 
 
 def _verify(

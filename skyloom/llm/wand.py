@@ -1,109 +1,135 @@
 """A BM25 inverted index, searched by block-max WAND for all entries above a threshold.
 
-A score is the share of an entry's own BM25 score that a query reaches, so one threshold suits
-entries of any length. Posting lists are cut into blocks at the same entry numbers, and each block
-knows its highest impact (Ding and Suel, "Faster top-k document retrieval using block-max indexes",
-2011; Dimopoulos, Nepomnyachiy and Suel, 2013).
+A score is the share of an entry's own BM25 score that a query reaches. Posting lists are cut into
+blocks at the same entry numbers, and each block knows its highest impact (Ding and Suel, "Faster
+top-k document retrieval using block-max indexes", 2011). An entry's commonest terms together fall
+short of its threshold, so a hit has one of the others, the *essential* ones. Only those open a
+range of entries: a common term opens none, however long its list.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
-from skyloom.llm.arrays import owners, portions, ranges, run_offsets
+from skyloom.llm.arrays import offsets_of, owners, ranges, run_offsets, sorted_distinct
 
 K1, B = 1.2, 0.75
-# Impacts are integers, so that bounds and scores add up exactly. This is a whole score.
-FULL_SCORE = 1 << 20
+# Impacts are integers, so that bounds and scores add up exactly. This is every entry's threshold.
+_THRESHOLD = 1 << 20
 
 _BLOCK_ENTRIES = 8
-_CURSORS_AT_ONCE = 1 << 17
+_RANGES_AT_ONCE = 1 << 12
 
 
 class Index(NamedTuple):
-    """Postings in order of term and entry; `*_offsets` say where each block or term starts."""
+    """Postings by range of entries, term and entry; `*_offsets` say where each part starts."""
 
     n_entries: int
+    own_scores: np.ndarray
     entries: np.ndarray
     impacts: np.ndarray
     block_offsets: np.ndarray
-    block_ranges: np.ndarray
+    block_terms: np.ndarray
     block_maxima: np.ndarray
-    term_offsets: np.ndarray
+    range_offsets: np.ndarray
+    essential_offsets: np.ndarray
+    essential_ranges: np.ndarray
 
 
 class Collection(NamedTuple):
-    """How many entries and words there are in all, and for each term how many entries have it."""
+    """How many entries and terms there are in all, and for each term how many entries have it."""
 
     n_entries: int
-    n_words: int
+    n_uses: int
     spreads: np.ndarray
 
 
 def build_index(
-    terms: np.ndarray, entry_sizes: np.ndarray, n_terms: int, whole: Collection | None = None
+    terms: np.ndarray,
+    entry_sizes: np.ndarray,
+    n_terms: int,
+    min_score: float,
+    run_terms: int | None = None,
+    whole: Collection | None = None,
 ) -> Index:
-    """Index entries whose terms, numbered from 0, lie end to end, as a part of `whole` or alone."""
-    n_entries = len(entry_sizes)
-    keys, counts = np.unique(terms * np.int64(n_entries) + owners(entry_sizes), return_counts=True)
-    terms, entries = np.divmod(keys, max(n_entries, 1))
+    """Index entries whose terms, numbered from 0, lie end to end, as a part of `whole` or alone.
+
+    An entry's threshold is `min_score`, or less if any `run_terms` terms in a row score less.
+    """
+    n_entries, uses = len(entry_sizes), owners(entry_sizes)
+    keys = (uses // _BLOCK_ENTRIES * n_terms + terms) * _BLOCK_ENTRIES + uses % _BLOCK_ENTRIES
+    _, first_uses, postings, counts = np.unique(
+        keys, return_index=True, return_inverse=True, return_counts=True
+    )
+    terms, entries = terms[first_uses].astype(np.int64), uses[first_uses]
     whole = whole or Collection(n_entries, entry_sizes.sum(), np.bincount(terms))
     spread = whole.spreads[terms]
     rarity = np.log(1 + (whole.n_entries - spread + 0.5) / (spread + 0.5))
-    length = entry_sizes[entries] * whole.n_entries / max(whole.n_words, 1)
+    length = entry_sizes[entries] * whole.n_entries / max(whole.n_uses, 1)
     weights = rarity * counts * (K1 + 1) / (counts + K1 * (1 - B + B * length))
-    impacts = np.ceil(FULL_SCORE * weights / np.bincount(entries, weights)[entries])
-    offsets = run_offsets(terms, entries // _BLOCK_ENTRIES)
+
+    thresholds = min_score * np.bincount(entries, weights)
+    if run_terms:
+        n_runs = entry_sizes - run_terms + 1
+        starts = ranges(offsets_of(entry_sizes)[:-1], n_runs)
+        runs = sum((weights / counts)[postings[starts + step]] for step in range(run_terms))
+        np.minimum.at(thresholds, owners(n_runs), runs)
+    impacts = np.floor(_THRESHOLD * weights / thresholds[entries]).astype(np.int64) + 1
+    own_scores = np.bincount(entries, impacts).astype(np.int64)
+
+    order = np.lexsort([-spread, entries])
+    with_commoner = impacts[order].cumsum() - offsets_of(own_scores)[entries[order]]
+    essential = order[with_commoner >= _THRESHOLD]
+    essential = sorted_distinct(terms[essential] << 32 | entries[essential] // _BLOCK_ENTRIES)
+    offsets = run_offsets(entries // _BLOCK_ENTRIES, terms)
     firsts = offsets[:-1]
     return Index(
         n_entries=n_entries,
+        own_scores=own_scores,
         entries=entries,
         impacts=impacts,
         block_offsets=offsets,
-        block_ranges=entries[firsts] // _BLOCK_ENTRIES,
+        block_terms=terms[firsts],
         block_maxima=np.maximum.reduceat(impacts, firsts),
-        term_offsets=np.searchsorted(terms[firsts], np.arange(n_terms + 1)),
+        range_offsets=run_offsets(entries[firsts] // _BLOCK_ENTRIES),
+        essential_offsets=np.searchsorted(essential >> 32, np.arange(n_terms + 1)),
+        essential_ranges=essential & 0xFFFFFFFF,
     )
 
 
 def search(
-    index: Index, queries: np.ndarray, terms: np.ndarray, min_score: float
+    index: Index, queries: np.ndarray, terms: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query, entry and score of all that reach `min_score`, for distinct terms sorted by query.
+    """Query, entry and score of all that reach the threshold, for sorted, distinct query terms.
 
-    A range of entries is skipped whole unless the maxima of the query's blocks in it add up to the
+    An opened range is skipped whole unless the maxima of the query's blocks in it add up to the
     threshold. WAND then runs in all remaining ranges of all queries in step.
     """
-    threshold = min_score * FULL_SCORE
-    n_ranges = index.n_entries // _BLOCK_ENTRIES + 1
-    n_blocks = np.diff(index.term_offsets)[terms]
-    offsets = run_offsets(queries)
-    work = np.add.reduceat(n_blocks, offsets[:-1]) + n_ranges
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for first, last in portions(work, _CURSORS_AT_ONCE):
-        part = slice(offsets[first], offsets[last])
-        query = owners(np.diff(offsets[first : last + 1]))
-        blocks = ranges(index.term_offsets[terms[part]], n_blocks[part])
-        searches = np.repeat(query * n_ranges, n_blocks[part]) + index.block_ranges[blocks]
-        promising = np.bincount(searches, index.block_maxima[blocks]) >= threshold
-        live = np.flatnonzero(promising[searches])
-        for hits, entries, scores in _wand(index, searches[live], blocks[live], threshold):
-            found.append((queries[offsets[first + hits // n_ranges]], entries, scores))
+    for asking, searches, blocks in open_blocks(index, queries, terms):
+        live = (np.bincount(searches, index.block_maxima[blocks]) >= _THRESHOLD)[searches]
+        for hits, entries, scores in _wand(index, searches[live], blocks[live]):
+            found.append((asking[hits], entries, scores))
     queries, entries, scores = map(np.concatenate, zip(*found))
-    return queries, entries, np.minimum(scores / FULL_SCORE, 1)
+    return queries, entries, scores / index.own_scores[entries]
 
 
-def best_score(index: Index, terms: np.ndarray, first: int, last: int) -> float:
-    """The highest score that distinct `terms` reach in the entries from `first` up to `last`."""
-    scores = np.zeros(last - first)
-    starts, stops = index.block_offsets[index.term_offsets[[terms, terms + 1]]]
-    for start, stop in zip(starts, stops):
-        postings = slice(*start + np.searchsorted(index.entries[start:stop], [first, last]))
-        scores[index.entries[postings] - first] += index.impacts[postings]
-    return min(scores.max() / FULL_SCORE, 1)
+def open_blocks(index: Index, queries: np.ndarray, terms: np.ndarray) -> Iterator[tuple]:
+    """In portions: the query of each search of a range, and the searches with their blocks."""
+    asked, n_ranges = queries << 32 | terms, np.diff(index.essential_offsets)[terms]
+    opened = index.essential_ranges[ranges(index.essential_offsets[terms], n_ranges)]
+    opened = sorted_distinct(np.repeat(queries, n_ranges) << 32 | opened)
+    for first in range(0, len(opened), _RANGES_AT_ONCE):
+        asking, numbers = np.divmod(opened[first : first + _RANGES_AT_ONCE], 1 << 32)
+        starts, stops = index.range_offsets[[numbers, numbers + 1]]
+        searches, blocks = owners(stops - starts), ranges(starts, stops - starts)
+        offered = asking[searches] << 32 | index.block_terms[blocks]
+        wanted = asked[np.searchsorted(asked[:-1], offered)] == offered
+        yield asking, searches[wanted], blocks[wanted]
 
 
-def _wand(index: Index, searches: np.ndarray, blocks: np.ndarray, threshold: float):
+def _wand(index: Index, searches: np.ndarray, blocks: np.ndarray):
     """Yield search, entry and score of the hits, given one cursor per search and block.
 
     With the cursors in order of their entries, the pivot is the first at which the maxima add up
@@ -119,12 +145,12 @@ def _wand(index: Index, searches: np.ndarray, blocks: np.ndarray, threshold: flo
         entries, maxima = index.entries[cursors], index.block_maxima[blocks]
         bounds = maxima.cumsum()
         bounds -= (bounds - maxima)[firsts][owner]
-        within_reach = np.where(bounds >= threshold, entries, index.n_entries)
+        within_reach = np.where(bounds >= _THRESHOLD, entries, index.n_entries)
         pivots = np.minimum.reduceat(within_reach, firsts)
         aligned = entries[firsts] == pivots
         scored = np.flatnonzero(aligned[owner] & (entries == pivots[owner]))
         scores = np.bincount(owner[scored], index.impacts[cursors[scored]], len(firsts))
-        hits = np.flatnonzero(scores >= threshold)
+        hits = np.flatnonzero(scores >= _THRESHOLD)
         yield searches[firsts[hits]], pivots[hits], scores[hits]
 
         targets, ends = (pivots + aligned)[owner], index.block_offsets[blocks + 1]

@@ -13,7 +13,7 @@ from skyloom.llm.decontamination import (
     flag_contaminated,
     split_items,
 )
-from skyloom.llm.wand import build_index, search
+from skyloom.llm.wand import build_index, open_blocks, search
 from tests.llm.support import documents, physical_plan, prose, with_clashes, words
 from tests.support import assert_same_rows, frame, tuples
 
@@ -39,14 +39,34 @@ def test_wand_retrieves_what_scoring_everything_does(min_score):
         for q, query in enumerate(queries)
         if (score := sum(own.get(t, 0) for t in query) / sum(own.values())) >= min_score
     ]
-    index = build_index(np.concatenate(entries), sizes, 200)
+    index = build_index(np.concatenate(entries), sizes, 200, min_score)
     numbers = np.repeat(np.arange(150), [len(query) for query in queries])
-    found = search(index, numbers, np.concatenate(queries), min_score)
+    found = search(index, numbers, np.concatenate(queries))
     found = {(q, e): score for q, e, score in zip(*found)}
     assert expected and all(found.pop((q, e)) == pytest.approx(s, abs=1e-4) for q, e, s in expected)
     assert all(score < min_score + 1e-4 for score in found.values())
 
 
+def test_common_terms_open_no_blocks():
+    draw = np.random.default_rng(7)
+    shares = 1 / np.arange(3, 50_000)
+    texts = draw.choice(len(shares), (21_000, 42), p=shares / shares.sum())
+    texts[-50:, :21] = texts[:50, :21]
+    triples = texts[:, 2:] << 32 | texts[:, 1:-1] << 16 | texts[:, :-2]
+    # Every text begins with the same stock phrase.
+    triples[:, :2] = [0, 1]
+    terms = np.unique(triples, return_inverse=True)[1]
+    asked = np.unique(np.arange(1000)[:, None] << 32 | terms[-1000:])
+
+    def blocks_per_passage(n_items: int) -> float:
+        entries = terms[:n_items, :36].ravel()
+        index = build_index(entries, np.full(6 * n_items, 6), terms.max() + 1, 0.5, run_terms=3)
+        opened = open_blocks(index, asked >> 32, asked & 0xFFFFFFFF)
+        return sum(len(blocks) for *_, blocks in opened) / 1000
+
+    assert 0.5 < blocks_per_passage(20_000) < 2 * blocks_per_passage(200) < 5
+
+
 @pytest.mark.parametrize("max_index_bytes", [10**6, 4000], ids=["one index", "several"])
 def test_leaks_are_found_wherever_they_lie(spark, max_index_bytes):
     draw = random.Random(2)
@@ -83,7 +103,44 @@ def test_enough_copied_words_are_a_leak_however_long_the_item(spark):
         leaks.selectExpr("doc_id", "item_id", "score > 0 as scored"),
         [(n, 2 if part is short else 1, True) for n, part in enumerate(leaked)],
     )
-    assert leaks.where("doc_id = 0").first().score == pytest.approx(13 / 32, abs=1e-4)
+    # The first 13 words hold two whole entries of the 39, and about half of a third.
+    assert leaks.where("doc_id = 0").first().score == pytest.approx(2.5 / 39, abs=1e-3)
+
+
+def test_partial_leaks_equal_those_of_comparing_every_text_with_every_item(spark):
+    draw = random.Random(8)
+    items = [(words(draw, draw.randint(3, 40)), words(draw, draw.randint(0, 9))) for _ in range(25)]
+
+    def excerpts(item: list[str]) -> list[str]:
+        starts = [draw.randrange(len(item)) for _ in range(draw.randint(1, 4))]
+        return [word for n in starts for word in [*item[n : n + draw.randint(4, 14)], "and"]]
+
+    def covered(part: list[str], text: str, size: int) -> int:
+        size = min(size, len(part))
+        starts = range(len(part) - size + 1)
+        found = [n for n in starts if f" {' '.join(part[n : n + size])} " in text]
+        return len({n + step for n in found for step in range(size)})
+
+    def has_leaked(question: list[str], answer: list[str], text: str) -> bool:
+        counts = [(covered(part, text, 5), len(part)) for part in (question, answer)]
+        whole = question + answer
+        by_amount = covered(whole, text, 13) > 0 or covered(whole, text, 5) >= 15
+        return sum(n for n, size in counts if 2 * n >= size) >= 10 or len(whole) >= 5 and by_amount
+
+    texts = [
+        " ".join(["", *words(draw, n % 70), *excerpts(sum(draw.choice(items), [])), ""])
+        for n in range(400)
+    ]
+    expected = [
+        (doc_id, item_id)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if has_leaked(*item, text)
+    ]
+    assert 100 < len(expected) < 300
+    benchmark = frame(spark, ITEMS, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark)
+    assert_same_rows(leaks.select("doc_id", "item_id"), expected)
 
 
 def test_scores_do_not_depend_on_the_number_of_parts(spark):
@@ -124,7 +181,7 @@ def test_rows_are_dropped_by_their_own_text_without_a_shuffle(spark, max_index_b
 
     clashing = with_clashes(docs, "found", "given", "contaminated")
     left = drop_contaminated(clashing, items, max_index_bytes=max_index_bytes)
-    assert left.columns == clashing.columns and "Exchange" not in physical_plan(left)
+    assert left.columns == clashing.columns and "Exchange hashpart" not in physical_plan(left)
     assert_same_rows(left, [(key, clean, "mine", "mine", "mine") for key in (1, None)])
     bare = drop_contaminated(docs.select("text"), items, max_index_bytes=max_index_bytes)
     assert_same_rows(bare, [(clean,), (clean,)])
