@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named, struct
-from skyloom.llm.steps import carried, let, packed, stored
+from skyloom.llm.steps import carried, let, packed, stored, unpacked
 
 REACH = 200
 # The roles that complete each role. A name and an address without a secret are no credential.
@@ -25,13 +25,17 @@ COMPLEMENTS = {
 
 @dataclass(frozen=True)
 class Kind:
-    """A Java pattern that never matches the empty text, and a SQL condition on a match `found`."""
+    """A Java pattern that never matches the empty text, and a SQL condition on a match `found`.
+
+    What the pattern `lead` takes from the start of a match only leads up to the finding.
+    """
 
     name: str
     role: str
     strong: bool
     pattern: str
     condition: str = "true"
+    lead: str = ""
 
 
 _EQUALS = r"""["']?\x20*[:=]\x20*["']?"""
@@ -48,16 +52,15 @@ _ACCOUNT_CUE = rf"(?:user|login|(?:account|user)_?name|(?:client|account|user|ke
 _HOST_CUE = rf"(?:host|server|endpoint){_EQUALS}"
 
 # The three parts of scheme://account:phrase@host, and an address that has no such login.
-# Java can only look behind by a bounded distance.
 _IN_LOGIN, _IN_NAME = r"""[^\s"'<>/?#@]""", r"""[^\s"'<>/?#@:]"""
 _URL_ACCOUNT = rf"(?<=://){_IN_NAME}++(?={_IN_LOGIN}*+@)"
-_URL_PHRASE = rf"(?<=:)(?<=://{_IN_NAME}{{0,255}}:){_IN_LOGIN}++(?=@)"
-_URL_HOST = rf"(?<=@)(?<=://{_IN_LOGIN}{{1,511}}@){_VALUE}"
+_UP_TO_PHRASE, _UP_TO_HOST = rf"://{_IN_NAME}*+:", rf"://{_IN_LOGIN}++@"
+_URL_PHRASE, _URL_HOST = rf"{_UP_TO_PHRASE}{_IN_LOGIN}++(?=@)", rf"{_UP_TO_HOST}{_VALUE}"
 _PLAIN_URL_CUE = rf"[a-z][a-z0-9+]{{1,15}}+://(?!{_IN_LOGIN}*+@)"
 
 
 def _weak_pattern(cue: str, within_url: str) -> str:
-    return rf"(?i)(?<![a-z])(?:(?:{cue}){_VALUE}|{within_url})"
+    return rf"(?i)(?<![a-z])(?:{cue}){_VALUE}|{within_url}"
 
 
 KINDS = (
@@ -72,9 +75,22 @@ KINDS = (
         r"(?<![\w/+-])[\w/+-]{20,}={0,2}",
         "found rlike '[0-9]' and found rlike '[A-Z]' and found rlike '[a-z]'",
     ),
-    Kind("phrase", "secret", False, _weak_pattern(_PHRASE_CUE, _URL_PHRASE), f"not {_LONG_VALUE}"),
+    Kind(
+        "phrase",
+        "secret",
+        False,
+        _weak_pattern(_PHRASE_CUE, _URL_PHRASE),
+        f"startswith(found, '://') or not {_LONG_VALUE}",
+        lead=_UP_TO_PHRASE,
+    ),
     Kind("account", "identifier", False, _weak_pattern(_ACCOUNT_CUE, _URL_ACCOUNT)),
-    Kind("endpoint", "endpoint", False, _weak_pattern(f"{_PLAIN_URL_CUE}|{_HOST_CUE}", _URL_HOST)),
+    Kind(
+        "endpoint",
+        "endpoint",
+        False,
+        _weak_pattern(f"{_PLAIN_URL_CUE}|{_HOST_CUE}", _URL_HOST),
+        lead=_UP_TO_HOST,
+    ),
 )
 
 # A blank line, a [section] heading or a rule of dashes begins a new scope.
@@ -90,8 +106,8 @@ def scan_secrets(
     """Per row, the columns in `keep` and `findings`: `start`, `end`, `kind`, `role` and `strong`.
 
     Each kind's matches are the leftmost that do not overlap, over the whole text; those that fail
-    its condition are then dropped. Offsets are those of the whole match, in code points from 0,
-    the end excluded. Findings are ordered by start, then as in `kinds`. A weak part needs a
+    its condition are then dropped. Offsets are those of the match less its lead, in code points
+    from 0, the end excluded. Findings are ordered by start, then as in `kinds`. A weak part needs a
     complementary part that does not overlap it, at most `reach` characters away.
 
     A null or empty text has no findings. Rows are scanned alone, whatever their ids, so repeated
@@ -100,8 +116,9 @@ def scan_secrets(
     of_all_kinds = " || ".join(_matches(kind, rank) for rank, kind in enumerate(kinds))
     borders = f"if(exists(parts, p -> p.valid and not p.strong), {_matches(_BORDER, -1)}, array())"
     matches = let("parts", of_all_kinds, f"parts || {borders}")
+    kept = carried(docs, ["findings"], keep)
     scanned = stored(
-        docs.select(packed(carried(docs, ["findings"], keep)), "text")
+        docs.select(packed(kept), "text")
         .selectExpr("given", "coalesce(text, '') as text")
         .selectExpr("given", "monotonically_increasing_id() as row", f"{matches} as matches")
     )
@@ -111,22 +128,23 @@ def scan_secrets(
     findings = reported.groupBy("row").agg(
         F.transform(F.expr(ordered), lambda part: part.dropFields("rank")).alias("findings")
     )
-    return scanned.join(findings, "row", "left").selectExpr(
-        "given.*", "coalesce(findings, array()) as findings"
+    return scanned.join(findings, "row", "left").select(
+        *unpacked(kept), *named(findings="coalesce(findings, array())")
     )
 
 
 def _matches(kind: Kind, rank: int) -> str:
     """A kind's matches in order, each with its size and its distance from the one before."""
     pattern = literal(kind.pattern)
+    lead = f"length(regexp_extract(found, {literal(f'^(?:{kind.lead})')}, 0))" if kind.lead else "0"
     part = struct(
         rank=str(rank),
         kind=literal(kind.name),
         role=literal(kind.role),
         strong=str(kind.strong),
         number="i",
-        gap="length(gaps[i])",
-        size="length(found)",
+        gap=f"length(gaps[i]) + {lead}",
+        size=f"length(found) - {lead}",
         valid=kind.condition,
     )
     gaps = f"if(size(hits) = 0, null, split(text, {pattern}))"

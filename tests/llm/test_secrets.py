@@ -84,6 +84,38 @@ def test_connection_strings_and_requests_are_taken_apart(spark):
     assert reported(spark, list(cases)) == list(cases.values())
 
 
+def test_a_login_of_any_length_is_taken_apart(spark):
+    parts = [("account", "u" * 1000), ("phrase", "p" * 1000), ("endpoint", "db.example.com")]
+    assert reported(spark, ["sql://{}:{}@{}".format(*dict(parts).values())]) == [parts]
+
+
+def test_linked_parts_equal_those_of_trying_every_pair(spark):
+    draw, texts, expected = random.Random(2), [], []
+    roles = {"user=ann": "identifier", ACCESS: "identifier", "host=db": "endpoint"}
+    roles |= dict.fromkeys(["pin=1", KEY, "token=madeup"], "secret")
+    for number in range(200):
+        text, parts = "", []
+        for piece in draw.choices([*roles, "\n\n", "𝄞" * 150], k=8):
+            if piece in roles:
+                parts.append((len(text), len(text + piece), text.count("\n\n"), piece))
+            text += piece + " ." * draw.randint(1, 60) + " "
+        texts.append(text)
+        expected += [
+            (number, start, end)
+            for start, end, scope, piece in parts
+            if piece in (ACCESS, "token=madeup")
+            or any(
+                scope == other_scope
+                and (roles[piece] == "secret") != (roles[other] == "secret")
+                and max(other_start - end, start - other_end) <= 200
+                for other_start, other_end, other_scope, other in parts
+            )
+        ]
+    found = scan_secrets(documents(spark, enumerate(texts))).selectExpr("*", "inline(findings)")
+    assert found.where("not strong").count() > 200
+    assert_same_rows(found.select("doc_id", "start", "end"), expected)
+
+
 def test_the_reach_is_exact_wherever_the_bins_fall(spark):
     cases = [
         (" " * indent + first + " " * gap + second, gap)
@@ -105,3 +137,4 @@ def test_odd_rows(spark):
         [(key, "mine", n) for (key, _), n in zip(rows, [0, 0, 1, 1, 1, 0, 1, 40_000, 1])],
     )
     assert scan_secrets(documents(spark, [])).count() == 0
+    assert scan_secrets(documents(spark, rows[:2]), keep=[]).collect() == [([],), ([],)]
