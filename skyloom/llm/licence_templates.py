@@ -1,5 +1,7 @@
 """The texts by which licences are recognised."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyloom.functions.sql import literal
@@ -15,6 +17,18 @@ NAMES = {
         "CC BY-NC 4.0",
         "a Creative Commons Attribution-NonCommercial 4.0 International License",
     ),
+    "CC-BY-NC-ND-4.0": (
+        "CC BY-NC-ND 4.0",
+        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ),
+    "CC-BY-NC-SA-4.0": (
+        "CC BY-NC-SA 4.0",
+        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ),
+    "CC-BY-ND-4.0": (
+        "CC BY-ND 4.0",
+        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
+    ),
     "CC-BY-SA-4.0": (
         "CC BY-SA 4.0",
         "a Creative Commons Attribution-ShareAlike 4.0 International License",
@@ -128,19 +142,48 @@ UNVERSIONED = {
     "LicenseRef-MPL": ("the Mozilla Public License",),
 }
 RESERVED = "LicenseRef-All-Rights-Reserved"
+# For a notice that names a known family of licences, but a version or variant without a template.
+UNKNOWN = "LicenseRef-Unknown"
 # Precise notices often stand beside these, so each applies only where none before it does.
-FALLBACKS = (tuple(UNVERSIONED), (RESERVED,))
+FALLBACKS = ((UNKNOWN,), tuple(UNVERSIONED), (RESERVED,))
+
+# The words by which a title, a tag or a one-line notice names its licence.
+NAMING = (
+    r"\b(?:apache|artistic|boost|bsd|bsl|cc0?|creative commons|eclipse|epl|gfdl|gnu"
+    r"|[al]?gpl(?:v\d)?|general public|isc|mit|mozilla|mpl|rights reserved|unlicense)\b"
+)
+# What makes another licence of a name, such as no commercial use, or no derived works.
+QUALIFIERS = (
+    r"\b(nc\b|non.?commercial)",
+    r"\b(nd\b|no.?deriv)",
+    r"\b(sa\b|share.?alike)",
+    r"\b(affero|agpl)",
+    r"\b(lesser|library general|lgpl)",
+)
+# A version, or a number of clauses, less a final ".0". The day of a date is none.
+VERSION = (
+    r"(?<![\d.])(\d(?:\.[1-9]\d*)?)(?:\.0)?(?!\.?\d)"
+    r"(?! (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)[a-z]* \d{4})"
+)
 
 
 def standard_templates(spark: SparkSession) -> DataFrame:
-    """Rows of `licence` and `text`: headers, titles, notices and SPDX tags of common licences."""
-    rows = [(RESERVED, "All rights reserved")]
-    rows += [*HEADERS.items(), *FULL_TEXTS.items(), *TITLES.items()]
-    rows += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES | TITLES]
+    """Rows of `licence`, `text` and `names`: headers, titles, notices and tags of common licences.
+
+    `names` is null for a wording that is long enough to be evidence by itself.
+    """
+    short = [(RESERVED, "All rights reserved"), *TITLES.items()]
+    short += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES | TITLES]
     for licence, names in (NAMES | UNVERSIONED).items():
-        rows += [(licence, phrasing.format(name)) for name in names for phrasing in PHRASINGS]
-    values = ", ".join(f"({literal(licence)}, {literal(text)})" for licence, text in rows)
-    return spark.sql(f"select * from values {values} as templates(licence, text)")
+        short += [(licence, phrasing.format(name)) for name in names for phrasing in PHRASINGS]
+
+    def names_in(text: str) -> str:
+        return f"array({', '.join(map(literal, re.findall(NAMING, text.lower())))})"
+
+    rows = [(licence, text, names_in(text)) for licence, text in short]
+    rows += [(licence, text, "null") for licence, text in [*HEADERS.items(), *FULL_TEXTS.items()]]
+    values = ", ".join(f"({literal(name)}, {literal(text)}, {names})" for name, text, names in rows)
+    return spark.sql(f"select * from values {values} as templates(licence, text, names)")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:

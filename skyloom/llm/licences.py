@@ -3,7 +3,8 @@
 Notices are compared with templates by the cosine of sparse TF-IDF vectors over words and word
 pairs. The inverse frequencies are those of the templates, so a file's verdict does not depend on
 what else is scanned. All of it is Spark SQL; a notice is scored once however many files carry it.
-Text is passed over only where the templates' own terms show that it cannot be similar enough.
+Text is passed over only where the templates' own terms show that it cannot be similar enough, and
+that is decided in its row, so that little but true notices is ever stored or shuffled.
 """
 
 import re
@@ -11,12 +12,18 @@ from collections import Counter
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyloom.functions.sql import literal, named, struct
-from skyloom.llm.licence_templates import FALLBACKS, standard_templates
-from skyloom.llm.steps import carried, let, packed, stored
+from skyloom.llm.licence_templates import (
+    FALLBACKS,
+    QUALIFIERS,
+    UNKNOWN,
+    VERSION,
+    standard_templates,
+)
+from skyloom.llm.steps import carried, let, packed, stored, tidy, unpacked
 from skyloom.operators.joins import lookup
 from skyloom.runtime import parallelism
 
@@ -40,33 +47,55 @@ def scan_licences(
     """Per row of `repo`, `path` and `text`: the columns in `keep` and the file's licence.
 
     Notices are the lines and the paragraphs anywhere in a text, less copyright holders, and the
-    whole of a file named like LICENSE or COPYING. A file's `licence` is that of its most similar
-    notice, the `FALLBACKS` coming last, with `licence_origin` "own". Else it is "inherited" from
-    the recognised licence file in the nearest directory at or above it in its repository.
+    whole of a file named like LICENSE or COPYING. `templates` has `licence`, `text` and optionally
+    `names`. A template with names fits only a notice that has one of them, and the same versions
+    and `QUALIFIERS`; if these alone keep all templates from fitting, the licence is `UNKNOWN`.
+
+    A file's `licence` is that of its most similar notice, the `FALLBACKS` coming last, with
+    `licence_origin` "own". Else it is "inherited" from the recognised licence file in the nearest
+    directory at or above it in its repository.
     `licence_path` is the file that decided. Ties go to the first licence, then path, in the
     alphabet; without a licence all four columns are null. They replace columns of the same names.
 
-    A null or empty text has no notice, a row without a path inherits nothing, and rows without a
-    repository form one repository. Repeated rows agree, and no rows give no rows.
+    A text of any length is read whole, and a null or empty one has no notice. A row without a path
+    inherits nothing, and rows without a repository form one repository. Repeated rows agree, and
+    no rows give no rows.
     """
     if templates is None:
         templates = standard_templates(files.sparkSession)
+    kept = carried(files, _ADDED, keep)
+    files = files.select(packed(kept), "repo", "path", "text")
+    judged = _with_own_verdicts(files, templates, min_similarity)
+    origin = "case when own is not null then 'own' when nearest is not null then 'inherited' end"
+    return lookup(judged, _inherited(judged), ["directory"], scatter_by="row").select(
+        *unpacked(kept),
+        *named(
+            licence="coalesce(own, nearest.verdict).licence",
+            similarity="coalesce(own, nearest.verdict).similarity",
+            licence_origin=origin,
+            licence_path="if(own is null, nearest.path, path)",
+        ),
+    )
+
+
+@tidy
+def _with_own_verdicts(files: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     weights, n_templates = _template_weights(templates)
     is_licence_file = f"substring_index(path, '/', -1) rlike {literal(_LICENCE_FILE)}"
     steps = "filter(split(path, '/'), step -> step not in ('', '.'))"
     steps = f"array_prepend({steps}, coalesce(string(repo), ''))"
     scanned = stored(
-        files.select(packed(carried(files, _ADDED, keep)), "repo", "path", "text").selectExpr(
+        files.selectExpr(
             "given",
             "monotonically_increasing_id() as row",
             "path",
             f"{is_licence_file} as is_licence_file",
             f"{let('steps', steps, 'slice(steps, 1, size(steps) - 1)')} as directory",
-            f"{_notices(is_licence_file, weights, min_similarity)} as notices",
+            f"{_notices(is_licence_file, weights, n_templates, min_similarity)} as notices",
         )
     )
     notices = scanned.selectExpr("row", "explode(notices) as text").selectExpr(
-        "*", "unhex(md5(text)) as id"
+        "*", f"struct(unhex(md5(text)) as digest, {_variant('text')} as variant) as id"
     )
     distinct = notices.select("id", "text").distinct()
     matches = _best_templates(distinct, weights, n_templates, min_similarity)
@@ -75,15 +104,7 @@ def scan_licences(
         .groupBy("row")
         .agg(*named(own=f"min({_ranked()})"))
     )
-    judged = stored(scanned.drop("notices").join(own, "row", "left"))
-    return lookup(judged, _inherited(judged), ["directory"], scatter_by="row").selectExpr(
-        "given.*",
-        "coalesce(own, nearest.verdict).licence as licence",
-        "coalesce(own, nearest.verdict).similarity as similarity",
-        "case when own is not null then 'own' when nearest is not null then 'inherited' end"
-        " as licence_origin",
-        "if(own is null, nearest.path, path) as licence_path",
-    )
+    return scanned.drop("notices").join(own, "row", "left")
 
 
 def _ranked() -> str:
@@ -100,11 +121,13 @@ def _ranked() -> str:
     )
 
 
-def _notices(whole: str, weights: DataFrame, min_similarity: float) -> str:
+def _notices(whole: str, weights: DataFrame, n_templates: int, min_similarity: float) -> str:
     """The distinct notices of `text` in lower case. Only a text with a cue is split."""
     least = max(min_similarity - _ROUNDING, 0) ** 2
-    cues, vocabulary = _cues_and_vocabulary(weights, least)
-    cue = _word_starts(cues)
+    terms = weights.selectExpr("xxhash64(id) as template", "id.names", "term", "weight", "idf")
+    terms = sorted(terms.collect(), key=lambda row: (row.template, row.term))
+    cue = _any_of(_cues(terms, least))
+    rarities = {row.term: row.idf for row in terms}
 
     def has_cue(text: str) -> str:
         return f"{text} rlike {literal(cue)}"
@@ -118,53 +141,64 @@ def _notices(whole: str, weights: DataFrame, min_similarity: float) -> str:
     readings = ", ".join(_without_holder("piece", end) for end in ("$", _SEPARATOR, cue))
     readings = f"if(piece rlike {literal(_YEARS)}, array({readings}), array(piece))"
     found = f"array_distinct(flatten(transform({cued}, piece -> {readings})))"
-    notices = f"filter({found}, notice -> {_known_enough('notice', vocabulary, least)})"
+    bound = _known_share("notice", rarities, _idf(n_templates, "0"))
+    notices = f"filter({found}, notice -> {bound} >= {least}D)"
     notices = f"if({has_cue('lowered')}, {notices}, array())"
     return let("lowered", _lowered("coalesce(text, '')"), notices)
 
 
-def _cues_and_vocabulary(weights: DataFrame, least: float) -> tuple[set[str], set[str]]:
-    """Words of which a notice needs one for a squared cosine of `least`, and all template words.
+def _cues(terms: list[Row], least: float) -> set[str]:
+    """Words and pairs of which a notice needs one to fit a template by a squared cosine of `least`.
 
     The cosine is at most the length of the part of a template's vector that the notice shares. So
-    each template gives cues until its terms without one are too light. Short words, which are
-    common in any text, are taken last.
+    a template without names gives cues until its terms without one are too light. Short words are
+    common in any text, so they are taken only after the pairs that they form.
     """
-    cues, vocabulary = set(), set()
-    squares = "sort_array(collect_list(struct(term, weight * weight)))"
-    for (terms,) in sorted(weights.groupBy("id").agg(F.expr(squares)).drop("id").collect()):
-        left = [(set(term.split()), square) for term, square in terms]
-        vocabulary.update(*(words for words, _ in left))
-        while left := [(words, square) for words, square in left if cues.isdisjoint(words)]:
+    cues = {name for row in terms for name in row.names or ()}
+    for _, rows in groupby((row for row in terms if row.names is None), lambda row: row.template):
+        left = [({row.term, *row.term.split()}, row.weight**2) for row in rows]
+        while left := [(parts, square) for parts, square in left if cues.isdisjoint(parts)]:
             if sum(square for _, square in left) < least:
                 break
             gains = Counter()
-            for words, square in left:
-                gains.update(dict.fromkeys(words, square))
-            cues.add(max(gains, key=lambda word: (len(word) > 4 or "." in word, gains[word], word)))
-    return cues, vocabulary
+            for parts, square in left:
+                gains.update(dict.fromkeys(parts, square))
+            cues.add(max(gains, key=lambda cue: (_rareness(cue), gains[cue], cue)))
+    return cues
+
+
+def _rareness(cue: str) -> int:
+    words = cue.split()
+    return 2 if max(map(len, words)) > 4 else len(words) - 1
 
 
-def _word_starts(words: set[str]) -> str:
-    """A pattern for words that begin with one of `words`. Grouping them makes it quick."""
+def _any_of(cues: set[str]) -> str:
+    """A pattern for these words and pairs, wherever a letter does not go on. Grouped for speed."""
+
+    def rest(cue: str) -> str:
+        return r"[^\p{L}\p{N}]*+".join(map(re.escape, cue[1:].split(" ")))
+
     groups = [
-        f"{first}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
-        for first, group in groupby(sorted(words), lambda word: word[0])
+        f"{first}(?:{'|'.join(map(rest, group))})"
+        for first, group in groupby(sorted(cues), lambda cue: cue[0])
     ]
-    return rf"(?<!\p{{L}})(?:{'|'.join(groups) or '(?!)'})"
+    return rf"(?<!\p{{L}})(?:{'|'.join(groups) or '(?!)'})(?:(?<!\p{{L}})|(?!\p{{L}}))"
 
 
-def _known_enough(text: str, vocabulary: set[str], least: float) -> str:
-    """Whether terms of the templates can make up `least` of the squared length of `text`.
+def _known_share(text: str, rarities: dict[str, float], unknown_rarity: str) -> str:
+    """At least the share that terms of the templates have in the squared length of `text`.
 
-    Each use of a known word adds at most 1.5 times the highest squared rarity, and so does the
-    pair that it starts. Each different unknown word and its pair add at least that rarity.
+    No squared cosine is higher. Each use of a known term adds at most 1.5 times its squared rarity
+    to that length, and each different unknown term adds at least its own.
     """
-    listed = ", ".join(map(literal, ["", *sorted(vocabulary)]))
-    known = "3 * (size(words) - size(unknown))"
-    enough = f"{known} >= {least}D * ({known} + 2 * size(array_distinct(unknown)) - 1)"
-    unknown = f"filter(words, word -> word not in ({listed}))"
-    return let("words", _words(text), let("unknown", unknown, enough))
+    # A map is searched from its start, so the common terms come first.
+    ordered = sorted(rarities.items(), key=lambda item: (len(item[0]), item[1])) or [("", 0)]
+    squares = ", ".join(f"{literal(term)}, {1.5 * rarity**2}D" for term, rarity in ordered)
+    listed = ", ".join(literal(term) for term, _ in ordered)
+    length = f"aggregate(known, 0D, (total, term) -> total + map({squares})[term])"
+    rest = f"pow({unknown_rarity}, 2) * size(array_except(terms, known))"
+    share = let("length", length, f"try_divide(length, length + {rest})")
+    return let("terms", _terms(text), let("known", f"filter(terms, t -> t in ({listed}))", share))
 
 
 def _lowered(text: str) -> str:
@@ -177,16 +211,24 @@ def _without_holder(text: str, end: str = "$") -> str:
     return f"regexp_replace({text}, {literal(holder)}, ' ')"
 
 
-def _words(text: str) -> str:
-    return rf"regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}]+(?:\\.\\d+)?', 0)"
+def _terms(text: str) -> str:
+    """The words of `text`, and each pair of neighbouring ones."""
+    words = rf"regexp_extract_all({text}, '[\\p{{L}}\\p{{N}}]+(?:\\.\\d+)?', 0)"
+    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    return let("words", words, f"words || {pairs}")
+
+
+def _variant(text: str) -> str:
+    """A digest of the versions and the `QUALIFIERS` in `text`."""
+    versions = f"sort_array(array_distinct(regexp_extract_all({text}, {literal(VERSION)}, 1)))"
+    return f"xxhash64({versions}, {', '.join(f'{text} rlike {literal(q)}' for q in QUALIFIERS)})"
 
 
 def _term_weights(texts: DataFrame) -> DataFrame:
-    """The damped frequency `tf` of each word and word pair of each `id`."""
-    pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
+    """The damped frequency `tf` of each of the `_terms` of each `id`."""
     return (
         texts.repartition(parallelism(texts.sparkSession), "id")
-        .selectExpr("id", f"explode({let('words', _words('text'), f'words || {pairs}')}) as term")
+        .selectExpr("id", f"explode({_terms('text')}) as term")
         .groupBy("id", "term")
         .agg(*named(tf="1 + ln(count(*))"))
     )
@@ -197,17 +239,20 @@ def _idf(n_templates: int, n_with_term: str) -> str:
 
 
 def _template_weights(templates: DataFrame) -> tuple[DataFrame, int]:
-    """The `weight` of each `term` in the unit vector of each template `id`, and their number."""
-    templates = templates.dropna(subset=["licence", "text"]).selectExpr(
-        "struct(licence, xxhash64(text) as variant) as id",
-        f"{_without_holder(_lowered('text'))} as text",
+    """Each `term` of each template `id`, with `idf` and unit `weight`; the number of templates."""
+    names = "names" if "names" in templates.columns else "cast(null as array<string>) as names"
+    templates = (
+        templates.dropna(subset=["licence", "text"])
+        .selectExpr("licence", names, f"{_without_holder(_lowered('text'))} as text")
+        .distinct()
+        .select("*", *named(digest="xxhash64(text)", variant=_variant("text")))
+        .selectExpr("struct(licence, digest, names, variant) as id", "text")
     )
-    templates = templates.distinct()
     n_templates = templates.count()
     idf = _idf(n_templates, "count(*) over (partition by term)")
     weights = (
         _term_weights(templates)
-        .selectExpr("id", "term", f"tf * {idf} as weight")
+        .selectExpr("id", "term", f"{idf} as idf", f"tf * {idf} as weight")
         .withColumn("weight", F.expr("weight / sqrt(sum(weight * weight) over (partition by id))"))
     )
     return stored(weights), n_templates
@@ -216,7 +261,7 @@ def _template_weights(templates: DataFrame) -> tuple[DataFrame, int]:
 def _best_templates(
     notices: DataFrame, weights: DataFrame, n_templates: int, min_similarity: float
 ) -> DataFrame:
-    """For each notice `id` that is similar enough to a template: `licence` and `similarity`."""
+    """For each notice `id` that is like a template and names it: `licence` and `similarity`."""
     postings = stored(
         weights.groupBy("term").agg(
             *named(postings="collect_list(struct(id as template, weight as share))")
@@ -224,23 +269,27 @@ def _best_templates(
     )
     idf = _idf(n_templates, "coalesce(array_size(postings), 0)")
     terms = lookup(_term_weights(notices), postings, ["term"]).selectExpr(
-        "id", "postings", f"tf * {idf} as weight"
+        "id", "term", "postings", f"tf * {idf} as weight"
     )
     # The row without a template sums up the notice's own squared length.
     itself = "struct(null as template, weight as share)"
+    has_name = "max(array_contains(template.names, term))"
     return (
-        terms.selectExpr("id", "weight", f"inline(coalesce(postings, array()) || array({itself}))")
+        terms.selectExpr("*", f"inline(coalesce(postings, array()) || array({itself}))")
         .groupBy("id", "template")
-        .agg(*named(product="sum(weight * share)"))
+        .agg(*named(product="sum(weight * share)", named=has_name))
         .selectExpr(
             "id",
-            "template.licence",
+            "template",
+            "named",
+            "template.names is not null and template.variant != id.variant as differs",
             "round(product / sqrt(max(if(template is null, product, 0)) over (partition by id)), 6)"
             " as similarity",
         )
-        .where(f"licence is not null and similarity >= {min_similarity}")
+        .where(f"template is not null and named is not false and similarity >= {min_similarity}")
+        .selectExpr("*", f"if(differs, {literal(UNKNOWN)}, template.licence) as licence")
         .groupBy("id")
-        .agg(*named(best=f"min_by({_ranked()}, struct(-similarity, licence))"))
+        .agg(*named(best="min(struct(differs, -similarity, licence, similarity))"))
         .select("id", "best.licence", "best.similarity")
     )
 

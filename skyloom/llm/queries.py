@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.functions.sql import named
 from skyloom.llm.decontamination import flag_contaminated, split_items
 from skyloom.llm.language import identify_languages, train_language_model
+from skyloom.llm.licences import scan_licences
 from skyloom.llm.line_dedup import remove_duplicate_lines
 from skyloom.llm.minhash import Similarity
 from skyloom.llm.near_dedup import near_duplicate_groups
@@ -66,6 +67,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def stated_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that every document states itself. Documents have no paths to inherit by."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    files = docs.selectExpr("doc_id", "source as repo", "string(null) as path", "text")
+    return scan_licences(files, keep=["doc_id"]).select("doc_id", "licence", "similarity")
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token ids, and whether decoding them gives its text back."""
     docs = read_corpus_table(spark, data_dir, "documents")

@@ -7,10 +7,19 @@ import textwrap
 from collections import Counter
 from itertools import pairwise
 
-from skyloom.llm.licence_templates import FULL_TEXTS, HEADERS, RESERVED, read_templates
+from skyloom.llm import licences, queries
+from skyloom.llm.licence_templates import (
+    FULL_TEXTS,
+    HEADERS,
+    RESERVED,
+    UNKNOWN,
+    read_templates,
+    standard_templates,
+)
 from skyloom.llm.licences import scan_licences
+from tests.llm.plain_licences import PlainScan
 from tests.llm.support import physical_plan, prose, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, records
 
 FILES = "repo string, path string, text string"
 MIT = f"MIT License\n\nCopyright (c) 2031 Ann Example\n\n{HEADERS['MIT']}"
@@ -56,6 +65,64 @@ def test_notices_need_no_set_phrase_and_may_follow_a_holder(spark):
     assert_same_rows(scan_licences(files).select("path", "licence"), expected)
 
 
+def test_a_notice_must_name_its_licence_and_no_other_variant_of_it(spark):
+    in_words = "This work is licensed under a Creative Commons {} 4.0 International License"
+    cases = {
+        "29 June 2007": None,
+        "Version 1.1": None,
+        "Changes\n\nVersion 2.0\n\nFaster.": None,
+        in_words.format("Attribution-NoDerivatives"): "CC-BY-ND-4.0",
+        in_words.format("Attribution Non-Commercial"): "CC-BY-NC-4.0",
+        "Licensed under CC BY-NC-ND 4.0": "CC-BY-NC-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-NC-ND 2.5": UNKNOWN,
+        "Distributed under the terms of the BSD 4-Clause License": UNKNOWN,
+        "Distributed under the terms of the MIT License, noncommercial": UNKNOWN,
+    }
+    rows = [("r", f"{n}.md", text) for n, text in enumerate(cases)] + [("r", "LICENSE", MIT)]
+    expected = [(path, cases.get(text) or "MIT") for _, path, text in rows]
+    scanned = scan_licences(frame(spark, FILES, rows))
+    assert_same_rows(scanned.select("path", "licence"), expected)
+    assert scanned.where("licence_origin = 'inherited'").count() == 3
+
+
+def test_verdicts_equal_those_of_scoring_every_line_and_paragraph(spark):
+    draw, templates = random.Random(3), standard_templates(spark).collect()
+
+    def garbled() -> str:
+        """A template that is deliberately damaged for the test, to about the threshold."""
+        kept = (word for word in draw.choice(templates).text.split() if draw.random() < 0.85)
+        return "".join(word + draw.choice([" "] * 12 + ["\n", " of ", " kato "]) for word in kept)
+
+    def path(number: int) -> str:
+        name = draw.choice(["LICENSE", "a", "b"])
+        return "/".join([*draw.choices("xy", k=draw.randint(0, 4)), f"{name}.{number}"])
+
+    texts = ["\n\n".join(garbled() for _ in range(number % 3)) for number in range(600)]
+    texts += [f"{prose(draw, 100_000)}\n\n{commented(HEADERS['ISC'])}"]
+    rows = [(str(number % 20), path(number), text) for number, text in enumerate(texts)]
+    expected = PlainScan(templates).verdicts(rows)
+    assert {verdict[2] for verdict in expected} == {"own", "inherited", None}
+    found = scan_licences(frame(spark, FILES, rows))
+    assert_same_rows(found, [row[:2] + verdict for row, verdict in zip(rows, expected)], 1e-5)
+
+
+def test_the_sample_corpus_is_scanned_whole_but_hardly_stored(spark, data_dir, monkeypatch):
+    store, n_stored = licences.stored, []
+
+    def measuring(rows):
+        table = store(rows)
+        if "notices" in table.columns:
+            n_stored.extend(table.selectExpr("sum(length(array_join(notices, '')))").first())
+        return table
+
+    monkeypatch.setattr(licences, "stored", measuring)
+    docs, plain = records(data_dir, "documents"), PlainScan(standard_templates(spark).collect())
+    expected = [(doc["doc_id"], *(plain.own(doc["text"]) or [None] * 4)[2:]) for doc in docs]
+    assert_same_rows(queries.stated_licences(spark, data_dir), expected, 1e-5)
+    assert 0 < sum(n_stored) < 0.01 * sum(len(doc["text"]) for doc in docs)
+
+
 def test_notices_of_given_templates_are_found_in_any_file(spark):
     templates = frame(spark, "licence string, text string", [("A", "do as you like"), ("B", "ask")])
     files = frame(spark, FILES, [("r", "a.c", "int a;\n// Do as you like!"), ("r", "b.c", "you")])
@@ -133,5 +200,5 @@ def test_the_nearest_licence_file_is_inherited(spark):
     assert_same_rows(scanned.drop("similarity"), [("mine", *case) for case in cases])
 
 
-def test_no_rows(spark):
-    assert scan_licences(frame(spark, FILES, [])).count() == 0
+def test_no_rows_and_no_kept_columns(spark):
+    assert scan_licences(frame(spark, FILES, []), keep=[]).count() == 0
