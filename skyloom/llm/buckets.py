@@ -23,7 +23,7 @@ from skyloom.llm.arrays import owners, portions, ranges, run_offsets
 from skyloom.llm.steps import stored
 from skyloom.operators.graph_kernels import lowest_connected
 from skyloom.operators.joins import lookup, matched
-from skyloom.runtime import union_all
+from skyloom.runtime import parallelism, union_all
 
 # Says for two equally long arrays of row numbers which of the pairs match.
 PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -48,12 +48,14 @@ def link_within_buckets(
     matcher: Callable[[pa.RecordBatch], PairTest],
     block_weight: int = BLOCK_WEIGHT,
     link_families: FamilyLinker | None = None,
+    breadth: int = 1,
 ) -> DataFrame:
     """Links `a`, `b` that connect any two members that share a bucket and match.
 
     `entries` has `bucket`, `id`, `weight` and `indexed`; two entries that are not indexed only
     probe the bucket and need not meet. `load` is asked only for the members that share a bucket.
-    Without `link_families`, families too are compared block against block.
+    Without `link_families`, families too are compared block against block. A matcher that gains
+    from larger arrays gets `breadth` times as many small tiles, and pairs, at a time.
     """
     buckets = (
         entries.groupBy("bucket")
@@ -68,7 +70,7 @@ def link_within_buckets(
     alone = members.selectExpr("*", f"explode({blocks}) as block").selectExpr(
         *_MEMBER, "block", "block as other", "id as root", "n_blocks > 1 as crowded"
     )
-    linked = stored(_link_tiles(alone, contents, matcher).where("crowded or moved"))
+    linked = stored(_link_tiles(alone, contents, matcher, breadth).where("crowded or moved"))
     links = [_moves(linked)]
     if linked.where("crowded and not settled").isEmpty():
         return links[0]
@@ -79,7 +81,8 @@ def link_within_buckets(
     sizes = stored(_unfinished_buckets(crowded, block_weight))
     is_family = f"n_seeking > {_MAX_SEEKING_BLOCKS}" if link_families else "false"
     if not (others := sizes.where(f"not ({is_family})")).isEmpty():
-        links.append(_moves(_link_tiles(_tiles_across_blocks(crowded, others), contents, matcher)))
+        tiles = _tiles_across_blocks(crowded, others)
+        links.append(_moves(_link_tiles(tiles, contents, matcher, breadth)))
     if not (families := sizes.where(is_family)).isEmpty():
         links.append(link_families(matched(crowded, families, ["bucket"]), contents))
     return union_all(links)
@@ -132,21 +135,25 @@ def _tiles_across_blocks(members: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def _link_tiles(
-    members: DataFrame, contents: DataFrame, matcher: Callable[[pa.RecordBatch], PairTest]
+    members: DataFrame,
+    contents: DataFrame,
+    matcher: Callable[[pa.RecordBatch], PairTest],
+    breadth: int,
 ) -> DataFrame:
     """Bring each `block` together with its `other` block, and lower every `root` by the matches."""
     passed_on = [*_MEMBER, "crowded"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            found = _sweep(rows, matcher(rows))
+        for rows in _whole_tiles(batches, breadth * BLOCK_WEIGHT):
+            found = _sweep(rows, matcher(rows), breadth * _PAIRS_AT_ONCE)
             yield pa.record_batch({name: rows[name] for name in passed_on} | found)
 
     outcome = members.selectExpr(*passed_on, "root", "true as moved", "true as settled")
     return (
         members.join(contents, "id")
         .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
-        .repartition(*_TILE)
+        # A tile costs by its pairs, so tasks must not be merged for having few bytes.
+        .repartition(parallelism(members.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block", "id")
         .mapInArrow(run, outcome.schema.toNullable())
     )
@@ -156,20 +163,20 @@ def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
     return run_offsets(*(rows[name].to_numpy() for name in _TILE))
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_tiles(batches: Iterator[pa.RecordBatch], weight: int) -> Iterator[pa.RecordBatch]:
     """Regroup sorted rows so that no tile is cut, and small tiles come many at a time."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
         offsets = _tile_offsets(rows)
         weights = np.add.reduceat(rows["weight"].to_numpy(), offsets[:-1])
-        parts = [rows[offsets[a] : offsets[b]] for a, b in portions(weights, BLOCK_WEIGHT)]
+        parts = [rows[offsets[a] : offsets[b]] for a, b in portions(weights, weight)]
         yield from parts[:-1]
         held = parts[-1:]
     yield from held
 
 
-def _sweep(rows: pa.RecordBatch, matches: PairTest) -> dict[str, np.ndarray]:
+def _sweep(rows: pa.RecordBatch, matches: PairTest, n_pairs: int) -> dict[str, np.ndarray]:
     """Let all rows go through their partners in step, skipping those they are connected to.
 
     A row's partners are the rows before it in a tile of one block, and the rows of the low block
@@ -185,7 +192,7 @@ def _sweep(rows: pa.RecordBatch, matches: PairTest) -> dict[str, np.ndarray]:
     roots, before = np.unique(rows["root"].to_numpy(), return_inverse=True)
     labels, active, done = before, np.flatnonzero(n_partners), 0
     while active.size:
-        stride = min(done + 1, max(1, _PAIRS_AT_ONCE // active.size))
+        stride = min(done + 1, max(1, n_pairs // active.size))
         sizes = np.minimum(n_partners[active] - done, stride)
         a, b = np.repeat(active, sizes), ranges(starts[tile[active]] + done, sizes)
         apart = np.flatnonzero(labels[a] != labels[b])

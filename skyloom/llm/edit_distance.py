@@ -1,6 +1,7 @@
 """Segment keys and the verification step of a join on edit distance, counted in code points."""
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -8,13 +9,23 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from skyloom.llm.arrays import lists, mix, offsets_of, owners
+from skyloom.llm.arrays import lists, mix, offsets_of
 from skyloom.llm.buckets import PairTest, differing_bits, parity_sketches
 from skyloom.llm.words import code_points
 
-_FIRST_BAND_EDITS = 15
-_COLUMNS_AT_ONCE = 256
-_PAIR_BINS = 256
+_WORD_BITS = 64
+# Fewer pairs than this are quicker one by one than in arrays.
+_FEW_PAIRS = 24
+_PAIRS_AT_ONCE = 4096
+_COLUMNS_IN_STEP = 32
+# To sketch a line costs as much as to refute this many pairs by their bands.
+_PAIRS_PER_SKETCH = 12
+_NGRAM_CHARS = 4
+_CHARS_PER_SKETCH_WORD = 40
+_SKETCH_LEVELS = 8
+_SKETCHES_AT_ONCE = 64
+_FIRST_REACH = 96
+_COLUMNS_AT_ONCE = 64
 
 
 class EditLimit(NamedTuple):
@@ -88,46 +99,111 @@ def segment_shifts(surplus: int, max_edits: int) -> Iterator[tuple[int, int]]:
 
 def edit_matcher(rows: pa.RecordBatch, limit: EditLimit) -> PairTest:
     """Tests whether two rows' `text`, never empty, are within the `limit` of each other."""
-    lines = rows["text"].to_pylist()
-    sizes = np.array([len(line) for line in lines])
-    points, offsets = code_points("".join(lines)), offsets_of(sizes)
-    following = np.roll(points, -1)
-    following[offsets[1:] - 1] = 0
-    # An edit takes away two character pairs and adds two, at most.
-    pairs = mix(points.astype(np.uint64) << np.uint64(32), following)
-    sketches = parity_sketches(pairs, sizes, 4)
-    # Parities cannot tell long lines apart, as those may differ in more pairs than there are bits.
-    bins = owners(sizes) * _PAIR_BINS + (pairs >> np.uint64(40)).view(np.int64) % _PAIR_BINS
-    counts = np.bincount(bins, minlength=len(lines) * _PAIR_BINS).astype(np.int32)
-    counts = counts.reshape(-1, _PAIR_BINS)
-
-    def line(row: int) -> np.ndarray:
-        return points[offsets[row] : offsets[row + 1]]
+    texts = rows["text"].to_pylist()
+    lines, sketches = Lines(texts), _Sketches(texts)
 
     def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        allowed = limit.for_longer(np.maximum(sizes[a], sizes[b]))
-        near = np.abs(sizes[a] - sizes[b]) <= allowed
-        near &= differing_bits(sketches, a, b) <= 4 * allowed
-        left = np.flatnonzero(near)
-        near[left] = np.abs(counts[a[left]] - counts[b[left]]).sum(1) <= 4 * allowed[left]
-        for pair in np.flatnonzero(near):
-            near[pair] = within_edits(line(a[pair]), line(b[pair]), int(allowed[pair]))
+        sizes = np.maximum(lines.sizes[a], lines.sizes[b])
+        allowed = limit.for_longer(sizes)
+        near = np.abs(lines.sizes[a] - lines.sizes[b]) <= allowed
+        near[near] = sketches.least_edits(a[near], b[near], sizes[near]) <= allowed[near]
+        near[near] = lines.within_edits(a[near], b[near], allowed[near])
         return near
 
     return matches
 
 
+class _Sketches:
+    """Parity sketches of the n-grams of those lines that turn out to have many partners.
+
+    A line has sketches of one word, two words, four and so on, each folded from the next.
+    """
+
+    def __init__(self, lines: list[str]):
+        self._lines, self._n_pairs = lines, np.zeros(len(lines), np.int64)
+        self._levels = [np.zeros((len(lines), 1 << n), np.uint64) for n in range(_SKETCH_LEVELS)]
+
+    def least_edits(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """A lower bound on each pair's distance, from the sketches that suit its size."""
+        before = self._n_pairs > _PAIRS_PER_SKETCH
+        self._n_pairs += np.bincount(np.concatenate([a, b]), minlength=len(before))
+        sketched = self._n_pairs > _PAIRS_PER_SKETCH
+        for rows in batched(np.flatnonzero(sketched & ~before), _SKETCHES_AT_ONCE):
+            self._add(list(rows))
+        suited = np.searchsorted(_CHARS_PER_SKETCH_WORD << np.arange(_SKETCH_LEVELS - 1), sizes)
+        suited[~(sketched[a] & sketched[b])] = -1
+        differences = np.zeros(len(a), np.int64)
+        for level, sketches in enumerate(self._levels):
+            pairs = np.flatnonzero(suited == level)
+            differences[pairs] = differing_bits(sketches, a[pairs], b[pairs])
+        # An edit takes away as many n-grams as they have characters, and adds as many, at most.
+        return differences / (2 * _NGRAM_CHARS)
+
+    def _add(self, rows: list[int]) -> None:
+        lines = [self._lines[row] for row in rows]
+        sizes = np.array([len(line) for line in lines])
+        ngrams = points = code_points("".join(lines)).astype(np.uint64)
+        for _ in range(_NGRAM_CHARS - 1):
+            ngrams = np.roll(ngrams, -1)
+            ngrams[sizes.cumsum() - 1] = 0
+            ngrams = ngrams << 64 // _NGRAM_CHARS ^ points
+        folded = parity_sketches(mix(ngrams, np.uint64(0)), sizes, 1 << _SKETCH_LEVELS)
+        for sketches in reversed(self._levels):
+            sketches[rows] = folded = np.bitwise_xor(*np.hsplit(folded, 2))
+
+
+class Lines:
+    """Lines that lie end to end, so that many pairs of them can be compared in step."""
+
+    def __init__(self, lines: list[str]):
+        self.sizes = np.array([len(line) for line in lines])
+        points = code_points("".join(lines))
+        # A band may look beyond the ends of its lines. What it sees there has no effect.
+        self._margin = _WORD_BITS + _COLUMNS_IN_STEP
+        self._points = np.pad(points.astype(np.min_scalar_type(points.max())), self._margin)
+        self._offsets = offsets_of(self.sizes) + self._margin
+
+    def within_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """What the function of this name says of each pair of rows.
+
+        Each pair's band is one word of an array. Where more diagonals matter than a word has bits,
+        the middle ones nearly always show a match; only the other pairs are taken alone.
+        """
+        a, b = np.where(self.sizes[a] >= self.sizes[b], [a, b], [b, a])
+        ends, left = self._offsets[[a + 1, b + 1]], self.sizes[b]
+        prefixes = _shared_start(self._points, self._offsets[[a, b]], left)
+        left = left - prefixes
+        left -= _shared_start(self._points[::-1], len(self._points) - ends, left)
+        starts, surplus = self._offsets[[a, b]] + prefixes, self.sizes[a] - self.sizes[b]
+
+        near = left + surplus <= allowed
+        unsure = np.flatnonzero(~near & (surplus <= allowed))
+        narrow = unsure[surplus[unsure] < _WORD_BITS]
+        narrow, refuted = narrow[np.argsort(allowed[narrow])], np.zeros(len(a), bool)
+        for first in range(0, len(narrow), _PAIRS_AT_ONCE):
+            part = narrow[first : first + _PAIRS_AT_ONCE]
+            pairs = starts[:, part], left[part], surplus[part], allowed[part]
+            near[part], refuted[part] = _bands_in_step(self._points, *pairs)
+        for pair in unsure[~(near | refuted & (allowed < _WORD_BITS))[unsure]]:
+            near[pair] = within_edits(self._line(a[pair]), self._line(b[pair]), int(allowed[pair]))
+        return near
+
+    def _line(self, row: int) -> np.ndarray:
+        return self._points[self._offsets[row] : self._offsets[row + 1]]
+
+
 def within_edits(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
     """Whether `max_edits` insertions, deletions and substitutions can turn `a` into `b`.
 
-    Only the band of 2 × `max_edits` + 1 diagonals matters. Its differences from cell to cell are
-    kept as bits, so a column takes a few word operations (Hyyrö, "A bit-vector algorithm for
-    computing Levenshtein and Damerau edit distances", 2003). Narrow bands are tried first, so that
-    long lines with few differences stay cheap.
+    Only a band of `max_edits` + 1 diagonals matters. Its differences from cell to cell are kept as
+    bits, so a column takes a few word operations (Hyyrö, "A bit-vector algorithm for computing
+    Levenshtein and Damerau edit distances", 2003). Insertions and deletions mostly cancel out, so
+    narrower bands are tried first: a way that they find is a way in the whole table too.
     """
     if len(a) < len(b):
         a, b = b, a
-    if len(a) - len(b) > max_edits:
+    surplus = len(a) - len(b)
+    if surplus > max_edits:
         return False
     for _ in ("prefix", "suffix"):
         unequal = a[: len(b)] != b
@@ -138,37 +214,84 @@ def within_edits(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
     if len(a) <= max_edits:
         return True
 
-    tried = max(len(a) - len(b), _FIRST_BAND_EDITS)
-    while 2 * tried < max_edits:
-        if _within_band(a, b, tried):
+    reach, full_reach = _FIRST_REACH, (max_edits - surplus) // 2
+    while 4 * reach < full_reach:
+        if _within_band(a, b, reach, max_edits):
             return True
-        tried *= 4
-    return _within_band(a, b, max_edits)
+        reach *= 4
+    return _within_band(a, b, full_reach, max_edits)
 
 
-def _band_columns(a: np.ndarray, b: np.ndarray, max_edits: int) -> Iterator[int]:
-    """For each character of `b`, as bits, which characters of `a` in the band equal it."""
-    width = 2 * max_edits + 1
-    padded = np.full(len(a) + width, -1)
-    padded[max_edits : max_edits + len(a)] = a
-    windows, n_bytes = sliding_window_view(padded, width)[: len(b)], -(-width // 8)
+def _next_column(equal, rises, falls):
+    """Which cells of a band equal their diagonal neighbours, and the column's rises and falls."""
+    level = (((equal & rises) + rises) ^ rises) | equal | falls
+    gains, losses, lower = falls | ~(level | rises), level & rises, level >> 1
+    return level, losses | ~(lower | gains), lower & gains
+
+
+def _within_band(a: np.ndarray, b: np.ndarray, reach: int, max_edits: int) -> bool:
+    """The band has `reach` diagonals on either side of those from the first cell to the last."""
+    distance = len(a) - len(b)
+    width = distance + 2 * reach + 1
+    band, last_diagonal, falls = (1 << width) - 1, 1 << (reach + distance), (1 << reach) - 1
+    rises, n_bytes = band ^ falls, -(-width // 8)
+    windows = sliding_window_view(np.pad(a, reach), width)
     for start in range(0, len(b), _COLUMNS_AT_ONCE):
         part = slice(start, start + _COLUMNS_AT_ONCE)
         bits = np.packbits(windows[part] == b[part, None], axis=1, bitorder="little").tobytes()
         for at in range(0, len(bits), n_bytes):
-            yield int.from_bytes(bits[at : at + n_bytes], "little")
-
-
-def _within_band(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
-    width, distance = 2 * max_edits + 1, len(a) - len(b)
-    band, last_diagonal = (1 << width) - 1, 1 << (max_edits + distance)
-    falls = (1 << max_edits) - 1
-    rises = band ^ falls
-    for equal in _band_columns(a, b, max_edits):
-        level = ((((equal & rises) + rises) ^ rises) | equal | falls) & band
-        distance += not level & last_diagonal
+            equal = int.from_bytes(bits[at : at + n_bytes], "little")
+            level, rises, falls = _next_column(equal, rises & band, falls & band)
+            distance += not level & last_diagonal
         if distance > max_edits:
             return False
-        gains, losses = falls | ~(level | rises), level & rises
-        rises, falls = (losses | ~(level >> 1 | gains)) & band, level >> 1 & gains
     return True
+
+
+def _bands_in_step(points, starts, n_columns, surplus, allowed) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are near and which are not, by bands of a word. The last few stay undecided."""
+    reach = (np.minimum(allowed, _WORD_BITS - 1) - surplus) // 2
+    n_bytes = -(-int((surplus + 2 * reach + 1).max()) // 8)
+    word = np.min_scalar_type((1 << 8 * n_bytes) - 1).type
+    falls = (word(1) << reach.astype(word)) - word(1)
+    rises, last_diagonal = ~falls, word(1) << (reach + surplus).astype(word)
+    longer = sliding_window_view(points, _COLUMNS_IN_STEP + 8 * n_bytes - 1)
+    shorter = sliding_window_view(points, _COLUMNS_IN_STEP)
+    distance, active, done = surplus.copy(), np.arange(len(allowed)), 0
+    while len(active) >= _FEW_PAIRS:
+        a = longer[starts[0, active] - reach[active] + done].T.copy()
+        b = shorter[starts[1, active] + done].T.copy()
+        columns = _equal_bits(a, b, word)
+        for number, equal in enumerate(columns):
+            columns[number], rises, falls = _next_column(equal, rises, falls)
+        counted = np.arange(done, done := done + _COLUMNS_IN_STEP)[:, None] < n_columns[active]
+        distance[active] += (counted & (columns & last_diagonal[active] == 0)).sum(0, np.uint8)
+        going = (distance[active] <= allowed[active]) & (done < n_columns[active])
+        active, rises, falls = active[going], rises[going], falls[going]
+    near = distance <= allowed
+    near[active] = False
+    return near, distance > allowed
+
+
+def _equal_bits(a: np.ndarray, b: np.ndarray, word: type) -> np.ndarray:
+    """For each character of `b`, as bits, which characters of `a` from its row on equal it."""
+    bits = np.zeros(b.shape, word)
+    for lowest in range(0, len(a) - len(b) + 1, 8):
+        byte = np.zeros(b.shape, np.uint8)
+        for diagonal in reversed(range(lowest, lowest + 8)):
+            byte += byte
+            byte += (a[diagonal : diagonal + len(b)] == b).view(np.uint8)
+        bits |= byte.astype(word) << word(lowest)
+    return bits
+
+
+def _shared_start(points: np.ndarray, starts: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """For each pair of `starts`, how many characters from there on are equal, up to `most`."""
+    windows = sliding_window_view(points, _WORD_BITS)
+    shared, active = np.zeros_like(most), np.flatnonzero(most)
+    while active.size:
+        a, b = starts[:, active] + shared[active]
+        unequal = np.packbits(windows[a] != windows[b], bitorder="little").view("<u8")
+        shared[active] += np.bitwise_count(~unequal & unequal - 1)
+        active = active[(unequal == 0) & (shared[active] < most[active])]
+    return np.minimum(shared, most)

@@ -1,29 +1,25 @@
 """Remove lines that repeat anywhere in a corpus, exactly or but for a small share of edits.
 
-Equal lines are merged by fingerprint first. The distinct ones are joined on the keys of their
-segments, or on the segments' anchors if they are long, and only lines that share a key are
+Equal lines are merged by fingerprint first. Of the distinct ones, the short are joined on the keys
+of their segments, and the long on their segments' heads. Only lines that these bring together are
 compared. Where many lines share a segment without being near, they are cut into segments anew.
 """
 
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from skyloom.functions.sql import named
-from skyloom.llm.arrays import portions
+from skyloom.functions.sql import literal, named
 from skyloom.llm.buckets import BLOCK_WEIGHT, TEXT_WEIGHT, Loader, link_within_buckets, loader
 from skyloom.llm.edit_distance import EditLimit, edit_matcher, segment_keys
-from skyloom.llm.line_anchors import anchor_candidates
+from skyloom.llm.line_candidates import candidate_groups
 from skyloom.llm.line_families import recut_entries
-from skyloom.llm.steps import carried, derive, let, stored, text_and_rest, with_rest
+from skyloom.llm.steps import carried, derive, let, stored, text_and_rest, tidy, with_rest
 from skyloom.operators.graph import connected_components
 from skyloom.operators.joins import lookup, matched
-from skyloom.runtime import parallelism, union_all
+from skyloom.runtime import union_all
 
 MAX_EDITS = 2
 EDIT_PERCENT = 5
@@ -31,10 +27,13 @@ MIN_NEAR_CHARS = 20
 
 # Each cut uses up a share of what varies in a family. What is still crowded then is compared whole.
 _MAX_RECUTS = 4
-_BYTES_AT_ONCE = 1 << 18
+# To compare a line with a whole block costs about as much as this many of a new cut's probes.
+_PROBES_PER_BLOCK = 32
 _LINES = r"split(text, '\n')"
+_BLANKS = literal(" \t\v\f\r")
 
 
+@tidy
 def line_classes(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -42,7 +41,7 @@ def line_classes(
     block_weight: int = BLOCK_WEIGHT,
     edit_percent: int = EDIT_PERCENT,
 ) -> DataFrame:
-    """Every line that has a duplicate: `doc_id`, `line_no` from 0, `first` and `is_copy`.
+    """Every line that has a duplicate: `doc_id`, `line_no` from 0, `size`, `first` and `is_copy`.
 
     Lines are in one class if they are equal, or if a chain of lines leads from one to the other
     in steps of at most `max_edits` edits, or `edit_percent` of the longer line's length if that is
@@ -57,42 +56,16 @@ def line_classes(
         raise ValueError("max_edits must be 0 to 30, and leave segments of two characters or more")
     if not 0 <= edit_percent <= 20:
         raise ValueError("edit_percent must be 0 to 20")
+    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    repeated = _repeated_lines(docs)
     limit = EditLimit(max_edits, edit_percent)
-
-    def fingerprints(texts: pa.Array) -> list[pa.Array]:
-        lines = texts.cast(pa.binary()).to_pylist()
-        return [pa.array([xxh3_128_digest(line) for line in lines], pa.binary())]
-
-    lines = (
-        docs.where("doc_id is not null")
-        .selectExpr("doc_id", f"posexplode({_LINES}) as (line_no, line)")
-        .where(r"line rlike '\\S'")
-        .selectExpr("struct(doc_id, line_no) as place", "line as text")
-        .selectExpr("*", "length(text) as size")
-    )
-    lines = stored(derive(lines, "text", fingerprints, "fingerprint binary", ["place", "size"]))
-    distinct = stored(
-        lines.groupBy("fingerprint")
-        .agg(*named(original="min(place)", repeats="min(place) != max(place)", size="max(size)"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    texts = _fetch_lines(docs, distinct.where(f"size >= {min_near_chars}"))
-    texts = stored(texts.selectExpr("*", "length(text) as size", f"{TEXT_WEIGHT} as weight"))
-    short = texts.where(f"{limit.for_longer_sql('size')} = {max_edits}")
-    long = texts.where(f"{limit.for_shorter_sql('size')} > {max_edits}")
-    links = _short_links(short, limit, min_near_chars, block_weight).unionByName(
-        _long_links(long, limit, block_weight)
-    )
-    near = connected_components(links).toDF("id", "component")
-    duplicated = stored(
-        distinct.join(near, "id", "left")
-        .where("repeats or component is not null")
-        .selectExpr("fingerprint", "original", "coalesce(component, id) as component")
-    )
-    firsts = duplicated.groupBy("component").agg(*named(first="min(original)"))
-    classes = lookup(duplicated, firsts, ["component"], "inner")
-    return lookup(lines, classes, ["fingerprint"], "inner").selectExpr(
-        "place.*", "first", "place != original as is_copy"
+    near = _near_lines(docs, repeated, limit, min_near_chars, block_weight)
+    alone = near.join(repeated.where("place = original"), "original", "left_anti")
+    return (
+        lookup(repeated, near.drop("size"), ["original"])
+        .unionByName(alone.selectExpr("*", "original as place"))
+        .withColumn("first", F.coalesce("first", "original"))
+        .selectExpr("place.*", "size", "first", "place != original as is_copy")
     )
 
 
@@ -109,9 +82,35 @@ def remove_duplicate_lines(
     text that loses all its lines becomes empty. Lines and texts of any length are compared whole.
     No rows give no rows.
     """
+    classes = line_classes(docs, max_edits, min_near_chars, edit_percent=edit_percent)
+    return without_later_lines(docs, classes)
+
+
+def copied_documents(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each `doc_id` that is, line for line, mostly a copy of an earlier `source`.
+
+    That takes two or more lines of the `classes` which come first in the source, and make up over
+    half of either text. Removing them would leave only the scraps that were edited most.
+    """
+    sizes = stored(docs.groupBy("doc_id").agg(*named(length="max(length(text))")))
+    shared = (
+        classes.where("doc_id != first.doc_id")
+        .groupBy("doc_id", "first")
+        .agg(*named(size="max(size)"))
+        .groupBy("doc_id", *named(source="first.doc_id"))
+        .agg(*named(n_lines="count(*)", n_chars="sum(size)"))
+        .where("n_lines > 1")
+    )
+    for side in ("doc_id", "source"):
+        shared = lookup(shared, sizes.toDF(side, "length"), [side], "inner")
+        shared = shared.where("2 * n_chars > length").drop("length")
+    return shared.select("doc_id", "source")
+
+
+def without_later_lines(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """`remove_duplicate_lines` for `classes` that have been found already."""
     removals = (
-        line_classes(docs, max_edits, min_near_chars, edit_percent=edit_percent)
-        .where("struct(doc_id, line_no) != first")
+        classes.where("struct(doc_id, line_no) != first")
         .groupBy("doc_id")
         .agg(
             *named(
@@ -135,78 +134,83 @@ def remove_duplicate_lines(
     ).select(*with_rest(carried(docs, list(counts))), *counts)
 
 
-def _short_links(
-    texts: DataFrame, limit: EditLimit, min_near_chars: int, block_weight: int
+@tidy
+def _repeated_lines(docs: DataFrame) -> DataFrame:
+    """The `place` and `size` of each line with an exact duplicate, and the lowest, `original`."""
+    lines = stored(
+        docs.selectExpr("doc_id", f"posexplode({_LINES}) as (line_no, line)")
+        .where(f"trim(leading {_BLANKS} from line) != ''")
+        .selectExpr(
+            "struct(doc_id, line_no) as place",
+            "length(line) as size",
+            "xxhash64(1, line) as high",
+            "xxhash64(2, line) as low",
+        )
+    )
+    repeats = (
+        lines.groupBy("high", "low")
+        .agg(*named(original="min(place)", last="max(place)"))
+        .where("original != last")
+    )
+    return lookup(lines, repeats, ["high", "low"], "inner").select("place", "size", "original")
+
+
+@tidy
+def _near_lines(
+    docs: DataFrame, repeated: DataFrame, limit: EditLimit, min_near_chars: int, block_weight: int
 ) -> DataFrame:
-    """Links between the lines that are allowed only the fixed number of edits."""
+    """Each `original` line that is near another, with its `size` and the `first` of its class."""
+    texts = _distinct_lines(docs, repeated, min_near_chars)
+    entries = _short_entries(texts, limit, min_near_chars)
+    if limit.percent:
+        entries = entries.unionByName(_long_entries(texts, limit))
+    links = _near_links(entries, loader(texts.select("id", "text")), limit, block_weight)
+    near = connected_components(links).toDF("id", "component")
+    near = stored(near.join(texts.select("id", "original", "size"), "id"))
+    # The lines of a repeated row are linked with themselves.
+    classes = near.groupBy("component").agg(*named(first="min(original)", last="max(original)"))
+    classes = classes.where("first != last")
+    return lookup(near, classes, ["component"], "inner").drop("component", "id").distinct()
+
+
+def _distinct_lines(docs: DataFrame, repeated: DataFrame, min_chars: int) -> DataFrame:
+    """An `id` for each line that is no copy, with `original` place, `text`, `size` and `weight`."""
+    copies = repeated.where("place != original").groupBy("place.doc_id")
+    copies = copies.agg(*named(copies="collect_set(place.line_no)"))
+    numbers = "array_except(sequence(0, size(lines) - 1), coalesce(copies, array()))"
+    return stored(
+        lookup(docs, copies, ["doc_id"])
+        .selectExpr("doc_id", "copies", f"{_LINES} as lines")
+        .selectExpr("doc_id", "lines", f"explode({numbers}) as line_no")
+        .select(*named(original="struct(doc_id, line_no)", text="make_valid_utf8(lines[line_no])"))
+        .selectExpr("*", "length(text) as size", f"{TEXT_WEIGHT} as weight")
+        .withColumn("id", F.monotonically_increasing_id())
+        .where(f"size >= {min_chars} and trim(leading {_BLANKS} from text) != ''")
+    )
+
+
+def _short_entries(texts: DataFrame, limit: EditLimit, min_near_chars: int) -> DataFrame:
+    """The segments and probes of the lines that are allowed only the fixed number of edits."""
 
     def keys(lines: pa.Array) -> list[pa.Array]:
         return [segment_keys(lines.to_pylist(), limit.edits, min_near_chars)]
 
-    entries = (
-        stored(derive(texts, "text", keys, "keys array<long>", ["id", "weight"]))
+    short = texts.where(f"{limit.for_longer_sql('size')} = {limit.edits}")
+    return (
+        stored(derive(short, "text", keys, "keys array<long>", ["id", "weight"]))
         .selectExpr("id", "weight", "posexplode(keys) as (key_no, bucket)")
         .selectExpr("bucket", "id", "weight", f"key_no <= {limit.edits} as indexed")
     )
-    return _near_links(entries, loader(texts.select("id", "text")), limit, block_weight)
 
 
-def _long_links(texts: DataFrame, limit: EditLimit, block_weight: int) -> DataFrame:
-    """Links between the lines that are allowed more edits for their length.
-
-    Near lines share most of their many buckets, so pairs are listed first and compared once.
-    Crowds with the same lowest member are merged and paired with that member only, and searched
-    further if that leaves them divided.
-    """
-    contents = texts.select("id", "text")
-    found = anchor_candidates(texts.select("id", "text", "size"), limit)
-    crowds = found.where("bucket is not null").drop("partner")
-    pivots = crowds.groupBy("bucket").agg(*named(partner="min(id)", found="max(indexed)"))
-    crowds = stored(
-        lookup(crowds, pivots.where("found"), ["bucket"], "inner")
-        .groupBy(*named(bucket="partner"), "id")
-        .agg(*named(indexed="max(indexed)"))
-    )
-    pairs = stored(
-        found.where("bucket is null")
-        .unionByName(crowds.selectExpr("*", "bucket as partner"))
-        .selectExpr("least(id, partner) as a", "greatest(id, partner) as b")
-        .where("a != b")
-        .distinct()
+def _long_entries(texts: DataFrame, limit: EditLimit) -> DataFrame:
+    """The buckets of the lines that are allowed more edits for their length."""
+    long = texts.where(f"{limit.for_shorter_sql('size')} > {limit.edits}")
+    return stored(
+        candidate_groups(long.select("id", "text", "size"), limit)
+        .join(long.where("weight > 1").select("id", "weight"), "id", "left")
+        .selectExpr("bucket", "id", "coalesce(weight, 1) as weight", "true as indexed")
     )
-    links = stored(_near_pairs(pairs, contents, limit))
-    if crowds.isEmpty():
-        return links
-
-    near = connected_components(links).toDF("id", "component")
-    divided = (
-        lookup(crowds, near, ["id"])
-        .groupBy("bucket")
-        .agg(*named(divided="min(coalesce(component, id)) < max(coalesce(component, id))"))
-        .where("divided")
-    )
-    entries = stored(matched(crowds, divided, ["bucket"]).join(texts.select("id", "weight"), "id"))
-    return links.unionByName(_near_links(entries, loader(contents), limit, block_weight))
-
-
-def _near_pairs(pairs: DataFrame, contents: DataFrame, limit: EditLimit) -> DataFrame:
-    """Those of the `pairs` of ids `a` and `b` whose texts are within the `limit`."""
-
-    def compare(both: pa.Array) -> list[pa.Array]:
-        lines, verdicts = both.flatten(), []
-        sizes = pc.binary_length(lines).to_numpy().reshape(-1, 2).sum(1)
-        for start, stop in portions(sizes, _BYTES_AT_ONCE):
-            matches = edit_matcher(pa.record_batch({"text": lines[2 * start : 2 * stop]}), limit)
-            firsts = 2 * np.arange(stop - start)
-            verdicts.append(matches(firsts, firsts + 1))
-        return [pa.array(np.concatenate(verdicts))]
-
-    wanted = stored(loader(contents)(pairs.selectExpr("explode(array(a, b)) as id").distinct()))
-    for side in ("b", "a"):
-        pairs = lookup(pairs, wanted.toDF(side, f"text_{side}"), [side], "inner")
-    pairs = pairs.repartition(parallelism(pairs.sparkSession), "a", "b")
-    pairs = pairs.selectExpr("a", "b", "array(text_a, text_b) as texts")
-    return derive(pairs, "texts", compare, "near boolean", ["a", "b"]).where("near").drop("near")
 
 
 def _near_links(
@@ -215,7 +219,8 @@ def _near_links(
     def recut(members: DataFrame, texts: DataFrame) -> DataFrame:
         # A new cut takes probes by the cube of the edits; a smaller family is cheaper to compare.
         members = members.join(texts, "id")
-        pays = f"pow({limit.for_longer_sql('max(length(text))')}, 3) <= count(*)"
+        n_probes = f"pow({limit.for_longer_sql('max(length(text))')}, 3)"
+        pays = f"{n_probes} <= {_PROBES_PER_BLOCK} * count(*) / {block_weight}"
         families = stored(members.groupBy("bucket").agg(*named(pays=pays)))
         links = []
         if not (large := families.where("pays")).isEmpty():
@@ -226,20 +231,5 @@ def _near_links(
             links.append(_near_links(whole, loader(texts), limit, block_weight, 0))
         return union_all(links)
 
-    matcher = partial(edit_matcher, limit=limit)
-    return link_within_buckets(entries, load, matcher, block_weight, recut if recuts else None)
-
-
-def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The `text` of each `id`, from the place where it first occurs."""
-    requests = wanted.groupBy("original.doc_id").agg(
-        *named(requests="collect_list(struct(id, original.line_no))")
-    )
-    found = "transform(requests, r -> struct(r.id, make_valid_utf8(get(lines, r.line_no)) as text))"
-    return (
-        docs.select("doc_id", "text")
-        .join(requests, "doc_id")
-        .selectExpr(f"inline({let('lines', _LINES, found)}) as (id, line)")
-        .where("line != ''")
-        .toDF("id", "text")
-    )
+    matcher, divide = partial(edit_matcher, limit=limit), recut if recuts else None
+    return link_within_buckets(entries, load, matcher, block_weight, divide, breadth=4)

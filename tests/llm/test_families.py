@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyloom.llm import buckets
+from skyloom.llm.edit_distance import Lines
 from skyloom.llm.line_dedup import line_classes
 from skyloom.llm.line_families import balanced_cuts, recut_entries
 from skyloom.llm.minhash import Similarity
@@ -22,12 +23,12 @@ def compared(spark, monkeypatch):
     """Counts the pairs that any matcher is asked about."""
     counter, link_tiles = spark.sparkContext.accumulator(0), buckets._link_tiles
 
-    def counting_tiles(members, contents, matcher):
+    def counting_tiles(members, contents, matcher, breadth):
         def counting_matcher(rows):
             matches = matcher(rows)
             return lambda a, b: counter.add(len(a)) or matches(a, b)
 
-        return link_tiles(members, contents, counting_matcher)
+        return link_tiles(members, contents, counting_matcher, breadth)
 
     monkeypatch.setattr(buckets, "_link_tiles", counting_tiles)
     return counter
@@ -70,6 +71,25 @@ def test_lines_of_one_template_take_linear_work(spark, compared):
     assert work_per_line[1] < 1.5 * work_per_line[0]
 
 
+def test_long_lines_of_one_template_are_hardly_ever_aligned_in_vain(spark, monkeypatch):
+    aligned, within_edits = spark.sparkContext.accumulator(0), Lines.within_edits
+    monkeypatch.setattr(
+        Lines, "within_edits", lambda *given: aligned.add(len(given[1])) or within_edits(*given)
+    )
+    draw, n = random.Random(4), 3000
+    parts = [prose(draw, 20)[:60] for _ in range(5)]
+    lines = [
+        "".join(part + "".join(draw.choices(ascii_lowercase, k=20)) for part in parts)
+        for _ in range(n)
+    ]
+    lines += [edited(draw, line, 19) for line in lines[:100]]
+    assert_same_rows(
+        line_classes(documents(spark, enumerate(lines))).selectExpr("doc_id", "first.doc_id as to"),
+        [(number + shift, number) for number in range(100) for shift in (0, n)],
+    )
+    assert 100 <= aligned.value < 20 * len(lines)
+
+
 def test_rare_shingles_connect_all_near_copies(spark):
     draw = random.Random(2)
     own_words = [draw.sample(range(100, 160), draw.randint(0, 9)) for _ in range(400)]

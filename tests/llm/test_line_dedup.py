@@ -3,15 +3,16 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skyloom.llm import line_anchors
-from skyloom.llm.edit_distance import EditLimit, segment_keys, within_edits
-from skyloom.llm.line_anchors import anchor_keys
+from skyloom.llm import line_candidates
+from skyloom.llm.edit_distance import EditLimit, Lines, segment_keys, within_edits
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
+from skyloom.llm.line_segments import has_spare, segment_heads
 from skyloom.llm.words import code_points
 from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, tuples
 
 
 def levenshtein(a: str, b: str) -> int:
@@ -84,31 +85,62 @@ def test_wide_bands_agree_with_the_full_table():
         assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
 
 
+@pytest.mark.parametrize("most_edits", [6, 14, 30, 150])
+def test_bands_in_step_agree_with_the_full_table(most_edits):
+    draw, pairs = random.Random(most_edits), []
+    for alphabet in ["ab", "abcdefgé𝄞"] * 150:
+        line = "".join(draw.choices(alphabet, k=draw.randint(1, 4 * most_edits)))
+        pairs.append((line, edited(draw, line, draw.randint(0, most_edits), alphabet) or "a"))
+    moved = prose(draw, 200)
+    pairs += [(moved[n:] + "?" * n, moved) for n in range(most_edits // 2)]
+    lines, distances = Lines(sum(pairs, ())), np.array([levenshtein(*pair) for pair in pairs])
+    a = 2 * np.arange(len(pairs))
+    assert lines.within_edits(a, a + 1, distances).all()
+    assert not lines.within_edits(a + 1, a, distances - 1).any()
+
+
+def test_narrow_bands_neither_lose_nor_invent_a_match():
+    line = prose(random.Random(11), 6000)
+    distances = {line[900:] + "?" * 900: 1800, line.replace("k", "?"): line.count("k")}
+    for other, distance in distances.items():
+        pair = code_points(line), code_points(other)
+        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+
+
 @pytest.mark.parametrize("percent", [1, 5, 20])
-def test_evenly_spread_edits_leave_an_anchor(percent):
+def test_evenly_spread_edits_leave_enough_heads(percent):
     draw, limit = random.Random(percent), EditLimit(2, percent)
     for _ in range(600):
-        other = line = prose(draw, 200)[: draw.randint(60, 900)]
+        other = line = prose(draw, 500)[: draw.randint(300, draw.choice([600, 3000])) // percent]
         n_edits = int(limit.for_longer(len(line)))
         # The line is deliberately damaged for the test, as often as is allowed.
         marks = draw.choice([[""], ["?"], ["", "?"]])
         for number in range(n_edits, 0, -1):
             at = number * (len(line) // (n_edits + 1)) - draw.randint(1, 3)
             other = other[:at] + draw.choice(marks) + other[at + 1 :]
-        keys = anchor_keys(np.arange(2), [other, line], limit).to_pylist()
-        segments = {key["bucket"] for key in keys if key["id"] == 0 and key["indexed"]}
-        assert segments & {key["bucket"] for key in keys if key["id"] == 1}
-
-
-def test_shuffling_in_turns_loses_no_candidate(spark, monkeypatch):
-    monkeypatch.setattr(line_anchors, "_TURN_CHARS", 30_000)
-    draw, rows = random.Random(10), []
-    for size in range(60, 280):
-        line = prose(draw, 80)[:size]
-        rows += [(-size, line[size // 20 :], size - size // 20), (size, line, size)]
-    texts = frame(spark, "id long, text string, size int", rows)
-    found = line_anchors.anchor_candidates(texts, EditLimit(2, 5))
-    assert found.where("partner = -id").select("id").distinct().count() == len(rows) // 2
+        heads = segment_heads(pa.array([other, line]), limit)
+        digests = [heads.digest[heads.row == row] for row in (0, 1)]
+        found = heads.indexed & np.concatenate([np.isin(*digests), np.isin(*digests[::-1])])
+        spares = has_spare(np.array([len(other), len(line)]), limit)
+        assert (np.bincount(heads.row, found) > spares).any()
+
+
+def test_neither_turns_nor_crowds_lose_a_candidate(spark, monkeypatch):
+    for name, value in {"_N_TURNS": 3, "_MAX_USES": 40, "_HEADS_PER_REVIEW": 500}.items():
+        monkeypatch.setattr(line_candidates, name, value)
+    draw, lines = random.Random(10), []
+    for size in range(60, 500):
+        line = prose(draw, 120)[:size]
+        lines += [(size, line[size // 20 :]), (size, line)]
+        n_more = {100: 30, 300: 60, 400: 300}.get(size, 0)
+        lines += [(size, edited(draw, line, size // 20 - 1)) for _ in range(n_more)]
+    draw.shuffle(lines)
+    rows = [(100 * number, text, len(text)) for number, (_, text) in enumerate(lines)]
+    texts = frame(spark, "id long, text string, size int", rows).coalesce(1)
+    links = tuples(line_candidates.candidate_groups(texts, EditLimit(2, 5)))
+    found = lowest_linked([row[0] for row in rows], links).values()
+    assert len({(size, lowest) for (size, _), lowest in zip(lines, found)}) == 440
+    assert len(set(found)) > 400
 
 
 def test_classes_of_long_lines_equal_those_of_all_pairs(spark):

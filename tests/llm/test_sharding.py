@@ -1,6 +1,7 @@
 from collections import Counter
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from skyloom.llm.sharding import assign_shards, fill_table, rows_to_move, write_shards
 from tests.llm.support import documents, physical_plan, with_clashes
@@ -15,6 +16,17 @@ def test_shards_get_equal_shares_in_any_order():
     assert table == fill_table(reversed(SHARDS), 5003)
 
 
+def test_the_table_is_that_of_replaying_every_turn():
+    weights, size, table = {"a": 1, "b": 3, "c": 2}, 101, {}
+    preferences = {}
+    for name in weights:
+        first, step = (xxh64_intdigest(name.encode(), seed) for seed in (1, 2))
+        preferences[name] = [(first + n * (step % (size - 1) + 1)) % size for n in range(size)]
+    for name in ("abbbcc" * size)[:size]:
+        table[min(set(range(size)) - set(table), key=preferences[name].index)] = name
+    assert fill_table(weights, size) == [table[slot] for slot in range(size)]
+
+
 def test_weights_are_turns():
     assert Counter(fill_table({"small": 1, "large": 3}, 401)) == {"large": 301, "small": 100}
 
