@@ -1,77 +1,58 @@
 """Reorder the points of one stroke so that it no longer crosses itself.
 
 Where two edges cross, drawing the part between them backwards removes the crossing (a 2-opt move).
-The move shortens the stroke, so it cannot go on forever. That gives a first answer, and a search
-with a fixed effort then looks for one that is truer to the drawing.
+The move shortens the stroke, so it cannot go on forever. That gives a first answer, in which some
+edges of the drawing are lost. A local search then tries to win each back: it cuts the stroke at the
+few edges nearest to the lost one, and tries every way of joining the pieces again. It goes on until
+no lost edge can be regained, so its effort grows with the stroke and with the tangle.
 """
 
 from collections import Counter
-from functools import cache
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 
-from skyloom.operators.arcs import may_cross_leftwards
+from skyloom.operators.arcs import COLLINEAR_TOLERANCE
 from skyloom.operators.box_pages import norm
 from skyloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Partial orders tried, times the stroke's length. Enough to try all orders of eight points.
-_EFFORT = 25_000
+# The edges that are cut at a time. For a stroke with no more, the search is exhaustive.
+_N_CUTS = 8
 
 
-def untangle(stars: list, vectors: np.ndarray, other_arcs: np.ndarray) -> tuple[list[int], int]:
-    """A crossing-free order of the points with the same ends, and how many edges it keeps.
+def untangle(stars: list, vectors: np.ndarray, n_orders: int = 1) -> tuple[list[list[int]], int]:
+    """Crossing-free orders of the points with the same ends, and how many edges each keeps.
 
-    The order that keeps the most edges wins, then that with the fewest crossings of `other_arcs`,
-    then the shortest. Points without a position (NaN) cross nothing and get no new edges.
+    Of those found to keep the most edges, the `n_orders` shortest are returned, the shortest first.
+    Points without a position (NaN) cross nothing and get no new edges.
     """
-    last = len(stars) - 1
-
-    def edges(order) -> Counter:
-        return Counter(frozenset((stars[a], stars[b])) for a, b in pairwise(order))
-
-    @cache
-    def n_other_crossings(a: int, b: int) -> int:
-        return int(_crosses(vectors[[a, b]], other_arcs).sum())
-
-    @cache
-    def blocked(a: int, b: int, start: int) -> frozenset[int]:
-        """The points that cannot be reached from `start` without crossing the edge."""
-        fan = np.hstack([np.broadcast_to(vectors[start], vectors.shape), vectors])
-        return frozenset(np.flatnonzero(_crosses(vectors[[a, b]], fan)).tolist())
-
-    def rated(order: list[int]) -> tuple:
-        length = np.nansum(norm(np.diff(vectors[order], axis=0)))
-        n_crossings = sum(n_other_crossings(a, b) for a, b in pairwise(order))
-        return (drawn - edges(order)).total(), n_crossings, length.round(12), order
-
-    drawn = edges(range(last + 1))
-    best, waiting = rated(_reverse_loops(vectors)), [(0, [0])]
-    for _ in range(_EFFORT // len(stars)):
-        if not waiting:
-            break
-        n_new, order = waiting.pop()
-        if len(order) > last:
-            best = min(best, rated(order))
-            continue
-        here, unused = order[-1], drawn - edges(order)
-        options = set(range(last)).difference(order) or {last}
-        options = options.difference(*(blocked(a, b, here) for a, b in pairwise(order[:-1])))
-        drawable = norm(vectors - vectors[here]) > 0
-        steps = [(frozenset((stars[here], stars[there])) not in unused, there) for there in options]
-        for is_new, there in sorted(steps, reverse=True):
-            if n_new + is_new <= best[0] and (drawable[there] or not is_new):
-                waiting.append((n_new + is_new, [*order, there]))
-    return best[-1], last - best[0]
-
-
-def _reverse_loops(vectors: np.ndarray) -> list[int]:
+    stroke = _Stroke(stars, vectors)
+    best = [reverse_loops(vectors)]
+    n_lost, n_lost_before, tried = stroke.lost(best[0]).total(), None, set()
+    while n_lost != n_lost_before:
+        n_lost_before = n_lost
+        for edge in pairwise(range(len(stars))):
+            if stroke.named(*edge) not in stroke.lost(best[0]):
+                continue
+            cuts = stroke.cuts_near(best[0], edge)
+            if (neighbourhood := hash((*best[0], *cuts))) in tried:
+                continue
+            tried.add(neighbourhood)
+            n_still_lost, orders = stroke.rejoined(best[0], cuts, n_orders)
+            rivals = orders if n_still_lost < n_lost else orders + best
+            best = sorted(map(list, {*map(tuple, rivals)}), key=stroke.rating)[:n_orders]
+            n_lost = n_still_lost
+    return best, len(stars) - 1 - n_lost
+
+
+def reverse_loops(vectors: np.ndarray) -> list[int]:
+    """The order that 2-opt moves alone arrive at."""
     order, suspect = np.arange(len(vectors)), np.ones(len(vectors) - 1, bool)
     while suspect.any():
-        edge, walk = suspect.argmax(), vectors[order]
-        rivals = np.flatnonzero(_crosses(walk[edge : edge + 2], np.hstack([walk[:-1], walk[1:]])))
+        edge, arcs = suspect.argmax(), vectors[_edges(order)]
+        rivals = np.flatnonzero(_crossings(arcs[[edge]], arcs))
         if not rivals.size:
             suspect[edge] = False
             continue
@@ -83,8 +64,95 @@ def _reverse_loops(vectors: np.ndarray) -> list[int]:
     return order.tolist()
 
 
-def _crosses(ends: np.ndarray, arcs: np.ndarray) -> np.ndarray:
-    """Which of the `arcs` the arc between two `ends` crosses, in either direction."""
-    both_ways = np.repeat([ends.ravel(), ends[::-1].ravel()], len(arcs), axis=0)
-    twice = np.vstack([arcs, arcs])
-    return may_cross_leftwards(both_ways, twice, twice).reshape(2, -1).any(axis=0)
+class _Stroke:
+    """A drawing, against which other orders of its points are judged."""
+
+    def __init__(self, stars: list, vectors: np.ndarray):
+        self.stars, self.vectors = stars, vectors
+        self.drawn = Counter(self.named(*edge) for edge in pairwise(range(len(stars))))
+
+    def named(self, a: int, b: int) -> frozenset:
+        """An edge by its stars, as a stroke may pass through a star more than once."""
+        return frozenset((self.stars[a], self.stars[b]))
+
+    def lost(self, *pieces: list[int]) -> Counter:
+        """The edges of the drawing that none of the pieces has."""
+        return self.drawn - Counter(self.named(*edge) for p in pieces for edge in pairwise(p))
+
+    def rating(self, order: list[int]) -> tuple:
+        return np.nansum(norm(np.diff(self.vectors[order], axis=0))).round(12), order
+
+    def cuts_near(self, order: list[int], edge: tuple[int, int]) -> list[int]:
+        """The edges at the ends of a lost `edge`, then those in its way, then near new ones."""
+        edges, wanted = _edges(order), self.vectors[list(edge)]
+        arcs = self.vectors[edges]
+        closeness = np.nan_to_num(arcs @ wanted.T, nan=-1).max(axis=(1, 2))
+        is_drawn = np.array([self.named(*edge) in self.drawn for edge in pairwise(order)])
+        # To cut an edge of the drawing costs one, so it must be much closer to be worth a try.
+        distances = (1 - closeness) * np.where(is_drawn, 16, 1)
+        in_the_way = _crossings(wanted[None], arcs)[0]
+        ranking = np.lexsort([distances, ~in_the_way, ~np.isin(edges, edge).any(axis=1)])
+        return sorted(ranking[:_N_CUTS].tolist())
+
+    def rejoined(self, order: list[int], cuts: list[int], n_orders: int) -> tuple[int, list]:
+        """The fewest edges that the pieces between `cuts` must lose; the shortest such orders."""
+        pieces = [order[a + 1 : b + 1] for a, b in pairwise([-1, *cuts, len(order) - 1])]
+        first, *inner, last = pieces
+        missing, joins = self.lost(*pieces), self._joins(order, cuts)
+        fewest, found = self.lost(order).total(), []
+
+        def extend(walk: list, left: list, blocked: int, n_lost: int, length: float) -> None:
+            nonlocal fewest, found
+            ways = [(p[::step], p) for p in left for step in (1, -1)[: len(p)]] or [(last, last)]
+            for way, piece in ways:
+                if not (join := joins.get((walk[-1][-1], way[0]))):
+                    continue
+                name, bit, crossed, chord = join
+                regains = missing[name] > 0
+                if blocked & bit or not (regains or chord) or n_lost - regains - len(left) > fewest:
+                    continue
+                if not left:
+                    found = found if n_lost - regains == fewest else []
+                    fewest = n_lost - regains
+                    found.append((length + chord, [*walk, way]))
+                    continue
+                missing[name] -= regains
+                rest = [other for other in left if other is not piece]
+                extend([*walk, way], rest, blocked | crossed, n_lost - regains, length + chord)
+                missing[name] += regains
+
+        extend([first], inner, 0, missing.total(), 0.0)
+        return fewest, [sum(walk, []) for _, walk in sorted(found)[:n_orders]]
+
+    def _joins(self, order: list[int], cuts: list[int]) -> dict[tuple, tuple]:
+        """For the loose ends that can be joined without crossing an uncut edge: the join's name,
+        a bit for it, the bits of the joins that it crosses, and its length, which is 0 if unknown.
+        """
+        edges = _edges(order)
+        pairs = np.array(list(combinations(np.unique(edges[cuts]), 2)))
+        uncut = self.vectors[np.delete(edges, cuts, axis=0)]
+        pairs = pairs[~_crossings(self.vectors[pairs], uncut).any(axis=1)]
+        arcs, joins = self.vectors[pairs], {}
+        crossed = np.packbits(_crossings(arcs, arcs), axis=1, bitorder="little")
+        chords = np.nan_to_num(norm(arcs[:, 1] - arcs[:, 0])).tolist()
+        for number, (a, b) in enumerate(pairs.tolist()):
+            bits = int.from_bytes(crossed[number], "little")
+            joins[a, b] = joins[b, a] = self.named(a, b), 1 << number, bits, chords[number]
+        return joins
+
+
+def _edges(order) -> np.ndarray:
+    return np.stack([order[:-1], order[1:]], axis=1)
+
+
+def _crossings(arcs: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether each of the arcs crosses each of the others, in the sense of `crossing_arcs`."""
+    margin = COLLINEAR_TOLERANCE * np.add.outer(*(norm(x[:, 1] - x[:, 0]) for x in (arcs, others)))
+
+    def sides(lines: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = np.cross(lines[:, 0], lines[:, 1] - lines[:, 0])
+        return np.einsum("lk,epk->ple", left, ends)
+
+    (start, end), (own_start, own_end) = sides(arcs, others), sides(others, arcs).swapaxes(1, 2)
+    turns = np.stack([-start, end, own_start, -own_end])
+    return (turns > margin).all(axis=0) | (turns < -margin).all(axis=0)

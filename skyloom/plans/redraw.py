@@ -1,8 +1,11 @@
 """Proposals for untangling strokes that cross themselves."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyloom.functions import sphere
 from skyloom.functions.sql import named, struct
@@ -11,10 +14,13 @@ from skyloom.operators.ordered import collected
 from skyloom.operators.untangling import untangle
 from skyloom.plans import figures
 from skyloom.plans.figures import FIGURE_STAR, STROKE
-from skyloom.runtime import materialize, parallelism, ship_with_tasks
+from skyloom.runtime import materialize, parallelism, scratch_table, ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Of the orders that keep equally many edges, this many are weighed against the rest of the figure.
+N_ORDERS = 6
+
 
 def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
     """One proposal for each self-crossing stroke, with the numbers that a curator would weigh.
@@ -27,7 +33,7 @@ def redraw_crossed_strokes(points: DataFrame, members: DataFrame) -> DataFrame:
     old_edges = materialize(figures.edges(points, members))
     own_crossings = figures.crossings(old_edges).where("stroke_a = stroke_b")
     tangled = materialize(own_crossings.selectExpr("constellation", "stroke_a as stroke_seq"))
-    proposals = materialize(_propose(points, members, tangled))
+    proposals = materialize(_choose(scratch_table(_propose(points, members, tangled)), old_edges))
 
     # Each proposal joins its figure as one more stroke, numbered as the negative of the old one.
     edges = matched(old_edges, proposals, ["constellation"]).unionByName(
@@ -92,47 +98,66 @@ def _crossing_counts(crossings: DataFrame) -> DataFrame:
 
 
 def _propose(points: DataFrame, members: DataFrame, tangled: DataFrame) -> DataFrame:
-    """The tangled strokes with a `new_order`. A task gets a figure as it was in its document."""
-    concerned = matched(points, tangled, ["constellation"])
+    """The tangled strokes, each with a few `orders` that keep equally many of its edges."""
     lists = named(
         old_seqs=collected("seq", ["point_order"]),
         positions=collected(sphere.unit_vector("ra", "dec"), ["point_order"]),
     )
-    located = lookup(concerned, figures.figure_stars(members), FIGURE_STAR)
-    strokes = located.groupBy(*STROKE, "stroke").agg(*lists)
-    strokes = flag_matches(strokes, tangled, STROKE, "tangled")
-    added = ("cast(null as array<int>) as new_order", "0 as n_edges_kept")
-    return (
-        strokes.repartition(parallelism(points.sparkSession), "constellation")
-        .groupBy("constellation")
-        .applyInArrow(_untangle_figure, strokes.selectExpr("*", *added).schema)
+    strokes = (
+        lookup(matched(points, tangled, STROKE), figures.figure_stars(members), FIGURE_STAR)
+        .repartition(parallelism(points.sparkSession), *STROKE)
+        .groupBy(*STROKE, "stroke")
+        .agg(*lists)
     )
+    added = ("cast(null as array<array<int>>) as orders", "int(null) as n_edges_kept")
+    return strokes.mapInArrow(_untangle_strokes, strokes.selectExpr("*", *added).schema)
+
 
+def _choose(strokes: DataFrame, old_edges: DataFrame) -> DataFrame:
+    """Each stroke's `new_order`: the first of its `orders` that crosses the other strokes least."""
+    offered = strokes.selectExpr("* except (orders)", "posexplode(orders) as (rank, new_order)")
+    # An edge is named after its two points, so that it is tested once however many orders have it.
+    ends = "new_order[edge_no - 1], new_order[edge_no]"
+    name = f"bigint(least({ends})) * size(new_order) + greatest({ends})"
+    edges = _redrawn_edges(offered, "rank", "new_order").withColumn("edge_no", F.expr(name))
+    edge = [*STROKE, "edge_no"]
+    drawn = matched(old_edges, strokes, ["constellation"]).unionByName(
+        edges.drop("rank", "new_order").dropDuplicates(edge), allowMissingColumns=True
+    )
+    crossed = (
+        figures.crossings(drawn)
+        .where("stroke_a < 0 and stroke_b > 0 and stroke_a != -stroke_b")
+        .groupBy("constellation", *named(stroke_seq="stroke_a", edge_no="edge_a"))
+        .count()
+    )
+    best = (
+        lookup(edges.select(*edge, "rank"), crossed, edge)
+        .groupBy("constellation", *named(stroke_seq="-stroke_seq"), "rank")
+        .agg(*named(n_crossings="coalesce(sum(count), 0)"))
+        .groupBy(*STROKE)
+        .agg(*named(rank="min_by(rank, struct(n_crossings, rank))"))
+    )
+    return offered.join(best, [*STROKE, "rank"], "left_semi")
 
-def _redrawn_edges(proposals: DataFrame) -> DataFrame:
+
+def _redrawn_edges(proposals: DataFrame, *carried: str) -> DataFrame:
     edge = struct(edge_no="i", start="positions[new_order[i - 1]]", end="positions[new_order[i]]")
     edges = proposals.selectExpr(
         "constellation",
+        *carried,
         "-stroke_seq as stroke_seq",
         f"inline(transform(sequence(1, size(new_order) - 1), i -> {edge}))",
     )
     return edges.selectExpr("*", f"{sphere.separation('start', 'end')} as length_deg")
 
 
-def _untangle_figure(strokes: pa.Table) -> pa.Table:
-    rows = strokes.to_pylist()
-    walks = [np.array([list(point.values()) for point in row["positions"]], float) for row in rows]
-    arcs = np.vstack([np.hstack([walk[:-1], walk[1:]]) for walk in walks])
-    owner = np.repeat(range(len(walks)), [len(walk) - 1 for walk in walks])
-    orders, n_kept = zip(
-        *(
-            untangle(row["old_seqs"], walks[number], arcs[owner != number])
-            for number, row in enumerate(rows)
-            if row["tangled"]
-        )
-    )
-    return (
-        strokes.filter(strokes["tangled"])
-        .append_column("new_order", pa.array(orders, pa.list_(pa.int32())))
-        .append_column("n_edges_kept", pa.array(n_kept, pa.int32()))
-    )
+def _untangle_strokes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for strokes in batches:
+        orders, n_kept = zip(*map(_untangle_stroke, strokes.to_pylist()))
+        strokes = strokes.append_column("orders", pa.array(orders, pa.list_(pa.list_(pa.int32()))))
+        yield strokes.append_column("n_edges_kept", pa.array(n_kept, pa.int32()))
+
+
+def _untangle_stroke(stroke: dict) -> tuple[list[list[int]], int]:
+    vectors = np.array([list(point.values()) for point in stroke["positions"]], float)
+    return untangle(stroke["old_seqs"], vectors, N_ORDERS)

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise, permutations, product
 import numpy as np
 import pytest
 
+from skyloom.operators.untangling import reverse_loops
 from skyloom.plans import figures, redraw
 from skyloom.plans.sky import Sky
 from skyloom.queries import drawing
@@ -130,6 +131,34 @@ def test_proposals_keep_the_most_edges_and_unflagged_ones_never_add_crossings(sp
         assert all(n_crossings(vectors, *taken) <= before for taken in product(*choices))
 
 
+def test_long_strokes_keep_more_edges_than_reversing_loops_does(spark):
+    draw, walk = random.Random(6), list(range(1, 301))
+    shapes = {
+        "wandering": [(n / 5 + draw.gauss(0, 0.5) + 9, draw.gauss(0, 0.5)) for n in walk],
+        "scribble": [(draw.uniform(0, 40), draw.uniform(0, 40)) for _ in walk],
+    }
+    drawn = drawings(spark, {code: (stars, [walk]) for code, stars in shapes.items()})
+    proposals = redraw.redraw_crossed_strokes(*drawn).collect()
+    assert len(proposals) == 2
+    for row in proposals:
+        plain = reverse_loops(unit_vectors(*zip(*shapes[row.constellation])))
+        new = list(map(int, row.new_walk.split("-")))
+        n_plain, n_new = (sum(abs(a - b) == 1 for a, b in pairwise(way)) for way in (plain, new))
+        assert row.n_edges_kept == n_new > n_plain + 5
+        assert sorted(new) == walk and row.self_crossings_after == 0
+
+
+def test_of_equally_true_orders_the_one_that_spares_the_other_strokes_wins(spark):
+    stars, walks = [(0, 0), (4, 4), (4, 0), (0, 4), (2, 9)], [[1, 2, 3, 4, 5], [6, 7]]
+    barriers = {"low": [(3, -1), (3, 0.5)], "left": [(359, 3), (0.5, 3)]}
+    shapes = {code: (stars + barrier, walks) for code, barrier in barriers.items()}
+    proposals = redraw.redraw_crossed_strokes(*drawings(spark, shapes))
+    assert tuples(proposals.select("constellation", "new_walk", "other_crossings_after")) == [
+        ("left", "1-3-2-4-5", 0),
+        ("low", "1-4-3-2-5", 0),
+    ]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
 def test_figure_pieces(spark, request, folder):
     folder, expected = request.getfixturevalue(folder), []
