@@ -5,8 +5,11 @@ of a crowded bucket may be cut again, this time such that every segment gets an
 places where they differ. The cuts decide only how many candidates there are, never what is found.
 """
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import named
@@ -17,6 +20,7 @@ from skyloom.llm.words import code_points
 from skyloom.operators.joins import lookup
 
 _SAMPLE_LINES = 32
+_NGRAM_CHARS = 4
 # What a place counts for where all lines agree; it spreads the cuts evenly if nothing else does.
 _LEAST_ENTROPY = 1e-9
 # With these many edits, too little varies in one segment. One more cut leaves two whole, and both
@@ -65,7 +69,7 @@ def recut_entries(members: DataFrame, max_edits: int, edit_percent: int = 0) ->
 def balanced_cuts(lines: list[str], n_segments: int) -> list[int]:
     """The borders of segments, none empty, in which equally long `lines` vary about equally."""
     points = code_points("".join(lines)).reshape(len(lines), -1)
-    n_agreeing = sum((points == line).sum(axis=0) for line in points)
+    n_agreeing = np.maximum(sum(points == line for line in points), _n_sharing(lines)).sum(axis=0)
     entropy = np.log(len(lines) ** 2 / n_agreeing) + _LEAST_ENTROPY
     numbers, length = np.arange(1, n_segments), len(entropy)
     cuts = np.searchsorted(entropy.cumsum() - entropy / 2, entropy.sum() * numbers / n_segments)
@@ -73,6 +77,18 @@ def balanced_cuts(lines: list[str], n_segments: int) -> list[int]:
     return [0, *cuts.tolist(), length]
 
 
+def _n_sharing(lines: list[str]) -> np.ndarray:
+    """For each character, the most lines that have one of its n-grams anywhere.
+
+    A part of the template that an insertion has moved would otherwise seem to vary.
+    """
+    size, length = _NGRAM_CHARS, len(lines[0])
+    ngrams = [[line[at : at + size] for at in range(length - size + 1)] for line in lines]
+    spread = Counter(ngram for own in ngrams for ngram in set(own))
+    counts = np.pad([[spread[ngram] for ngram in own] for own in ngrams], [(0,), (size - 1,)])
+    return sliding_window_view(counts, size, axis=1).max(axis=2)[:, :length]
+
+
 def _cuts(members: DataFrame, limit: EditLimit) -> DataFrame:
     """The `cuts` for each `bucket` and indexed `length`, from a few lines, preferably open ones."""
 

@@ -40,6 +40,8 @@ def test_cuts_share_out_the_places_that_vary():
     assert balanced_cuts(["abcdefghi"], 3) == [0, 3, 6, 9]
     assert balanced_cuts(["a-------", "b-------"], 3) == [0, 1, 2, 8]
     assert balanced_cuts(["-------a", "-------b"], 3) == [0, 6, 7, 8]
+    moved = ["?the same start aaaaaa", "the same ?start bbbbbb", "the same start? cccccc"]
+    assert balanced_cuts(moved, 2)[1] > 16
 
 
 @pytest.mark.parametrize("max_edits", [1, 3])
@@ -87,7 +89,8 @@ def test_long_lines_of_one_template_are_hardly_ever_aligned_in_vain(spark, monke
         line_classes(documents(spark, enumerate(lines))).selectExpr("doc_id", "first.doc_id as to"),
         [(number + shift, number) for number in range(100) for shift in (0, n)],
     )
-    assert 100 <= aligned.value < 20 * len(lines)
+    # All pairs would be 1,550 a line. A line's first few in each tile are aligned unsketched.
+    assert 100 <= aligned.value < 50 * len(lines)
 
 
 def test_rare_shingles_connect_all_near_copies(spark):
