@@ -1,7 +1,6 @@
 """Segment keys and the verification step of a join on edit distance, counted in code points."""
 
 from collections.abc import Iterator
-from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -9,7 +8,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from skyloom.llm.arrays import lists, mix, offsets_of
+from skyloom.llm.arrays import lists, mix, offsets_of, portions
 from skyloom.llm.buckets import PairTest, differing_bits, parity_sketches
 from skyloom.llm.words import code_points
 
@@ -23,7 +22,8 @@ _PAIRS_PER_SKETCH = 12
 _NGRAM_CHARS = 4
 _CHARS_PER_SKETCH_WORD = 40
 _SKETCH_LEVELS = 8
-_SKETCHES_AT_ONCE = 64
+# Of eight bytes each; this bounds every temporary array but those of one very long line.
+_ELEMENTS_AT_ONCE = 1 << 16
 _FIRST_REACH = 96
 _COLUMNS_AT_ONCE = 64
 
@@ -99,8 +99,8 @@ def segment_shifts(surplus: int, max_edits: int) -> Iterator[tuple[int, int]]:
 
 def edit_matcher(rows: pa.RecordBatch, limit: EditLimit) -> PairTest:
     """Tests whether two rows' `text`, never empty, are within the `limit` of each other."""
-    texts = rows["text"].to_pylist()
-    lines, sketches = Lines(texts), _Sketches(texts)
+    lines = Lines(rows["text"].to_pylist())
+    sketches = _Sketches(lines)
 
     def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         sizes = np.maximum(lines.sizes[a], lines.sizes[b])
@@ -119,30 +119,32 @@ class _Sketches:
     A line has sketches of one word, two words, four and so on, each folded from the next.
     """
 
-    def __init__(self, lines: list[str]):
-        self._lines, self._n_pairs = lines, np.zeros(len(lines), np.int64)
-        self._levels = [np.zeros((len(lines), 1 << n), np.uint64) for n in range(_SKETCH_LEVELS)]
+    def __init__(self, lines: "Lines"):
+        self._lines, self._n_pairs, n_lines = lines, np.zeros_like(lines.sizes), len(lines.sizes)
+        self._levels = [np.zeros((n_lines, 1 << n), np.uint64) for n in range(_SKETCH_LEVELS)]
 
     def least_edits(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A lower bound on each pair's distance, from the sketches that suit its size."""
         before = self._n_pairs > _PAIRS_PER_SKETCH
         self._n_pairs += np.bincount(np.concatenate([a, b]), minlength=len(before))
         sketched = self._n_pairs > _PAIRS_PER_SKETCH
-        for rows in batched(np.flatnonzero(sketched & ~before), _SKETCHES_AT_ONCE):
-            self._add(list(rows))
+        new = np.flatnonzero(sketched & ~before)
+        for first, stop in portions(self._lines.sizes[new] + 2**_SKETCH_LEVELS, _ELEMENTS_AT_ONCE):
+            self._add(new[first:stop])
         suited = np.searchsorted(_CHARS_PER_SKETCH_WORD << np.arange(_SKETCH_LEVELS - 1), sizes)
         suited[~(sketched[a] & sketched[b])] = -1
         differences = np.zeros(len(a), np.int64)
         for level, sketches in enumerate(self._levels):
             pairs = np.flatnonzero(suited == level)
-            differences[pairs] = differing_bits(sketches, a[pairs], b[pairs])
+            for first in range(0, len(pairs), step := _ELEMENTS_AT_ONCE >> level):
+                part = pairs[first : first + step]
+                differences[part] = differing_bits(sketches, a[part], b[part])
         # An edit takes away as many n-grams as they have characters, and adds as many, at most.
         return differences / (2 * _NGRAM_CHARS)
 
-    def _add(self, rows: list[int]) -> None:
-        lines = [self._lines[row] for row in rows]
-        sizes = np.array([len(line) for line in lines])
-        ngrams = points = code_points("".join(lines)).astype(np.uint64)
+    def _add(self, rows: np.ndarray) -> None:
+        sizes = self._lines.sizes[rows]
+        ngrams = points = np.concatenate([self._lines.line(row) for row in rows], dtype=np.uint64)
         for _ in range(_NGRAM_CHARS - 1):
             ngrams = np.roll(ngrams, -1)
             ngrams[sizes.cumsum() - 1] = 0
@@ -157,10 +159,12 @@ class Lines:
 
     def __init__(self, lines: list[str]):
         self.sizes = np.array([len(line) for line in lines])
-        points = code_points("".join(lines))
+        texts = ("".join(lines[a:b]) for a, b in portions(self.sizes, _ELEMENTS_AT_ONCE))
+        parts = map(code_points, texts)
+        points = np.concatenate([part.astype(np.min_scalar_type(part.max())) for part in parts])
         # A band may look beyond the ends of its lines. What it sees there has no effect.
         self._margin = _WORD_BITS + _COLUMNS_IN_STEP
-        self._points = np.pad(points.astype(np.min_scalar_type(points.max())), self._margin)
+        self._points = np.pad(points, self._margin)
         self._offsets = offsets_of(self.sizes) + self._margin
 
     def within_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
@@ -185,10 +189,10 @@ class Lines:
             pairs = starts[:, part], left[part], surplus[part], allowed[part]
             near[part], refuted[part] = _bands_in_step(self._points, *pairs)
         for pair in unsure[~(near | refuted & (allowed < _WORD_BITS))[unsure]]:
-            near[pair] = within_edits(self._line(a[pair]), self._line(b[pair]), int(allowed[pair]))
+            near[pair] = within_edits(self.line(a[pair]), self.line(b[pair]), int(allowed[pair]))
         return near
 
-    def _line(self, row: int) -> np.ndarray:
+    def line(self, row: int) -> np.ndarray:
         return self._points[self._offsets[row] : self._offsets[row + 1]]
 
 
