@@ -64,8 +64,22 @@ def candidate_groups(texts: DataFrame, limit: EditLimit) -> DataFrame:
     )
     if not (crowds := links.where("a < 0")).isEmpty():
         lowest = crowds.groupBy("a").agg(*named(lowest="min(b)"))
-        links = links.where("a >= 0").union(lookup(crowds, lowest, ["a"]).select("lowest", "b"))
-    return links.selectExpr("a as bucket", "explode(array(a, b)) as id").distinct()
+        crowds = stored(lookup(crowds, lowest, ["a"]).select("lowest", "b").distinct())
+        links = links.where("a >= 0").union(crowds)
+    members = links.selectExpr("a as bucket", "explode(array(a, b)) as id")
+    return _without_contained(stored(members.distinct()))
+
+
+def _without_contained(members: DataFrame) -> DataFrame:
+    """Drop each bucket whose lines all have the same lowest bucket, as they meet there."""
+    homes = members.groupBy("id").agg(*named(home="min(bucket)"))
+    needed = (
+        lookup(members, homes, ["id"], "inner")
+        .groupBy("bucket")
+        .agg(*named(lowest="min(home)", highest="max(home)"))
+        .where("lowest < highest or lowest = bucket")
+    )
+    return lookup(members, needed, ["bucket"], "left_semi")
 
 
 def _one_turn(texts: DataFrame, limit: EditLimit, low: int, high: int, n_tasks: int) -> DataFrame:
