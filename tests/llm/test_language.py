@@ -6,6 +6,7 @@ import pytest
 
 from skyloom.llm.language import identify_languages, train_language_model
 from skyloom.llm.switching import best_spans
+from tests.llm.plain_language import PlainModel
 from tests.llm.support import SYLLABLES, documents, prose, with_clashes
 from tests.support import assert_same_rows, frame
 
@@ -58,6 +59,29 @@ def test_spans_of_mixed_text(spark, model):
     assert plain.spans == [("aa", 0, len(loan_word))]
 
 
+def test_spans_of_kindred_languages_equal_those_of_a_plain_model(spark):
+    draw = random.Random(4)
+    taught = LANGUAGES | {"ab": [*SYLLABLES[2:], "ki", "tu", "mi", "mi"]}
+    labelled = [(lang, prose(draw, 600, parts)) for lang, parts in taught.items()]
+    spoken = [*taught.values(), taught["aa"], taught["ab"], ["αβ", "γδ"]]
+    texts = [
+        "“" + "… 𝄞 ".join(prose(draw, draw.randint(1, 30), parts).title() for parts in mixture)
+        for mixture in (draw.choices(spoken, k=draw.randint(1, 6)) for _ in range(40))
+    ]
+    model, plain = train_language_model(frame(spark, LABELLED, labelled)), PlainModel(labelled)
+    docs, n_spans = documents(spark, enumerate(texts)), []
+    for penalty in (1, 12):
+        judged = identify_languages(docs, model, penalty, keep=["doc_id"]).collect()
+        assert sorted(judged) == [(n, *plain.judge(text, penalty)) for n, text in enumerate(texts)]
+        n_spans.append(sum(len(row.spans) for row in judged))
+    assert n_spans[0] > n_spans[1] > len(texts)
+
+
+def test_of_languages_with_equally_many_letters_the_first_in_the_alphabet_wins(spark, model):
+    judged = identify_languages(documents(spark, [(1, "да 山川"), (2, "山川 да")]), model)
+    assert_same_rows(judged.select("lang_pred", "score"), [("cc", 0.5)] * 2)
+
+
 def test_odd_rows(spark, model):
     assert model.languages == ["aa", "bb", "cc", "dd"]
     long = prose(random.Random(3), 100) + " " + prose(random.Random(3), 300_000, LANGUAGES["bb"])
