@@ -8,24 +8,26 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from skyloom.llm.arrays import lists, mix, offsets_of, portions
+from skyloom.llm.arrays import lists, mix, offsets_of, owners, portions, ranges
 from skyloom.llm.buckets import PairTest, differing_bits, parity_sketches
 from skyloom.llm.words import code_points
 
 _WORD_BITS = 64
-# Fewer pairs than this are quicker one by one than in arrays.
-_FEW_PAIRS = 24
+# The bands of fewer pairs than this are quicker in one long integer than in an array of words.
+_FEW_PAIRS = 64
 _PAIRS_AT_ONCE = 4096
 _COLUMNS_IN_STEP = 32
-# To sketch a line costs as much as to refute this many pairs by their bands.
+# To sketch a line costs as much as to refute this many pairs by bands of one word.
 _PAIRS_PER_SKETCH = 12
 _NGRAM_CHARS = 4
 _CHARS_PER_SKETCH_WORD = 40
 _SKETCH_LEVELS = 8
+_CHARACTER_BINS = 64
 # Of eight bytes each; this bounds every temporary array but those of one very long line.
 _ELEMENTS_AT_ONCE = 1 << 16
 _FIRST_REACH = 96
-_COLUMNS_AT_ONCE = 64
+# A count of these many columns fits in a byte.
+_COLUMNS_AT_ONCE = 128
 
 
 class EditLimit(NamedTuple):
@@ -103,36 +105,52 @@ def edit_matcher(rows: pa.RecordBatch, limit: EditLimit) -> PairTest:
     sketches = _Sketches(lines)
 
     def matches(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        sizes = np.maximum(lines.sizes[a], lines.sizes[b])
-        allowed = limit.for_longer(sizes)
+        allowed = limit.for_longer(np.maximum(lines.sizes[a], lines.sizes[b]))
         near = np.abs(lines.sizes[a] - lines.sizes[b]) <= allowed
-        near[near] = sketches.least_edits(a[near], b[near], sizes[near]) <= allowed[near]
-        near[near] = lines.within_edits(a[near], b[near], allowed[near])
+        for test in (sketches.may_be_within, lines.within_edits):
+            near[near] = test(a[near], b[near], allowed[near])
         return near
 
     return matches
 
 
 class _Sketches:
-    """Parity sketches of the n-grams of those lines that turn out to have many partners.
+    """Lower bounds on the distances of those lines that turn out costly to align.
 
-    A line has sketches of one word, two words, four and so on, each folded from the next.
+    A line has parity sketches of its n-grams, of one word, two words, four and so on, each folded
+    from the next. Parities say little of a line that repeats a few words, as its n-grams cancel
+    out. The counts of its characters tell such lines apart.
     """
 
     def __init__(self, lines: "Lines"):
         self._lines, self._n_pairs, n_lines = lines, np.zeros_like(lines.sizes), len(lines.sizes)
         self._levels = [np.zeros((n_lines, 1 << n), np.uint64) for n in range(_SKETCH_LEVELS)]
-
-    def least_edits(self, a: np.ndarray, b: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """A lower bound on each pair's distance, from the sketches that suit its size."""
+        self._counts = np.zeros((n_lines, _CHARACTER_BINS), np.int32)
+
+    def may_be_within(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
+        """False only for pairs that are surely more than their `allowed` edits apart."""
+        sketched = self._sketch_costly(np.stack([a, b]), allowed >= _WORD_BITS)
+        possible = ~(sketched[a] & sketched[b])
+        left = np.flatnonzero(~possible)
+        for least_edits in (self._edits_by_ngrams, self._edits_by_counts):
+            left = left[least_edits(a[left], b[left]) <= allowed[left]]
+        possible[left] = True
+        return possible
+
+    def _sketch_costly(self, pairs: np.ndarray, wide: np.ndarray) -> np.ndarray:
+        """Sketch the lines with many partners so far or one in a `wide` band; say who has one."""
         before = self._n_pairs > _PAIRS_PER_SKETCH
-        self._n_pairs += np.bincount(np.concatenate([a, b]), minlength=len(before))
+        self._n_pairs += np.bincount(pairs.ravel(), minlength=len(before))
+        self._n_pairs[pairs[:, wide]] += _PAIRS_PER_SKETCH
         sketched = self._n_pairs > _PAIRS_PER_SKETCH
         new = np.flatnonzero(sketched & ~before)
         for first, stop in portions(self._lines.sizes[new] + 2**_SKETCH_LEVELS, _ELEMENTS_AT_ONCE):
             self._add(new[first:stop])
+        return sketched
+
+    def _edits_by_ngrams(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        sizes = np.maximum(self._lines.sizes[a], self._lines.sizes[b])
         suited = np.searchsorted(_CHARS_PER_SKETCH_WORD << np.arange(_SKETCH_LEVELS - 1), sizes)
-        suited[~(sketched[a] & sketched[b])] = -1
         differences = np.zeros(len(a), np.int64)
         for level, sketches in enumerate(self._levels):
             pairs = np.flatnonzero(suited == level)
@@ -142,9 +160,20 @@ class _Sketches:
         # An edit takes away as many n-grams as they have characters, and adds as many, at most.
         return differences / (2 * _NGRAM_CHARS)
 
+    def _edits_by_counts(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        differences = np.abs(self._lines.sizes[a] - self._lines.sizes[b])
+        for first in range(0, len(a), step := _ELEMENTS_AT_ONCE // _CHARACTER_BINS):
+            part = slice(first, first + step)
+            differences[part] += np.abs(self._counts[a[part]] - self._counts[b[part]]).sum(1)
+        # An edit changes two counts by one, or one count and the length.
+        return differences / 2
+
     def _add(self, rows: np.ndarray) -> None:
         sizes = self._lines.sizes[rows]
         ngrams = points = np.concatenate([self._lines.line(row) for row in rows], dtype=np.uint64)
+        cells = owners(sizes) * _CHARACTER_BINS + (points.view(np.int64) & _CHARACTER_BINS - 1)
+        counts = np.bincount(cells, minlength=len(rows) * _CHARACTER_BINS)
+        self._counts[rows] = counts.reshape(len(rows), -1)
         for _ in range(_NGRAM_CHARS - 1):
             ngrams = np.roll(ngrams, -1)
             ngrams[sizes.cumsum() - 1] = 0
@@ -160,18 +189,20 @@ class Lines:
     def __init__(self, lines: list[str]):
         self.sizes = np.array([len(line) for line in lines])
         texts = ("".join(lines[a:b]) for a, b in portions(self.sizes, _ELEMENTS_AT_ONCE))
-        parts = map(code_points, texts)
-        points = np.concatenate([part.astype(np.min_scalar_type(part.max())) for part in parts])
+        parts = (p.astype(np.min_scalar_type(p.max(initial=0))) for p in map(code_points, texts))
         # A band may look beyond the ends of its lines. What it sees there has no effect.
-        self._margin = _WORD_BITS + _COLUMNS_IN_STEP
-        self._points = np.pad(points, self._margin)
-        self._offsets = offsets_of(self.sizes) + self._margin
+        margin = _WORD_BITS + _COLUMNS_AT_ONCE
+        self._points = np.pad(np.concatenate(list(parts)), margin)
+        self._offsets = offsets_of(self.sizes) + margin
 
     def within_edits(self, a: np.ndarray, b: np.ndarray, allowed: np.ndarray) -> np.ndarray:
-        """What the function of this name says of each pair of rows.
+        """For each pair of rows, whether the `allowed` edits can turn one into the other.
 
-        Each pair's band is one word of an array. Where more diagonals matter than a word has bits,
-        the middle ones nearly always show a match; only the other pairs are taken alone.
+        Only a band of `allowed` + 1 diagonals matters. Its differences from cell to cell are kept
+        as bits, so a column takes a few word operations (Hyyrö, "A bit-vector algorithm for
+        computing Levenshtein and Damerau edit distances", 2003). Insertions and deletions mostly
+        cancel out, so bands of one word are tried first and then ever wider ones: a way that they
+        find is a way in the whole table too.
         """
         a, b = np.where(self.sizes[a] >= self.sizes[b], [a, b], [b, a])
         ends, left = self._offsets[[a + 1, b + 1]], self.sizes[b]
@@ -188,44 +219,22 @@ class Lines:
             part = narrow[first : first + _PAIRS_AT_ONCE]
             pairs = starts[:, part], left[part], surplus[part], allowed[part]
             near[part], refuted[part] = _bands_in_step(self._points, *pairs)
-        for pair in unsure[~(near | refuted & (allowed < _WORD_BITS))[unsure]]:
-            near[pair] = within_edits(self.line(a[pair]), self.line(b[pair]), int(allowed[pair]))
+
+        unsure = unsure[~(near | refuted & (allowed < _WORD_BITS))[unsure]]
+        tried, full_reach = _FIRST_REACH, (allowed - surplus) // 2
+        while unsure.size:
+            reach = np.where(4 * tried < full_reach, tried, full_reach)
+            for first, stop in portions((surplus + 2 * reach + 16)[unsure], _ELEMENTS_AT_ONCE):
+                part = unsure[first:stop]
+                pairs = starts[:, part], left[part], surplus[part], allowed[part]
+                near[part] = _bands_side_by_side(self._points, *pairs, reach[part])
+            unsure, tried = unsure[(~near & (reach < full_reach))[unsure]], 4 * tried
         return near
 
     def line(self, row: int) -> np.ndarray:
         return self._points[self._offsets[row] : self._offsets[row + 1]]
 
 
-def within_edits(a: np.ndarray, b: np.ndarray, max_edits: int) -> bool:
-    """Whether `max_edits` insertions, deletions and substitutions can turn `a` into `b`.
-
-    Only a band of `max_edits` + 1 diagonals matters. Its differences from cell to cell are kept as
-    bits, so a column takes a few word operations (Hyyrö, "A bit-vector algorithm for computing
-    Levenshtein and Damerau edit distances", 2003). Insertions and deletions mostly cancel out, so
-    narrower bands are tried first: a way that they find is a way in the whole table too.
-    """
-    if len(a) < len(b):
-        a, b = b, a
-    surplus = len(a) - len(b)
-    if surplus > max_edits:
-        return False
-    for _ in ("prefix", "suffix"):
-        unequal = a[: len(b)] != b
-        if not unequal.any():
-            return True
-        shared = unequal.argmax()
-        a, b = a[shared:][::-1], b[shared:][::-1]
-    if len(a) <= max_edits:
-        return True
-
-    reach, full_reach = _FIRST_REACH, (max_edits - surplus) // 2
-    while 4 * reach < full_reach:
-        if _within_band(a, b, reach, max_edits):
-            return True
-        reach *= 4
-    return _within_band(a, b, full_reach, max_edits)
-
-
 def _next_column(equal, rises, falls):
     """Which cells of a band equal their diagonal neighbours, and the column's rises and falls."""
     level = (((equal & rises) + rises) ^ rises) | equal | falls
@@ -233,23 +242,46 @@ def _next_column(equal, rises, falls):
     return level, losses | ~(lower | gains), lower & gains
 
 
-def _within_band(a: np.ndarray, b: np.ndarray, reach: int, max_edits: int) -> bool:
-    """The band has `reach` diagonals on either side of those from the first cell to the last."""
-    distance = len(a) - len(b)
-    width = distance + 2 * reach + 1
-    band, last_diagonal, falls = (1 << width) - 1, 1 << (reach + distance), (1 << reach) - 1
-    rises, n_bytes = band ^ falls, -(-width // 8)
-    windows = sliding_window_view(np.pad(a, reach), width)
-    for start in range(0, len(b), _COLUMNS_AT_ONCE):
-        part = slice(start, start + _COLUMNS_AT_ONCE)
-        bits = np.packbits(windows[part] == b[part, None], axis=1, bitorder="little").tobytes()
-        for at in range(0, len(bits), n_bytes):
-            equal = int.from_bytes(bits[at : at + n_bytes], "little")
-            level, rises, falls = _next_column(equal, rises & band, falls & band)
-            distance += not level & last_diagonal
-        if distance > max_edits:
-            return False
-    return True
+def _bands_side_by_side(points, starts, n_columns, surplus, allowed, reach) -> np.ndarray:
+    """Which pairs are near, by bands of any width that all lie in one long integer.
+
+    A band has at least `reach` diagonals on either side of those from the first cell to the last.
+    It is widened to whole bytes, such that the last cell's diagonal begins a byte, in which its
+    level cells are counted. The top bit of its last byte stays clear and stops the carries.
+    """
+    n_before = (reach + surplus + 7) // 8
+    n_bytes = n_before + (reach + 1) // 8 + 1
+    pair, number = owners(n_bytes), ranges(-n_before, n_bytes)
+    diagonals = surplus[pair] + 8 * number
+    band = np.where(number == (n_bytes - n_before - 1)[pair], 0x7F, 0xFF)
+    falls = (1 << np.clip(-diagonals, 0, 8)) - 1
+    state = np.array([band ^ falls, falls, band, number == 0], np.uint8)
+    longer = sliding_window_view(points, _COLUMNS_AT_ONCE + 7)
+    shorter = sliding_window_view(points, _COLUMNS_AT_ONCE)
+    distance, done = surplus.copy(), 0
+    while pair.size:
+        a = longer[(starts[0, pair] + diagonals + done).clip(0, len(longer) - 1)].T.copy()
+        columns = _equal_bits(a, shorter[starts[1, pair] + done].T.copy(), np.uint8)
+        # Beyond its end a pair matches everywhere, so that its distance grows no more.
+        columns[np.arange(done, done := done + _COLUMNS_AT_ONCE)[:, None] >= n_columns[pair]] = 0xFF
+        state[0], state[1], n_level = _advance(columns & state[2], *state)
+        counting = state[3].view(bool)
+        distance[pair[counting]] += _COLUMNS_AT_ONCE - n_level[counting]
+        going = ((distance <= allowed) & (done < n_columns))[pair]
+        pair, diagonals, state = pair[going], diagonals[going], state[:, going]
+    return distance <= allowed
+
+
+def _advance(columns: np.ndarray, *state: np.ndarray) -> list[np.ndarray]:
+    """The rises and falls after `columns`, and the counted level cells; all given as bytes."""
+    rises, falls, band, counted = (int.from_bytes(part.tobytes(), "little") for part in state)
+    n_level, size, bits = 0, columns.shape[1], columns.tobytes()
+    for at in range(0, len(bits), size):
+        equal = int.from_bytes(bits[at : at + size], "little")
+        level, rises, falls = _next_column(equal, rises & band, falls & band)
+        n_level += level & counted
+    results = rises & band, falls & band, n_level
+    return [np.frombuffer(value.to_bytes(size, "little"), np.uint8) for value in results]
 
 
 def _bands_in_step(points, starts, n_columns, surplus, allowed) -> tuple[np.ndarray, np.ndarray]:

@@ -7,11 +7,11 @@ import pyarrow as pa
 import pytest
 
 from skyloom.llm import line_candidates
-from skyloom.llm.edit_distance import EditLimit, Lines, segment_keys, within_edits
+from skyloom.llm.edit_distance import EditLimit, Lines, edit_matcher, segment_keys
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
 from skyloom.llm.line_segments import has_spare, segment_heads
 from skyloom.llm.words import code_points
-from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes
+from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes, words
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -24,6 +24,10 @@ def levenshtein(a: str, b: str) -> int:
     return int(row[-1])
 
 
+def within_edits(a: str, b: str, max_edits: int) -> bool:
+    return Lines([a, b]).within_edits(*np.array([[0], [1], [max_edits]]))[0]
+
+
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3, 7])
 def test_the_band_agrees_with_the_full_table(max_edits):
     draw = random.Random(max_edits)
@@ -31,7 +35,7 @@ def test_the_band_agrees_with_the_full_table(max_edits):
         a = "".join(draw.choices("ab", k=draw.randint(0, 24)))
         b = edited(draw, a, draw.randint(0, 2 * max_edits + 2), "ab")
         expected = levenshtein(a, b) <= max_edits
-        assert within_edits(code_points(a), code_points(b), max_edits) == expected, (a, b)
+        assert within_edits(a, b, max_edits) == expected, (a, b)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2, 4])
@@ -81,8 +85,8 @@ def test_wide_bands_agree_with_the_full_table():
     for _ in range(60):
         a = prose(draw, 100)
         b = edited(draw, a, draw.randint(10, 300))
-        pair, distance = (code_points(a), code_points(b)), levenshtein(a, b)
-        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+        distance = levenshtein(a, b)
+        assert within_edits(a, b, distance) and not within_edits(a, b, distance - 1)
 
 
 @pytest.mark.parametrize("most_edits", [6, 14, 30, 150])
@@ -103,8 +107,23 @@ def test_narrow_bands_neither_lose_nor_invent_a_match():
     line = prose(random.Random(11), 6000)
     distances = {line[900:] + "?" * 900: 1800, line.replace("k", "?"): line.count("k")}
     for other, distance in distances.items():
-        pair = code_points(line), code_points(other)
-        assert within_edits(*pair, distance) and not within_edits(*pair, distance - 1)
+        assert within_edits(line, other, distance) and not within_edits(line, other, distance - 1)
+
+
+def test_lines_that_repeat_a_few_words_are_seldom_aligned_and_never_lost(monkeypatch):
+    aligned, align = [], Lines.within_edits
+    monkeypatch.setattr(
+        Lines, "within_edits", lambda *given: aligned.append(len(given[1])) or align(*given)
+    )
+    # Junk that is made up for the test.
+    draw = random.Random(12)
+    lines = ["".join(f"{word} " * 60 for word in words(draw, 2))[:400] for _ in range(30)]
+    lines += [edited(draw, line, draw.randint(15, 35)) for line in lines]
+    a, b = np.triu_indices(len(lines), 1)
+    found = edit_matcher(pa.record_batch({"text": lines}), EditLimit(2, 5))(a, b)
+    expected = [20 * levenshtein(*pair) <= max(map(len, pair)) for pair in combinations(lines, 2)]
+    assert found.tolist() == expected
+    assert 10 < sum(expected) <= sum(aligned) < len(expected) / 10
 
 
 @pytest.mark.parametrize("percent", [1, 5, 20])
