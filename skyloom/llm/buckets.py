@@ -49,13 +49,16 @@ def link_within_buckets(
     block_weight: int = BLOCK_WEIGHT,
     link_families: FamilyLinker | None = None,
     breadth: int = 1,
+    least_family: str = "0",
 ) -> DataFrame:
     """Links `a`, `b` that connect any two members that share a bucket and match.
 
     `entries` has `bucket`, `id`, `weight` and `indexed`; two entries that are not indexed only
     probe the bucket and need not meet. `load` is asked only for the members that share a bucket.
-    Without `link_families`, families too are compared block against block. A matcher that gains
-    from larger arrays gets `breadth` times as many small tiles, and pairs, at a time.
+    Without `link_families`, families too are compared block against block. So is a family with
+    fewer members than one of them asks for by `least_family`, which is SQL over what was loaded. A
+    matcher that gains from larger arrays gets `breadth` times as many small tiles, and pairs, at a
+    time.
     """
     buckets = (
         entries.groupBy("bucket")
@@ -64,7 +67,8 @@ def link_within_buckets(
         .selectExpr("bucket", "pivot", f"ceil(weight / {block_weight}) as n_blocks")
     )
     members = stored(lookup(entries, buckets, ["bucket"], "inner"))
-    contents = stored(load(members.select("id").distinct()))
+    loaded = stored(load(members.select("id").distinct()))
+    contents = loaded.selectExpr("*", f"{least_family} as least_family")
 
     blocks = "if(id = pivot, sequence(0, n_blocks - 1), array(pmod(xxhash64(id), n_blocks)))"
     alone = members.selectExpr("*", f"explode({blocks}) as block").selectExpr(
@@ -76,15 +80,16 @@ def link_within_buckets(
         return links[0]
 
     # The pivot has been in every block, and is one member again from here on.
-    merged = {name: f"max({name})" for name in ("weight", "indexed", "settled", "root")}
+    facts = ("weight", "indexed", "settled", "root", "least_family")
+    merged = {name: f"max({name})" for name in facts}
     crowded = stored(linked.where("crowded").groupBy("bucket", "id").agg(*named(**merged)))
     sizes = stored(_unfinished_buckets(crowded, block_weight))
-    is_family = f"n_seeking > {_MAX_SEEKING_BLOCKS}" if link_families else "false"
+    is_family = f"large and n_seeking > {_MAX_SEEKING_BLOCKS}" if link_families else "false"
     if not (others := sizes.where(f"not ({is_family})")).isEmpty():
         tiles = _tiles_across_blocks(crowded, others)
         links.append(_moves(_link_tiles(tiles, contents, matcher, breadth)))
     if not (families := sizes.where(is_family)).isEmpty():
-        links.append(link_families(matched(crowded, families, ["bucket"]), contents))
+        links.append(link_families(matched(crowded, families, ["bucket"]), loaded))
     return union_all(links)
 
 
@@ -101,7 +106,7 @@ def _unfinished_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     """The buckets with open members, and how many blocks their seekers and the rest fill.
 
     A pair that is still to be tested has an open member and an indexed one. Whichever kind is
-    rarer in the bucket *seeks* its partners among all.
+    rarer in the bucket *seeks* its partners among all. A `large` bucket is worth dividing.
     """
 
     def n_blocks(condition: str) -> str:
@@ -110,6 +115,7 @@ def _unfinished_buckets(members: DataFrame, block_weight: int) -> DataFrame:
     by_index = f"{n_blocks('indexed')} < {n_blocks('not settled')}"
     sizes = members.groupBy("bucket").agg(
         *named(
+            large="count(*) >= max(least_family)",
             by_index=by_index,
             n_seeking=f"if({by_index}, {n_blocks('indexed')}, {n_blocks('not settled')})",
             n_rest=f"if({by_index}, {n_blocks('not indexed')}, {n_blocks('settled')})",
@@ -141,17 +147,17 @@ def _link_tiles(
     breadth: int,
 ) -> DataFrame:
     """Bring each `block` together with its `other` block, and lower every `root` by the matches."""
-    passed_on = [*_MEMBER, "crowded"]
+    passed_on = [*_MEMBER, "crowded", "least_family"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_tiles(batches, breadth * BLOCK_WEIGHT):
             found = _sweep(rows, matcher(rows), breadth * _PAIRS_AT_ONCE)
             yield pa.record_batch({name: rows[name] for name in passed_on} | found)
 
-    outcome = members.selectExpr(*passed_on, "root", "true as moved", "true as settled")
+    filled = members.join(contents, "id")
+    outcome = filled.selectExpr(*passed_on, "root", "true as moved", "true as settled")
     return (
-        members.join(contents, "id")
-        .selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
+        filled.selectExpr("*", "least(block, other) as low", "greatest(block, other) as high")
         # A tile costs by its pairs, so tasks must not be merged for having few bytes.
         .repartition(parallelism(members.sparkSession), *_TILE)
         .sortWithinPartitions(*_TILE, "block", "id")

@@ -18,8 +18,7 @@ from skyloom.llm.line_candidates import candidate_groups
 from skyloom.llm.line_families import recut_entries
 from skyloom.llm.steps import carried, derive, let, stored, text_and_rest, tidy, with_rest
 from skyloom.operators.graph import connected_components
-from skyloom.operators.joins import lookup, matched
-from skyloom.runtime import union_all
+from skyloom.operators.joins import lookup
 
 MAX_EDITS = 2
 EDIT_PERCENT = 5
@@ -217,19 +216,17 @@ def _near_links(
     entries: DataFrame, load: Loader, limit: EditLimit, block_weight: int, recuts: int = _MAX_RECUTS
 ) -> DataFrame:
     def recut(members: DataFrame, texts: DataFrame) -> DataFrame:
-        # A new cut takes probes by the cube of the edits; a smaller family is cheaper to compare.
-        members = members.join(texts, "id")
-        n_probes = f"pow({limit.for_longer_sql('max(length(text))')}, 3)"
-        pays = f"{n_probes} <= {_PROBES_PER_BLOCK} * count(*) / {block_weight}"
-        families = stored(members.groupBy("bucket").agg(*named(pays=pays)))
-        links = []
-        if not (large := families.where("pays")).isEmpty():
-            finer = recut_entries(matched(members, large, ["bucket"]), *limit)
-            links.append(_near_links(finer, loader(texts), limit, block_weight, recuts - 1))
-        if not (small := families.where("not pays")).isEmpty():
-            whole = matched(members, small, ["bucket"]).select(*entries.columns)
-            links.append(_near_links(whole, loader(texts), limit, block_weight, 0))
-        return union_all(links)
-
-    matcher, divide = partial(edit_matcher, limit=limit), recut if recuts else None
-    return link_within_buckets(entries, load, matcher, block_weight, divide, breadth=4)
+        finer = recut_entries(members.join(texts, "id"), *limit)
+        return _near_links(finer, loader(texts), limit, block_weight, recuts - 1)
+
+    # A new cut takes probes by the cube of the edits; a smaller family is cheaper to compare.
+    n_probes = f"pow({limit.for_longer_sql('length(text)')}, 3)"
+    return link_within_buckets(
+        entries,
+        load,
+        partial(edit_matcher, limit=limit),
+        block_weight,
+        link_families=recut if recuts else None,
+        breadth=4,
+        least_family=f"{n_probes} * {block_weight} / {_PROBES_PER_BLOCK}",
+    )

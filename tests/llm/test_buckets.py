@@ -3,12 +3,12 @@ from itertools import combinations
 
 import numpy as np
 
-from skyloom.llm.buckets import link_within_buckets
+from skyloom.llm.buckets import link_within_buckets, loader
 from tests.llm.support import lowest_linked
 from tests.support import frame, tuples
 
 
-def link_numbers(spark, entries, values, block_weight):
+def link_numbers(spark, entries, values, block_weight, **options):
     """Link ids whose values differ by 2 at most; also count the comparisons."""
     compared = spark.sparkContext.accumulator(0)
     table = frame(spark, "id long, value long", values.items())
@@ -23,7 +23,7 @@ def link_numbers(spark, entries, values, block_weight):
         return matches
 
     entries = frame(spark, "bucket long, id long, weight int, indexed boolean", entries)
-    links = link_within_buckets(entries, lambda ids: ids.join(table, "id"), matcher, block_weight)
+    links = link_within_buckets(entries, loader(table), matcher, block_weight, **options)
     return tuples(links), compared.value
 
 
@@ -51,3 +51,19 @@ def test_many_probes_for_few_indexed_members_take_linear_work(spark):
     links, compared = link_numbers(spark, [(1, n, 1, n >= 6000) for n in values], values, 16)
     assert lowest_linked(values, links) == lowest_linked(values, [(5, 6000), (3000, 6001)])
     assert compared < 15 * len(values)
+
+
+def test_only_families_as_large_as_their_members_ask_are_divided(spark):
+    values = {number: 10 * (number // 2) + number % 2 for number in range(120)}
+    divided = []
+
+    def divide(members, loaded):
+        divided.extend(tuples(members.select("bucket", "id")))
+        assert loaded.columns == ["id", "value"]
+        return members.where("id % 2 = 1").selectExpr("id - 1 as a", "id as b")
+
+    entries = [(number // 60, number, 1, True) for number in values]
+    options = {"link_families": divide, "least_family": "if(value = 51, 61, 60)"}
+    links, _ = link_numbers(spark, entries, values, 8, **options)
+    assert sorted(divided) == [(1, number) for number in range(60, 120)]
+    assert lowest_linked(values, links) == {number: number - number % 2 for number in values}
