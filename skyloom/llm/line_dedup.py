@@ -202,10 +202,11 @@ def _short_entries(texts: DataFrame, limit: EditLimit, min_near_chars: int) -> D
     )
 
 
+@tidy
 def _long_entries(texts: DataFrame, limit: EditLimit) -> DataFrame:
     """The buckets of the lines that are allowed more edits for their length."""
     long = texts.where(f"{limit.for_shorter_sql('size')} > {limit.edits}")
-    return stored(
+    return (
         candidate_groups(long.select("id", "text", "size"), limit)
         .join(long.where("weight > 1").select("id", "weight"), "id", "left")
         .selectExpr("bucket", "id", "coalesce(weight, 1) as weight", "true as indexed")
