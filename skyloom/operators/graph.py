@@ -1,5 +1,7 @@
 """Connected components of undirected links `a`, `b`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from skyloom.functions.sql import named
@@ -7,19 +9,22 @@ from skyloom.operators import graph_kernels
 from skyloom.operators.joins import lookup
 from skyloom.runtime import scratch_table
 
+FEW_LINKS = 1 << 16
+
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, few_links: int = FEW_LINKS) -> DataFrame:
     """Each linked `node` with its `component`, the lowest node that it reaches.
 
     A pass deals each link to one of its ends, chosen by hash, and contracts what meets in a task.
     A node that several tasks saw links their results, and those links are the next pass's graph.
     Whatever its shape, a graph loses a constant share of its links per pass. A hub's links need
-    not meet, so Spark is free to split them.
+    not meet, so Spark is free to split them. Once a pass has left at most `few_links`, one task
+    finishes those, as further passes would cost more in shuffles than they have to contract.
     """
     links = links.select("a", "b").where("a != b")
     schema = links.toDF("node", "root").schema.toNullable()
     passes = []
-    while not passes or not links.isEmpty():
+    while not passes or (n_left := links.count()) > few_links:
         end = f"least(xxhash64({len(passes)}, a), xxhash64({len(passes)}, b))"
         dealt = links.selectExpr("a", "b", f"{end} as end").hint("rebalance", "end")
         # Sorted, an end's links lie together, and a task that is run again does just the same.
@@ -28,7 +33,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         roots = contracted.groupBy("node").agg(*named(roots="sort_array(collect_set(root))"))
         passes.append(scratch_table(roots))
         links = passes[-1].selectExpr("roots[0] as a", "explode(slice(roots, 2, size(roots))) as b")
-    *earlier, labels = (step.selectExpr("node", "roots[0] as component") for step in passes)
+    steps = [step.selectExpr("node", "roots[0] as component") for step in passes]
+    if n_left:
+        label_all = partial(graph_kernels.label_components, batches_at_once=n_left)
+        rest = links.repartition(1).mapInArrow(label_all, schema)
+        steps.append(scratch_table(rest.toDF("node", "component")))
+    *earlier, labels = steps
     for step in reversed(earlier):
         labels = lookup(step, labels.toDF("component", "final"), ["component"]).selectExpr(
             "node", "coalesce(final, component) as component"

@@ -13,9 +13,11 @@ ship_with_tasks(__name__)
 _BATCHES_AT_ONCE = 64
 
 
-def label_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def label_components(
+    batches: Iterator[pa.RecordBatch], batches_at_once: int = _BATCHES_AT_ONCE
+) -> Iterator[pa.RecordBatch]:
     """For each portion of the links `a`, `b`: its nodes, each with the lowest one it reaches."""
-    for portion in batched(batches, _BATCHES_AT_ONCE):
+    for portion in batched(batches, batches_at_once):
         nodes, a, b = _number_nodes(pa.Table.from_batches(portion))
         labels = lowest_connected(len(nodes), a, b)
         yield pa.record_batch({"node": nodes, "root": nodes.take(labels)})

@@ -93,8 +93,10 @@ def test_differing_rows_count_repeats_and_forgive_rounding(spark):
     )
 
 
-@pytest.mark.parametrize("merge_partitions", ["true", "false"])
-def test_connected_components_of_chains_hubs_and_crumbs(spark, merge_partitions):
+@pytest.mark.parametrize(
+    "merge_partitions, few_links", [("true", 0), ("false", 0), ("false", 50), ("false", 10_000)]
+)
+def test_connected_components_of_chains_hubs_and_crumbs(spark, merge_partitions, few_links):
     draw = random.Random(2)
     chain = draw.sample(range(1000, 2000), 400)
     links = [
@@ -102,9 +104,13 @@ def test_connected_components_of_chains_hubs_and_crumbs(spark, merge_partitions)
         *((5000, leaf) for leaf in range(4000, 4400)),
         *((draw.randrange(-300, 300), draw.randrange(300, 600)) for _ in range(250)),
     ]
-    found = {}
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": merge_partitions}):
-        for node, label in tuples(connected_components(frame(spark, "a long, b long", links))):
+    found, graph = {}, frame(spark, "a long, b long", links)
+    layout = {
+        "spark.sql.adaptive.coalescePartitions.enabled": merge_partitions,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2" if few_links else "10000",
+    }
+    with settings(spark, layout):
+        for node, label in tuples(connected_components(graph, few_links)):
             found.setdefault(label, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components(links)))
     assert all(label == min(nodes) for label, nodes in found.items())
