@@ -6,12 +6,20 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from skyloom.llm import line_candidates
+from skyloom.llm import buckets, line_candidates, line_dedup
 from skyloom.llm.edit_distance import EditLimit, Lines, edit_matcher, segment_keys
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
 from skyloom.llm.line_segments import has_spare, segment_heads
 from skyloom.llm.words import code_points
-from tests.llm.support import documents, edited, lowest_linked, prose, with_clashes, words
+from tests.llm.support import (
+    documents,
+    edited,
+    lowest_linked,
+    physical_plan,
+    prose,
+    with_clashes,
+    words,
+)
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -183,6 +191,38 @@ def test_classes_of_long_lines_equal_those_of_all_pairs(spark):
     )
 
 
+def test_a_large_corpus_is_joined_in_parts_and_loses_no_link_between_them(spark, monkeypatch):
+    draw, lines = random.Random(13), []
+    for size in range(40, 200):
+        line = prose(draw, 60)[:size]
+        lines += [line, line[size // 20 :]]
+    total, parts, link = sum(map(len, lines)), [], line_dedup._links_among
+
+    def measured(texts, *options):
+        parts.append(texts.selectExpr("sum(size)").first()[0])
+        return link(texts, *options)
+
+    monkeypatch.setattr(line_dedup, "_CHARS_PER_RANGE", total // 2)
+    monkeypatch.setattr(line_dedup, "_links_among", measured)
+    classes = line_classes(documents(spark, enumerate(lines)))
+    assert_same_rows(
+        classes.selectExpr("doc_id", "first.doc_id as first_doc"),
+        [(number, number - number % 2) for number in range(len(lines))],
+    )
+    assert len(parts) == 2 and max(parts) < 0.65 * total
+
+
+@pytest.mark.parametrize("most_words", [1 << 18, 0])
+def test_wanted_lines_are_loaded_without_shuffling_the_rest(spark, monkeypatch, most_words):
+    monkeypatch.setattr(buckets, "_MAX_BROADCAST_WORDS", most_words)
+    wanted = [0, 63, 64, 127, 2**33, 2**33 + 63]
+    rows = [(start + n, str(n)) for start in (0, 2**33) for n in range(200)]
+    load = buckets.dense_loader(frame(spark, "id long, text string", rows))
+    loaded = load(frame(spark, "id long", [(number,) for number in wanted]))
+    assert not most_words or "Exchange hashpartitioning" not in physical_plan(loaded)
+    assert_same_rows(loaded, [row for row in rows if row[0] in wanted])
+
+
 def test_later_lines_go_and_odd_rows_stay(spark):
     menu, long = "Home | Products | About us | Contact", prose(random.Random(6), 300_000)
     nearly_long = f"{long[:5]}?{long[6:-9]}{long[-8:]}"
