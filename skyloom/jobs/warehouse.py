@@ -76,8 +76,9 @@ class Build:
             return recovered
         rows = self.sky[name]
         if name == "member_mart":
-            # In sorted files, a lookup by natural key skips all but a page or two of one file.
-            rows = rows.sort(*self.sky.scope, *_MEMBER_KEY)
+            # A lookup by natural key skips all but a page or two of each sorted file. An order
+            # across files would run the last join twice and shuffle the widest rows once more.
+            rows = rows.sortWithinPartitions(*self.sky.scope, *_MEMBER_KEY)
         return self._draft.write(name, rows)
 
 

@@ -15,7 +15,7 @@ from skyloom.quality.columns import EXTRACTS
 from skyloom.quality.models import GUARANTEES, model_guarantees
 from skyloom.queries.statements import statement
 from skyloom.queries.warehouse import csv_extract_round_trip
-from skyloom.sources.store import MissingTableError, Release, open_release
+from skyloom.sources.store import Draft, MissingTableError, Release, open_release
 from skyloom.sources.tables import read_table, write_files, write_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, duckdb_over, records, settings, tuples, write_tables
@@ -71,6 +71,22 @@ def test_lookup_takes_its_key_as_parameters_and_pushes_it_down(built, capsys):
     assert warehouse.find_members(built, "x' or '1' = '1", "figure", 1).isEmpty()
 
 
+def test_members_are_stored_in_key_order_without_a_shuffle_for_it(spark, tmp_path, monkeypatch):
+    plans, write = [], Draft.write
+
+    def recording_write(draft, name, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "write", recording_write)
+    folder, root = write_tables(tmp_path / "in", **awkward_tables(1)), str(tmp_path / "warehouse")
+    members = warehouse.build_warehouse(spark, folder, root, ["member_mart"]).table("member_mart")
+    assert len(plans) == 1 and "rangepartitioning" not in plans[0]
+    for path in members.inputFiles():
+        keys = spark.read.parquet(path).select("constellation", "member_type", "seq")
+        assert keys.collect() == keys.sort(*keys.columns).collect()
+
+
 def test_a_restart_takes_over_finished_tables_only_from_the_same_inputs(spark, tmp_path):
     folder, root = write_tables(tmp_path / "in", **awkward_tables(1)), tmp_path / "warehouse"
     tables = ("strokes", "stroke_points")
