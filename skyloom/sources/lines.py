@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skyloom.functions.sql import named
 from skyloom.functions.text import extracted
 from skyloom.operators.joins import lookup
-from skyloom.runtime import materialize, parallelism
+from skyloom.runtime import materialize, parallelism, scratch_table
 from skyloom.sources import files
 from skyloom.sources.tables import read_table
 
@@ -42,7 +42,8 @@ class Parsed:
         return self.rows.where("problem is not null").select("delivery_id", "line_no", "problem")
 
     def materialized(self) -> "Parsed":
-        return Parsed(materialize(self.rows))
+        """Parse once into a table, of which each later step reads only the columns it needs."""
+        return Parsed(scratch_table(self.rows))
 
 
 def lines_of(raw_lines: DataFrame, file_kind: str) -> DataFrame:

@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from skyloom.runtime import scratch_path, scratch_scope, scratch_table
+from skyloom.sources.lines import Parsed
+from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
 from skyloom.sources.store import MissingTableError, compact_tables, open_release
 from tests.support import frame, tuples
 
@@ -96,3 +98,29 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, tmp
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
     assert Path(scratch_path(session, "x")).parent == tmp_path
     assert all(str(tmp_path) in path for path in scratch_table(session.range(3)).inputFiles())
+
+
+def test_published_deliveries_are_not_listed_by_a_task_each(spark, tmp_path):
+    context = spark.sparkContext
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    rows = spark.range(context.defaultParallelism + 40).selectExpr("id as delivery_id", "id as key")
+    tables, draft = {"t": DeliveryTable(rows, "1", [])}, open_release(spark, str(tmp_path)).next()
+    release = publish_by_delivery(draft, tables, rows.select("delivery_id"))
+    before, tracker = spark.conf.get(setting), context.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    try:
+        published = read_published(release, "t")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(published) == tuples(rows) and spark.conf.get(setting) == before
+    (job,) = tracker.getJobIdsForGroup("listing")
+    (stage,) = tracker.getJobInfo(job).stageIds
+    assert tracker.getStageInfo(stage).numTasks <= context.defaultParallelism
+
+
+def test_the_rejections_of_a_parsed_file_are_read_without_its_values(spark):
+    columns = "delivery_id long, line_no long, value string, problem string"
+    rows = frame(spark, columns, [(1, 1, "fit", None), (1, 2, "unfit", "bad value")])
+    rejected = Parsed(rows).materialized().rejected
+    assert tuples(rejected) == [(1, 2, "bad value")]
+    assert "value" not in rejected._jdf.queryExecution().executedPlan().toString().split("Scan")[1]
