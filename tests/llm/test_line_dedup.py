@@ -212,6 +212,32 @@ def test_a_large_corpus_is_joined_in_parts_and_loses_no_link_between_them(spark,
     assert len(parts) == 2 and max(parts) < 0.65 * total
 
 
+@pytest.mark.parametrize("most_words", [1 << 18, 0])
+def test_documents_are_read_once_and_not_shuffled_to_find_the_classes(
+    spark, monkeypatch, tmp_path, most_words
+):
+    line, plans, store = prose(random.Random(8), 30), [], line_dedup.stored
+    rows = [(1, f"{line}\nok"), (2, f"ok\n{line}"), (3, f"{line}!\n{line}!")]
+    documents(spark, rows).selectExpr("*", "1 as shelf").write.parquet(
+        folder := str(tmp_path / "docs"), partitionBy="shelf"
+    )
+
+    def recording(table, **options):
+        plans.append(physical_plan(table))
+        return store(table, **options)
+
+    monkeypatch.setattr(buckets, "_MAX_BROADCAST_WORDS", most_words)
+    monkeypatch.setattr(line_dedup, "stored", recording)
+    classes = line_classes(spark.read.parquet(folder))
+    assert_same_rows(
+        classes.selectExpr("doc_id", "line_no", "first.line_no as first_line", "is_copy"),
+        [(1, 0, 0, False), (1, 1, 1, False), (2, 0, 1, True), (2, 1, 0, True)]
+        + [(3, 0, 0, False), (3, 1, 0, True)],
+    )
+    (reading,) = (plan for plan in plans if "shelf" in plan)
+    assert "Exchange" not in reading
+
+
 @pytest.mark.parametrize("most_words", [1 << 18, 0])
 def test_wanted_lines_are_loaded_without_shuffling_the_rest(spark, monkeypatch, most_words):
     monkeypatch.setattr(buckets, "_MAX_BROADCAST_WORDS", most_words)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from skyloom.llm import buckets, near_dedup
 from skyloom.llm.minhash import Similarity
 from skyloom.llm.near_dedup import drop_near_duplicates, hamming_links, near_duplicate_groups
 from tests.llm.support import documents, lowest_linked, prose, shingles, with_clashes, words
@@ -45,6 +46,28 @@ def test_the_hamming_join_is_exact(spark):
     assert found == lowest_linked(range(120), near.tolist()) and len(set(found.values())) == 80
 
 
+def test_many_keys_are_joined_in_turns_and_no_probe_is_lost(spark, monkeypatch):
+    similarity, sizes, members = Similarity(), [], buckets._members
+    n_probes = len(similarity.probes)
+    symbols = np.random.default_rng(4).integers(0, 1 << 16, (n_probes, 96), np.uint16).repeat(2, 0)
+    symbols[1::2, : similarity.max_distance] ^= 1
+    table = frame(spark, "id long, signature binary", enumerate(map(bytes, symbols)))
+
+    def measured(entries, block_weight):
+        sizes.append(entries.count())
+        return members(entries, block_weight)
+
+    monkeypatch.setattr(near_dedup, "_KEYS_PER_TURN", len(symbols) * n_probes // 2)
+    monkeypatch.setattr(buckets, "_members", measured)
+    links = set(tuples(hamming_links(table, similarity)))
+    assert links == {(number, number + 1) for number in range(0, len(symbols), 2)}
+    assert sum(sizes) == len(symbols) * n_probes and max(sizes) <= 0.6 * sum(sizes)
+    signatures = pa.array(map(bytes, symbols[:1]))
+    shares = (similarity.keys(signatures, slice(turn, None, 3))[0] for turn in range(3))
+    keys = sorted(key for share in shares for key in share[0].as_py())
+    assert keys == sorted(similarity.keys(signatures)[0][0].as_py())
+
+
 def test_groups_equal_those_of_all_pairs(spark):
     draw = random.Random(3)
     bases = [words(draw, size) for size in (40, 150, 150, 400)]
