@@ -3,6 +3,7 @@ from itertools import combinations
 
 import numpy as np
 
+from skyloom.llm import buckets
 from skyloom.llm.buckets import link_within_buckets, loader
 from tests.llm.support import lowest_linked
 from tests.support import frame, tuples
@@ -67,3 +68,10 @@ def test_only_families_as_large_as_their_members_ask_are_divided(spark):
     links, _ = link_numbers(spark, entries, values, 8, **options)
     assert sorted(divided) == [(1, number) for number in range(60, 120)]
     assert lowest_linked(values, links) == {number: number - number % 2 for number in values}
+
+
+def test_tiles_get_as_many_tasks_as_they_fill(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(buckets, "parallelism", lambda _: 5 * cores)
+    for n_members, n_tasks in [(0, cores), (10 * cores, 2 * cores), (1000 * cores, 5 * cores)]:
+        assert buckets._n_tasks(spark.range(n_members).selectExpr("2 as weight"), 10) == n_tasks

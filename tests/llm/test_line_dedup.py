@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 from itertools import combinations
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,7 @@ from skyloom.llm import buckets, line_candidates, line_dedup
 from skyloom.llm.edit_distance import EditLimit, Lines, edit_matcher, segment_keys
 from skyloom.llm.line_dedup import line_classes, remove_duplicate_lines
 from skyloom.llm.line_segments import has_spare, segment_heads
+from skyloom.llm.steps import hash_joining
 from skyloom.llm.words import code_points
 from tests.llm.support import (
     documents,
@@ -152,6 +154,68 @@ def test_evenly_spread_edits_leave_enough_heads(percent):
         assert (np.bincount(heads.row, found) > spares).any()
 
 
+@pytest.mark.parametrize("limit", [EditLimit(2, 5), EditLimit(0, 20), EditLimit(30, 2)])
+def test_an_edit_in_every_segment_that_may_have_one_leaves_the_promised_heads(limit):
+    draw = random.Random(limit.percent)
+    least = -(-(limit.edits + 1) * (100 - limit.percent) // limit.percent)
+    sizes = [*range(least, least + 250), *range(least + 250, 4000, 37)]
+    # Repetitive junk and damage that are made up for the test.
+    lines = [text[:size] for size in sizes for text in (prose(draw, size), "ab" * size, "é" * size)]
+    heads = segment_heads(pa.array(lines), limit)
+    assert (heads.n_whole > has_spare(np.repeat(sizes, 3), limit)).all()
+    for row, line in enumerate(lines):
+        other, own = list(line), heads.indexed & (heads.row == row)
+        for place in draw.sample(heads.place[own].tolist(), int(limit.for_longer(len(line)))):
+            other[place] = "?"
+        others = segment_heads(pa.array(["".join(other)]), limit)
+        found = np.isin(heads.digest[own], others.digest).sum()
+        found_back = np.isin(others.digest[others.indexed], heads.digest[heads.row == row]).sum()
+        assert found >= heads.n_whole[row] or found_back >= others.n_whole[0]
+
+
+def test_a_long_line_takes_few_heads():
+    draw = random.Random(14)
+    lines = ["".join(draw.choices(ascii_lowercase, k=size)) for size in range(600, 1500)]
+    assert len(segment_heads(pa.array(lines), EditLimit(2, 5)).row) < sum(map(len, lines)) / 7.5
+
+
+@pytest.mark.parametrize("size, n_shared", [(150, 20), (400, 36)])
+def test_lines_that_share_only_a_phrase_are_no_candidates(spark, size, n_shared):
+    draw, rows = random.Random(size), []
+    for number in range(0, 400, 2):
+        phrase = draw.choices(ascii_lowercase, k=n_shared)
+        # Each line has an alphabet of its own around the phrase, made up for the test.
+        for side, alphabet in enumerate(["0123456789", "ABCDEFGHIJ"]):
+            own = draw.choices(alphabet, k=size - n_shared)
+            rows.append((number + side, "".join(own[:50] + phrase + own[50:]), size))
+    texts = frame(spark, "id long, text string, size int", rows).coalesce(1)
+    assert line_candidates.candidate_groups(texts, EditLimit(2, 5)).count() == 0
+
+
+def test_a_range_of_lengths_reads_little_of_the_other_lines(spark):
+    text = r"concat(repeat('a', 20 + int(id % 100)), '\n', id)"
+    docs = spark.range(0, 10_000, 1, 1).selectExpr("id as doc_id", f"{text} as text")
+    wanted = line_dedup._lines(docs).where("size >= 60 and size < 70").select("text")
+    assert len(wanted.collect()) == 1000
+    scan = wanted._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 3000
+
+
+def test_joins_are_hashed_within_a_step_only(spark):
+    name = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    session = spark.newSession()
+    session.conf.set(name, "0b")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+    def final_plan(rows):
+        joined = rows.join(session.range(10), "id")
+        assert len(joined.collect()) == 10
+        return physical_plan(joined)
+
+    assert "ShuffledHashJoin" in hash_joining(final_plan)(session.range(100))
+    assert "ShuffledHashJoin" not in final_plan(session.range(100))
+
+
 def test_neither_turns_nor_crowds_lose_a_candidate(spark, monkeypatch):
     for name, value in {"_N_TURNS": 3, "_MAX_USES": 40, "_HEADS_PER_REVIEW": 500}.items():
         monkeypatch.setattr(line_candidates, name, value)
