Certified releases: scan each table once for its counts

Symptom: release_certified_editions read the same records again and again to hold them to their certificate.
Evidence: Spark's event log on 270 deliveries shows five scans of the parsed stars for the pins and three of the entries for their counts; 9 MB were shuffled although all pins were counts.
Fix: Take all counts of a table in one scan, share the source counts between both pin reports, and read no records for a kind of pin that is not in use.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2423 -> 2421 s, shuffle 1.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.29 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 8032 -> 7462 s, shuffle 12.81 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 48.05 -> 30.76 GB, longest task 82 -> 84 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 2524 -> 2306 s, shuffle 1.52 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.29 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -183,8 +183,9 @@ def publish_extracts(
     }
     draft, violations = _next_draft(found, output_dir), found.violations()
     if pins is not None:
-        failing = draft.write("failed_pins", failed_pins(pins, records))
-        draft.write("unmet_counts", unmet_pinned_counts(failing, records))
+        counted = scratch_table(certified.source_counts(records))
+        failing = draft.write("failed_pins", failed_pins(pins, records, counted))
+        draft.write("unmet_counts", unmet_pinned_counts(failing, counted))
         violations = violations.unionByName(as_violations(failing))
     return _judge_and_publish(draft, found, violations, tables, counts)
 

@@ -9,7 +9,7 @@ A table of counts has `delivery_id`, `name` and `n`. These names are counted:
 Nothing is found under any other name, so a misspelt one fails. What has no row is not certified.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -26,20 +26,22 @@ UNMET = "delivery_id bigint, name string, expected bigint, found bigint"
 
 def source_counts(records: Sky, deliveries: DataFrame | None = None) -> DataFrame:
     """The counts of each delivery's upstream records. The `deliveries` get theirs even if 0."""
-    countable = {
-        "crosswalk": records.crosswalk,
-        "bright": records.bright_stars,
-        "ghosts": records.bright_stars.where("is_ghost"),
-        "names": records.star_names,
-    }
+    countable = [
+        (records.crosswalk, {"crosswalk": "true"}),
+        (records.bright_stars, {"bright": "true", "ghosts": "is_ghost"}),
+        (records.star_names, {"names": "true"}),
+    ]
     return _counts(countable, deliveries)
 
 
 def seed_counts(records: Sky, deliveries: DataFrame | None = None) -> DataFrame:
     """The same for the hand-edited records."""
-    entries = records.book_entries
-    by_type = {kind: entries.where(f"member_type = '{kind}'") for kind in MEMBER_TYPES}
-    return _counts({"entries": entries, **by_type, "documents": records.figure_docs}, deliveries)
+    by_type = {kind: f"member_type = '{kind}'" for kind in MEMBER_TYPES}
+    countable = [
+        (records.book_entries, {"entries": "true", **by_type}),
+        (records.figure_docs, {"documents": "true"}),
+    ]
+    return _counts(countable, deliveries)
 
 
 def unmet_counts(expected: DataFrame, found: DataFrame) -> DataFrame:
@@ -60,12 +62,23 @@ def as_seed_violations(unmet: DataFrame) -> DataFrame:
     return by_file.agg(*named(problem="'unmet_count'", n="count(*)"))
 
 
-def _counts(countable: Mapping[str, DataFrame], deliveries: DataFrame | None) -> DataFrame:
-    tallies = [(name, rows, 1) for name, rows in countable.items()]
+def _counts(
+    countable: Sequence[tuple[DataFrame, Mapping[str, str]]], deliveries: DataFrame | None
+) -> DataFrame:
+    """Count the rows that meet each named condition, in one scan of each table."""
+    names = [name for _, conditions in countable for name in conditions]
+    tallies = [
+        rows.selectExpr(
+            "delivery_id", *(f"if({met}, 1, null) as {name}" for name, met in conditions.items())
+        )
+        for rows, conditions in countable
+    ]
     if deliveries is not None:
-        tallies += [(name, deliveries, 0) for name in countable]
-    listed = union_all(
-        rows.selectExpr("delivery_id", f"'{name}' as name", f"{n} as n")
-        for name, rows, n in tallies
+        tallies.append(deliveries.selectExpr("delivery_id", *(f"0 as {name}" for name in names)))
+    return (
+        union_all(tallies, fill_missing=True)
+        .groupBy("delivery_id")
+        .agg(*named(**{name: f"sum({name})" for name in names}))
+        .unpivot("delivery_id", names, "name", "n")
+        .where("n is not null")
     )
-    return listed.groupBy("delivery_id", "name").agg(*named(n="sum(n)"))

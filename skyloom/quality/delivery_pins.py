@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from skyloom.functions.sql import named
 from skyloom.operators.joins import flag_matches, lookup
 from skyloom.plans.sky import Sky
-from skyloom.quality.certified import source_counts
 from skyloom.runtime import union_all
 
 PIN_KINDS = ("count", "min_names", "star", "name", "cluster", "shared")
@@ -33,13 +32,22 @@ _FILE_OF_PIN = """case
     when kind in ('star', 'count') then 'bright' end"""
 
 
-def failed_pins(pins: DataFrame, records: Sky) -> DataFrame:
-    """The pins that the deliveries' `records` do not satisfy. One of an unknown kind fails."""
+def failed_pins(pins: DataFrame, records: Sky, counts: DataFrame) -> DataFrame:
+    """The pins that the deliveries' `records` do not satisfy. One of an unknown kind fails.
+
+    `counts` are the `certified.source_counts` of the records.
+    """
+    known = pins.select("kind").where(f"kind in {PIN_KINDS}")
+    in_use = {pin.kind for pin in known.distinct().collect()}
+
+    def of_kind(kind: str) -> DataFrame:
+        # Told that a kind has no pins, Spark neither reads nor shuffles the records for it.
+        return pins.where(f"kind = '{kind}'") if kind in in_use else pins.limit(0)
 
     def lacking(kind: str, rows: DataFrame, *conditions: str) -> DataFrame:
         as_pinned = " and ".join(["delivery_id = found.delivery_id", *conditions])
         found = rows.selectExpr("struct(*) as found")
-        return pins.where(f"kind = '{kind}'").join(found, F.expr(as_pinned), "left_anti")
+        return of_kind(kind).join(found, F.expr(as_pinned), "left_anti")
 
     magnitude = _in_range("found.vmag", "vmag")
     position = _in_range("found.ra_deg_j2000", "ra"), _in_range("found.dec_deg_j2000", "dec")
@@ -48,16 +56,16 @@ def failed_pins(pins: DataFrame, records: Sky) -> DataFrame:
         lacking("star", records.bright_stars, "hr = found.hr and label <=> found.cst", magnitude),
         lacking("name", records.star_names, "label = found.proper_name and hip <=> found.hip"),
         lacking("cluster", records.star_clusters, cluster, *position, magnitude),
-        _unshared(pins.where("kind = 'shared'"), records.crosswalk),
-        _miscounted(pins, records),
+        _unshared(of_kind("shared"), records.crosswalk),
+        _miscounted(pins, counts),
         pins.where(f"(kind in {PIN_KINDS}) is not true"),
     ]
     return union_all(failing.select(*pins.columns) for failing in failures)
 
 
-def unmet_pinned_counts(pins: DataFrame, records: Sky) -> DataFrame:
+def unmet_pinned_counts(pins: DataFrame, counts: DataFrame) -> DataFrame:
     """The pins on counts that fail, in the columns of `certified.unmet_counts`."""
-    unmet = _miscounted(pins, records)
+    unmet = _miscounted(pins, counts)
     return unmet.selectExpr("delivery_id", "counted as name", "n as expected", "found").distinct()
 
 
@@ -80,12 +88,12 @@ def _unshared(pins: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return pins.where("not (baily_holds and other_baily_holds)")
 
 
-def _miscounted(pins: DataFrame, records: Sky) -> DataFrame:
+def _miscounted(pins: DataFrame, counts: DataFrame) -> DataFrame:
     """The pins on counts that do not hold, with what is `counted` and how many were `found`."""
     pins = pins.where("kind in ('count', 'min_names')").selectExpr(
         "*", "if(kind = 'count', label, 'names') as counted"
     )
-    counts = source_counts(records).toDF("delivery_id", "counted", "found")
+    counts = counts.toDF("delivery_id", "counted", "found")
     return (
         lookup(pins, counts, ["delivery_id", "counted"])
         .fillna(0, ["found"])

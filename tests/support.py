@@ -1,6 +1,8 @@
 """Comparing results, and building small tables by hand."""
 
 import math
+import re
+import threading
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,7 +11,8 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -36,6 +39,39 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, with its paths and columns in full."""
+    unabridged = ("spark.sql.maxMetadataStringLength", "spark.sql.debug.maxToStringFields")
+    with settings(rows.sparkSession, dict.fromkeys(unabridged, "10000")):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """Gives a list that receives the plan of every write and checkpoint in the block."""
+    plans, lock = [], threading.Lock()
+
+    def recording(method):
+        def run(self, *arguments, **options):
+            with lock:
+                plans.append(physical_plan(self if isinstance(self, DataFrame) else self._df))
+            return method(self, *arguments, **options)
+
+        return run
+
+    owners = {"parquet": DataFrameWriter, "save": DataFrameWriter}
+    with pytest.MonkeyPatch.context() as patch:
+        for name, owner in (owners | {"checkpoint": type(spark.range(0))}).items():
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
+def file_scans(plans: Iterable[str], pattern: str = "") -> list[str]:
+    """The scans in the `plans` whose description matches the `pattern`."""
+    scans = re.findall("FileScan .*", "\n".join(plans))
+    return [scan for scan in scans if re.search(pattern, scan)]
+
+
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in `folder`."""
     connection = duckdb.connect()

@@ -6,9 +6,21 @@ import pytest
 
 from skyloom import cli
 from skyloom.jobs import releases
-from skyloom.quality.certified import unmet_counts
+from skyloom.jobs.deliveries import publish_extracts
+from skyloom.plans.sky import Sky
+from skyloom.quality.certified import seed_counts, unmet_counts
+from skyloom.quality.deliveries import UpstreamFiles
+from skyloom.runtime import scratch_table
 from skyloom.sources.published import read_published
-from tests.support import fixed, frame, tuples, write_tables
+from tests.support import (
+    file_scans,
+    fixed,
+    frame,
+    physical_plan,
+    recorded_plans,
+    tuples,
+    write_tables,
+)
 
 DOCUMENT = """[[constellation]]
 code = "{code}"
@@ -121,6 +133,38 @@ def test_misspelt_null_and_repeated_counts(spark):
     assert tuples(unmet) == [(1, "entires", 4, 0), (1, "figure", None, 0)]
 
 
+def test_counts_take_one_scan_of_each_table_whatever_its_nulls_and_repeats(spark):
+    def stored(columns: str, rows: list[tuple]):
+        return scratch_table(frame(spark, f"delivery_id bigint, {columns}", rows))
+
+    entries = [(1, "figure"), (1, "figure"), (1, None), (2, "other"), (None, "unformed")]
+    book = stored("member_type string", entries)
+    sky = Sky({"book_entries": book, "figure_docs": stored("code string", [])})
+    found = [(1, "entries", 3), (1, "figure", 2), (2, "entries", 1)]
+    found += [(None, "entries", 1), (None, "unformed", 1)]
+    assert tuples(seed_counts(sky)) == tuples(found)
+
+    counts = seed_counts(sky, stored("run string", [(2, "a"), (3, "a"), (3, "b")]))
+    assert len(file_scans([physical_plan(counts)])) == 3
+    zeros = [(n, name, 0) for n in (2, 3) for name in ("figure", "unformed", "documents")]
+    assert tuples(counts) == tuples([*found, *zeros, (3, "entries", 0)])
+
+
+def test_pins_on_counts_cost_one_more_scan_of_the_stars(spark, tmp_path):
+    found = UpstreamFiles.open(spark, arrival(tmp_path / "in", {1: delivery("Old")}))
+    stars = Path(found.bright.rows.inputFiles()[0]).parent.name
+    failing = [*[(1, "count", "bright", 6)] * 2, (None, "min_names", None, 1), (1, None, None, 1)]
+    pins = frame(spark, "delivery_pins", [*failing, (1, "count", "ghosts", 0)])
+    with recorded_plans(spark) as unpinned:
+        publish_extracts(found, str(tmp_path / "unpinned"))
+    with recorded_plans(spark) as pinned:
+        release = publish_extracts(found, str(tmp_path / "pinned"), pins)
+
+    assert tuples(release.table("failed_pins").select(pins.columns[:4])) == tuples(failing)
+    assert tuples(release.table("unmet_counts")) == [(1, "bright", 6, 5), (None, "names", 1, 0)]
+    assert len(file_scans(pinned, stars)) == len(file_scans(unpinned, stars)) + 1
+
+
 def test_a_folder_without_a_certificate_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         releases.read_certificate(spark, str(tmp_path))
