Releases: build a later edition from its own files only

Symptom: The second release of release_certified_editions parsed the first edition's CSV files again, only to drop their rows.
Evidence: Spark's event log on 270 deliveries shows 182,000 published stars read to keep 42,000, and each of ten table reads working out anew, in seven or eight stages, which deliveries are current and sound.
Fix: Settle once what the build reads: store the list of sound deliveries, and open only the folder of the run that has just published them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2423 -> 2421 s, shuffle 1.53 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.29 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 8032 -> 7462 s, shuffle 12.81 -> 11.10 GB, spill 0.00 -> 0.00 GB, read 48.05 -> 30.76 GB, longest task 82 -> 84 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 2524 -> 2306 s, shuffle 1.52 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 5.29 GB, longest task 36 -> 33 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -19,7 +19,7 @@ from skyloom.quality.deliveries import DELIVERY, CuratedFiles, UpstreamFiles
 from skyloom.quality.delivery_pins import as_violations, failed_pins, unmet_pinned_counts
 from skyloom.runtime import in_parallel, materialize, scratch_table, union_all
 from skyloom.sources.lines import read_deliveries
-from skyloom.sources.published import DeliveryTable, publish_by_delivery, read_published
+from skyloom.sources.published import DeliveryTable, newest_run, publish_by_delivery, read_published
 from skyloom.sources.store import Draft, Release, open_release
 from skyloom.sources.tables import read_table, write_table
 
@@ -118,12 +118,13 @@ def build_from_raw_files(
     }
     published = in_parallel(spark, stages)
     first, second = (stage.table("summary").where("published") for stage in published.values())
-    sound = first.select("delivery_id").join(second, "delivery_id", "left_semi")
+    sound = scratch_table(first.select("delivery_id").join(second, "delivery_id", "left_semi"))
 
     def read_once(release: Release, name: str) -> DataFrame:
         return scratch_table(_read_records(release, name).join(sound, "delivery_id", "left_semi"))
 
-    tables = _published_tables(spark, published.values(), read_once)
+    # Every sound delivery has just been published, so earlier runs hold nothing to build from.
+    tables = _published_tables(spark, map(newest_run, published.values()), read_once)
     draft = open_release(spark, f"{output_dir}/gold").replacement()
     build = Build(Sky(tables | {"greek_letters": greek_letters}, scope=DELIVERY), draft)
     gold = build.write(*GOLD_TABLES).publish()

@@ -10,7 +10,7 @@ at once and those of a failing delivery stay as they were.
 import threading
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +99,14 @@ def read_published(
     return rows.selectExpr("delivery_id", "* except (delivery_id, run, table)")
 
 
+def newest_run(release: Release) -> Release:
+    """The release as `read_published` needs it to open only the files that its last run wrote.
+
+    All of those are current. The names of runs sort by the number of their release.
+    """
+    return replace(release, meta=release.meta | {"runs": [max(release.meta["runs"])]})
+
+
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """List folders with a task per core. Spark's own choice is a task for every delivery."""

@@ -6,7 +6,7 @@ import pytest
 
 from skyloom import cli
 from skyloom.jobs import releases
-from skyloom.jobs.deliveries import publish_extracts
+from skyloom.jobs.deliveries import build_from_raw_files, publish_extracts
 from skyloom.plans.sky import Sky
 from skyloom.quality.certified import seed_counts, unmet_counts
 from skyloom.quality.deliveries import UpstreamFiles
@@ -126,6 +126,26 @@ def test_shortened_files_are_stopped_and_keep_their_earlier_payload(
         assert published.count() == n
 
 
+def test_a_later_build_opens_only_the_files_of_its_own_run(spark, tmp_path):
+    output = str(tmp_path / "out")
+    first = arrival(tmp_path / "first", {number: delivery("Old") for number in (1, 2, 3)})
+    build_from_raw_files(spark, first, output)
+    # Delivery 1 repeats a name, 2 lacks a file, 3 does not arrive again, and one has no id.
+    repeating = delivery("New") | {"names": ["proper names,Designation", "Twin,HR 2", "Twin,HR 1"]}
+    second = {1: repeating, 2: delivery("New") | {"clusters": []}, None: delivery("New")}
+    with recorded_plans(spark) as plans:
+        build = build_from_raw_files(spark, arrival(tmp_path / "second", second), output)
+
+    assert tuples(build.deliveries) == [(1,)]
+    scenes = build.gold.table("scene_mart").select("delivery_id", "constellation", "name_english")
+    assert tuples(scenes) == [(1, "Aa", "New"), (1, "Bb", "New")]
+    assert tuples(build.sky.star_names.select("proper_name", "designation")) == [("Twin", "HR 2")]
+    assert build.sky.placements.isEmpty()
+    assert read_published(build.extracts, "crosswalk").count() == 3 * 4
+    assert len(file_scans(plans, "run=000002")) == 10 and not file_scans(plans, "run=000001")
+    assert sum("seeds/summary" in plan and "extracts/summary" in plan for plan in plans) == 1
+
+
 def test_misspelt_null_and_repeated_counts(spark):
     found = frame(spark, "seed_counts", [(1, "entries", 4)])
     rows = [(1, "entries", 4), (1, "unformed", 0), (1, "figure", None), *[(1, "entires", 4)] * 2]
