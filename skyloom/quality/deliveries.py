Deliveries: set the short files aside before parsing them

Symptom: release_tested_deliveries scanned all delivered lines 15 times, which was three fifths of the rows it read.
Evidence: Spark's event log on 270 deliveries shows each CSV, TOML and cluster reader passing twice over all 606,000 lines, for as few as 6,425 of its own.
Fix: Each stage copies its short files once into a scratch folder per kind, parses them there and removes the copy. The two large star catalogues are still parsed in place.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1507 -> 1445 s, shuffle 0.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.20 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4802 -> 4983 s, shuffle 7.72 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 12.80 GB, longest task 76 -> 92 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1500 -> 1414 s, shuffle 0.83 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.20 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -4,6 +4,7 @@ Violations are counted as `delivery_id`, `file_kind`, `problem` and `n`.
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from skyloom.plans.marts import MEMBER_TYPES
 from skyloom.plans.sky import Sky
 from skyloom.quality import book
 from skyloom.quality.columns import GRADES
-from skyloom.runtime import in_parallel, materialize, union_all
+from skyloom.runtime import in_parallel, materialize, staged, union_all
 from skyloom.sources.lines import Parsed, read_deliveries, take_inventory
 
 DELIVERY = ("delivery_id",)
@@ -43,19 +44,21 @@ class UpstreamFiles:
 
     @classmethod
     def parse(cls, raw_lines: DataFrame, folder: str | None = None) -> "UpstreamFiles":
-        def identified_stars() -> dict[str, Parsed]:
-            crosswalk = ingest.read_crosswalk(raw_lines).materialized()
+        def identified_stars(short: DataFrame) -> dict[str, Parsed]:
+            crosswalk = ingest.read_crosswalk(short).materialized()
             astrometry = ingest.read_astrometry(raw_lines, crosswalk.accepted).materialized()
             return {"crosswalk": crosswalk, "astrometry": astrometry}
 
-        steps = {
-            "identified": identified_stars,
-            "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
-            "bright": lambda: ingest.read_bright_stars(raw_lines).materialized(),
-            "cluster_lines": lambda: ingest.read_cluster_lines(raw_lines).materialized(),
-            "name_records": lambda: ingest.read_names(raw_lines).materialized(),
-        }
-        parsed = in_parallel(raw_lines.sparkSession, steps)
+        # The two star catalogues are the bulk of a delivery and take one pass, so they stay put.
+        with _set_aside(raw_lines, "crosswalk", "clusters", "names") as short:
+            steps = {
+                "identified": lambda: identified_stars(short),
+                "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
+                "bright": lambda: ingest.read_bright_stars(raw_lines).materialized(),
+                "cluster_lines": lambda: ingest.read_cluster_lines(short).materialized(),
+                "name_records": lambda: ingest.read_names(short).materialized(),
+            }
+            parsed = in_parallel(raw_lines.sparkSession, steps)
         return cls(**parsed.pop("identified"), **parsed)
 
     @property
@@ -130,13 +133,14 @@ class CuratedFiles:
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "CuratedFiles":
         raw_lines = read_deliveries(spark, folder, *CURATED_KINDS)
-        steps = {
-            "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
-            "entries": lambda: ingest.read_entries(raw_lines).materialized(),
-            "figures": lambda: ingest.read_figures(raw_lines).materialized(),
-            "placements": lambda: ingest.read_placements(raw_lines).materialized(),
-        }
-        return cls(**in_parallel(spark, steps))
+        with _set_aside(raw_lines, *CURATED_KINDS) as curated:
+            steps = {
+                "inventory": lambda: materialize(take_inventory(raw_lines, folder)),
+                "entries": lambda: ingest.read_entries(curated).materialized(),
+                "figures": lambda: ingest.read_figures(curated).materialized(),
+                "placements": lambda: ingest.read_placements(curated).materialized(),
+            }
+            return cls(**in_parallel(spark, steps))
 
     @cached_property
     def sky(self) -> Sky:
@@ -182,6 +186,15 @@ class CuratedFiles:
         )
 
 
+def _set_aside(raw_lines: DataFrame, *kinds: str) -> AbstractContextManager[DataFrame]:
+    """The lines of some `kinds` in a folder each, for the length of a block.
+
+    The readers of CSV, TOML and sectioned files make two passes, which then skip all other files.
+    """
+    chosen = raw_lines.where(raw_lines["file_kind"].isin(*kinds))
+    return staged(chosen, raw_lines.sparkSession, partition_by=["file_kind"])
+
+
 def _rejected(**parsed_files: Parsed) -> DataFrame:
     return union_all(
         parsed.rejected.selectExpr("delivery_id", f"'{kind}' as file_kind", "line_no", "problem")

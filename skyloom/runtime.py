@@ -5,7 +5,7 @@ import shutil
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -90,10 +90,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[], None]]:
 
 
 @contextmanager
-def staged(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+def staged(
+    rows: DataFrame, spark: SparkSession, partition_by: Sequence[str] = ()
+) -> Iterator[DataFrame]:
     """`rows` as a Parquet table that `spark` reads, and that is removed again after the block."""
     path = scratch_path(spark, "batch")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     try:
         yield spark.read.schema(rows.schema).parquet(path)
     finally:

@@ -68,7 +68,7 @@ def recorded_plans(spark: SparkSession):
 
 def file_scans(plans: Iterable[str], pattern: str = "") -> list[str]:
     """The scans in the `plans` whose description matches the `pattern`."""
-    scans = re.findall("FileScan .*", "\n".join(plans))
+    scans = re.findall("FileScan (?s:.*?)ReadSchema: .*", "\n".join(plans))
     return [scan for scan in scans if re.search(pattern, scan)]
 
 
