Releases: let rules and tests reuse what was already computed

Symptom: release_tested_deliveries matched proper names to stars three times, and searched every parsed file for rejected lines twice.
Evidence: Spark's event log on 270 deliveries shows the index of star labels built for star_mart and again for two data tests, and 356,000 rows read a second time to count the rejections.
Fix: Store the name claims and the rejected lines first, and give the stored tables to the steps that need them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1507 -> 1445 s, shuffle 0.86 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.20 GB, longest task 32 -> 40 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 4802 -> 4983 s, shuffle 7.72 -> 7.08 GB, spill 0.00 -> 0.00 GB, read 25.32 -> 12.80 GB, longest task 76 -> 92 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1500 -> 1414 s, shuffle 0.83 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.20 GB, longest task 34 -> 26 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -125,8 +125,10 @@ def build_from_raw_files(
 
     # Every sound delivery has just been published, so earlier runs hold nothing to build from.
     tables = _published_tables(spark, map(newest_run, published.values()), read_once)
-    draft = open_release(spark, f"{output_dir}/gold").replacement()
-    build = Build(Sky(tables | {"greek_letters": greek_letters}, scope=DELIVERY), draft)
+    sky = Sky(tables | {"greek_letters": greek_letters}, scope=DELIVERY)
+    # The stars' names and the tests on them all start from the claims.
+    sky = sky.using(name_claims=scratch_table(sky.name_claims))
+    build = Build(sky, open_release(spark, f"{output_dir}/gold").replacement())
     gold = build.write(*GOLD_TABLES).publish()
     return DeliveryBuild(**published, gold=gold, deliveries=sound, sky=build.sky)
 
@@ -182,7 +184,8 @@ def publish_extracts(
             "n_without_hd": "count_if(hd is null)",
         },
     }
-    draft, violations = _next_draft(found, output_dir), found.violations()
+    draft = _next_draft(found, output_dir)
+    violations = found.violations(draft.write("rejected", found.rejected))
     if pins is not None:
         counted = scratch_table(certified.source_counts(records))
         failing = draft.write("failed_pins", failed_pins(pins, records, counted))
@@ -216,7 +219,8 @@ def _publish_seeds(found: CuratedFiles, output_dir: str, expected: DataFrame | N
             for column, kind in kinds.items()
         }
     }
-    draft, violations = _next_draft(found, output_dir), found.violations()
+    draft = _next_draft(found, output_dir)
+    violations = found.violations(draft.write("rejected", found.rejected))
     if expected is not None:
         unmet = certified.unmet_counts(expected, certified.seed_counts(found.sky))
         unmet = draft.write("unmet_counts", unmet)
@@ -242,7 +246,6 @@ def _judge_and_publish(
     """Settle every delivery's verdict first, then write the tables of those that pass."""
     steps = {
         "violations": lambda: draft.write("violations", violations),
-        "rejected": lambda: draft.write("rejected", found.rejected),
         "sizes": lambda: materialize(_sizes(found.inventory, tables, counts)),
     }
     reports = in_parallel(draft.spark, steps)

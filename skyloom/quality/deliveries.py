@@ -91,7 +91,9 @@ class UpstreamFiles:
             clusters=self.cluster_lines,
         )
 
-    def violations(self) -> DataFrame:
+    def violations(self, rejected: DataFrame | None = None) -> DataFrame:
+        """The broken rules. A caller that has stored `self.rejected` passes it, to save scans."""
+        rejected = self.rejected if rejected is None else rejected
         crosswalk, bright = self.crosswalk.accepted, self.bright.accepted
         astrometry = self.astrometry.accepted
         misplaced = f"{sphere.on_sky('ra_deg_j2000', 'dec_deg_j2000')} is not true"
@@ -99,7 +101,7 @@ class UpstreamFiles:
         return _total(
             [
                 _missing_files(self.inventory, UPSTREAM_KINDS),
-                _rejections(self.rejected, "rejected_line"),
+                _rejections(rejected, "rejected_line"),
                 _count(unused_numbers(crosswalk, DELIVERY, "baily"), "crosswalk", "numbering", "n"),
                 _count(unused_numbers(bright, DELIVERY, "hr"), "bright", "numbering", "n"),
                 _count(unmatched(wanted, astrometry, wanted.columns), "astrometry", "missing_hip"),
@@ -156,7 +158,9 @@ class CuratedFiles:
     def rejected(self) -> DataFrame:
         return _rejected(entries=self.entries, figures=self.figures, placements=self.placements)
 
-    def violations(self) -> DataFrame:
+    def violations(self, rejected: DataFrame | None = None) -> DataFrame:
+        """The broken rules. A caller that has stored `self.rejected` passes it, to save scans."""
+        rejected = self.rejected if rejected is None else rejected
         sky = self.sky
 
         def blank(column: str) -> str:
@@ -167,7 +171,7 @@ class CuratedFiles:
         return _total(
             [
                 _missing_files(self.inventory, CURATED_KINDS),
-                _rejections(self.rejected, "rejected_record"),
+                _rejections(rejected, "rejected_record"),
                 _count(unused, "entries", "numbering", "n"),
                 _count(book.contiguous_seq(sky), "entries", "broken_sequence"),
                 _count(repeated_codes, "figures", "repeated_code"),

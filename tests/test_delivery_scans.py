@@ -4,11 +4,13 @@ from pathlib import Path
 
 import pytest
 
+from skyloom.jobs.releases import release_deliveries
 from skyloom.plans import ingest
 from skyloom.quality.deliveries import CuratedFiles, UpstreamFiles
 from skyloom.runtime import shared_folder
-from skyloom.sources.lines import read_deliveries
+from skyloom.sources.lines import FILE_KINDS, read_deliveries
 from tests.support import file_scans, fixed, recorded_plans, tuples, write_tables
+from tests.test_certified_releases import arrival, delivery
 
 ODD_LINES = [
     (1, "crosswalk", 1, fixed(baily=(4, "1"), mag=(38, "3"), hip=(46, "7"), grade=(48, "1"))),
@@ -49,3 +51,27 @@ def test_short_files_are_parsed_without_a_scan_of_all_lines_for_each(spark, tmp_
         assert tuples(inventory.select("delivery_id")) == tuples({row[:1] for row in rows})
     assert len(file_scans(plans, r"raw_lines\.parquet.*line:string")) == 4
     assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("skyloom-batch-*"))
+
+
+def test_a_release_matches_names_and_finds_rejected_lines_once(spark, tmp_path):
+    header = "proper names,Designation"
+    changes = {
+        1: {"names": [header, "Twin,HR 1", "Twin,HR 1", "Starless,"]},
+        2: {"names": [header, "One,HR 1", "Rival,HR 1"]},
+        3: {"names": [header]},
+        4: {"clusters": ["Part I: places", "Heap 1", "Heap 1"]},
+        5: {"placements": ["baily,anchor_hr,cluster_id,note", ",,,no entry"]},
+    }
+    folder = arrival(tmp_path / "in", {n: delivery("Old") | files for n, files in changes.items()})
+    with recorded_plans(spark) as plans:
+        release = release_deliveries(spark, folder, str(tmp_path / "out"))
+
+    report = release.report().select("delivery_id", "released", "n_repeated", "n_bad_links")
+    assert tuples(report) == [(1, True, 0, 0), (2, False, 1, 0), (3, True, 0, 0)]
+    extracts, seeds = release.build.extracts, release.build.seeds
+    assert tuples(extracts.table("violations")) == [(4, "clusters", "rejected_line", 2)]
+    assert tuples(seeds.table("violations")) == [(5, "placements", "rejected_record", 1)]
+    assert tuples(seeds.table("rejected")) == [(5, "placements", 2, "bad value in baily")]
+    assert sum("is_exact" in plan for plan in plans) == 1
+    rejections = r"IsNotNull\(problem\)\], ReadSchema: struct<delivery_id:bigint,(line_no|problem)"
+    assert len(file_scans(plans, rejections)) == len(FILE_KINDS)
