@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyloom.operators.comparison import differing_rows
+from skyloom.operators.comparison import bucket_checksums, differing_rows
 from skyloom.plans.sky import Sky
 from skyloom.quality import book, columns, models, pins
 from skyloom.runtime import in_parallel, materialize, union_all
@@ -202,17 +202,14 @@ def compare_releases(
 
     def compare(name: str) -> DataFrame:
         old, new = first.table(name), second.table(name)
-        marks = union_all(
-            [
-                old.selectExpr("'first' as mark"),
-                new.selectExpr("'second' as mark"),
-                differing_rows(old, new).selectExpr("concat('only_', only_in) as mark"),
-            ]
+        checksums = bucket_checksums(old, new)
+        one_sided = differing_rows(old, new, checksums=checksums).selectExpr(
+            "int(only_in = 'first') as n_only_first", "int(only_in = 'second') as n_only_second"
         )
-        counted = ("first", "second", "only_first", "only_second")
-        return marks.selectExpr(
+        counts = union_all([checksums.select("n_first", "n_second"), one_sided], fill_missing=True)
+        return counts.selectExpr(
             f"'{name}' as table_name",
-            *(f"count_if(mark = '{mark}') as n_{mark}" for mark in counted),
+            *(f"coalesce(sum({count}), 0) as {count}" for count in counts.columns),
         )
 
     steps = {name: partial(compare, name) for name in tables}

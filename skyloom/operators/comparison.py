@@ -10,38 +10,48 @@ from skyloom.runtime import materialize
 _BUCKETS = 16_384
 
 
-def differing_rows(first: DataFrame, second: DataFrame, tolerance: float = 1e-9) -> DataFrame:
-    """The rows that only one table holds, with `only_in` set to `first` or `second`.
+def bucket_checksums(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Sum both tables' rows into 64-bit checksums of a fixed number of buckets, in one scan each.
 
-    Repeats count, null equals null, and doubles may differ by `tolerance`. Rows are summed into
-    64-bit checksums of a fixed number of buckets, and only those of a bucket whose checksums
-    disagree are shuffled and compared.
+    A bucket has `n_first` and `n_second` rows, and `disagrees` if its two checksums differ.
     """
-    columns = [f"`{name}`" for name in first.columns]
-    doubles = [f"`{field.name}`" for field in first.schema if field.dataType == DoubleType()]
-    exact = [column for column in columns if column not in doubles]
-    rows = (
-        first.selectExpr("*", "1 as _weight")
-        .unionByName(second.selectExpr("*", "-1 as _weight"))
-        .selectExpr("*", f"pmod(hash({', '.join(exact) or 0}), {_BUCKETS}) as _bucket")
-    )
+    columns, _, _ = _columns(first)
     # The hash skips nulls, so it is told where they are. Halves of it can be summed safely.
     digest = f"xxhash64({', '.join(f'{column}, {column} is null' for column in columns)})"
-    disagreeing = materialize(
-        rows.selectExpr("_bucket", "_weight", f"{digest} as digest")
+    return materialize(
+        _bucketed(first, second)
+        .selectExpr("_bucket", "_weight", f"{digest} as digest")
         .groupBy("_bucket")
         .agg(
             *named(
+                n_first="count_if(_weight > 0)",
+                n_second="count_if(_weight < 0)",
                 high="sum(_weight * shiftright(digest, 32))",
                 low="sum(_weight * shiftright(shiftleft(digest, 32), 32))",
             )
         )
-        .where("high != 0 or low != 0")
+        .selectExpr("_bucket", "n_first", "n_second", "high != 0 or low != 0 as disagrees")
     )
+
+
+def differing_rows(
+    first: DataFrame, second: DataFrame, tolerance: float = 1e-9, checksums: DataFrame | None = None
+) -> DataFrame:
+    """The rows that only one table holds, with `only_in` set to `first` or `second`.
+
+    Repeats count, null equals null, and doubles may differ by `tolerance`. Only the rows of a
+    bucket whose `bucket_checksums` disagree are shuffled and compared. A caller that has those
+    `checksums` already passes them.
+    """
+    columns, exact, doubles = _columns(first)
+    if checksums is None:
+        checksums = bucket_checksums(first, second)
+    disagreeing = checksums.where("disagrees").select("_bucket")
     if disagreeing.isEmpty():
         return first.selectExpr("*", "'first' as only_in").limit(0)
     surplus = (
-        rows.join(F.broadcast(disagreeing), "_bucket", "left_semi")
+        _bucketed(first, second)
+        .join(F.broadcast(disagreeing), "_bucket", "left_semi")
         .groupBy(*columns)
         .agg(*named(_weight="sum(_weight)"))
         .where("_weight != 0")
@@ -54,6 +64,22 @@ def differing_rows(first: DataFrame, second: DataFrame, tolerance: float = 1e-9)
     return _without_near_pairs(surplus, exact, doubles, tolerance).select(*columns, "only_in")
 
 
+def _columns(table: DataFrame) -> tuple[list[str], list[str], list[str]]:
+    """The quoted names of all columns, of those that must agree exactly, and of the doubles."""
+    columns = [f"`{name}`" for name in table.columns]
+    doubles = [f"`{field.name}`" for field in table.schema if field.dataType == DoubleType()]
+    return columns, [column for column in columns if column not in doubles], doubles
+
+
+def _bucketed(first: DataFrame, second: DataFrame) -> DataFrame:
+    _, exact, _ = _columns(first)
+    return (
+        first.selectExpr("*", "1 as _weight")
+        .unionByName(second.selectExpr("*", "-1 as _weight"))
+        .selectExpr("*", f"pmod(hash({', '.join(exact) or 0}), {_BUCKETS}) as _bucket")
+    )
+
+
 def _without_near_pairs(
     surplus: DataFrame, exact: list[str], doubles: list[str], tolerance: float
 ) -> DataFrame:

@@ -18,7 +18,18 @@ from skyloom.queries.warehouse import csv_extract_round_trip
 from skyloom.sources.store import Draft, MissingTableError, Release, open_release
 from skyloom.sources.tables import read_table, write_files, write_table
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, duckdb_over, records, settings, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    file_scans,
+    frame,
+    physical_plan,
+    recorded_plans,
+    records,
+    settings,
+    tuples,
+    write_tables,
+)
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +121,28 @@ def test_a_restart_takes_over_finished_tables_only_from_the_same_inputs(spark, t
     assert compared.n_only_first > 0 and compared.n_only_second > 0
 
 
+def test_equal_tables_are_counted_and_compared_in_one_scan_each(spark, tmp_path):
+    def release(**tables: list[tuple]) -> Release:
+        draft = open_release(spark, str(tmp_path)).replacement()
+        for name, rows in tables.items():
+            draft.write(name, frame(spark, "k string, v double", rows))
+        return draft.publish()
+
+    rows = [("a", 1.0), ("a", 1.0), (None, None), ("", 2.0)]
+    first = release(equal=rows, empty=[], emptied=rows, changed=rows)
+    changed = [("a", 1.0), ("", 2.0 + 1e-12), *[(None, None)] * 3]
+    second = release(equal=rows[::-1], empty=[], emptied=[], changed=changed)
+    assert tuples(warehouse.compare_releases(first, second, first.tables)) == [
+        ("changed", 4, 5, 1, 2),
+        ("emptied", 4, 0, 4, 0),
+        ("empty", 0, 0, 0, 0),
+        ("equal", 4, 4, 0, 0),
+    ]
+    with recorded_plans(spark) as plans:
+        compared = warehouse.compare_releases(first, second, ["equal"])
+    assert len(file_scans([*plans, physical_plan(compared)])) == 2
+
+
 def test_the_order_and_split_of_input_rows_change_nothing(spark, built, awkward_dir, tmp_path):
     for name in warehouse.INPUT_TABLES:
         dealt = read_table(spark, awkward_dir, name).repartition(3).sortWithinPartitions(F.rand(1))
